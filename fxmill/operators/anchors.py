@@ -101,7 +101,7 @@ def _incoming_anchors(series: ChunkedSeries, value: str, band: Band) -> dict[int
         for batch in batches:
             for chunk, listed in batch.to_pandas().groupby(CHUNK, sort=False):
                 name, outcomes = listed[key].iloc[0], listed["outcome"].to_numpy()
-                if name != current_series:
+                if not anchors or name != current_series:
                     current_series, anchors[chunk + 1] = name, outcomes[0]
                     decided.add(chunk)
                 elif chunk not in decided:

@@ -19,6 +19,7 @@ from fxmill.workspace import materialize
 
 MATCH = "match"
 _MERGED_ORDER = ("time", "is_event", "id")
+_ASKED_CHUNK = "_asked_chunk"
 _NEVER = np.iinfo(np.int64).max
 
 
@@ -69,20 +70,20 @@ def asof_join_as_known(
         goes_back = missed & (series_number[asking] == 1) & (fallback >= 0)
         answers = chunk.select(kept).take(asking)
         answers = answers.append_column(MATCH, chunk[MATCH].take(pa.array(found, mask=missed)))
-        return answers.append_column(CHUNK, pa.array(fallback, pa.int32(), mask=~goes_back))
+        return answers.append_column(_ASKED_CHUNK, pa.array(fallback, pa.int32(), mask=~goes_back))
 
-    schema = series.labelled().select(*kept, MATCH, F.lit(None).cast("int").alias(CHUNK)).schema
+    schema = series.labelled().select(*kept, MATCH, F.lit(None).cast("int").alias(_ASKED_CHUNK)).schema
     answers = series.map_chunks(search, schema)
     if series.chunk_count == 1:
         return answers.select("event.*", MATCH)
 
     answers = materialize(answers)
-    sent_back = answers.where(F.col(CHUNK).isNotNull()).withColumn("is_event", F.lit(True))
-    asked = sent_back.select(*keys, CHUNK)
-    older = series.continuing().where("NOT is_event").join(asked, [*keys, CHUNK], "left_semi")
-    by_arrival = sent_back.unionByName(older.drop("time")).withColumnRenamed("arrived", "time")
-    answered_later = _events_with_greatest(by_arrival, [*keys, CHUNK])
-    return answers.where(F.col(CHUNK).isNull()).select("event.*", MATCH).unionByName(answered_later)
+    place = [*keys, _ASKED_CHUNK]
+    sent_back = answers.where(F.isnotnull(_ASKED_CHUNK)).withColumn("is_event", F.lit(True))
+    older = series.continuing().where("NOT is_event").withColumnRenamed(CHUNK, _ASKED_CHUNK)
+    older = older.join(sent_back.select(place).distinct(), place, "left_semi").drop("time")
+    answered_later = _events_with_greatest(sent_back.unionByName(older).withColumnRenamed("arrived", "time"), place)
+    return answers.where(F.isnull(_ASKED_CHUNK)).select("event.*", MATCH).unionByName(answered_later)
 
 
 def _merge(events, readings, keys, event_order, reading_order) -> DataFrame:

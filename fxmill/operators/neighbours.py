@@ -8,15 +8,22 @@ Comparisons are matrix products of blocks of bounded size, and only the best of
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from fxmill.operators.vectors import as_matrix, with_computed
+from fxmill.functions.literals import int_array
+from fxmill.operators.vectors import (
+    as_matrix,
+    by_distance,
+    count_by,
+    fit_centres,
+    with_computed,
+    with_nearest_centre,
+)
 from fxmill.workspace import materialize
 
 CELL_ROWS = 2000
@@ -25,6 +32,13 @@ _TRAINING_ROWS_PER_CELL = 100
 _CALIBRATION_QUERIES = 500
 
 
+class _Placed(NamedTuple):
+    """Vectors with a ``cell``, and how many of them each cell has."""
+
+    rows: DataFrame
+    sizes: np.ndarray
+
+
 def nearest_neighbours(
     rows: DataFrame, name: str, count: int, shortfall: float, cell_rows: int = CELL_ROWS
 ) -> DataFrame:
@@ -36,35 +50,12 @@ def nearest_neighbours(
     rows = rows.select(F.col(name).alias("name"), "vector")
     total = rows.count()
     if total <= cell_rows:
-        members = queries = rows.withColumn("cell", F.lit(0))
-        member_counts = query_counts = np.array([total])
+        queries = members = _Placed(rows.withColumn("cell", F.lit(0)), np.array([total]))
     else:
-        centres = _centres(rows, total, min(math.ceil(total / cell_rows), MAX_CELLS))
-        members = materialize(with_computed(rows, "cell", "BIGINT", lambda batch: _by_distance(batch, centres)[:, 0]))
-        member_counts = _count_by_cell(members, len(centres))
-        width = _calibrated_width(members, centres, count, shortfall)
-
-        def cells_to_search(batch: pa.RecordBatch) -> list[np.ndarray]:
-            cells = _by_distance(batch, centres)
-            enough_members = (np.cumsum(member_counts[cells], axis=1) <= count).sum(axis=1) + 1
-            return [nearest[: max(width, needed)] for nearest, needed in zip(cells, enough_members)]
-
-        searching = materialize(with_computed(rows, "cells", "ARRAY<BIGINT>", cells_to_search))
-        queries = searching.select("name", "vector", F.explode("cells").alias("cell"))
-        query_counts = _count_by_cell(queries, len(centres))
-
-    def blocks(counts: np.ndarray) -> Column:
-        per_cell = np.maximum(np.ceil(counts / (2 * cell_rows)), 1).astype(int).tolist()
-        return F.get(F.from_json(F.lit(str(per_cell)), "ARRAY<INT>"), F.col("cell").cast("int"))
-
-    def tiled(side: DataFrame, own: str, own_blocks: Column, other: str, other_blocks: Column):
-        side = side.withColumn(own, F.pmod(F.hash("name"), own_blocks))
-        side = side.withColumn(other, F.explode(F.sequence(F.lit(0), other_blocks - 1)))
-        return side.groupBy("cell", "query_block", "member_block")
-
-    query_blocks, member_blocks = blocks(query_counts), blocks(member_counts)
-    tiles = tiled(queries, "query_block", query_blocks, "member_block", member_blocks).cogroup(
-        tiled(members.select("*"), "member_block", member_blocks, "query_block", query_blocks)
+        queries, members = _place_in_cells(rows, total, count, shortfall, cell_rows)
+
+    tiles = _tiled(queries, "query_block", members, "member_block", cell_rows).cogroup(
+        _tiled(members, "member_block", queries, "query_block", cell_rows)
     )
     found = tiles.applyInArrow(
         lambda asking, held: _best_in_tile(asking, held, count), "name STRING, neighbour STRING, similarity DOUBLE"
@@ -74,20 +65,36 @@ def nearest_neighbours(
     return best.select(F.col("name").alias(name), "place", "neighbour", "similarity")
 
 
-def _centres(rows: DataFrame, total: int, cells: int) -> np.ndarray:
+def _place_in_cells(
+    rows: DataFrame, total: int, count: int, shortfall: float, cell_rows: int
+) -> tuple[_Placed, _Placed]:
+    """Each vector in every cell that it searches, and in the one cell where others find it."""
+    cells = min(math.ceil(total / cell_rows), MAX_CELLS)
     training = rows.sample(min(1.0, cells * _TRAINING_ROWS_PER_CELL / total), seed=1)
-    model = KMeans(k=cells, maxIter=8, seed=1).fit(training.select(array_to_vector("vector").alias("features")))
-    return np.array(model.clusterCenters())
+    centres = fit_centres(training, cells, max_passes=8)
+    members = materialize(with_nearest_centre(rows, "cell", centres))
+    sizes = count_by(members, "cell", len(centres))
+    width = _calibrated_width(members, centres, count, shortfall)
+
+    def cells_to_search(batch: pa.RecordBatch) -> list[np.ndarray]:
+        ranked = by_distance(batch, centres).astype(np.int32)
+        enough_members = (np.cumsum(sizes[ranked], axis=1) <= count).sum(axis=1) + 1
+        return [nearest[: max(width, needed)] for nearest, needed in zip(ranked, enough_members)]
+
+    searching = materialize(with_computed(rows, "cells", "ARRAY<INT>", cells_to_search))
+    queries = searching.select("name", "vector", F.explode("cells").alias("cell"))
+    return _Placed(queries, count_by(queries, "cell", len(centres))), _Placed(members, sizes)
 
 
-def _by_distance(batch: pa.RecordBatch | pa.Table, centres: np.ndarray) -> np.ndarray:
-    """For each vector, all cells from the nearest to the farthest."""
-    return np.argsort((centres**2).sum(axis=1) - 2 * as_matrix(batch) @ centres.T, axis=1)
+def _tiled(side: _Placed, block: str, other_side: _Placed, other_block: str, cell_rows: int) -> GroupedData:
+    """Divide crowded cells into blocks, and send each row to all blocks of the other side."""
 
+    def blocks(sizes: np.ndarray) -> Column:
+        return F.get(int_array(np.maximum(np.ceil(sizes / (2 * cell_rows)), 1)), F.col("cell")).cast("int")
 
-def _count_by_cell(rows: DataFrame, cells: int) -> np.ndarray:
-    counts = dict(rows.groupBy("cell").count().collect())
-    return np.array([counts.get(cell, 0) for cell in range(cells)])
+    rows = side.rows.withColumn(block, F.pmod(F.hash("name"), blocks(side.sizes)))
+    rows = rows.withColumn(other_block, F.explode(F.sequence(F.lit(0), blocks(other_side.sizes) - 1)))
+    return rows.groupBy("cell", "query_block", "member_block")
 
 
 def _similarities(queries: pa.Table, members: pa.RecordBatch | pa.Table) -> np.ndarray:
@@ -119,7 +126,7 @@ def _best_in_tile(queries: pa.Table, members: pa.Table, count: int) -> pa.Table:
 def _calibrated_width(members: DataFrame, centres: np.ndarray, count: int, shortfall: float) -> int:
     """The fewest cells that the sampled vectors must search to stay within ``shortfall``."""
     sample = members.orderBy(F.xxhash64("name")).limit(_CALIBRATION_QUERIES).toArrow()
-    cell_ranks = np.argsort(_by_distance(sample, centres), axis=1)
+    cell_ranks = np.argsort(by_distance(sample, centres), axis=1)
     widths = sorted({math.ceil(len(centres) / 1.5**step) for step in range(24)})
 
     def best_at_each_width(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fxmill.functions.literals import int_array
 from fxmill.workspace import checkpoint, materialize
 
 # monotonically_increasing_id holds the partition above these bits and the place within it below.
@@ -23,6 +24,5 @@ def with_line_numbers(rows: DataFrame, order: Sequence[Column], name: str) -> Da
 
     # One count per shuffle partition.
     sizes = dict(ordered.groupBy(partition).count().collect())
-    offsets = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0))
-    offset = F.get(F.from_json(F.lit(str(offsets)), "ARRAY<BIGINT>"), partition)
-    return ordered.withColumn(name, offset + place + 1).drop("_id")
+    offsets = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
+    return ordered.withColumn(name, F.get(int_array(offsets), partition) + place + 1).drop("_id")

@@ -4,9 +4,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 MAX_DENSE_WIDTH = 2048
@@ -42,6 +44,32 @@ def sums_by(rows: DataFrame, key: str) -> dict[int, np.ndarray]:
     return {number: total.toArray() for number, total in sums.collect()}
 
 
+def fit_centres(rows: DataFrame, count: int, starts: int = 1, max_passes: int = 20) -> np.ndarray:
+    """At most ``count`` k-means centres, from the best of several starts. ``rows`` must not be empty."""
+    first, last = rows.agg(F.min("vector"), F.max("vector")).first()
+    # MLlib cannot fit points that are all the same.
+    if first == last:
+        return np.array([first])
+    points = rows.select(array_to_vector("vector").alias("features"))
+    fits = [KMeans(k=count, maxIter=max_passes, seed=seed).fit(points) for seed in range(starts)]
+    return np.array(min(fits, key=lambda fit: fit.summary.trainingCost).clusterCenters())
+
+
+def by_distance(rows: pa.RecordBatch | pa.Table, centres: np.ndarray) -> np.ndarray:
+    """For each vector, the numbers of all centres from the nearest to the farthest."""
+    return np.argsort((centres**2).sum(axis=1) - 2 * as_matrix(rows) @ centres.T, axis=1)
+
+
+def with_nearest_centre(rows: DataFrame, name: str, centres: np.ndarray) -> DataFrame:
+    return with_computed(rows, name, "INT", lambda batch: by_distance(batch, centres)[:, 0].astype(np.int32))
+
+
+def count_by(rows: DataFrame, key: str, keys: int) -> np.ndarray:
+    """How many rows have each of the integer keys from 0 to ``keys - 1``."""
+    counts = dict(rows.groupBy(key).count().collect())
+    return np.array([counts.get(number, 0) for number in range(keys)], dtype=int)
+
+
 def leading_directions(
     rows: DataFrame, width: int, count: int, max_dense_width: int = MAX_DENSE_WIDTH
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -9,13 +9,20 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxmill.operators.neighbours import nearest_neighbours
-from fxmill.operators.vectors import as_arrays, as_matrix, leading_directions, sums_by, with_computed
+from fxmill.operators.vectors import (
+    as_arrays,
+    as_matrix,
+    count_by,
+    fit_centres,
+    leading_directions,
+    sums_by,
+    with_computed,
+    with_nearest_centre,
+)
 from fxmill.sources.tables import read_table
 from fxmill.sources.ticks import return_series
 from fxmill.workspace import materialize
@@ -58,9 +65,8 @@ def families(profiles: Profiles, count: int = 6) -> DataFrame:
     """Each pair's ``cluster`` out of ``count`` non-empty ones, and its distance to the cluster's mean profile."""
     total = profiles.rows.count()
     if total > count:
-        points = profiles.rows.withColumn("features", array_to_vector("vector"))
-        fits = [KMeans(predictionCol="cluster", k=count, seed=seed).fit(points) for seed in range(KMEANS_STARTS)]
-        assigned = min(fits, key=lambda fit: fit.summary.trainingCost).transform(points).drop("features")
+        centres = fit_centres(profiles.rows, count, KMEANS_STARTS)
+        assigned = materialize(with_nearest_centre(profiles.rows, "cluster", centres))
     else:
         assigned = profiles.rows.withColumn("cluster", F.lit(0))
     assigned, sizes = _without_empty_clusters(assigned, min(count, total))
@@ -75,8 +81,7 @@ def families(profiles: Profiles, count: int = 6) -> DataFrame:
 
 def _without_empty_clusters(assigned: DataFrame, count: int) -> tuple[DataFrame, list[int]]:
     """Give each empty cluster a pair of the largest one, which never raises the sum of squared distances."""
-    counted = dict(assigned.groupBy("cluster").count().collect())
-    sizes = [counted.get(cluster, 0) for cluster in range(count)]
+    sizes = count_by(assigned, "cluster", count).tolist()
     while 0 in sizes:
         empty, largest = sizes.index(0), sizes.index(max(sizes))
         moved = assigned.where(F.col("cluster") == largest).agg(F.max("pair")).first()[0]

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from fxmill.functions.literals import int_array
 from fxmill.functions.pairs import MAJOR_CURRENCIES
 from fxmill.operators.rules import (
     ACCEPTED_VALUES,
@@ -56,7 +57,7 @@ def check_declarations(declarations: DataFrame, tables: Mapping[str, DataFrame])
         types = dict(table.dtypes)
         rules = {row.rule_id: rule for row in declared if row.table_name == name and (rule := _as_rule(row, types))}
         if rules:
-            rule_id = F.array(*[F.lit(number).cast("bigint") for number in rules])[F.col("rule_number")]
+            rule_id = int_array(rules)[F.col("rule_number")]
             counts.append(count_failures(table, list(rules.values())).select(rule_id.alias("rule_id"), "failures"))
 
     failures = F.col("failures")

@@ -1,11 +1,17 @@
-"""Comparing job results with their SQL definitions and with rows computed in plain Python."""
+"""Building input tables, and comparing results with SQL definitions or with rows computed in Python."""
 
+import json
 import math
-from collections.abc import Iterable, Sequence
+import re
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 from fxmill.definitions import definition
 from fxmill.sources.tables import SCHEMAS
@@ -16,13 +22,79 @@ SPARK_TYPES = {
     "INTEGER": "int",
     "TIMESTAMP": "timestamp_ntz",
 }
+ARROW_TYPES = {
+    "BIGINT": pa.int64(),
+    "INT": pa.int32(),
+    "STRING": pa.string(),
+    "DOUBLE": pa.float64(),
+    "BOOLEAN": pa.bool_(),
+    "BINARY": pa.binary(),
+    "TIMESTAMP_NTZ": pa.timestamp("us"),
+    "DECIMAL(18,4)": pa.decimal128(18, 4),
+    "ARRAY<STRING>": pa.list_(pa.string()),
+}
+
+
+def as_arrow(name: str, rows: Sequence[tuple]) -> pa.Table:
+    columns = [column.split() for column in SCHEMAS[name].split(", ")]
+    schema = pa.schema([(column, ARROW_TYPES[kind]) for column, kind in columns])
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
+def frame(spark: SparkSession, name: str, rows: Sequence[tuple]) -> DataFrame:
+    """Rows in the shape of an input table."""
+    return spark.createDataFrame(as_arrow(name, rows), SCHEMAS[name])
+
+
+def write_tables(folder: Path, **tables: Sequence[tuple]) -> str:
+    """Write all input tables; those not given are empty."""
+    for name in SCHEMAS:
+        pq.write_table(as_arrow(name, tables.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def raw_row(position: int = 0, load_day: int = 1, **fields) -> tuple:
+    return json.dumps(fields), datetime(2024, 2, load_day), "quotes.json", position
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def read_field(quote, key: str):
+    """A field of a parsed JSON quote, typed in plain Python."""
+    value = quote.get(key) if isinstance(quote, dict) else None
+    if key in ("code", "codein", "name"):
+        return value if isinstance(value, str) else None
+    if key == "timestamp":
+        return int(value) if re.fullmatch(r"[0-9]{1,10}", str(value)) else None
+    is_number = re.fullmatch(r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *", str(value))
+    return float(value) if is_number and math.isfinite(float(value)) else None
+
+
+def parse_file(content: bytes) -> list | None:
+    """The records of a landed file, parsed in plain Python; None if it is malformed."""
+    try:
+        document = json.loads(content.decode("utf-8", "replace"))
+    except ValueError:
+        return None
+    return document if isinstance(document, list) else [document]
 
 
 def query(data_dir: str, sql: str) -> duckdb.DuckDBPyRelation:
     connection = duckdb.connect()
     for name in SCHEMAS:
         path = Path(data_dir, f"{name}.parquet")
-        connection.sql(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.sql(f"CREATE VIEW {name} AS FROM '{files}'")
     return connection.sql(sql)
 
 
