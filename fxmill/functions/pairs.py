@@ -31,6 +31,6 @@ def file_name_of(pair: str) -> Column:
     return F.concat(pair, F.lit(FILE_SUFFIX))
 
 
-def request_path_of(pair: str, lookback: int) -> Column:
+def request_path_of(pair: str, lookback: Column) -> Column:
     """The service's path for a pair's latest ``lookback`` daily quotes."""
-    return F.concat(F.lit("/json/daily/"), pair, F.lit(f"/{lookback}"))
+    return F.concat(F.lit("/json/daily/"), pair, F.lit("/"), lookback.cast("string"))

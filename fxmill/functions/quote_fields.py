@@ -50,16 +50,11 @@ class Field:
         return _TYPING[self.kind](self.parsed)
 
     @property
-    def junk_sql(self) -> str:
-        present = f"{self.parsed} IS NOT NULL"
+    def is_given_sql(self) -> str:
+        """True unless the key is absent or JSON null. A given value that types as null is junk."""
         if self.kind == "text":
-            present += f" AND NOT is_variant_null({self.parsed})"
-        return f"({present} AND ({self.value_sql}) IS NULL)"
-
-    @property
-    def strict_value_sql(self) -> str:
-        message = f"concat('Cannot type field {self.key}: ', cast({self.parsed} AS STRING))"
-        return f"CASE WHEN {self.junk_sql} THEN raise_error({message}) ELSE {self.value_sql} END"
+            return f"({self.parsed} IS NOT NULL AND NOT is_variant_null({self.parsed}))"
+        return f"{self.parsed} IS NOT NULL"
 
 
 # Typed column names and the quote service's keys that they come from.

@@ -55,10 +55,14 @@ def as_instant(time: Column | str) -> Column:
     return F.timestamp_micros(epoch_micros(time))
 
 
-def weekdays_before(day: Column) -> Column:
-    """Days from Monday to Friday between a fixed Monday and ``day``; subtract two to count a span."""
-    days = F.unix_date(day) + 3
-    return F.floor(days / 7) * 5 + F.least(F.pmod(days, F.lit(7)), F.lit(5))
+def weekdays_between(start: str, end: str) -> Column:
+    """The days from Monday to Friday from ``start`` up to, but not including, ``end``."""
+
+    def since_a_monday(day: str) -> Column:
+        days = F.unix_date(day) + 3
+        return F.floor(days / 7) * 5 + F.least(F.pmod(days, F.lit(7)), F.lit(5))
+
+    return (since_a_monday(end) - since_a_monday(start)).cast("int")
 
 
 def months_from(first: Column, last: Column) -> Column:

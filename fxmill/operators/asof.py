@@ -32,8 +32,8 @@ def asof_join(
 ) -> DataFrame:
     """The events, each with a struct ``match`` of its reading, null if there is none.
 
-    Each order names a time column and an id column that is unique on its side. Of readings with the
-    same time, the greatest id wins.
+    Each order names a time column and an integer column that tells rows of equal key and time apart.
+    Of readings with the same time, the greatest wins.
     """
     merged = _merge(events, readings, keys, event_order, reading_order)
     return _events_with_greatest(merged, keys)

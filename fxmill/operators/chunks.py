@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from fxmill.workspace import materialize
+from fxmill.workspace import materialize_counted
 
 CHUNK = "_chunk"
 OWNED = "_owned"
@@ -62,7 +62,10 @@ class ChunkedSeries:
         probe: DataFrame | None = None,
     ):
         if probe is None:
-            rows = probe = materialize(rows)
+            rows, row_count = materialize_counted(rows)
+            probe = rows
+        else:
+            row_count = probe.count()
         self.keys = tuple(keys)
         self.order = tuple(order)
         self.window = Window.partitionBy(*keys, CHUNK).orderBy(*order)
@@ -70,7 +73,7 @@ class ChunkedSeries:
         self._position = F.struct(*keys, *order).alias(_POSITION)
         positions = probe.select(self._position)
         self._position_type = positions.schema[_POSITION].dataType
-        self._cuts = _sample_cuts(positions, before, after)
+        self._cuts = _sample_cuts(positions, row_count, before, after)
         self._located = self._locate(rows)
 
     @property
@@ -146,9 +149,8 @@ def _wanted_chunks(spark: SparkSession, row_count: int) -> int:
     return min(max(math.ceil(row_count / max_rows), parallelism), MAX_CHUNKS)
 
 
-def _sample_cuts(positions: DataFrame, before: int, after: int) -> list[_Cut]:
+def _sample_cuts(positions: DataFrame, row_count: int, before: int, after: int) -> list[_Cut]:
     """Choose where chunks start. The sample grows with the number of chunks, not with the data."""
-    row_count = positions.count()
     chunks = _wanted_chunks(positions.sparkSession, row_count)
     if chunks < 2:
         return []

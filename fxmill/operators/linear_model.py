@@ -36,7 +36,7 @@ class LinearModel:
         return cls(dict(VersionedTable(spark, path, "feature STRING, weight DOUBLE").read().collect()))
 
 
-def fit_least_absolute(rows: DataFrame, features: Sequence[str], target: str, floor: float, passes: int = 8) -> LinearModel:
+def fit_least_absolute(rows: DataFrame, features: Sequence[str], target: str, floor: float, passes: int = 5) -> LinearModel:
     """Minimise the absolute error by repeated weighted least squares. Errors below ``floor`` count as squares."""
     model = LinearModel(dict.fromkeys(features, 0.0))
     if rows.isEmpty():

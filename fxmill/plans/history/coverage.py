@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fxmill.functions.pairs import pair_of
-from fxmill.functions.times import day_of, weekdays_before
+from fxmill.functions.pairs import is_well_formed, pair_of, request_path_of
+from fxmill.functions.times import day_of, weekdays_between
 from fxmill.sources.quotes import PAIR, PAIR_QUOTE, keyed_rows, with_fields
 from fxmill.sources.tables import read_table
 from fxmill.workspace import materialize
@@ -29,18 +29,45 @@ def freshness(raw: DataFrame, pairs: DataFrame, max_age_days: int = 4) -> DataFr
 
 def quote_gaps(raw: DataFrame) -> DataFrame:
     """Spans between two quoted days of a pair that hold at least one day from Monday to Friday."""
-    days = keyed_rows(raw, PAIR_QUOTE, "bid").where("bid > 0").select(*PAIR, day_of("quoted_at").alias("day")).distinct()
     previous = F.lag("day").over(Window.partitionBy(*PAIR).orderBy("day"))
-    gaps = days.withColumn("gap_start", F.date_add(previous, 1)).select(
+    gaps = _quoted_days(raw).withColumn("gap_start", F.date_add(previous, 1)).select(
         *PAIR,
         "gap_start",
         F.date_sub("day", 1).alias("gap_end"),
         F.datediff("day", "gap_start").alias("missing_days"),
-        (weekdays_before(F.col("day")) - weekdays_before(F.col("gap_start"))).cast("int").alias("missing_weekdays"),
+        weekdays_between("gap_start", "day").alias("missing_weekdays"),
     )
     return gaps.where("missing_weekdays > 0")
 
 
+def backfill_requests(raw: DataFrame, pairs: DataFrame, horizon_days: int = 360) -> DataFrame:
+    """For each listed pair that lacks weekdays, the one request that reaches back over all of them.
+
+    Only the ``horizon_days`` up to the latest load count, and only from the pair's first quote on. The
+    latest load's own day is not expected yet. ``lookback`` is in days, so it is long enough whether or
+    not the pair rests at weekends.
+    """
+    today = raw.agg(day_of(F.max("inserted_at"))).scalar()
+    quoted = _quoted_days(raw).select(pair_of(*PAIR).alias("pair"), "day", today.alias("today")).where("day < today")
+    listed = quoted.join(pairs.where(is_well_formed("pair")), "pair", "left_semi")
+    following = F.lead("day").over(Window.partitionBy("pair").orderBy("day"))
+    start = F.greatest(F.date_add("day", 1), F.date_sub("today", horizon_days))
+    holes = listed.select("pair", "today", start.alias("start"), F.coalesce(following, "today").alias("end"))
+    holes = holes.withColumn("weekdays", weekdays_between("start", "end")).where("weekdays > 0")
+    needs = holes.groupBy("pair").agg(
+        F.count("*").alias("gaps"),
+        F.sum("weekdays").alias("missing_weekdays"),
+        F.min("start").alias("missing_since"),
+        F.max(F.datediff("today", "start") + 1).alias("lookback"),
+    )
+    return needs.withColumn("request_path", request_path_of("pair", F.col("lookback")))
+
+
+def _quoted_days(raw: DataFrame) -> DataFrame:
+    priced = keyed_rows(raw, PAIR_QUOTE, "bid").where("bid > 0")
+    return priced.select(*PAIR, day_of("quoted_at").alias("day")).distinct()
+
+
 def pair_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how old every pair's newest quote is, so that stalled extracts are noticed."""
     return freshness(read_table(spark, data_dir, "raw_quotes"), read_table(spark, data_dir, "currency_pairs"))
@@ -49,3 +76,8 @@ def pair_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_quote_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the holes that make "previous day" and "seven days" span more time than they claim."""
     return quote_gaps(read_table(spark, data_dir, "raw_quotes"))
+
+
+def plan_backfill_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work out how far back each configured pair must be requested to fill the holes in its history."""
+    return backfill_requests(read_table(spark, data_dir, "raw_quotes"), read_table(spark, data_dir, "currency_pairs"))

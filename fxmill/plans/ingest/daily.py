@@ -17,7 +17,7 @@ from fxmill.sources.landing import require_folder
 from fxmill.sources.raw_table import RawTable
 from fxmill.sources.tables import read_table
 from fxmill.sources.versioned import VersionedTable
-from fxmill.workspace import new_folder
+from fxmill.workspace import discarding_intermediates, new_folder
 
 _log = logging.getLogger(__name__)
 
@@ -75,14 +75,15 @@ class DailyRun:
         report = self.test_report.replace(check_models(self.staging.read(), self.fact.read()))
         return RunResult(report.where("NOT passed").count())
 
-    def _step(self, name: str, action: Callable):
+    def _step[Result](self, name: str, action: Callable[[], Result]) -> Result:
+        attempt = discarding_intermediates()(action)
         try:
-            return action()
+            return attempt()
         except Exception:
             _log.exception("Step %s broke; trying once more.", name)
         time.sleep(self._retry_delay_seconds)
         try:
-            return action()
+            return attempt()
         except Exception:
             self._record(name, "broken")
             raise

@@ -53,7 +53,8 @@ def files_to_land(responses: DataFrame, per: Sequence[str] = ()) -> DataFrame:
 
 def land(responses: DataFrame, landing_dir: str) -> None:
     """Write one file per extracted pair into ``landing_dir``, leaving the files of other pairs alone."""
-    landing.write_files(files_to_land(responses), landing.require_folder(landing_dir))
+    landing.require_folder(landing_dir)
+    landing.write_files(files_to_land(responses), landing_dir)
 
 
 def landed_quotes(files: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ ATTEMPTS_PER_RUN = 2
 def plan_requests(pairs: DataFrame, lookback: int = DEFAULT_LOOKBACK) -> DataFrame:
     """One request per distinct well-formed pair, for its latest ``lookback`` daily quotes."""
     valid = pairs.select("pair").where(is_well_formed("pair")).distinct()
-    return valid.withColumn("request_path", request_path_of("pair", lookback))
+    return valid.withColumn("request_path", request_path_of("pair", F.lit(lookback)))
 
 
 def fetch_quotes(pairs: DataFrame, service: QuoteService, lookback: int = DEFAULT_LOOKBACK) -> DataFrame:

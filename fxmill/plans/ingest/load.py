@@ -18,8 +18,7 @@ def write_folder_rows(
     spark: SparkSession, landing_dir: str, raw: RawTable, loaded_at: datetime | None = None
 ) -> PendingLoad:
     """The first half of ``load_folder``: write the rows of the new and changed files."""
-    files = landing.read_files(spark, landing_dir).unionByName(landing.empty_files(spark, landing_dir))
-    return raw.write_rows(files, names_repeat=False, loaded_at=loaded_at)
+    return raw.write_rows(landing.read_files(spark, landing_dir), names_repeat=False, loaded_at=loaded_at)
 
 
 def load_folder(spark: SparkSession, landing_dir: str, raw: RawTable) -> None:

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from fxmill.functions.documents import is_falsy, quote_objects
 from fxmill.functions.pairs import base_of, is_well_formed, quote_of
+from fxmill.operators.lookup import broadcast_if_small
 from fxmill.sources.service import RESPONSE_ORDER
 from fxmill.sources.tables import read_table
+from fxmill.workspace import checkpoint_counted
 
 ATTEMPT = ("run_id", "attempt")
 HTTP_OK = 200
@@ -28,7 +30,7 @@ def fault() -> Column:
 def of_passing_attempts(responses: DataFrame) -> DataFrame:
     """The responses of attempts without any fault. An attempt lands completely or not at all."""
     failed = responses.where(fault().isNotNull()).select(*ATTEMPT).distinct()
-    return responses.join(failed, list(ATTEMPT), "left_anti")
+    return responses.join(broadcast_if_small(*checkpoint_counted(failed)), list(ATTEMPT), "left_anti")
 
 
 def judge_runs(responses: DataFrame) -> DataFrame:

@@ -98,7 +98,7 @@ def common_factors(profiles: Profiles, count: int = 3) -> DataFrame:
     entries = []
     if profiles.days:
         factors, captured = leading_directions(profiles.rows, len(profiles.days), count)
-        shares = captured / profiles.rows.count()
+        shares = np.maximum(captured, 0) / profiles.rows.count()
         for number, (weights, share) in enumerate(zip(factors, shares), start=1):
             weights = weights * np.sign(weights[np.abs(weights).argmax()])
             entries += [(number, day, float(weight), float(share)) for day, weight in zip(profiles.days, weights)]

@@ -1,7 +1,7 @@
 """The rate fact: each quote with its previous bid, percent change and seven-row moving average.
 
 A series is one currency code. The quote currency plays no role, so USD-BRL and USD-EUR share a series;
-``find_key_collisions`` shows where that matters.
+``find_key_collisions`` shows where that matters, and ``pair_fact`` keeps them apart.
 """
 
 import logging
@@ -13,10 +13,10 @@ from fxmill.functions.quote_fields import quote_id
 from fxmill.operators.latest import keep_last
 from fxmill.operators.windows import with_series_metrics
 from fxmill.plans.models.staging import stage
-from fxmill.sources.quotes import LOAD_ORDER, all_present
+from fxmill.sources.quotes import LOAD_ORDER, PAIR, PAIR_QUOTE, all_present, latest_quotes
 from fxmill.sources.tables import read_table
 from fxmill.sources.versioned import VersionedTable
-from fxmill.workspace import new_folder
+from fxmill.workspace import materialize, new_folder
 
 FRAME_ROWS = 7
 FACT_VIEW = "rate_fact"
@@ -55,6 +55,13 @@ def deduplicated_fact(staged: DataFrame, *, strict: bool = False) -> DataFrame:
     return _with_metrics(latest_deliveries(staged), ("quoted_at",), strict)
 
 
+def pair_fact(raw: DataFrame) -> DataFrame:
+    """The deduplicated fact with one series per pair, so that quotes in different currencies never mix."""
+    quotes = latest_quotes(raw, PAIR_QUOTE, *PRICES)
+    measured = with_series_metrics(quotes, PAIR, ["quoted_at"], "bid", FRAME_ROWS)
+    return measured.select(*PAIR_QUOTE, "bid", *METRICS, *PRICES[1:])
+
+
 def write_deduplicated_fact(raw: DataFrame, table: VersionedTable) -> int:
     """Replace the table with the deduplicated fact. Returns the number of raw rows skipped for lack of a key."""
     counter = Observation()
@@ -90,3 +97,16 @@ def build_deduplicated_fact(spark: SparkSession, data_dir: str, output_dir: str
     if skipped:
         _log.warning("Skipped %d raw rows that lack a code or a timestamp.", skipped)
     return table.read()
+
+
+def rate_fact_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the deduplicated fact as readers want it: by currency, newest quote first."""
+    staged = stage(read_table(spark, data_dir, "raw_quotes"), lineage=True)
+    # Sorting samples its input first, which would otherwise compute the windows twice.
+    return newest_first(materialize(deduplicated_fact(staged)))
+
+
+def build_pair_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write a fact whose key and series include the quote currency."""
+    table = VersionedTable(spark, output_dir or new_folder(spark, "pair-fact"))
+    return table.replace(pair_fact(read_table(spark, data_dir, "raw_quotes")))

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxmill.functions.pairs import MAJOR_CURRENCIES
-from fxmill.functions.quote_fields import FIELDS, STAGED_FIELDS
+from fxmill.functions.quote_fields import STAGED_FIELDS
 from fxmill.operators.rules import Rule, require_passed, run_rules
 from fxmill.plans.models.fact import PRICES, deduplicated_fact
-from fxmill.plans.models.staging import stage
+from fxmill.plans.models.staging import as_staging
 from fxmill.plans.quality.suite import FACT_RULES
-from fxmill.sources.quotes import LOAD_ORDER, with_fields, with_parsed_keys
+from fxmill.sources.quotes import LOAD_ORDER, with_checked_fields, with_fields
 from fxmill.sources.tables import read_table
 from fxmill.sources.versioned import VersionedTable
 from fxmill.workspace import new_folder
@@ -44,19 +44,12 @@ def publish_clean(raw: DataFrame, fact: VersionedTable, quarantine: VersionedTab
     publish_if_passing(deduplicated_fact(judged.where("reason IS NULL")), fact)
 
 
-def with_junk_fields(raw: DataFrame) -> DataFrame:
-    """Add ``junk_fields``: the staged keys whose values cannot be typed, joined by commas."""
-    fields = [FIELDS[name] for name in STAGED_FIELDS]
-    junk = ", ".join(f"CASE WHEN {field.junk_sql} THEN '{field.key}' END" for field in fields)
-    return with_parsed_keys(raw, *STAGED_FIELDS).selectExpr(*raw.columns, f"concat_ws(',', {junk}) AS junk_fields")
-
-
 def stage_strictly(raw: DataFrame, staging: VersionedTable, quarantine: VersionedTable) -> None:
-    """Quarantine the rows with junk, each distinct row once, and stage all others with strict typing."""
-    checked = with_junk_fields(raw)
+    """Quarantine the rows with junk, each distinct row once. In all others every given value has its type."""
+    checked = with_checked_fields(raw, *STAGED_FIELDS)
     rejected = checked.where("junk_fields != ''").groupBy(*LOAD_ORDER, "raw_data", "junk_fields")
     quarantine.replace(rejected.agg(F.count("*").alias("copies")))
-    staging.replace(stage(checked.where("junk_fields = ''"), lineage=True, strict=True))
+    staging.replace(as_staging(checked.where("junk_fields = ''"), lineage=True))
 
 
 def publish_clean_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

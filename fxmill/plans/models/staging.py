@@ -1,9 +1,10 @@
 """The staging model: raw JSON quotes as typed columns, row for row."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fxmill.functions.quote_fields import STAGED_FIELDS, quote_id
-from fxmill.sources.quotes import LOAD_ORDER, with_fields
+from fxmill.sources.quotes import LOAD_ORDER, with_checked_fields
 from fxmill.sources.tables import read_table
 
 STAGING_VIEW = "staging_quotes"
@@ -16,8 +17,18 @@ def stage(raw: DataFrame, *, lineage: bool = False, strict: bool = False) -> Dat
     ``lineage`` keeps the load order, which the facts need. Junk reads as null, or fails the job if
     ``strict``.
     """
-    typed = with_fields(raw, *STAGED_FIELDS, strict=strict).withColumnRenamed("code", "currency_code")
-    return typed.select(quote_id("currency_code"), *STAGING_COLUMNS[1:], *(LOAD_ORDER if lineage else ()))
+    typed = with_checked_fields(raw, *STAGED_FIELDS)
+    if strict:
+        # As a filter, because an assertion in an unused column would be optimised away.
+        problem = F.format_string("Cannot type %s in %s", "junk_fields", "raw_data")
+        typed = typed.where(F.assert_true(F.col("junk_fields") == "", problem).isNull())
+    return as_staging(typed, lineage=lineage)
+
+
+def as_staging(typed: DataFrame, *, lineage: bool = False) -> DataFrame:
+    """The staging columns of raw rows that already have their typed fields."""
+    named = typed.withColumnRenamed("code", "currency_code")
+    return named.select(quote_id("currency_code"), *STAGING_COLUMNS[1:], *(LOAD_ORDER if lineage else ()))
 
 
 def stage_quotes(spark: SparkSession, data_dir: str, view: str = STAGING_VIEW) -> DataFrame:

@@ -25,38 +25,45 @@ CREATE TABLE IF NOT EXISTS {namespace}.raw_quotes (
 ) USING parquet LOCATION {location}
 """
 
-# A view cannot sample its data to cut long series, so it cuts them by day. Only the rows at the start
-# of a day need other days, and they are measured again among the rows at the days' edges.
+# A view cannot sample its data to cut long series, so it cuts them by day. Only a day's first rows need
+# other days, and they are measured again among the rows at the days' edges. Readers who do not ask for
+# the metrics pay for none of this: Spark drops the unused windows and the join.
 _FACT_VIEW = """
 WITH quotes AS (
-  SELECT *, date(quoted_at) AS day, CASE WHEN quoted_at IS NULL THEN date(inserted_at) END AS undated_day
+  SELECT *, struct(
+    currency_code, quoted_at IS NULL AS undated, date(coalesce(quoted_at, inserted_at)) AS day
+  ) AS slot
   FROM ({typed})
 ), within_days AS (
-  SELECT currency_code, quoted_at, bid, ask, high, low, day, undated_day,
+  SELECT *,
     row_number() OVER in_day AS place,
     lead(0, {reach}) OVER in_day IS NULL AS ends_day,
     lag(bid) OVER in_day AS prev_bid,
-    avg(bid) OVER (
-      PARTITION BY currency_code, day, undated_day ORDER BY {order} ROWS {reach} PRECEDING
-    ) AS bid_ma7
+    avg(bid) OVER (PARTITION BY slot ORDER BY {order} ROWS {reach} PRECEDING) AS bid_ma7
   FROM quotes
-  WINDOW in_day AS (PARTITION BY currency_code, day, undated_day ORDER BY {order})
+  WINDOW in_day AS (PARTITION BY slot ORDER BY {order})
 ), across_days AS (
-  SELECT currency_code, quoted_at, bid, ask, high, low, place,
-    lag(bid) OVER (PARTITION BY currency_code ORDER BY day NULLS LAST, undated_day, place) AS prev_bid,
-    avg(bid) OVER (
-      PARTITION BY currency_code ORDER BY day NULLS LAST, undated_day, place ROWS {reach} PRECEDING
-    ) AS bid_ma7
+  SELECT slot, place,
+    lag(bid) OVER (PARTITION BY slot.currency_code ORDER BY slot, place) AS prev_bid,
+    avg(bid) OVER (PARTITION BY slot.currency_code ORDER BY slot, place ROWS {reach} PRECEDING) AS bid_ma7
   FROM within_days
   WHERE place <= {reach} OR ends_day
+), day_starts AS (
+  SELECT slot, map_from_entries(collect_list(struct(place, struct(prev_bid, bid_ma7)))) AS first_rows
+  FROM across_days
+  WHERE place <= {reach}
+  GROUP BY slot
 ), measured AS (
-  SELECT currency_code, quoted_at, bid, ask, high, low, prev_bid, bid_ma7 FROM within_days WHERE place > {reach}
-  UNION ALL
-  SELECT currency_code, quoted_at, bid, ask, high, low, prev_bid, bid_ma7 FROM across_days WHERE place <= {reach}
+  SELECT currency_code, quoted_at, bid, ask, high, low,
+    coalesce(try_element_at(first_rows, place), struct(prev_bid, bid_ma7)) AS metrics
+  FROM within_days LEFT JOIN day_starts USING (slot)
 )
-SELECT {quote_id} AS quote_id, currency_code, bid, prev_bid,
-  CASE WHEN prev_bid IS NULL THEN 0 ELSE try_divide(bid - prev_bid, prev_bid) * 100 END AS bid_pct_change,
-  bid_ma7, ask, high, low, quoted_at
+SELECT {quote_id} AS quote_id, currency_code, bid, metrics.prev_bid,
+  CASE
+    WHEN metrics.prev_bid IS NULL THEN 0
+    ELSE try_divide(bid - metrics.prev_bid, metrics.prev_bid) * 100
+  END AS bid_pct_change,
+  metrics.bid_ma7, ask, high, low, quoted_at
 FROM measured
 """
 

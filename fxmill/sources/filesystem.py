@@ -26,3 +26,6 @@ class Folder:
     def touch(self, name: str) -> None:
         """Create an empty file, which must not exist yet."""
         self._files.create(self._new_path(self._path, name), False).close()
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)

@@ -7,12 +7,14 @@ disk and decoded when the folder is read.
 import re
 import uuid
 from collections.abc import Iterator
+from datetime import datetime
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from fxmill.sources.filesystem import Folder
 
@@ -50,23 +52,33 @@ def write_files(files: DataFrame, landing_dir: str) -> None:
 def read_files(spark: SparkSession, landing_dir: str) -> DataFrame:
     """``file_id, file_name, landed_at, file_bytes`` of every file in the folder and its subfolders.
 
-    Names are relative to the folder. As everywhere in Spark, names that begin with ``.`` or ``_`` are
-    hidden, and files of zero bytes are not listed; see ``empty_files`` for those.
+    Names are relative to the folder. As everywhere in Spark, those that begin with ``.`` or ``_`` are hidden.
     """
     uri = Folder(spark, require_folder(landing_dir)).uri
-    reader = spark.read.format("binaryFile").schema(_FILE_SCHEMA).option("recursiveFileLookup", True)
-    files = reader.load(re.sub(r"([\\\[\]{}*?])", r"\\\1", uri))
+    files = _scan(spark.read, uri)
+    if empty := _empty_files(uri):
+        listed = spark.createDataFrame(empty, "path STRING, modificationTime TIMESTAMP, content BINARY")
+        return files.unionByName(_as_landed(listed, F.col("path")))
+    return files
+
+
+def stream_files(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The folder as a stream. Spark reads each path once, so every landing needs a new name or subfolder."""
+    return _scan(spark.readStream, Folder(spark, require_folder(landing_dir)).uri)
+
+
+def _scan(reader: DataFrameReader | DataStreamReader, uri: str) -> DataFrame:
+    without_wildcards = re.sub(r"([\\\[\]{}*?])", r"\\\1", uri)
+    files = reader.load(without_wildcards, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True)
     return _as_landed(files, F.substr("path", F.lit(len(uri) + 2)))
 
 
-def empty_files(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The folder's files of zero bytes, in the shape of ``read_files``."""
-    store, root = _open(Folder(spark, require_folder(landing_dir)).uri)
+def _empty_files(uri: str) -> list[tuple[str, datetime, bytes]]:
+    """Spark leaves files of zero bytes out of its scans, but a load has to report them."""
+    store, root = _open(uri)
     listing = store.get_file_info(fs.FileSelector(root, recursive=True))
     found = [(file.path[len(root) + 1 :], file.mtime) for file in listing if file.is_file and not file.size]
-    visible = [(name, time, b"") for name, time in found if not re.search(r"(^|/)[._]", name)]
-    files = spark.createDataFrame(visible, "path STRING, modificationTime TIMESTAMP, content BINARY")
-    return _as_landed(files, F.col("path"))
+    return [(name, time, b"") for name, time in found if not re.search(r"(^|/)[._]", name)]
 
 
 def _as_landed(files: DataFrame, name_on_disk: Column) -> DataFrame:

@@ -14,18 +14,27 @@ CURRENCY_QUOTE = ("code", "quoted_at")
 PAIR_QUOTE = (*PAIR, "quoted_at")
 
 
-def with_parsed_keys(raw: DataFrame, *fields: str) -> DataFrame:
-    """Add the untyped values behind ``fields``, to which the rules of ``quote_fields`` apply."""
-    generator, names = parse_sql(fields)
-    return raw.selectExpr("*", f"{generator} AS ({names})")
+def with_fields(raw: DataFrame, *fields: str) -> DataFrame:
+    """Add typed fields of ``raw_data``; junk reads as null."""
+    return _typed(raw, fields).select(*raw.columns, *fields)
 
 
-def with_fields(raw: DataFrame, *fields: str, strict: bool = False) -> DataFrame:
-    """Add typed fields of ``raw_data``. Junk reads as null, or fails the job if ``strict``."""
-    typed = [
-        f"{FIELDS[name].strict_value_sql if strict else FIELDS[name].value_sql} AS {name}" for name in fields
+def with_checked_fields(raw: DataFrame, *fields: str) -> DataFrame:
+    """Like ``with_fields``, plus ``junk_fields``: the keys whose values are junk, joined by commas."""
+    junk = [
+        f"CASE WHEN {name} IS NULL AND {FIELDS[name].is_given_sql} THEN '{FIELDS[name].key}' END"
+        for name in fields
     ]
-    return with_parsed_keys(raw, *fields).selectExpr(*raw.columns, *typed)
+    return _typed(raw, fields).selectExpr(
+        *raw.columns, *fields, f"concat_ws(',', {', '.join(junk)}) AS junk_fields"
+    )
+
+
+def _typed(raw: DataFrame, fields: tuple[str, ...]) -> DataFrame:
+    generator, names = parse_sql(fields)
+    values = ", ".join(f"{FIELDS[name].value_sql} AS {name}" for name in fields)
+    # A second generator keeps later filters from repeating the typing.
+    return raw.selectExpr("*", f"{generator} AS ({names})").selectExpr("*", f"inline(array(struct({values})))")
 
 
 def all_present(*columns: str) -> Column:

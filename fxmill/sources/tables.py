@@ -26,7 +26,15 @@ SCHEMAS = {
         "rule_id BIGINT, table_name STRING, column_name STRING, rule_kind STRING, accepted ARRAY<STRING>"
     ),
 }
+_JSON_TABLES = ("api_responses", "landed_files", "raw_quotes")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    table = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return _spread_if_small(table) if name in _JSON_TABLES else table
+
+
+def _spread_if_small(table: DataFrame) -> DataFrame:
+    """A few megabytes make one split, which would leave all parsing to one core. Larger tables stay put."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores) if 2 * table.rdd.getNumPartitions() <= cores else table

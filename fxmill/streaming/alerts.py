@@ -95,7 +95,8 @@ class FeedOutages(StreamingJob):
         return windows.agg(F.min("received_at").alias("first"), F.max("received_at").alias("last")).drop("window")
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        active = materialize(batch)
+        # Read back in the job's own session: that of a stateful stream has adaptive execution off.
+        active = materialize(batch, self._spark)
         if active.isEmpty():
             return
         spans = active.unionByName(self._last_seen.read().withColumn("first", F.col("last")))

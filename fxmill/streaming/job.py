@@ -5,6 +5,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from fxmill.workspace import discarding_intermediates
+
 
 class StreamingJob(ABC):
     """A job whose progress and tables all live under ``folder``, so a new instance resumes an old one.
@@ -36,9 +38,13 @@ class StreamingJob(ABC):
         """Run in the background, by default taking each batch as soon as the last is done."""
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode)
         writer = writer.option("checkpointLocation", self._progress)
-        writer = writer.foreachBatch(lambda batch, number: self.apply(batch, f"batch {number}"))
+        writer = writer.foreachBatch(self._run_batch)
         return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process what has arrived since the last run, then stop."""
         self.start(stream, availableNow=True).awaitTermination()
+
+    def _run_batch(self, batch: DataFrame, number: int) -> None:
+        with discarding_intermediates():
+            self.apply(batch, f"batch {number}")

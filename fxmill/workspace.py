@@ -5,12 +5,19 @@ Everything cut from its lineage is written there, so losing an executor loses no
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from fxmill.sources.filesystem import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[Folder] | None] = ContextVar("made_in_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back to a temporary one."""
@@ -30,17 +37,40 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/fxmill/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into Parquet, for results that are read several times.
 
-    Readers of the copy get column pruning, and the planner learns its true size.
+    Readers of the copy get column pruning, and the planner learns its true size. The copy belongs to
+    ``spark``, by default the session of ``rows``.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     folder = new_folder(spark, "step")
+    if (made := _made_in_scope.get()) is not None:
+        made.append(Folder(spark, folder))
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Materialize ``rows`` and count them in the same pass."""
+    counter = Observation()
+    saved = materialize(rows.observe(counter, F.count("*").alias("rows")))
+    return saved, counter.get["rows"]
+
+
+@contextmanager
+def discarding_intermediates() -> Iterator[None]:
+    """Remove, on leaving, the copies that ``materialize`` made inside. Results must be stored by then."""
+    made = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.remove()
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Cut the lineage of ``rows``, keeping their partitions and order."""
     shared_folder(rows.sparkSession)

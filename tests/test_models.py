@@ -71,7 +71,7 @@ def test_fields_are_typed_or_read_as_null(spark, ansi):
 
 def test_strict_staging_fails_on_junk_but_not_on_gaps(spark):
     assert stage(usd_quotes(spark, [None]), strict=True).first().bid is None
-    with pytest.raises(PySparkException, match="Cannot type field bid: N/A"):
+    with pytest.raises(PySparkException, match="Cannot type bid in .*N/A"):
         stage(usd_quotes(spark, ["N/A"]), strict=True).collect()
 
 

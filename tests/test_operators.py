@@ -1,6 +1,8 @@
 from datetime import datetime, timedelta
 from itertools import groupby
+from pathlib import Path
 from random import Random
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -171,3 +173,11 @@ def test_a_cluster_needs_a_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(ValueError, match="all executors"):
         workspace.shared_folder(spark)
+
+
+def test_only_the_intermediates_of_a_scope_are_discarded(spark):
+    kept = workspace.materialize(spark.range(3))
+    with workspace.discarding_intermediates():
+        files = workspace.materialize(kept).inputFiles()
+    assert not any(Path(urlparse(file).path).exists() for file in files)
+    assert kept.count() == 3

@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from fxmill.plans.models.fact import METRIC_COLUMNS
+from fxmill.sources.landing import stream_files
 from fxmill.sources.versioned import CommitLog
 from fxmill.streaming.alerts import FeedOutages, MoveAlerts, stream_move_alerts
 from fxmill.streaming.loads import FactRefresh, FileIngest, FirstDeliveries, QualityMonitor
@@ -128,6 +129,16 @@ def test_ingest_resumes_and_reports_malformed_files(spark, tmp_path):
     assert_same_rows(job.raw.malformed_files().select("file_id"), [(2,)])
 
 
+def test_ingest_follows_a_landing_folder(spark, tmp_path):
+    job = FileIngest(spark, str(tmp_path / "job"))
+    for day, text in enumerate(["[1]", "[2, 3]"]):
+        (tmp_path / f"landing/day {day}").mkdir(parents=True)
+        (tmp_path / f"landing/day {day}/USD-BRL.json").write_text(text)
+        job.catch_up(stream_files(spark, str(tmp_path / "landing")))
+    expected = [("day 0/USD-BRL.json", "1"), ("day 1/USD-BRL.json", "2"), ("day 1/USD-BRL.json", "3")]
+    assert_same_rows(job.read().select("source_file", "raw_data"), expected)
+
+
 def test_quotes_too_old_to_come_again_are_forgotten(spark, tmp_path):
     old = raw_row(code="USD", timestamp=1704067200)
     new = raw_row(code="USD", timestamp=1714521600)[0], datetime(2024, 5, 1), "quotes.json", 0
