@@ -1,5 +1,7 @@
 """Whole JSON documents: response bodies and landed files."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -86,6 +88,6 @@ def json_type(value: Column) -> Column:
     return F.coalesce(F.try_element_at(lookup, spark_type), F.lit("number"))
 
 
-def _once(value: Column, use) -> Column:
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with a costly ``value`` evaluated a single time."""
     return F.get(F.transform(F.array(value), use), 0)

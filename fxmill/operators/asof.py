@@ -86,7 +86,15 @@ def asof_join_as_known(
     return answers.where(F.isnull(_ASKED_CHUNK)).select("event.*", MATCH).unionByName(answered_later)
 
 
-def _merge(events, readings, keys, event_order, reading_order) -> DataFrame:
+def _merge(
+    events: DataFrame,
+    readings: DataFrame,
+    keys: Sequence[str],
+    event_order: tuple[str, str],
+    reading_order: tuple[str, str],
+) -> DataFrame:
+    """Both sides as one series, each row packed into a struct ``event`` or ``match``."""
+
     def side(rows: DataFrame, order: tuple[str, str], is_event: bool, payload: Column) -> DataFrame:
         time, identity = (F.col(name) for name in order)
         return rows.select(

@@ -4,9 +4,9 @@ These are aggregates rather than ranking windows: each task reduces its own rows
 so a key with millions of copies costs no more than any other.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -24,7 +24,13 @@ def keep_first(
     return _keep(F.min_by, rows, key, order, columns)
 
 
-def _keep(choose, rows, key, order, columns) -> DataFrame:
+def _keep(
+    choose: Callable[[Column, Column], Column],
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    columns: Sequence[str] | None,
+) -> DataFrame:
     if columns is None:
         columns = [name for name in rows.columns if name not in key]
     winner = choose(F.struct(*columns), F.struct(*order)).alias("_winner")

@@ -9,11 +9,11 @@ no loop. A network that fits a task is solved there; a larger one by joins.
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fxmill.operators.routes import routes_to
-from fxmill.workspace import checkpoint, materialize
+from fxmill.workspace import checkpoint_counted, checkpoint_measured, materialize
 
 MAX_LINKS_PER_TASK = 2_000_000
 _TOLERANCE = 1e-13
@@ -24,29 +24,31 @@ def fit_values(links: DataFrame, group: str, root: str, max_links_per_task: int
 
     ``links`` has the columns ``source, target, rate`` and the ``group`` column, and is read several times.
     """
-    large = materialize(links.groupBy(group).count().where(F.col("count") > max_links_per_task).select(group))
+    sizes = links.groupBy(group).count()
+    large, large_count = checkpoint_counted(sizes.where(F.col("count") > max_links_per_task).select(group))
     schema = links.selectExpr(group, "source AS node", "0L AS links", "rate AS value").schema
 
     def in_tasks(rows: DataFrame) -> DataFrame:
         return rows.groupBy(group).applyInArrow(lambda table: _solve_in_memory(table, group, root), schema)
 
-    if large.isEmpty():
+    if not large_count:
         return in_tasks(links)
     by_joins = _solve_by_joins(links.join(large, group, "left_semi"), group, root)
     return in_tasks(links.join(large, group, "left_anti")).unionByName(by_joins)
 
 
 def _solve_in_memory(links: pa.Table, group: str, root: str) -> pa.Table:
-    ends = pc.dictionary_encode(pa.chunked_array(links["source"].chunks + links["target"].chunks).combine_chunks())
+    # Each link is a step in both directions, between nodes numbered by a dictionary.
+    ends = pa.chunked_array(links["source"].chunks + links["target"].chunks).combine_chunks().dictionary_encode()
     names, source = ends.dictionary, ends.indices.to_numpy()
     target = np.roll(source, len(links))
-    gap = np.log(links["rate"].to_numpy())
-    gap = np.r_[gap, -gap]
+    log_rate = np.log(links["rate"].to_numpy())
+    log_rate = np.r_[log_rate, -log_rate]
 
     is_root = pc.equal(names, root).to_numpy(zero_copy_only=False)
     solution = np.where(is_root, 0.0, np.nan)
     while (reaching := np.isnan(solution[source]) & ~np.isnan(solution[target])).any():
-        solution[source[reaching]] = solution[target[reaching]] + gap[reaching]
+        solution[source[reaching]] = solution[target[reaching]] + log_rate[reaching]
     is_free = ~np.isnan(solution) & ~is_root
     solution = np.nan_to_num(solution)
 
@@ -54,20 +56,26 @@ def _solve_in_memory(links: pa.Table, group: str, root: str) -> pa.Table:
         return np.bincount(source, step_values, len(names)) * is_free
 
     degree = np.bincount(source)
-    residual = per_free_node(gap - solution[source] + solution[target])
+    residual = per_free_node(log_rate - solution[source] + solution[target])
     direction = residual / degree
-    energy = residual @ direction
-    while energy > _TOLERANCE**2:
+    error = residual @ direction
+    while error > _TOLERANCE**2:
         product = per_free_node(direction[source] - direction[target])
-        step = energy / (direction @ product)
+        step = error / (direction @ product)
         solution += step * direction
         residual -= step * product
-        previous, energy = energy, residual @ (residual / degree)
-        direction = residual / degree + energy / previous * direction
+        previous_error, error = error, residual @ (residual / degree)
+        direction = residual / degree + error / previous_error * direction
 
     free = np.flatnonzero(is_free)
-    groups = links[group].take(np.zeros(len(free), dtype=int))
-    return pa.table([groups, names.take(free), degree[free], np.exp(solution[free])], [group, "node", "links", "value"])
+    return pa.table(
+        {
+            group: pa.repeat(links[group][0], len(free)),
+            "node": names.take(free),
+            "links": degree[free],
+            "value": np.exp(solution[free]),
+        }
+    )
 
 
 def _solve_by_joins(links: DataFrame, group: str, root: str) -> DataFrame:
@@ -76,30 +84,29 @@ def _solve_by_joins(links: DataFrame, group: str, root: str) -> DataFrame:
     steps = materialize(links.select(reverse.columns).unionByName(reverse))
     node = [group, "node"]
 
-    def summed_over_neighbours(nodes: DataFrame, term: Column) -> DataFrame:
+    def summed_over_neighbours(nodes: DataFrame, term: str) -> DataFrame:
         neighbours = steps.withColumnRenamed("target", "node").join(nodes, node)
         return neighbours.groupBy(group, F.col("source").alias("node")).agg(
-            F.sum(term).alias("neighbour_sum"), F.count("*").alias("neighbours")
+            F.sum(F.expr(term)).alias("neighbour_sum"), F.count("*").alias("neighbours")
         )
 
-    def saved_with_sum(rows: DataFrame, term: str) -> tuple[DataFrame, float]:
-        observed = Observation()
-        return checkpoint(rows.observe(observed, F.expr(f"coalesce(sum({term}), 0) AS total"))), observed.get["total"]
-
     start = routes_to(steps, root, [group]).selectExpr(*node, "ln(value) AS solution")
-    state = start.where(F.col("node") != root).join(summed_over_neighbours(start, F.expr("solution + ln(rate)")), node)
+    state = start.where(F.col("node") != root).join(summed_over_neighbours(start, "solution + ln(rate)"), node)
     state = state.selectExpr(
         *node, "neighbours AS links", "solution", "neighbour_sum - neighbours * solution AS residual", "0D AS direction"
     )
-    state, energy = saved_with_sum(state, "residual * residual / links")
+    remaining_error = F.expr("coalesce(sum(residual * residual / links), 0)")
+    state, error = checkpoint_measured(state, remaining_error)
     momentum = 0.0
-    while energy > _TOLERANCE**2:
+    while error > _TOLERANCE**2:
         state = state.withColumn("direction", F.expr("residual / links") + F.col("direction") * momentum)
-        state = state.join(summed_over_neighbours(state, F.col("direction")), node, "left")
+        state = state.join(summed_over_neighbours(state, "direction").drop("neighbours"), node, "left")
         state = state.withColumn("product", F.expr("links * direction - coalesce(neighbour_sum, 0)"))
-        state, curvature = saved_with_sum(state.drop("neighbour_sum", "neighbours"), "direction * product")
-        step, previous = energy / curvature, energy
-        moved = {"solution": F.col("solution") + F.col("direction") * step, "residual": F.col("residual") - F.col("product") * step}
-        state, energy = saved_with_sum(state.withColumns(moved).drop("product"), "residual * residual / links")
-        momentum = energy / previous
+        state, curvature = checkpoint_measured(state.drop("neighbour_sum"), F.expr("sum(direction * product)"))
+
+        step, previous_error = error / curvature, error
+        state = state.withColumn("solution", F.col("solution") + F.col("direction") * step)
+        state = state.withColumn("residual", F.col("residual") - F.col("product") * step)
+        state, error = checkpoint_measured(state.drop("product"), remaining_error)
+        momentum = error / previous_error
     return state.selectExpr(*node, "links", "exp(solution) AS value")

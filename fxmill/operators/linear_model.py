@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -15,6 +16,7 @@ from fxmill.sources.versioned import VersionedTable
 INTERCEPT = "intercept"
 # Sums over tasks differ in their last bits from run to run; rounded weights do not.
 _DECIMALS = 6
+_REWEIGHTINGS = 5
 
 
 @dataclass(frozen=True)
@@ -24,19 +26,21 @@ class LinearModel:
     weights: Mapping[str, float]
 
     def apply(self) -> Column:
-        terms = [F.lit(weight) if name == INTERCEPT else F.col(name) * weight for name, weight in sorted(self.weights.items())]
-        return sum(terms, F.lit(0.0))
+        total = F.lit(self.weights.get(INTERCEPT, 0.0))
+        for feature in sorted(self.weights.keys() - {INTERCEPT}):
+            total += F.col(feature) * self.weights[feature]
+        return total
 
     def save(self, spark: SparkSession, path: str) -> None:
-        weights = F.create_map(*[F.lit(item) for entry in self.weights.items() for item in entry])
-        VersionedTable(spark, path).replace(spark.range(1, numPartitions=1).select(F.explode(weights).alias("feature", "weight")))
+        weights = pa.table({"feature": list(self.weights), "weight": list(self.weights.values())})
+        VersionedTable(spark, path).replace(spark.createDataFrame(weights).coalesce(1))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         return cls(dict(VersionedTable(spark, path, "feature STRING, weight DOUBLE").read().collect()))
 
 
-def fit_least_absolute(rows: DataFrame, features: Sequence[str], target: str, floor: float, passes: int = 5) -> LinearModel:
+def fit_least_absolute(rows: DataFrame, features: Sequence[str], target: str, floor: float) -> LinearModel:
     """Minimise the absolute error by repeated weighted least squares. Errors below ``floor`` count as squares."""
     model = LinearModel(dict.fromkeys(features, 0.0))
     if rows.isEmpty():
@@ -46,7 +50,7 @@ def fit_least_absolute(rows: DataFrame, features: Sequence[str], target: str, fl
     regression = LinearRegression(
         labelCol=target, weightCol="weight", fitIntercept=False, solver="normal", standardization=False, regParam=1e-9
     )
-    for _ in range(passes):
+    for _ in range(_REWEIGHTINGS):
         error = F.abs(F.col(target) - model.apply())
         fitted = regression.fit(assembled.withColumn("weight", floor / F.greatest(error, F.lit(floor))))
         model = _rounded(features, fitted.coefficients)

@@ -16,14 +16,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from fxmill.functions.literals import int_array
-from fxmill.operators.vectors import (
-    as_matrix,
-    by_distance,
-    count_by,
-    fit_centres,
-    with_computed,
-    with_nearest_centre,
-)
+from fxmill.operators.vectors import as_matrix, by_distance, count_by, fit_centres, with_computed, with_nearest_centre
 from fxmill.workspace import materialize
 
 CELL_ROWS = 2000

@@ -7,12 +7,12 @@ the target. ``group`` columns, such as a day, hold separate networks that are wa
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fxmill.operators.latest import keep_first, keep_last
 from fxmill.operators.lookup import broadcast_if_small
-from fxmill.workspace import checkpoint, checkpoint_counted
+from fxmill.workspace import checkpoint, checkpoint_counted, checkpoint_measured
 
 _LEVELS_PER_UNION = 32
 # Gains in log terms below this are rounding noise.
@@ -70,12 +70,10 @@ def gaining_loops(steps: DataFrame, group: Sequence[str] = ()) -> DataFrame:
         candidates = paths.withColumn("is_new", F.lit(False)).unionByName(offers)
         merit = F.element_at("gains", -1) - F.when(F.col("is_new"), _MIN_GAIN).otherwise(0)
         best = keep_last(candidates.withColumn("merit", merit), node, ["merit", "path"], ["path", "gains", "is_new"])
-        counter = Observation()
-        paths = checkpoint(best.observe(counter, F.count_if("is_new").alias("improved")))
-        improved = counter.get["improved"]
+        paths, improved = checkpoint_measured(best, F.count_if("is_new"))
 
-    closing = paths.join(moves, node).withColumn("start", F.expr("int(array_position(path, target))")).where("start > 0")
-    loops = closing.selectExpr(
+    closing = paths.join(moves, node).withColumn("start", F.expr("int(array_position(path, target))"))
+    loops = closing.where("start > 0").selectExpr(
         *group,
         "slice(path, start, size(path)) AS loop",
         "element_at(gains, -1) + step_gain - element_at(gains, start) AS gain",
@@ -85,5 +83,6 @@ def gaining_loops(steps: DataFrame, group: Sequence[str] = ()) -> DataFrame:
 
 
 def _from_least(cycle: Column) -> Column:
+    """The cycle rotated to begin at its least node, so that equal cycles are equal arrays."""
     first = F.array_position(cycle, F.array_min(cycle)).cast("int")
     return F.slice(F.concat(cycle, cycle), first, F.size(cycle))

@@ -67,17 +67,31 @@ def with_running_max(
     return _with_running(rows, keys, order, values, F.max, F.greatest)
 
 
-def with_ordinal(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Number the rows of each series from 1."""
+def with_running_sum(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Mapping[str, Column]
+) -> DataFrame:
+    """Add the sum of each of ``values`` over the earlier rows of the series, 0 if there are none."""
 
     def add(within: Column, carried: Column) -> Column:
-        return F.coalesce(within, F.lit(0)) + F.coalesce(carried, F.lit(0))
+        return F.zeroifnull(within) + F.zeroifnull(carried)
+
+    sums = _with_running(rows, keys, order, values, F.sum, add)
+    return sums.withColumns({name: F.zeroifnull(name) for name in values})
+
 
-    earlier_rows = _with_running(rows, keys, order, {name: F.lit(1)}, F.sum, add)
-    return earlier_rows.withColumn(name, F.coalesce(name, F.lit(0)) + 1)
+def with_ordinal(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Number the rows of each series from 1."""
+    return with_running_sum(rows, keys, order, {name: F.lit(1)}).withColumn(name, F.col(name) + 1)
 
 
-def _with_running(rows, keys, order, values, aggregate, combine) -> DataFrame:
+def _with_running(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    values: Mapping[str, Column],
+    aggregate: Callable[[Column | str], Column],
+    combine: Callable[[Column, Column], Column],
+) -> DataFrame:
     """Aggregate the earlier rows of the same chunk, and combine that with what earlier chunks hand on."""
     series = ChunkedSeries(rows, keys, order)
     earlier = series.window.rowsBetween(Window.unboundedPreceding, -1)

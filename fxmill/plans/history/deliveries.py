@@ -3,19 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
+from fxmill.functions.nulls import all_present
 from fxmill.functions.times import midnight_of, month_of
 from fxmill.operators.latest import keep_last
 from fxmill.operators.runs import find_runs
 from fxmill.operators.windows import with_neighbours, with_ordinal
-from fxmill.sources.quotes import (
-    CURRENCY_QUOTE,
-    LOAD_ORDER,
-    PAIR,
-    PAIR_QUOTE,
-    all_present,
-    keyed_rows,
-    with_fields,
-)
+from fxmill.sources.quotes import CURRENCY_QUOTE, LOAD_ORDER, PAIR, PAIR_QUOTE, keyed_rows, with_fields
 from fxmill.sources.tables import read_table
 from fxmill.sources.versioned import VersionedTable
 from fxmill.workspace import new_folder
@@ -66,8 +59,15 @@ def restatements(raw: DataFrame) -> DataFrame:
         .when(F.expr("known.bid != current.bid"), "corrected")
         .otherwise("same")
     )
-    sides = [F.col(f"{side}.{name}").alias(f"{side}_{name}") for side in ("known", "current") for name in ("quoted_at", "bid")]
-    return closings.select(*PAIR, "month", *sides, status.alias("status"))
+    return closings.withColumn("status", status).selectExpr(
+        *PAIR,
+        "month",
+        "known.quoted_at AS known_quoted_at",
+        "known.bid AS known_bid",
+        "current.quoted_at AS current_quoted_at",
+        "current.bid AS current_bid",
+        "status",
+    )
 
 
 def load_overlap(raw: DataFrame) -> DataFrame:

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fxmill.functions.documents import json_type
+from fxmill.functions.nulls import all_present
 from fxmill.functions.quote_fields import FIELDS, STAGED_FIELDS
 from fxmill.functions.times import month_of
-from fxmill.sources.quotes import CURRENCY_QUOTE, all_present, with_fields
+from fxmill.sources.quotes import CURRENCY_QUOTE, with_fields
 from fxmill.sources.tables import read_table
 from fxmill.workspace import materialize
 

@@ -1,7 +1,9 @@
 -- uses: typed_quotes
 WITH per_load AS (
   SELECT * FROM typed_quotes WHERE quote_id IS NOT NULL AND codein IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY code, codein, epoch, inserted_at ORDER BY source_file DESC, source_pos DESC) = 1
+  QUALIFY row_number() OVER (
+    PARTITION BY code, codein, epoch, inserted_at ORDER BY source_file DESC, source_pos DESC
+  ) = 1
 ), marked AS (
   SELECT *, row_number() OVER loads = 1
     OR bid IS DISTINCT FROM lag(bid) OVER loads OR ask IS DISTINCT FROM lag(ask) OVER loads AS starts

@@ -49,11 +49,11 @@ class Backlog:
     def report(self) -> DataFrame:
         """Per day and landed pair, whether its file was loaded and how many raw rows the pair has."""
         key = ["run_day", "file_name"]
-        loaded = self.raw.ledger().select(
-            day_of("loaded_at").alias("run_day"), F.col("source_file").alias("file_name"), F.lit(True).alias("loaded")
+        loaded = self.raw.ledger().selectExpr(
+            "date(loaded_at) AS run_day", "source_file AS file_name", "true AS loaded"
         )
-        stored = self.raw.rows().groupBy(day_of("inserted_at").alias("run_day"), F.col("source_file").alias("file_name"))
-        added = stored.agg(F.count("*").alias("rows_added"))
+        stored = self.raw.rows().selectExpr("date(inserted_at) AS run_day", "source_file AS file_name")
+        added = stored.groupBy(*key).agg(F.count("*").alias("rows_added"))
         days = self._files.join(loaded, key, "left").join(added, key, "left").fillna({"loaded": False, "rows_added": 0})
         total = F.sum("rows_added").over(Window.partitionBy("pair").orderBy("run_day"))
         return days.select("run_day", "pair", "response_id", "loaded", "rows_added", total.alias("rows_total"))
@@ -67,6 +67,6 @@ def resume_daily_runs(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     backlog = Backlog(read_table(spark, data_dir, "api_responses"), output_dir or new_folder(spark, "backlog"))
     for day in backlog.open_days()[:1]:
-        backlog.write_day(day).files.unpersist()
+        backlog.write_day(day)
     backlog.catch_up()
     return backlog.report()

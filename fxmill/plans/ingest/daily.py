@@ -19,7 +19,7 @@ from fxmill.sources.tables import read_table
 from fxmill.sources.versioned import VersionedTable
 from fxmill.workspace import discarding_intermediates, new_folder
 
-_log = logging.getLogger(__name__)
+_logger = logging.getLogger(__name__)
 
 
 class RunResult(NamedTuple):
@@ -64,7 +64,7 @@ class DailyRun:
         result = self._step("test", self._test)
         self._record("test", "passed" if result.passed else "failed")
         if not result.passed:
-            _log.warning("The daily run failed %d data tests; see its test report.", result.failed_tests)
+            _logger.warning("The daily run failed %d data tests; see its test report.", result.failed_tests)
         return result
 
     def _transform(self) -> None:
@@ -80,7 +80,7 @@ class DailyRun:
         try:
             return attempt()
         except Exception:
-            _log.exception("Step %s broke; trying once more.", name)
+            _logger.exception("Step %s broke; trying once more.", name)
         time.sleep(self._retry_delay_seconds)
         try:
             return attempt()

@@ -5,14 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxmill.functions.documents import (
-    canonical_text,
-    decode_utf8,
-    element_text,
-    file_elements,
-    fill_key,
-    quote_objects,
-)
+from fxmill.functions.documents import canonical_text, decode_utf8, element_text, file_elements, fill_key, quote_objects
 from fxmill.functions.pairs import base_of, file_name_of, quote_of
 from fxmill.operators.latest import keep_last
 from fxmill.plans.ingest.responses import of_passing_attempts

@@ -2,7 +2,8 @@
 SELECT *,
   CASE
     WHEN status IS DISTINCT FROM 200 THEN 'status'
-    WHEN elements IS NULL OR len(list_filter(elements, lambda e: json_type(e) IS DISTINCT FROM 'OBJECT')) > 0 THEN 'body'
+    WHEN elements IS NULL THEN 'body'
+    WHEN len(list_filter(elements, lambda e: json_type(e) IS DISTINCT FROM 'OBJECT')) > 0 THEN 'body'
     WHEN len(string_split(pair, '-')) <> 2 THEN 'pair'
   END AS reason
 FROM (

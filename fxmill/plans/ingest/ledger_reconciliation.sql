@@ -5,7 +5,8 @@ WITH recorded AS (
   SELECT source_file, inserted_at AS loaded_at, count(*) AS row_total, count(DISTINCT source_pos) AS positions
   FROM raw_quotes GROUP BY ALL
 )
-SELECT source_file, loaded_at, ledger_rows, coalesce(row_total, 0) AS raw_rows, coalesce(positions, 0) AS distinct_positions,
+SELECT source_file, loaded_at, ledger_rows,
+  coalesce(row_total, 0) AS raw_rows, coalesce(positions, 0) AS distinct_positions,
   CASE
     WHEN ledger_rows IS NULL THEN 'unrecorded'
     WHEN raw_rows = ledger_rows AND distinct_positions = ledger_rows THEN 'ok'

@@ -3,7 +3,11 @@ WITH attempts AS (
   SELECT run_id, attempt, count(*) AS responses, count(reason) AS faults FROM judged_responses GROUP BY ALL
 ), runs AS (
   SELECT run_id, count(*) AS attempts,
-    CASE WHEN arg_min(faults, attempt) = 0 THEN 'passed' WHEN bool_or(faults = 0) THEN 'retried' ELSE 'failed' END AS outcome,
+    CASE
+      WHEN arg_min(faults, attempt) = 0 THEN 'passed'
+      WHEN bool_or(faults = 0) THEN 'retried'
+      ELSE 'failed'
+    END AS outcome,
     sum(responses)::BIGINT AS responses, sum(faults)::BIGINT AS faulty_responses
   FROM attempts GROUP BY run_id
 ), first_faults AS (

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxmill.functions.prices import is_finite
+from fxmill.functions.prices import finite_or_null
 from fxmill.functions.times import day_of
 from fxmill.operators.latest import keep_last
 from fxmill.operators.linear_model import INTERCEPT, LinearModel, fit_logistic
@@ -15,6 +15,8 @@ from fxmill.workspace import materialize, new_folder
 
 DEFAULT_CUTOFF = date(2024, 5, 1)
 FEATURES = ("off_median", "spike", "off_ask", "unrest")
+# Log gaps between prices are told apart only within this range.
+SMALLEST_GAP, LARGEST_GAP = 0.005, 0.5
 # For when the verdicts so far are all alike: even odds about five percent off the local median.
 UNTRAINED = LinearModel({"off_median": 2.0, INTERCEPT: 6.0})
 
@@ -22,25 +24,22 @@ UNTRAINED = LinearModel({"off_median": 2.0, INTERCEPT: 6.0})
 def tick_features(ticks: DataFrame) -> DataFrame:
     """How far each usable tick is from its surroundings. Nothing here depends on reviews."""
 
-    def gap(other: Column, bid: Column) -> Column:
-        return F.log(bid) - F.log(other)
+    def gap_to(price: Column, start: Column | str = "bid") -> Column:
+        return F.log(price) - F.log(start)
 
-    def size_of(log_gap: Column) -> Column:
-        return F.log(F.least(F.abs(F.coalesce(log_gap, F.lit(0.0))), F.lit(0.5)) + 0.005)
+    def size_of(gap: Column) -> Column:
+        return F.log(F.least(F.abs(F.coalesce(gap, F.lit(0.0))), F.lit(LARGEST_GAP)) + SMALLEST_GAP)
 
-    bid, previous, following = F.col("bid"), F.col("before")[0], F.col("after")[0]
-    rise, fall = gap(previous, bid), gap(following, bid)
-    features = (
-        gap(F.col("local_median"), bid),
-        F.when(rise * fall > 0, F.least(F.abs(rise), F.abs(fall))),
-        gap(F.when(is_finite("ask"), F.col("ask")), bid),
-        gap(previous, following),
-    )
+    previous, following = F.col("before")[0], F.col("after")[0]
+    back, ahead = gap_to(previous), gap_to(following)
     return with_neighbour_bids(ticks, "ask").select(
         "tick_id",
         "pair",
         day_of("quoted_at").alias("day"),
-        *[size_of(feature).alias(name) for name, feature in zip(FEATURES, features)],
+        size_of(gap_to(F.col("local_median"))).alias("off_median"),
+        size_of(F.when(back * ahead > 0, F.least(F.abs(back), F.abs(ahead)))).alias("spike"),
+        size_of(gap_to(finite_or_null("ask"))).alias("off_ask"),
+        size_of(gap_to(following, previous)).alias("unrest"),
     )
 
 

@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fxmill.functions.prices import is_finite
+from fxmill.functions.prices import finite_or_null
 from fxmill.functions.times import day_of
 from fxmill.operators.linear_model import LinearModel, fit_least_absolute
 from fxmill.sources.tables import read_table
@@ -29,48 +29,41 @@ FEATURES = ("last_move", "move_before", "intraday_move", "small_pull", "medium_p
 def forecast_inputs(ticks: DataFrame) -> DataFrame:
     """Per pair and day with an earlier close: both closes, the ``log_return`` and the features."""
     order = F.struct(*TICK_ORDER)
-    days = usable_ticks(ticks).groupBy("pair", day_of("quoted_at").alias("day")).agg(
+    days = usable_ticks(ticks).groupBy("pair", day_of("quoted_at").alias("day"))
+    prices = days.agg(
         F.min_by("bid", order).alias("open"),
         F.max_by("bid", order).alias("close"),
-        F.max_by(F.when(is_finite("ask") & (F.col("ask") > 0), F.col("ask")), order).alias("ask"),
+        F.max_by(finite_or_null("ask"), order).alias("ask"),
     )
     by_day = Window.partitionBy("pair").orderBy("day")
+    prev_close = F.lag("close").over(by_day)
 
-    def against_previous_close(column: str, days_back: int) -> Column:
-        return F.coalesce(F.log(F.lag(column, days_back).over(by_day)) - F.log(F.lag("close").over(by_day)), F.lit(0.0))
+    def above_prev_close(column: str, days_back: int) -> Column:
+        return F.coalesce(F.log(F.lag(column, days_back).over(by_day)) - F.log(prev_close), F.lit(0.0))
 
-    def capped(value: Column, limit: float) -> Column:
-        return F.greatest(F.least(value, F.lit(limit)), F.lit(-limit))
-
-    past = days.select(
+    past = prices.select(
         "pair",
         "day",
-        F.lag("close").over(by_day).alias("prev_close"),
+        prev_close.alias("prev_close"),
         F.col("close").alias("close_bid"),
-        against_previous_close("close", 2).alias("second"),
-        against_previous_close("close", 3).alias("third"),
-        against_previous_close("open", 1).alias("open"),
-        against_previous_close("ask", 1).alias("ask"),
-    ).where("prev_close IS NOT NULL")
+        (F.log("close") - F.log(prev_close)).alias("log_return"),
+        above_prev_close("close", 2).alias("second"),
+        above_prev_close("close", 3).alias("third"),
+        above_prev_close("open", 1).alias("open"),
+        above_prev_close("ask", 1).alias("ask"),
+    )
     # From the previous close to the median of the last three.
     pull = F.expr("greatest(least(second, third), least(greatest(second, third), 0))")
-    features = (
-        capped(-F.col("second"), ORDINARY_MOVE),
-        capped(F.expr("second - third"), ORDINARY_MOVE),
-        capped(-F.col("open"), ORDINARY_MOVE),
-        capped(pull, ORDINARY_MOVE),
-        capped(pull, LARGE_MOVE) - capped(pull, ORDINARY_MOVE),
-        pull - capped(pull, LARGE_MOVE),
-        capped(F.col("ask"), 2 * LARGE_MOVE) - capped(F.col("ask"), ORDINARY_MOVE),
-    )
-    return past.select(
-        "pair",
-        "day",
-        "prev_close",
-        "close_bid",
-        F.expr("ln(close_bid) - ln(prev_close) AS log_return"),
-        *[feature.alias(name) for name, feature in zip(FEATURES, features)],
-    )
+    features = {
+        "last_move": _capped(-F.col("second"), ORDINARY_MOVE),
+        "move_before": _capped(F.expr("second - third"), ORDINARY_MOVE),
+        "intraday_move": _capped(-F.col("open"), ORDINARY_MOVE),
+        "small_pull": _capped(pull, ORDINARY_MOVE),
+        "medium_pull": _capped(pull, LARGE_MOVE) - _capped(pull, ORDINARY_MOVE),
+        "large_pull": pull - _capped(pull, LARGE_MOVE),
+        "ask_pull": _capped(F.col("ask"), 2 * LARGE_MOVE) - _capped(F.col("ask"), ORDINARY_MOVE),
+    }
+    return past.where("prev_close IS NOT NULL").withColumns(features).drop("second", "third", "open", "ask")
 
 
 def train(inputs: DataFrame) -> LinearModel:
@@ -78,8 +71,12 @@ def train(inputs: DataFrame) -> LinearModel:
 
 
 def forecast(inputs: DataFrame, model: LinearModel) -> DataFrame:
-    move = F.greatest(F.least(model.apply(), F.lit(MAX_CORRECTION)), F.lit(-MAX_CORRECTION))
-    return inputs.select("pair", "day", "prev_close", "close_bid", (F.col("prev_close") * F.exp(move)).alias("forecast"))
+    predicted = F.col("prev_close") * F.exp(_capped(model.apply(), MAX_CORRECTION))
+    return inputs.select("pair", "day", "prev_close", "close_bid", predicted.alias("forecast"))
+
+
+def _capped(value: Column, limit: float) -> Column:
+    return F.greatest(F.least(value, F.lit(limit)), F.lit(-limit))
 
 
 def forecast_next_close(

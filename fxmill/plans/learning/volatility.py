@@ -30,13 +30,13 @@ def volatility_models(ticks: DataFrame, min_returns: int = MIN_RETURNS) -> DataF
             for start in range(0, len(batch), _PAIRS_AT_ONCE):
                 pairs = batch.slice(start, _PAIRS_AT_ONCE)
                 figures = _fit(pairs["returns"].flatten().to_numpy(), pairs["return_count"].to_numpy())
-                yield pa.record_batch([pairs["pair"], pairs["return_count"], *figures], ["pair", "return_count", *_FIGURES])
+                yield pa.record_batch({name: pairs[name] for name in ("pair", "return_count")} | figures)
 
     schema = "pair STRING, return_count BIGINT, " + ", ".join(f"{name} DOUBLE" for name in _FIGURES)
     return return_series(ticks, min_returns).drop("days").mapInArrow(fit_batches, schema)
 
 
-def _fit(returns: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+def _fit(returns: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
     """Search a coarse grid, then ever finer ones around each pair's best point, for all pairs at once.
 
     A point is alpha, beta and the log of the long-run variance over the mean square.
@@ -58,10 +58,18 @@ def _fit(returns: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
         best = pairs, likelihood.argmax(axis=1)
         centre = np.stack([alpha[best], beta[best], points[..., 2][best]], axis=1)
         points = centre[:, None, :] + offsets * 0.6 ** (refinement + 1)
-    return omega[best], alpha[best], beta[best], likelihood[best], np.sqrt(variance[best])
-
-
-def _log_likelihood(squares, present, mean_square, omega, alpha, beta) -> tuple[np.ndarray, np.ndarray]:
+    figures = omega, alpha, beta, likelihood, np.sqrt(variance)
+    return {name: figure[best] for name, figure in zip(_FIGURES, figures)}
+
+
+def _log_likelihood(
+    squares: np.ndarray,
+    present: np.ndarray,
+    mean_square: np.ndarray,
+    omega: np.ndarray,
+    alpha: np.ndarray,
+    beta: np.ndarray,
+) -> tuple[np.ndarray, np.ndarray]:
     """Per pair (rows) and point (columns): the log likelihood, and the variance after the last return."""
     variance = np.broadcast_to(mean_square, omega.shape)
     total = np.zeros(omega.shape)

@@ -35,7 +35,8 @@ def change_quantiles(raw: DataFrame) -> DataFrame:
 
 def spread_quantiles(ticks: DataFrame) -> DataFrame:
     """Quantiles of each pair's bid-ask spread per month, in basis points of the bid."""
-    spreads = distinct_ticks(ticks.where(has_valid_ask()), "ask").withColumn("spread", F.expr("(ask - bid) / bid * 10000"))
+    dealable = distinct_ticks(ticks.where(has_valid_ask()), "ask")
+    spreads = dealable.withColumn("spread", F.expr("(ask - bid) / bid * 10000"))
     return spreads.groupBy("pair", month_of("quoted_at").alias("month")).agg(
         F.count("*").alias("ticks"), F.max("spread").alias("max_spread"), *percentiles("spread", 50, 90, 99)
     )

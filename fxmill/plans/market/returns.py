@@ -13,9 +13,8 @@ def movers(ticks: DataFrame, places: int = 10, max_gap_days: int = 7) -> DataFra
     """Each day's biggest gainers (side ``up``) and losers (``down``) against a close of the days before."""
     days = Window.partitionBy("pair").orderBy("day")
     is_recent = F.datediff("day", F.lag("day").over(days)) <= max_gap_days
-    changes = daily_closes(ticks).select(
-        "day", "pair", F.when(is_recent, F.lag("close").over(days)).alias("prev_close"), F.col("close").alias("close_bid")
-    )
+    prev_close = F.when(is_recent, F.lag("close").over(days))
+    changes = daily_closes(ticks).withColumn("prev_close", prev_close).withColumnRenamed("close", "close_bid")
     moved = changes.withColumn("change_pct", percent_change(F.col("close_bid"), F.col("prev_close")))
     moved = moved.where("change_pct != 0").withColumn("side", F.expr("if(change_pct > 0, 'up', 'down')"))
 
@@ -38,7 +37,8 @@ def volatility(ticks: DataFrame, returns: int = 20) -> DataFrame:
 
 def correlations(ticks: DataFrame, benchmarks: tuple[str, ...] = MAJOR_PAIRS, min_returns: int = 20) -> DataFrame:
     """Correlation and beta of each pair with each benchmark, over the days on which both have a close."""
-    benchmark_closes = daily_closes(ticks.where(F.col("pair").isin(*benchmarks))).toDF("benchmark", "day", "their_close")
+    benchmark_ticks = ticks.where(F.col("pair").isin(*benchmarks))
+    benchmark_closes = daily_closes(benchmark_ticks).toDF("benchmark", "day", "their_close")
     # One row per benchmark and calendar day.
     shared = daily_closes(ticks).join(F.broadcast(benchmark_closes), "day").where("pair != benchmark")
     days = Window.partitionBy("pair", "benchmark").orderBy("day")

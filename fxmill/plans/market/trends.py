@@ -33,9 +33,8 @@ def calendar_average(raw: DataFrame, days: int = 7) -> DataFrame:
     daily = quotes.groupBy("code", "day").agg(F.count("bid").alias("bids"), F.sum("bid").alias("total"))
     window = Window.partitionBy("code").orderBy("day").rangeBetween(1 - days, 0)
     bids = F.sum("bids").over(window)
-    averages = daily.select(
-        "code", "day", bids.alias("window_bids"), F.try_divide(F.sum("total").over(window), bids).alias(f"bid_ma{days}d")
-    )
+    mean = F.try_divide(F.sum("total").over(window), bids)
+    averages = daily.select("code", "day", bids.alias("window_bids"), mean.alias(f"bid_ma{days}d"))
     # A currency has at most one quote a second, so no day is too large for a task.
     return quotes.join(averages, ["code", "day"]).drop("day").withColumnRenamed("code", "currency_code")
 

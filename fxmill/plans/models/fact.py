@@ -9,11 +9,12 @@ import logging
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from fxmill.functions.nulls import all_present
 from fxmill.functions.quote_fields import quote_id
 from fxmill.operators.latest import keep_last
 from fxmill.operators.windows import with_series_metrics
 from fxmill.plans.models.staging import stage
-from fxmill.sources.quotes import LOAD_ORDER, PAIR, PAIR_QUOTE, all_present, latest_quotes
+from fxmill.sources.quotes import LOAD_ORDER, PAIR, PAIR_QUOTE, latest_quotes
 from fxmill.sources.tables import read_table
 from fxmill.sources.versioned import VersionedTable
 from fxmill.workspace import materialize, new_folder
@@ -26,7 +27,7 @@ METRICS = ("prev_bid", "bid_pct_change", "bid_ma7")
 FACT_COLUMNS = ("quote_id", "currency_code", "bid", *METRICS, "ask", "high", "low", "quoted_at")
 METRIC_COLUMNS = ("quote_id", *FACT_KEY, "bid", *METRICS)
 
-_log = logging.getLogger(__name__)
+_logger = logging.getLogger(__name__)
 
 
 def rate_fact(staged: DataFrame, *, strict: bool = False) -> DataFrame:
@@ -95,7 +96,7 @@ def build_deduplicated_fact(spark: SparkSession, data_dir: str, output_dir: str
     table = VersionedTable(spark, output_dir or new_folder(spark, "fact"))
     skipped = write_deduplicated_fact(read_table(spark, data_dir, "raw_quotes"), table)
     if skipped:
-        _log.warning("Skipped %d raw rows that lack a code or a timestamp.", skipped)
+        _logger.warning("Skipped %d raw rows that lack a code or a timestamp.", skipped)
     return table.read()
 
 

@@ -8,14 +8,7 @@ from pyspark.sql import functions as F
 from fxmill.functions.quote_fields import quote_id
 from fxmill.operators.lookup import join_summary
 from fxmill.operators.windows import series_metrics, with_neighbours
-from fxmill.plans.models.fact import (
-    FACT_COLUMNS,
-    FACT_KEY,
-    FRAME_ROWS,
-    METRIC_COLUMNS,
-    PRICES,
-    latest_deliveries,
-)
+from fxmill.plans.models.fact import FACT_COLUMNS, FACT_KEY, FRAME_ROWS, METRIC_COLUMNS, PRICES, latest_deliveries
 from fxmill.plans.models.staging import stage
 from fxmill.sources.quotes import LOAD_ORDER
 from fxmill.sources.tables import read_table
@@ -114,6 +107,7 @@ def upsert_rate_fact(
     raw = read_table(spark, data_dir, "raw_quotes")
     is_old = F.expr(f"inserted_at < TIMESTAMP_NTZ '{cutoff}'")
     fact = FactTable(spark, output_dir or new_folder(spark, "merged-fact"))
-    fact.merge(raw.where(is_old), f"before {cutoff}")
+    if not fact.has(label := f"before {cutoff}"):
+        fact.merge(raw.where(is_old), label)
     changes = fact.merge(raw.where(~is_old))
     return changes.where("action IN ('insert', 'update')").select(*METRIC_COLUMNS, "action")

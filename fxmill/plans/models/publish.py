@@ -64,5 +64,6 @@ def quarantine_untypable_rows(spark: SparkSession, data_dir: str, output_dir: st
     """Set aside the raw rows that would break strict typing, stage the rest, and show the former."""
     output_dir = output_dir or new_folder(spark, "strict-staging")
     quarantine = VersionedTable(spark, f"{output_dir}/quarantine")
-    stage_strictly(read_table(spark, data_dir, "raw_quotes"), VersionedTable(spark, f"{output_dir}/staging"), quarantine)
+    staging = VersionedTable(spark, f"{output_dir}/staging")
+    stage_strictly(read_table(spark, data_dir, "raw_quotes"), staging, quarantine)
     return quarantine.read()

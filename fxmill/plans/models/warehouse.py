@@ -25,38 +25,41 @@ CREATE TABLE IF NOT EXISTS {namespace}.raw_quotes (
 ) USING parquet LOCATION {location}
 """
 
-# A view cannot sample its data to cut long series, so it cuts them by day. Only a day's first rows need
-# other days, and they are measured again among the rows at the days' edges. Readers who do not ask for
-# the metrics pay for none of this: Spark drops the unused windows and the join.
+# A view cannot sample its data to cut long series, so it cuts them by hour. Only an hour's first rows
+# need other hours, and they are measured again among the rows at the hours' edges. Readers who do not ask
+# for the metrics pay for none of this: Spark drops the unused windows and the join.
 _FACT_VIEW = """
 WITH quotes AS (
   SELECT *, struct(
-    currency_code, quoted_at IS NULL AS undated, date(coalesce(quoted_at, inserted_at)) AS day
+    currency_code,
+    quoted_at IS NULL AS undated,
+    date(coalesce(quoted_at, inserted_at)) AS day,
+    hour(coalesce(quoted_at, inserted_at)) AS hour
   ) AS slot
   FROM ({typed})
-), within_days AS (
+), within_hours AS (
   SELECT *,
-    row_number() OVER in_day AS place,
-    lead(0, {reach}) OVER in_day IS NULL AS ends_day,
-    lag(bid) OVER in_day AS prev_bid,
+    row_number() OVER in_hour AS place,
+    lead(0, {reach}) OVER in_hour IS NULL AS ends_hour,
+    lag(bid) OVER in_hour AS prev_bid,
     avg(bid) OVER (PARTITION BY slot ORDER BY {order} ROWS {reach} PRECEDING) AS bid_ma7
   FROM quotes
-  WINDOW in_day AS (PARTITION BY slot ORDER BY {order})
-), across_days AS (
+  WINDOW in_hour AS (PARTITION BY slot ORDER BY {order})
+), across_hours AS (
   SELECT slot, place,
     lag(bid) OVER (PARTITION BY slot.currency_code ORDER BY slot, place) AS prev_bid,
     avg(bid) OVER (PARTITION BY slot.currency_code ORDER BY slot, place ROWS {reach} PRECEDING) AS bid_ma7
-  FROM within_days
-  WHERE place <= {reach} OR ends_day
-), day_starts AS (
+  FROM within_hours
+  WHERE place <= {reach} OR ends_hour
+), hour_starts AS (
   SELECT slot, map_from_entries(collect_list(struct(place, struct(prev_bid, bid_ma7)))) AS first_rows
-  FROM across_days
+  FROM across_hours
   WHERE place <= {reach}
   GROUP BY slot
 ), measured AS (
   SELECT currency_code, quoted_at, bid, ask, high, low,
     coalesce(try_element_at(first_rows, place), struct(prev_bid, bid_ma7)) AS metrics
-  FROM within_days LEFT JOIN day_starts USING (slot)
+  FROM within_hours LEFT JOIN hour_starts USING (slot)
 )
 SELECT {quote_id} AS quote_id, currency_code, bid, metrics.prev_bid,
   CASE
@@ -111,7 +114,7 @@ class Warehouse:
         def columns_of(name: str) -> DataFrame:
             view = self.model(name)
             columns = [
-                F.struct(F.lit(column).alias("column_name"), F.lit(place).alias("position"), F.lit(kind).alias("data_type"))
+                F.expr(f"struct('{column}' AS column_name, {place} AS position, '{kind}' AS data_type)")
                 for place, (column, kind) in enumerate(view.dtypes, start=1)
             ]
             totals = view.agg(F.count("*").alias("row_count"), F.max("quoted_at").alias("newest_quote"))

@@ -1,8 +1,10 @@
 -- uses: typed_quotes
 WITH models(model, names) AS (
   VALUES
-    ('staging', ['quote_id', 'currency_code', 'high', 'low', 'bid_change', 'source_pct_change', 'bid', 'ask', 'quoted_at']),
-    ('fact', ['quote_id', 'currency_code', 'bid', 'prev_bid', 'bid_pct_change', 'bid_ma7', 'ask', 'high', 'low', 'quoted_at'])
+    ('staging', ['quote_id', 'currency_code', 'high', 'low', 'bid_change', 'source_pct_change',
+      'bid', 'ask', 'quoted_at']),
+    ('fact', ['quote_id', 'currency_code', 'bid', 'prev_bid', 'bid_pct_change', 'bid_ma7',
+      'ask', 'high', 'low', 'quoted_at'])
 )
 SELECT *,
   CASE

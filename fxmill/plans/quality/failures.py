@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fxmill.functions.nulls import all_present
 from fxmill.functions.pairs import MAJOR_CURRENCIES
 from fxmill.functions.quote_fields import FIELDS, quote_id
 from fxmill.operators.latest import keep_last
-from fxmill.sources.quotes import CURRENCY_QUOTE, LOAD_ORDER, PAIR_QUOTE, all_present, keyed_rows, with_fields
+from fxmill.sources.quotes import CURRENCY_QUOTE, LOAD_ORDER, PAIR_QUOTE, keyed_rows, with_fields
 from fxmill.sources.tables import read_table
 
 # Required staging columns and the fields they come from.

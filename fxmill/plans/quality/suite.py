@@ -8,15 +8,7 @@ from pyspark.sql import functions as F
 
 from fxmill.functions.literals import int_array
 from fxmill.functions.pairs import MAJOR_CURRENCIES
-from fxmill.operators.rules import (
-    ACCEPTED_VALUES,
-    NOT_NULL,
-    UNIQUE,
-    Rule,
-    count_failures,
-    require_passed,
-    run_rules,
-)
+from fxmill.operators.rules import ACCEPTED_VALUES, NOT_NULL, UNIQUE, Rule, count_failures, require_passed, run_rules
 from fxmill.plans.models.fact import rate_fact
 from fxmill.plans.models.staging import stage
 from fxmill.sources.tables import read_table

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fxmill.functions.nulls import all_present
 from fxmill.functions.pairs import HOME_CURRENCY
 from fxmill.functions.times import hours, month_of, months_from
 from fxmill.operators.asof import MATCH, asof_join
 from fxmill.operators.latest import keep_last
-from fxmill.sources.quotes import all_present
 from fxmill.sources.tables import read_table
 from fxmill.sources.ticks import TICK_ORDER, home_ticks
 from fxmill.workspace import materialize

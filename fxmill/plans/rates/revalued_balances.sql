@@ -13,7 +13,9 @@ WITH used AS (
   SELECT * FROM distinct_ticks QUALIFY tick_id = max(tick_id) OVER (PARTITION BY pair, quoted_at)
 ), valued AS (
   SELECT b.*, t.bid AS rate
-  FROM balances b ASOF LEFT JOIN instants t ON t.pair = b.currency || '-BRL' AND b.month + INTERVAL 1 MONTH > t.quoted_at
+  FROM balances b ASOF LEFT JOIN instants t
+    ON t.pair = b.currency || '-BRL' AND b.month + INTERVAL 1 MONTH > t.quoted_at
 )
-SELECT *, balance::DOUBLE * rate AS value_brl, (lag(balance) OVER months)::DOUBLE * (rate - lag(rate) OVER months) AS fx_gain
+SELECT *, balance::DOUBLE * rate AS value_brl,
+  (lag(balance) OVER months)::DOUBLE * (rate - lag(rate) OVER months) AS fx_gain
 FROM valued WINDOW months AS (PARTITION BY account_id, currency ORDER BY month)

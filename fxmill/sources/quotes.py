@@ -1,8 +1,9 @@
 """Typed readings of the raw table, from single fields up to one rate per pair and day."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fxmill.functions.nulls import all_present
 from fxmill.functions.quote_fields import FIELDS, parse_sql
 from fxmill.functions.times import day_of
 from fxmill.operators.latest import keep_last
@@ -37,10 +38,6 @@ def _typed(raw: DataFrame, fields: tuple[str, ...]) -> DataFrame:
     return raw.selectExpr("*", f"{generator} AS ({names})").selectExpr("*", f"inline(array(struct({values})))")
 
 
-def all_present(*columns: str) -> Column:
-    return F.expr(" AND ".join(f"{column} IS NOT NULL" for column in columns))
-
-
 def keyed_rows(raw: DataFrame, key: tuple[str, ...], *fields: str) -> DataFrame:
     """Key, fields and load order of the raw rows that have every field of ``key``."""
     return with_fields(raw, *key, *fields).where(all_present(*key)).select(*key, *fields, *LOAD_ORDER)

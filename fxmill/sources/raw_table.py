@@ -4,10 +4,11 @@ A load writes its rows, then its ledger entries, and one commit shows both. A lo
 that commit has added nothing, so trying again neither loses nor doubles rows.
 """
 
+import logging
 from datetime import UTC, datetime
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fxmill.functions.documents import content_hash, decode_utf8, element_text, file_elements
@@ -22,14 +23,15 @@ FILE_KEY = ("source_file", "content_hash")
 VERSION_ORDER = ("landed_at", "file_id")
 _ROWS = f"{SCHEMAS['raw_quotes']}, file_id BIGINT, content_hash STRING"
 _ENTRIES = "file_id BIGINT, source_file STRING, content_hash STRING, loaded_at TIMESTAMP_NTZ, row_count BIGINT"
-_TICK = "INTERVAL '0.000001' SECOND"
+_MICROSECOND = "INTERVAL '0.000001' SECOND"
+
+_logger = logging.getLogger(__name__)
 
 
 class PendingLoad(NamedTuple):
     """A load whose rows are written but not yet recorded."""
 
     folder: str
-    files: DataFrame
 
 
 class RawTable:
@@ -37,12 +39,12 @@ class RawTable:
         self._spark = spark
         self._log = CommitLog(spark, path)
 
-    def has(self, label: str) -> bool:
+    def has(self, label: str | None) -> bool:
         return self._log.has(label)
 
     def rows(self) -> DataFrame:
         """One row per loaded element: its JSON text, load time, file and position."""
-        return self._read("rows", _ROWS)
+        return self._read("rows", _ROWS).where("source_pos IS NOT NULL")
 
     def ledger(self) -> DataFrame:
         """One row per loaded file, with the number of its elements."""
@@ -58,14 +60,15 @@ class RawTable:
             return
         folder = self._log.new_folder()
         history.write.parquet(f"{folder}/rows")
-        loads = history.groupBy("source_file", F.col("inserted_at").alias("loaded_at"))
-        loads.agg(F.count("*").alias("row_count")).write.parquet(f"{folder}/entries")
+        loads = read_folders(self._spark, [f"{folder}/rows"], _ROWS).withColumnRenamed("inserted_at", "loaded_at")
+        entries = loads.groupBy("source_file", "loaded_at").agg(F.count("*").alias("row_count"))
+        entries.write.parquet(f"{folder}/entries")
         self._log.commit(folder, label)
 
-    def load(self, files: DataFrame, label: str | None = None, **options) -> None:
-        """Load the files that are new. See ``write_rows`` for the options."""
+    def load(self, files: DataFrame, label: str | None = None, earlier_ledger: DataFrame | None = None) -> None:
+        """Load the ``files`` that are new; with a ``label``, only if no load has carried it yet."""
         if not self.has(label):
-            self.record(self.write_rows(files, **options), label)
+            self.record(self.write_rows(files, earlier_ledger=earlier_ledger), label)
 
     def write_rows(
         self,
@@ -84,35 +87,47 @@ class RawTable:
         seen = self._read("entries", _ENTRIES).select(*FILE_KEY)
         if earlier_ledger is not None:
             seen = seen.unionByName(earlier_ledger.select(*FILE_KEY))
-        new = files.withColumns({"source_file": F.col("file_name"), "content_hash": content_hash("file_bytes")})
-        load_time = F.expr(f"TIMESTAMP_NTZ '{loaded_at}'") if loaded_at else self._next_load_time()
+        named = files.withColumnRenamed("file_name", "source_file")
+        hashed = named.withColumn("content_hash", content_hash("file_bytes"))
+        load_time = f"TIMESTAMP_NTZ '{loaded_at or self._next_load_time()}'"
         if names_repeat:
-            new = _distinct_versions(new, seen)
-            load_time += F.expr(f"(revision - 1) * {_TICK}")
+            new = _distinct_versions(hashed, seen)
+            load_time += f" + (revision - 1) * {_MICROSECOND}"
         else:
-            new = new.join(seen, list(FILE_KEY), "left_anti")
-
-        elements = F.transform(file_elements(decode_utf8("file_bytes")), element_text)
-        parsed = new.select("file_id", *FILE_KEY, load_time.alias("loaded_at"), elements.alias("elements"))
-        parsed.persist()
-        rows = parsed.select("*", F.posexplode("elements").alias("position", "raw_data")).selectExpr(
-            "raw_data", "loaded_at AS inserted_at", "bigint(position) AS source_pos", "file_id", *FILE_KEY
+            new = hashed.join(seen, list(FILE_KEY), "left_anti")
+
+        parsed = new.withColumn("elements", file_elements(decode_utf8("file_bytes")))
+        counted = parsed.withColumn("row_count", F.array_size("elements").cast("bigint"))
+        # A file without elements leaves one row without a position, from which its ledger entry is made.
+        rows = counted.select("*", F.posexplode_outer("elements").alias("position", "element")).select(
+            element_text(F.col("element")).alias("raw_data"),
+            F.expr(load_time).alias("inserted_at"),
+            F.col("position").cast("bigint").alias("source_pos"),
+            "file_id",
+            *FILE_KEY,
+            "row_count",
         )
         folder = self._log.new_folder()
         rows.write.parquet(f"{folder}/rows")
-        return PendingLoad(folder, parsed)
+        return PendingLoad(folder)
 
     def record(self, load: PendingLoad, label: str | None = None) -> None:
-        """Write the load's ledger entries and make it visible."""
-        entries = load.files.withColumn("row_count", F.array_size("elements").cast("bigint"))
-        entries.drop("elements").write.parquet(f"{load.folder}/entries")
+        """Write a ledger entry for each file among the load's written rows, and make the load visible."""
+        written = read_folders(self._spark, [f"{load.folder}/rows"], f"{_ROWS}, row_count BIGINT")
+        entries = written.where("coalesce(source_pos, 0) = 0").selectExpr(
+            "file_id", *FILE_KEY, "inserted_at AS loaded_at", "row_count"
+        )
+        counter = Observation()
+        entries = entries.observe(counter, F.count_if(F.isnull("row_count")).alias("malformed"))
+        entries.write.parquet(f"{load.folder}/entries")
         self._log.commit(load.folder, label)
-        load.files.unpersist()
+        if malformed := counter.get["malformed"]:
+            _logger.warning("Loaded nothing of %d malformed files; the raw table lists them.", malformed)
 
-    def _next_load_time(self) -> Column:
+    def _next_load_time(self) -> datetime:
         now = datetime.now(UTC).replace(tzinfo=None)
-        latest = self._read("entries", _ENTRIES).agg(F.expr(f"max(loaded_at) + {_TICK}")).first()[0]
-        return F.expr(f"TIMESTAMP_NTZ '{max(now, latest or now)}'")
+        latest = self._read("entries", _ENTRIES).agg(F.expr(f"max(loaded_at) + {_MICROSECOND}")).first()[0]
+        return max(now, latest or now)
 
     def _read(self, part: str, schema: str) -> DataFrame:
         return read_folders(self._spark, [f"{folder}/{part}" for folder in self._log.current_folders()], schema)
@@ -121,7 +136,8 @@ class RawTable:
 def _distinct_versions(files: DataFrame, seen: DataFrame) -> DataFrame:
     """The first version of each unseen name and content, with its ``revision`` number within the name.
 
-    Revisions of a name are stamped a microsecond apart, which keeps the load order total.
+    Revisions of a name are stamped a microsecond apart, which keeps the load order total. They are
+    chosen without moving the files' bytes.
     """
     firsts = keep_first(files, FILE_KEY, VERSION_ORDER, VERSION_ORDER).join(seen, list(FILE_KEY), "left_anti")
     numbered = with_ordinal(firsts, ["source_file"], VERSION_ORDER, "revision")

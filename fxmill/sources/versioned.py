@@ -102,6 +102,10 @@ class VersionedTable:
     def has(self, label: str) -> bool:
         return self._log.has(label)
 
+    def version(self) -> int:
+        """The number of writes so far."""
+        return self._log.next_number()
+
     def read(self) -> DataFrame:
         folders = self._log.current_folders()
         if self._schema:
@@ -157,13 +161,12 @@ class KeyedTable:
         return self._stored.read()
 
     def newest(self, versions: DataFrame) -> DataFrame:
-        extra = [name for name in versions.columns if name not in (*self._columns, VERSION)]
         if len(self._log.current_folders()) > 1:
-            versions = keep_last(versions, self._key, [VERSION])
-        return versions.select(*self._columns, *extra)
+            return keep_last(versions, self._key, [VERSION]).drop(VERSION)
+        return versions.drop(VERSION)
 
     def read(self) -> DataFrame:
-        return self.newest(self.versions())
+        return self.newest(self.versions()).select(self._columns)
 
     def lookup(self, keys: DataFrame, time: str | None = None) -> DataFrame:
         """The rows that match ``keys``, a frame of key columns.

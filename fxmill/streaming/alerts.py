@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fxmill.functions.times import as_instant, hours, seconds_between
+from fxmill.functions.times import as_instant, seconds_between
 from fxmill.operators.anchors import Band, find_moves
-from fxmill.operators.lookup import join_summary
-from fxmill.operators.windows import with_ordinal, with_running_max
+from fxmill.operators.windows import with_running_max, with_running_sum
 from fxmill.sources.tables import read_table
 from fxmill.sources.ticks import usable_ticks
 from fxmill.sources.versioned import KeyedTable, VersionedTable
@@ -15,6 +14,8 @@ from fxmill.streaming.replay import replay
 from fxmill.workspace import materialize
 
 ARRIVAL_ORDER = ("received_at", "tick_id")
+FIVE_PERCENT = Band(0.95, 1.05)
+SILENCE_HOURS = 72
 
 
 class MoveAlerts(StreamingJob):
@@ -24,7 +25,7 @@ class MoveAlerts(StreamingJob):
     next batch as a row without an arrival time, which sorts before all ticks.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, band: Band = Band(0.95, 1.05)):
+    def __init__(self, spark: SparkSession, folder: str, band: Band = FIVE_PERCENT):
         super().__init__(spark, folder)
         self._band = band
         alerts = (
@@ -45,28 +46,39 @@ class MoveAlerts(StreamingJob):
         rows = batch.distinct().unionByName(saved, allowMissingColumns=True)
         rows = with_running_max(rows, ["pair"], ARRIVAL_ORDER, {"newest": F.col("quoted_at")})
         current = materialize(rows.where("newest IS NULL OR quoted_at >= newest").drop("newest"))
-        openings = current.groupBy("pair").agg(
+        before_alerts = current.groupBy("pair").agg(
             F.max("quoted_at").alias("quoted_at"),
             F.min_by("bid", F.struct(*ARRIVAL_ORDER)).alias("bid"),
             F.coalesce(F.max("alerts"), F.lit(0)).alias("alerts"),
         )
 
-        moves = find_moves(current.drop("alerts"), "pair", ARRIVAL_ORDER, "bid", self._band, probe=current)
-        numbered = with_ordinal(moves, ["pair"], ARRIVAL_ORDER, "place")
-        alerts = join_summary(numbered, openings.select("pair", "alerts"), ["pair"], spread_by="tick_id").selectExpr(
+        raised = self._alerts.append(self._alerts_among(current), label)
+        after_alerts = raised.selectExpr("pair", "quoted_at", "bid", "alert_number AS alerts")
+        anchors = before_alerts.unionByName(after_alerts).groupBy("pair").agg(
+            F.max("quoted_at").alias("quoted_at"),
+            F.max_by("bid", "alerts").alias("bid"),
+            F.max("alerts").alias("alerts"),
+        )
+        self._anchors.upsert(anchors, label)
+
+    def _alerts_among(self, rows: DataFrame) -> DataFrame:
+        moves = find_moves(rows, "pair", ARRIVAL_ORDER, "bid", self._band, probe=rows).withColumn("alerts", F.lit(1))
+        saved_counts = rows.where("received_at IS NULL")
+        counted = with_running_sum(
+            moves.unionByName(saved_counts, allowMissingColumns=True),
+            ["pair"],
+            ARRIVAL_ORDER,
+            {"earlier_alerts": F.col("alerts")},
+        )
+        return counted.where("anchor IS NOT NULL").selectExpr(
             "tick_id",
             "pair",
             "quoted_at",
             "bid",
             "if(bid > anchor, 'up', 'down') AS side",
             "anchor AS anchor_bid",
-            "alerts + place AS alert_number",
-        )
-        raised = self._alerts.append(alerts, label).selectExpr("pair", "quoted_at", "bid", "alert_number AS alerts")
-        anchors = openings.unionByName(raised).groupBy("pair").agg(
-            F.max("quoted_at").alias("quoted_at"), F.max_by("bid", "alerts").alias("bid"), F.max("alerts").alias("alerts")
+            "earlier_alerts + 1 AS alert_number",
         )
-        self._anchors.upsert(anchors, label)
 
     def read(self) -> DataFrame:
         return self._alerts.read()
@@ -78,7 +90,6 @@ class FeedOutages(StreamingJob):
     An outage is reported while it lasts, with ``resumed_at`` null, and closed when ticks come again.
     """
 
-    SILENCE_HOURS = 72
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -89,7 +100,7 @@ class FeedOutages(StreamingJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # No outage fits between two arrivals of one window, so its first and last say all that matters.
-        length = f"{self.SILENCE_HOURS} hours"
+        length = f"{SILENCE_HOURS} hours"
         arrivals = stream.withColumn("arrival", as_instant("received_at")).withWatermark("arrival", length)
         windows = arrivals.groupBy("pair", F.window("arrival", length))
         return windows.agg(F.min("received_at").alias("first"), F.max("received_at").alias("last")).drop("window")
@@ -103,13 +114,14 @@ class FeedOutages(StreamingJob):
         last_seen = spans.groupBy("pair").agg(F.max("last").alias("last"))
 
         earlier = Window.partitionBy("pair").orderBy("first", "last").rowsBetween(Window.unboundedPreceding, -1)
-        ended = spans.select("pair", F.max("last").over(earlier).alias("silent_from"), F.col("first").alias("resumed_at"))
+        ended = spans.select("pair", F.max("last").over(earlier), "first").toDF("pair", "silent_from", "resumed_at")
         lasting = last_seen.withColumnRenamed("last", "silent_from")
         # Ticks without a pair are nobody's sign of life, but they do move the feed's time forward.
-        until = F.coalesce("resumed_at", spans.agg(F.max("last")).scalar())
-        silences = ended.unionByName(lasting, allowMissingColumns=True).withColumn("until", until)
-        outages = silences.where(F.isnotnull("pair") & (F.col("until") > F.col("silent_from") + hours(self.SILENCE_HOURS)))
-        self._outages.upsert(outages.withColumn("silent_seconds", seconds_between("silent_from", "until").cast("double")), label)
+        now = spans.agg(F.max("last")).scalar()
+        silences = ended.unionByName(lasting, allowMissingColumns=True).where("pair IS NOT NULL")
+        seconds = seconds_between("silent_from", F.coalesce("resumed_at", now)).cast("double")
+        outages = silences.withColumn("silent_seconds", seconds).where(F.col("silent_seconds") > SILENCE_HOURS * 3600)
+        self._outages.upsert(outages, label)
         self._last_seen.replace(last_seen, label)
 
     def read(self) -> DataFrame:

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fxmill.functions.nulls import all_present
 from fxmill.functions.pairs import MAJOR_CURRENCIES
 from fxmill.functions.quote_fields import quote_id
 from fxmill.functions.times import day_of, hours
 from fxmill.operators.latest import keep_first
 from fxmill.plans.models.fact import FACT_KEY, METRIC_COLUMNS
 from fxmill.plans.models.merge import FactTable
-from fxmill.sources.quotes import CURRENCY_QUOTE, LOAD_ORDER, all_present, keyed_rows, with_fields
+from fxmill.sources.quotes import CURRENCY_QUOTE, LOAD_ORDER, keyed_rows, with_fields
 from fxmill.sources.raw_table import FILE_KEY, RawTable
 from fxmill.sources.tables import read_table
 from fxmill.sources.versioned import KeyedTable, VersionedTable

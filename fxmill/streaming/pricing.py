@@ -10,7 +10,7 @@ from fxmill.sources.tables import read_table
 from fxmill.sources.ticks import TICK_ORDER, home_ticks
 from fxmill.sources.versioned import VersionedTable
 from fxmill.streaming.job import StreamingJob
-from fxmill.streaming.rates import REDELIVERY_HOURS
+from fxmill.streaming.recent import REDELIVERY_HOURS
 from fxmill.streaming.replay import replay
 from fxmill.workspace import materialize
 
@@ -56,7 +56,8 @@ class PaymentPricing(StreamingJob):
 
     def finish(self) -> None:
         """Price the payments that are still waiting. Call this once the tick feed has ended."""
-        self._settle(self._recent.read().withColumn("is_due", F.lit(True)), "end of feed")
+        waiting = self._recent.read().withColumn("is_due", F.lit(True))
+        self._settle(waiting, f"end of feed after {self._recent.version()}")
 
     def read(self) -> DataFrame:
         return self._priced.read()
@@ -74,7 +75,8 @@ class PaymentPricing(StreamingJob):
 
     def _price(self, payments: DataFrame) -> DataFrame:
         oldest = F.col("booked_at") - hours(MAX_TICK_AGE_HOURS)
-        days = payments.select("currency", F.explode(F.array(day_of(oldest), day_of("booked_at"))).alias("day")).distinct()
+        both_days = F.array(day_of(oldest), day_of("booked_at"))
+        days = payments.select("currency", F.explode(both_days).alias("day")).distinct()
         ticks = self._ticks.read().where(F.col("quoted_at") >= payments.agg(F.min(oldest)).scalar())
         ticks = ticks.withColumn("day", day_of("quoted_at")).join(days, ["currency", "day"], "left_semi")
         matched = asof_join_as_known(

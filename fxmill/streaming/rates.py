@@ -2,61 +2,56 @@
 
 from abc import abstractmethod
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxmill.functions.prices import finite_or_null
 from fxmill.functions.times import day_of, hour_of, hours
+from fxmill.operators.lookup import join_summary
 from fxmill.sources.tables import SCHEMAS, read_table
 from fxmill.sources.ticks import TICK_ORDER, usable_ticks
 from fxmill.sources.versioned import KeyedTable, VersionedTable
 from fxmill.streaming.job import StreamingJob
-from fxmill.streaming.recent import RecentKeys
+from fxmill.streaming.recent import REDELIVERY_HOURS, RecentKeys
 from fxmill.streaming.replay import replay
 from fxmill.workspace import materialize
 
-# Copies of a tick share their arrival time, so they can only straddle batches that overlap in arrival.
-REDELIVERY_HOURS = 1
-_TICK = "STRUCT<quoted_at: TIMESTAMP_NTZ, tick_id: BIGINT, bid: DOUBLE>"
+_TICK = "STRUCT<quoted_at: TIMESTAMP_NTZ, tick_id: BIGINT, bid: DOUBLE, ask: DOUBLE>"
 
 
 class LatestRates(StreamingJob):
-    """Each pair's greatest tick by market time and the bid before it, in whatever order ticks arrive."""
+    """Each pair's greatest tick by market time and the one before it, in whatever order ticks arrive."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = (
-            "pair STRING, tick_id BIGINT, quoted_at TIMESTAMP_NTZ, bid DOUBLE, ask DOUBLE, "
-            f"last_received_at TIMESTAMP_NTZ, previous {_TICK}"
-        )
+        schema = f"pair STRING, latest {_TICK}, previous {_TICK}, last_received_at TIMESTAMP_NTZ"
         self._rates = KeyedTable(spark, f"{folder}/rates", schema, ["pair"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return usable_ticks(stream).withColumn("ask", finite_or_null("ask"))
+        return usable_ticks(stream).select("pair", _tick().alias("tick"), "received_at")
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        arrivals = batch.groupBy("pair").agg(F.max("received_at").alias("last_received_at"))
-        stored = self._rates.lookup(arrivals.select("pair"))
-        # Only the two greatest ticks matter, and the second never becomes the first again.
-        columns = ["pair", *TICK_ORDER, "bid", "ask"]
-        seconds = stored.where("previous IS NOT NULL").selectExpr("pair", "previous.*", "double(NULL) AS ask")
-        ticks = batch.select(columns).unionByName(stored.select(columns)).unionByName(seconds)
-        ticks = ticks.groupBy(*columns[:-1]).agg(F.max("ask").alias("ask"))
-        place = F.row_number().over(Window.partitionBy("pair").orderBy(*[F.desc(name) for name in TICK_ORDER]))
-        top_two = ticks.withColumn("place", place).where("place <= 2")
-
-        known = top_two.unionByName(arrivals, allowMissingColumns=True)
-        known = known.unionByName(stored.select(arrivals.columns), allowMissingColumns=True)
-        rates = known.groupBy("pair").agg(
-            F.max(F.when(F.col("place") == 1, F.struct(*columns[1:]))).alias("latest"),
-            F.max(F.when(F.col("place") == 2, F.struct(*columns[1:-1]))).alias("previous"),
-            F.max("last_received_at").alias("last_received_at"),
+        # The two stored ticks stand for all earlier ones: no other can get back to the top.
+        stored = self._rates.lookup(batch.select("pair").distinct()).selectExpr(
+            "pair", "explode(array(latest, previous)) AS tick", "last_received_at AS received_at"
+        )
+        ticks = batch.unionByName(stored)
+        latest = ticks.groupBy("pair").agg(
+            F.max("tick").alias("latest"), F.max("received_at").alias("last_received_at")
         )
-        self._rates.upsert(rates.select("*", "latest.*"), label)
+        previous = F.max(F.when(F.col("tick") < F.col("latest"), F.col("tick"))).alias("previous")
+        rates = join_summary(ticks, latest, ["pair"], spread_by="tick").groupBy(*latest.columns).agg(previous)
+        self._rates.upsert(rates, label)
 
     def read(self) -> DataFrame:
         return self._rates.read().selectExpr(
-            "pair", "tick_id", "quoted_at", "bid", "ask", "previous.bid AS prev_bid", "last_received_at"
+            "pair",
+            "latest.tick_id",
+            "latest.quoted_at",
+            "latest.bid",
+            "latest.ask",
+            "previous.bid AS prev_bid",
+            "last_received_at",
         )
 
 
@@ -114,12 +109,11 @@ class HourlyCandles(_TickSummary):
     )
 
     def summarise(self, ticks: DataFrame) -> DataFrame:
-        tick = F.struct(*TICK_ORDER, "bid")
         return ticks.select(
             "pair",
             hour_of("quoted_at").alias("hour_start"),
-            tick.alias("open"),
-            tick.alias("close"),
+            _tick().alias("open"),
+            _tick().alias("close"),
             F.col("bid").alias("high_bid"),
             F.col("bid").alias("low_bid"),
             F.lit(1).alias("ticks"),
@@ -145,7 +139,10 @@ class WeeklyAverage(_TickSummary):
     def summarise(self, ticks: DataFrame) -> DataFrame:
         # Days are summarised first, so that seven copies are made of each day rather than of each tick.
         days = ticks.groupBy("pair", day_of("quoted_at").alias("day")).agg(
-            F.count("*").alias("ticks"), F.sum("bid").alias("total"), F.min("bid").alias("low_bid"), F.max("bid").alias("high_bid")
+            F.count("*").alias("ticks"),
+            F.sum("bid").alias("total"),
+            F.min("bid").alias("low_bid"),
+            F.max("bid").alias("high_bid"),
         )
         windows = days.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(self.window_days - 1))))
         return windows.withColumn("end_day", F.date_add("day", "ahead")).drop("day", "ahead")
@@ -157,6 +154,11 @@ class WeeklyAverage(_TickSummary):
         return self._summaries.read().drop("total")
 
 
+def _tick() -> Column:
+    """A tick as a struct that sorts by market time."""
+    return F.struct(*TICK_ORDER, "bid", finite_or_null("ask").alias("ask"))
+
+
 def _range_and_count() -> list[Column]:
     return [F.max("high_bid").alias("high_bid"), F.min("low_bid").alias("low_bid"), F.sum("ticks").alias("ticks")]
 

@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from fxmill.sources.versioned import VersionedTable
 
+# Copies of a tick or payment share their arrival time, so only batches that overlap in arrival can both
+# hold one. This is the overlap that is allowed for.
+REDELIVERY_HOURS = 1
+
 
 class RecentKeys:
     """The keys that were passed on and could still come again.
@@ -19,9 +23,6 @@ class RecentKeys:
         self._table = VersionedTable(spark, path, schema)
         self._key, self._time = list(key), time
 
-    def has(self, label: str) -> bool:
-        return self._table.has(label)
-
     def read(self) -> DataFrame:
         return self._table.read()
 

@@ -1,8 +1,9 @@
 """Replaying a stored table as a stream, for backfills and for trying a job on past data."""
 
 from collections.abc import Callable
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxmill.functions.times import epoch_micros, from_epoch_micros
@@ -28,7 +29,7 @@ class Feed:
 
 
 def replay[Job: StreamingJob](
-    new_job: Callable[..., Job],
+    new_job: Callable[[SparkSession, str], Job],
     rows: DataFrame,
     arrival: str,
     output_dir: str | None = None,
@@ -44,11 +45,17 @@ def replay[Job: StreamingJob](
     if Folder(spark, folder).names():
         raise FileExistsError(f"A replay needs an empty folder, but {folder} is in use.")
     feed = Feed(rows, f"{folder}/feed")
-    first, last = rows.agg(epoch_micros(F.min(arrival)), epoch_micros(F.max(arrival))).first()
-    span = 1 if first is None else (last - first) // deliveries + 1
-    for number in range(deliveries):
-        start = (first or 0) + number * span
-        feed.deliver(rows.where((F.col(arrival) >= from_epoch_micros(start)) & (F.col(arrival) < from_epoch_micros(start + span))))
+    for part in _in_arrival_order(rows, arrival, deliveries):
+        feed.deliver(part)
         job = new_job(spark, folder)
         job.catch_up(feed.stream())
     return job
+
+
+def _in_arrival_order(rows: DataFrame, arrival: str, parts: int) -> list[DataFrame]:
+    first, last = rows.agg(epoch_micros(F.min(arrival)), epoch_micros(F.max(arrival))).first()
+    if first is None:
+        return [rows]
+    span = (last - first) // parts + 1
+    bounds = [from_epoch_micros(first + number * span) for number in range(parts + 1)]
+    return [rows.where((F.col(arrival) >= start) & (F.col(arrival) < end)) for start, end in pairwise(bounds)]

@@ -8,8 +8,9 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fxmill.sources.filesystem import Folder
@@ -77,8 +78,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_measured(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """Checkpoint ``rows`` and compute an aggregate of them in the same pass."""
+    observed = Observation()
+    return checkpoint(rows.observe(observed, aggregate.alias("value"))), observed.get["value"]
+
+
 def checkpoint_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Checkpoint ``rows`` and count them in the same pass."""
-    counter = Observation()
-    saved = checkpoint(rows.observe(counter, F.count("*").alias("rows")))
-    return saved, counter.get["rows"]
+    return checkpoint_measured(rows, F.count("*"))

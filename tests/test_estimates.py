@@ -37,7 +37,8 @@ def returns_by_pair(data_dir: str, at_least: int) -> dict[str, dict[date, float]
 def profiles_of(data_dir: str) -> tuple[list[str], list[date], np.ndarray]:
     returns = returns_by_pair(data_dir, 30)
     days = sorted({day for series in returns.values() for day in series})
-    matrix = np.array([[series.get(day, 0) for day in days] for series in returns.values()]).reshape(len(returns), len(days))
+    entries = [series.get(day, 0) for series in returns.values() for day in days]
+    matrix = np.reshape(entries, (len(returns), len(days)))
     return list(returns), days, matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
@@ -66,7 +67,8 @@ def test_distinct_estimates_are_close(spark, data_dir):
 
 def test_change_quantiles_are_close(spark, data_dir):
     changes = defaultdict(list)
-    for code, previous, change in defined_rows(data_dir, "deduplicated_fact", "currency_code, prev_bid, bid_pct_change"):
+    fact = defined_rows(data_dir, "deduplicated_fact", "currency_code, prev_bid, bid_pct_change")
+    for code, previous, change in fact:
         if previous is not None and change is not None:
             changes[code].append(change)
     found = approx_change_quantiles(spark, data_dir).collect()
@@ -81,7 +83,8 @@ def test_spread_quantiles_are_close(spark, data_dir):
         if ask is not None and bid <= ask < math.inf:
             spreads[pair, quoted_at.date().replace(day=1)].append((ask - bid) / bid * 10000)
     found = approx_spread_quantiles(spark, data_dir)
-    assert_same_rows(found.drop("p50", "p90", "p99"), [(*key, len(values), max(values)) for key, values in spreads.items()])
+    exact = [(*key, len(values), max(values)) for key, values in spreads.items()]
+    assert_same_rows(found.drop("p50", "p90", "p99"), exact)
     for row in found.collect():
         assert_quantiles(row, spreads[row.pair, row.month], (50, 90, 99))
 
@@ -175,7 +178,8 @@ def test_volatility_models_are_at_least_as_likely_as_a_grid(spark, data_dir):
     for row in found:
         returns = np.array(list(series[row.pair].values()))
         assert row.omega > 0 and row.alpha >= 0 and row.beta >= 0 and row.alpha + row.beta < 1
-        assert (row.log_likelihood, row.next_volatility) == pytest.approx(likelihood(returns, row.omega, row.alpha, row.beta))
+        recomputed = likelihood(returns, row.omega, row.alpha, row.beta)
+        assert (row.log_likelihood, row.next_volatility) == pytest.approx(recomputed)
         grid, _ = likelihood(returns, np.mean(returns**2) * (1 - alphas - betas), alphas, betas)
         assert row.log_likelihood >= grid.max() - 1e-6
 
@@ -199,7 +203,8 @@ def test_forecasts_repeat_and_use_no_price_of_their_own_day(spark, sample_dir, t
 
     factor = F.when(F.to_date("quoted_at") >= day, 3).otherwise(1)
     ticks = read_table(spark, sample_dir, "quote_ticks").repartition(7)
-    inputs = forecast.forecast_inputs(ticks.withColumns({"bid": F.col("bid") * factor, "ask": F.col("ask") / factor})).cache()
+    changed = ticks.withColumns({"bid": F.col("bid") * factor, "ask": F.col("ask") / factor})
+    inputs = forecast.forecast_inputs(changed).cache()
     assert forecast.train(inputs.where(F.col("day") < CUTOFF)) == model
     second = forecast.forecast(inputs.where(F.col("day") == day), model)
     assert sorted(second.drop("close_bid").collect()) == sorted(first.drop("close_bid").collect()) != []
@@ -213,14 +218,16 @@ def test_bad_ticks_outscore_good_ones_on_later_days(spark, data_dir):
     assert all(0 <= score <= 1 for score in scores.values())
 
     reviews = sorted(table_rows(data_dir, "tick_reviews"), key=lambda row: (row["reviewed_at"], row["review_id"]))
-    labels = {row["tick_id"]: row["is_bad"] for row in reviews if row["is_bad"] is not None and row["tick_id"] in scores}
-    bad, good = (np.array([scores[tick] for tick in labels if labels[tick] == verdict]) for verdict in (True, False))
+    labels = {row["tick_id"]: row["is_bad"] for row in reviews if row["is_bad"] is not None}
+    bad = np.array([score for tick, score in scores.items() if labels.get(tick) is True])
+    good = np.array([score for tick, score in scores.items() if labels.get(tick) is False])
     if min(len(bad), len(good)) >= 15:
         assert (np.sign(bad[:, None] - good).mean() + 1) / 2 >= 0.9
 
 
 def test_scores_do_not_depend_on_reviews_of_scored_ticks(spark, sample_dir, tmp_path):
     bad_ticks.classify_bad_ticks(spark, sample_dir, str(tmp_path))
-    earlier = query(sample_dir, f"FROM tick_reviews SEMI JOIN (FROM quote_ticks WHERE quoted_at < '{CUTOFF}') USING (tick_id)")
+    earlier_ticks = f"SELECT tick_id FROM quote_ticks WHERE quoted_at < '{CUTOFF}'"
+    earlier = query(sample_dir, f"FROM tick_reviews WHERE tick_id IN ({earlier_ticks})").fetchall()
     features = bad_ticks.tick_features(read_table(spark, sample_dir, "quote_ticks"))
-    assert bad_ticks.train(features, frame(spark, "tick_reviews", earlier.fetchall())) == LinearModel.load(spark, str(tmp_path))
+    assert bad_ticks.train(features, frame(spark, "tick_reviews", earlier)) == LinearModel.load(spark, str(tmp_path))

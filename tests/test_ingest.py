@@ -62,9 +62,9 @@ def test_audit_says_what_a_load_would_do(spark, data_dir):
 
 
 def test_loading_appends_new_files_once(spark, data_dir, tmp_path):
-    files = judged_files(data_dir)
+    files, keys = judged_files(data_dir), ("code", "name", "bid", "timestamp")
     expected = [
-        (file["file_id"], file["file_name"], place, *(read_field(quote, key) for key in ("code", "name", "bid", "timestamp")))
+        (file["file_id"], file["file_name"], place, *(read_field(quote, key) for key in keys))
         for file in files
         if file["verdict"] == "load"
         for place, quote in enumerate(file["records"])
@@ -97,7 +97,8 @@ def test_backlog_loads_every_changed_file_once(spark, data_dir):
         sound = row["quotes"] is not None and all(isinstance(quote, dict) for quote in row["quotes"])
         if not (sound and row["status"] == 200 and row["pair"].count("-") == 1):
             failed.add((row["run_id"], row["attempt"]))
-    latest = {(row["requested_at"].date(), row["pair"]): row for row in responses if (row["run_id"], row["attempt"]) not in failed}
+    passing = [row for row in responses if (row["run_id"], row["attempt"]) not in failed]
+    latest = {(row["requested_at"].date(), row["pair"]): row for row in passing}
 
     loaded, expected = defaultdict(list), []
     for (day, pair), row in sorted(latest.items()):
@@ -157,8 +158,8 @@ def test_landing_refuses_to_start_without_a_folder(spark, folder):
 
 
 def test_gate_names_the_pair_and_status_of_a_failed_run(spark):
-    log = [response(1, "USD-BRL", [], 503), response(2, "USD-BRL", [], attempt=2), response(3, "EUR-BRL", [], 404, day=2)]
-    responses = frame(spark, "api_responses", log)
+    retried = [response(1, "USD-BRL", [], 503), response(2, "USD-BRL", [], attempt=2)]
+    responses = frame(spark, "api_responses", [*retried, response(3, "EUR-BRL", [], 404, day=2)])
     require_run_passed(responses, 1)
     with pytest.raises(ExtractError, match="EUR-BRL.*404"):
         require_run_passed(responses, 2)
@@ -170,7 +171,12 @@ def test_a_folder_is_loaded_whole_and_reloaded_only_where_it_changed(spark, tmp_
     folder = tmp_path / "landing [1]"
     (folder / "by hand").mkdir(parents=True)
     # Made-up files: one in Latin-1, one cut off and one empty.
-    contents = {"a.json": b'[{"x": {"y": 1}}, null]', "by hand/b+c.txt": b'{"name": "D\xf3lar"}', "cut.json": b"[{", "e": b""}
+    contents = {
+        "a.json": b'[{"x": {"y": 1}}, null]',
+        "by hand/b+c.txt": b'{"name": "D\xf3lar"}',
+        "cut.json": b"[{",
+        "e": b"",
+    }
     for name, content in contents.items():
         (folder / name).write_bytes(content)
     raw = RawTable(spark, str(tmp_path / "raw"))
@@ -181,7 +187,7 @@ def test_a_folder_is_loaded_whole_and_reloaded_only_where_it_changed(spark, tmp_
     (folder / "a.json").write_text("[7]")
     load_folder(spark, str(folder), raw)
 
-    assert [tuple(row) for row in raw.rows().orderBy(*LOAD_ORDER).select("source_file", "source_pos", "raw_data").collect()] == [
+    assert raw.rows().orderBy(*LOAD_ORDER).select("source_file", "source_pos", "raw_data").collect() == [
         ("a.json", 0, '{"x":{"y":1}}'),
         ("a.json", 1, None),
         ("by hand/b+c.txt", 0, '{"name":"D�lar"}'),

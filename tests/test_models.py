@@ -24,14 +24,7 @@ from fxmill.plans.models.warehouse import Warehouse
 from fxmill.plans.quality.suite import check_declarations, check_models, require_declarations_passed
 from fxmill.sources.tables import read_table
 from fxmill.sources.versioned import VersionedTable
-from tests.support import (
-    assert_matches_definition,
-    assert_same_rows,
-    defined_rows,
-    frame,
-    raw_row,
-    settings,
-)
+from tests.support import assert_matches_definition, assert_same_rows, defined_rows, frame, raw_row, settings
 
 NEW_YEAR = 1704067200
 
@@ -124,7 +117,8 @@ def test_a_late_quote_rewrites_only_the_rows_that_it_reaches(spark, tmp_path):
     fact = FactTable(spark, str(tmp_path))
     fact.merge(usd_quotes(spark, range(1, 31), days=range(0, 60, 2)))
     changes = fact.merge(usd_quotes(spark, [99], days=[21]))
-    assert_same_rows(changes.select("bid", "action"), [(99.0, "insert"), *[(float(bid), "update") for bid in range(12, 18)]])
+    next_six = [(float(bid), "update") for bid in range(12, 18)]
+    assert_same_rows(changes.select("bid", "action"), [(99.0, "insert"), *next_six])
 
 
 def test_a_fact_that_fails_its_tests_is_not_published(spark, tmp_path):

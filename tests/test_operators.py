@@ -2,6 +2,7 @@ from datetime import datetime, timedelta
 from itertools import groupby
 from pathlib import Path
 from random import Random
+from statistics import fmean
 from urllib.parse import urlparse
 
 import numpy as np
@@ -70,11 +71,14 @@ class TestAcrossChunks:
         assert_same_rows(with_neighbours(rows, ["key"], ["place"], around, before=9, after=3), expected)
 
     def test_metrics_with_another_frame(self, rows, series):
-        expected = [(key, place, np.mean(values[max(place - 2, 0) : place + 1]).item()) for key, place, _, values in each_row(series)]
-        assert_same_rows(with_series_metrics(rows, ["key"], ["place"], "value", 3).select("key", "place", "value_ma3"), expected)
+        expected = [(key, place, fmean(values[: place + 1][-3:])) for key, place, _, values in each_row(series)]
+        measured = with_series_metrics(rows, ["key"], ["place"], "value", 3)
+        assert_same_rows(measured.select("key", "place", "value_ma3"), expected)
 
     def test_running_max(self, rows, series):
-        expected = [(key, place, value, max(values[:place], default=None)) for key, place, value, values in each_row(series)]
+        expected = [
+            (key, place, value, max(values[:place], default=None)) for key, place, value, values in each_row(series)
+        ]
         assert_same_rows(with_running_max(rows, ["key"], ["place"], {"high": F.col("value")}), expected)
 
     def test_ordinal(self, rows):
@@ -114,12 +118,13 @@ class TestAcrossChunks:
         def side(count: int, keys: str) -> list[tuple]:
             times = [datetime(2024, 1, 1) + timedelta(hours=random.randrange(40)) for _ in range(count)]
             delays = [timedelta(hours=random.choice([0, 0, 1, 9, 30, -9, -30])) for _ in times]
-            return [(random.choice(keys), time, number, time + delay) for number, (time, delay) in enumerate(zip(times, delays))]
+            return [(random.choice(keys), time, number, time + delays[number]) for number, time in enumerate(times)]
 
         events, readings = side(90, "aaabcz"), side(200, "aaaabcd")
         expected = []
         for key, time, number, arrived in events:
-            known = [row for row in readings if row[0] == key and row[1] <= time and (row[3] <= arrived or not as_known)]
+            earlier = [row for row in readings if row[0] == key and row[1] <= time]
+            known = [row for row in earlier if row[3] <= arrived or not as_known]
             expected.append((number, max(known)[2] if known else None))
 
         schema = "key STRING, at TIMESTAMP_NTZ, number BIGINT, arrived_at TIMESTAMP_NTZ"
@@ -132,9 +137,11 @@ class TestAcrossChunks:
 @pytest.mark.parametrize("size", [0, 1, 2, 7, 8, 9, 100])
 def test_array_searches_equal_a_scan(size):
     random = np.random.default_rng(size)
-    values, places, limits = random.integers(0, 20, size), random.integers(0, size + 1, 200), random.integers(-1, 22, 200)
-    forwards = [next((i for i in range(place, size) if values[i] < limit), size) for place, limit in zip(places, limits)]
-    backwards = [max((i for i in range(place) if values[i] <= limit), default=-1) for place, limit in zip(places, limits)]
+    values = random.integers(0, 20, size)
+    places, limits = random.integers(0, size + 1, 200), random.integers(-1, 22, 200)
+    searches = list(zip(places, limits))
+    forwards = [next((i for i in range(place, size) if values[i] < limit), size) for place, limit in searches]
+    backwards = [max((i for i in range(place) if values[i] <= limit), default=-1) for place, limit in searches]
     assert first_below(values, places, limits).tolist() == forwards
     assert last_at_most(values, places, limits).tolist() == backwards
 

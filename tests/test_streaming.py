@@ -96,7 +96,9 @@ def tick(number: int, pair: str, hours: float, delay_hours: float = 0) -> tuple:
 )
 def test_stops_and_batch_boundaries_change_nothing(spark, awkward_dir, tmp_path, job_type, table, in_order, definition):
     result = run_with_stops(spark, job_type, deliveries(spark, awkward_dir, table, in_order), tmp_path).read()
-    assert_matches_definition(result.select(*METRIC_COLUMNS) if job_type is FactRefresh else result, awkward_dir, definition)
+    if job_type is FactRefresh:
+        result = result.select(*METRIC_COLUMNS)
+    assert_matches_definition(result, awkward_dir, definition)
 
 
 def test_alerts_equal_a_pass_tick_by_tick(spark, data_dir):
@@ -122,10 +124,12 @@ def test_prices_do_not_depend_on_which_feed_is_ahead(spark, awkward_dir, tmp_pat
 
 
 def test_ingest_resumes_and_reports_malformed_files(spark, tmp_path):
-    versions = [[(1, "a", b"[1, 2]"), (2, "b", b"[")], [(3, "a", b"[1, 2]"), (4, "a", b"[3]")]]
-    parts = [frame(spark, "landed_files", [(number, name, DAY_ONE, content) for number, name, content in part]) for part in versions]
+    first = [(1, "a", DAY_ONE, b"[1, 2]"), (2, "b", DAY_ONE, b"[")]
+    second = [(3, "a", DAY_ONE, b"[1, 2]"), (4, "a", DAY_ONE, b"[3]")]
+    parts = [frame(spark, "landed_files", files) for files in (first, second)]
     job = run_with_stops(spark, FileIngest, parts, tmp_path)
-    assert_same_rows(job.read().where("inserted_at IS NOT NULL").select("file_id", "raw_data"), [(1, "1"), (1, "2"), (4, "3")])
+    stamped = job.read().where("inserted_at IS NOT NULL")
+    assert_same_rows(stamped.select("file_id", "raw_data"), [(1, "1"), (1, "2"), (4, "3")])
     assert_same_rows(job.raw.malformed_files().select("file_id"), [(2,)])
 
 
