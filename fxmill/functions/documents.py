@@ -1,6 +1,6 @@
 """Whole JSON documents: response bodies and landed files."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -68,11 +68,14 @@ def is_falsy(value: Column) -> Column:
     return F.coalesce(F.to_json(value).isin(*_FALSY), F.lit(True))
 
 
-def fill_key(quote: Column, key: str, default: Column) -> Column:
-    """The map with ``key`` set to ``default`` if its value is falsy; all other entries stay."""
-    others = F.map_filter(quote, lambda name, _: name != key)
-    filled = F.map_concat(others, F.create_map(F.lit(key), default.cast("variant")))
-    return F.when(is_falsy(F.try_element_at(quote, F.lit(key))), filled).otherwise(quote)
+def with_defaults(quote: Column, defaults: Mapping[str, Column]) -> Column:
+    """The map with each key of ``defaults`` set if its value is falsy; all other entries stay."""
+    keys, values = map(F.lit, defaults), (value.cast("variant") for value in defaults.values())
+    return F.map_zip_with(
+        quote,
+        F.map_from_arrays(F.array(*keys), F.array(*values)),
+        lambda _, given, default: F.when(default.isNotNull() & is_falsy(given), default).otherwise(given),
+    )
 
 
 def canonical_text(objects: Column) -> Column:

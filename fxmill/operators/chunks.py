@@ -11,7 +11,7 @@ therefore decides only how even the chunks are, never the result.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from fxmill.workspace import materialize_counted
+from fxmill.workspace import materialize_measured
 
 CHUNK = "_chunk"
 OWNED = "_owned"
@@ -62,7 +62,7 @@ class ChunkedSeries:
         probe: DataFrame | None = None,
     ):
         if probe is None:
-            rows, row_count = materialize_counted(rows)
+            rows, row_count = materialize_measured(rows, F.count("*"))
             probe = rows
         else:
             row_count = probe.count()
@@ -70,11 +70,11 @@ class ChunkedSeries:
         self.order = tuple(order)
         self.window = Window.partitionBy(*keys, CHUNK).orderBy(*order)
         self._before, self._after = before, after
-        self._position = F.struct(*keys, *order).alias(_POSITION)
-        positions = probe.select(self._position)
+        position = F.struct(*keys, *order).alias(_POSITION)
+        positions = probe.select(position)
         self._position_type = positions.schema[_POSITION].dataType
         self._cuts = _sample_cuts(positions, row_count, before, after)
-        self._located = self._locate(rows)
+        self._located = rows.select("*", position).withColumn(CHUNK, self._chunk_number())
 
     @property
     def chunk_count(self) -> int:
@@ -91,10 +91,10 @@ class ChunkedSeries:
         chunk, position = F.col(CHUNK), F.col(_POSITION)
         targets = [chunk]
         if self._before:
-            context_from = F.get(self._literal([cut.context_from for cut in self._cuts]), chunk)
+            context_from = F.get(_literal([cut.context_from for cut in self._cuts], self._position_type), chunk)
             targets.append(F.when(position >= context_from, chunk + 1))
         if self._after:
-            context_to = F.get(self._literal([cut.context_to for cut in self._cuts]), chunk - 1)
+            context_to = F.get(_literal([cut.context_to for cut in self._cuts], self._position_type), chunk - 1)
             targets.append(F.when(position <= context_to, chunk - 1))
         copies = self._located.withColumn("_target", F.explode(F.array(*targets))).where("_target IS NOT NULL")
         copies = copies.withColumns({OWNED: F.col("_target") == chunk, CHUNK: F.col("_target")})
@@ -102,11 +102,9 @@ class ChunkedSeries:
 
     def continuing(self) -> DataFrame:
         """The rows, with their ``CHUNK``, of the one series per chunk that goes on in the next chunk."""
-        following = F.get(self._literal([cut.start for cut in self._cuts]), F.col(CHUNK))
-        same_series = following.isNotNull()
-        for key in self.keys:
-            same_series &= following[key].eqNullSafe(F.col(key))
-        return self._located.where(same_series).drop(_POSITION)
+        key_type = StructType(self._position_type.fields[: len(self.keys)])
+        next_series = F.get(_literal([cut.start for cut in self._cuts], key_type), F.col(CHUNK))
+        return self.labelled().where(next_series == F.struct(*self.keys))
 
     def map_chunks(
         self, kernel: Callable[[pa.Table], pa.Table], schema: StructType | str, rows: DataFrame | None = None
@@ -128,19 +126,21 @@ class ChunkedSeries:
     def _by_chunk(self, rows: DataFrame) -> DataFrame:
         return rows.repartitionById(self.chunk_count, CHUNK)
 
-    def _locate(self, rows: DataFrame) -> DataFrame:
-        """Binary search among the cuts, one projection per bit of the chunk number."""
-        starts = [cut.start for cut in self._cuts]
-        located = rows.select("*", self._position, F.lit(0).alias(CHUNK))
-        for bit in reversed(range(len(starts).bit_length())):
-            stride = 1 << bit
-            middle = F.get(self._literal(starts[stride - 1 :: 2 * stride]), F.col(CHUNK))
-            upper_half = F.when(F.col(_POSITION) >= middle, 1).otherwise(0)
-            located = located.withColumn(CHUNK, F.col(CHUNK) * 2 + upper_half)
-        return located
-
-    def _literal(self, positions: Sequence[str]) -> Column:
-        return F.from_json(F.lit(f"[{','.join(positions)}]"), ArrayType(self._position_type), _EXACT_TIMES)
+    def _chunk_number(self) -> Column:
+        """The number of cuts at or before the row, by binary search."""
+        if not self._cuts:
+            return F.lit(0)
+        starts = _literal([cut.start for cut in self._cuts], self._position_type)
+        strides = [1 << bit for bit in reversed(range(len(self._cuts).bit_length()))]
+
+        def advance(passed: Column, stride: Column) -> Column:
+            return F.when(F.col(_POSITION) >= F.get(starts, passed + stride - 1), passed + stride).otherwise(passed)
+
+        return F.aggregate(F.lit(strides), F.lit(0), advance)
+
+
+def _literal(positions: Iterable[str], kind: StructType) -> Column:
+    return F.from_json(F.lit(f"[{','.join(positions)}]"), ArrayType(kind), _EXACT_TIMES)
 
 
 def _wanted_chunks(spark: SparkSession, row_count: int) -> int:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fxmill.operators.routes import routes_to
-from fxmill.workspace import checkpoint_counted, checkpoint_measured, materialize
+from fxmill.workspace import checkpoint_counted, checkpoint_measured, materialize, materialize_measured
 
 MAX_LINKS_PER_TASK = 2_000_000
 _TOLERANCE = 1e-13
@@ -107,6 +107,7 @@ def _solve_by_joins(links: DataFrame, group: str, root: str) -> DataFrame:
         step, previous_error = error / curvature, error
         state = state.withColumn("solution", F.col("solution") + F.col("direction") * step)
         state = state.withColumn("residual", F.col("residual") - F.col("product") * step)
-        state, error = checkpoint_measured(state.drop("product"), remaining_error)
+        # A checkpoint would keep Spark's size estimate, which the self-join squares in every pass.
+        state, error = materialize_measured(state.drop("product"), remaining_error)
         momentum = error / previous_error
     return state.selectExpr(*node, "links", "exp(solution) AS value")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 MAX_DENSE_WIDTH = 2048
+_ROWS_AT_ONCE = 1024
 _BLOCK_WIDTH = 32
 _MAX_PASSES = 500
 
@@ -33,7 +34,9 @@ def with_computed(rows: DataFrame, name: str, kind: str, compute: Callable[[pa.R
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.append_column(name, pa.array(compute(batch)))
+            for start in range(0, len(batch), _ROWS_AT_ONCE):
+                part = batch.slice(start, _ROWS_AT_ONCE)
+                yield part.append_column(name, pa.array(compute(part)))
 
     return rows.mapInArrow(add, StructType.fromDDL(f"{rows.schema.toDDL()}, {name} {kind}"))
 

@@ -5,7 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxmill.functions.documents import canonical_text, decode_utf8, element_text, file_elements, fill_key, quote_objects
+from fxmill.functions.documents import (
+    canonical_text,
+    decode_utf8,
+    element_text,
+    file_elements,
+    quote_objects,
+    with_defaults,
+)
 from fxmill.functions.pairs import base_of, file_name_of, quote_of
 from fxmill.operators.latest import keep_last
 from fxmill.plans.ingest.responses import of_passing_attempts
@@ -22,11 +29,8 @@ def fill_codes(body: Column, pair: str) -> Column:
     The service names the currencies only in a response's first quote, but each quote becomes a raw row
     of its own.
     """
-
-    def fill(quote: Column) -> Column:
-        return fill_key(fill_key(quote, "code", base_of(pair)), "codein", quote_of(pair))
-
-    return canonical_text(F.transform(quote_objects(body), fill))
+    codes = {"code": base_of(pair), "codein": quote_of(pair)}
+    return canonical_text(F.transform(quote_objects(body), lambda quote: with_defaults(quote, codes)))
 
 
 def files_to_land(responses: DataFrame, per: Sequence[str] = ()) -> DataFrame:

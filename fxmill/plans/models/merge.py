@@ -24,6 +24,11 @@ _SCHEMA = (
     "bid_ma7 DOUBLE, ask DOUBLE, high DOUBLE, low DOUBLE, quoted_at TIMESTAMP_NTZ, "
     "inserted_at TIMESTAMP_NTZ, source_file STRING, source_pos BIGINT, frame_bids ARRAY<DOUBLE>, action STRING"
 )
+# What the table held for a quote before a merge.
+_STORED = (
+    "STRUCT<delivery: STRUCT<inserted_at: TIMESTAMP_NTZ, source_file: STRING, source_pos: BIGINT>, "
+    "frame_bids: ARRAY<DOUBLE>, is_context: BOOLEAN>"
+)
 
 
 class FactTable:
@@ -50,7 +55,7 @@ class FactTable:
         """
         incoming = latest_deliveries(stage(raw, lineage=True), *LOAD_ORDER)
         if self._table.is_empty():
-            quotes = incoming.withColumn("stored", F.when(F.lit(False), _stored_state(F.array(), F.lit(False))))
+            quotes = incoming.withColumn("stored", F.lit(None).cast(_STORED))
         else:
             incoming = materialize(incoming)
             quotes = _latest_of(incoming, self._affected_by(incoming))
@@ -75,18 +80,10 @@ class FactTable:
         age = F.dense_rank().over(Window.partitionBy("currency_code").orderBy(F.desc("quoted_at")))
         context = versions.where("is_context").withColumn("age", age).where(f"age < {FRAME_ROWS}").drop("age")
         stored = self._table.newest(versions.where("NOT is_context").unionByName(context))
-        state = _stored_state(F.col("frame_bids"), F.col("is_context"))
+        state = F.struct(F.struct(*LOAD_ORDER), "frame_bids", "is_context").cast(_STORED)
         return stored.select(*FACT_KEY, *PRICES, *LOAD_ORDER, state.alias("stored"))
 
 
-def _stored_state(frame_bids: Column, is_context: Column) -> Column:
-    return F.struct(
-        F.struct(*LOAD_ORDER).alias("delivery"),
-        frame_bids.cast("array<double>").alias("frame_bids"),
-        is_context.alias("is_context"),
-    )
-
-
 def _latest_of(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """Each quote's latest delivery on either side, with what the table held for it."""
     winner = F.max_by(F.struct(*PRICES, *LOAD_ORDER), F.struct(*LOAD_ORDER))

@@ -5,8 +5,8 @@ from pyspark.sql import SparkSession
 
 class Folder:
     def __init__(self, spark: SparkSession, path: str):
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._path = self._new_path(path)
+        self._jvm = spark._jvm
+        self._path = self._java("org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     @property
@@ -21,11 +21,17 @@ class Folder:
         """The names of the folder's entries in ascending order; none if it does not exist."""
         if not self._files.exists(self._path):
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._path))
+        # Fetched as one string, "{path,path}": a call to the JVM per entry would slow down long-lived tables.
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(f",{listing[1:-1]}".split(f",{self.uri}/")[1:])
 
     def touch(self, name: str) -> None:
         """Create an empty file, which must not exist yet."""
-        self._files.create(self._new_path(self._path, name), False).close()
+        self._files.create(self._path.suffix(f"/{name}"), False).close()
 
     def remove(self) -> None:
         self._files.delete(self._path, True)
+
+    def _java(self, class_name: str):
+        return getattr(self._jvm, class_name)

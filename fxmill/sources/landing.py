@@ -100,5 +100,5 @@ def _open(uri: str) -> tuple[fs.FileSystem, str]:
     scheme, location = uri.split(":", 1)
     if scheme == "file":
         return fs.LocalFileSystem(), location
-    store, root = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(location, safe='/:@')}")
-    return store, root
+    scheme = "s3" if scheme == "s3a" else scheme
+    return fs.FileSystem.from_uri(f"{scheme}:{quote(location, safe='/:@')}")

@@ -1,9 +1,8 @@
 """Parquet tables that change all at once, for jobs that may stop at any point.
 
 Every write goes to a new folder under ``data/`` and becomes visible when an empty marker file under
-``commits/`` names that folder. Nothing is overwritten or deleted: a job that stops midway leaves
-the table as it was, and readers of an earlier version are never disturbed. A table has one writer
-at a time.
+``commits/`` names that folder. Nothing is overwritten: a job that stops midway leaves the table
+as it was, and readers of an earlier version are not disturbed. A table has one writer at a time.
 """
 
 import uuid
@@ -140,6 +139,21 @@ class VersionedTable:
         return draft.rows
 
 
+class StateTable(VersionedTable):
+    """A small table that one job replaces again and again and nobody else reads.
+
+    It removes the versions that it wrote itself once they are superseded.
+    """
+
+    _last_written: Draft | None = None
+
+    def publish(self, draft: Draft, label: str | None = None) -> None:
+        super().publish(draft, label)
+        superseded, self._last_written = self._last_written, draft
+        if superseded:
+            Folder(self._spark, superseded.folder).remove()
+
+
 class KeyedTable:
     """A table with one row per key. An upsert writes only its own rows; reading keeps the newest."""
 

@@ -8,7 +8,7 @@ from fxmill.operators.anchors import Band, find_moves
 from fxmill.operators.windows import with_running_max, with_running_sum
 from fxmill.sources.tables import read_table
 from fxmill.sources.ticks import usable_ticks
-from fxmill.sources.versioned import KeyedTable, VersionedTable
+from fxmill.sources.versioned import KeyedTable, StateTable, VersionedTable
 from fxmill.streaming.job import StreamingJob
 from fxmill.streaming.replay import replay
 from fxmill.workspace import materialize
@@ -96,7 +96,7 @@ class FeedOutages(StreamingJob):
         super().__init__(spark, folder)
         outages = "pair STRING, silent_from TIMESTAMP_NTZ, resumed_at TIMESTAMP_NTZ, silent_seconds DOUBLE"
         self._outages = KeyedTable(spark, f"{folder}/outages", outages, ["pair", "silent_from"])
-        self._last_seen = VersionedTable(spark, f"{folder}/last_seen", "pair STRING, last TIMESTAMP_NTZ")
+        self._last_seen = StateTable(spark, f"{folder}/last_seen", "pair STRING, last TIMESTAMP_NTZ")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # No outage fits between two arrivals of one window, so its first and last say all that matters.

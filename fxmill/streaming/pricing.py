@@ -8,11 +8,11 @@ from fxmill.operators.asof import asof_join_as_known
 from fxmill.plans.rates.payments import PAYMENT_ORDER, fresh_tick, is_foreign
 from fxmill.sources.tables import read_table
 from fxmill.sources.ticks import TICK_ORDER, home_ticks
-from fxmill.sources.versioned import VersionedTable
+from fxmill.sources.versioned import StateTable, VersionedTable
 from fxmill.streaming.job import StreamingJob
 from fxmill.streaming.recent import REDELIVERY_HOURS
 from fxmill.streaming.replay import replay
-from fxmill.workspace import materialize
+from fxmill.workspace import discarding_intermediates, materialize
 
 MAX_TICK_AGE_HOURS = 24
 _PAYMENT = ("currency", *PAYMENT_ORDER, "amount", "received_at")
@@ -41,7 +41,7 @@ class PaymentPricing(StreamingJob):
             "received_at TIMESTAMP_NTZ, is_priced BOOLEAN"
         )
         # Payments that are waiting, and those priced so lately that a copy may still come.
-        self._recent = VersionedTable(spark, f"{folder}/recent_payments", recent)
+        self._recent = StateTable(spark, f"{folder}/recent_payments", recent)
         priced = "payment_id BIGINT, currency STRING, tick_id BIGINT, rate DOUBLE, amount_brl DOUBLE"
         self._priced = VersionedTable(spark, f"{folder}/priced", priced)
 
@@ -57,7 +57,8 @@ class PaymentPricing(StreamingJob):
     def finish(self) -> None:
         """Price the payments that are still waiting. Call this once the tick feed has ended."""
         waiting = self._recent.read().withColumn("is_due", F.lit(True))
-        self._settle(waiting, f"end of feed after {self._recent.version()}")
+        with discarding_intermediates():
+            self._settle(waiting, f"end of feed after {self._recent.version()}")
 
     def read(self) -> DataFrame:
         return self._priced.read()

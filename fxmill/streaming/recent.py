@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxmill.sources.versioned import VersionedTable
+from fxmill.sources.versioned import StateTable
 
 # Copies of a tick or payment share their arrival time, so only batches that overlap in arrival can both
 # hold one. This is the overlap that is allowed for.
@@ -20,7 +20,7 @@ class RecentKeys:
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], time: str):
-        self._table = VersionedTable(spark, path, schema)
+        self._table = StateTable(spark, path, schema)
         self._key, self._time = list(key), time
 
     def read(self) -> DataFrame:

@@ -52,11 +52,10 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Materialize ``rows`` and count them in the same pass."""
-    counter = Observation()
-    saved = materialize(rows.observe(counter, F.count("*").alias("rows")))
-    return saved, counter.get["rows"]
+def materialize_measured(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """Materialize ``rows`` and compute an aggregate of them in the same pass."""
+    observed = Observation()
+    return materialize(rows.observe(observed, aggregate.alias("value"))), observed.get["value"]
 
 
 @contextmanager

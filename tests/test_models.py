@@ -104,6 +104,11 @@ def test_rewriting_the_fact_leaves_the_same_rows_and_counts_skipped_ones(spark,
     assert_matches_definition(VersionedTable(spark, str(tmp_path)).read(), awkward_dir, "deduplicated_fact")
 
 
+def test_skipped_rows_are_counted_when_no_row_has_a_key(spark, tmp_path):
+    raw = frame(spark, "raw_quotes", [raw_row(position, bid=5) for position in range(3)])
+    assert write_deduplicated_fact(raw, VersionedTable(spark, str(tmp_path))) == 3
+
+
 @pytest.mark.usefixtures("at_scale")
 def test_merging_in_any_order_equals_a_rebuild(spark, awkward_dir, tmp_path):
     raw, fact = read_table(spark, awkward_dir, "raw_quotes"), FactTable(spark, str(tmp_path))

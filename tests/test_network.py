@@ -2,6 +2,7 @@ import math
 from collections import defaultdict
 from datetime import datetime
 from itertools import pairwise
+from random import Random
 
 import numpy as np
 import pytest
@@ -76,11 +77,13 @@ def test_values_are_the_least_squares_fit(spark, data_dir):
 
 
 def test_days_too_large_for_a_task_get_the_same_values(spark):
-    closes = {"USD-BRL": 5.0, "EUR-BRL": 6.0, "EUR-USD": 1.1, "USD-EUR": 0.8, "GBP-EUR": 1.2, "GBP-USD": 1.5}
-    closes |= {"BRL-JPY": 30.0, "CHF-GBP": 0.9, "XAU-XAG": 80.0}
-    ticks = ticks_of(spark, [(pair, close, close) for pair, close in closes.items()], days=2)
-    ticks = ticks.where("day(quoted_at) = 1 OR pair = 'USD-BRL'")
-    expected = least_squares_values({sides_of(pair): close for pair, close in closes.items()}) + [("USD", 1, 5.0)]
+    random = Random(4)
+    names = ["BRL", *(f"C{number}" for number in range(30))]
+    links = [tuple(random.sample(names, 2)) for _ in range(60)] + [("C0", "BRL"), ("XAU", "XAG")]
+    closes = {link: random.uniform(0.5, 2) for link in links}
+    ticks = ticks_of(spark, [("-".join(link), close, close) for link, close in closes.items()], days=2)
+    ticks = ticks.where("day(quoted_at) = 1 OR pair = 'C0-BRL'")
+    expected = [*least_squares_values(closes), ("C0", 1, closes["C0", "BRL"])]
     assert_same_rows(consistent_values(ticks, max_links_per_task=3).drop("day"), expected)
 
 

@@ -18,7 +18,7 @@ from fxmill.operators.search import first_below, last_at_most
 from fxmill.operators.smoothing import with_exponential_average
 from fxmill.operators.windows import with_neighbours, with_ordinal, with_running_max, with_series_metrics
 from fxmill.sources import versioned
-from fxmill.sources.versioned import KeyedTable, VersionedTable
+from fxmill.sources.versioned import KeyedTable, StateTable, VersionedTable
 from tests.support import assert_same_rows, settings
 
 SERIES = "key STRING, place INT, value DOUBLE"
@@ -58,6 +58,15 @@ def test_a_hot_key_is_spread_evenly(spark):
     assert max(size for _, size in sizes) < 15_000
 
 
+def test_plans_stay_small_with_thousands_of_chunks(spark):
+    rows = spark.range(50_000).selectExpr("string(id div 20000) AS key", "id AS place")
+    with settings(spark, {CHUNK_ROWS_SETTING: "10"}):
+        series = ChunkedSeries(rows, ["key"], ["place"])
+    assert series.chunk_count == 5000
+    assert series.labelled().where(f"{CHUNK} != place div 10").isEmpty()
+    assert series.continuing().count() == 50_000 - 3 * 10
+
+
 @pytest.mark.usefixtures("any_chunks")
 class TestAcrossChunks:
     def test_neighbours(self, rows, series):
@@ -157,13 +166,22 @@ def test_a_write_that_stops_midway_leaves_the_table_readable(spark, tmp_path):
 
 
 def test_a_labelled_write_happens_once(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path))
+    table = VersionedTable(spark, f"{tmp_path}/rates, new//")
     for start in (0, 5):
         assert_same_rows(table.append(spark.range(start, start + 1), "day 1.5/a:b"), [(0,)])
     table.append(spark.range(1))
     assert_same_rows(table.read(), [(0,), (0,)])
 
 
+def test_a_state_table_removes_only_its_own_superseded_versions(spark, tmp_path):
+    VersionedTable(spark, str(tmp_path)).replace(spark.range(1))
+    state = StateTable(spark, str(tmp_path))
+    for _ in range(3):
+        state.replace(state.read().selectExpr("id + 1 AS id"))
+    assert_same_rows(state.read(), [(3,)])
+    assert len(list((tmp_path / "data").iterdir())) == 2
+
+
 def test_upserts_survive_compaction(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(versioned, "MAX_UNCOMPACTED_COMMITS", 2)
     table = KeyedTable(spark, str(tmp_path), "id BIGINT, step INT", ["id"])
