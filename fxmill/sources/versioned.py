@@ -19,6 +19,7 @@ from fxmill.sources.filesystem import Folder
 
 VERSION = "_version"
 MAX_UNCOMPACTED_COMMITS = 32
+_MARKER_SUFFIX = ".commit"
 
 
 class Commit(NamedTuple):
@@ -36,7 +37,7 @@ class CommitLog:
         self._markers = Folder(spark, f"{path}/commits")
 
     def commits(self) -> list[Commit]:
-        parts = (name.split(".", 3) for name in self._markers.names())
+        parts = (name.removesuffix(_MARKER_SUFFIX).split(".", 3) for name in self._markers.names())
         return [
             Commit(int(number), mode == "replace", f"{self._data}/{folder}", unquote(label))
             for number, mode, folder, label in parts
@@ -67,7 +68,8 @@ class CommitLog:
     def commit(self, folder: str, label: str | None = None, replaces: bool = False) -> None:
         mode = "replace" if replaces else "append"
         name = folder.rsplit("/", 1)[-1]
-        self._markers.touch(f"{self.next_number():012d}.{mode}.{name}.{quote(label or '', safe='')}")
+        parts = (f"{self.next_number():012d}", mode, name, quote(label or "", safe=""))
+        self._markers.touch(".".join(parts) + _MARKER_SUFFIX)
 
 
 def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType | str) -> DataFrame:
@@ -117,12 +119,12 @@ class VersionedTable:
         """Write rows without showing them, so that they can be checked first."""
         folder = self._log.new_folder()
         rows.write.parquet(folder)
-        self._schema = self._schema or rows.schema
         return Draft(folder, read_folders(self._spark, [folder], rows.schema))
 
     def publish(self, draft: Draft, label: str | None = None) -> None:
         """Make the draft the table's whole content."""
         self._log.commit(draft.folder, label, replaces=True)
+        self._schema = draft.rows.schema
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make ``rows`` the table's whole content, and return the table."""
@@ -160,7 +162,7 @@ class KeyedTable:
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
         self._key = tuple(key)
         self._log = CommitLog(spark, path)
-        self._columns = DataType.fromDDL(schema).fieldNames()
+        self._fields = DataType.fromDDL(schema).fields
         self._stored = VersionedTable(spark, path, f"{schema}, {VERSION} BIGINT")
 
     def has(self, label: str) -> bool:
@@ -180,7 +182,7 @@ class KeyedTable:
         return versions.drop(VERSION)
 
     def read(self) -> DataFrame:
-        return self.newest(self.versions()).select(self._columns)
+        return self.newest(self.versions()).select([field.name for field in self._fields])
 
     def lookup(self, keys: DataFrame, time: str | None = None) -> DataFrame:
         """The rows that match ``keys``, a frame of key columns.
@@ -205,4 +207,5 @@ class KeyedTable:
         return written.drop(VERSION)
 
     def _stamped(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self._columns, F.lit(self._log.next_number()).cast("bigint").alias(VERSION))
+        columns = [F.col(field.name).cast(field.dataType) for field in self._fields]
+        return rows.select(*columns, F.lit(self._log.next_number()).cast("bigint").alias(VERSION))

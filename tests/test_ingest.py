@@ -230,6 +230,12 @@ def test_overlapping_daily_runs_keep_one_fact_row_per_quote(spark, tmp_path):
     assert [row.status for row in job.runs.read().orderBy("ended_at").collect()] == ["passed"] + ["failed"] * 3
 
 
+def test_without_deduplication_the_fact_keeps_every_delivery(spark, tmp_path):
+    job = daily.DailyRun(spark, str(tmp_path / "landing"), str(tmp_path), deduplicate=False)
+    result = job.run(frame(spark, "api_responses", [response(1, "USD-BRL", daily_quotes(0, 1) * 2)]))
+    assert (job.fact.read().count(), result.failed_tests) == (4, 2)
+
+
 @pytest.mark.parametrize("breaks", [1, 2])
 def test_a_broken_step_is_retried_once_and_then_ends_the_run(spark, tmp_path, monkeypatch, breaks):
     calls = []
