@@ -116,4 +116,5 @@ def _incoming_anchors(series: ChunkedSeries, value: str, band: Band) -> dict[int
     schema = continuing.selectExpr(key, CHUNK, value, "0L AS place", "0D AS outcome").schema
     candidates = series.map_chunks(list_candidates, schema, continuing)
     in_order = candidates.repartition(key).sortWithinPartitions(key, CHUNK, "place")
+    # One row per chunk.
     return dict(in_order.mapInArrow(follow, "chunk BIGINT, anchor DOUBLE").collect())

@@ -1,7 +1,7 @@
 """Nearest neighbours by dot product among unit vectors.
 
 Vectors are divided into cells around k-means centres, and each searches only the cells nearest to it.
-How many cells that must be depends on the data, so it is measured: a fixed number of vectors are
+How many cells that must be depends on the data, so it is measured: a few hundred vectors are
 compared with all others, and the search is widened until it gets close enough to their true neighbours.
 Comparisons are matrix products of blocks of bounded size, and only the best of each block leave a task.
 """
@@ -67,7 +67,7 @@ def _place_in_cells(
     centres = fit_centres(training, cells, max_passes=8)
     members = materialize(with_nearest_centre(rows, "cell", centres))
     sizes = count_by(members, "cell", len(centres))
-    width = _calibrated_width(members, centres, count, shortfall)
+    width = _calibrated_width(members, total, centres, count, shortfall)
 
     def cells_to_search(batch: pa.RecordBatch) -> list[np.ndarray]:
         ranked = by_distance(batch, centres).astype(np.int32)
@@ -116,9 +116,9 @@ def _best_in_tile(queries: pa.Table, members: pa.Table, count: int) -> pa.Table:
     return pa.table(best, ["name", "neighbour", "similarity"])
 
 
-def _calibrated_width(members: DataFrame, centres: np.ndarray, count: int, shortfall: float) -> int:
+def _calibrated_width(members: DataFrame, total: int, centres: np.ndarray, count: int, shortfall: float) -> int:
     """The fewest cells that the sampled vectors must search to stay within ``shortfall``."""
-    sample = members.orderBy(F.xxhash64("name")).limit(_CALIBRATION_QUERIES).toArrow()
+    sample = members.sample(min(1.0, _CALIBRATION_QUERIES / total), seed=2).toArrow()
     cell_ranks = np.argsort(by_distance(sample, centres), axis=1)
     widths = sorted({math.ceil(len(centres) / 1.5**step) for step in range(24)})
 

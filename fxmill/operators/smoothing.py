@@ -48,8 +48,10 @@ def _incoming_averages(series: ChunkedSeries, value: str, weight: float) -> dict
 
     continuing = series.continuing()
     schema = continuing.selectExpr(CHUNK, *keys, "cast(NULL AS ARRAY<DOUBLE>) AS figures").schema
+    # One row per chunk.
+    summaries = sorted(series.map_chunks(summarise, schema, continuing).collect())
     incoming, previous_series = {}, None
-    for chunk, *key, (count, first, average) in sorted(series.map_chunks(summarise, schema, continuing).collect()):
+    for chunk, *key, (count, first, average) in summaries:
         if key == previous_series and chunk in incoming:
             average += (1 - weight) ** count * (incoming[chunk] - first)
         incoming[chunk + 1], previous_series = average, key

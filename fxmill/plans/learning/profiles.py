@@ -40,6 +40,7 @@ class Profiles(NamedTuple):
 
 def return_profiles(ticks: DataFrame, min_returns: int = MIN_RETURNS) -> Profiles:
     series = materialize(return_series(ticks, min_returns))
+    # Bounded by the calendar, however many pairs there are.
     days = sorted(row.day for row in series.select(F.explode("days").alias("day")).distinct().collect())
     calendar = np.array(days, dtype="datetime64[D]")
 

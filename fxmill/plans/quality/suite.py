@@ -54,6 +54,7 @@ def check_declarations(declarations: DataFrame, tables: Mapping[str, DataFrame])
 
     failures = F.col("failures")
     status = F.when(failures.isNull(), "invalid").when(failures == 0, "passed").otherwise("failed")
+    # At most one count per declaration.
     report = declarations.join(F.broadcast(reduce(DataFrame.unionByName, counts)), "rule_id", "left")
     return report.select("rule_id", "table_name", "column_name", "rule_kind", "failures", status.alias("status"))
 
