@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 _END_MARK = "end of document 5f0c9a7e"
 # JSON values that count as "no value" for a currency code, as Spark writes them.
 _FALSY = ("null", '""', "0", "0.0", "-0.0", "false", "[]", "{}")
+# A VARIANT writes 17.0 back as 17, which would turn a junk timestamp into a valid one. With an exponent
+# it keeps its value and stays a fraction.
+_WHOLE_FRACTION_TIMESTAMP = r'("timestamp"\s*:\s*[0-9]+\.0+)(?![0-9eE])'
 
 
 def decode_utf8(content: str) -> Column:
@@ -25,6 +28,7 @@ def parse_document(text: Column) -> Column:
     Spark's parser stops after the first value and would accept ``[1] and more``. Here the text is
     parsed as the first element of an array whose second element must be the end mark.
     """
+    text = F.regexp_replace(text, _WHOLE_FRACTION_TIMESTAMP, "$1e0")
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
     return _once(
         wrapped,

@@ -11,7 +11,7 @@ from fxmill.plans.ingest.extract import land
 from fxmill.plans.ingest.fetch import fetch_quotes, request_run
 from fxmill.plans.ingest.load import audit_landed_files, load_folder, load_landed_files, write_folder_rows
 from fxmill.plans.ingest.responses import ExtractError, require_run_passed
-from fxmill.sources.quotes import LOAD_ORDER
+from fxmill.sources.quotes import LOAD_ORDER, with_fields
 from fxmill.sources.raw_table import RawTable
 from fxmill.sources.service import http_get, http_service
 from fxmill.streaming.loads import stream_file_ingest
@@ -141,6 +141,18 @@ def test_landing_replaces_only_the_extracted_pairs(spark, tmp_path):
     assert (tmp_path / "USD-BRL.json").read_text(encoding="utf-8") == landed
 
 
+def test_a_fractional_timestamp_stays_junk_through_landing_and_loading(spark, tmp_path):
+    quotes = [{"timestamp": value, "name": '"timestamp": 1.0,'} for value in (17, 17.0, 17.05, "17.0")]
+    land(frame(spark, "api_responses", [response(1, "USD-BRL", quotes)]), str(tmp_path / "landing"))
+    raw = RawTable(spark, str(tmp_path / "raw"))
+    load_folder(spark, str(tmp_path / "landing"), raw)
+
+    loaded = with_fields(raw.rows(), "epoch").orderBy("source_pos").collect()
+    assert [row.epoch for row in loaded] == [17, None, None, None]
+    codes = {"code": "USD", "codein": "BRL"}
+    assert [json.loads(row.raw_data) for row in loaded] == [quote | codes for quote in quotes]
+
+
 def test_a_failed_attempt_lands_nothing(spark, tmp_path):
     land(frame(spark, "api_responses", [response(1, "USD-BRL", [{}]), response(2, "EUR-BRL", [], 204)]), str(tmp_path))
     assert not list(tmp_path.iterdir())
