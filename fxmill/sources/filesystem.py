@@ -1,8 +1,20 @@
 """Folder operations through Hadoop, so they reach every location that Spark itself can read."""
 
+from urllib.parse import quote
+
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
+def open_store(uri: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for a location in Hadoop's notation. Tasks use this; they have no JVM handle."""
+    scheme, location = uri.split(":", 1)
+    if scheme == "file":
+        return fs.LocalFileSystem(), location
+    scheme = "s3" if scheme == "s3a" else scheme
+    return fs.FileSystem.from_uri(f"{scheme}:{quote(location, safe='/:@')}")
+
+
 class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self._jvm = spark._jvm
@@ -30,6 +42,12 @@ class Folder:
         """Create an empty file, which must not exist yet."""
         self._files.create(self._path.suffix(f"/{name}"), False).close()
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that no other has yet."""
+        target = self._path.suffix(f"/{new_name}")
+        if self._files.exists(target) or not self._files.rename(self._path.suffix(f"/{name}"), target):
+            raise FileExistsError(f"Cannot rename {name} to {new_name} in {self.uri}.")
+
     def remove(self) -> None:
         self._files.delete(self._path, True)
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from fxmill.sources.filesystem import Folder
+from fxmill.sources.filesystem import Folder, open_store
 
 _FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
@@ -37,7 +37,7 @@ def write_files(files: DataFrame, landing_dir: str) -> None:
     uri = folder.uri
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = _open(uri)
+        store, root = open_store(uri)
         for batch in batches:
             for name, text in zip(batch["file_name"].to_pylist(), batch["text"]):
                 unfinished = f"{root}/.{uuid.uuid4().hex}.tmp"
@@ -75,7 +75,7 @@ def _scan(reader: DataFrameReader | DataStreamReader, uri: str) -> DataFrame:
 
 def _empty_files(uri: str) -> list[tuple[str, datetime, bytes]]:
     """Spark leaves files of zero bytes out of its scans, but a load has to report them."""
-    store, root = _open(uri)
+    store, root = open_store(uri)
     listing = store.get_file_info(fs.FileSelector(root, recursive=True))
     found = [(file.path[len(root) + 1 :], file.mtime) for file in listing if file.is_file and not file.size]
     return [(name, time, b"") for name, time in found if not re.search(r"(^|/)[._]", name)]
@@ -93,12 +93,3 @@ def _as_landed(files: DataFrame, name_on_disk: Column) -> DataFrame:
 
 def _name_on_disk(name: str) -> str:
     return re.sub(r"^[._]", lambda hidden: f"%{ord(hidden[0]):02X}", quote(name, safe=" "))
-
-
-def _open(uri: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a location in Hadoop's notation."""
-    scheme, location = uri.split(":", 1)
-    if scheme == "file":
-        return fs.LocalFileSystem(), location
-    scheme = "s3" if scheme == "s3a" else scheme
-    return fs.FileSystem.from_uri(f"{scheme}:{quote(location, safe='/:@')}")
