@@ -1,6 +1,6 @@
 """Words and n-gram hashes of a batch of texts, as NumPy arrays inside a task."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -24,9 +24,9 @@ class Words(NamedTuple):
         return owners_of(self.lengths)
 
 
-def slices(texts: pa.Array) -> Iterator[slice]:
-    """Cut a column into runs of about ``BATCH_BYTES``. A longer text makes a run of its own."""
-    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
+def runs(sizes: Sequence[int]) -> Iterator[slice]:
+    """Cut rows of these sizes into runs of about ``BATCH_BYTES``. A larger row ends its run."""
+    ends = np.cumsum(sizes, dtype=np.int64)
     start = 0
     while start < len(ends):
         before = ends[start - 1] if start else 0
@@ -35,6 +35,10 @@ def slices(texts: pa.Array) -> Iterator[slice]:
         start = stop
 
 
+def slices(texts: pa.Array) -> Iterator[slice]:
+    return runs(pc.binary_length(texts).fill_null(0).to_numpy())
+
+
 def small_batches(batches: Iterable[pa.RecordBatch], name: str = "text") -> Iterator[pa.RecordBatch]:
     """The batches cut by the size of one column, so that memory does not depend on the session's settings."""
     return (batch[part] for batch in batches for part in slices(batch[name]))
@@ -54,6 +58,16 @@ def split_words(texts: pa.Array) -> Words:
     return Words(encoded.dictionary, encoded.indices.to_numpy()[is_word], lengths)
 
 
+def content_of(strings: pa.Array) -> pa.Buffer:
+    """The bytes of all strings, end to end."""
+    whole = pa.LargeListArray.from_arrays([0, len(strings)], strings.cast(pa.large_binary()))
+    return pc.binary_join(whole, pa.scalar(b"", pa.large_binary()))[0].as_buffer()
+
+
+def code_points(content: pa.Buffer) -> np.ndarray:
+    return np.frombuffer(str(content, "utf-8").encode("utf-32-le"), "<u4")
+
+
 def hash_strings(strings: pa.Array) -> np.ndarray:
     contents = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     return np.fromiter(map(xxhash.xxh3_64_intdigest, contents), np.uint64, len(contents))

@@ -5,6 +5,7 @@ import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import wraps
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,3 +101,16 @@ def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
 def draw(*columns: Column | str, seed: int) -> Column:
     """A seeded number from 0 to 2**63 - 1 that depends on the columns alone."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 1)
+
+
+def is_sampled(lot: Column, share: Column | float) -> Column:
+    """Whether a ``draw`` falls into the given share of all draws."""
+    return lot / 2.0**63 < share
+
+
+def most_frequent(counted: DataFrame, limit: int) -> DataFrame:
+    """The rows with the highest ``count``, at most ``limit``. Only a histogram of some hundred bands is collected."""
+    band = F.floor(8 * F.log2("count"))
+    bands = sorted(counted.groupBy(band).agg(F.count("*")).collect(), reverse=True)
+    fitting = [number for (number, _), rows in zip(bands, accumulate(size for _, size in bands)) if rows <= limit]
+    return counted.where(band.isin(fitting))

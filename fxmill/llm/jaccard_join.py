@@ -19,7 +19,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxmill.llm import batches as B
-from fxmill.llm.frames import attach, keep_rows, partition_count, row_key, store, stores_result, text_digest
+from fxmill.llm.frames import (
+    attach,
+    keep_rows,
+    most_frequent,
+    partition_count,
+    row_key,
+    store,
+    stores_result,
+    text_digest,
+)
 from fxmill.llm.linking import as_fraction, rounded_up, similar_groups
 from fxmill.llm.shards import ENTRIES_PER_SHARD, batch_of, map_shards, pack, shard_of, shard_parts, unpack_all
 from fxmill.llm.tables import read_table
@@ -35,6 +44,7 @@ SUFFIX_FILTER_DEPTH = 2
 _HASH_BITS = 51
 _CLASSES_PER_DOUBLING = 32
 _FIRST_COMMON_CLASS = 2048
+_COMMON_COUNT = 32
 _SET = ["set_name", "size"]
 _POSTINGS = "shard INT, is_ranked BOOLEAN, shingles BINARY, set_names BINARY, sizes BINARY, runs BINARY"
 
@@ -145,7 +155,7 @@ def _members(keyed: DataFrame, shingle_words: int) -> DataFrame:
 def _common_shingles(members: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The sorted hashes of the most repeated shingles, and their counts. Any order of tokens gives the same links."""
     counts = members.select(F.explode("repeated").alias("shingle")).groupBy("shingle").count()
-    top = counts.where(F.col("count") >= 32).orderBy(F.desc("count"), "shingle").limit(MAX_COMMON_SHINGLES).toArrow()
+    top = most_frequent(store(counts.where(F.col("count") >= _COMMON_COUNT)), MAX_COMMON_SHINGLES).toArrow()
     shingles = top["shingle"].to_numpy().view(np.uint64)
     order = np.argsort(shingles)
     return shingles[order], top["count"].to_numpy()[order]
@@ -246,8 +256,7 @@ def _packed(shingles: np.ndarray, names: np.ndarray, sizes: np.ndarray, shards:
         firsts = part[starts]
         packed = pack(shingles[part]), pack(names[firsts]), pack(sizes[firsts]), pack(B.run_lengths(starts))
         rows.append((shard, is_ranked, *packed))
-    columns = [(name, pa.binary()) for name in ("shingles", "set_names", "sizes", "runs")]
-    return batch_of(rows, pa.schema([("shard", pa.int32()), ("is_ranked", pa.bool_()), *columns]))
+    return batch_of(rows, _POSTINGS)
 
 
 def _unpacked(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 ENTRIES_PER_SHARD = 1_500_000
 
+_ARROW_TYPES = {"BOOLEAN": "bool", "INT": "int32", "BIGINT": "int64", "STRING": "string", "BINARY": "binary"}
+
 
 def pack(values: np.ndarray, ascending: bool = False) -> bytes:
     """Compress non-negative integers byte plane by byte plane, ``ascending`` ones as their differences."""
@@ -62,5 +64,11 @@ def map_shards(
     return rows.repartitionById(shards, F.col("shard")).mapInArrow(run, schema)
 
 
-def batch_of(rows: Sequence[Sequence], schema: pa.Schema) -> pa.RecordBatch:
+def arrow_schema(columns: str) -> pa.Schema:
+    """Arrow's form of a flat Spark schema such as ``"shard INT, counts BINARY"``."""
+    return pa.schema((name, _ARROW_TYPES[kind]) for name, kind in map(str.split, columns.split(", ")))
+
+
+def batch_of(rows: Sequence[Sequence], columns: str) -> pa.RecordBatch:
+    schema = arrow_schema(columns)
     return pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
