@@ -3,6 +3,9 @@
 Cue words mark candidate blocks. A block is compressed with each template as a raw Zstandard dictionary, and
 shrinks most under the template that it contains. Compression cannot tell version 2 from version 3, so the winners
 are confirmed, best first, by the exact differences in wording. Nothing is shuffled.
+
+Words are compressed as eight-byte codes. As letters, the gain of a three-word notice would drown in the few bytes
+that entropy coding wins or loses on the text around it.
 """
 
 import re
@@ -14,6 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,8 +46,8 @@ _EQUIVALENTS = {
     "agplv": "agpl",
 }
 _FILLERS = {"a", "an", "the", "of", "terms", "v", "version"}
-_NEGATIONS = {"no", "not", "never"}
-_DECISIVE = _NEGATIONS | {"affero", "lesser", "nc", "nd", "sa", "noncommercial", "noderivatives", "sharealike"}
+_DECISIVE = set("no not never affero lesser nc nd sa noncommercial noderivatives sharealike".split())
+_NEGATION = re.compile(r"\b(?:not|never) +(?:\w+ +)?\Z", re.IGNORECASE)
 _WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
 
 _LEVEL = 6
@@ -120,7 +124,7 @@ class Dictionary:
     def __init__(self, template: Template, plain: zstandard.ZstdCompressor):
         self.template = template
         self.words = [word.text for word in normal_words(template.wording)]
-        content = f" {' '.join(self.words)} ".encode()
+        content = _coded(self.words)
         raw = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         self.compressor = zstandard.ZstdCompressor(_LEVEL, raw, write_dict_id=False)
         self.min_saving = MIN_SAVING * (len(plain.compress(content)) - len(self.compressor.compress(content)))
@@ -141,8 +145,7 @@ class Dictionary:
             in_window = {block.b + step for block in same for step in range(block.size)}
             missing = [word for at, word in enumerate(self.words) if at not in in_template]
             added = [window[at] for at in range(first, last) if at not in in_window]
-            is_negated = not _NEGATIONS.isdisjoint(words[max(0, low + first - 2) : low + first])
-            if len(missing) + len(added) <= allowed and not is_negated and not _is_decisive(missing, added):
+            if len(missing) + len(added) <= allowed and not _is_decisive(missing, added):
                 yield low + first, low + last, missing, added
 
 
@@ -161,14 +164,15 @@ class Scanner:
             reach = 2 * max(len(dictionary.template.wording) for dictionary in dictionaries)
             for start, end in _blocks(cues, reach):
                 for notice in self._confirmed(normal_words(text, start, end), dictionaries):
-                    if not claimed[notice.start : notice.end].any():
+                    is_negated = _NEGATION.search(text, max(0, notice.start - _SHORT_WORDING), notice.start)
+                    if not is_negated and not claimed[notice.start : notice.end].any():
                         claimed[notice.start : notice.end] = True
                         notices.append(notice)
         return sorted(notices, key=lambda notice: notice.start)
 
     def _confirmed(self, block: list[Word], dictionaries: list[Dictionary]) -> Iterator[Notice]:
         words = [word.text for word in block]
-        content = f" {' '.join(words)} ".encode()
+        content = _coded(words)
         size = len(self._plain.compress(content))
         savings = [(size - len(dictionary.compressor.compress(content)), dictionary) for dictionary in dictionaries]
         for saved, dictionary in sorted(savings, key=lambda saving: -saving[0]):
@@ -185,6 +189,10 @@ def _blocks(cues: list[int], reach: int) -> Iterator[tuple[int, int]]:
         yield max(0, near[0] - reach), near[-1] + reach
 
 
+def _coded(words: list[str]) -> bytes:
+    return b"".join(xxhash.xxh3_64_digest(word.encode()) for word in words)
+
+
 def _is_short(template: Template) -> bool:
     return len(template.wording) <= _SHORT_WORDING
 
