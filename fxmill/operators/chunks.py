@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from fxmill.operators.numbering import with_line_numbers
 from fxmill.workspace import materialize_measured
 
 CHUNK = "_chunk"
@@ -27,7 +28,8 @@ OPENS_SERIES = "_opens_series"
 
 CHUNK_ROWS_SETTING = "spark.fxmill.maxChunkRows"
 DEFAULT_CHUNK_ROWS = 2_000_000
-MAX_CHUNKS = 100_000
+# A larger sample is sorted by many tasks instead of one.
+MAX_SAMPLE_PER_TASK = 500_000
 _ROWS_WORTH_A_TASK = 10_000
 _POSITION = "_position"
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -112,7 +114,7 @@ class ChunkedSeries:
         """Apply ``kernel`` to each chunk of ``rows`` (by default all), in series order.
 
         The kernel also gets the columns ``CHUNK`` and ``OPENS_SERIES``, which marks the first row of
-        each series in the chunk.
+        each series in the chunk. It holds one chunk in memory, so about ``CHUNK_ROWS_SETTING`` rows.
         """
 
         def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,7 +148,7 @@ def _literal(positions: Iterable[str], kind: StructType) -> Column:
 def _wanted_chunks(spark: SparkSession, row_count: int) -> int:
     max_rows = int(spark.conf.get(CHUNK_ROWS_SETTING, str(DEFAULT_CHUNK_ROWS)))
     parallelism = min(int(spark.conf.get("spark.sql.shuffle.partitions")), row_count // _ROWS_WORTH_A_TASK)
-    return min(max(math.ceil(row_count / max_rows), parallelism), MAX_CHUNKS)
+    return max(math.ceil(row_count / max_rows), parallelism)
 
 
 def _sample_cuts(positions: DataFrame, row_count: int, before: int, after: int) -> list[_Cut]:
@@ -155,10 +157,28 @@ def _sample_cuts(positions: DataFrame, row_count: int, before: int, after: int)
     if chunks < 2:
         return []
     reach = max(before, after, 1)
-    fraction = min(1.0, chunks * (64 + 8 * reach) / row_count)
-    sample = positions.sample(fraction, seed=1).agg(F.sort_array(F.collect_set(_POSITION)).alias("sample"))
-
-    # Cuts stay `reach` sampled rows apart, so that context never stretches beyond the adjacent chunk.
+    sample_size = min(row_count, chunks * (64 + 8 * reach))
+    sample = positions.sample(sample_size / row_count, seed=1)
+    find_cuts = _cuts_in_one_task if sample_size <= MAX_SAMPLE_PER_TASK else _cuts_in_many_tasks
+    return find_cuts(sample, chunks, before, after)
+
+
+def _cuts_in_many_tasks(sample: DataFrame, chunks: int, before: int, after: int) -> list[_Cut]:
+    """The same cuts as ``_cuts_in_one_task``. Three positions per chunk are collected."""
+    numbered = with_line_numbers(sample.distinct(), [F.col(_POSITION)], "line")
+    size = numbered.count()
+    step = max(before, after, 1, math.ceil(size / chunks))
+    index = F.col("line") - 1
+    is_wanted = (index % step).isin(0, -before % step, (after - 1) % step) | (index == size - 1)
+    found = dict(numbered.where(is_wanted).select(index, F.to_json(_POSITION, _EXACT_TIMES)).collect())
+    starts = range(step, min(size, chunks * step), step)
+    return [_Cut(found[at], found[at - before], found[min(at + after - 1, size - 1)]) for at in starts]
+
+
+def _cuts_in_one_task(sample: DataFrame, chunks: int, before: int, after: int) -> list[_Cut]:
+    """Cuts stay ``reach`` sampled rows apart, so that context never stretches beyond the adjacent chunk."""
+    reach = max(before, after, 1)
+    sample = sample.agg(F.sort_array(F.collect_set(_POSITION)).alias("sample"))
     sample = sample.withColumn("step", F.expr(f"greatest({reach}, int(ceil(size(sample) / {chunks})))"))
     starts = F.expr(f"filter(transform(sequence(1, {chunks - 1}), n -> n * step), n -> n < size(sample))")
 

@@ -12,11 +12,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fxmill.operators.lookup import join_summary
 from fxmill.operators.routes import routes_to
-from fxmill.workspace import checkpoint_counted, checkpoint_measured, materialize, materialize_measured
+from fxmill.workspace import checkpoint_counted, checkpoint_measured, discard, materialize, materialize_measured
 
 MAX_LINKS_PER_TASK = 2_000_000
 _TOLERANCE = 1e-13
+# Exact arithmetic needs at most one pass per node. Far beyond that, only rounding errors are left.
+_PASSES_PER_NODE = 10
 
 
 def fit_values(links: DataFrame, group: str, root: str, max_links_per_task: int = MAX_LINKS_PER_TASK) -> DataFrame:
@@ -59,7 +62,9 @@ def _solve_in_memory(links: pa.Table, group: str, root: str) -> pa.Table:
     residual = per_free_node(log_rate - solution[source] + solution[target])
     direction = residual / degree
     error = residual @ direction
-    while error > _TOLERANCE**2:
+    for _ in range(_PASSES_PER_NODE * len(names)):
+        if error <= _TOLERANCE**2:
+            break
         product = per_free_node(direction[source] - direction[target])
         step = error / (direction @ product)
         solution += step * direction
@@ -85,7 +90,7 @@ def _solve_by_joins(links: DataFrame, group: str, root: str) -> DataFrame:
     node = [group, "node"]
 
     def summed_over_neighbours(nodes: DataFrame, term: str) -> DataFrame:
-        neighbours = steps.withColumnRenamed("target", "node").join(nodes, node)
+        neighbours = join_summary(steps.withColumnRenamed("target", "node"), nodes, node, spread_by="source")
         return neighbours.groupBy(group, F.col("source").alias("node")).agg(
             F.sum(F.expr(term)).alias("neighbour_sum"), F.count("*").alias("neighbours")
         )
@@ -97,8 +102,10 @@ def _solve_by_joins(links: DataFrame, group: str, root: str) -> DataFrame:
     )
     remaining_error = F.expr("coalesce(sum(residual * residual / links), 0)")
     state, error = checkpoint_measured(state, remaining_error)
-    momentum = 0.0
-    while error > _TOLERANCE**2:
+    momentum, last_copy = 0.0, None
+    for _ in range(_PASSES_PER_NODE * state.count()):
+        if error <= _TOLERANCE**2:
+            break
         state = state.withColumn("direction", F.expr("residual / links") + F.col("direction") * momentum)
         state = state.join(summed_over_neighbours(state, "direction").drop("neighbours"), node, "left")
         state = state.withColumn("product", F.expr("links * direction - coalesce(neighbour_sum, 0)"))
@@ -109,5 +116,7 @@ def _solve_by_joins(links: DataFrame, group: str, root: str) -> DataFrame:
         state = state.withColumn("residual", F.col("residual") - F.col("product") * step)
         # A checkpoint would keep Spark's size estimate, which the self-join squares in every pass.
         state, error = materialize_measured(state.drop("product"), remaining_error)
-        momentum = error / previous_error
+        if last_copy is not None:
+            discard(last_copy)
+        momentum, last_copy = error / previous_error, state
     return state.selectExpr(*node, "links", "exp(solution) AS value")

@@ -21,16 +21,24 @@ def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
     return F.broadcast(rows) if may_broadcast(rows, count) else rows
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
-    """Inner join with a ``summary`` that has one row per key.
+def join_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Inner or left join with a ``summary`` that has one row per key.
 
     A small summary is broadcast. A large one is joined on the key and a salt taken from ``spread_by``.
     Besides dividing a busy key, the salt keeps later steps from reusing the join's partitioning, which
     leaves adaptive execution free to split skewed partitions further.
     """
-    summary, count = checkpoint_counted(summary)
+    return join_counted(rows, *checkpoint_counted(summary), keys, spread_by, how)
+
+
+def join_counted(
+    rows: DataFrame, summary: DataFrame, count: int, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """``join_summary`` for a summary that is already stored and known to have at most ``count`` rows."""
     if may_broadcast(summary, count):
-        return rows.join(F.broadcast(summary), list(keys))
+        return rows.join(F.broadcast(summary), list(keys), how)
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
     copies = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies.hint("merge"), [*keys, "_salt"]).drop("_salt")
+    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -6,6 +6,7 @@ compared with all others, and the search is widened until it gets close enough t
 Comparisons are matrix products of blocks of bounded size, and only the best of each block leave a task.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -20,10 +21,11 @@ from fxmill.operators.vectors import as_matrix, by_distance, count_by, fit_centr
 from fxmill.workspace import materialize
 
 CELL_ROWS = 2000
-MAX_CELLS = 4096
 _TRAINING_ROWS_PER_CELL = 100
 _CALIBRATION_QUERIES = 500
 
+_logger = logging.getLogger(__name__)
+
 
 class _Placed(NamedTuple):
     """Vectors with a ``cell``, and how many of them each cell has."""
@@ -46,6 +48,7 @@ def nearest_neighbours(
         queries = members = _Placed(rows.withColumn("cell", F.lit(0)), np.array([total]))
     else:
         queries, members = _place_in_cells(rows, total, count, shortfall, cell_rows)
+    _logger.info("Comparing each of %d vectors with %d candidates.", total, queries.sizes @ members.sizes // max(total, 1))
 
     tiles = _tiled(queries, "query_block", members, "member_block", cell_rows).cogroup(
         _tiled(members, "member_block", queries, "query_block", cell_rows)
@@ -62,7 +65,7 @@ def _place_in_cells(
     rows: DataFrame, total: int, count: int, shortfall: float, cell_rows: int
 ) -> tuple[_Placed, _Placed]:
     """Each vector in every cell that it searches, and in the one cell where others find it."""
-    cells = min(math.ceil(total / cell_rows), MAX_CELLS)
+    cells = math.ceil(total / cell_rows)
     training = rows.sample(min(1.0, cells * _TRAINING_ROWS_PER_CELL / total), seed=1)
     centres = fit_centres(training, cells, max_passes=8)
     members = materialize(with_nearest_centre(rows, "cell", centres))

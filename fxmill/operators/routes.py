@@ -10,8 +10,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fxmill.functions.literals import int_array
 from fxmill.operators.latest import keep_first, keep_last
-from fxmill.operators.lookup import broadcast_if_small
+from fxmill.operators.lookup import broadcast_if_small, join_counted, join_summary
 from fxmill.workspace import checkpoint, checkpoint_counted, checkpoint_measured
 
 _LEVELS_PER_UNION = 32
@@ -30,7 +31,7 @@ def routes_to(steps: DataFrame, root: str, group: Sequence[str] = ()) -> DataFra
     frontier, count = checkpoint_counted(roots.selectExpr("*", "0 AS hops", "string(NULL) AS next_node", "1D AS value"))
     levels, previous, previous_count = [frontier], frontier.limit(0), 0
     while count:
-        offers = steps.withColumnRenamed("target", "node").join(broadcast_if_small(frontier, count), node)
+        offers = join_counted(steps.withColumnRenamed("target", "node"), frontier, count, node, spread_by="source")
         offers = offers.selectExpr(
             *group, "source AS node", "hops + 1 AS hops", "node AS next_node", "rate * value AS value"
         )
@@ -58,8 +59,10 @@ def gaining_loops(steps: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     paths, improved = checkpoint_counted(
         starts.selectExpr("*", "array(node) AS path", "array(0D) AS gains", "true AS is_new")
     )
+    # A group in which no path improved is settled, and later passes leave it where it is.
+    network, settled = F.xxhash64(F.lit(0), *group), []
     while improved:
-        extended = broadcast_if_small(paths.where("is_new"), improved).join(moves, node)
+        extended = join_counted(moves, paths.where("is_new"), improved, node, spread_by="target")
         offers = extended.where("NOT array_contains(path, target)").selectExpr(
             *group,
             "target AS node",
@@ -70,9 +73,16 @@ def gaining_loops(steps: DataFrame, group: Sequence[str] = ()) -> DataFrame:
         candidates = paths.withColumn("is_new", F.lit(False)).unionByName(offers)
         merit = F.element_at("gains", -1) - F.when(F.col("is_new"), _MIN_GAIN).otherwise(0)
         best = keep_last(candidates.withColumn("merit", merit), node, ["merit", "path"], ["path", "gains", "is_new"])
-        paths, improved = checkpoint_measured(best, F.count_if("is_new"))
+        progress = F.struct(F.count_if("is_new"), F.collect_set(F.when(F.col("is_new"), network)))
+        paths, (improved, unsettled) = checkpoint_measured(best, progress)
+        is_unsettled = F.array_contains(int_array(unsettled), network)
+        settled.append(paths.where(~is_unsettled))
+        paths = paths.where(is_unsettled)
+        if len(settled) > _LEVELS_PER_UNION:
+            settled = [checkpoint(reduce(DataFrame.unionByName, settled))]
 
-    closing = paths.join(moves, node).withColumn("start", F.expr("int(array_position(path, target))"))
+    closing = join_summary(moves, reduce(DataFrame.unionByName, settled, paths), node, spread_by="target")
+    closing = closing.withColumn("start", F.expr("int(array_position(path, target))"))
     loops = closing.where("start > 0").selectExpr(
         *group,
         "slice(path, start, size(path)) AS loop",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fxmill.functions.prices import step_change
 from fxmill.operators.chunks import CHUNK, OWNED, ChunkedSeries
+from fxmill.operators.lookup import broadcast_if_small
 
 
 def with_neighbours(
@@ -109,8 +110,8 @@ def _with_running(
         F.struct(*keys).alias("_to_series"),
         F.struct(*[aggregate(name).over(so_far).alias(name) for name in values]).alias("_carried"),
     )
-    # At most one row per chunk, and chunks are limited in number.
+    # At most one row per chunk.
     receives = (F.col(CHUNK) == F.col("_to_chunk")) & (F.struct(*keys) == F.col("_to_series"))
-    result = result.join(F.broadcast(handed_on), receives, "left")
+    result = result.join(broadcast_if_small(handed_on, series.chunk_count), receives, "left")
     result = result.withColumns({name: combine(F.col(name), F.col(f"_carried.{name}")) for name in values})
     return result.drop(CHUNK, OWNED, *handed_on.columns)

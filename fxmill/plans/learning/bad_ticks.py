@@ -9,18 +9,32 @@ from fxmill.functions.prices import finite_or_null
 from fxmill.functions.times import day_of
 from fxmill.operators.latest import keep_last
 from fxmill.operators.linear_model import INTERCEPT, LinearModel, fit_logistic
+from fxmill.operators.lookup import join_summary
 from fxmill.plans.quality.prices import with_neighbour_bids
 from fxmill.sources.tables import read_table
+from fxmill.sources.ticks import distinct_ticks
 from fxmill.workspace import materialize, new_folder
 
 DEFAULT_CUTOFF = date(2024, 5, 1)
-FEATURES = ("off_median", "spike", "off_ask", "unrest")
+FEATURES = ("off_median", "off_day", "spike", "off_ask", "unrest")
 # Log gaps between prices are told apart only within this range.
 SMALLEST_GAP, LARGEST_GAP = 0.005, 0.5
+MEDIAN_BAND = 0.001
 # For when the verdicts so far are all alike: even odds about five percent off the local median.
 UNTRAINED = LinearModel({"off_median": 2.0, INTERCEPT: 6.0})
 
 
+def daily_medians(ticks: DataFrame) -> DataFrame:
+    """``pair, day, day_median``. A burst of wrong prices fills a tick's neighbours, but not its whole day.
+
+    Bids are counted in narrow bands, which bounds a day's rows and gives the same median on every run.
+    """
+    band = F.round(F.log("bid") / MEDIAN_BAND).alias("band")
+    bands = distinct_ticks(ticks).groupBy("pair", day_of("quoted_at").alias("day"), band).count()
+    median = F.percentile("band", 0.5, F.col("count"))
+    return bands.groupBy("pair", "day").agg(F.exp(median * MEDIAN_BAND).alias("day_median"))
+
+
 def tick_features(ticks: DataFrame) -> DataFrame:
     """How far each usable tick is from its surroundings. Nothing here depends on reviews."""
 
@@ -32,10 +46,12 @@ def tick_features(ticks: DataFrame) -> DataFrame:
 
     previous, following = F.col("before")[0], F.col("after")[0]
     back, ahead = gap_to(previous), gap_to(following)
-    return with_neighbour_bids(ticks, "ask").select(
+    dated = with_neighbour_bids(ticks, "ask").withColumn("day", day_of("quoted_at"))
+    return join_summary(dated, daily_medians(ticks), ["pair", "day"], spread_by="tick_id").select(
         "tick_id",
         "pair",
-        day_of("quoted_at").alias("day"),
+        "day",
+        size_of(gap_to(F.col("day_median"))).alias("off_day"),
         size_of(gap_to(F.col("local_median"))).alias("off_median"),
         size_of(F.when(back * ahead > 0, F.least(F.abs(back), F.abs(ahead)))).alias("spike"),
         size_of(gap_to(finite_or_null("ask"))).alias("off_ask"),

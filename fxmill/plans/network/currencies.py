@@ -12,6 +12,8 @@ from fxmill.sources.tables import read_table
 from fxmill.sources.ticks import TICK_ORDER, closing_ticks, daily_closes, usable_ticks
 from fxmill.workspace import materialize
 
+LOOP_GUARANTEE = "every gaining loop of the day shares a conversion with a listed one"
+
 
 def as_links(quotes: DataFrame) -> DataFrame:
     """Replace ``pair`` by its ``source`` and ``target`` currency, for pairs that link two different ones."""
@@ -72,6 +74,7 @@ def arbitrage(ticks: DataFrame) -> DataFrame:
         "array_join(array_append(loop, loop[0]), ' > ') AS route",
         "size(loop) AS conversions",
         "(factor - 1) * 100 AS gain_pct",
+        f"'{LOOP_GUARANTEE}' AS guarantee",
     )
 
 

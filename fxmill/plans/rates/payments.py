@@ -8,6 +8,7 @@ from fxmill.functions.pairs import HOME_CURRENCY
 from fxmill.functions.times import hours, month_of, months_from
 from fxmill.operators.asof import MATCH, asof_join
 from fxmill.operators.latest import keep_last
+from fxmill.operators.lookup import join_summary
 from fxmill.sources.tables import read_table
 from fxmill.sources.ticks import TICK_ORDER, home_ticks
 from fxmill.workspace import materialize
@@ -66,7 +67,7 @@ def revalued(payments: DataFrame, ticks: DataFrame) -> DataFrame:
     previous = F.lag("rate").over(Window.partitionBy("currency").orderBy("month"))
     rates = _every_month(closing, ["currency"], last_month).withColumn("opening_rate", previous)
 
-    return balances.join(rates, ["currency", "month"], "left").selectExpr(
+    return join_summary(balances, rates, ["currency", "month"], spread_by="account_id", how="left").selectExpr(
         *holding,
         "month",
         "balance",

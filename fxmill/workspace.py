@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from fxmill.sources.filesystem import Folder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _made_in_scope: ContextVar[list[Folder] | None] = ContextVar("made_in_scope", default=None)
+_copies: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -49,7 +51,14 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     if (made := _made_in_scope.get()) is not None:
         made.append(Folder(spark, folder))
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    copy = spark.read.schema(rows.schema).parquet(folder)
+    _copies[copy] = Folder(spark, folder)
+    return copy
+
+
+def discard(copy: DataFrame) -> None:
+    """Remove a result of ``materialize`` that nothing will read again."""
+    _copies.pop(copy).remove()
 
 
 def materialize_measured(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:

@@ -84,7 +84,7 @@ def test_days_too_large_for_a_task_get_the_same_values(spark):
     ticks = ticks_of(spark, [("-".join(link), close, close) for link, close in closes.items()], days=2)
     ticks = ticks.where("day(quoted_at) = 1 OR pair = 'C0-BRL'")
     expected = [*least_squares_values(closes), ("C0", 1, closes["C0", "BRL"])]
-    assert_same_rows(consistent_values(ticks, max_links_per_task=3).drop("day"), expected)
+    assert_same_rows(consistent_values(ticks, max_links_per_task=3).drop("day", "guarantee"), expected)
 
 
 def test_reported_loops_gain_and_leave_no_arbitrage_behind(spark, data_dir):
@@ -122,4 +122,4 @@ def test_a_long_loop_is_found_only_if_it_beats_the_spreads(spark, closing_bid, g
     ring = [f"C{number:02d}" for number in range(12)]
     quotes = [(f"{base}-{quote}", 1.0, 1.01) for base, quote in pairwise(ring)] + [("C11-C00", closing_bid, 1.03)]
     expected = [(" > ".join([*ring, "C00"]), 12, gain) for gain in gains]
-    assert_same_rows(arbitrage(ticks_of(spark, quotes)).drop("day"), expected)
+    assert_same_rows(arbitrage(ticks_of(spark, quotes)).drop("day", "guarantee"), expected)
