@@ -61,7 +61,9 @@ def _run(options: argparse.Namespace) -> int:
 
 def _daily(options: argparse.Namespace) -> int:
     spark = start_session(options.cores)
-    job = DailyRun(spark, options.landing, options.output, retry_delay_seconds=options.retry_delay)
+    job = DailyRun(
+        spark, options.landing, options.output, namespace=options.namespace, retry_delay_seconds=options.retry_delay
+    )
     if options.data:
         responses = read_table(spark, options.data, "api_responses")
     else:
@@ -96,5 +98,6 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--lookback", type=int, default=DEFAULT_LOOKBACK, help="daily quotes to request per pair")
     daily.add_argument("--landing", required=True, help="the folder for the landed JSON files")
     daily.add_argument("--output", required=True, help="the folder for the raw table, the models and the reports")
+    daily.add_argument("--namespace", help="the catalog namespace in which SQL readers find the tables")
     daily.add_argument("--retry-delay", type=float, default=300, help="seconds before a broken step is retried")
     return parser

@@ -1,90 +1,83 @@
-"""Whole JSON documents: response bodies and landed files."""
+"""Whole JSON documents: response bodies and landed files.
 
-from collections.abc import Callable, Mapping
+They are taken apart in Arrow batches by Python's JSON scanner. Spark's own parser turns a document into one value
+of at most 128 MiB and respells its numbers, whereas a load must keep every element of every file as it is.
+"""
 
+import json
+import re
+from collections.abc import Mapping
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_END_MARK = "end of document 5f0c9a7e"
 # JSON values that count as "no value" for a currency code, as Spark writes them.
 _FALSY = ("null", '""', "0", "0.0", "-0.0", "false", "[]", "{}")
-# A VARIANT writes 17.0 back as 17, which would turn a junk timestamp into a valid one. With an exponent
-# it keeps its value and stays a fraction.
-_WHOLE_FRACTION_TIMESTAMP = r'("timestamp"\s*:\s*[0-9]+\.0+)(?![0-9eE])'
+_BLANK = re.compile(r"[ \t\n\r]*")
+_TRAILING_ZEROS = re.compile(r"(\.\d+?)0+$")
 
 
-def decode_utf8(content: str) -> Column:
-    """Bytes as text, with U+FFFD in place of invalid sequences."""
-    return F.make_valid_utf8(F.col(content).cast("string"))
+class _Number(str):
+    """A number as it was written."""
 
 
 def content_hash(content: str) -> Column:
     return F.sha2(content, 256)
 
 
-def parse_document(text: Column) -> Column:
-    """The text as a VARIANT, or null unless all of it is one JSON value.
+def file_elements(content: str) -> Column:
+    """The texts of a file's records: an array's elements, or any other JSON value by itself; null if malformed.
 
-    Spark's parser stops after the first value and would accept ``[1] and more``. Here the text is
-    parsed as the first element of an array whose second element must be the end mark.
+    A JSON null is a null. Bytes that are not UTF-8 read as U+FFFD.
     """
-    text = F.regexp_replace(text, _WHOLE_FRACTION_TIMESTAMP, "$1e0")
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    return _once(
-        wrapped,
-        lambda array: F.when(
-            F.try_variant_get(array, "$[1]", "string") == _END_MARK,
-            F.try_variant_get(array, "$[0]", "variant"),
-        ),
-    )
 
+    @F.arrow_udf("ARRAY<STRING>")
+    def split(files: pa.Array) -> pa.Array:
+        return pa.array([_element_texts(_decoded(file)) for file in files], pa.list_(pa.string()))
 
-def array_elements(text: Column) -> Column:
-    """The elements of a JSON array; null for any other text."""
-    return parse_document(text).try_cast("array<variant>")
+    return split(F.col(content).cast("binary"))
 
 
-def file_elements(text: Column) -> Column:
-    """The records in a file: an array's elements, or any other JSON value by itself; null if malformed."""
-    return _once(
-        parse_document(text),
-        lambda document: F.when(
-            document.isNotNull(), F.coalesce(document.try_cast("array<variant>"), F.array(document))
-        ),
-    )
+def array_length(content: str, objects_only: bool = False) -> Column:
+    """The length of a JSON array; null for any other text, or with ``objects_only`` if it holds anything else."""
 
+    def length(text: str) -> int | None:
+        document = _parsed(text)
+        is_array = isinstance(document, list) and (not objects_only or all(isinstance(item, dict) for item in document))
+        return len(document) if is_array else None
 
-def element_text(element: Column) -> Column:
-    """An element as JSON text, null for a JSON null."""
-    return F.when(~F.is_variant_null(element), F.to_json(element))
+    @F.arrow_udf("BIGINT")
+    def measure(texts: pa.Array) -> pa.Array:
+        return pa.array([length(_decoded(text)) for text in texts], pa.int64())
 
+    return measure(F.col(content).cast("binary"))
 
-def quote_objects(text: Column) -> Column:
-    """A JSON array of objects as an array of maps; null for any other text."""
-    return _once(
-        parse_document(text).try_cast("array<map<string,variant>>"),
-        lambda objects: F.when(F.forall(objects, lambda quote: quote.isNotNull()), objects),
-    )
 
+def with_defaults(content: str, defaults: Mapping[str, Column]) -> Column:
+    """A JSON array of objects, with each key of ``defaults`` set in every object where its value is falsy.
 
-def is_falsy(value: Column) -> Column:
-    """True for a missing value, null, ``""``, zero, false, ``[]`` and ``{}``, but not ``" "`` or ``"0"``."""
-    return F.coalesce(F.to_json(value).isin(*_FALSY), F.lit(True))
+    Keys are sorted, and layout and a fraction's trailing zeros go, so equal documents have equal bytes.
+    """
+    keys = list(defaults)
 
+    def filled(text: str, values: list[str]) -> bytes:
+        quotes = _parsed(text)
+        for quote in quotes:
+            quote.update({key: value for key, value in zip(keys, values) if _is_empty(quote.get(key))})
+        # Half a surrogate pair cannot be UTF-8, and becomes the JSON escape that it came as.
+        return _canonical(quotes).encode("utf-8", "backslashreplace")
 
-def with_defaults(quote: Column, defaults: Mapping[str, Column]) -> Column:
-    """The map with each key of ``defaults`` set if its value is falsy; all other entries stay."""
-    keys, values = map(F.lit, defaults), (value.cast("variant") for value in defaults.values())
-    return F.map_zip_with(
-        quote,
-        F.map_from_arrays(F.array(*keys), F.array(*values)),
-        lambda _, given, default: F.when(default.isNotNull() & is_falsy(given), default).otherwise(given),
-    )
+    @F.arrow_udf("BINARY")
+    def fill(texts: pa.Array, values: pa.Array) -> pa.Array:
+        return pa.array([filled(_decoded(text), own) for text, own in zip(texts, values.to_pylist())], pa.binary())
 
+    return fill(F.col(content).cast("binary"), F.array(*defaults.values()))
 
-def canonical_text(objects: Column) -> Column:
-    """An array of maps as JSON with sorted keys and no layout, so equal documents have equal bytes."""
-    return F.to_json(F.to_variant_object(objects))
+
+def is_falsy(value: Column) -> Column:
+    """True for a missing VARIANT, null, ``""``, zero, false, ``[]`` and ``{}``, but not ``" "`` or ``"0"``."""
+    return F.coalesce(F.to_json(value).isin(*_FALSY), F.lit(True))
 
 
 def json_type(value: Column) -> Column:
@@ -95,6 +88,58 @@ def json_type(value: Column) -> Column:
     return F.coalesce(F.try_element_at(lookup, spark_type), F.lit("number"))
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with a costly ``value`` evaluated a single time."""
-    return F.get(F.transform(F.array(value), use), 0)
+def _decoded(content: pa.Scalar) -> str:
+    return str(content.as_buffer(), "utf-8", "replace") if content.is_valid else ""
+
+
+def _decoder() -> json.JSONDecoder:
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is not JSON.")
+
+    return json.JSONDecoder(parse_float=_Number, parse_int=_Number, parse_constant=refuse)
+
+
+def _parsed(text: str) -> object:
+    """The document, or None if it is not JSON."""
+    try:
+        return _decoder().decode(text)
+    except (ValueError, RecursionError):
+        return None
+
+
+def _element_texts(text: str) -> list[str | None] | None:
+    """Only one element at a time is held in parsed form."""
+    decoder, text = _decoder(), text.strip(" \t\n\r")
+    is_array = text.startswith("[") and text.endswith("]")
+    at, end = (_BLANK.match(text, 1).end(), len(text) - 1) if is_array else (0, len(text))
+    if is_array and at == end:
+        return []
+    elements = []
+    while True:
+        try:
+            value, stop = decoder.raw_decode(text, at)
+        except (ValueError, RecursionError):
+            return None
+        elements.append(None if value is None else text[at:stop])
+        at = _BLANK.match(text, stop).end()
+        if at == end:
+            return elements
+        if not is_array or not text.startswith(",", at):
+            return None
+        at = _BLANK.match(text, at + 1).end()
+
+
+def _is_empty(value: object) -> bool:
+    return not re.split("[eE]", value)[0].strip("-0.") if isinstance(value, _Number) else not value
+
+
+def _canonical(value: object) -> str:
+    if isinstance(value, _Number):
+        return _TRAILING_ZEROS.sub(r"\1", value)
+    if isinstance(value, str):
+        return json.encoder.encode_basestring(value)
+    if isinstance(value, list):
+        return f"[{','.join(map(_canonical, value))}]"
+    if isinstance(value, dict):
+        return f"{{{','.join(f'{_canonical(key)}:{_canonical(value[key])}' for key in sorted(value))}}}"
+    return json.dumps(value)

@@ -15,6 +15,8 @@ from fxmill.functions.times import EPOCH_SQL
 
 _DECIMAL = r"^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *\z"
 _SECONDS = r"^[0-9]{1,10}\z"
+# Spark's parser drops the sign of the integer -0, which is no timestamp.
+_MINUS_ZERO = r'"timestamp"\s*:\s*-0'
 _STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 _TYPING = {
@@ -23,7 +25,10 @@ _TYPING = {
         f"CASE WHEN {value} RLIKE r'{_DECIMAL}' AND abs(try_cast({value} AS DOUBLE)) < double('inf') "
         f"THEN try_cast({value} AS DOUBLE) END"
     ),
-    "seconds": lambda value: f"CASE WHEN {value} RLIKE r'{_SECONDS}' THEN try_cast({value} AS BIGINT) END",
+    "seconds": lambda value: (
+        f"CASE WHEN {value} = '0' AND raw_data RLIKE r'{_MINUS_ZERO}' THEN NULL "
+        f"WHEN {value} RLIKE r'{_SECONDS}' THEN try_cast({value} AS BIGINT) END"
+    ),
     "time": lambda value: f"{EPOCH_SQL} + ({_TYPING['seconds'](value)}) * INTERVAL 1 SECOND",
 }
 

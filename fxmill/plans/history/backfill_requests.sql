@@ -1,22 +1,15 @@
 -- uses: typed_quotes
-WITH latest_load AS (
-  SELECT max(inserted_at)::DATE AS today FROM raw_quotes
-), quoted AS (
-  SELECT DISTINCT code || '-' || codein AS pair, quoted_at::DATE AS day
-  FROM typed_quotes
-  WHERE bid > 0 AND quoted_at IS NOT NULL AND len(string_split(code || '-' || codein, '-')) = 2
-    AND code || '-' || codein IN (SELECT pair FROM currency_pairs)
+WITH days AS (
+  SELECT today, unnest(range(first_load::TIMESTAMP, today::TIMESTAMP, INTERVAL 1 DAY))::DATE AS day
+  FROM (SELECT min(inserted_at)::DATE AS first_load, max(inserted_at)::DATE AS today FROM raw_quotes)
 ), missing AS (
-  SELECT e.pair, today, e.day, earlier.day AS last_quoted
-  FROM (
-    SELECT pair, today, today - back::INTEGER AS day
-    FROM (SELECT DISTINCT pair FROM quoted), latest_load, range(1, 361) AS days(back)
-  ) e ASOF JOIN quoted earlier ON earlier.pair = e.pair AND e.day >= earlier.day
-  WHERE e.day > earlier.day
-), gaps AS (
-  SELECT pair, today, min(day) AS start, count(*) FILTER (isodow(day) <= 5) AS weekdays
-  FROM missing GROUP BY pair, today, last_quoted HAVING weekdays > 0
+  SELECT pair, day, (today - day + 1)::INTEGER AS reach
+  FROM (SELECT DISTINCT pair FROM currency_pairs WHERE len(string_split(pair, '-')) = 2) listed, days
+  WHERE isodow(day) <= 5
+    AND NOT EXISTS (FROM typed_quotes WHERE bid > 0 AND code || '-' || codein = pair AND quoted_at::DATE = day)
+    AND NOT EXISTS (FROM market_holidays WHERE holiday = day AND currency = split_part(pair, '-', 1))
+    AND NOT EXISTS (FROM market_holidays WHERE holiday = day AND currency = split_part(pair, '-', 2))
 )
-SELECT pair, count(*) AS gaps, sum(weekdays)::BIGINT AS missing_weekdays, min(start) AS missing_since,
-  (today - missing_since + 1)::INTEGER AS lookback, '/json/daily/' || pair || '/' || lookback AS request_path
-FROM gaps GROUP BY pair, today
+SELECT pair, count(*) AS missing_days, min(day) AS missing_since, count(*) FILTER (reach > 360) AS unreachable_days,
+  max(reach) FILTER (reach <= 360) AS lookback, '/json/daily/' || pair || '/' || lookback AS request_path
+FROM missing GROUP BY pair

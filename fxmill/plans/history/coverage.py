@@ -1,13 +1,21 @@
 """Whether quotes keep coming: stalled pairs and holes in their history."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fxmill.functions.pairs import is_well_formed, pair_of, request_path_of
+from fxmill.functions.pairs import base_of, is_well_formed, pair_of, quote_of, request_path_of
 from fxmill.functions.times import day_of, weekdays_between
-from fxmill.sources.quotes import PAIR, PAIR_QUOTE, keyed_rows, with_fields
+from fxmill.operators.latest import keep_last
+from fxmill.plans.models.fact import FRAME_ROWS
+from fxmill.sources.published import PublishedTable
+from fxmill.sources.quotes import PAIR, PAIR_QUOTE, keyed_rows, priced_quotes, with_fields
 from fxmill.sources.tables import read_table
-from fxmill.workspace import materialize
+from fxmill.sources.ticks import closing_ticks
+from fxmill.workspace import materialize, new_folder
+
+MAX_LOOKBACK_DAYS = 360
 
 
 def freshness(raw: DataFrame, pairs: DataFrame, max_age_days: int = 4) -> DataFrame:
@@ -40,29 +48,63 @@ def quote_gaps(raw: DataFrame) -> DataFrame:
     return gaps.where("missing_weekdays > 0")
 
 
-def backfill_requests(raw: DataFrame, pairs: DataFrame, horizon_days: int = 360) -> DataFrame:
-    """For each listed pair that lacks weekdays, the one request that reaches back over all of them.
+def backfill_requests(
+    raw: DataFrame,
+    pairs: DataFrame,
+    holidays: DataFrame,
+    history_start: date | None = None,
+    max_lookback: int = MAX_LOOKBACK_DAYS,
+) -> DataFrame:
+    """For each listed pair that lacks trading days, the one request that reaches back over as many as it can.
 
-    Only the ``horizon_days`` up to the latest load count, and only from the pair's first quote on. The
-    latest load's own day is not expected yet. ``lookback`` is in days, so it is long enough whether or
-    not the pair rests at weekends.
+    A pair should have a quote on every weekday that is no holiday of either currency, from ``history_start``, by
+    default the day of the first load, up to the day before the latest load. The service looks back at most
+    ``max_lookback`` days; older holes count as ``unreachable_days``, and a pair with no others gets no request.
+    ``lookback`` is in days, so it is long enough whether or not the pair rests at weekends.
     """
-    today = raw.agg(day_of(F.max("inserted_at"))).scalar()
-    quoted = _quoted_days(raw).select(pair_of(*PAIR).alias("pair"), "day", today.alias("today")).where("day < today")
-    listed = quoted.join(pairs.where(is_well_formed("pair")), "pair", "left_semi")
-    following = F.lead("day").over(Window.partitionBy("pair").orderBy("day"))
-    start = F.greatest(F.date_add("day", 1), F.date_sub("today", horizon_days))
-    holes = listed.select("pair", "today", start.alias("start"), F.coalesce(following, "today").alias("end"))
-    holes = holes.withColumn("weekdays", weekdays_between("start", "end")).where("weekdays > 0")
-    needs = holes.groupBy("pair").agg(
-        F.count("*").alias("gaps"),
-        F.sum("weekdays").alias("missing_weekdays"),
-        F.min("start").alias("missing_since"),
-        F.max(F.datediff("today", "start") + 1).alias("lookback"),
+    first_load, today = raw.agg(day_of(F.min("inserted_at")), day_of(F.max("inserted_at"))).first()
+    start = F.lit(history_start or first_load).cast("date")
+    today = F.lit(today).cast("date")
+    days = F.when(start < today, F.sequence(start, F.date_sub(today, 1)))
+    listed = pairs.select("pair").where(is_well_formed("pair")).distinct()
+    expected = listed.select("pair", base_of("pair").alias("code"), quote_of("pair").alias("codein"), F.explode(days).alias("day"))
+    missing = expected.where(F.weekday("day") < 5).join(_quoted_days(raw), [*PAIR, "day"], "left_anti")
+    for side in PAIR:
+        missing = missing.join(holidays.selectExpr(f"currency AS {side}", "holiday AS day"), [side, "day"], "left_anti")
+
+    lookback = F.datediff(today, "day") + 1
+    needs = missing.groupBy("pair").agg(
+        F.count("*").alias("missing_days"),
+        F.min("day").alias("missing_since"),
+        F.count_if(lookback > max_lookback).alias("unreachable_days"),
+        F.max(F.when(lookback <= max_lookback, lookback)).alias("lookback"),
     )
     return needs.withColumn("request_path", request_path_of("pair", F.col("lookback")))
 
 
+def completed_history(raw: DataFrame, ticks: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each listed pair's last quote of every day or, on a day without one, its last tick.
+
+    ``origin`` says which: ``extract`` or ``feed``. A pair has one row a day, so its window is bounded by the calendar.
+    """
+    quotes = priced_quotes(raw).select(pair_of(*PAIR).alias("pair"), day_of("quoted_at").alias("day"), "quoted_at", "bid")
+    closes = closing_ticks(ticks, "tick_id", "quoted_at", "bid").withColumn("is_quote", F.lit(False))
+    offers = closes.unionByName(quotes.withColumn("is_quote", F.lit(True)), allowMissingColumns=True)
+    days = keep_last(offers, ["pair", "day"], ["is_quote", "quoted_at"])
+    listed = days.join(pairs.where(is_well_formed("pair")), "pair", "left_semi")
+    by_day = Window.partitionBy("pair").orderBy("day")
+    return listed.select(
+        "pair",
+        "day",
+        F.when(F.col("is_quote"), "extract").otherwise("feed").alias("origin"),
+        "tick_id",
+        "quoted_at",
+        "bid",
+        F.lag("bid").over(by_day).alias("prev_bid"),
+        F.avg("bid").over(by_day.rowsBetween(1 - FRAME_ROWS, 0)).alias("bid_ma7"),
+    )
+
+
 def _quoted_days(raw: DataFrame) -> DataFrame:
     priced = keyed_rows(raw, PAIR_QUOTE, "bid").where("bid > 0")
     return priced.select(*PAIR, day_of("quoted_at").alias("day")).distinct()
@@ -78,6 +120,13 @@ def missing_quote_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return quote_gaps(read_table(spark, data_dir, "raw_quotes"))
 
 
-def plan_backfill_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def plan_backfill_requests(spark: SparkSession, data_dir: str, history_start: date | None = None) -> DataFrame:
     """Work out how far back each configured pair must be requested to fill the holes in its history."""
-    return backfill_requests(read_table(spark, data_dir, "raw_quotes"), read_table(spark, data_dir, "currency_pairs"))
+    tables = (read_table(spark, data_dir, name) for name in ("raw_quotes", "currency_pairs", "market_holidays"))
+    return backfill_requests(*tables, history_start)
+
+
+def backfill_history_from_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write each listed pair's daily history, with the feed standing in on days that no extract delivered."""
+    tables = (read_table(spark, data_dir, name) for name in ("raw_quotes", "quote_ticks", "currency_pairs"))
+    return PublishedTable(spark, output_dir or new_folder(spark, "history")).replace(completed_history(*tables))

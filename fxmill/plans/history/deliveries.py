@@ -8,9 +8,9 @@ from fxmill.functions.times import midnight_of, month_of
 from fxmill.operators.latest import keep_last
 from fxmill.operators.runs import find_runs
 from fxmill.operators.windows import with_neighbours, with_ordinal
+from fxmill.sources.published import PublishedTable
 from fxmill.sources.quotes import CURRENCY_QUOTE, LOAD_ORDER, PAIR, PAIR_QUOTE, keyed_rows, with_fields
 from fxmill.sources.tables import read_table
-from fxmill.sources.versioned import VersionedTable
 from fxmill.workspace import new_folder
 
 
@@ -91,13 +91,13 @@ def load_overlap(raw: DataFrame) -> DataFrame:
 
 def compact_raw_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the raw table without superseded deliveries. Until that is done, readers see the old one."""
-    table = VersionedTable(spark, output_dir or new_folder(spark, "compacted"))
+    table = PublishedTable(spark, output_dir or new_folder(spark, "compacted"))
     return table.replace(compacted(read_table(spark, data_dir, "raw_quotes")))
 
 
 def quote_revision_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the versions of every quote as a table."""
-    table = VersionedTable(spark, output_dir or new_folder(spark, "revisions"))
+    table = PublishedTable(spark, output_dir or new_folder(spark, "revisions"))
     return table.replace(revisions(read_table(spark, data_dir, "raw_quotes")))
 
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fxmill.functions.times import day_of
-from fxmill.plans.ingest.extract import files_to_land
+from fxmill.plans.ingest.extract import as_files, latest_responses
 from fxmill.plans.ingest.load import write_folder_rows
+from fxmill.plans.ingest.responses import of_passing_attempts
 from fxmill.sources import landing
 from fxmill.sources.raw_table import PendingLoad, RawTable
 from fxmill.sources.tables import read_table
@@ -24,8 +25,8 @@ class Backlog:
     def __init__(self, responses: DataFrame, output_dir: str):
         self._spark = responses.sparkSession
         self._landing_dir = f"{output_dir}/landing"
-        dated = responses.withColumn("run_day", day_of("requested_at"))
-        self._files = materialize(files_to_land(dated, per=["run_day"]))
+        dated = of_passing_attempts(responses).withColumn("run_day", day_of("requested_at"))
+        self._files = materialize(as_files(latest_responses(dated, per=["run_day"]), "run_day", "pair", "response_id"))
         self.raw = RawTable(self._spark, f"{output_dir}/raw")
 
     def open_days(self) -> list[date]:

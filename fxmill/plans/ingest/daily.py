@@ -7,17 +7,21 @@ from datetime import UTC, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fxmill.plans.ingest.extract import land
+from fxmill.functions.times import day_of
+from fxmill.plans.ingest.extract import land, land_passing
 from fxmill.plans.ingest.load import load_folder
-from fxmill.plans.models.fact import METRIC_COLUMNS, deduplicated_fact, rate_fact
-from fxmill.plans.models.staging import stage
+from fxmill.plans.ingest.responses import of_passing_attempts
+from fxmill.plans.models.fact import METRIC_COLUMNS
+from fxmill.plans.models.warehouse import Warehouse, namespace_for
 from fxmill.plans.quality.suite import check_models
 from fxmill.sources.landing import require_folder
-from fxmill.sources.raw_table import RawTable
+from fxmill.sources.published import PublishedTable
 from fxmill.sources.tables import read_table
-from fxmill.sources.versioned import VersionedTable
-from fxmill.workspace import discarding_intermediates, new_folder
+from fxmill.workspace import discarding_intermediates, materialize, new_folder
+
+_STANDING = "run_day DATE, currency_code STRING, quotes BIGINT, quoted_at TIMESTAMP_NTZ, bid DOUBLE, bid_ma7 DOUBLE"
 
 _logger = logging.getLogger(__name__)
 
@@ -31,11 +35,12 @@ class RunResult(NamedTuple):
 
 
 class DailyRun:
-    """The job and the tables that it keeps under ``output_dir``.
+    """The job and the warehouse that it keeps under ``output_dir`` and publishes in ``namespace``.
 
-    Every step can be repeated without harm. A step that breaks is tried once more, after
-    ``retry_delay_seconds``, and then ends the run. Failing data tests mark the run as failed but
-    withdraw nothing. With ``deduplicate`` off, the fact keeps one row per raw row.
+    A run stages only its own load and replaces only the months of the fact that this changes. Every step can be
+    repeated without harm. A step that breaks is tried once more, after ``retry_delay_seconds``, and then ends the
+    run. Failing data tests mark the run as failed but withdraw nothing. With ``deduplicate`` off, the fact keeps
+    one row per raw row.
     """
 
     def __init__(
@@ -44,35 +49,33 @@ class DailyRun:
         landing_dir: str,
         output_dir: str,
         *,
+        namespace: str | None = None,
         deduplicate: bool = True,
         retry_delay_seconds: float = 0,
     ):
         self._spark = spark
         self._landing_dir = require_folder(landing_dir)
-        self._build_fact = deduplicated_fact if deduplicate else rate_fact
+        self._deduplicate = deduplicate
         self._retry_delay_seconds = retry_delay_seconds
-        self.raw = RawTable(spark, f"{output_dir}/raw")
-        self.staging = VersionedTable(spark, f"{output_dir}/staging")
-        self.fact = VersionedTable(spark, f"{output_dir}/fact")
-        self.test_report = VersionedTable(spark, f"{output_dir}/test_report")
-        self.runs = VersionedTable(spark, f"{output_dir}/runs")
-
-    def run(self, responses: DataFrame) -> RunResult:
-        self._step("extract", lambda: land(responses, self._landing_dir))
+        self.warehouse = Warehouse(spark, namespace or namespace_for(output_dir), output_dir)
+        self.raw = self.warehouse.raw
+        self.test_report = PublishedTable(spark, f"{output_dir}/test_report")
+        self.runs = PublishedTable(spark, f"{output_dir}/runs")
+
+    def run(self, responses: DataFrame, *, are_passing: bool = False) -> RunResult:
+        """Run on a log of responses; ``are_passing`` says that failed attempts are already left out of it."""
+        self._step("extract", lambda: (land_passing if are_passing else land)(responses, self._landing_dir))
         self._step("load", lambda: load_folder(self._spark, self._landing_dir, self.raw))
-        self._step("transform", self._transform)
+        self._step("transform", lambda: self.warehouse.store_models(self._deduplicate))
         result = self._step("test", self._test)
         self._record("test", "passed" if result.passed else "failed")
         if not result.passed:
             _logger.warning("The daily run failed %d data tests; see its test report.", result.failed_tests)
         return result
 
-    def _transform(self) -> None:
-        staged = self.staging.replace(stage(self.raw.rows(), lineage=True))
-        self.fact.replace(self._build_fact(staged))
-
     def _test(self) -> RunResult:
-        report = self.test_report.replace(check_models(self.staging.read(), self.fact.read()))
+        report = self.test_report.replace(check_models(self.warehouse.model("staging"), self.warehouse.model("fact")))
+        self.warehouse.publish("test_report", self.test_report, report.columns)
         return RunResult(report.where("NOT passed").count())
 
     def _step[Result](self, name: str, action: Callable[[], Result]) -> Result:
@@ -94,10 +97,44 @@ class DailyRun:
         self.runs.append(self._spark.sql(entry, [str(ended_at), last_step, status]))
 
 
-def daily_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def daily_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, namespace: str | None = None
+) -> DataFrame:
     """Run the daily job on the logged responses, on top of the raw history, and return the fact."""
-    output_dir = output_dir or new_folder(spark, "daily")
-    job = DailyRun(spark, f"{output_dir}/landing", output_dir)
-    job.raw.adopt(read_table(spark, data_dir, "raw_quotes"))
+    job = _on_history(spark, data_dir, output_dir or new_folder(spark, "daily"), namespace)
     job.run(read_table(spark, data_dir, "api_responses"))
-    return job.fact.read().select(*METRIC_COLUMNS)
+    return job.warehouse.model("fact").select(*METRIC_COLUMNS)
+
+
+def serve_warehouse_daily(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, namespace: str | None = None
+) -> DataFrame:
+    """Run the daily job for each day of the response log, and show what readers of the fact saw after each run.
+
+    A day that has been run is skipped, so a rerun carries on where the last one stopped.
+    """
+    output_dir = output_dir or new_folder(spark, "served")
+    job = _on_history(spark, data_dir, output_dir, namespace)
+    standings = PublishedTable(spark, f"{output_dir}/standings", _STANDING)
+    responses, run_day = read_table(spark, data_dir, "api_responses"), day_of("requested_at")
+    with discarding_intermediates():
+        # An attempt can run past midnight, so attempts are judged before the log is cut into days.
+        passing = materialize(of_passing_attempts(responses))
+        for (day,) in sorted(responses.select(run_day).distinct().dropna().collect()):
+            if not standings.has(str(day)):
+                job.run(passing.where(run_day == day), are_passing=True)
+                standing = newest_quotes(job.warehouse.model("fact"))
+                standings.append(standing.select(F.lit(day).alias("run_day"), "*"), str(day))
+    return standings.read()
+
+
+def newest_quotes(fact: DataFrame) -> DataFrame:
+    """Each currency's number of quotes, and the time, bid and moving average of its newest."""
+    newest = F.max(F.struct("quoted_at", "bid", "bid_ma7")).alias("newest")
+    return fact.groupBy("currency_code").agg(F.count("*").alias("quotes"), newest).select("currency_code", "quotes", "newest.*")
+
+
+def _on_history(spark: SparkSession, data_dir: str, output_dir: str, namespace: str | None) -> DailyRun:
+    job = DailyRun(spark, f"{output_dir}/landing", output_dir, namespace=namespace)
+    job.raw.adopt(read_table(spark, data_dir, "raw_quotes"))
+    return job

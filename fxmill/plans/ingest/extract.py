@@ -5,63 +5,67 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxmill.functions.documents import (
-    canonical_text,
-    decode_utf8,
-    element_text,
-    file_elements,
-    quote_objects,
-    with_defaults,
-)
+from fxmill.functions.documents import file_elements, with_defaults
 from fxmill.functions.pairs import base_of, file_name_of, quote_of
 from fxmill.operators.latest import keep_last
+from fxmill.operators.lookup import broadcast_if_small
 from fxmill.plans.ingest.responses import of_passing_attempts
 from fxmill.sources import landing
 from fxmill.sources.quotes import with_fields
 from fxmill.sources.service import RESPONSE_ORDER
 from fxmill.sources.tables import read_table
-from fxmill.workspace import new_folder
+from fxmill.workspace import checkpoint_counted, new_folder
 
 
-def fill_codes(body: Column, pair: str) -> Column:
-    """The body with ``code`` and ``codein`` taken from the pair wherever a quote lacks them.
+def fill_codes(body: str, pair: str) -> Column:
+    """The body as bytes, with ``code`` and ``codein`` taken from the pair wherever a quote lacks them.
 
     The service names the currencies only in a response's first quote, but each quote becomes a raw row
     of its own.
     """
-    codes = {"code": base_of(pair), "codein": quote_of(pair)}
-    return canonical_text(F.transform(quote_objects(body), lambda quote: with_defaults(quote, codes)))
+    return with_defaults(body, {"code": base_of(pair), "codein": quote_of(pair)})
 
 
-def files_to_land(responses: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """``file_name`` and ``text`` for each pair's latest response of a passing attempt.
+def as_files(passing: DataFrame, *kept: str) -> DataFrame:
+    """Sound responses as versions of their pairs' files: ``file_id, file_name, landed_at, file_bytes``."""
+    return passing.select(
+        *kept,
+        F.col("response_id").alias("file_id"),
+        landing.safe_name(file_name_of("pair")).alias("file_name"),
+        F.col("requested_at").alias("landed_at"),
+        fill_codes("body", "pair").alias("file_bytes"),
+    )
+
+
+def latest_responses(passing: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Each pair's latest response. ``per`` names further columns, such as a day, within which it is chosen.
 
-    ``per`` names further columns, such as a day, within which the latest is chosen.
+    The winners are chosen without moving the bodies.
     """
-    latest = keep_last(of_passing_attempts(responses), [*per, "pair"], RESPONSE_ORDER, ["response_id", "body"])
-    return latest.select(
-        *per,
-        "pair",
-        "response_id",
-        file_name_of("pair").alias("file_name"),
-        fill_codes(F.col("body"), "pair").alias("text"),
-    )
+    winners = keep_last(passing, [*per, "pair"], RESPONSE_ORDER, ["response_id"]).select("pair", "response_id")
+    return passing.join(broadcast_if_small(*checkpoint_counted(winners)), ["pair", "response_id"], "left_semi")
+
+
+def land_passing(passing: DataFrame, landing_dir: str) -> None:
+    """Like ``land``, for responses that are known to be of passing attempts."""
+    if landing.is_followed(passing.sparkSession, landing.require_folder(landing_dir)):
+        landing.record_versions(as_files(passing), landing_dir)
+    landing.write_files(as_files(latest_responses(passing)), landing_dir)
 
 
 def land(responses: DataFrame, landing_dir: str) -> None:
-    """Write one file per extracted pair into ``landing_dir``, leaving the files of other pairs alone."""
+    """Write one file per extracted pair into ``landing_dir``, leaving the files of other pairs alone.
+
+    If a stream follows the folder, every response of a passing attempt is also kept as a version of its file.
+    """
     landing.require_folder(landing_dir)
-    landing.write_files(files_to_land(responses), landing_dir)
+    land_passing(of_passing_attempts(responses), landing_dir)
 
 
 def landed_quotes(files: DataFrame) -> DataFrame:
     """One row per element of the files, with its main fields."""
-    elements = files.select(
-        "file_name", F.posexplode(file_elements(decode_utf8("file_bytes"))).alias("position", "element")
-    )
-    texts = elements.select(
-        "file_name", F.col("position").cast("bigint"), element_text(F.col("element")).alias("raw_data")
-    )
+    elements = files.select("file_name", F.posexplode(file_elements("file_bytes")).alias("position", "raw_data"))
+    texts = elements.withColumn("position", F.col("position").cast("bigint"))
     return with_fields(texts, "code", "codein", "name", "bid", "epoch").drop("raw_data")
 
 
@@ -69,4 +73,5 @@ def extract_and_land(spark: SparkSession, data_dir: str, output_dir: str | None
     """Land the logged responses as one JSON file per pair, and read the files back."""
     landing_dir = output_dir or new_folder(spark, "landing")
     land(read_table(spark, data_dir, "api_responses"), landing_dir)
-    return landed_quotes(landing.read_files(spark, landing_dir))
+    files = landing.read_files(spark, landing_dir)
+    return landed_quotes(files.withColumn("file_name", landing.original_name(F.col("file_name"))))

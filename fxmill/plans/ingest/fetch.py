@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxmill.functions.documents import array_elements
+from fxmill.functions.documents import array_length
 from fxmill.functions.pairs import base_of, is_well_formed, quote_of, request_path_of
 from fxmill.plans.ingest.responses import fault
 from fxmill.sources.service import QuoteService, logged_service
@@ -29,7 +29,7 @@ def fetch_quotes(pairs: DataFrame, service: QuoteService, lookback: int = DEFAUL
         "request_path",
         "response_id",
         "status",
-        F.array_size(array_elements(F.col("body"))).cast("bigint").alias("elements"),
+        array_length("body").alias("elements"),
     )
     malformed = pairs.where(~is_well_formed("pair")).select("pair", F.lit(False).alias("valid")).distinct()
     return answered.unionByName(malformed, allowMissingColumns=True)

@@ -5,11 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxmill.functions.documents import content_hash, decode_utf8, file_elements
+from fxmill.functions.documents import content_hash, file_elements
 from fxmill.operators.lookup import join_summary
 from fxmill.sources import landing
+from fxmill.sources.landing import VERSION_ORDER
 from fxmill.sources.quotes import with_fields
-from fxmill.sources.raw_table import VERSION_ORDER, PendingLoad, RawTable
+from fxmill.sources.raw_table import PendingLoad, RawTable
 from fxmill.sources.tables import read_table
 from fxmill.workspace import materialize, new_folder
 
@@ -18,7 +19,8 @@ def write_folder_rows(
     spark: SparkSession, landing_dir: str, raw: RawTable, loaded_at: datetime | None = None
 ) -> PendingLoad:
     """The first half of ``load_folder``: write the rows of the new and changed files."""
-    return raw.write_rows(landing.read_files(spark, landing_dir), names_repeat=False, loaded_at=loaded_at)
+    files = landing.read_files(spark, landing_dir, except_ids=raw.entries())
+    return raw.write_rows(files, names_repeat=False, loaded_at=loaded_at)
 
 
 def load_folder(spark: SparkSession, landing_dir: str, raw: RawTable) -> None:
@@ -36,7 +38,7 @@ def judge_files(files: DataFrame, ledger: DataFrame) -> DataFrame:
             F.octet_length("file_bytes").cast("bigint").alias("size_bytes"),
             content_hash("file_bytes").alias("content_hash"),
             F.is_valid_utf8(F.col("file_bytes").cast("string")).alias("valid_utf8"),
-            F.array_size(file_elements(decode_utf8("file_bytes"))).cast("bigint").alias("elements"),
+            F.array_size(file_elements("file_bytes")).cast("bigint").alias("elements"),
         )
     )
     firsts = profiles.groupBy(*key).agg(F.min_by("file_id", F.struct(*VERSION_ORDER)).alias("first_id"))

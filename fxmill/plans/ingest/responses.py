@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxmill.functions.documents import is_falsy, quote_objects
+from fxmill.functions.documents import array_length, file_elements, is_falsy
 from fxmill.functions.pairs import base_of, is_well_formed, quote_of
 from fxmill.operators.lookup import broadcast_if_small
 from fxmill.sources.service import RESPONSE_ORDER
@@ -22,7 +22,7 @@ def fault() -> Column:
     """The first thing wrong with a response: ``status``, ``body`` or ``pair``; null if it is sound."""
     return (
         F.when(~F.col("status").eqNullSafe(HTTP_OK), "status")
-        .when(quote_objects(F.col("body")).isNull(), "body")
+        .when(array_length("body", objects_only=True).isNull(), "body")
         .when(~is_well_formed("pair"), "pair")
     )
 
@@ -73,11 +73,11 @@ def require_run_passed(responses: DataFrame, run_id: int) -> None:
 
 def count_code_states(responses: DataFrame) -> DataFrame:
     """Per pair and code field, how many delivered quotes lack it, match the pair or contradict it."""
-    sound = responses.where((F.col("status") == HTTP_OK) & is_well_formed("pair"))
-    quotes = sound.select("pair", F.explode(quote_objects(F.col("body"))).alias("quote"))
+    texts = responses.where(fault().isNull()).select("pair", F.explode(file_elements("body")).alias("quote"))
+    quotes = texts.withColumn("quote", F.try_parse_json("quote"))
 
     def state(field: str, expected: Column) -> Column:
-        value = F.try_element_at("quote", F.lit(field))
+        value = F.try_variant_get("quote", f"$.{field}", "variant")
         matches = F.to_json(value) == F.to_json(expected.cast("variant"))
         found = F.when(value.isNull(), "absent").when(is_falsy(value), "falsy").when(matches, "matching")
         return F.struct(F.lit(field).alias("field"), found.otherwise("conflicting").alias("state"))

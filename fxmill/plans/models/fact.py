@@ -13,10 +13,10 @@ from fxmill.functions.nulls import all_present
 from fxmill.functions.quote_fields import quote_id
 from fxmill.operators.latest import keep_last
 from fxmill.operators.windows import with_series_metrics
-from fxmill.plans.models.staging import stage
+from fxmill.plans.models.staging import publish_model, stage
+from fxmill.sources.published import PublishedTable
 from fxmill.sources.quotes import LOAD_ORDER, PAIR, PAIR_QUOTE, latest_quotes
 from fxmill.sources.tables import read_table
-from fxmill.sources.versioned import VersionedTable
 from fxmill.workspace import materialize, new_folder
 
 FRAME_ROWS = 7
@@ -63,7 +63,7 @@ def pair_fact(raw: DataFrame) -> DataFrame:
     return measured.select(*PAIR_QUOTE, "bid", *METRICS, *PRICES[1:])
 
 
-def write_deduplicated_fact(raw: DataFrame, table: VersionedTable) -> int:
+def write_deduplicated_fact(raw: DataFrame, table: PublishedTable) -> int:
     """Replace the table with the deduplicated fact. Returns the number of raw rows skipped for lack of a key."""
     counter = Observation()
     skipped = F.count_if(~all_present(*FACT_KEY)).alias("skipped")
@@ -85,15 +85,16 @@ def _with_metrics(rows: DataFrame, order: tuple[str, ...], strict: bool) -> Data
     return measured.select(quote_id("currency_code"), *FACT_COLUMNS[1:])
 
 
-def build_rate_fact(spark: SparkSession, data_dir: str, view: str = FACT_VIEW) -> DataFrame:
-    """Build the row-for-row fact from staging and publish it as a view of the session."""
-    rate_fact(stage(read_table(spark, data_dir, "raw_quotes"), lineage=True)).createOrReplaceTempView(view)
-    return spark.table(view)
+def build_rate_fact(
+    spark: SparkSession, data_dir: str, view: str = FACT_VIEW, output_dir: str | None = None
+) -> DataFrame:
+    """Build the row-for-row fact from staging and publish it under a name."""
+    return publish_model(rate_fact(stage(read_table(spark, data_dir, "raw_quotes"), lineage=True)), view, output_dir)
 
 
 def build_deduplicated_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the fact with one row per quote as a table."""
-    table = VersionedTable(spark, output_dir or new_folder(spark, "fact"))
+    table = PublishedTable(spark, output_dir or new_folder(spark, "fact"))
     skipped = write_deduplicated_fact(read_table(spark, data_dir, "raw_quotes"), table)
     if skipped:
         _logger.warning("Skipped %d raw rows that lack a code or a timestamp.", skipped)
@@ -109,5 +110,5 @@ def rate_fact_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_pair_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write a fact whose key and series include the quote currency."""
-    table = VersionedTable(spark, output_dir or new_folder(spark, "pair-fact"))
+    table = PublishedTable(spark, output_dir or new_folder(spark, "pair-fact"))
     return table.replace(pair_fact(read_table(spark, data_dir, "raw_quotes")))

@@ -2,93 +2,170 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fxmill.functions.quote_fields import quote_id
-from fxmill.operators.lookup import join_summary
+from fxmill.functions.times import month_of
+from fxmill.operators.lookup import broadcast_if_small
 from fxmill.operators.windows import series_metrics, with_neighbours
 from fxmill.plans.models.fact import FACT_COLUMNS, FACT_KEY, FRAME_ROWS, METRIC_COLUMNS, PRICES, latest_deliveries
 from fxmill.plans.models.staging import stage
+from fxmill.sources.filesystem import Folder
+from fxmill.sources.published import PublishedTable
 from fxmill.sources.quotes import LOAD_ORDER
 from fxmill.sources.tables import read_table
-from fxmill.sources.versioned import KeyedTable
-from fxmill.workspace import materialize, new_folder
+from fxmill.sources.versioned import read_folders
+from fxmill.workspace import materialize, materialize_measured, new_folder
 
 DEFAULT_CUTOFF = date(2024, 5, 1)
+FACT_SCHEMA = (
+    "quote_id STRING, currency_code STRING, bid DOUBLE, prev_bid DOUBLE, bid_pct_change DOUBLE, "
+    "bid_ma7 DOUBLE, ask DOUBLE, high DOUBLE, low DOUBLE, quoted_at TIMESTAMP_NTZ"
+)
 
 # Besides the fact's columns, a row keeps the delivery it came from and the bids in its frame, so that
 # a merge can tell which delivery wins and which rows change.
-_SCHEMA = (
-    "quote_id STRING, currency_code STRING, bid DOUBLE, prev_bid DOUBLE, bid_pct_change DOUBLE, "
-    "bid_ma7 DOUBLE, ask DOUBLE, high DOUBLE, low DOUBLE, quoted_at TIMESTAMP_NTZ, "
-    "inserted_at TIMESTAMP_NTZ, source_file STRING, source_pos BIGINT, frame_bids ARRAY<DOUBLE>, action STRING"
-)
-# What the table held for a quote before a merge.
-_STORED = (
-    "STRUCT<delivery: STRUCT<inserted_at: TIMESTAMP_NTZ, source_file: STRING, source_pos: BIGINT>, "
-    "frame_bids: ARRAY<DOUBLE>, is_context: BOOLEAN>"
-)
+_SCHEMA = f"{FACT_SCHEMA}, inserted_at TIMESTAMP_NTZ, source_file STRING, source_pos BIGINT, frame_bids ARRAY<DOUBLE>"
+_STORED = (*FACT_COLUMNS, *LOAD_ORDER, "frame_bids", "month")
+_CHANGES = f"{_SCHEMA}, month DATE, action STRING, old_bid DOUBLE"
+# Each month keeps the number of rows of each currency, so a merge finds neighbouring rows without a scan.
+_CELL = ["currency_code", "month"]
+_CELL_COUNTS = "_cells/counts"
+_REACH = FRAME_ROWS - 1
 
 
 class FactTable:
-    """A fact that equals a full rebuild after every merge, in whatever order the loads come.
+    """A fact, partitioned by month, that equals a full rebuild after every merge, in whatever order loads come.
 
-    Rows are matched by currency and quote time, the two parts of ``quote_id``. A merge recomputes each
-    touched currency from its earliest incoming quote on and writes only the rows that changed.
+    Rows are matched by currency and quote time, the two parts of ``quote_id``. A merge recomputes a currency's
+    rows in the months of its incoming quotes and the six rows after them, and replaces only months that changed.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, _SCHEMA, FACT_KEY)
+        self._spark = spark
+        self.table = PublishedTable(spark, path, f"{_SCHEMA}, month DATE", partition="month")
 
     def has(self, label: str) -> bool:
-        return self._table.has(label)
+        return self.table.has(label)
 
     def read(self) -> DataFrame:
-        return self._table.read().select(*FACT_COLUMNS)
+        return self.table.read().select(*FACT_COLUMNS)
 
     def merge(self, raw: DataFrame, label: str | None = None) -> DataFrame:
-        """Merge raw rows and return the rows written, each with its ``action``.
+        """``merge_staged`` for raw rows."""
+        return self.merge_staged(stage(raw, lineage=True), label)
+
+    def merge_staged(self, staged: DataFrame, label: str | None = None, withdrawn: DataFrame | None = None) -> DataFrame:
+        """Merge staged rows and return the rows that changed, each with its ``action`` and ``old_bid``.
 
-        That is ``insert`` for a new quote, ``update`` if the bids in the row's frame changed, and
-        ``redelivery`` if a later delivery replaced the row without changing them.
+        The action is ``insert`` for a new quote, ``update`` if the bids in the row's frame changed, and
+        ``redelivery`` if another delivery replaced the row without changing them. For the keys in ``withdrawn``
+        the stored delivery no longer counts; one that ``staged`` has no delivery for gives ``delete``.
         """
-        incoming = latest_deliveries(stage(raw, lineage=True), *LOAD_ORDER)
-        if self._table.is_empty():
-            quotes = incoming.withColumn("stored", F.lit(None).cast(_STORED))
+        if folder := self.table.folder_of(label):
+            return self._changes_in(folder)
+        folder = self.table.new_folder()
+        incoming = latest_deliveries(staged, *LOAD_ORDER)
+        if not self.table.partitions():
+            self._write(_measured(incoming), folder)
         else:
-            incoming = materialize(incoming)
-            quotes = _latest_of(incoming, self._affected_by(incoming))
-
-        measured = with_neighbours(quotes, ["currency_code"], ["quoted_at"], _frame_columns, before=FRAME_ROWS - 1)
-        action = (
-            F.when(F.col("stored").isNull(), "insert")
-            .when(F.col("stored.is_context"), None)
-            .when(F.col("frame_bids") != F.col("stored.frame_bids"), "update")
-            .when(F.struct(*LOAD_ORDER) != F.col("stored.delivery"), "redelivery")
-        )
-        changes = measured.select("*", quote_id("currency_code"), action.alias("action"))
-        return self._table.upsert(changes.where("action IS NOT NULL"), label)
-
-    def _affected_by(self, incoming: DataFrame) -> DataFrame:
-        """The stored rows that may change, and as context the rows that their frames reach back to."""
-        earliest = incoming.groupBy("currency_code").agg(F.min("quoted_at").alias("since"))
-        versions = join_summary(self._table.versions(), earliest, ["currency_code"], spread_by="quoted_at")
-        versions = versions.withColumn("is_context", F.col("quoted_at") < F.col("since"))
+            marks = (incoming.limit(0) if withdrawn is None else withdrawn).selectExpr(*FACT_KEY, "true AS is_withdrawn")
+            incoming = materialize(incoming.unionByName(marks, allowMissingColumns=True))
+            self._replace_changed_months(_changes(incoming, self.rows_around(incoming)), folder)
+        self.table.commit(folder, label)
+        return self._changes_in(folder)
+
+    def rows_around(self, quotes: DataFrame) -> DataFrame:
+        """The stored rows that ``quotes`` can change, and as ``is_context`` the rows that their frames reach back to."""
+        touched = quotes.select("currency_code", month_of("quoted_at").alias("month"), F.lit(True).alias("is_touched"))
+        counts = [f"{self.table.folder(month)}/{_CELL_COUNTS}" for month in self.table.partitions()]
+        stored = read_folders(self._spark, counts, "currency_code STRING, cell_month DATE, rows BIGINT")
+        cells = _cells_around(stored.withColumnRenamed("cell_month", "month"), touched)
+        cells, (count, months) = materialize_measured(cells, F.struct(F.count("*"), F.collect_set("month")))
+        rows = self.table.read(sorted(months)).join(broadcast_if_small(cells, count), _CELL)
 
         # Spark applies a limit on the rank within each task before it shuffles.
-        age = F.dense_rank().over(Window.partitionBy("currency_code").orderBy(F.desc("quoted_at")))
-        context = versions.where("is_context").withColumn("age", age).where(f"age < {FRAME_ROWS}").drop("age")
-        stored = self._table.newest(versions.where("NOT is_context").unionByName(context))
-        state = F.struct(F.struct(*LOAD_ORDER), "frame_bids", "is_context").cast(_STORED)
-        return stored.select(*FACT_KEY, *PRICES, *LOAD_ORDER, state.alias("stored"))
-
-
-def _latest_of(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each quote's latest delivery on either side, with what the table held for it."""
-    winner = F.max_by(F.struct(*PRICES, *LOAD_ORDER), F.struct(*LOAD_ORDER))
-    quotes = stored.unionByName(incoming, allowMissingColumns=True).groupBy(*FACT_KEY)
-    return quotes.agg(winner.alias("winner"), F.max("stored").alias("stored")).select(*FACT_KEY, "winner.*", "stored")
+        def edge(side: str, order: Column) -> DataFrame:
+            rank = F.row_number().over(Window.partitionBy(*_CELL).orderBy(order))
+            return rows.where(side).withColumn("rank", rank).where(F.col("rank") <= _REACH).drop("rank")
+
+        open_rows = rows.where("is_touched").unionByName(edge("follows", F.asc("quoted_at")))
+        context = edge("precedes", F.desc("quoted_at")).withColumn("is_context", F.lit(True))
+        return open_rows.withColumn("is_context", F.lit(False)).unionByName(context)
+
+    def _replace_changed_months(self, changes: DataFrame, folder: str) -> None:
+        found = Observation()
+        changes.observe(found, F.collect_set("month").alias("months")).write.parquet(f"{folder}/changes")
+        if months := set(map(str, found.get["months"])):
+            changes = self._changes_in(folder)
+            kept = self.table.read(sorted(months & set(self.table.partitions()))).join(changes, list(FACT_KEY), "left_anti")
+            self._write(kept.unionByName(changes.where("action != 'delete'").select(*_STORED)), folder, months)
+
+    def _write(self, rows: DataFrame, folder: str, months: set[str] = frozenset()) -> None:
+        self.table.draft_partitions(rows.select(*_STORED), folder, months)
+        draft = Folder(self._spark, folder)
+        if partitions := [name for name in draft.names() if name.startswith("month=")]:
+            written = read_folders(self._spark, [f"{folder}/{name}" for name in partitions], _SCHEMA)
+            counts = written.groupBy("currency_code", month_of("quoted_at").alias("cell_month")).agg(F.count("*").alias("rows"))
+            counts.withColumn("month", F.col("cell_month")).write.partitionBy("month").parquet(f"{folder}/counts")
+            for name in partitions:
+                Folder(self._spark, f"{folder}/counts/{name}").create()
+                draft.rename(f"counts/{name}", f"{name}/{_CELL_COUNTS}")
+
+    def _changes_in(self, folder: str) -> DataFrame:
+        """A first merge keeps no list of its changes: they are the table."""
+        if Folder(self._spark, f"{folder}/changes").exists():
+            return read_folders(self._spark, [f"{folder}/changes"], _CHANGES)
+        return self.table.read().withColumns({"action": F.lit("insert"), "old_bid": F.lit(None).cast("double")})
+
+
+def _cells_around(stored: DataFrame, touched: DataFrame) -> DataFrame:
+    """The stored cells that are touched, or hold one of the six rows before or after a touched cell."""
+    cells = stored.unionByName(touched, allowMissingColumns=True).groupBy(*_CELL)
+    cells = cells.agg(F.sum("rows").alias("rows"), (F.count("is_touched") > 0).alias("is_touched"))
+    by_month, is_touched = Window.partitionBy("currency_code").orderBy("month"), F.col("is_touched")
+    cells = cells.withColumn("passed", F.sum(F.when(is_touched, 0).otherwise(F.col("rows"))).over(by_month))
+    passed, at_touch = F.col("passed"), F.when(is_touched, F.col("passed"))
+    since_last = passed - F.col("rows") - F.max(at_touch).over(by_month)
+    until_next = F.min(at_touch).over(by_month.rowsBetween(0, Window.unboundedFollowing)) - passed
+    sides = {"follows": ~is_touched & (since_last < _REACH), "precedes": ~is_touched & (until_next < _REACH)}
+    wanted = cells.withColumns(sides).where("rows IS NOT NULL AND (is_touched OR follows OR precedes)")
+    return wanted.drop("rows", "passed")
+
+
+def _changes(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """Let each quote's latest delivery on either side win, and compare the outcome with what was stored."""
+    delivery, is_stored = F.struct(*LOAD_ORDER, *PRICES), F.col("is_context").isNotNull()
+    sides = stored.select(*FACT_KEY, *LOAD_ORDER, *PRICES, "frame_bids", "is_context")
+    quotes = sides.unionByName(incoming, allowMissingColumns=True).groupBy(*FACT_KEY).agg(
+        F.max(F.when(is_stored, delivery)).alias("old"),
+        F.max(F.when(~is_stored & F.isnull("is_withdrawn"), delivery)).alias("offered"),
+        F.max("frame_bids").alias("old_frame_bids"),
+        F.bool_and("is_context").alias("is_context"),
+        F.bool_or("is_withdrawn").alias("is_withdrawn"),
+    )
+    winner = F.greatest("offered", F.when(F.isnull("is_withdrawn"), F.col("old")))
+    quotes = materialize(quotes.select(*FACT_KEY, winner.alias("new"), "old", "old_frame_bids", "is_context"))
+
+    standing = quotes.where("new IS NOT NULL")
+    action = (
+        F.when(F.isnull("old"), "insert")
+        .when(F.col("is_context"), None)
+        .when(F.col("frame_bids") != F.col("old_frame_bids"), "update")
+        .when(F.col("new") != F.col("old"), "redelivery")
+    )
+    changed = _measured(standing.select("*", "new.*"), probe=standing).withColumn("action", action)
+    deleted = quotes.where("new IS NULL AND old IS NOT NULL").select(
+        *FACT_KEY, "old", quote_id("currency_code"), month_of("quoted_at").alias("month"), F.lit("delete").alias("action")
+    )
+    changes = changed.where("action IS NOT NULL").unionByName(deleted, allowMissingColumns=True)
+    return changes.select(*_STORED, "action", F.col("old.bid").alias("old_bid"))
+
+
+def _measured(quotes: DataFrame, probe: DataFrame | None = None) -> DataFrame:
+    measured = with_neighbours(quotes, ["currency_code"], ["quoted_at"], _frame_columns, before=_REACH, probe=probe)
+    return measured.select("*", quote_id("currency_code"), month_of("quoted_at").alias("month"))
 
 
 def _frame_columns(window: WindowSpec) -> dict[str, Column]:
@@ -104,7 +181,6 @@ def upsert_rate_fact(
     raw = read_table(spark, data_dir, "raw_quotes")
     is_old = F.expr(f"inserted_at < TIMESTAMP_NTZ '{cutoff}'")
     fact = FactTable(spark, output_dir or new_folder(spark, "merged-fact"))
-    if not fact.has(label := f"before {cutoff}"):
-        fact.merge(raw.where(is_old), label)
+    fact.merge(raw.where(is_old), f"before {cutoff}")
     changes = fact.merge(raw.where(~is_old))
     return changes.where("action IN ('insert', 'update')").select(*METRIC_COLUMNS, "action")

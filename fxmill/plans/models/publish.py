@@ -9,9 +9,9 @@ from fxmill.operators.rules import Rule, require_passed, run_rules
 from fxmill.plans.models.fact import PRICES, deduplicated_fact
 from fxmill.plans.models.staging import as_staging
 from fxmill.plans.quality.suite import FACT_RULES
+from fxmill.sources.published import PublishedTable
 from fxmill.sources.quotes import LOAD_ORDER, with_checked_fields, with_fields
 from fxmill.sources.tables import read_table
-from fxmill.sources.versioned import VersionedTable
 from fxmill.workspace import new_folder
 
 
@@ -27,7 +27,7 @@ def with_rejection_reason(raw: DataFrame) -> DataFrame:
     return typed.withColumn("reason", reason)
 
 
-def publish_if_passing(fact: DataFrame, table: VersionedTable, rules: tuple[Rule, ...] = FACT_RULES) -> None:
+def publish_if_passing(fact: DataFrame, table: PublishedTable, rules: tuple[Rule, ...] = FACT_RULES) -> None:
     """Write the fact, test what was written, and only then show it.
 
     If a test fails, ``DataTestError`` is raised and readers keep seeing the earlier table.
@@ -37,14 +37,14 @@ def publish_if_passing(fact: DataFrame, table: VersionedTable, rules: tuple[Rule
     table.publish(draft)
 
 
-def publish_clean(raw: DataFrame, fact: VersionedTable, quarantine: VersionedTable) -> None:
+def publish_clean(raw: DataFrame, fact: PublishedTable, quarantine: PublishedTable) -> None:
     """Rows are rejected before deduplication, so a bad redelivery never displaces a good quote."""
     judged = with_rejection_reason(raw)
     quarantine.replace(judged.where("reason IS NOT NULL").select(*LOAD_ORDER, "raw_data", "reason"))
     publish_if_passing(deduplicated_fact(judged.where("reason IS NULL")), fact)
 
 
-def stage_strictly(raw: DataFrame, staging: VersionedTable, quarantine: VersionedTable) -> None:
+def stage_strictly(raw: DataFrame, staging: PublishedTable, quarantine: PublishedTable) -> None:
     """Quarantine the rows with junk, each distinct row once. In all others every given value has its type."""
     checked = with_checked_fields(raw, *STAGED_FIELDS)
     rejected = checked.where("junk_fields != ''").groupBy(*LOAD_ORDER, "raw_data", "junk_fields")
@@ -55,15 +55,15 @@ def stage_strictly(raw: DataFrame, staging: VersionedTable, quarantine: Versione
 def publish_clean_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish a fact that passes all its tests, with the rejected rows in a quarantine table."""
     output_dir = output_dir or new_folder(spark, "clean-fact")
-    fact = VersionedTable(spark, f"{output_dir}/fact")
-    publish_clean(read_table(spark, data_dir, "raw_quotes"), fact, VersionedTable(spark, f"{output_dir}/quarantine"))
+    fact = PublishedTable(spark, f"{output_dir}/fact")
+    publish_clean(read_table(spark, data_dir, "raw_quotes"), fact, PublishedTable(spark, f"{output_dir}/quarantine"))
     return fact.read()
 
 
 def quarantine_untypable_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Set aside the raw rows that would break strict typing, stage the rest, and show the former."""
     output_dir = output_dir or new_folder(spark, "strict-staging")
-    quarantine = VersionedTable(spark, f"{output_dir}/quarantine")
-    staging = VersionedTable(spark, f"{output_dir}/staging")
+    quarantine = PublishedTable(spark, f"{output_dir}/quarantine")
+    staging = PublishedTable(spark, f"{output_dir}/staging")
     stage_strictly(read_table(spark, data_dir, "raw_quotes"), staging, quarantine)
     return quarantine.read()

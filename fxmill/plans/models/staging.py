@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxmill.functions.quote_fields import STAGED_FIELDS, quote_id
+from fxmill.sources.published import PublishedTable
 from fxmill.sources.quotes import LOAD_ORDER, with_checked_fields
 from fxmill.sources.tables import read_table
 
@@ -31,7 +32,20 @@ def as_staging(typed: DataFrame, *, lineage: bool = False) -> DataFrame:
     return named.select(quote_id("currency_code"), *STAGING_COLUMNS[1:], *(LOAD_ORDER if lineage else ()))
 
 
-def stage_quotes(spark: SparkSession, data_dir: str, view: str = STAGING_VIEW) -> DataFrame:
-    """Publish the staging model as a view that later jobs of the session can read."""
-    stage(read_table(spark, data_dir, "raw_quotes")).createOrReplaceTempView(view)
+def publish_model(rows: DataFrame, view: str, output_dir: str | None) -> DataFrame:
+    """Name a model: for the session, or with ``output_dir`` as a stored table under a lasting catalog name."""
+    spark = rows.sparkSession
+    if output_dir:
+        table = PublishedTable(spark, output_dir)
+        table.show_as(view, table.replace(rows).columns)
+        spark.catalog.dropTempView(view)
+    else:
+        rows.createOrReplaceTempView(view)
     return spark.table(view)
+
+
+def stage_quotes(
+    spark: SparkSession, data_dir: str, view: str = STAGING_VIEW, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the staging model under a name that later jobs can read."""
+    return publish_model(stage(read_table(spark, data_dir, "raw_quotes")), view, output_dir)

@@ -1,17 +1,21 @@
 """The raw table and both models in the catalog, for readers who use SQL."""
 
-import uuid
+import hashlib
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxmill.functions.quote_fields import FIELDS, STAGED_FIELDS, parse_sql, quote_id_sql
-from fxmill.plans.models.fact import FRAME_ROWS
-from fxmill.plans.models.staging import STAGING_COLUMNS
+from fxmill.plans.models.fact import FACT_COLUMNS, FRAME_ROWS, rate_fact
+from fxmill.plans.models.merge import FACT_SCHEMA, FactTable
+from fxmill.plans.models.staging import STAGING_COLUMNS, stage
+from fxmill.sources.filesystem import Folder
+from fxmill.sources.published import PublishedTable
 from fxmill.sources.quotes import LOAD_ORDER
+from fxmill.sources.raw_table import RawTable
 from fxmill.sources.tables import read_table
-from fxmill.sources.versioned import CommitLog
 from fxmill.workspace import new_folder
 
 MODELS = ("staging", "fact")
@@ -22,44 +26,59 @@ CREATE TABLE IF NOT EXISTS {namespace}.raw_quotes (
   inserted_at TIMESTAMP_NTZ DEFAULT convert_timezone('UTC', localtimestamp()) COMMENT 'Load time in UTC',
   source_file STRING,
   source_pos BIGINT
-) USING parquet LOCATION {location}
+) USING parquet OPTIONS (recursiveFileLookup true) LOCATION {location}
 """
+_STAGING_SCHEMA = (
+    "quote_id STRING, currency_code STRING, high DOUBLE, low DOUBLE, bid_change DOUBLE, source_pct_change DOUBLE, "
+    "bid DOUBLE, ask DOUBLE, quoted_at TIMESTAMP_NTZ, inserted_at TIMESTAMP_NTZ, source_file STRING, source_pos BIGINT"
+)
 
-# A view cannot sample its data to cut long series, so it cuts them by hour. Only an hour's first rows
-# need other hours, and they are measured again among the rows at the hours' edges. Readers who do not ask
-# for the metrics pay for none of this: Spark drops the unused windows and the join.
+# The view cuts the series at rows sampled by their place in the stored files, which also tells exact copies
+# apart, so any crowd of rows spreads over many chunks. Only a chunk's first rows need other chunks, and they are
+# measured again among the rows at the chunks' edges. Readers who do not ask for the metrics pay for none of this:
+# Spark drops the unused sample, windows and join.
+VIEW_CHUNK_ROWS = 20_000
+_CUT_BITS = 17
 _FACT_VIEW = """
 WITH quotes AS (
-  SELECT *, struct(
+  SELECT *, struct(currency_code, quoted_at IS NULL AS undated, {order}) AS position FROM ({typed})
+), beside_cuts AS (
+  SELECT *, (
+    SELECT sort_array(collect_list(position)) FROM quotes
+    WHERE pmod(xxhash64(stored_at), (SELECT greatest({chunk_rows}, count(*) div {max_cuts}) FROM {raw})) = 0
+  ) AS cuts
+  FROM quotes
+), located AS (
+  SELECT * EXCEPT (cuts, position), struct(
     currency_code,
-    quoted_at IS NULL AS undated,
-    date(coalesce(quoted_at, inserted_at)) AS day,
-    hour(coalesce(quoted_at, inserted_at)) AS hour
+    aggregate(
+      array({strides}), 0, (passed, stride) -> if(position >= get(cuts, passed + stride - 1), passed + stride, passed)
+    ) AS chunk
   ) AS slot
-  FROM ({typed})
-), within_hours AS (
+  FROM beside_cuts
+), within_chunks AS (
   SELECT *,
-    row_number() OVER in_hour AS place,
-    lead(0, {reach}) OVER in_hour IS NULL AS ends_hour,
-    lag(bid) OVER in_hour AS prev_bid,
-    avg(bid) OVER (PARTITION BY slot ORDER BY {order} ROWS {reach} PRECEDING) AS bid_ma7
-  FROM quotes
-  WINDOW in_hour AS (PARTITION BY slot ORDER BY {order})
-), across_hours AS (
+    row_number() OVER in_chunk AS place,
+    lead(0, {reach}) OVER in_chunk IS NULL AS ends_chunk,
+    lag(bid) OVER in_chunk AS prev_bid,
+    avg(bid) OVER (PARTITION BY slot ORDER BY quoted_at IS NULL, {order} ROWS {reach} PRECEDING) AS bid_ma7
+  FROM located
+  WINDOW in_chunk AS (PARTITION BY slot ORDER BY quoted_at IS NULL, {order})
+), across_chunks AS (
   SELECT slot, place,
     lag(bid) OVER (PARTITION BY slot.currency_code ORDER BY slot, place) AS prev_bid,
     avg(bid) OVER (PARTITION BY slot.currency_code ORDER BY slot, place ROWS {reach} PRECEDING) AS bid_ma7
-  FROM within_hours
-  WHERE place <= {reach} OR ends_hour
-), hour_starts AS (
+  FROM within_chunks
+  WHERE place <= {reach} OR ends_chunk
+), chunk_starts AS (
   SELECT slot, map_from_entries(collect_list(struct(place, struct(prev_bid, bid_ma7)))) AS first_rows
-  FROM across_hours
+  FROM across_chunks
   WHERE place <= {reach}
   GROUP BY slot
 ), measured AS (
   SELECT currency_code, quoted_at, bid, ask, high, low,
     coalesce(try_element_at(first_rows, place), struct(prev_bid, bid_ma7)) AS metrics
-  FROM within_hours LEFT JOIN hour_starts USING (slot)
+  FROM within_chunks LEFT JOIN chunk_starts USING (slot)
 )
 SELECT {quote_id} AS quote_id, currency_code, bid, metrics.prev_bid,
   CASE
@@ -72,38 +91,61 @@ FROM measured
 
 
 class Warehouse:
-    """A namespace with the table ``raw_quotes`` and the views ``staging`` and ``fact`` over it."""
+    """A namespace with the table ``raw_quotes`` and the views ``staging`` and ``fact``.
+
+    At first the views compute the models from the raw table on every read. Once ``store_models`` has run, they
+    read the Parquet tables under ``location`` that it keeps up to date.
+    """
 
     def __init__(self, spark: SparkSession, namespace: str, location: str):
         self._spark = spark
         self._location = location
         self._namespace = "`" + namespace.replace("`", "``") + "`"
         self._raw = f"{self._namespace}.raw_quotes"
+        self.raw = RawTable(spark, f"{location}/raw")
+        self.staging = PublishedTable(spark, f"{location}/staging", _STAGING_SCHEMA)
+        self.fact = FactTable(spark, f"{location}/fact")
+        self.deliveries = PublishedTable(spark, f"{location}/fact_by_delivery", FACT_SCHEMA)
 
     def set_up(self, reset: bool = False) -> None:
-        """Create whatever is missing. Only ``reset`` empties the raw table, and even that deletes no file."""
-        folders = CommitLog(self._spark, f"{self._location}/raw_quotes")
-        self._spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self._namespace} LOCATION {_quoted(self._location)}")
+        """Create whatever is missing. Only ``reset`` empties the tables, and even that deletes no file."""
         if reset:
-            self._spark.sql(f"DROP TABLE IF EXISTS {self._raw}")
-        if reset or not folders.current_folders():
-            folders.commit(folders.new_folder(), replaces=True)
-        (raw_folder,) = folders.current_folders()
-        self._spark.sql(_RAW_TABLE.format(namespace=self._namespace, location=_quoted(raw_folder)))
-
+            for table in (self.raw, self.staging, self.fact.table, self.deliveries):
+                table.clear()
+        self._create_raw_table()
+        if self.staging.partitions():
+            self._publish_stored_models()
+            return
         typed, key = self._typed_sql(), quote_id_sql("currency_code", "quoted_at")
-        staging = f"SELECT {key} AS quote_id, {', '.join(STAGING_COLUMNS[1:])} FROM ({typed})"
-        order = ", ".join(["quoted_at", *LOAD_ORDER])
-        fact = _FACT_VIEW.format(typed=typed, quote_id=key, order=order, reach=FRAME_ROWS - 1)
-        for model, query in zip(MODELS, (staging, fact)):
-            self._spark.sql(f"CREATE OR REPLACE VIEW {self._namespace}.{model} AS {query}")
+        self._create_view("staging", f"SELECT {key} AS quote_id, {', '.join(STAGING_COLUMNS[1:])} FROM ({typed})")
+        self._create_view("fact", _fact_view(self._raw, typed, key))
 
     def append(self, raw: DataFrame) -> None:
         """Add the raw rows whose load and position the table does not hold yet, repeats included."""
-        stored = self._spark.table(self._raw)
-        if not stored.isEmpty():
-            raw = raw.join(stored.select(*LOAD_ORDER).distinct(), list(LOAD_ORDER), "left_anti")
-        raw.select(stored.columns).write.insertInto(self._raw)
+        if self.raw.loads():
+            raw = raw.join(self.raw.rows().select(*LOAD_ORDER).distinct(), list(LOAD_ORDER), "left_anti")
+        self.raw.adopt(raw, label=None)
+        self._spark.catalog.refreshTable(self._raw)
+
+    def store_models(self, deduplicate: bool = True) -> None:
+        """Stage the loads that are new, merge them into the fact, and point the views at the stored models.
+
+        With ``deduplicate`` off, the fact has a row per delivery and is rebuilt whole.
+        """
+        staged_through = _last_label(self.staging)
+        if loads := [load for load in self.raw.loads() if load > staged_through]:
+            self.staging.append(stage(self.raw.rows(loads), lineage=True), str(loads[-1]))
+        if deduplicate:
+            merged_through = _last_label(self.fact.table)
+            if editions := sorted(number for number in map(int, self.staging.partitions()) if number > merged_through):
+                self.fact.merge_staged(self.staging.read(editions), str(editions[-1]))
+        else:
+            self.deliveries.replace(rate_fact(self.staging.read()))
+        self._create_raw_table()
+        self._publish_stored_models()
+
+    def publish(self, name: str, table: PublishedTable, columns: Sequence[str]) -> None:
+        table.show_as(f"{self._namespace}.{name}", columns)
 
     def model(self, name: str) -> DataFrame:
         return self._spark.table(f"{self._namespace}.{name}")
@@ -122,22 +164,60 @@ class Warehouse:
 
         return reduce(DataFrame.unionByName, map(columns_of, MODELS))
 
+    def _create_raw_table(self) -> None:
+        Folder(self._spark, self.raw.path).create()
+        self._spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self._namespace} LOCATION {_quoted(self._location)}")
+        self._spark.sql(_RAW_TABLE.format(namespace=self._namespace, location=_quoted(self.raw.path)))
+        self._spark.catalog.refreshTable(self._raw)
+
+    def _publish_stored_models(self) -> None:
+        self.publish("staging", self.staging, STAGING_COLUMNS)
+        self.publish("fact", self.deliveries if self.deliveries.partitions() else self.fact.table, FACT_COLUMNS)
+
+    def _create_view(self, name: str, query: str) -> None:
+        self._spark.sql(f"CREATE OR REPLACE VIEW {self._namespace}.{name} AS {query}")
+
     def _typed_sql(self) -> str:
         generator, names = parse_sql(STAGED_FIELDS)
         fields = [f"{FIELDS[field].value_sql} AS {name}" for field, name in zip(STAGED_FIELDS, STAGING_COLUMNS[1:])]
-        return f"SELECT {', '.join([*fields, *LOAD_ORDER])} FROM {self._raw} LATERAL VIEW {generator} keys AS {names}"
+        raw = f"SELECT *, struct(xxhash64(_metadata.file_path), _metadata.row_index) AS stored_at FROM {self._raw}"
+        columns = ", ".join([*fields, *LOAD_ORDER, "stored_at"])
+        return f"SELECT {columns} FROM ({raw}) LATERAL VIEW {generator} keys AS {names}"
+
+
+def _fact_view(raw: str, typed: str, key: str) -> str:
+    return _FACT_VIEW.format(
+        raw=raw,
+        typed=typed,
+        quote_id=key,
+        order=", ".join(["quoted_at", *LOAD_ORDER, "stored_at"]),
+        reach=FRAME_ROWS - 1,
+        chunk_rows=VIEW_CHUNK_ROWS,
+        max_cuts=2 ** (_CUT_BITS - 1),
+        strides=", ".join(str(2**bit) for bit in reversed(range(_CUT_BITS))),
+    )
+
+
+def _last_label(table: PublishedTable) -> int:
+    """A stored model labels each write with the last partition of its input that it has taken in."""
+    return max((int(commit.label) for commit in table.commits() if commit.label), default=-1)
 
 
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def namespace_for(location: str) -> str:
+    """A name for callers that give none: the same for one location, and different for others."""
+    return f"fx_{hashlib.sha256(location.encode()).hexdigest()[:12]}"
+
+
 def set_up_warehouse(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, namespace: str | None = None
 ) -> DataFrame:
-    """Set up a warehouse, by default under a new name, fill its raw table and describe its views."""
-    namespace = namespace or f"fx_{uuid.uuid4().hex[:12]}"
-    warehouse = Warehouse(spark, namespace, output_dir or new_folder(spark, "warehouse"))
+    """Set up a warehouse, fill its raw table and describe its views."""
+    output_dir = output_dir or new_folder(spark, "warehouse")
+    warehouse = Warehouse(spark, namespace or namespace_for(output_dir), output_dir)
     warehouse.set_up()
     warehouse.append(read_table(spark, data_dir, "raw_quotes"))
     return warehouse.describe()

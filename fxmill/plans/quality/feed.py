@@ -15,24 +15,23 @@ from fxmill.sources.ticks import TICK_ORDER, distinct_ticks
 DELAY_LIMITS_SECONDS = {"over_1_minute": 60, "over_2_hours": 2 * 3600, "over_3_days": 72 * 3600}
 
 
-def quotes_off_feed(
-    raw: DataFrame, ticks: DataFrame, tolerance_pct: float = 5.0, max_age_hours: int = 6
-) -> DataFrame:
-    """Current daily quotes whose bid is far from the feed's last bid at their time.
+def judge_by_feed(raw: DataFrame, ticks: DataFrame, tolerance_pct: float = 5.0, max_age_hours: int = 6) -> DataFrame:
+    """Every current daily quote beside the feed's last bid at its time, with a ``status``.
 
-    Either side may be the wrong one. Quotes without a tick in the ``max_age_hours`` before are not judged.
+    That is ``no_tick`` if the feed had none yet, ``stale_tick`` if it is over ``max_age_hours`` old, and otherwise
+    ``agrees`` or ``differs``. Where they differ, either side may be the wrong one.
     """
     quotes = priced_quotes(raw).withColumns({"pair": pair_of(*PAIR), "id": F.xxhash64(*PAIR)})
     matched = asof_join(quotes, distinct_ticks(ticks), ["pair"], ("quoted_at", "id"), TICK_ORDER)
-    compared = matched.where(F.col(f"{MATCH}.quoted_at") >= F.col("quoted_at") - hours(max_age_hours)).select(
-        *PAIR,
-        "quoted_at",
-        "bid",
-        f"{MATCH}.tick_id",
-        F.col(f"{MATCH}.bid").alias("feed_bid"),
-        percent_change(F.col("bid"), F.col(f"{MATCH}.bid")).alias("gap_pct"),
+    tick, gap = F.col(MATCH), percent_change(F.col("bid"), F.col(MATCH)["bid"])
+    status = (
+        F.when(tick.isNull(), "no_tick")
+        .when(tick["quoted_at"] < F.col("quoted_at") - hours(max_age_hours), "stale_tick")
+        .when(F.abs(gap) > tolerance_pct, "differs")
+        .otherwise("agrees")
     )
-    return compared.where(F.abs("gap_pct") > tolerance_pct)
+    compared = tick["tick_id"].alias("tick_id"), tick["bid"].alias("feed_bid"), gap.alias("gap_pct")
+    return matched.select(*PAIR, "quoted_at", "bid", *compared, status.alias("status"))
 
 
 def delivery_delays(ticks: DataFrame) -> DataFrame:
@@ -50,8 +49,8 @@ def delivery_delays(ticks: DataFrame) -> DataFrame:
 
 
 def compare_quotes_with_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find daily quotes that the intraday feed does not bear out."""
-    return quotes_off_feed(read_table(spark, data_dir, "raw_quotes"), read_table(spark, data_dir, "quote_ticks"))
+    """Say for every daily quote whether the intraday feed bears it out."""
+    return judge_by_feed(read_table(spark, data_dir, "raw_quotes"), read_table(spark, data_dir, "quote_ticks"))
 
 
 def feed_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:

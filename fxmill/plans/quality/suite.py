@@ -3,12 +3,11 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxmill.functions.literals import int_array
 from fxmill.functions.pairs import MAJOR_CURRENCIES
-from fxmill.operators.rules import ACCEPTED_VALUES, NOT_NULL, UNIQUE, Rule, count_failures, require_passed, run_rules
+from fxmill.operators.rules import ACCEPTED_VALUES, NOT_NULL, UNIQUE, Rule, require_passed, run_rules
 from fxmill.plans.models.fact import rate_fact
 from fxmill.plans.models.staging import stage
 from fxmill.sources.tables import read_table
@@ -27,7 +26,6 @@ FACT_RULES = (
     Rule("currency_code", ACCEPTED_VALUES, MAJOR_CURRENCIES),
 )
 TESTABLE_TABLES = ("quote_ticks", "foreign_payments")
-MAX_DECLARATIONS = 10_000
 
 
 def check_models(staging: DataFrame, fact: DataFrame) -> DataFrame:
@@ -36,26 +34,26 @@ def check_models(staging: DataFrame, fact: DataFrame) -> DataFrame:
 
 
 def check_declarations(declarations: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Run each declaration on its table, one scan per table: ``passed``, ``failed`` or ``invalid``.
+    """Run each declaration on its table: ``passed``, ``failed`` or ``invalid``.
 
-    Declarations become part of the query, so their number is limited.
+    The values of the declared columns are counted once, and the declarations are joined to those counts as data.
     """
-    declared = declarations.take(MAX_DECLARATIONS + 1)
-    if len(declared) > MAX_DECLARATIONS:
-        raise ValueError(f"Run at most {MAX_DECLARATIONS} declared rules at a time.")
-
     counts = [declarations.selectExpr("rule_id", "bigint(NULL) AS failures").limit(0)]
     for name, table in tables.items():
-        types = dict(table.dtypes)
-        rules = {row.rule_id: rule for row in declared if row.table_name == name and (rule := _as_rule(row, types))}
-        if rules:
-            rule_id = int_array(rules)[F.col("rule_number")]
-            counts.append(count_failures(table, list(rules.values())).select(rule_id.alias("rule_id"), "failures"))
+        declared = declarations.where((F.col("table_name") == name) & F.col("column_name").isin(table.columns))
+        # At most one row per column of the table and kind of rule.
+        checks = declared.where(F.col("rule_kind").isin(UNIQUE, NOT_NULL, ACCEPTED_VALUES))
+        checks = sorted(checks.select("column_name", "rule_kind").distinct().collect())
+        if rules := [Rule(column, kind) for column, kind in checks if kind != ACCEPTED_VALUES]:
+            found = run_rules({name: (table, rules)}).selectExpr("column_name", "rule AS rule_kind", "failures")
+            counts.append(declared.join(F.broadcast(found), ["column_name", "rule_kind"]).select("rule_id", "failures"))
+        texts = [column for column, kind in checks if kind == ACCEPTED_VALUES and dict(table.dtypes)[column] == "string"]
+        if texts:
+            counts.append(_unaccepted_values(declared, table, texts))
 
     failures = F.col("failures")
     status = F.when(failures.isNull(), "invalid").when(failures == 0, "passed").otherwise("failed")
-    # At most one count per declaration.
-    report = declarations.join(F.broadcast(reduce(DataFrame.unionByName, counts)), "rule_id", "left")
+    report = declarations.join(reduce(DataFrame.unionByName, counts), "rule_id", "left")
     return report.select("rule_id", "table_name", "column_name", "rule_kind", "failures", status.alias("status"))
 
 
@@ -64,13 +62,16 @@ def require_declarations_passed(report: DataFrame) -> None:
     require_passed(report, F.col("status") == "passed")
 
 
-def _as_rule(declaration: Row, column_types: Mapping[str, str]) -> Rule | None:
-    column, kind = declaration.column_name, declaration.rule_kind
-    if column in column_types and kind in (UNIQUE, NOT_NULL):
-        return Rule(column, kind)
-    if column_types.get(column) == "string" and kind == ACCEPTED_VALUES and declaration.accepted is not None:
-        return Rule(column, kind, tuple(value for value in declaration.accepted if value is not None))
-    return None
+def _unaccepted_values(declared: DataFrame, table: DataFrame, columns: list[str]) -> DataFrame:
+    """``rule_id, failures``: a column's number of distinct values, less those that the rule's list names."""
+    values = materialize(table.select(*columns).unpivot([], columns, "column_name", "value").dropna().distinct())
+    rules = declared.where((F.col("rule_kind") == ACCEPTED_VALUES) & F.col("column_name").isin(columns))
+    rules = rules.where("accepted IS NOT NULL")
+    listed = rules.select("rule_id", "column_name", F.explode(F.array_distinct("accepted")).alias("value"))
+    named = listed.join(values, ["column_name", "value"], "left_semi").groupBy("rule_id").agg(F.count("*").alias("named"))
+    totals = F.broadcast(values.groupBy("column_name").agg(F.count("*").alias("total")))
+    joined = rules.join(totals, "column_name", "left").join(named, "rule_id", "left")
+    return joined.select("rule_id", (F.zeroifnull("total") - F.zeroifnull("named")).alias("failures"))
 
 
 def run_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,9 @@ from fxmill.functions.times import day_of, hours, midnight_of, seconds_between
 from fxmill.operators.latest import keep_last
 from fxmill.operators.lookup import join_summary
 from fxmill.operators.windows import with_neighbours
+from fxmill.sources.published import PublishedTable
 from fxmill.sources.tables import read_table
 from fxmill.sources.ticks import TICK_ORDER, closing_ticks, distinct_ticks, usable_ticks
-from fxmill.sources.versioned import VersionedTable
 from fxmill.workspace import new_folder
 
 BOARD_HORIZONS_DAYS = (1, 7, 30)
@@ -99,7 +99,7 @@ def daily_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_candles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the daily candles as a table."""
-    table = VersionedTable(spark, output_dir or new_folder(spark, "candles"))
+    table = PublishedTable(spark, output_dir or new_folder(spark, "candles"))
     return table.replace(candles(read_table(spark, data_dir, "quote_ticks")))
 
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fxmill.functions.pairs import HOME_CURRENCY, MAJOR_CURRENCIES
+from fxmill.sources.published import PublishedTable
 from fxmill.sources.quotes import PAIR, daily_rates, priced_quotes
 from fxmill.sources.tables import read_table
-from fxmill.sources.versioned import VersionedTable
 from fxmill.workspace import materialize, new_folder
 
 MAX_RATE_AGE_DAYS = 7
@@ -59,7 +59,7 @@ def restated_rates(raw: DataFrame, units: tuple[str, ...] = MAJOR_CURRENCIES) ->
 
 def filled_daily_rates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write a table with a rate for each pair and calendar day."""
-    table = VersionedTable(spark, output_dir or new_folder(spark, "filled-rates"))
+    table = PublishedTable(spark, output_dir or new_folder(spark, "filled-rates"))
     return table.replace(filled_rates(read_table(spark, data_dir, "raw_quotes")))
 
 

@@ -1,5 +1,6 @@
 """Folder operations through Hadoop, so they reach every location that Spark itself can read."""
 
+import re
 from urllib.parse import quote
 
 from pyarrow import fs
@@ -15,6 +16,11 @@ def open_store(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{scheme}:{quote(location, safe='/:@')}")
 
 
+def without_wildcards(path: str) -> str:
+    """The path as Spark's readers must be given it, since they take it for a pattern."""
+    return re.sub(r"([\\\[\]{}*?])", r"\\\1", path)
+
+
 class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self._jvm = spark._jvm
@@ -26,12 +32,15 @@ class Folder:
         """The absolute location with its scheme, as Spark reports the paths of files in it."""
         return self._files.makeQualified(self._path).toString()
 
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
     def create(self) -> None:
         self._files.mkdirs(self._path)
 
     def names(self) -> list[str]:
         """The names of the folder's entries in ascending order; none if it does not exist."""
-        if not self._files.exists(self._path):
+        if not self.exists():
             return []
         paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._path))
         # Fetched as one string, "{path,path}": a call to the JVM per entry would slow down long-lived tables.
@@ -43,8 +52,9 @@ class Folder:
         self._files.create(self._path.suffix(f"/{name}"), False).close()
 
     def rename(self, name: str, new_name: str) -> None:
-        """Give an entry a name that no other has yet."""
+        """Give an entry a path within the folder that no other has yet."""
         target = self._path.suffix(f"/{new_name}")
+        self._files.mkdirs(target.getParent())
         if self._files.exists(target) or not self._files.rename(self._path.suffix(f"/{name}"), target):
             raise FileExistsError(f"Cannot rename {name} to {new_name} in {self.uri}.")
 

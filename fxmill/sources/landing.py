@@ -1,24 +1,36 @@
-"""The landing folder: one JSON file per pair, written by the executors and read back whole.
+"""The landing folder: one JSON file per pair, written, listed and read by the executors.
 
-A pair is text from outside, so characters that are unsafe in a path are percent-encoded in the name on
-disk and decoded when the folder is read.
+A file's name is its path within the folder, exactly as it stands there. Only what this module keeps for itself is
+passed over: unfinished files, and the journal that holds every version of a file for the streams that follow it.
 """
 
 import re
+import time
 import uuid
 from collections.abc import Iterator
-from datetime import datetime
-from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from fxmill.sources.filesystem import Folder, open_store
+from fxmill.functions.documents import content_hash
+from fxmill.functions.times import EPOCH_SQL
+from fxmill.operators.latest import keep_first
+from fxmill.sources.filesystem import Folder, open_store, without_wildcards
+from fxmill.sources.tables import SCHEMAS
+from fxmill.workspace import materialize
 
-_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+JOURNAL = ".journal"
+VERSION_ORDER = ("landed_at", "file_id")
+
+_UNFINISHED = re.compile(r"\.[0-9a-f]{32}\.tmp")
+_LISTING = "file_name STRING, is_folder BOOLEAN, size BIGINT, modified_micros BIGINT, listed_micros BIGINT"
+_JOURNAL = f"{SCHEMAS['landed_files']}, content_hash STRING"
+# A file that changed this shortly before it was listed may change again without getting a new time.
+_CLOCK_GRAIN_MICROS = 2_000_000
+_BATCH_BYTES = 16 << 20
 
 
 def require_folder(landing_dir: str | None) -> str:
@@ -27,8 +39,22 @@ def require_folder(landing_dir: str | None) -> str:
     return landing_dir
 
 
+def safe_name(name: Column) -> Column:
+    """Text from outside as the name of one file: ``/``, NUL and ``%`` are percent-encoded."""
+    for character in "%/\0":
+        name = F.replace(name, F.lit(character), F.lit(f"%{ord(character):02X}"))
+    return name
+
+
+def original_name(name: Column) -> Column:
+    """Undo ``safe_name``."""
+    for character in "\0/%":
+        name = F.replace(name, F.lit(f"%{ord(character):02X}"), F.lit(character))
+    return name
+
+
 def write_files(files: DataFrame, landing_dir: str) -> None:
-    """Write each row's ``text`` as UTF-8 under its ``file_name``. Other files stay as they are.
+    """Write each row's ``file_bytes`` under its ``file_name``, a ``safe_name``. Other files stay as they are.
 
     A file appears complete or not at all, and writing it twice does no harm, so tasks may be retried.
     """
@@ -39,57 +65,105 @@ def write_files(files: DataFrame, landing_dir: str) -> None:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = open_store(uri)
         for batch in batches:
-            for name, text in zip(batch["file_name"].to_pylist(), batch["text"]):
+            for name, content in zip(batch["file_name"].to_pylist(), batch["file_bytes"]):
+                if "/" in name:
+                    raise ValueError(f"{name!r} is not the name of one file.")
                 unfinished = f"{root}/.{uuid.uuid4().hex}.tmp"
                 with store.open_output_stream(unfinished, compression=None) as stream:
-                    stream.write(text.as_buffer())
-                store.move(unfinished, f"{root}/{_name_on_disk(name)}")
+                    stream.write(content.as_buffer())
+                store.move(unfinished, f"{root}/{name}")
             yield batch.select(["file_name"])
 
-    files.select("file_name", "text").mapInArrow(write, "file_name STRING").write.format("noop").save(mode="append")
+    written = files.select("file_name", "file_bytes").mapInArrow(write, "file_name STRING")
+    written.write.format("noop").save(mode="append")
 
 
-def read_files(spark: SparkSession, landing_dir: str) -> DataFrame:
+def read_files(spark: SparkSession, landing_dir: str, except_ids: DataFrame | None = None) -> DataFrame:
     """``file_id, file_name, landed_at, file_bytes`` of every file in the folder and its subfolders.
 
-    Names are relative to the folder. As everywhere in Spark, those that begin with ``.`` or ``_`` are hidden.
+    ``file_id`` stands for name, size and time. Files whose id is among ``except_ids`` are not even opened.
     """
     uri = Folder(spark, require_folder(landing_dir)).uri
-    files = _scan(spark.read, uri)
-    if empty := _empty_files(uri):
-        listed = spark.createDataFrame(empty, "path STRING, modificationTime TIMESTAMP, content BINARY")
-        return files.unionByName(_as_landed(listed, F.col("path")))
-    return files
+    listed = _list_files(spark, uri)
+    if except_ids is not None:
+        listed = listed.join(except_ids.select("file_id"), "file_id", "left_anti")
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = open_store(uri)
+        for batch in batches:
+            first, contents, size = 0, [], 0
+            for end, name in enumerate(batch["file_name"].to_pylist(), 1):
+                with store.open_input_stream(f"{root}/{name}", compression=None) as stream:
+                    contents.append(stream.read())
+                if (size := size + len(contents[-1])) >= _BATCH_BYTES or end == len(batch):
+                    yield batch[first:end].append_column("file_bytes", pa.array(contents, pa.binary()))
+                    first, contents, size = end, [], 0
+
+    return listed.repartition(spark.sparkContext.defaultParallelism).mapInArrow(read, SCHEMAS["landed_files"])
+
+
+def is_followed(spark: SparkSession, landing_dir: str) -> bool:
+    """Whether the folder has a journal, which every landing must then keep up."""
+    return Folder(spark, _journal_path(landing_dir)).exists()
+
+
+def follow(spark: SparkSession, landing_dir: str) -> None:
+    """From now on, keep every version that is landed."""
+    Folder(spark, _journal_path(require_folder(landing_dir))).create()
+
+
+def record_versions(files: DataFrame, landing_dir: str) -> None:
+    """Add to the journal the first version of each name and content that it does not hold yet."""
+    key = ["file_name", "content_hash"]
+    hashed = files.select("file_id", "file_name", "landed_at", "file_bytes", content_hash("file_bytes").alias(key[1]))
+    known = _journal(files.sparkSession, landing_dir).select(*key)
+    new = keep_first(hashed, key, VERSION_ORDER).join(known, key, "left_anti")
+    new.write.mode("append").parquet(_journal_path(landing_dir))
 
 
 def stream_files(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The folder as a stream. Spark reads each path once, so every landing needs a new name or subfolder."""
-    return _scan(spark.readStream, Folder(spark, require_folder(landing_dir)).uri)
+    """Every version of every file as a stream, even one that was replaced before the stream looked.
 
+    Landings enter the journal as they happen. Files that came any other way enter it on each call.
+    """
+    follow(spark, landing_dir)
+    record_versions(read_files(spark, landing_dir, except_ids=_journal(spark, landing_dir)), landing_dir)
+    return spark.readStream.schema(SCHEMAS["landed_files"]).parquet(without_wildcards(_journal_path(landing_dir)))
 
-def _scan(reader: DataFrameReader | DataStreamReader, uri: str) -> DataFrame:
-    without_wildcards = re.sub(r"([\\\[\]{}*?])", r"\\\1", uri)
-    files = reader.load(without_wildcards, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True)
-    return _as_landed(files, F.substr("path", F.lit(len(uri) + 2)))
 
+def _journal(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return spark.read.schema(_JOURNAL).parquet(without_wildcards(_journal_path(landing_dir)))
 
-def _empty_files(uri: str) -> list[tuple[str, datetime, bytes]]:
-    """Spark leaves files of zero bytes out of its scans, but a load has to report them."""
-    store, root = open_store(uri)
-    listing = store.get_file_info(fs.FileSelector(root, recursive=True))
-    found = [(file.path[len(root) + 1 :], file.mtime) for file in listing if file.is_file and not file.size]
-    return [(name, time, b"") for name, time in found if not re.search(r"(^|/)[._]", name)]
 
+def _journal_path(landing_dir: str) -> str:
+    return f"{landing_dir}/{JOURNAL}/versions"
 
-def _as_landed(files: DataFrame, name_on_disk: Column) -> DataFrame:
-    decoded = F.try_url_decode(F.replace(name_on_disk, F.lit("+"), F.lit("%2B")))
-    return files.select(
-        F.xxhash64("path", "modificationTime").alias("file_id"),
-        F.coalesce(decoded, name_on_disk).alias("file_name"),
-        F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime").cast("timestamp_ntz")).alias("landed_at"),
-        F.col("content").alias("file_bytes"),
-    )
 
+def _list_files(spark: SparkSession, uri: str) -> DataFrame:
+    """One task names the folder's own entries, and its subfolders are shared out among the others."""
 
-def _name_on_disk(name: str) -> str:
-    return re.sub(r"^[._]", lambda hidden: f"%{ord(hidden[0]):02X}", quote(name, safe=" "))
+    def expand(batches: Iterator[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
+        store, root = open_store(uri)
+        for batch in batches:
+            for name in batch.filter(batch["is_folder"])["file_name"].to_pylist():
+                now = time.time_ns() // 1000
+                rows = [
+                    (entry.path[len(root) + 1 :], not entry.is_file, entry.size, (entry.mtime_ns or 0) // 1000, now)
+                    for entry in store.get_file_info(fs.FileSelector(f"{root}/{name}".rstrip("/"), recursive=recursive))
+                    if entry.is_file or (entry.type == fs.FileType.Directory and not recursive)
+                ]
+                wanted = [row for row in rows if row[0] != JOURNAL and not _UNFINISHED.fullmatch(row[0])]
+                yield pa.RecordBatch.from_pylist([dict(zip(batch.schema.names, row)) for row in wanted], batch.schema)
+            yield batch.filter(pc.invert(batch["is_folder"]))
+
+    start = spark.range(1, numPartitions=1).selectExpr(
+        "'' AS file_name", "true AS is_folder", "id AS size", "id AS modified_micros", "id AS listed_micros"
+    )
+    entries = start.mapInArrow(lambda batches: expand(batches, False), _LISTING)
+    shared_out = entries.repartition(spark.sparkContext.defaultParallelism)
+    files = shared_out.mapInArrow(lambda batches: expand(batches, True), _LISTING)
+    modified, listed = F.col("modified_micros"), F.col("listed_micros")
+    unsettled = F.when(listed - modified < _CLOCK_GRAIN_MICROS, listed)
+    file_id = F.xxhash64("file_name", "size", modified, unsettled).alias("file_id")
+    landed_at = F.expr(f"{EPOCH_SQL} + modified_micros * INTERVAL '0.000001' SECOND").alias("landed_at")
+    return materialize(files.select(file_id, "file_name", landed_at))

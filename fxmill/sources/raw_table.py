@@ -1,28 +1,32 @@
 """The append-only raw table and its ledger of loaded files.
 
-A load writes its rows, then its ledger entries, and one commit shows both. A load that stops before
-that commit has added nothing, so trying again neither loses nor doubles rows.
+Each load is a partition of plain Parquet, with its ledger entries in a hidden folder inside, so one rename shows
+both. A load that stops before its commit has added nothing, so trying again neither loses nor doubles rows.
 """
 
 import logging
+from collections.abc import Iterable
 from datetime import UTC, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from fxmill.functions.documents import content_hash, decode_utf8, element_text, file_elements
+from fxmill.functions.documents import content_hash, file_elements
 from fxmill.operators.latest import keep_first
 from fxmill.operators.lookup import broadcast_if_small
 from fxmill.operators.windows import with_ordinal
+from fxmill.sources.filesystem import Folder
+from fxmill.sources.landing import VERSION_ORDER
+from fxmill.sources.published import PublishedTable
 from fxmill.sources.tables import SCHEMAS
-from fxmill.sources.versioned import CommitLog, read_folders
+from fxmill.sources.versioned import read_folders
 from fxmill.workspace import checkpoint_counted
 
 FILE_KEY = ("source_file", "content_hash")
-VERSION_ORDER = ("landed_at", "file_id")
 _ROWS = f"{SCHEMAS['raw_quotes']}, file_id BIGINT, content_hash STRING"
-_ENTRIES = "file_id BIGINT, source_file STRING, content_hash STRING, loaded_at TIMESTAMP_NTZ, row_count BIGINT"
+_ENTRIES = "file_id BIGINT, source_file STRING, content_hash STRING, inserted_at TIMESTAMP_NTZ, row_count BIGINT"
+_LEDGER = "_ledger/entries"
 _MICROSECOND = "INTERVAL '0.000001' SECOND"
 
 _logger = logging.getLogger(__name__)
@@ -32,38 +36,50 @@ class PendingLoad(NamedTuple):
     """A load whose rows are written but not yet recorded."""
 
     folder: str
+    files: int
+    malformed: int
 
 
 class RawTable:
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self._spark = spark
-        self._log = CommitLog(spark, path)
+        self._table = PublishedTable(spark, path, _ROWS, partition="load_number")
 
     def has(self, label: str | None) -> bool:
-        return self._log.has(label)
+        return self._table.has(label)
 
-    def rows(self) -> DataFrame:
-        """One row per loaded element: its JSON text, load time, file and position."""
-        return self._read("rows", _ROWS).where("source_pos IS NOT NULL")
+    def loads(self) -> list[int]:
+        return sorted(map(int, self._table.partitions()))
+
+    def rows(self, loads: Iterable[int] | None = None) -> DataFrame:
+        """One row per element of the given loads, by default of all: its JSON text, load time, file and position."""
+        return self._table.read(loads)
+
+    def entries(self) -> DataFrame:
+        """One row per file that a load has looked at. ``row_count`` is null if it was malformed."""
+        folders = [f"{self._table.folder(load)}/{_LEDGER}" for load in self.loads()]
+        return read_folders(self._spark, folders, _ENTRIES).withColumnRenamed("inserted_at", "loaded_at")
 
     def ledger(self) -> DataFrame:
         """One row per loaded file, with the number of its elements."""
-        return self._read("entries", _ENTRIES).where("row_count IS NOT NULL")
+        return self.entries().where("row_count IS NOT NULL")
 
     def malformed_files(self) -> DataFrame:
         """The files that were empty or not valid JSON. Nothing of them was loaded."""
-        return self._read("entries", _ENTRIES).where("row_count IS NULL").drop("row_count")
-
-    def adopt(self, history: DataFrame, label: str = "history") -> None:
-        """Take over the rows of an earlier raw table, once."""
-        if self.has(label):
-            return
-        folder = self._log.new_folder()
-        history.write.parquet(f"{folder}/rows")
-        loads = read_folders(self._spark, [f"{folder}/rows"], _ROWS).withColumnRenamed("inserted_at", "loaded_at")
-        entries = loads.groupBy("source_file", "loaded_at").agg(F.count("*").alias("row_count"))
-        entries.write.parquet(f"{folder}/entries")
-        self._log.commit(folder, label)
+        return self.entries().where("row_count IS NULL").drop("row_count")
+
+    def clear(self) -> None:
+        """Start over with no rows and an empty ledger."""
+        self._table.clear()
+
+    def adopt(self, history: DataFrame, label: str | None = "history") -> None:
+        """Take over the rows of another raw table as one load; with a ``label``, only once."""
+        if not self.has(label):
+            draft = self._table.draft(history)
+            entries = draft.rows.groupBy("source_file", "inserted_at").agg(F.count("*").alias("row_count"))
+            entries.write.parquet(f"{self._table.own_partition(draft.folder)}/{_LEDGER}")
+            self._table.commit(draft.folder, label)
 
     def load(self, files: DataFrame, label: str | None = None, earlier_ledger: DataFrame | None = None) -> None:
         """Load the ``files`` that are new; with a ``label``, only if no load has carried it yet."""
@@ -78,13 +94,14 @@ class RawTable:
         loaded_at: datetime | None = None,
         earlier_ledger: DataFrame | None = None,
     ) -> PendingLoad:
-        """Write the elements of those ``files`` whose name and bytes have not been seen together.
+        """Write the elements and ledger entries of those ``files`` whose name and bytes have not been seen together.
 
         ``earlier_ledger`` lists files that another loader has loaded. ``loaded_at`` defaults to now,
         and then is always later than every earlier load. Set ``names_repeat`` to False for a folder,
         which cannot hold two versions of a name.
         """
-        seen = self._read("entries", _ENTRIES).select(*FILE_KEY)
+        folder = self._table.new_folder()
+        seen = self.entries().select(*FILE_KEY)
         if earlier_ledger is not None:
             seen = seen.unionByName(earlier_ledger.select(*FILE_KEY))
         named = files.withColumnRenamed("file_name", "source_file")
@@ -96,42 +113,41 @@ class RawTable:
         else:
             new = hashed.join(seen, list(FILE_KEY), "left_anti")
 
-        parsed = new.withColumn("elements", file_elements(decode_utf8("file_bytes")))
+        parsed = new.withColumn("elements", file_elements("file_bytes"))
         counted = parsed.withColumn("row_count", F.array_size("elements").cast("bigint"))
-        # A file without elements leaves one row without a position, from which its ledger entry is made.
-        rows = counted.select("*", F.posexplode_outer("elements").alias("position", "element")).select(
-            element_text(F.col("element")).alias("raw_data"),
+        # Ahead of its elements, each file gets one row that becomes its ledger entry.
+        with_entry = F.concat(F.array(F.lit(None).cast("string")), F.coalesce("elements", F.array()))
+        rows = counted.select("*", F.posexplode(with_entry).alias("position", "raw_data")).select(
+            "raw_data",
             F.expr(load_time).alias("inserted_at"),
-            F.col("position").cast("bigint").alias("source_pos"),
+            (F.col("position") - 1).cast("bigint").alias("source_pos"),
             "file_id",
             *FILE_KEY,
             "row_count",
+            (F.col("position") == 0).alias("is_entry"),
         )
-        folder = self._log.new_folder()
-        rows.write.parquet(f"{folder}/rows")
-        return PendingLoad(folder)
+        counter = Observation()
+        counts = F.count_if("is_entry").alias("files"), F.count_if(F.isnull("row_count")).alias("malformed")
+        rows.observe(counter, *counts).write.partitionBy("is_entry").parquet(folder)
+
+        draft, partition = Folder(self._spark, folder), self._table.own_partition(folder).removeprefix(f"{folder}/")
+        for written, place in (("is_entry=false", partition), ("is_entry=true", f"{partition}/{_LEDGER}")):
+            Folder(self._spark, f"{folder}/{written}").create()
+            draft.rename(written, place)
+        return PendingLoad(folder, **counter.get)
 
     def record(self, load: PendingLoad, label: str | None = None) -> None:
-        """Write a ledger entry for each file among the load's written rows, and make the load visible."""
-        written = read_folders(self._spark, [f"{load.folder}/rows"], f"{_ROWS}, row_count BIGINT")
-        entries = written.where("coalesce(source_pos, 0) = 0").selectExpr(
-            "file_id", *FILE_KEY, "inserted_at AS loaded_at", "row_count"
-        )
-        counter = Observation()
-        entries = entries.observe(counter, F.count_if(F.isnull("row_count")).alias("malformed"))
-        entries.write.parquet(f"{load.folder}/entries")
-        self._log.commit(load.folder, label)
-        if malformed := counter.get["malformed"]:
-            _logger.warning("Loaded nothing of %d malformed files; the raw table lists them.", malformed)
+        """Make the load visible. One that found nothing new leaves no trace, unless it has a label to remember."""
+        if load.files or label:
+            self._table.commit(load.folder, label)
+        if load.malformed:
+            _logger.warning("Loaded nothing of %d malformed files; the raw table lists them.", load.malformed)
 
     def _next_load_time(self) -> datetime:
         now = datetime.now(UTC).replace(tzinfo=None)
-        latest = self._read("entries", _ENTRIES).agg(F.expr(f"max(loaded_at) + {_MICROSECOND}")).first()[0]
+        latest = self.loads() and self.entries().agg(F.expr(f"max(loaded_at) + {_MICROSECOND}")).first()[0]
         return max(now, latest or now)
 
-    def _read(self, part: str, schema: str) -> DataFrame:
-        return read_folders(self._spark, [f"{folder}/{part}" for folder in self._log.current_folders()], schema)
-
 
 def _distinct_versions(files: DataFrame, seen: DataFrame) -> DataFrame:
     """The first version of each unseen name and content, with its ``revision`` number within the name.
@@ -142,4 +158,4 @@ def _distinct_versions(files: DataFrame, seen: DataFrame) -> DataFrame:
     firsts = keep_first(files, FILE_KEY, VERSION_ORDER, VERSION_ORDER).join(seen, list(FILE_KEY), "left_anti")
     numbered = with_ordinal(firsts, ["source_file"], VERSION_ORDER, "revision")
     chosen = broadcast_if_small(*checkpoint_counted(numbered.select("file_id", *FILE_KEY, "revision")))
-    return files.select("file_id", "file_bytes").join(chosen, "file_id")
+    return files.select("file_id", *FILE_KEY, "file_bytes").join(chosen, ["file_id", *FILE_KEY])

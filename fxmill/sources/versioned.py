@@ -2,7 +2,7 @@
 
 Every write goes to a new folder under ``data/`` and becomes visible when an empty marker file under
 ``commits/`` names that folder. Nothing is overwritten: a job that stops midway leaves the table
-as it was, and readers of an earlier version are not disturbed. A table has one writer at a time.
+as it was, and readers of an earlier version are not disturbed. Of two writes that overlap, the second to commit fails.
 """
 
 import uuid
@@ -15,13 +15,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from fxmill.operators.latest import keep_last
-from fxmill.sources.filesystem import Folder
+from fxmill.sources.filesystem import Folder, without_wildcards
 
 VERSION = "_version"
 MAX_UNCOMPACTED_COMMITS = 32
 _MARKER_SUFFIX = ".commit"
 
 
+class ConcurrentWriteError(Exception):
+    """Raised for a write that began before another was committed. Nothing of it is visible."""
+
+
 class Commit(NamedTuple):
     number: int
     replaces: bool
@@ -33,6 +37,7 @@ class CommitLog:
     """The ordered list of a table's finished writes."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._data = f"{path}/data"
         self._markers = Folder(spark, f"{path}/commits")
 
@@ -53,23 +58,33 @@ class CommitLog:
     def next_number(self) -> int:
         return len(self._markers.names())
 
+    def current_commits(self) -> list[Commit]:
+        """The latest replacement and everything added since."""
+        commits = self.commits()
+        return commits[max((at for at, commit in enumerate(commits) if commit.replaces), default=0) :]
+
     def current_folders(self) -> list[str]:
-        """The folders of the latest replacement and of everything added since."""
-        folders = []
-        for commit in self.commits():
-            if commit.replaces:
-                folders.clear()
-            folders.append(commit.folder)
-        return folders
+        return [commit.folder for commit in self.current_commits()]
 
     def new_folder(self) -> str:
-        return f"{self._data}/{uuid.uuid4().hex}"
+        """Begin a write. Its folder carries the number that its commit will claim."""
+        return f"{self._data}/{self.next_number()}-{uuid.uuid4().hex}"
+
+    @staticmethod
+    def number_of(folder: str) -> int:
+        return int(folder.rsplit("/", 1)[-1].split("-")[0])
 
     def commit(self, folder: str, label: str | None = None, replaces: bool = False) -> None:
-        mode = "replace" if replaces else "append"
-        name = folder.rsplit("/", 1)[-1]
-        parts = (f"{self.next_number():012d}", mode, name, quote(label or "", safe=""))
-        self._markers.touch(".".join(parts) + _MARKER_SUFFIX)
+        """Claim the folder's number. If two claim it at the same instant, a second look makes them withdraw."""
+        number = self.number_of(folder)
+        parts = (f"{number:012d}", "replace" if replaces else "append", folder.rsplit("/", 1)[-1], quote(label or "", safe=""))
+        marker = ".".join(parts) + _MARKER_SUFFIX
+        if self.next_number() == number:
+            self._markers.touch(marker)
+            if sum(commit.number == number for commit in self.commits()) == 1:
+                return
+            Folder(self._spark, f"{self._markers.uri}/{marker}").remove()
+        raise ConcurrentWriteError(f"Another job committed to {self._markers.uri} during this write.")
 
 
 def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType | str) -> DataFrame:
@@ -77,7 +92,7 @@ def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType
         schema = DataType.fromDDL(schema)
     if not folders:
         return spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
-    return spark.read.schema(schema).parquet(*folders)
+    return spark.read.schema(schema).parquet(*map(without_wildcards, folders))
 
 
 class Draft(NamedTuple):
@@ -113,7 +128,7 @@ class VersionedTable:
             return read_folders(self._spark, folders, self._schema)
         if not folders:
             raise FileNotFoundError(f"Nothing has been published at {self._path}.")
-        return self._spark.read.parquet(*folders)
+        return self._spark.read.parquet(*map(without_wildcards, folders))
 
     def draft(self, rows: DataFrame) -> Draft:
         """Write rows without showing them, so that they can be checked first."""

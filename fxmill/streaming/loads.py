@@ -8,16 +8,19 @@ from fxmill.functions.pairs import MAJOR_CURRENCIES
 from fxmill.functions.quote_fields import quote_id
 from fxmill.functions.times import day_of, hours
 from fxmill.operators.latest import keep_first
+from fxmill.plans.ingest.extract import land_passing
+from fxmill.plans.ingest.responses import of_passing_attempts
 from fxmill.plans.models.fact import FACT_KEY, METRIC_COLUMNS
 from fxmill.plans.models.merge import FactTable
+from fxmill.sources import landing
 from fxmill.sources.quotes import CURRENCY_QUOTE, LOAD_ORDER, keyed_rows, with_fields
 from fxmill.sources.raw_table import FILE_KEY, RawTable
 from fxmill.sources.tables import read_table
 from fxmill.sources.versioned import KeyedTable, VersionedTable
 from fxmill.streaming.job import StreamingJob
 from fxmill.streaming.recent import RecentKeys
-from fxmill.streaming.replay import replay
-from fxmill.workspace import materialize
+from fxmill.streaming.replay import DEFAULT_DELIVERIES, in_arrival_order, replay
+from fxmill.workspace import discarding_intermediates, materialize, new_folder
 
 # Thirty weekday quotes span about six weeks, so every regular redelivery falls within this.
 MAX_QUOTE_AGE_DAYS = 60
@@ -72,8 +75,7 @@ class FactRefresh(StreamingJob):
         self._fact = FactTable(spark, f"{folder}/fact")
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        if not self._fact.has(label):
-            self._fact.merge(batch, label)
+        self._fact.merge(batch, label)
 
     def read(self) -> DataFrame:
         return self._fact.read()
@@ -119,6 +121,24 @@ def stream_file_ingest(spark: SparkSession, data_dir: str, output_dir: str | Non
     return with_fields(rows, *fields).select(*FILE_KEY, "source_pos", *fields)
 
 
+def stream_extracted_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Land the logged responses in turn while a stream follows the landing folder and loads every version.
+
+    The stream is restarted between the deliveries, so most files are replaced before it looks.
+    """
+    folder = output_dir or new_folder(spark, "followed")
+    landing_dir = f"{folder}/landing"
+    landing.follow(spark, landing_dir)
+    with discarding_intermediates():
+        passing = materialize(of_passing_attempts(read_table(spark, data_dir, "api_responses")))
+        for responses in in_arrival_order(passing, "requested_at", DEFAULT_DELIVERIES):
+            land_passing(responses, landing_dir)
+            FileIngest(spark, folder).catch_up(landing.stream_files(spark, landing_dir))
+    fields = ("code", "codein", "bid", "epoch")
+    name, version = landing.original_name(F.col("source_file")).alias("source_file"), F.col("file_id").alias("response_id")
+    return with_fields(FileIngest(spark, folder).read(), *fields).select(name, version, "source_pos", *fields)
+
+
 def stream_drop_redelivered(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Pass each quote downstream once, although overlapping extracts keep delivering it."""
     return replay(FirstDeliveries, read_table(spark, data_dir, "raw_quotes"), "inserted_at", output_dir).read()

@@ -1,14 +1,18 @@
 """Pricing payments as they arrive, with the ticks that had arrived by then."""
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxmill.functions.times import day_of, hours
 from fxmill.operators.asof import asof_join_as_known
 from fxmill.plans.rates.payments import PAYMENT_ORDER, fresh_tick, is_foreign
+from fxmill.sources.filesystem import Folder, without_wildcards
 from fxmill.sources.tables import read_table
 from fxmill.sources.ticks import TICK_ORDER, home_ticks
-from fxmill.sources.versioned import StateTable, VersionedTable
+from fxmill.sources.versioned import StateTable, VersionedTable, read_folders
 from fxmill.streaming.job import StreamingJob
 from fxmill.streaming.recent import REDELIVERY_HOURS
 from fxmill.streaming.replay import replay
@@ -17,6 +21,7 @@ from fxmill.workspace import discarding_intermediates, materialize
 MAX_TICK_AGE_HOURS = 24
 _PAYMENT = ("currency", *PAYMENT_ORDER, "amount", "received_at")
 _TICK = ("currency", *TICK_ORDER, "bid", "received_at")
+_TICK_SCHEMA = "currency STRING, quoted_at TIMESTAMP_NTZ, tick_id BIGINT, bid DOUBLE, received_at TIMESTAMP_NTZ"
 
 
 def interleave(payments: DataFrame, ticks: DataFrame) -> DataFrame:
@@ -28,14 +33,13 @@ class PaymentPricing(StreamingJob):
     """Prices each foreign payment once. Each of the two feeds must come in arrival order.
 
     A payment waits until the tick feed has passed its arrival time, so its price does not depend on
-    which feed is ahead. A payment can be booked long before it arrives, so ticks are kept in a table
+    which feed is ahead. A payment can be booked long before it arrives, so ticks are kept by day in a table
     rather than in a stream-stream join, whose watermark would drop it.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        ticks = "currency STRING, quoted_at TIMESTAMP_NTZ, tick_id BIGINT, bid DOUBLE, received_at TIMESTAMP_NTZ"
-        self._ticks = VersionedTable(spark, f"{folder}/ticks", ticks)
+        self._ticks_path = f"{folder}/ticks"
         recent = (
             "currency STRING, booked_at TIMESTAMP_NTZ, payment_id BIGINT, amount DECIMAL(18,4), "
             "received_at TIMESTAMP_NTZ, is_priced BOOLEAN"
@@ -47,7 +51,9 @@ class PaymentPricing(StreamingJob):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         ticks = batch.where("tick_id IS NOT NULL")
-        self._ticks.append(home_ticks(ticks).select(*_TICK), label)
+        # A replayed batch stores its ticks twice, which is no different from their being delivered twice.
+        by_day = home_ticks(ticks).select(*_TICK, day_of("quoted_at").alias("day")).hint("rebalance", "day")
+        by_day.write.mode("append").partitionBy("day").parquet(self._ticks_path)
         arrived = batch.where(is_foreign()).select(*_PAYMENT, F.lit(False).alias("is_priced"))
         payments = arrived.unionByName(self._recent.read()).groupBy(*_PAYMENT)
         payments = payments.agg(F.bool_or("is_priced").alias("is_priced"))
@@ -74,11 +80,19 @@ class PaymentPricing(StreamingJob):
         horizon = payments.agg(F.max("received_at") - hours(REDELIVERY_HOURS)).scalar()
         self._recent.replace(settled.where(~F.col("is_priced") | (F.col("received_at") >= horizon)), label)
 
+    def ticks_of(self, days: Iterable[date]) -> DataFrame:
+        """The stored ticks of these days. No other day's folder is opened."""
+        names = {f"day={day}" for day in days} & set(Folder(self._spark, self._ticks_path).names())
+        if not names:
+            return read_folders(self._spark, [], _TICK_SCHEMA)
+        reader = self._spark.read.schema(_TICK_SCHEMA).option("basePath", self._ticks_path)
+        return reader.parquet(*(without_wildcards(f"{self._ticks_path}/{name}") for name in sorted(names)))
+
     def _price(self, payments: DataFrame) -> DataFrame:
         oldest = F.col("booked_at") - hours(MAX_TICK_AGE_HOURS)
         both_days = F.array(day_of(oldest), day_of("booked_at"))
         days = payments.select("currency", F.explode(both_days).alias("day")).distinct()
-        ticks = self._ticks.read().where(F.col("quoted_at") >= payments.agg(F.min(oldest)).scalar())
+        ticks = self.ticks_of(day for (day,) in days.select("day").distinct().collect())
         ticks = ticks.withColumn("day", day_of("quoted_at")).join(days, ["currency", "day"], "left_semi")
         matched = asof_join_as_known(
             payments, ticks.select(*_TICK).distinct(), ["currency"], PAYMENT_ORDER, TICK_ORDER, "received_at"

@@ -45,14 +45,14 @@ def replay[Job: StreamingJob](
     if Folder(spark, folder).names():
         raise FileExistsError(f"A replay needs an empty folder, but {folder} is in use.")
     feed = Feed(rows, f"{folder}/feed")
-    for part in _in_arrival_order(rows, arrival, deliveries):
+    for part in in_arrival_order(rows, arrival, deliveries):
         feed.deliver(part)
         job = new_job(spark, folder)
         job.catch_up(feed.stream())
     return job
 
 
-def _in_arrival_order(rows: DataFrame, arrival: str, parts: int) -> list[DataFrame]:
+def in_arrival_order(rows: DataFrame, arrival: str, parts: int) -> list[DataFrame]:
     first, last = rows.agg(epoch_micros(F.min(arrival)), epoch_micros(F.max(arrival))).first()
     if first is None:
         return [rows]

@@ -29,6 +29,7 @@ ARROW_TYPES = {
     "DOUBLE": pa.float64(),
     "BOOLEAN": pa.bool_(),
     "BINARY": pa.binary(),
+    "DATE": pa.date32(),
     "TIMESTAMP_NTZ": pa.timestamp("us"),
     "DECIMAL(18,4)": pa.decimal128(18, 4),
     "ARRAY<STRING>": pa.list_(pa.string()),
@@ -107,6 +108,22 @@ def table_rows(data_dir: str, name: str) -> list[dict]:
     return [dict(zip(table.columns, row)) for row in table.fetchall()]
 
 
+def passing_responses(data_dir: str) -> list[dict]:
+    """The responses of attempts without a fault, in order, each with its ``quotes`` and their codes filled in."""
+    responses = sorted(table_rows(data_dir, "api_responses"), key=lambda row: (row["requested_at"], row["response_id"]))
+    failed = set()
+    for row in responses:
+        is_array = (row["body"] or "").lstrip().startswith("[")
+        quotes = parse_file(row["body"].encode()) if is_array else None
+        sound = quotes is not None and all(isinstance(quote, dict) for quote in quotes)
+        if sound and row["status"] == 200 and row["pair"].count("-") == 1:
+            defaults = dict(zip(("code", "codein"), row["pair"].split("-")))
+            row["quotes"] = [quote | {key: quote.get(key) or code for key, code in defaults.items()} for quote in quotes]
+        else:
+            failed.add((row["run_id"], row["attempt"]))
+    return [row for row in responses if (row["run_id"], row["attempt"]) not in failed]
+
+
 def assert_matches_definition(result: DataFrame, data_dir: str, name: str) -> None:
     expected = query(data_dir, definition(name))
     types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]

@@ -6,8 +6,8 @@ import pytest
 
 from fxmill import cli
 from fxmill.plans.ingest.responses import ExtractError
+from fxmill.sources.published import PublishedTable
 from fxmill.sources.service import http_service
-from fxmill.sources.versioned import VersionedTable
 from tests.support import assert_matches_definition, assert_same_rows, write_tables
 
 
@@ -30,7 +30,7 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 def test_a_job_keeps_its_table_and_saves_its_result(spark, awkward_dir, tmp_path):
     table, saved = str(tmp_path / "table"), str(tmp_path / "saved")
     assert cli.main(["run", "build_pair_fact", "--data", awkward_dir, "--output", table, "--save", saved]) == 0
-    assert_matches_definition(VersionedTable(spark, table).read(), awkward_dir, "pair_fact")
+    assert_matches_definition(PublishedTable(spark, table).read(), awkward_dir, "pair_fact")
     assert_matches_definition(spark.read.parquet(saved), awkward_dir, "pair_fact")
 
 
@@ -48,7 +48,7 @@ def test_the_daily_run_asks_the_service_for_the_major_pairs(spark, tmp_path, mon
     answer = 200, json.dumps([{"bid": 7, "timestamp": 1}])
     monkeypatch.setattr(cli, "http_service", partial(http_service, get=lambda url: answer))
     assert daily(tmp_path, "--service-url", "https://quotes.invalid") == 0
-    fact = VersionedTable(spark, str(tmp_path / "out" / "fact")).read()
+    fact = spark.read.parquet(str(tmp_path / "out" / "fact"))
     assert_same_rows(fact.select("currency_code"), [("USD",), ("EUR",), ("BTC",)])
 
 

@@ -15,7 +15,7 @@ from fxmill.sources.quotes import LOAD_ORDER, with_fields
 from fxmill.sources.raw_table import RawTable
 from fxmill.sources.service import http_get, http_service
 from fxmill.streaming.loads import stream_file_ingest
-from tests.support import assert_same_rows, frame, parse_file, read_field, table_rows
+from tests.support import assert_same_rows, frame, parse_file, passing_responses, read_field, table_rows
 
 
 def response(number: int, pair: str, quotes, status: int | None = 200, day: int = 1, attempt: int = 1) -> tuple:
@@ -89,21 +89,10 @@ def test_streamed_files_are_each_loaded_once(spark, data_dir):
 
 
 def test_backlog_loads_every_changed_file_once(spark, data_dir):
-    responses = sorted(table_rows(data_dir, "api_responses"), key=lambda row: (row["requested_at"], row["response_id"]))
-    failed = set()
-    for row in responses:
-        is_array = (row["body"] or "").lstrip().startswith("[")
-        row["quotes"] = parse_file(row["body"].encode()) if is_array else None
-        sound = row["quotes"] is not None and all(isinstance(quote, dict) for quote in row["quotes"])
-        if not (sound and row["status"] == 200 and row["pair"].count("-") == 1):
-            failed.add((row["run_id"], row["attempt"]))
-    passing = [row for row in responses if (row["run_id"], row["attempt"]) not in failed]
-    latest = {(row["requested_at"].date(), row["pair"]): row for row in passing}
-
+    latest = {(row["requested_at"].date(), row["pair"]): row for row in passing_responses(data_dir)}
     loaded, expected = defaultdict(list), []
     for (day, pair), row in sorted(latest.items()):
-        defaults = dict(zip(("code", "codein"), pair.split("-")))
-        quotes = [quote | {key: quote.get(key) or value for key, value in defaults.items()} for quote in row["quotes"]]
+        quotes = row["quotes"]
         is_new = quotes not in loaded[pair]
         if is_new:
             loaded[pair].append(quotes)
@@ -200,9 +189,9 @@ def test_a_folder_is_loaded_whole_and_reloaded_only_where_it_changed(spark, tmp_
     load_folder(spark, str(folder), raw)
 
     assert raw.rows().orderBy(*LOAD_ORDER).select("source_file", "source_pos", "raw_data").collect() == [
-        ("a.json", 0, '{"x":{"y":1}}'),
+        ("a.json", 0, '{"x": {"y": 1}}'),
         ("a.json", 1, None),
-        ("by hand/b+c.txt", 0, '{"name":"D�lar"}'),
+        ("by hand/b+c.txt", 0, '{"name": "D�lar"}'),
         ("a.json", 0, "7"),
     ]
     assert_same_rows(raw.malformed_files().select("source_file"), [("cut.json",), ("e",)])
@@ -234,7 +223,7 @@ def test_overlapping_daily_runs_keep_one_fact_row_per_quote(spark, tmp_path):
         log = [response(number, pair, daily_quotes(first, first + 19)) for number, pair in pairs]
         results.append(job.run(frame(spark, "api_responses", log)).passed)
 
-    assert (job.raw.rows().count(), job.staging.read().count(), job.fact.read().count()) == (180, 180, 90)
+    assert [job.warehouse.model(name).count() for name in ("raw_quotes", "staging", "fact")] == [180, 180, 90]
     assert results == [True, False, False, False]
     report = job.test_report.read()
     assert report.count() == 12
@@ -245,7 +234,7 @@ def test_overlapping_daily_runs_keep_one_fact_row_per_quote(spark, tmp_path):
 def test_without_deduplication_the_fact_keeps_every_delivery(spark, tmp_path):
     job = daily.DailyRun(spark, str(tmp_path / "landing"), str(tmp_path), deduplicate=False)
     result = job.run(frame(spark, "api_responses", [response(1, "USD-BRL", daily_quotes(0, 1) * 2)]))
-    assert (job.fact.read().count(), result.failed_tests) == (4, 2)
+    assert (job.warehouse.model("fact").count(), result.failed_tests) == (4, 2)
 
 
 @pytest.mark.parametrize("breaks", [1, 2])

@@ -22,8 +22,8 @@ from fxmill.plans.models.publish import publish_clean, publish_if_passing, stage
 from fxmill.plans.models.staging import stage, stage_quotes
 from fxmill.plans.models.warehouse import Warehouse
 from fxmill.plans.quality.suite import check_declarations, check_models, require_declarations_passed
+from fxmill.sources.published import PublishedTable
 from fxmill.sources.tables import read_table
-from fxmill.sources.versioned import VersionedTable
 from tests.support import assert_matches_definition, assert_same_rows, defined_rows, frame, raw_row, settings
 
 NEW_YEAR = 1704067200
@@ -97,16 +97,16 @@ def test_models_are_published_by_name_and_offered_in_order(spark, awkward_dir):
 
 
 def test_rewriting_the_fact_leaves_the_same_rows_and_counts_skipped_ones(spark, awkward_dir, tmp_path):
-    raw, table = read_table(spark, awkward_dir, "raw_quotes"), VersionedTable(spark, str(tmp_path))
+    raw, table = read_table(spark, awkward_dir, "raw_quotes"), PublishedTable(spark, str(tmp_path))
     keyless = sum(key is None for (key,) in defined_rows(awkward_dir, "staged_quotes", "quote_id"))
     assert write_deduplicated_fact(raw, table) == keyless
     assert write_deduplicated_fact(raw.union(raw).repartition(5), table) == 2 * keyless
-    assert_matches_definition(VersionedTable(spark, str(tmp_path)).read(), awkward_dir, "deduplicated_fact")
+    assert_matches_definition(PublishedTable(spark, str(tmp_path)).read(), awkward_dir, "deduplicated_fact")
 
 
 def test_skipped_rows_are_counted_when_no_row_has_a_key(spark, tmp_path):
     raw = frame(spark, "raw_quotes", [raw_row(position, bid=5) for position in range(3)])
-    assert write_deduplicated_fact(raw, VersionedTable(spark, str(tmp_path))) == 3
+    assert write_deduplicated_fact(raw, PublishedTable(spark, str(tmp_path))) == 3
 
 
 @pytest.mark.usefixtures("at_scale")
@@ -127,7 +127,7 @@ def test_a_late_quote_rewrites_only_the_rows_that_it_reaches(spark, tmp_path):
 
 
 def test_a_fact_that_fails_its_tests_is_not_published(spark, tmp_path):
-    fact, quarantine = (VersionedTable(spark, str(tmp_path / name)) for name in ("fact", "quarantine"))
+    fact, quarantine = (PublishedTable(spark, str(tmp_path / name)) for name in ("fact", "quarantine"))
     rows = [
         raw_row(0, code="USD", bid=5, timestamp=1),
         raw_row(1, code="USD", timestamp=1),
@@ -146,7 +146,7 @@ def test_a_fact_that_fails_its_tests_is_not_published(spark, tmp_path):
 
 def test_every_raw_row_is_either_staged_or_quarantined(spark, awkward_dir, tmp_path):
     raw = read_table(spark, awkward_dir, "raw_quotes")
-    staging, quarantine = (VersionedTable(spark, str(tmp_path / name)) for name in ("staging", "quarantine"))
+    staging, quarantine = (PublishedTable(spark, str(tmp_path / name)) for name in ("staging", "quarantine"))
     stage_strictly(raw, staging, quarantine)
     assert staging.read().count() + quarantine.read().agg(F.sum("copies")).first()[0] == raw.count()
     assert staging.read().join(quarantine.read(), ["inserted_at", "source_file", "source_pos"]).isEmpty()
