@@ -154,7 +154,8 @@ def _joined(requests: DataFrame, table: DataFrame, shards: int) -> DataFrame:
                 if row["block"] is None:
                     grams, counts = unpack(row["grams"]), unpack(row["counts"])
                 else:
-                    answers.append((row["shard"], row["block"], None, pack(B.look_up(grams, counts, unpack(row["grams"])))))
+                    found = B.look_up(grams, counts, unpack(row["grams"]))
+                    answers.append((row["shard"], row["block"], None, pack(found)))
             yield batch_of(answers, _COUNTS)
 
     both = table.unionByName(requests.drop("counts"), allowMissingColumns=True)
@@ -175,15 +176,18 @@ def _scores(blocks: DataFrame, model: NgramCounts, backoff: float, without_own:
         frequency, matched = 1 / context, np.zeros(len(hashes), np.int64)
         for order in orders:
             known = unpack_all(found.filter(pc.field("order") == order)["counts"])
-            counts = _counts_by_word(B.ngram_hashes(hashes, places, order), places >= order - 1, owners, known, without_own)
+            grams = B.ngram_hashes(hashes, places, order)
+            counts = _counts_by_word(grams, places >= order - 1, owners, known, without_own)
             is_known = (counts > 0) & (context > 0)
             frequency[is_known], matched[is_known] = counts[is_known] / context[is_known], order
             context = np.roll(counts, 1)
         given_up = np.minimum(places + 1, len(orders)) - np.maximum(matched, 1)
         scores = np.bincount(owners, np.log10(frequency) + given_up * np.log10(backoff), len(lengths))
         width = len(orders) + 1
-        matches = np.bincount(owners * width + matched, minlength=len(lengths) * width)
-        columns = [block["doc_ids"][0].values, lengths, scores.astype(np.float64), B.list_array(matches, [width] * len(lengths))]
+        matches = B.list_array(
+            np.bincount(owners * width + matched, None, len(lengths) * width), [width] * len(lengths)
+        )
+        columns = [block["doc_ids"][0].values, lengths, scores.astype(np.float64), matches]
         return pa.table(columns, names=["doc_id", "n_words", "log10_score", "matches"])
 
     found = reduce(DataFrame.unionByName, answers).drop("grams")

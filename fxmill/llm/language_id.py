@@ -221,7 +221,8 @@ def _expected_counts(examples: DataFrame, model: LanguageModel) -> np.ndarray:
                 repeats = np.bincount(words.codes, minlength=len(words.vocabulary))[lattice.owners]
                 counts = lattice.expected_counts(model.weights[:, language], repeats)
                 pieces = np.flatnonzero(counts)
-                yield pa.record_batch([pieces * len(model.languages) + language, counts[pieces]], names=["cell", "uses"])
+                cells = pieces * len(model.languages) + language
+                yield pa.record_batch([cells, counts[pieces]], names=["cell", "uses"])
 
     sums = examples.mapInArrow(expect, "cell BIGINT, uses DOUBLE").groupBy("cell").sum("uses").toArrow()
     counts = np.zeros(model.weights.shape)

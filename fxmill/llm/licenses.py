@@ -106,9 +106,10 @@ def with_licenses(docs: DataFrame, templates: Sequence[Template] | None = None,
 
     categories = list(dict.fromkeys([*CATEGORIES, *(template.category for template in templates)]))
     strictest = F.get(F.array_intersect(F.lit(categories), F.col("notices.category")), 0)
-    return with_fields(docs, scan(whole_text()), ["notices"]).withColumns(
-        {"licenses": F.sort_array(F.array_distinct("notices.license")), "category": F.coalesce(strictest, F.lit("none"))}
-    )
+    summary = {
+        "licenses": F.sort_array(F.array_distinct("notices.license")), "category": F.coalesce(strictest, F.lit("none"))
+    }
+    return with_fields(docs, scan(whole_text()), ["notices"]).withColumns(summary)
 
 
 def normal_words(text: str, start: int = 0, end: int | None = None) -> list[Word]:

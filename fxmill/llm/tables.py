@@ -12,9 +12,14 @@ SCHEMAS = {
 }
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table, and size the session's Arrow batches for rows that hold whole texts."""
+def use_small_batches(spark: SparkSession) -> None:
+    """Size the session's Arrow batches for rows that hold whole texts. This changes memory use, never a result."""
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table for a corpus job, which also calls for ``use_small_batches``."""
+    use_small_batches(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -132,7 +132,9 @@ def resolve_revisits(records: DataFrame, inherited: Iterable[str] = ("payload",)
     """Give revisits the ``inherited`` columns of their response, and its ``record_id`` as ``refers_to``."""
     inherited, is_revisit = list(inherited), F.col("record_type") == "revisit"
     responses = records.where(~is_revisit)
-    originals = responses.select(F.col("warc_id").alias("refers_to_warc_id"), F.col("record_id").alias("refers_to"), *inherited)
+    originals = responses.select(
+        F.col("warc_id").alias("refers_to_warc_id"), F.col("record_id").alias("refers_to"), *inherited
+    )
     revisits = records.where(is_revisit).drop("refers_to", *inherited).join(originals, "refers_to_warc_id", "left")
     return responses.withColumn("refers_to", F.lit(None).cast("long")).unionByName(revisits)
 
@@ -146,7 +148,11 @@ def _keyed(records: DataFrame, layout: ArchiveLayout) -> DataFrame:
     captured_at = F.coalesce(_warc_date(records), F.lit(layout.default_date))
     url = F.make_valid_utf8("url")
     return records.select(
-        key.alias("key"), record_id.alias("record_id"), url.alias("url"), captured_at.alias("captured_at"), payload.alias("payload")
+        key.alias("key"),
+        record_id.alias("record_id"),
+        url.alias("url"),
+        captured_at.alias("captured_at"),
+        payload.alias("payload"),
     )
 
 
@@ -176,7 +182,8 @@ def _originals(index: DataFrame, layout: ArchiveLayout) -> DataFrame:
 
     This way the payloads are shuffled only once, to their shards.
     """
-    keys = index.where(F.col("size") >= layout.min_revisit_bytes).withColumn("content", F.substring_index("key", ":", -1))
+    large = index.where(F.col("size") >= layout.min_revisit_bytes)
+    keys = large.withColumn("content", F.substring_index("key", ":", -1))
     original = F.max(F.struct("key", "url", "captured_at")).alias("original")
     repeated = store(keys.groupBy("content").agg(original, F.count("*").alias("rows")).where(F.col("rows") > 1))
     notes = keys.select("key", "content").distinct().join(repeated, "content")
@@ -214,7 +221,9 @@ def _members(rows: Iterator[dict], layout: ArchiveLayout) -> Iterator[tuple[int
         copy += 1
 
 
-def _write_shard(members: Iterator[tuple[int | None, bytes]], uri: str, shard: int, layout: ArchiveLayout) -> Iterator[dict]:
+def _write_shard(
+    members: Iterator[tuple[int | None, bytes]], uri: str, shard: int, layout: ArchiveLayout
+) -> Iterator[dict]:
     """Write the members to as many files as they need, and yield each file's manifest row."""
     files, root = open_store(uri)
     record_id, member = next(members, (None, None))

@@ -66,11 +66,15 @@ def documents(spark: SparkSession, rows: Sequence[tuple], partitions: int = 3) -
     """Rows of ``doc_id, text`` and optionally ``lang, source``."""
     names = ["doc_id", "text", "lang", "source"]
     schema = pa.schema([(name, pa.int64() if name == "doc_id" else pa.string()) for name in names])
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(names, row)) for row in rows], schema)).repartition(partitions)
+    return spark.createDataFrame(
+        pa.Table.from_pylist([dict(zip(names, row)) for row in rows], schema)
+    ).repartition(partitions)
 
 
 def with_clashes(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: F.lit("unrelated") for name in CLASHING}).withColumn("a.b", F.create_map(F.lit(1), F.lit(2)))
+    return rows.withColumns({name: F.lit("unrelated") for name in CLASHING}).withColumn(
+        "a.b", F.create_map(F.lit(1), F.lit(2))
+    )
 
 
 def words_of(text: str | None) -> list[str]:

@@ -44,7 +44,9 @@ def test_names_are_ranks_however_the_rows_are_partitioned(spark):
     texts = ["m"] * 100 + list("zebracrossing")
     with settings(spark, MANY_PARTITIONS):
         found = text_identities(documents(spark, list(enumerate(texts)))).collect()
-    assert {row.doc_id: row.name for row in found} == {at: sorted(set(texts)).index(text) for at, text in enumerate(texts)}
+    assert {row.doc_id: row.name for row in found} == {
+        at: sorted(set(texts)).index(text) for at, text in enumerate(texts)
+    }
 
 
 def test_dropping_keeps_one_whole_row_per_text(spark):

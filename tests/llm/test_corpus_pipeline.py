@@ -13,7 +13,9 @@ STAGES = dict(corpus_pipeline.STAGES)
 
 def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     words = random.Random(0)
-    rows = [(at, prose(words, 200, language), language, "ab"[at % 2]) for at, language in enumerate(["en", "de", "es"] * 10)]
+    rows = [
+        (at, prose(words, 200, language), language, "ab"[at % 2]) for at, language in enumerate(["en", "de", "es"] * 10)
+    ]
     rows += [(50, "123 456", "en", "a"), (51, rows[1][1], "de", "b"), (52, rows[2][1] + " más", "es", "a")]
     docs = documents(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
     docs.write.parquet(str(tmp_path / "documents.parquet"))
@@ -30,7 +32,9 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert Counter(row.doc_id for row in tokens) == kept[4] and all(row.round_trips and row.token_ids for row in tokens)
 
 
-@pytest.mark.parametrize("name, rows_left", [("language_id", 7), ("exact_dedup", 8), ("jaccard_join", 10), ("sentencepiece", 12)])
+@pytest.mark.parametrize(
+    "name, rows_left", [("language_id", 7), ("exact_dedup", 8), ("jaccard_join", 10), ("sentencepiece", 12)]
+)
 def test_odd_rows_with_clashing_columns(spark, name, rows_left):
     docs = with_clashes(documents(spark, [(doc_id, text, "en" if doc_id else None) for doc_id, text in odd_rows()]))
     result = STAGES[name](spark, docs, "")

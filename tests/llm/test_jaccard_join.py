@@ -22,7 +22,9 @@ ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 def by_brute_force(rows, length, threshold):
     rows = sorted(rows, key=lambda row: (row[0] is None, row[0] or 0))
     texts = [words_of((text or "").translate(ASCII_LOWER)) for _, text in rows]
-    sets = [{tuple(words[at : at + length]) for at in range(max(len(words) - length + 1, bool(words)))} for words in texts]
+    sets = [
+        {tuple(words[at : at + length]) for at in range(max(len(words) - length + 1, bool(words)))} for words in texts
+    ]
 
     def is_linked(one, other):
         if not one or min(len(one), len(other)) < threshold * max(len(one), len(other)):
@@ -104,7 +106,9 @@ def test_components_of_a_shuffled_chain_and_a_hub(spark):
 
 @given(st.sets(st.integers(0, 40)), st.sets(st.integers(0, 40)))
 def test_the_suffix_filter_never_underestimates(one, other):
-    assert len(one & other) <= overlap_bound(np.array(sorted(one)), np.array(sorted(other))) <= min(len(one), len(other))
+    assert len(one & other) <= overlap_bound(
+        np.array(sorted(one)), np.array(sorted(other))
+    ) <= min(len(one), len(other))
 
 
 @given(st.lists(st.integers(0, 2**64 - 1)))

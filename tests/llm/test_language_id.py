@@ -62,7 +62,10 @@ def test_odd_rows_with_clashing_columns(spark, model):
     assert len(found) == len(rows) and model.languages == sorted(SYLLABLES)
     for row in found:
         has_letter = any(map(str.isalpha, row.text or ""))
-        assert row.lang_pred in model.languages and 1 / 3 <= row.score <= 1 if has_letter else (row.lang_pred, row.score) == ("und", 0)
+        if has_letter:
+            assert row.lang_pred in model.languages and 1 / 3 <= row.score <= 1
+        else:
+            assert (row.lang_pred, row.score) == ("und", 0)
 
 
 def test_the_whole_text_decides(spark, model):
@@ -73,12 +76,16 @@ def test_the_whole_text_decides(spark, model):
 
 def test_a_tie_goes_to_the_first_language(spark):
     docs = documents(spark, [(1, "same words", "b"), (2, "same words", "a")])
-    assert {(row.lang_pred, round(row.score, 6)) for row in predict_languages(docs, fit_languages(docs)).collect()} == {("a", 0.5)}
+    assert {
+        (row.lang_pred, round(row.score, 6)) for row in predict_languages(docs, fit_languages(docs)).collect()
+    } == {("a", 0.5)}
 
 
 def test_filtering_keeps_whole_rows_of_wanted_languages(spark, model):
     words = random.Random(2)
-    docs = with_clashes(documents(spark, [(1, prose(words, 30, "es")), (2, prose(words, 30, "de")), (3, "42"), (4, None)]))
+    docs = with_clashes(
+        documents(spark, [(1, prose(words, 30, "es")), (2, prose(words, 30, "de")), (3, "42"), (4, None)])
+    )
     kept = keep_languages(docs, model)
     assert kept.columns == docs.columns and sorted(row.doc_id for row in kept.collect()) == [1, 2]
     assert keep_languages(docs, model, wanted=["de"]).select("doc_id", "score").collect() == [(2, "unrelated")]

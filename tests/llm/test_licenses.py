@@ -65,7 +65,8 @@ def test_a_notice_reports_its_span_and_differences(scanner):
 
 
 def test_odd_rows_with_clashing_columns_and_a_notice_at_the_very_end(spark):
-    last = prose(random.Random(0), 50_000) + " All rights reserved. Released under the MIT License. Licensed under CC BY-NC 4.0"
+    notices = "All rights reserved. Released under the MIT License. Licensed under CC BY-NC 4.0"
+    last = f"{prose(random.Random(0), 50_000)} {notices}"
     rows = [*odd_rows(), (1, last), (2, "All rights reserved. Released under the MIT License."), (3, "license " * 5000)]
     found = with_licenses(with_clashes(documents(spark, rows))).select("doc_id", "licenses", "category").collect()
     assert len(found) == len(rows)

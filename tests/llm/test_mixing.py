@@ -29,7 +29,9 @@ def check_plan(planned, rows, tolerance):
     for _, text, source in rows:
         sizes[source] += len(words_of(text))
     targets = targets_by_resharing(sizes)
-    assert as_multiset((row.doc_id, row.size) for row in planned) == as_multiset((row[0], len(words_of(row[1]))) for row in rows)
+    assert as_multiset((row.doc_id, row.size) for row in planned) == as_multiset(
+        (row[0], len(words_of(row[1]))) for row in rows
+    )
     for row in planned:
         assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
         assert row.taken in (0, row.size, 2 * row.size)
@@ -38,7 +40,9 @@ def check_plan(planned, rows, tolerance):
 
 
 def test_sample_meets_every_target_to_the_word(spark, large_dir):
-    check_plan(plan_source_mix(spark, large_dir).collect(), query(large_dir, "SELECT doc_id, text, source FROM documents"), 0.5)
+    check_plan(
+        plan_source_mix(spark, large_dir).collect(), query(large_dir, "SELECT doc_id, text, source FROM documents"), 0.5
+    )
 
 
 def test_odd_rows_with_clashing_columns(spark):

@@ -66,4 +66,6 @@ def test_the_sample_is_bounded_and_conflicting_labels_are_averaged(spark):
 def test_no_rows_to_learn_from_or_to_judge(spark, model):
     empty = documents(spark, [])
     assert score_quality(empty, model).collect() == []
-    assert score_quality(documents(spark, [(1, "words")]), fit_quality(empty, labels_of(spark, []))).first().score == 0.5
+    assert score_quality(
+        documents(spark, [(1, "words")]), fit_quality(empty, labels_of(spark, []))
+    ).first().score == 0.5

@@ -35,21 +35,29 @@ def test_likeness_equals_that_of_chains_built_in_python(spark, length, distance)
     words = random.Random(0)
     texts = [prose(words, 80) for _ in range(10)]
     pairs = [(text, edited(text, words, 6)) for text in texts] + list(zip(texts, texts[1:]))
-    pairs += [("no1 anchor1 here1 x", "no1 anchor1 here1 y"), (None, ""), ("!!!", "???"), ("The Cat, sat", "the cat sat!")]
+    pairs += [
+        ("no1 anchor1 here1 x", "no1 anchor1 here1 y"), (None, ""), ("!!!", "???"), ("The Cat, sat", "the cat sat!")
+    ]
     one, other = (spot_signatures(F.col(name), chain_length=length, distance=distance) for name in "ab")
     found = spark.createDataFrame(pairs, "a STRING, b STRING").select(likeness(one, other)).collect()
-    assert [row[0] for row in found] == [jaccard(chains(a, length, distance), chains(b, length, distance)) for a, b in pairs]
+    assert [row[0] for row in found] == [
+        jaccard(chains(a, length, distance), chains(b, length, distance)) for a, b in pairs
+    ]
 
 
 def test_odd_rows_with_clashing_columns(spark):
     signed = with_fingerprints(with_clashes(documents(spark, odd_rows())))
     found = signed.select("text", "fingerprint", "signatures", as_signatures(F.col("fingerprint"))).collect()
-    assert len(found) == len(odd_rows()) and all(row[2] == row[3] and len(row[2]) == len(chains(row.text)) for row in found)
+    assert len(found) == len(odd_rows()) and all(
+        row[2] == row[3] and len(row[2]) == len(chains(row.text)) for row in found
+    )
     assert len({row.fingerprint for row in found}) == len({row.text or "" for row in found})
 
 
 def test_lengths_prune_only_what_cannot_reach_the_threshold(spark):
-    rows = spark.range(1, 400).select(F.col("id").alias("size"), F.explode(F.sequence("id", F.col("id") + 120)).alias("other"))
+    rows = spark.range(1, 400).select(
+        F.col("id").alias("size"), F.explode(F.sequence("id", F.col("id") + 120)).alias("other")
+    )
     apart = length_class(F.col("other")) - length_class(F.col("size"))
     assert rows.where((F.col("size") * 5 >= F.col("other") * 4) & (apart > 1)).isEmpty()
     pruned = [likeness(F.lit(list(range(size))), F.lit(list(range(10))), 0.8) for size in (7, 8)]
@@ -59,10 +67,16 @@ def test_lengths_prune_only_what_cannot_reach_the_threshold(spark):
 def test_groups_equal_those_of_all_pairs(spark):
     words = random.Random(1)
     bases = [prose(words, words.randint(40, 120)) for _ in range(6)]
-    texts = [edited(words.choice(bases), words, words.randint(0, 9)) + " " + prose(words, words.randint(0, 25)) for _ in range(150)]
+    texts = [
+        edited(words.choice(bases), words, words.randint(0, 9)) + " " + prose(words, words.randint(0, 25))
+        for _ in range(150)
+    ]
     texts += [None, "", bases[0], bases[0]]
     sets = [chains(text) for text in texts]
-    links = [(a, b) for a, b in combinations(range(len(texts)), 2) if 10 * len(sets[a] & sets[b]) >= 7 * len(sets[a] | sets[b])]
+    links = [
+        (a, b)
+        for a, b in combinations(range(len(texts)), 2) if 10 * len(sets[a] & sets[b]) >= 7 * len(sets[a] | sets[b])
+    ]
     rows = [*enumerate(texts), (None, bases[0]), (0, texts[0])]
     groups = components(len(texts), links)
     found = fingerprint_groups(with_clashes(documents(spark, rows)), threshold=0.7).collect()

@@ -41,7 +41,9 @@ def test_sample_gets_the_ids_of_sentencepiece_and_decodes(spark, sample_dir, lib
 
 @pytest.mark.parametrize("shared_words", [0, 50])
 def test_odd_rows_when_few_or_no_words_are_shared(spark, model, library, shared_words):
-    texts = ["a" * 100_000, "=" * 63, "ab" * 32, "<s>x</s> <0x41>", "a▁b", "x\r\n;\r\n", *(f"a{' ' * n}b" for n in range(70))]
+    texts = [
+        "a" * 100_000, "=" * 63, "ab" * 32, "<s>x</s> <0x41>", "a▁b", "x\r\n;\r\n", *(f"a{' ' * n}b" for n in range(70))
+    ]
     rows = [*odd_rows(), *enumerate(texts)]
     encoded = encode_documents(with_clashes(documents(spark, rows)), model, shared_words)
     expected = [(doc_id, library.encode(text or ""), "unrelated") for doc_id, text in rows]
@@ -59,8 +61,12 @@ def test_viterbi_equals_stepwise_merging_on_glued_pieces(spark, model):
 def test_viterbi_follows_merge_order_where_summed_scores_would_not(spark):
     pieces = ["bc", "ab", "cd", "aa", "a", "b", "c", "d"]
     numbers = {piece: number for number, piece in enumerate(pieces)}
-    found = segment_words(spark.createDataFrame([("abcd",), ("aaa",)], "word STRING"), PieceModel(numbers, numbers, [], [], 0))
-    assert {word: [pieces[at] for at in ids] for word, ids in found.collect()} == {"abcd": ["a", "bc", "d"], "aaa": ["aa", "a"]}
+    found = segment_words(
+        spark.createDataFrame([("abcd",), ("aaa",)], "word STRING"), PieceModel(numbers, numbers, [], [], 0)
+    )
+    assert {word: [pieces[at] for at in ids] for word, ids in found.collect()} == {
+        "abcd": ["a", "bc", "d"], "aaa": ["aa", "a"]
+    }
 
 
 @given(text=st.text() | st.text("ab é\n.▁"))

@@ -19,7 +19,9 @@ def records(spark, rows, partitions=3):
 
 def pages(count):
     words = random.Random(0)
-    return [(at - 20, f"http://example.org/{at}", prose(words, 100) if at % 3 else "the same page") for at in range(count)]
+    return [
+        (at - 20, f"http://example.org/{at}", prose(words, 100) if at % 3 else "the same page") for at in range(count)
+    ]
 
 
 def archive_bytes(folder):
@@ -28,17 +30,23 @@ def archive_bytes(folder):
 
 def test_sample_reads_back_with_its_digests(spark, sample_dir, tmp_path):
     rows = [(page_id, html.encode()) for page_id, html in query(sample_dir, "SELECT page_id, html FROM pages")]
-    expected = [(key, len(html), base64.b32encode(hashlib.sha1(html).digest()).decode(), "response", None) for key, html in rows]
+    expected = [
+        (key, len(html), base64.b32encode(hashlib.sha1(html).digest()).decode(), "response", None) for key, html in rows
+    ]
     found = archive_pages(spark, sample_dir, str(tmp_path))
     assert as_multiset(found.select(found.columns[:5]).collect()) == as_multiset(expected)
 
 
 def test_odd_rows_with_clashing_columns_round_trip(spark, tmp_path):
     # A payload that imitates a record, made up for the test.
-    rows = [(doc_id, None, text) for doc_id, text in odd_rows()] + [(7, "http://x/a b\r\nEvil: é", "\r\n\r\nWARC/1.1\r\n")]
+    rows = [(doc_id, None, text) for doc_id, text in odd_rows()] + [
+        (7, "http://x/a b\r\nEvil: é", "\r\n\r\nWARC/1.1\r\n")
+    ]
     write_archive(with_clashes(records(spark, rows)), str(tmp_path), SMALL)
     found = resolve_revisits(read_archive(spark, str(tmp_path))).collect()
-    assert as_multiset((row.record_id, bytes(row.payload)) for row in found) == as_multiset((row[0], (row[2] or "").encode()) for row in rows)
+    assert as_multiset((row.record_id, bytes(row.payload)) for row in found) == as_multiset(
+        (row[0], (row[2] or "").encode()) for row in rows
+    )
     assert {row.url for row in found} == {"about:blank", "http://x/a%20b%0D%0AEvil:%20%C3%A9"}
     revisits = [(row.record_id, row.refers_to) for row in found if row.record_type == "revisit"]
     assert as_multiset(revisits) == as_multiset([(900, 901), (None, 901), (904, 904), (None, 904)])
@@ -50,8 +58,12 @@ def test_files_are_ordered_rolled_listed_and_the_same_for_any_partitioning(spark
     write_archive(records(spark, pages(200)[::-1], 7), str(tmp_path / "b"), SMALL)
     files = archive_bytes(tmp_path / "a")
     assert files == archive_bytes(tmp_path / "b")
-    assert [(row.file, row.bytes, row.sha256) for row in manifest] == [(name, len(data), hashlib.sha256(data).hexdigest()) for name, data in files.items()]
-    assert 1 < len({row.shard for row in manifest}) < len(manifest) and max(row.bytes for row in manifest) <= SMALL.file_bytes
+    assert [(row.file, row.bytes, row.sha256) for row in manifest] == [
+        (name, len(data), hashlib.sha256(data).hexdigest()) for name, data in files.items()
+    ]
+    assert 1 < len(
+        {row.shard for row in manifest}
+    ) < len(manifest) and max(row.bytes for row in manifest) <= SMALL.file_bytes
     assert all(before.last_id + 1 == after.first_id for before, after in zip(manifest, manifest[1:]))
     assert all(gzip.decompress(data).startswith(b"WARC/1.1\r\nWARC-Type: warcinfo\r\n") for data in files.values())
     assert not list((tmp_path / "a").glob(".*"))
@@ -60,12 +72,16 @@ def test_files_are_ordered_rolled_listed_and_the_same_for_any_partitioning(spark
 def test_small_payloads_are_never_revisits(spark, tmp_path):
     rows = [(1, "u", "tiny"), (2, "u", "tiny"), (3, "u", "large"), (4, "u", "large")]
     write_archive(records(spark, rows), str(tmp_path), ArchiveLayout(min_revisit_bytes=5))
-    assert [row.record_id for row in read_archive(spark, str(tmp_path)).where("record_type = 'revisit'").collect()] == [3]
+    assert [
+        row.record_id for row in read_archive(spark, str(tmp_path)).where("record_type = 'revisit'").collect()
+    ] == [3]
 
 
 def test_capture_times_are_written_in_utc(spark, tmp_path):
     rows = [(1, "u", "a", datetime(2024, 3, 10, 2, 30, 5, 7, UTC)), (2, "u", "b", None)]
-    write_archive(spark.createDataFrame(rows, "record_id INT, url STRING, payload STRING, captured_at TIMESTAMP"), str(tmp_path))
+    write_archive(
+        spark.createDataFrame(rows, "record_id INT, url STRING, payload STRING, captured_at TIMESTAMP"), str(tmp_path)
+    )
     found = read_archive(spark, str(tmp_path)).select("record_id", "captured_at")
     assert dict(found.collect()) == {1: "2024-03-10T02:30:05Z", 2: "1970-01-01T00:00:00Z"}
 
