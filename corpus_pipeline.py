@@ -10,7 +10,7 @@ from fxmill.llm.frames import store, stores_result
 from fxmill.llm.jaccard_join import drop_near_copies
 from fxmill.llm.language_id import fit_languages, keep_languages
 from fxmill.llm.mixing import cyclic_weights, mix_sources
-from fxmill.llm.tables import read_table
+from fxmill.llm.tables import read_table, use_small_batches
 from fxmill.llm.tokenizing import encode_and_check
 
 
@@ -19,16 +19,19 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null texts and texts without letters go. If no row names a language, none is known and all rows go.
     """
+    use_small_batches(spark)
     return keep_languages(docs, fit_languages(docs))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each text, that with the largest id. Null and empty texts are equal."""
+    use_small_batches(spark)
     return drop_exact_copies(docs)
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group that shares 80 percent of its five-word shingles. Wordless texts stay."""
+    use_small_batches(spark)
     return drop_near_copies(docs)
 
 
@@ -39,6 +42,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row its SentencePiece ids, and check that they decode to its text. A null text has none."""
+    use_small_batches(spark)
     return encode_and_check(docs)
 
 
