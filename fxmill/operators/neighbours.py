@@ -48,7 +48,9 @@ def nearest_neighbours(
         queries = members = _Placed(rows.withColumn("cell", F.lit(0)), np.array([total]))
     else:
         queries, members = _place_in_cells(rows, total, count, shortfall, cell_rows)
-    _logger.info("Comparing each of %d vectors with %d candidates.", total, queries.sizes @ members.sizes // max(total, 1))
+    _logger.info(
+        "Comparing each of %d vectors with %d candidates.", total, queries.sizes @ members.sizes // max(total, 1)
+    )
 
     tiles = _tiled(queries, "query_block", members, "member_block", cell_rows).cogroup(
         _tiled(members, "member_block", queries, "query_block", cell_rows)

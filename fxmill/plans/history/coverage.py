@@ -67,7 +67,9 @@ def backfill_requests(
     today = F.lit(today).cast("date")
     days = F.when(start < today, F.sequence(start, F.date_sub(today, 1)))
     listed = pairs.select("pair").where(is_well_formed("pair")).distinct()
-    expected = listed.select("pair", base_of("pair").alias("code"), quote_of("pair").alias("codein"), F.explode(days).alias("day"))
+    expected = listed.select(
+        "pair", base_of("pair").alias("code"), quote_of("pair").alias("codein"), F.explode(days).alias("day")
+    )
     missing = expected.where(F.weekday("day") < 5).join(_quoted_days(raw), [*PAIR, "day"], "left_anti")
     for side in PAIR:
         missing = missing.join(holidays.selectExpr(f"currency AS {side}", "holiday AS day"), [side, "day"], "left_anti")
@@ -87,7 +89,9 @@ def completed_history(raw: DataFrame, ticks: DataFrame, pairs: DataFrame) -> Dat
 
     ``origin`` says which: ``extract`` or ``feed``. A pair has one row a day, so its window is bounded by the calendar.
     """
-    quotes = priced_quotes(raw).select(pair_of(*PAIR).alias("pair"), day_of("quoted_at").alias("day"), "quoted_at", "bid")
+    quotes = priced_quotes(raw).select(
+        pair_of(*PAIR).alias("pair"), day_of("quoted_at").alias("day"), "quoted_at", "bid"
+    )
     closes = closing_ticks(ticks, "tick_id", "quoted_at", "bid").withColumn("is_quote", F.lit(False))
     offers = closes.unionByName(quotes.withColumn("is_quote", F.lit(True)), allowMissingColumns=True)
     days = keep_last(offers, ["pair", "day"], ["is_quote", "quoted_at"])

@@ -131,7 +131,8 @@ def serve_warehouse_daily(
 def newest_quotes(fact: DataFrame) -> DataFrame:
     """Each currency's number of quotes, and the time, bid and moving average of its newest."""
     newest = F.max(F.struct("quoted_at", "bid", "bid_ma7")).alias("newest")
-    return fact.groupBy("currency_code").agg(F.count("*").alias("quotes"), newest).select("currency_code", "quotes", "newest.*")
+    currencies = fact.groupBy("currency_code").agg(F.count("*").alias("quotes"), newest)
+    return currencies.select("currency_code", "quotes", "newest.*")
 
 
 def _on_history(spark: SparkSession, data_dir: str, output_dir: str, namespace: str | None) -> DailyRun:

@@ -1,5 +1,6 @@
 """Withdrawing broken loads from a raw table and repairing the fact as if they had not happened."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -64,7 +65,7 @@ class LoadRollback:
             self.ledger.replace(ledger.join(broken, _load("loaded_at") == F.col("load"), "left_anti"))
         return changes
 
-    def _replace_raw_months(self, rows: DataFrame, label: str, months: list[date] = ()) -> None:
+    def _replace_raw_months(self, rows: DataFrame, label: str, months: Sequence[date] = ()) -> None:
         folder = self.raw.new_folder()
         self.raw.draft_partitions(rows, folder, months)
         self.raw.commit(folder, label)

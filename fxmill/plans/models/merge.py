@@ -1,5 +1,6 @@
 """Keeping a deduplicated fact current by merging loads into it."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window, WindowSpec
@@ -56,7 +57,9 @@ class FactTable:
         """``merge_staged`` for raw rows."""
         return self.merge_staged(stage(raw, lineage=True), label)
 
-    def merge_staged(self, staged: DataFrame, label: str | None = None, withdrawn: DataFrame | None = None) -> DataFrame:
+    def merge_staged(
+        self, staged: DataFrame, label: str | None = None, withdrawn: DataFrame | None = None
+    ) -> DataFrame:
         """Merge staged rows and return the rows that changed, each with its ``action`` and ``old_bid``.
 
         The action is ``insert`` for a new quote, ``update`` if the bids in the row's frame changed, and
@@ -70,14 +73,15 @@ class FactTable:
         if not self.table.partitions():
             self._write(_measured(incoming), folder)
         else:
-            marks = (incoming.limit(0) if withdrawn is None else withdrawn).selectExpr(*FACT_KEY, "true AS is_withdrawn")
+            withdrawn = incoming.limit(0) if withdrawn is None else withdrawn
+            marks = withdrawn.selectExpr(*FACT_KEY, "true AS is_withdrawn")
             incoming = materialize(incoming.unionByName(marks, allowMissingColumns=True))
             self._replace_changed_months(_changes(incoming, self.rows_around(incoming)), folder)
         self.table.commit(folder, label)
         return self._changes_in(folder)
 
     def rows_around(self, quotes: DataFrame) -> DataFrame:
-        """The stored rows that ``quotes`` can change, and as ``is_context`` the rows that their frames reach back to."""
+        """The stored rows that ``quotes`` can change, and as ``is_context`` those that their frames reach back to."""
         touched = quotes.select("currency_code", month_of("quoted_at").alias("month"), F.lit(True).alias("is_touched"))
         counts = [f"{self.table.folder(month)}/{_CELL_COUNTS}" for month in self.table.partitions()]
         stored = read_folders(self._spark, counts, "currency_code STRING, cell_month DATE, rows BIGINT")
@@ -99,15 +103,17 @@ class FactTable:
         changes.observe(found, F.collect_set("month").alias("months")).write.parquet(f"{folder}/changes")
         if months := set(map(str, found.get["months"])):
             changes = self._changes_in(folder)
-            kept = self.table.read(sorted(months & set(self.table.partitions()))).join(changes, list(FACT_KEY), "left_anti")
+            stored = self.table.read(sorted(months & set(self.table.partitions())))
+            kept = stored.join(changes, list(FACT_KEY), "left_anti")
             self._write(kept.unionByName(changes.where("action != 'delete'").select(*_STORED)), folder, months)
 
-    def _write(self, rows: DataFrame, folder: str, months: set[str] = frozenset()) -> None:
+    def _write(self, rows: DataFrame, folder: str, months: Iterable[str] = ()) -> None:
         self.table.draft_partitions(rows.select(*_STORED), folder, months)
         draft = Folder(self._spark, folder)
         if partitions := [name for name in draft.names() if name.startswith("month=")]:
             written = read_folders(self._spark, [f"{folder}/{name}" for name in partitions], _SCHEMA)
-            counts = written.groupBy("currency_code", month_of("quoted_at").alias("cell_month")).agg(F.count("*").alias("rows"))
+            cells = written.groupBy("currency_code", month_of("quoted_at").alias("cell_month"))
+            counts = cells.agg(F.count("*").alias("rows"))
             counts.withColumn("month", F.col("cell_month")).write.partitionBy("month").parquet(f"{folder}/counts")
             for name in partitions:
                 Folder(self._spark, f"{folder}/counts/{name}").create()
@@ -157,7 +163,11 @@ def _changes(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     )
     changed = _measured(standing.select("*", "new.*"), probe=standing).withColumn("action", action)
     deleted = quotes.where("new IS NULL AND old IS NOT NULL").select(
-        *FACT_KEY, "old", quote_id("currency_code"), month_of("quoted_at").alias("month"), F.lit("delete").alias("action")
+        *FACT_KEY,
+        "old",
+        quote_id("currency_code"),
+        month_of("quoted_at").alias("month"),
+        F.lit("delete").alias("action"),
     )
     changes = changed.where("action IS NOT NULL").unionByName(deleted, allowMissingColumns=True)
     return changes.select(*_STORED, "action", F.col("old.bid").alias("old_bid"))

@@ -47,8 +47,8 @@ def check_declarations(declarations: DataFrame, tables: Mapping[str, DataFrame])
         if rules := [Rule(column, kind) for column, kind in checks if kind != ACCEPTED_VALUES]:
             found = run_rules({name: (table, rules)}).selectExpr("column_name", "rule AS rule_kind", "failures")
             counts.append(declared.join(F.broadcast(found), ["column_name", "rule_kind"]).select("rule_id", "failures"))
-        texts = [column for column, kind in checks if kind == ACCEPTED_VALUES and dict(table.dtypes)[column] == "string"]
-        if texts:
+        types = dict(table.dtypes)
+        if texts := [column for column, kind in checks if kind == ACCEPTED_VALUES and types[column] == "string"]:
             counts.append(_unaccepted_values(declared, table, texts))
 
     failures = F.col("failures")
@@ -68,7 +68,8 @@ def _unaccepted_values(declared: DataFrame, table: DataFrame, columns: list[str]
     rules = declared.where((F.col("rule_kind") == ACCEPTED_VALUES) & F.col("column_name").isin(columns))
     rules = rules.where("accepted IS NOT NULL")
     listed = rules.select("rule_id", "column_name", F.explode(F.array_distinct("accepted")).alias("value"))
-    named = listed.join(values, ["column_name", "value"], "left_semi").groupBy("rule_id").agg(F.count("*").alias("named"))
+    present = listed.join(values, ["column_name", "value"], "left_semi")
+    named = present.groupBy("rule_id").agg(F.count("*").alias("named"))
     totals = F.broadcast(values.groupBy("column_name").agg(F.count("*").alias("total")))
     joined = rules.join(totals, "column_name", "left").join(named, "rule_id", "left")
     return joined.select("rule_id", (F.zeroifnull("total") - F.zeroifnull("named")).alias("failures"))

@@ -76,8 +76,8 @@ class CommitLog:
 
     def commit(self, folder: str, label: str | None = None, replaces: bool = False) -> None:
         """Claim the folder's number. If two claim it at the same instant, a second look makes them withdraw."""
-        number = self.number_of(folder)
-        parts = (f"{number:012d}", "replace" if replaces else "append", folder.rsplit("/", 1)[-1], quote(label or "", safe=""))
+        number, mode = self.number_of(folder), "replace" if replaces else "append"
+        parts = (f"{number:012d}", mode, folder.rsplit("/", 1)[-1], quote(label or "", safe=""))
         marker = ".".join(parts) + _MARKER_SUFFIX
         if self.next_number() == number:
             self._markers.touch(marker)

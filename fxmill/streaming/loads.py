@@ -135,8 +135,9 @@ def stream_extracted_files(spark: SparkSession, data_dir: str, output_dir: str |
             land_passing(responses, landing_dir)
             FileIngest(spark, folder).catch_up(landing.stream_files(spark, landing_dir))
     fields = ("code", "codein", "bid", "epoch")
-    name, version = landing.original_name(F.col("source_file")).alias("source_file"), F.col("file_id").alias("response_id")
-    return with_fields(FileIngest(spark, folder).read(), *fields).select(name, version, "source_pos", *fields)
+    rows = with_fields(FileIngest(spark, folder).read(), *fields).withColumnRenamed("file_id", "response_id")
+    name = landing.original_name(F.col("source_file")).alias("source_file")
+    return rows.select(name, "response_id", "source_pos", *fields)
 
 
 def stream_drop_redelivered(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -30,7 +30,11 @@ def tables(seed: int = 7) -> dict[str, list[tuple]]:
         "load_ledger": _ledger(random, raw, files),
         "api_responses": _responses(random),
         "currency_pairs": [(pair, None) for pair in [*PAIRS, *RARE_PAIRS[:-1], "-", "USD–BRL", "Ç-BRL"]],
-        "market_holidays": [(code, (START + timedelta(days=day)).date(), None) for code in ("BRL", "EUR", "usd") for day in (9, 9, 40 + len(code))],
+        "market_holidays": [
+            (code, (START + timedelta(days=day)).date(), None)
+            for code in ("BRL", "EUR", "usd")
+            for day in (9, 9, 40 + len(code))
+        ],
         "quote_ticks": ticks,
         "tick_reviews": [
             (number, random.choice(ticks)[0], _moment(random), random.choice([True, False, False, None]))

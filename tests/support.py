@@ -118,7 +118,9 @@ def passing_responses(data_dir: str) -> list[dict]:
         sound = quotes is not None and all(isinstance(quote, dict) for quote in quotes)
         if sound and row["status"] == 200 and row["pair"].count("-") == 1:
             defaults = dict(zip(("code", "codein"), row["pair"].split("-")))
-            row["quotes"] = [quote | {key: quote.get(key) or code for key, code in defaults.items()} for quote in quotes]
+            row["quotes"] = [
+                quote | {key: quote.get(key) or code for key, code in defaults.items()} for quote in quotes
+            ]
         else:
             failed.add((row["run_id"], row["attempt"]))
     return [row for row in responses if (row["run_id"], row["attempt"]) not in failed]

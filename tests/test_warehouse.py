@@ -128,14 +128,18 @@ def test_readers_see_each_days_fact(spark, data_dir, tmp_path):
             files.append(file)
         for code, series in bids.items():
             frame_bids = [series[time] for time in sorted(series)[-7:] if series[time] is not None]
-            expected.append((day, code, len(series), max(series), series[max(series)], fmean(frame_bids) if frame_bids else None))
+            expected.append(
+                (day, code, len(series), max(series), series[max(series)], fmean(frame_bids) if frame_bids else None)
+            )
     for _ in range(2):
         assert_same_rows(serve_warehouse_daily(spark, data_dir, str(tmp_path)), expected)
 
 
 @pytest.mark.parametrize("commits", [1, 2, 3])
 def test_a_rollback_that_stops_is_completed_by_the_next(spark, tmp_path, monkeypatch, commits):
-    sound, unrecorded, short = quotes(spark, [0, 1]), quotes(spark, [1, 2], bid=7, load_day=2), quotes(spark, [60], load_day=3)
+    sound, unrecorded, short = quotes(spark, [0, 1]), quotes(
+        spark, [1, 2], bid=7, load_day=2
+    ), quotes(spark, [60], load_day=3)
     ledger = [(day, "quotes.json", "", datetime(2024, 2, day), 2) for day in (1, 1, 3)]
     rollback, commit, done = LoadRollback(spark, str(tmp_path)), CommitLog.commit, []
     rollback.adopt(sound.union(unrecorded).union(short), frame(spark, "load_ledger", ledger))
