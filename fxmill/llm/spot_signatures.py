@@ -9,11 +9,12 @@ import math
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxmill.llm.frames import attach, let, store, stores_result, whole_text
 from fxmill.llm.linking import as_fraction, rounded_up, similar_groups, sizes_fit
+from fxmill.llm.tables import read_table
 
 # Articles, conjunctions, prepositions and auxiliary verbs of English, German, French and Spanish.
 COMMON_WORDS = (
@@ -27,6 +28,11 @@ SPOT_DISTANCE = 1
 THRESHOLD = 0.8
 
 
+def group_by_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose spot signatures are at least 80 percent alike."""
+    return fingerprint_groups(read_table(spark, data_dir, "documents"))
+
+
 def spot_signatures(
     text: Column, anchors: Sequence[str] = COMMON_WORDS, chain_length: int = CHAIN_LENGTH, distance: int = SPOT_DISTANCE
 ) -> Column:
