@@ -22,13 +22,13 @@ from fxmill.workspace import discarding_intermediates
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every function of ``(spark, data_dir)`` in the job packages, by name."""
+    """Every public function of ``(spark, data_dir)`` in the job packages, by name."""
     jobs = {}
     for package in (plans, streaming):
         for entry in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction):
                 is_job = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-                if is_job and function.__module__ == entry.name:
+                if is_job and function.__module__ == entry.name and not name.startswith("_"):
                     jobs[name] = function
     return jobs
 
