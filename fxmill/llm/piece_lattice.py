@@ -3,29 +3,32 @@
 A byte-pair model has merge ranks instead of probabilities, and summing its scores would give other ids than
 SentencePiece does. So a piece is weighed by the merges that build it, each counting more than all later ones
 together. Written as a descending array, such a weight adds by concatenation and compares as arrays do, and the
-heaviest path is exactly the result of merging step by step.
+heaviest path is exactly the result of merging step by step. Below its merges the array holds the piece's id, so
+the winning weight also spells out its path.
 
 That holds for pieces whose merges come in the order of their ranks, which is nearly all. Words that contain
 another kind, single characters and words over ``MAX_WORD_LENGTH`` are merged step by step, with the same result.
 """
 
 import re
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fxmill.llm.frames import let, partition_count, session_settings, store, stores_result
-from fxmill.llm.pieces import Merge, PieceModel
+from fxmill.llm.frames import partition_count, session_settings, store, stores_result
+from fxmill.llm.pieces import PieceModel
 
 MAX_WORD_LENGTH = 63
 WORDS_PER_TASK = 20_000
 
-_PLACES = MAX_WORD_LENGTH + 1
+# An entry of a weight is minus (rank, start, detail) in one integer; an id takes the rank after all merges.
+_DETAIL_BITS = 32
+_RANK_SHIFT = _DETAIL_BITS + MAX_WORD_LENGTH.bit_length()
+_ID_RANK = 1 << 24
 # A task's words are few enough to group their edges in a hash table, which saves sorting the edges.
 _HASH_GROUPING = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": str(2 * WORDS_PER_TASK)}
-_LEADER = "STRUCT<weight: ARRAY<BIGINT>, start: INT, id: INT>"
-_PATHS = "ARRAY<STRUCT<weight: ARRAY<BIGINT>, ids: ARRAY<INT>>>"
 
 
 @stores_result
@@ -41,9 +44,9 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     tasks = partition_count(spark, words.count(), WORDS_PER_TASK)
     longest = max(map(len, model.ids))
     edges = _edges(words.where(in_lattice).repartition(tasks, "word"), spark.createDataFrame(table), longest)
-    lattices = edges.groupBy(*words.columns).agg(F.sort_array(F.collect_list("edge")).alias("edges"))
+    lattices = _lattices(edges, words.columns)
     with session_settings(spark, _HASH_GROUPING):
-        folded = store(lattices.select(*words.columns, _viterbi(F.col("edges")).alias("ids")))
+        folded = store(lattices.select(*words.columns, _viterbi(F.col("characters"), F.col("edges")).alias("ids")))
 
     @F.arrow_udf("ARRAY<INT>")
     def merge_stepwise(column: pa.Array) -> pa.Array:
@@ -53,21 +56,21 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
 
 
 def _piece_table(model: PieceModel) -> tuple[pa.Table, list[str]]:
-    """``piece, id, weight`` of the pieces that merging can produce, and those that the lattice cannot weigh."""
+    """``piece, weight`` of the pieces that merging can produce, and those that the lattice cannot weigh."""
     rows, irregular = [], []
     for piece, number in model.ids.items():
         parts, steps = model.merge(piece)
         if len(parts) == 1 and steps == sorted(steps):
-            rows.append({"piece": piece, "id": number, "weight": [-_merge_key(step) for step in steps]})
+            rows.append({"piece": piece, "weight": [_entry(*step) for step in [*steps, (_ID_RANK, 0, number)]]})
         elif len(parts) == 1:
             irregular.append(piece)
     irregular += sorted(set("".join(model.ids)) - model.ids.keys())
-    schema = pa.schema([("piece", pa.string()), ("id", pa.int32()), ("weight", pa.list_(pa.int64()))])
+    schema = pa.schema([("piece", pa.string()), ("weight", pa.list_(pa.int64()))])
     return pa.Table.from_pylist(rows, schema), irregular
 
 
-def _merge_key(step: Merge) -> int:
-    return (step.rank * _PLACES + step.start) * _PLACES + step.length
+def _entry(rank: int, start: int, detail: int) -> int:
+    return -(rank << _RANK_SHIFT | start << _DETAIL_BITS | detail)
 
 
 def _edges(words: DataFrame, pieces: DataFrame, longest: int) -> DataFrame:
@@ -76,31 +79,35 @@ def _edges(words: DataFrame, pieces: DataFrame, longest: int) -> DataFrame:
     spans = words.withColumn("start", F.explode(F.sequence(F.lit(0), size - 1)))
     spans = spans.withColumn("end", F.explode(F.sequence(start + 1, F.least(size, start + longest))))
     substrings = spans.withColumn("piece", F.col("word").substr(start + 1, F.col("end") - start))
-    edge = F.struct("end", "start", "id", "weight").alias("edge")
-    return substrings.join(F.broadcast(pieces), "piece").select(*words.columns, edge)
+    return substrings.join(F.broadcast(pieces), "piece")
 
 
-def _viterbi(edges: Column) -> Column:
-    """Fold edges sorted by end and start. A single character is the last edge into its end, and settles it."""
-    no_leader = F.lit(None).cast(_LEADER)
+def _lattices(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each word's ``edges`` of several characters, and in order its ``characters``, which weigh just their id."""
+    is_single = F.col("end") == F.col("start") + 1
+    characters = F.collect_list(F.when(is_single, _placed(F.col("weight")[0], F.col("start"))))
+    longer = F.collect_list(F.when(~is_single, F.struct("end", "start", "weight")))
+    return edges.groupBy(*keys).agg(F.sort_array(characters, asc=False).alias("characters"), longer.alias("edges"))
 
-    def state(paths: Column, leader: Column) -> Column:
-        return F.struct(paths.alias("paths"), leader.alias("leader"))
 
-    def step(before: Column, edge: Column) -> Column:
-        paths, start = before["paths"], edge["start"]
+def _placed(entry: Column, start: Column) -> Column:
+    return entry - F.shiftleft(start.cast("long"), _DETAIL_BITS)
 
-        def challenge(weight: Column) -> Column:
-            return F.greatest(before["leader"], F.struct(weight.alias("weight"), start, edge["id"]).cast(_LEADER))
 
-        def settle(best: Column) -> Column:
-            ids = F.concat(paths[best["start"]]["ids"], F.array(best["id"]))
-            path = F.struct(best["weight"].alias("weight"), ids.alias("ids"))
-            return state(F.concat(paths, F.array(path)), no_leader)
+def _viterbi(characters: Column, edges: Column) -> Column:
+    """Fold over the characters, keeping the weight of the best path to each, and read the ids off the last."""
 
-        placed = F.transform(edge["weight"], lambda merge: merge - start * _PLACES)
-        extended = state(paths, challenge(F.sort_array(F.concat(paths[start]["weight"], placed), asc=False)))
-        return F.when(edge["end"] > start + 1, extended).otherwise(let(challenge(paths[start]["weight"]), settle))
+    def extend(best: Column, character: Column) -> Column:
+        def through(edge: Column) -> Column:
+            placed = F.transform(edge["weight"], lambda entry: _placed(entry, edge["start"]))
+            return F.sort_array(F.concat(best[edge["start"]], placed), asc=False)
 
-    first = state(F.array(F.struct(F.array(), F.array())).cast(_PATHS), no_leader)
-    return F.aggregate(edges, first, step, lambda last: F.element_at(last["paths"], -1)["ids"])
+        arriving = F.filter(edges, lambda edge: edge["end"] == F.size(best))
+        alone = F.concat(F.element_at(best, -1), F.array(character))
+        return F.concat(best, F.array(F.greatest(alone, F.array_max(F.transform(arriving, through)))))
+
+    def ids_of(best: Column) -> Column:
+        entries = F.filter(F.element_at(best, -1), lambda entry: entry <= _entry(_ID_RANK, 0, 0))
+        return F.transform(entries, lambda entry: (-entry % (1 << _DETAIL_BITS)).cast("int"))
+
+    return F.aggregate(characters, F.array(F.array()).cast("ARRAY<ARRAY<BIGINT>>"), extend, ids_of)

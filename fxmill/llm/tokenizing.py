@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxmill.llm import batches as B
-from fxmill.llm.frames import most_frequent, store, stores_result, text_digest, unused_name, whole_text
+from fxmill.llm.frames import most_frequent, store, stores_result, unused_name, whole_text, with_fields
 from fxmill.llm.piece_lattice import MAX_WORD_LENGTH, segment_words
 from fxmill.llm.pieces import WORD_START, PieceModel, read_piece_model
 from fxmill.llm.tables import read_table
@@ -25,38 +25,57 @@ MAX_SHARED_WORDS = 400_000
 
 
 class WordSplitter(NamedTuple):
-    """``joinable`` says which kinds of character follow each other in some piece."""
+    """The bytes that follow each other in some piece: in pairs, and in threes where a wide character starts."""
 
-    kinds: np.ndarray
     joinable: np.ndarray
+    wide_pairs: np.ndarray
 
     @classmethod
     def of(cls, model: PieceModel) -> "WordSplitter":
-        pairs = np.array([(ord(a), ord(b)) for piece in model.ids for a, b in zip(piece, piece[1:])]).reshape(-1, 2)
-        characters = np.unique(pairs)
-        kinds = np.zeros(0x110000, np.min_scalar_type(len(characters)))
-        kinds[characters] = np.arange(1, len(characters) + 1)
-        joinable = np.zeros((len(characters) + 1,) * 2, dtype=bool)
-        joinable[kinds[pairs[:, 0]], kinds[pairs[:, 1]]] = True
-        return cls(kinds, joinable)
+        pairs = {(a.encode(), b.encode()) for piece in model.ids for a, b in zip(piece, piece[1:])}
+        joinable = np.zeros((256, 256), dtype=bool)
+        joinable[:, 0x80:0xC0] = True
+        for first, second in pairs:
+            joinable[first[-1], second[0]] = True
+        wide = sorted({int.from_bytes(first[-1:] + second[:2]) for first, second in pairs if len(second) > 1})
+        return cls(joinable.ravel(), np.array(wide, np.int32))
 
     def split(self, texts: pa.Array) -> B.Words:
         """Cut texts, each with the leading space that SentencePiece gives it, into words that add up to them."""
-        spaced = pc.replace_substring(texts.cast(pa.string()), WORD_START, " ")
-        spaced = pc.if_else(pc.equal(spaced, ""), "", pc.binary_join_element_wise(" ", spaced, ""))
-        text_starts = B.offsets_of(pc.binary_length(spaced).to_numpy())
-        content = B.content_of(spaced)
-        character_starts = np.flatnonzero(np.frombuffer(content, np.uint8) & 0xC0 != 0x80)
-        kinds = self.kinds[B.code_points(content)]
-
-        is_cut = np.ones(len(kinds) + 1, dtype=bool)
-        is_cut[1:-1] = ~self.joinable[kinds[:-1], kinds[1:]]
-        is_cut[np.searchsorted(character_starts, text_starts)] = True
-        cuts = np.append(character_starts[is_cut[:-1]], content.size).astype(np.int32)
-        words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content).dictionary_encode()
+        marks = (text.as_buffer().to_pybytes().replace(WORD_START.encode(), b" ") for text in texts)
+        spaced = [text and b" " + text for text in marks]
+        text_starts, content = B.offsets_of([len(text) for text in spaced]), b"".join(spaced)
+        data = np.frombuffer(content, np.uint8)
+
+        is_cut = np.ones(len(data) + 1, dtype=bool)
+        is_cut[1:-1] = ~self.joinable.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        # Most letters beyond ASCII share their first byte, so their second decides.
+        wide = np.flatnonzero(data >= 0xC0)
+        pairs = data[wide - 1].astype(np.int32) << 16 | data[wide].astype(np.int32) << 8 | data[wide + 1]
+        is_cut[wide] = ~np.isin(pairs, self.wide_pairs)
+        is_cut[text_starts] = True
+        cuts = np.flatnonzero(is_cut).astype(np.int32)
+        words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
+        words = words.dictionary_encode()
         return B.Words(words.dictionary, words.indices.to_numpy(), np.diff(np.searchsorted(cuts, text_starts)))
 
 
+class Decoder(NamedTuple):
+    surfaces: pa.Array
+    unknown_id: int
+
+    @classmethod
+    def of(cls, model: PieceModel) -> "Decoder":
+        return cls(pa.array(model.surfaces, pa.binary()), model.unknown_id)
+
+    def decode(self, lists: pa.Array) -> pa.Array:
+        """The bytes of each list of ids, without the leading space that encoding added."""
+        numbers = lists.flatten().fill_null(self.unknown_id).to_numpy()
+        pieces = self.surfaces.take(np.where((numbers >= 0) & (numbers < len(self.surfaces)), numbers, self.unknown_id))
+        joined = pc.binary_join(B.list_array(pieces, pc.list_value_length(lists).fill_null(0).to_numpy()), b"")
+        return pc.if_else(pc.starts_with(joined, " "), pc.binary_replace_slice(joined, 0, 1, b""), joined)
+
+
 def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document, and check that its ids decode to its text."""
     return encode_and_check(read_table(spark, data_dir, "documents"))
@@ -64,15 +83,17 @@ def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_and_check(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     """``doc_id, n_tokens, token_ids, round_trips``. Only the word-start mark itself does not survive the trip."""
-    model = read_piece_model(model_path)
-    encoded = encode_documents(docs.select("doc_id", "text", text_digest().alias("digest")), model)
-    round_trips = F.sha2(decode_ids(F.col("token_ids"), model), 256) == F.col("digest")
-    return encoded.select("doc_id", "n_tokens", "token_ids", round_trips.alias("round_trips"))
+    encoded = encode_documents(docs.select("doc_id", "text"), read_piece_model(model_path), check=True)
+    return encoded.select("doc_id", "n_tokens", "token_ids", "round_trips")
 
 
-def encode_documents(docs: DataFrame, model: PieceModel, max_shared_words: int = MAX_SHARED_WORDS) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, model: PieceModel, max_shared_words: int = MAX_SHARED_WORDS, check: bool = False
+) -> DataFrame:
     """Replace ``text`` by ``token_ids``, the ids that SentencePiece gives it, and their number ``n_tokens``.
 
+    With ``check``, the ids are decoded again, and ``round_trips`` says whether that gives the text.
+
     Null and empty texts have no tokens, and bytes that are not UTF-8 read as U+FFFD. Every row is encoded on its
     own, whatever its id, so repeated rows stay repeated. No rows give no rows.
     """
@@ -83,38 +104,39 @@ def encode_documents(docs: DataFrame, model: PieceModel, max_shared_words: int =
     lexicon = _lexicon(texts, splitter, model)
     shared = most_frequent(lexicon.where(F.length("word") <= MAX_WORD_LENGTH), max_shared_words)
     shared = shared.select("word", "ids").toArrow().combine_chunks()
-    own_words = _own_words(texts, lexicon, splitter, shared["word"])
+    own_words = store(_own_words(texts, lexicon, splitter, shared["word"]))
 
     @F.arrow_udf("binary")
     def compress(column: pa.Array) -> pa.Array:
         compressor = zstandard.ZstdCompressor(level=1)
         return pa.array([compressor.compress(text.as_buffer()) for text in column], pa.binary())
 
-    @F.arrow_udf("ARRAY<INT>")
+    decoder = Decoder.of(model)
+
+    @F.arrow_udf("STRUCT<token_ids: ARRAY<INT>, round_trips: BOOLEAN>")
     def encode(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for packed, own in batches:
             for part in B.runs([zstandard.frame_content_size(frame.as_buffer()) for frame in packed]):
                 texts = pa.array([zstandard.decompress(frame.as_buffer()) for frame in packed[part]], pa.binary())
-                yield _token_ids(splitter.split(texts), shared, pa.Table.from_struct_array(own[part].flatten()))
+                ids = _token_ids(splitter.split(texts), shared, pa.Table.from_struct_array(own[part].flatten()))
+                round_trips = pc.equal(decoder.decode(ids), texts) if check else pa.nulls(len(ids), pa.bool_())
+                yield pa.StructArray.from_arrays([ids, round_trips], ["token_ids", "round_trips"])
 
     # The texts have to meet their own words in a shuffle, and travel at a third of their size.
     key_name, own_name = unused_name(docs, "_key"), unused_name(docs, "_own")
     packed = docs.withColumns({key_name: key, "text": compress(whole_text())})
     joined = packed.join(own_words.toDF(key_name, own_name), key_name, "left")
-    encoded = joined.withColumn("token_ids", encode("text", own_name)).drop(key_name, own_name, "text")
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    encoded = with_fields(joined, encode("text", own_name), ["token_ids", "round_trips"] if check else ["token_ids"])
+    return encoded.drop(key_name, own_name, "text").withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
 def decode_ids(ids: Column, model: PieceModel) -> Column:
     """The text of an array of ids. Null gives the empty text, control ids nothing, and others the unknown piece."""
-    surfaces, unknown = pa.array(model.surfaces, pa.binary()), model.unknown_id
+    decoder = Decoder.of(model)
 
     @F.arrow_udf("binary")
     def join_pieces(lists: pa.Array) -> pa.Array:
-        numbers = lists.flatten().fill_null(unknown).to_numpy()
-        pieces = surfaces.take(np.where((numbers >= 0) & (numbers < len(surfaces)), numbers, unknown))
-        joined = pc.binary_join(B.list_array(pieces, pc.list_value_length(lists).fill_null(0).to_numpy()), b"")
-        return pc.if_else(pc.starts_with(joined, " "), pc.binary_replace_slice(joined, 0, 1, b""), joined)
+        return decoder.decode(lists)
 
     return F.make_valid_utf8(join_pieces(ids).cast("string"))
 
@@ -144,7 +166,7 @@ def _own_words(texts: DataFrame, lexicon: DataFrame, splitter: WordSplitter, sha
                 yield pa.record_batch([distinct["key"], words.vocabulary.take(distinct["code"])], names=["key", "word"])
 
     uses = texts.mapInArrow(pick, "key BIGINT, word STRING").join(lexicon, "word")
-    return store(uses.groupBy("key").agg(F.collect_set(F.struct("word", "ids"))))
+    return uses.groupBy("key").agg(F.collect_set(F.struct("word", "ids")).alias("own"))
 
 
 def _token_ids(words: B.Words, *lexicons: pa.Table) -> pa.ListArray:
