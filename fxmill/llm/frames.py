@@ -4,7 +4,7 @@ import contextvars
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from functools import wraps
+from functools import partial, wraps
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,14 +33,21 @@ def store(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+@contextmanager
+def scratch() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove on leaving all that was stored inside, except by the function that this yields."""
+    outside = contextvars.copy_context()
+    with discarding_intermediates():
+        yield partial(outside.run, store)
+
+
 def stores_result[**P](build: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
     """Store what ``build`` returns, then remove everything else that it stored on the way."""
 
     @wraps(build)
     def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
-        outside = contextvars.copy_context()
-        with discarding_intermediates():
-            return outside.run(store, build(*args, **kwargs))
+        with scratch() as keep:
+            return keep(build(*args, **kwargs))
 
     return run
 

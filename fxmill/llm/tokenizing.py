@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxmill.llm import batches as B
-from fxmill.llm.frames import most_frequent, store, stores_result, unused_name, whole_text, with_fields
+from fxmill.llm.frames import most_frequent, scratch, store, stores_result, unused_name, whole_text, with_fields
 from fxmill.llm.piece_lattice import MAX_WORD_LENGTH, segment_words
 from fxmill.llm.pieces import WORD_START, PieceModel, read_piece_model
 from fxmill.llm.tables import read_table
@@ -101,10 +101,11 @@ def encode_documents(
     # Rows with equal keys would only be offered each other's words, so a collision does no harm.
     key = F.xxhash64("doc_id", "text")
     texts = docs.select(key.alias("key"), whole_text().alias("text"))
-    lexicon = _lexicon(texts, splitter, model)
-    shared = most_frequent(lexicon.where(F.length("word") <= MAX_WORD_LENGTH), max_shared_words)
-    shared = shared.select("word", "ids").toArrow().combine_chunks()
-    own_words = store(_own_words(texts, lexicon, splitter, shared["word"]))
+    with scratch() as keep:
+        lexicon = _lexicon(texts, splitter, model)
+        shared = most_frequent(lexicon.where(F.length("word") <= MAX_WORD_LENGTH), max_shared_words)
+        shared = shared.select("word", "ids").toArrow().combine_chunks()
+        own_words = keep(_own_words(texts, lexicon, splitter, shared["word"]))
 
     @F.arrow_udf("binary")
     def compress(column: pa.Array) -> pa.Array:
