@@ -2,7 +2,7 @@
 
 Texts are cut into blocks of a fixed size. The blocks are sorted and each is named by its rank. Then neighbouring
 names are paired, sorted and named again until a text has one name left. Only equal contents ever share a name,
-so unlike a hash the identity has no collisions. The text is shuffled once; later rounds move integers and halve.
+so unlike a hash the identity has no collisions. The text is shuffled once; later levels move integers and halve.
 """
 
 from collections.abc import Iterator, Sequence
@@ -29,7 +29,7 @@ _SORT_SAMPLE = {"spark.sql.execution.rangeExchange.sampleSizePerPartition": "20"
 
 def find_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for every document which row with the same text stays."""
-    return exact_copies(read_table(spark, data_dir, "documents"))
+    return exact_copies(read_table(spark, data_dir, "documents")).drop("level", "name")
 
 
 def drop_exact_copies(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:

@@ -10,7 +10,7 @@ from fxmill.llm.frames import attach, store, stores_result
 def connected_components(links: DataFrame) -> DataFrame:
     """``node, root`` for every linked node that is not itself the smallest of its component.
 
-    ``links`` has two columns of nodes. The number of rounds grows with the logarithm of a component's size.
+    ``links`` has two columns of nodes. The number of passes grows with the logarithm of a component's size.
     """
     one, other = links.columns
     edges = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
