@@ -1,5 +1,6 @@
 """Replaying a stored table as a stream, for backfills and for trying a job on past data."""
 
+import math
 from collections.abc import Callable
 from itertools import pairwise
 
@@ -12,6 +13,8 @@ from fxmill.streaming.job import StreamingJob
 from fxmill.workspace import new_folder
 
 DEFAULT_DELIVERIES = 2
+# A larger table is cut into more deliveries, so that a batch does not grow with it.
+ROWS_PER_DELIVERY = 500_000_000
 
 
 class Feed:
@@ -53,9 +56,11 @@ def replay[Job: StreamingJob](
 
 
 def in_arrival_order(rows: DataFrame, arrival: str, parts: int) -> list[DataFrame]:
-    first, last = rows.agg(epoch_micros(F.min(arrival)), epoch_micros(F.max(arrival))).first()
+    """The rows in at least ``parts`` equal spans of their ``arrival`` time."""
+    first, last, count = rows.agg(epoch_micros(F.min(arrival)), epoch_micros(F.max(arrival)), F.count("*")).first()
     if first is None:
         return [rows]
+    parts = max(parts, math.ceil(count / ROWS_PER_DELIVERY))
     span = (last - first) // parts + 1
     bounds = [from_epoch_micros(first + number * span) for number in range(parts + 1)]
     return [rows.where((F.col(arrival) >= start) & (F.col(arrival) < end)) for start, end in pairwise(bounds)]
