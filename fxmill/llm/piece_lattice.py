@@ -21,7 +21,7 @@ from fxmill.llm.frames import partition_count, session_settings, store, stores_r
 from fxmill.llm.pieces import PieceModel
 
 MAX_WORD_LENGTH = 63
-WORDS_PER_TASK = 20_000
+WORDS_PER_TASK = 10_000
 
 # An entry of a weight is minus (rank, start, detail) in one integer; an id takes the rank after all merges.
 _DETAIL_BITS = 32
@@ -85,26 +85,26 @@ def _edges(words: DataFrame, pieces: DataFrame, longest: int) -> DataFrame:
 def _lattices(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each word's ``edges`` of several characters, and in order its ``characters``, which weigh just their id."""
     is_single = F.col("end") == F.col("start") + 1
-    characters = F.collect_list(F.when(is_single, _placed(F.col("weight")[0], F.col("start"))))
-    longer = F.collect_list(F.when(~is_single, F.struct("end", "start", "weight")))
+    shift = F.shiftleft(F.col("start").cast("long"), _DETAIL_BITS).alias("shift")
+    characters = F.collect_list(F.when(is_single, F.col("weight")[0] - shift))
+    longer = F.collect_list(F.when(~is_single, F.struct("end", "start", shift, "weight")))
     return edges.groupBy(*keys).agg(F.sort_array(characters, asc=False).alias("characters"), longer.alias("edges"))
 
 
-def _placed(entry: Column, start: Column) -> Column:
-    return entry - F.shiftleft(start.cast("long"), _DETAIL_BITS)
-
-
 def _viterbi(characters: Column, edges: Column) -> Column:
-    """Fold over the characters, keeping the weight of the best path to each, and read the ids off the last."""
+    """Fold over the characters, keeping the weight of the best path to each, and read the ids off the last.
+
+    Lambdas are interpreted, and there ``concat`` takes about twice as long as ``flatten`` or ``array_append``.
+    """
 
     def extend(best: Column, character: Column) -> Column:
         def through(edge: Column) -> Column:
-            placed = F.transform(edge["weight"], lambda entry: _placed(entry, edge["start"]))
-            return F.sort_array(F.concat(best[edge["start"]], placed), asc=False)
+            placed = F.transform(edge["weight"], lambda entry: entry - edge["shift"])
+            return F.sort_array(F.flatten(F.array(best[edge["start"]], placed)), asc=False)
 
         arriving = F.filter(edges, lambda edge: edge["end"] == F.size(best))
-        alone = F.concat(F.element_at(best, -1), F.array(character))
-        return F.concat(best, F.array(F.greatest(alone, F.array_max(F.transform(arriving, through)))))
+        alone = F.array_append(F.element_at(best, -1), character)
+        return F.array_append(best, F.greatest(alone, F.array_max(F.transform(arriving, through))))
 
     def ids_of(best: Column) -> Column:
         entries = F.filter(F.element_at(best, -1), lambda entry: entry <= _entry(_ID_RANK, 0, 0))

@@ -48,7 +48,7 @@ class WordSplitter(NamedTuple):
         data = np.frombuffer(content, np.uint8)
 
         is_cut = np.ones(len(data) + 1, dtype=bool)
-        is_cut[1:-1] = ~self.joinable.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        is_cut[1:-1] = ~self.joinable[np.ndarray(max(len(data) - 1, 0), ">u2", content, strides=1)]
         # Most letters beyond ASCII share their first byte, so their second decides.
         wide = np.flatnonzero(data >= 0xC0)
         pairs = data[wide - 1].astype(np.int32) << 16 | data[wide].astype(np.int32) << 8 | data[wide + 1]
@@ -161,7 +161,7 @@ def _own_words(texts: DataFrame, lexicon: DataFrame, splitter: WordSplitter, sha
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in B.small_batches(batches):
             words = splitter.split(batch["text"])
-            is_own = ~pc.is_in(words.vocabulary, shared).to_numpy(zero_copy_only=False)[words.codes]
+            is_own = (_rows_in(shared, words.vocabulary) < 0)[words.codes]
             uses = pa.table({"key": batch["key"].take(words.owners[is_own]), "code": words.codes[is_own]})
             for distinct in uses.group_by(["key", "code"], use_threads=False).aggregate([]).to_batches():
                 yield pa.record_batch([distinct["key"], words.vocabulary.take(distinct["code"])], names=["key", "word"])
@@ -170,8 +170,17 @@ def _own_words(texts: DataFrame, lexicon: DataFrame, splitter: WordSplitter, sha
     return uses.groupBy("key").agg(F.collect_set(F.struct("word", "ids")).alias("own"))
 
 
+def _rows_in(known: pa.ChunkedArray, vocabulary: pa.Array) -> np.ndarray:
+    """For each word of a batch, a row of ``known`` that holds it, or -1. The batch is hashed, being the smaller."""
+    rows = np.full(len(vocabulary) + 1, -1)
+    rows[pc.index_in(known, vocabulary).fill_null(-1).to_numpy()] = np.arange(len(known))
+    return rows[:-1]
+
+
 def _token_ids(words: B.Words, *lexicons: pa.Table) -> pa.ListArray:
     known = pa.concat_tables(lexicon.cast(lexicons[0].schema) for lexicon in lexicons)
-    ids = known["ids"].take(pc.index_in(words.vocabulary, known["word"])).combine_chunks().take(words.codes)
-    ends = B.offsets_of(pc.list_value_length(ids).to_numpy())
-    return B.list_array(ids.flatten(), np.diff(ends[B.offsets_of(words.lengths)]))
+    ids = known["ids"].take(_rows_in(known["word"], words.vocabulary)).combine_chunks()
+    sizes = pc.list_value_length(ids).to_numpy()
+    ends = B.offsets_of(sizes[words.codes])
+    places = np.repeat(B.offsets_of(sizes)[words.codes] - ends[:-1], sizes[words.codes]) + np.arange(ends[-1])
+    return B.list_array(ids.flatten().to_numpy()[places], np.diff(ends[B.offsets_of(words.lengths)]))
