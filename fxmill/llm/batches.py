@@ -25,7 +25,10 @@ class Words(NamedTuple):
 
 
 def runs(sizes: Sequence[int]) -> Iterator[slice]:
-    """Cut rows of these sizes into runs of about ``BATCH_BYTES``. A larger row ends its run."""
+    """Cut rows of these sizes into runs of about ``BATCH_BYTES``. A larger row ends its run.
+
+    Afterwards Arrow's spare memory goes back to the system, since a worker outlives its task and would keep it.
+    """
     ends = np.cumsum(sizes, dtype=np.int64)
     start = 0
     while start < len(ends):
@@ -33,6 +36,7 @@ def runs(sizes: Sequence[int]) -> Iterator[slice]:
         stop = min(int(np.searchsorted(ends, before + BATCH_BYTES)) + 1, start + BATCH_ROWS, len(ends))
         yield slice(start, stop)
         start = stop
+    pa.default_memory_pool().release_unused()
 
 
 def slices(texts: pa.Array) -> Iterator[slice]:
