@@ -7,7 +7,8 @@ heaviest path is exactly the result of merging step by step. Below its merges th
 the winning weight also spells out its path.
 
 That holds for pieces whose merges come in the order of their ranks, which is nearly all. Words that contain
-another kind, single characters and words over ``MAX_WORD_LENGTH`` are merged step by step, with the same result.
+another kind or a character that is no piece, single characters and words over ``MAX_WORD_LENGTH`` are merged step
+by step, with the same result.
 """
 
 import re
@@ -37,7 +38,8 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     spark = words.sparkSession
     table, irregular = _piece_table(model)
     word = F.col("word")
-    in_lattice = F.length(word).between(2, MAX_WORD_LENGTH)
+    alphabet = "".join(piece for piece in model.ids if len(piece) == 1)
+    in_lattice = F.length(word).between(2, MAX_WORD_LENGTH) & (F.translate(word, alphabet, "") == "")
     if irregular:
         in_lattice &= ~word.rlike("|".join(re.sub(r"([ -/:-@\[-`{-~])", r"\\\1", piece) for piece in irregular))
 
@@ -64,7 +66,6 @@ def _piece_table(model: PieceModel) -> tuple[pa.Table, list[str]]:
             rows.append({"piece": piece, "weight": [_entry(*step) for step in [*steps, (_ID_RANK, 0, number)]]})
         elif len(parts) == 1:
             irregular.append(piece)
-    irregular += sorted(set("".join(model.ids)) - model.ids.keys())
     schema = pa.schema([("piece", pa.string()), ("weight", pa.list_(pa.int64()))])
     return pa.Table.from_pylist(rows, schema), irregular
 

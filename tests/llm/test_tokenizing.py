@@ -50,6 +50,13 @@ def test_odd_rows_when_few_or_no_words_are_shared(spark, model, library, shared_
     assert as_multiset(encoded.select("doc_id", "token_ids", "_own").collect()) == as_multiset(expected)
 
 
+def test_characters_without_a_piece_keep_their_bytes_inside_a_word(spark, library):
+    # The emoji ends in the same byte as "é", and the bar starts as a quotation mark does, so neither is cut off.
+    texts = ["\U0001f629s", "caf\U0001f629e au lait", "a \u2016b", "\u2016\u2016"]
+    found = encode_and_check(documents(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
+    assert [(row.token_ids, row.round_trips) for row in found] == [(library.encode(text), True) for text in texts]
+
+
 def test_viterbi_equals_stepwise_merging_on_glued_pieces(spark, model):
     pieces, choice = list(model.ids), random.Random(1)
     words = {"".join(choice.choices(pieces, k=choice.randint(1, 4))) for _ in range(4000)}
