@@ -9,10 +9,13 @@ the winning weight also spells out its path.
 That holds for pieces whose merges come in the order of their ranks, which is nearly all. Words that contain
 another kind or a character that is no piece, single characters and words over ``MAX_WORD_LENGTH`` are merged step
 by step, with the same result.
+
+The piece table has a row for every tail of a piece, with all the pieces that this tail ends in. The longest tail
+that matches at a character therefore brings all edges that arrive there, and only that row is grouped.
 """
 
 import re
-from collections.abc import Sequence
+from collections import defaultdict
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -28,15 +31,26 @@ WORDS_PER_TASK = 10_000
 _DETAIL_BITS = 32
 _RANK_SHIFT = _DETAIL_BITS + MAX_WORD_LENGTH.bit_length()
 _ID_RANK = 1 << 24
+# So many characters are looked up first, to learn how long the substrings that end in them need to be.
+_PROBE_LENGTH = 3
 # A task's words are few enough to group their edges in a hash table, which saves sorting the edges.
 _HASH_GROUPING = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": str(2 * WORDS_PER_TASK)}
 
+_PIECE_TABLE = pa.schema(
+    {
+        "tail": pa.string(),
+        "preceded_by": pa.string(),
+        "alone": pa.int64(),
+        "edges": pa.list_(pa.struct({"length": pa.int32(), "weight": pa.list_(pa.int64())})),
+    }
+)
+
 
 @stores_result
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     """Add ``ids`` to rows with a distinct, non-empty ``word``."""
     spark = words.sparkSession
-    table, irregular = _piece_table(model)
+    weights, irregular = _weigh_pieces(model)
     word = F.col("word")
     alphabet = "".join(piece for piece in model.ids if len(piece) == 1)
     in_lattice = F.length(word).between(2, MAX_WORD_LENGTH) & (F.translate(word, alphabet, "") == "")
@@ -44,11 +58,12 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
         in_lattice &= ~word.rlike("|".join(re.sub(r"([ -/:-@\[-`{-~])", r"\\\1", piece) for piece in irregular))
 
     tasks = partition_count(spark, words.count(), WORDS_PER_TASK)
-    longest = max(map(len, model.ids))
-    edges = _edges(words.where(in_lattice).repartition(tasks, "word"), spark.createDataFrame(table), longest)
-    lattices = _lattices(edges, words.columns)
+    # A word that is known not to be null spares the join a test of every substring.
+    regular = words.where(in_lattice).withColumn("word", F.coalesce(word, F.lit(""))).repartition(tasks, "word")
+    arrivals = _arrivals(regular, store(spark.createDataFrame(_piece_table(weights))))
+    lattices = arrivals.groupBy(*words.columns).agg(F.sort_array(F.collect_list("arrival")).alias("arrivals"))
     with session_settings(spark, _HASH_GROUPING):
-        folded = store(lattices.select(*words.columns, _viterbi(F.col("characters"), F.col("edges")).alias("ids")))
+        folded = store(lattices.select(*words.columns, _viterbi(F.col("arrivals")).alias("ids")))
 
     @F.arrow_udf("ARRAY<INT>")
     def merge_stepwise(column: pa.Array) -> pa.Array:
@@ -57,58 +72,85 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     return folded.unionByName(words.where(~in_lattice).withColumn("ids", merge_stepwise(word)))
 
 
-def _piece_table(model: PieceModel) -> tuple[pa.Table, list[str]]:
-    """``piece, weight`` of the pieces that merging can produce, and those that the lattice cannot weigh."""
-    rows, irregular = [], []
+def _weigh_pieces(model: PieceModel) -> tuple[dict[str, list[int]], list[str]]:
+    """The weights of the pieces that merging can produce, and the pieces that the lattice cannot weigh.
+
+    Starts count back from a piece's last character, so all that arrive at one place take the same shift.
+    """
+    weights, irregular = {}, []
     for piece, number in model.ids.items():
         parts, steps = model.merge(piece)
         if len(parts) == 1 and steps == sorted(steps):
-            rows.append({"piece": piece, "weight": [_entry(*step) for step in [*steps, (_ID_RANK, 0, number)]]})
+            entries = [*steps, (_ID_RANK, 0, number)]
+            weights[piece] = [_entry(rank, start + 1 - len(piece), detail) for rank, start, detail in entries]
         elif len(parts) == 1:
             irregular.append(piece)
-    schema = pa.schema([("piece", pa.string()), ("weight", pa.list_(pa.int64()))])
-    return pa.Table.from_pylist(rows, schema), irregular
+    return weights, irregular
 
 
 def _entry(rank: int, start: int, detail: int) -> int:
-    return -(rank << _RANK_SHIFT | start << _DETAIL_BITS | detail)
+    return -((rank << _RANK_SHIFT) + (start << _DETAIL_BITS) + detail)
 
 
-def _edges(words: DataFrame, pieces: DataFrame, longest: int) -> DataFrame:
-    """Every substring of at most ``longest`` characters that is a piece. The piece table has the model's size."""
-    start, size = F.col("start"), F.length("word")
-    spans = words.withColumn("start", F.explode(F.sequence(F.lit(0), size - 1)))
-    spans = spans.withColumn("end", F.explode(F.sequence(start + 1, F.least(size, start + longest))))
-    substrings = spans.withColumn("piece", F.col("word").substr(start + 1, F.col("end") - start))
-    return substrings.join(F.broadcast(pieces), "piece")
+def _piece_table(weights: dict[str, list[int]]) -> pa.Table:
+    """Each ``tail`` of a piece, the characters that extend it to a longer one, and the pieces that it ends in.
 
-
-def _lattices(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each word's ``edges`` of several characters, and in order its ``characters``, which weigh just their id."""
-    is_single = F.col("end") == F.col("start") + 1
-    shift = F.shiftleft(F.col("start").cast("long"), _DETAIL_BITS).alias("shift")
-    characters = F.collect_list(F.when(is_single, F.col("weight")[0] - shift))
-    longer = F.collect_list(F.when(~is_single, F.struct("end", "start", shift, "weight")))
-    return edges.groupBy(*keys).agg(F.sort_array(characters, asc=False).alias("characters"), longer.alias("edges"))
-
-
-def _viterbi(characters: Column, edges: Column) -> Column:
+    Those are the ``edges`` of several characters and its last character ``alone``, which weighs just its id.
+    """
+    preceded_by = defaultdict(set)
+    for piece in weights:
+        for start in range(len(piece)):
+            preceded_by[piece[start:]].update(piece[:start][-1:])
+
+    def row(tail: str) -> dict:
+        endings = (tail[start:] for start in range(len(tail) - 1))
+        return {
+            "tail": tail,
+            "preceded_by": "".join(sorted(preceded_by[tail])),
+            "alone": weights[tail[-1]][0],
+            "edges": [{"length": len(piece), "weight": weights[piece]} for piece in endings if piece in weights],
+        }
+
+    return pa.Table.from_pylist([row(tail) for tail in preceded_by if tail[-1] in weights], _PIECE_TABLE)
+
+
+def _arrivals(words: DataFrame, pieces: DataFrame) -> DataFrame:
+    """For each character of a word, the ``arrival`` of the edges that end there. ``pieces`` has the model's size."""
+    word, end, length = F.col("word"), F.col("end"), F.col("length")
+    reaches = pieces.where(F.length("tail") >= _PROBE_LENGTH)
+    reaches = reaches.groupBy(F.substring("tail", -_PROBE_LENGTH, _PROBE_LENGTH).alias("probe"))
+    reaches = reaches.agg(F.max(F.length("tail")).alias("reach"))
+
+    ends = words.withColumn("end", F.explode(F.sequence(F.lit(1), F.length(word))))
+    ends = ends.withColumn("head", word.substr(F.lit(1), end))
+    ends = ends.join(F.broadcast(reaches), F.substring("head", -_PROBE_LENGTH, _PROBE_LENGTH) == F.col("probe"), "left")
+    shortest = F.when(F.col("reach").isNull(), 1).otherwise(_PROBE_LENGTH)
+    longest = F.least(end, F.coalesce("reach", F.lit(_PROBE_LENGTH - 1)))
+    substrings = ends.withColumn("length", F.explode(F.sequence(shortest, longest)))
+    matches = substrings.withColumn("tail", word.substr(end - length + 1, length)).join(F.broadcast(pieces), "tail")
+    is_longest = (length == end) | ~F.col("preceded_by").contains(word.substr(end - length, F.lit(1)))
+
+    shift = F.shiftleft((end - 1).cast("long"), _DETAIL_BITS)
+    arrival = F.struct(shift.alias("shift"), (F.col("alone") - shift).alias("alone"), "edges")
+    return matches.where(is_longest).select(*words.columns, arrival.alias("arrival"))
+
+
+def _viterbi(arrivals: Column) -> Column:
     """Fold over the characters, keeping the weight of the best path to each, and read the ids off the last.
 
     Lambdas are interpreted, and there ``concat`` takes about twice as long as ``flatten`` or ``array_append``.
     """
 
-    def extend(best: Column, character: Column) -> Column:
+    def extend(best: Column, arrival: Column) -> Column:
         def through(edge: Column) -> Column:
-            placed = F.transform(edge["weight"], lambda entry: entry - edge["shift"])
-            return F.sort_array(F.flatten(F.array(best[edge["start"]], placed)), asc=False)
+            placed = F.transform(edge["weight"], lambda entry: entry - arrival["shift"])
+            return F.sort_array(F.flatten(F.array(F.element_at(best, -edge["length"]), placed)), asc=False)
 
-        arriving = F.filter(edges, lambda edge: edge["end"] == F.size(best))
-        alone = F.array_append(F.element_at(best, -1), character)
-        return F.array_append(best, F.greatest(alone, F.array_max(F.transform(arriving, through))))
+        alone = F.array_append(F.element_at(best, -1), arrival["alone"])
+        return F.array_append(best, F.greatest(alone, F.array_max(F.transform(arrival["edges"], through))))
 
     def ids_of(best: Column) -> Column:
         entries = F.filter(F.element_at(best, -1), lambda entry: entry <= _entry(_ID_RANK, 0, 0))
         return F.transform(entries, lambda entry: (-entry % (1 << _DETAIL_BITS)).cast("int"))
 
-    return F.aggregate(characters, F.array(F.array()).cast("ARRAY<ARRAY<BIGINT>>"), extend, ids_of)
+    return F.aggregate(arrivals, F.array(F.array()).cast("ARRAY<ARRAY<BIGINT>>"), extend, ids_of)
