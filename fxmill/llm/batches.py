@@ -62,6 +62,13 @@ def split_words(texts: pa.Array) -> Words:
     return Words(encoded.dictionary, encoded.indices.to_numpy()[is_word], lengths)
 
 
+def cut_words(content: bytes, cuts: np.ndarray, text_starts: np.ndarray) -> Words:
+    """The words between ``cuts`` of texts laid end to end. Both lists of offsets close with the content's size."""
+    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(content))
+    words = words.dictionary_encode()
+    return Words(words.dictionary, words.indices.to_numpy(), np.diff(np.searchsorted(cuts, text_starts)))
+
+
 def content_of(strings: pa.Array) -> pa.Buffer:
     """The bytes of all strings, end to end."""
     whole = pa.LargeListArray.from_arrays([0, len(strings)], strings.cast(pa.large_binary()))
@@ -107,6 +114,19 @@ def places_of(lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) - np.repeat(offsets[:-1], lengths)
 
 
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The positions of spans with these starts and lengths, end to end."""
+    offsets = offsets_of(lengths)
+    return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
+
+
+def sums_of(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """For lists of integers, or of rows of integers, with these lengths laid end to end: each list's sum."""
+    totals = np.zeros((len(values) + 1, *values.shape[1:]), np.int64)
+    np.cumsum(values, axis=0, out=totals[1:])
+    return np.diff(totals[offsets_of(lengths)], axis=0)
+
+
 def list_array(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
 

@@ -7,6 +7,7 @@ from fxmill.llm.batches import BATCH_BYTES
 
 SCHEMAS = {
     "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
+    "benchmark": "item_id BIGINT, text STRING",
     "labels": "doc_id BIGINT, quality INT, toxic INT",
     "pages": "page_id BIGINT, url STRING, html STRING",
 }
@@ -23,6 +24,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def is_held_out() -> Column:
-    """The quarter of the documents that no classifier learns from. A row without an id is not among them."""
-    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+def is_held_out(folds: int = 4, fold: int = 2) -> Column:
+    """The part of the documents that a classifier does not learn from. A row without an id is not in it."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold, F.lit(False))
