@@ -7,11 +7,14 @@ from fxmill.llm.backoff import score_by_corpus
 from fxmill.llm.block_naming import find_exact_copies
 from fxmill.llm.jaccard_join import find_near_copies
 from fxmill.llm.language_id import identify_languages
+from fxmill.llm.lexical_search import search_benchmark
 from fxmill.llm.licenses import scan_licenses
 from fxmill.llm.mixing import plan_source_mix
 from fxmill.llm.quality import classify_quality
 from fxmill.llm.spot_signatures import group_by_fingerprint
+from fxmill.llm.token_alignment import align_documents
 from fxmill.llm.tokenizing import tokenize_documents
+from fxmill.llm.toxicity import classify_toxicity
 from fxmill.llm.warc import archive_pages
 from fxmill.session import start_session
 from fxmill.workspace import discarding_intermediates
@@ -22,13 +25,16 @@ JOBS = {
         archive_pages,
         identify_languages,
         classify_quality,
+        classify_toxicity,
         score_by_corpus,
         scan_licenses,
         find_exact_copies,
         find_near_copies,
         group_by_fingerprint,
         plan_source_mix,
+        search_benchmark,
         tokenize_documents,
+        align_documents,
     )
 }
 
