@@ -9,3 +9,8 @@ from pyspark.sql import functions as F
 
 def int_array(values: Iterable[int]) -> Column:
     return F.from_json(F.lit(json.dumps([int(value) for value in values])), "ARRAY<BIGINT>")
+
+
+def text_sql(text: str) -> str:
+    """A string as a literal in a SQL statement."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

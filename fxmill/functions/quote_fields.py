@@ -15,9 +15,9 @@ from fxmill.functions.times import EPOCH_SQL
 
 _DECIMAL = r"^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *\z"
 _SECONDS = r"^[0-9]{1,10}\z"
-# Spark's parser drops the sign of the integer -0, which is no timestamp.
-_MINUS_ZERO = r'"timestamp"\s*:\s*-0'
 _STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+# Spark's parser drops the sign of the integer -0, which is no timestamp. Respelled as -1, it keeps it.
+_IS_MINUS_ZERO = f"from_json(replace(raw_data, '-0', '-1'), '`timestamp` STRING', {_STANDARD_JSON}).timestamp = '-1'"
 
 _TYPING = {
     "text": lambda value: f"CASE WHEN schema_of_variant({value}) = 'STRING' THEN cast({value} AS STRING) END",
@@ -26,7 +26,7 @@ _TYPING = {
         f"THEN try_cast({value} AS DOUBLE) END"
     ),
     "seconds": lambda value: (
-        f"CASE WHEN {value} = '0' AND raw_data RLIKE r'{_MINUS_ZERO}' THEN NULL "
+        f"CASE WHEN {value} = '0' AND {_IS_MINUS_ZERO} THEN NULL "
         f"WHEN {value} RLIKE r'{_SECONDS}' THEN try_cast({value} AS BIGINT) END"
     ),
     "time": lambda value: f"{EPOCH_SQL} + ({_TYPING['seconds'](value)}) * INTERVAL 1 SECOND",

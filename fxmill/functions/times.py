@@ -24,6 +24,11 @@ def month_of(time: Column | str) -> Column:
     return F.trunc(day_of(time), "month")
 
 
+def month_name(time: Column | str) -> Column:
+    """The month as ``2024-06``."""
+    return F.substring_index(day_of(time).cast("string"), "-", 2)
+
+
 def midnight_of(day: Column) -> Column:
     return day.cast("timestamp_ntz")
 

@@ -1,6 +1,6 @@
 """Declarative data tests."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -60,12 +60,48 @@ def count_failures(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return totals.select(F.posexplode("failures").alias("rule_number", "failures"))
 
 
-def run_rules(models: Mapping[str, tuple[DataFrame, Sequence[Rule]]]) -> DataFrame:
-    """``model, column_name, rule, failures, passed`` for every rule, whether or not others fail."""
+def tally_failures(rows: DataFrame, rules: Sequence[Rule], by: Sequence[str]) -> DataFrame:
+    """``rule_number, value, failures`` for each group of ``by`` that fails a rule, for ``merge_tallies``.
+
+    Rows that repeat a value of a ``unique`` column must lie in one group. An unaccepted value may turn up in many,
+    so those tallies name their ``value``.
+    """
+
+    def suspicion(number: int, rule: Rule) -> Column:
+        value = F.col(rule.column)
+        is_suspect = value.isNull() if rule.kind == NOT_NULL else value.isNotNull()
+        if rule.kind == ACCEPTED_VALUES:
+            is_suspect &= ~value.isin(*rule.accepted)
+        return F.when(is_suspect, F.struct(F.lit(number).alias("rule_number"), value.cast("string").alias("value")))
+
+    suspects = rows.select(*by, F.inline(F.array(*map(suspicion, range(len(rules)), rules))))
+    counts = suspects.where("rule_number IS NOT NULL").groupBy(*suspects.columns).agg(F.count("*").alias("copies"))
+    kind = F.lit([rule.kind for rule in rules])[F.col("rule_number")]
+    failing = counts.where((kind != UNIQUE) | (F.col("copies") > 1))
+    tallies = failing.groupBy(*by, "rule_number", F.when(kind == ACCEPTED_VALUES, F.col("value")).alias("value"))
+    return tallies.agg(F.sum(F.when(kind == NOT_NULL, F.col("copies")).otherwise(1)).alias("failures"))
+
+
+def merge_tallies(tallies: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """What ``count_failures`` gives for the rows of all the tallied groups together."""
+    merged = tallies.groupBy("rule_number", "value").agg(F.expr("if(value IS NULL, sum(failures), 1) AS failures"))
+    sums = (f"zeroifnull(sum(failures) FILTER (WHERE rule_number = {number}))" for number in range(len(rules)))
+    totals = merged.selectExpr(f"array({', '.join(sums)}) AS failures")
+    return totals.select(F.posexplode("failures").alias("rule_number", "failures"))
+
+
+def run_rules(
+    models: Mapping[str, tuple[DataFrame, Sequence[Rule]]],
+    count: Callable[[DataFrame, Sequence[Rule]], DataFrame] = count_failures,
+) -> DataFrame:
+    """``model, column_name, rule, failures, passed`` for every rule, whether or not others fail.
+
+    With ``merge_tallies`` as ``count``, each model is given by its tallies instead of its rows.
+    """
 
     def report(model: str, rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         number = F.col("rule_number")
-        return count_failures(rows, rules).select(
+        return count(rows, rules).select(
             F.lit(model).alias("model"),
             F.lit([rule.column for rule in rules])[number].alias("column_name"),
             F.lit([rule.kind for rule in rules])[number].alias("rule"),

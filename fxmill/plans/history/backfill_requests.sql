@@ -6,6 +6,7 @@ WITH days AS (
   SELECT pair, day, (today - day + 1)::INTEGER AS reach
   FROM (SELECT DISTINCT pair FROM currency_pairs WHERE len(string_split(pair, '-')) = 2) listed, days
   WHERE isodow(day) <= 5
+    AND day >= coalesce((SELECT min(first_day) FROM pair_starts WHERE pair_starts.pair = listed.pair), day)
     AND NOT EXISTS (FROM typed_quotes WHERE bid > 0 AND code || '-' || codein = pair AND quoted_at::DATE = day)
     AND NOT EXISTS (FROM market_holidays WHERE holiday = day AND currency = split_part(pair, '-', 1))
     AND NOT EXISTS (FROM market_holidays WHERE holiday = day AND currency = split_part(pair, '-', 2))

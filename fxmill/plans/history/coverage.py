@@ -52,6 +52,7 @@ def backfill_requests(
     raw: DataFrame,
     pairs: DataFrame,
     holidays: DataFrame,
+    starts: DataFrame,
     history_start: date | None = None,
     max_lookback: int = MAX_LOOKBACK_DAYS,
 ) -> DataFrame:
@@ -60,17 +61,20 @@ def backfill_requests(
     A pair should have a quote on every weekday that is no holiday of either currency, from ``history_start``, by
     default the day of the first load, up to the day before the latest load. The service looks back at most
     ``max_lookback`` days; older holes count as ``unreachable_days``, and a pair with no others gets no request.
-    ``lookback`` is in days, so it is long enough whether or not the pair rests at weekends.
+    ``lookback`` is in days, so it is long enough whether or not the pair rests at weekends. No day is missing before
+    the earliest ``first_day`` that ``starts`` has for a pair.
     """
     first_load, today = raw.agg(day_of(F.min("inserted_at")), day_of(F.max("inserted_at"))).first()
     start = F.lit(history_start or first_load).cast("date")
     today = F.lit(today).cast("date")
     days = F.when(start < today, F.sequence(start, F.date_sub(today, 1)))
     listed = pairs.select("pair").where(is_well_formed("pair")).distinct()
+    listed = listed.join(starts.groupBy("pair").agg(F.min("first_day").alias("first_day")), "pair", "left")
     expected = listed.select(
-        "pair", base_of("pair").alias("code"), quote_of("pair").alias("codein"), F.explode(days).alias("day")
+        "*", base_of("pair").alias("code"), quote_of("pair").alias("codein"), F.explode(days).alias("day")
     )
-    missing = expected.where(F.weekday("day") < 5).join(_quoted_days(raw), [*PAIR, "day"], "left_anti")
+    expected = expected.where("weekday(day) < 5 AND (day >= first_day OR first_day IS NULL)")
+    missing = expected.join(_quoted_days(raw), [*PAIR, "day"], "left_anti")
     for side in PAIR:
         missing = missing.join(holidays.selectExpr(f"currency AS {side}", "holiday AS day"), [side, "day"], "left_anti")
 
@@ -126,8 +130,8 @@ def missing_quote_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plan_backfill_requests(spark: SparkSession, data_dir: str, history_start: date | None = None) -> DataFrame:
     """Work out how far back each configured pair must be requested to fill the holes in its history."""
-    tables = (read_table(spark, data_dir, name) for name in ("raw_quotes", "currency_pairs", "market_holidays"))
-    return backfill_requests(*tables, history_start)
+    names = ("raw_quotes", "currency_pairs", "market_holidays", "pair_starts")
+    return backfill_requests(*(read_table(spark, data_dir, name) for name in names), history_start)
 
 
 def backfill_history_from_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Callable
 from datetime import UTC, datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fxmill.functions.times import day_of
@@ -14,11 +14,14 @@ from fxmill.plans.ingest.extract import land, land_passing
 from fxmill.plans.ingest.load import load_folder
 from fxmill.plans.ingest.responses import of_passing_attempts
 from fxmill.plans.models.fact import METRIC_COLUMNS
-from fxmill.plans.models.warehouse import Warehouse, namespace_for
+from fxmill.plans.models.merge import MODELS
+from fxmill.plans.models.warehouse import Warehouse
 from fxmill.plans.quality.suite import check_models
+from fxmill.plans.quality.tallies import TalliedTests
 from fxmill.sources.landing import require_folder
 from fxmill.sources.published import PublishedTable
 from fxmill.sources.tables import read_table
+from fxmill.sources.versioned import VersionedTable
 from fxmill.workspace import discarding_intermediates, materialize, new_folder
 
 _STANDING = "run_day DATE, currency_code STRING, quotes BIGINT, quoted_at TIMESTAMP_NTZ, bid DOUBLE, bid_ma7 DOUBLE"
@@ -37,10 +40,10 @@ class RunResult(NamedTuple):
 class DailyRun:
     """The job and the warehouse that it keeps under ``output_dir`` and publishes in ``namespace``.
 
-    A run stages only its own load and replaces only the months of the fact that this changes. Every step can be
+    A run stages only its own load, and rewrites and tests only the partitions that this changes. Every step can be
     repeated without harm. A step that breaks is tried once more, after ``retry_delay_seconds``, and then ends the
     run. Failing data tests mark the run as failed but withdraw nothing. With ``deduplicate`` off, the fact keeps
-    one row per raw row.
+    one row per raw row and is tested whole.
     """
 
     def __init__(
@@ -55,18 +58,31 @@ class DailyRun:
     ):
         self._spark = spark
         self._landing_dir = require_folder(landing_dir)
-        self._deduplicate = deduplicate
         self._retry_delay_seconds = retry_delay_seconds
-        self.warehouse = Warehouse(spark, namespace or namespace_for(output_dir), output_dir)
+        self.warehouse = Warehouse(spark, namespace, output_dir, deduplicate)
         self.raw = self.warehouse.raw
-        self.test_report = PublishedTable(spark, f"{output_dir}/test_report")
-        self.runs = PublishedTable(spark, f"{output_dir}/runs")
+        self.tests = TalliedTests(spark, f"{output_dir}/test_tallies", self.warehouse.models)
+        self.test_report, self.runs = (
+            PublishedTable(spark, f"{output_dir}/{name}", name=self.warehouse.name_of(name))
+            for name in ("test_report", "runs")
+        )
 
     def run(self, responses: DataFrame, *, are_passing: bool = False) -> RunResult:
         """Run on a log of responses; ``are_passing`` says that failed attempts are already left out of it."""
         self._step("extract", lambda: (land_passing if are_passing else land)(responses, self._landing_dir))
         self._step("load", lambda: load_folder(self._spark, self._landing_dir, self.raw))
-        self._step("transform", lambda: self.warehouse.store_models(self._deduplicate))
+        return self._transform_and_test()
+
+    def withdraw(self, loads: DataFrame, label: str | None = None) -> RunResult:
+        """Quarantine ``loads`` (see ``RawTable.withdraw``), repair the models as if they had never come, and test.
+
+        A withdrawn file that is still in the landing folder is loaded again by the next run, so mend it first.
+        """
+        self._step("withdraw", lambda: self.raw.withdraw(loads, label))
+        return self._transform_and_test()
+
+    def _transform_and_test(self) -> RunResult:
+        self._step("transform", self.warehouse.store_models)
         result = self._step("test", self._test)
         self._record("test", "passed" if result.passed else "failed")
         if not result.passed:
@@ -74,9 +90,10 @@ class DailyRun:
         return result
 
     def _test(self) -> RunResult:
-        report = self.test_report.replace(check_models(self.warehouse.model("staging"), self.warehouse.model("fact")))
-        self.warehouse.publish("test_report", self.test_report, report.columns)
-        return RunResult(report.where("NOT passed").count())
+        is_stored, counter = self.warehouse.deduplicates, Observation()
+        report = self.tests.report() if is_stored else check_models(*map(self.warehouse.model, MODELS))
+        self.test_report.replace(report.observe(counter, F.count_if(~F.col("passed")).alias("failed_tests")))
+        return RunResult(**counter.get)
 
     def _step[Result](self, name: str, action: Callable[[], Result]) -> Result:
         attempt = discarding_intermediates()(action)
@@ -94,6 +111,7 @@ class DailyRun:
     def _record(self, last_step: str, status: str) -> None:
         ended_at = datetime.now(UTC).replace(tzinfo=None)
         entry = "SELECT cast(? AS TIMESTAMP_NTZ) AS ended_at, ? AS last_step, ? AS status"
+        self.warehouse.models.create_namespace()
         self.runs.append(self._spark.sql(entry, [str(ended_at), last_step, status]))
 
 
@@ -101,7 +119,7 @@ def daily_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, namespace: str | None = None
 ) -> DataFrame:
     """Run the daily job on the logged responses, on top of the raw history, and return the fact."""
-    job = _on_history(spark, data_dir, output_dir or new_folder(spark, "daily"), namespace)
+    job = job_on_history(spark, data_dir, output_dir or new_folder(spark, "daily"), namespace)
     job.run(read_table(spark, data_dir, "api_responses"))
     return job.warehouse.model("fact").select(*METRIC_COLUMNS)
 
@@ -114,8 +132,8 @@ def serve_warehouse_daily(
     A day that has been run is skipped, so a rerun carries on where the last one stopped.
     """
     output_dir = output_dir or new_folder(spark, "served")
-    job = _on_history(spark, data_dir, output_dir, namespace)
-    standings = PublishedTable(spark, f"{output_dir}/standings", _STANDING)
+    job = job_on_history(spark, data_dir, output_dir, namespace)
+    standings = VersionedTable(spark, f"{output_dir}/standings", _STANDING)
     responses, run_day = read_table(spark, data_dir, "api_responses"), day_of("requested_at")
     with discarding_intermediates():
         # An attempt can run past midnight, so attempts are judged before the log is cut into days.
@@ -135,7 +153,8 @@ def newest_quotes(fact: DataFrame) -> DataFrame:
     return currencies.select("currency_code", "quotes", "newest.*")
 
 
-def _on_history(spark: SparkSession, data_dir: str, output_dir: str, namespace: str | None) -> DailyRun:
+def job_on_history(spark: SparkSession, data_dir: str, output_dir: str, namespace: str | None) -> DailyRun:
+    """A daily job whose raw table starts as the stored ``raw_quotes``."""
     job = DailyRun(spark, f"{output_dir}/landing", output_dir, namespace=namespace)
     job.raw.adopt(read_table(spark, data_dir, "raw_quotes"))
     return job

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fxmill.functions.documents import content_hash, file_elements
 from fxmill.operators.lookup import join_summary
 from fxmill.sources import landing
+from fxmill.sources.json_lines import write_line_rows
 from fxmill.sources.landing import VERSION_ORDER
 from fxmill.sources.quotes import with_fields
 from fxmill.sources.raw_table import PendingLoad, RawTable
@@ -18,14 +19,18 @@ from fxmill.workspace import materialize, new_folder
 def write_folder_rows(
     spark: SparkSession, landing_dir: str, raw: RawTable, loaded_at: datetime | None = None
 ) -> PendingLoad:
-    """The first half of ``load_folder``: write the rows of the new and changed files."""
+    """Write the rows of a folder's new and changed documents, short of recording the load."""
     files = landing.read_files(spark, landing_dir, except_ids=raw.entries())
     return raw.write_rows(files, names_repeat=False, loaded_at=loaded_at)
 
 
 def load_folder(spark: SparkSession, landing_dir: str, raw: RawTable) -> None:
-    """Load every file of a landing folder that is new or has changed."""
-    raw.record(write_folder_rows(spark, landing_dir, raw))
+    """Load all that is new or has changed in a landing folder: first JSON Lines, then the other files."""
+    listing = landing.list_landed(spark, landing_dir, except_ids=raw.entries())
+    if listing.line_files:
+        raw.record(write_line_rows(listing, raw))
+    if listing.documents:
+        raw.record(raw.write_rows(landing.read_documents(listing), names_repeat=False))
 
 
 def judge_files(files: DataFrame, ledger: DataFrame) -> DataFrame:

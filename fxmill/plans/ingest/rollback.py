@@ -1,94 +1,100 @@
-"""Withdrawing broken loads from a raw table and repairing the fact as if they had not happened."""
+"""Withdrawing loads from a warehouse, so that its models look as if they had never come."""
 
-from collections.abc import Sequence
-from datetime import date
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxmill.functions.nulls import all_present
-from fxmill.functions.times import month_of
-from fxmill.operators.lookup import broadcast_if_small
+from fxmill.plans.ingest.daily import job_on_history
 from fxmill.plans.ingest.load import reconcile
 from fxmill.plans.models.fact import FACT_KEY
-from fxmill.plans.models.merge import FactTable
-from fxmill.plans.models.staging import stage
+from fxmill.plans.models.warehouse import Warehouse
+from fxmill.sources.landing import original_name
 from fxmill.sources.published import PublishedTable
+from fxmill.sources.raw_table import load_key
 from fxmill.sources.tables import SCHEMAS, read_table
-from fxmill.workspace import discarding_intermediates, materialize, materialize_measured, new_folder
+from fxmill.workspace import discarding_intermediates, materialize, new_folder
 
-_RAW_COLUMNS = ("raw_data", "inserted_at", "source_file", "source_pos")
+_CHANGES = "currency_code STRING, quoted_at TIMESTAMP_NTZ, action STRING, old_bid DOUBLE, bid DOUBLE, bid_ma7 DOUBLE"
+_MIXED = "mixed_currencies"
 
 
 class LoadRollback:
-    """A raw table, its ledger, its fact and a quarantine, all under ``output_dir``.
+    """A warehouse under ``output_dir`` that is held against the ledger of the loader that filled it.
 
-    The ledger is written last and its number of writes labels the other steps, so a rollback that stops midway
-    is completed by the next, with the same tables as a result.
+    That ledger is written last and its version labels the other steps, so a rollback that stops midway is completed
+    by the next, with the same tables as a result.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str):
-        raw = SCHEMAS["raw_quotes"]
-        self.raw = PublishedTable(spark, f"{output_dir}/raw", f"{raw}, load_month DATE", partition="load_month")
-        self.ledger = PublishedTable(spark, f"{output_dir}/ledger", SCHEMAS["load_ledger"])
-        self.quarantine = PublishedTable(spark, f"{output_dir}/quarantine", f"{raw}, reason STRING")
-        self.fact = FactTable(spark, f"{output_dir}/fact")
+    def __init__(self, spark: SparkSession, output_dir: str, namespace: str | None = None):
+        self.warehouse = Warehouse(spark, namespace, output_dir)
+        self.ledger, self.changes = (
+            PublishedTable(spark, f"{output_dir}/{name}", schema, self.warehouse.name_of(name))
+            for name, schema in (("load_ledger", SCHEMAS["load_ledger"]), ("rollback_changes", _CHANGES))
+        )
 
+    @discarding_intermediates()
     def adopt(self, raw: DataFrame, ledger: DataFrame) -> None:
         """Write the tables as they stand before any rollback, once."""
-        if not self.ledger.commits():
-            if not self.raw.has("history"):
-                self._replace_raw_months(raw.withColumn("load_month", _load_month("inserted_at")), "history")
-            self.fact.merge(self.raw.read(), "history")
+        if not self.ledger.version():
+            self.warehouse.raw.adopt(raw)
+            self.warehouse.store_models()
             self.ledger.replace(ledger)
 
+    @discarding_intermediates()
     def run(self) -> DataFrame:
         """Withdraw the loads that were never recorded or were cut short, and return the fact's changes."""
-        label = f"rollback {self.ledger.commits()[-1].number}"
-        raw_is_done = self.raw.has(label)
-        with discarding_intermediates():
-            raw, ledger = self.raw.read(), self.ledger.read()
-            summary = F.struct(F.count("*"), F.collect_set(_load_month("load.loaded_at")))
-            broken, (count, months) = materialize_measured(broken_loads(ledger, raw), summary)
-            broken = broadcast_if_small(broken, count)
-            is_of_load = _load("inserted_at") == F.col("load")
-
-            touched = self.raw.read(sorted(set(map(str, months)) & set(self.raw.partitions())))
-            withdrawn = touched.join(broken, is_of_load).select(*_RAW_COLUMNS, "reason")
-            if count:
-                self.quarantine.append(withdrawn, label)
-            keys = materialize(stage(withdrawn).where(all_present(*FACT_KEY)).select(*FACT_KEY).distinct())
-            remaining = stage(raw.join(broken, is_of_load, "left_anti"), lineage=True)
-            changes = self.fact.merge_staged(remaining.join(keys, list(FACT_KEY), "left_semi"), label, keys)
-            if not raw_is_done:
-                self._replace_raw_months(touched.join(broken, is_of_load, "left_anti"), label, months)
-            self.ledger.replace(ledger.join(broken, _load("loaded_at") == F.col("load"), "left_anti"))
+        label, ledger = f"rollback {self.ledger.version()}", self.ledger.read()
+        broken = materialize(broken_loads(ledger, self.warehouse.raw.rows()))
+        self.warehouse.raw.withdraw(broken, label)
+        self.warehouse.set_up()
+        repair, no_changes = self.warehouse.prepare(), self.changes.read(version=0)
+        changes = self.changes.replace(repair.merge.changes.select(no_changes.columns) if repair else no_changes, label)
+        self.warehouse.publish(repair)
+        entries = ledger.withColumn("inserted_at", F.col("loaded_at")).select(*ledger.columns, load_key())
+        self.ledger.replace(entries.join(broken.select(load_key()), "load_key", "left_anti").drop("load_key"))
         return changes
 
-    def _replace_raw_months(self, rows: DataFrame, label: str, months: Sequence[date] = ()) -> None:
-        folder = self.raw.new_folder()
-        self.raw.draft_partitions(rows, folder, months)
-        self.raw.commit(folder, label)
-
 
 def broken_loads(ledger: DataFrame, raw: DataFrame) -> DataFrame:
-    """``load, reason`` for the loads that are ``unrecorded``, or ``short`` of the rows that the ledger records."""
+    """The loads whose ``reason`` is that they are ``unrecorded``, or ``short`` of the rows that the ledger records."""
     reason = F.when(F.isnull("ledger_rows"), "unrecorded").when(F.expr("distinct_positions < ledger_rows"), "short")
-    judged = reconcile(ledger, raw).select(_load("loaded_at").alias("load"), reason.alias("reason"))
-    return judged.where("reason IS NOT NULL")
-
-
-def _load(time: str) -> Column:
-    return F.struct("source_file", F.col(time).alias("loaded_at"))
+    judged = reconcile(ledger, raw).withColumns({"inserted_at": F.col("loaded_at"), "reason": reason})
+    return judged.where("reason IS NOT NULL").select("inserted_at", "source_file", "reason")
 
 
-def _load_month(time: str) -> Column:
-    return F.coalesce(month_of(time), F.lit(date(1970, 1, 1)))
+def mixed_loads(deliveries: DataFrame) -> DataFrame:
+    """The loads that hold several currency codes, although a file is meant to hold one pair."""
+    codes = deliveries.groupBy("inserted_at", "source_file").agg(F.count_distinct("currency_code").alias("codes"))
+    return codes.where("codes > 1").select("inserted_at", "source_file", F.lit(_MIXED).alias("reason"))
 
 
-def roll_back_broken_loads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def roll_back_broken_loads(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, namespace: str | None = None
+) -> DataFrame:
     """Withdraw the loads that were cut short or never recorded, and show how that changes the fact."""
-    rollback = LoadRollback(spark, output_dir or new_folder(spark, "rollback"))
+    rollback = LoadRollback(spark, output_dir or new_folder(spark, "rollback"), namespace)
     rollback.adopt(read_table(spark, data_dir, "raw_quotes"), read_table(spark, data_dir, "load_ledger"))
-    changes = rollback.run().where("action IN ('delete', 'update')")
-    return changes.select(*FACT_KEY, "action", "old_bid", "bid", "bid_ma7")
+    return rollback.run().where("action IN ('delete', 'update')")
+
+
+def repair_daily_warehouse(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    namespace: str | None = None,
+    loads: DataFrame | None = None,
+) -> DataFrame:
+    """Run the daily job, withdraw the loads that mix currencies or the given ones, and show the repaired fact.
+
+    A repair that has begun is only completed, since running the daily job again would reload the withdrawn files.
+    """
+    job = job_on_history(spark, data_dir, output_dir or new_folder(spark, "repaired"), namespace)
+    if job.raw.has_withdrawals():
+        job.warehouse.set_up()
+    else:
+        job.run(read_table(spark, data_dir, "api_responses"))
+    job.withdraw(mixed_loads(job.warehouse.model("deliveries")) if loads is None else loads)
+
+    was_landed = F.col("inserted_at") >= job.raw.ledger().where("file_id IS NOT NULL").agg(F.min("loaded_at")).scalar()
+    name = F.when(was_landed, original_name(F.col("source_file"))).otherwise(F.col("source_file"))
+    fact = job.warehouse.model("traced_fact")
+    return fact.select(*FACT_KEY, name.alias("source_file"), "source_pos", "bid", "bid_ma7")

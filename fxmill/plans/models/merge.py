@@ -1,196 +1,257 @@
-"""Keeping a deduplicated fact current by merging loads into it."""
+"""Keeping stored copies of staging and the deduplicated fact current by merging loads into them."""
 
-from collections.abc import Iterable
+from collections.abc import Mapping, Sequence
 from datetime import date
+from itertools import chain
+from posixpath import basename
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from fxmill.functions.quote_fields import quote_id
+from fxmill.functions.literals import text_sql
+from fxmill.functions.nulls import all_present
 from fxmill.functions.times import month_of
-from fxmill.operators.lookup import broadcast_if_small
-from fxmill.operators.windows import series_metrics, with_neighbours
-from fxmill.plans.models.fact import FACT_COLUMNS, FACT_KEY, FRAME_ROWS, METRIC_COLUMNS, PRICES, latest_deliveries
-from fxmill.plans.models.staging import stage
+from fxmill.operators.lookup import broadcast_if_small, join_counted
+from fxmill.plans.models.changes import CURRENCY_MONTH, STORED_COLUMNS, changed_rows, first_rows, months_around
+from fxmill.plans.models.fact import FACT_COLUMNS, FACT_KEY, METRIC_COLUMNS
+from fxmill.plans.models.partitions import (
+    BUCKETS,
+    PARTITION,
+    PARTITIONS_SCHEMA,
+    Parts,
+    bucket_of_currency,
+    partitions_after,
+    with_partition,
+)
+from fxmill.plans.models.staging import STAGING_COLUMNS, stage
 from fxmill.sources.filesystem import Folder
-from fxmill.sources.published import PublishedTable
-from fxmill.sources.quotes import LOAD_ORDER
+from fxmill.sources.published import PublishedTable, identifier, path_digest, point_view
+from fxmill.sources.raw_table import load_key
 from fxmill.sources.tables import read_table
-from fxmill.sources.versioned import read_folders
+from fxmill.sources.versioned import Draft
 from fxmill.workspace import materialize, materialize_measured, new_folder
 
+MODELS = ("staging", "fact")
 DEFAULT_CUTOFF = date(2024, 5, 1)
-FACT_SCHEMA = (
+
+_STAGING_SCHEMA = (
+    "quote_id STRING, currency_code STRING, high DOUBLE, low DOUBLE, bid_change DOUBLE, source_pct_change DOUBLE, "
+    "bid DOUBLE, ask DOUBLE, quoted_at TIMESTAMP_NTZ, inserted_at TIMESTAMP_NTZ, source_file STRING, source_pos BIGINT"
+)
+_FACT_SCHEMA = (
     "quote_id STRING, currency_code STRING, bid DOUBLE, prev_bid DOUBLE, bid_pct_change DOUBLE, "
-    "bid_ma7 DOUBLE, ask DOUBLE, high DOUBLE, low DOUBLE, quoted_at TIMESTAMP_NTZ"
+    "bid_ma7 DOUBLE, ask DOUBLE, high DOUBLE, low DOUBLE, quoted_at TIMESTAMP_NTZ, frame_bids ARRAY<DOUBLE>"
 )
+# What is broadcast has at most a row per folder or partition. Spark prunes the folders by it.
+_CURRENT_STAGING = """SELECT /*+ BROADCAST(live) */ {columns}
+FROM (SELECT DISTINCT explode(staging_parts) AS part FROM {partitions} WHERE size(staging_parts) > 0) live
+JOIN {parts} stored ON stored.part = live.part"""
+_CURRENT_FACT = """SELECT /*+ BROADCAST(live) */ {columns}
+FROM (SELECT fact_part, bucket FROM {partitions} WHERE quotes > 0) live
+JOIN {parts} stored ON stored.part = live.fact_part AND stored.bucket = live.bucket"""
 
-# Besides the fact's columns, a row keeps the delivery it came from and the bids in its frame, so that
-# a merge can tell which delivery wins and which rows change.
-_SCHEMA = f"{FACT_SCHEMA}, inserted_at TIMESTAMP_NTZ, source_file STRING, source_pos BIGINT, frame_bids ARRAY<DOUBLE>"
-_STORED = (*FACT_COLUMNS, *LOAD_ORDER, "frame_bids", "month")
-_CHANGES = f"{_SCHEMA}, month DATE, action STRING, old_bid DOUBLE"
-# Each month keeps the number of rows of each currency, so a merge finds neighbouring rows without a scan.
-_CELL = ["currency_code", "month"]
-_CELL_COUNTS = "_cells/counts"
-_REACH = FRAME_ROWS - 1
 
+class PendingMerge(NamedTuple):
+    """A merge whose rows are written but that no reader sees yet. See ``changed_rows`` for its ``changes``."""
 
-class FactTable:
-    """A fact, partitioned by month, that equals a full rebuild after every merge, in whatever order loads come.
+    partitions: Draft
+    changes: DataFrame
 
-    Rows are matched by currency and quote time, the two parts of ``quote_id``. A merge recomputes a currency's
-    rows in the months of its incoming quotes and the six rows after them, and replaces only months that changed.
-    """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self.table = PublishedTable(spark, path, f"{_SCHEMA}, month DATE", partition="month")
+class _Plan(NamedTuple):
+    """Stored rows that name partitions, and what it takes to read those."""
+
+    rows: DataFrame
+    size: int
+    staging_parts: set[str]
+    fact_parts: list[str]
+    mean_quotes: float
 
-    def has(self, label: str) -> bool:
-        return self.table.has(label)
 
-    def read(self) -> DataFrame:
-        return self.table.read().select(*FACT_COLUMNS)
+def namespace_for(location: str) -> str:
+    """A name for callers that give none: the same for one location, and different for others."""
+    return f"fx_{path_digest(location)}"
+
+
+class StoredModels:
+    """Staging and the fact under ``location``, equal to a full rebuild after every merge, in whatever order loads come.
+
+    The views ``staging`` and ``fact`` show the parts that the view ``partitions`` lists. A merge takes effect when
+    that one view is pointed at its new list, so readers get all of it in both models or none of it.
+
+    Staging keeps the load that each row came from, so it is also the index from a quote to its deliveries. The fact
+    keeps only prices, and a partition of it is rewritten only if one of them changes.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, namespace: str | None = None):
+        self._spark, self._location = spark, location
+        self.namespace = identifier(namespace or namespace_for(location))
+        view = f"{self.namespace}.partitions"
+        self.partitions = PublishedTable(spark, f"{location}/partitions", PARTITIONS_SCHEMA, view)
+        self._staging = Parts(spark, f"{location}/staging", _STAGING_SCHEMA)
+        self._fact = Parts(spark, f"{location}/fact", _FACT_SCHEMA)
+
+    def read(self, model: str = "fact") -> DataFrame:
+        """A model by its name in the catalog, which is made if it is missing."""
+        if not self._spark.catalog.tableExists(f"{self.namespace}.{model}"):
+            self.show()
+        return self._spark.table(f"{self.namespace}.{model}")
 
     def merge(self, raw: DataFrame, label: str | None = None) -> DataFrame:
-        """``merge_staged`` for raw rows."""
-        return self.merge_staged(stage(raw, lineage=True), label)
+        """Merge raw rows and return the fact's changes. A ``label`` that was merged before changes nothing."""
+        if self.partitions.has(label):
+            changes = _as_inserts(self._fact.read([]))
+        else:
+            self.commit(pending := self.prepare(raw), label)
+            changes = pending.changes
+        self.show()
+        return changes
 
-    def merge_staged(
-        self, staged: DataFrame, label: str | None = None, withdrawn: DataFrame | None = None
-    ) -> DataFrame:
-        """Merge staged rows and return the rows that changed, each with its ``action`` and ``old_bid``.
+    def prepare(self, raw: DataFrame, withdrawn: DataFrame | None = None) -> PendingMerge:
+        """Write what adding ``raw`` rows and taking out the whole loads in ``withdrawn`` rows makes of the models."""
+        folder = self.partitions.begin()
+        run, before = basename(folder)[:20], self.partitions.read()
+        count, load_months = raw.agg(F.count("*"), F.size(F.collect_set(month_of("inserted_at")))).first()
+        partition_rows = count / max(load_months, 1) / BUCKETS
+        staged = touched = self._staging.write(with_partition(stage(raw, lineage=True)), run, partition_rows)
+        if withdrawn is not None:
+            gone = materialize(with_partition(stage(withdrawn, lineage=True)))
+            before, remaining = self._without_loads(before, gone, f"{run}w")
+            staged, touched = staged.unionByName(remaining), touched.drop("part").unionByName(gone)
 
-        The action is ``insert`` for a new quote, ``update`` if the bids in the row's frame changed, and
-        ``redelivery`` if another delivery replaced the row without changing them. For the keys in ``withdrawn``
-        the stored delivery no longer counts; one that ``staged`` has no delivery for gives ``delete``.
-        """
-        if folder := self.table.folder_of(label):
-            return self._changes_in(folder)
-        folder = self.table.new_folder()
-        incoming = latest_deliveries(staged, *LOAD_ORDER)
-        if not self.table.partitions():
-            self._write(_measured(incoming), folder)
+        if self.partitions.version():
+            changes, fact = self._merge_fact(before, staged, touched, run, partition_rows)
         else:
-            withdrawn = incoming.limit(0) if withdrawn is None else withdrawn
-            marks = withdrawn.selectExpr(*FACT_KEY, "true AS is_withdrawn")
-            incoming = materialize(incoming.unionByName(marks, allowMissingColumns=True))
-            self._replace_changed_months(_changes(incoming, self.rows_around(incoming)), folder)
-        self.table.commit(folder, label)
-        return self._changes_in(folder)
-
-    def rows_around(self, quotes: DataFrame) -> DataFrame:
-        """The stored rows that ``quotes`` can change, and as ``is_context`` those that their frames reach back to."""
-        touched = quotes.select("currency_code", month_of("quoted_at").alias("month"), F.lit(True).alias("is_touched"))
-        counts = [f"{self.table.folder(month)}/{_CELL_COUNTS}" for month in self.table.partitions()]
-        stored = read_folders(self._spark, counts, "currency_code STRING, cell_month DATE, rows BIGINT")
-        cells = _cells_around(stored.withColumnRenamed("cell_month", "month"), touched)
-        cells, (count, months) = materialize_measured(cells, F.struct(F.count("*"), F.collect_set("month")))
-        rows = self.table.read(sorted(months)).join(broadcast_if_small(cells, count), _CELL)
-
-        # Spark applies a limit on the rank within each task before it shuffles.
-        def edge(side: str, order: Column) -> DataFrame:
-            rank = F.row_number().over(Window.partitionBy(*_CELL).orderBy(order))
-            return rows.where(side).withColumn("rank", rank).where(F.col("rank") <= _REACH).drop("rank")
-
-        open_rows = rows.where("is_touched").unionByName(edge("follows", F.asc("quoted_at")))
-        context = edge("precedes", F.desc("quoted_at")).withColumn("is_context", F.lit(True))
-        return open_rows.withColumn("is_context", F.lit(False)).unionByName(context)
-
-    def _replace_changed_months(self, changes: DataFrame, folder: str) -> None:
-        found = Observation()
-        changes.observe(found, F.collect_set("month").alias("months")).write.parquet(f"{folder}/changes")
-        if months := set(map(str, found.get["months"])):
-            changes = self._changes_in(folder)
-            stored = self.table.read(sorted(months & set(self.table.partitions())))
-            kept = stored.join(changes, list(FACT_KEY), "left_anti")
-            self._write(kept.unionByName(changes.where("action != 'delete'").select(*_STORED)), folder, months)
-
-    def _write(self, rows: DataFrame, folder: str, months: Iterable[str] = ()) -> None:
-        self.table.draft_partitions(rows.select(*_STORED), folder, months)
-        draft = Folder(self._spark, folder)
-        if partitions := [name for name in draft.names() if name.startswith("month=")]:
-            written = read_folders(self._spark, [f"{folder}/{name}" for name in partitions], _SCHEMA)
-            cells = written.groupBy("currency_code", month_of("quoted_at").alias("cell_month"))
-            counts = cells.agg(F.count("*").alias("rows"))
-            counts.withColumn("month", F.col("cell_month")).write.partitionBy("month").parquet(f"{folder}/counts")
-            for name in partitions:
-                Folder(self._spark, f"{folder}/counts/{name}").create()
-                draft.rename(f"counts/{name}", f"{name}/{_CELL_COUNTS}")
-
-    def _changes_in(self, folder: str) -> DataFrame:
-        """A first merge keeps no list of its changes: they are the table."""
-        if Folder(self._spark, f"{folder}/changes").exists():
-            return read_folders(self._spark, [f"{folder}/changes"], _CHANGES)
-        return self.table.read().withColumns({"action": F.lit("insert"), "old_bid": F.lit(None).cast("double")})
-
-
-def _cells_around(stored: DataFrame, touched: DataFrame) -> DataFrame:
-    """The stored cells that are touched, or hold one of the six rows before or after a touched cell."""
-    cells = stored.unionByName(touched, allowMissingColumns=True).groupBy(*_CELL)
-    cells = cells.agg(F.sum("rows").alias("rows"), (F.count("is_touched") > 0).alias("is_touched"))
-    by_month, is_touched = Window.partitionBy("currency_code").orderBy("month"), F.col("is_touched")
-    cells = cells.withColumn("passed", F.sum(F.when(is_touched, 0).otherwise(F.col("rows"))).over(by_month))
-    passed, at_touch = F.col("passed"), F.when(is_touched, F.col("passed"))
-    since_last = passed - F.col("rows") - F.max(at_touch).over(by_month)
-    until_next = F.min(at_touch).over(by_month.rowsBetween(0, Window.unboundedFollowing)) - passed
-    sides = {"follows": ~is_touched & (since_last < _REACH), "precedes": ~is_touched & (until_next < _REACH)}
-    wanted = cells.withColumns(sides).where("rows IS NOT NULL AND (is_touched OR follows OR precedes)")
-    return wanted.drop("rows", "passed")
-
-
-def _changes(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """Let each quote's latest delivery on either side win, and compare the outcome with what was stored."""
-    delivery, is_stored = F.struct(*LOAD_ORDER, *PRICES), F.col("is_context").isNotNull()
-    sides = stored.select(*FACT_KEY, *LOAD_ORDER, *PRICES, "frame_bids", "is_context")
-    quotes = sides.unionByName(incoming, allowMissingColumns=True).groupBy(*FACT_KEY).agg(
-        F.max(F.when(is_stored, delivery)).alias("old"),
-        F.max(F.when(~is_stored & F.isnull("is_withdrawn"), delivery)).alias("offered"),
-        F.max("frame_bids").alias("old_frame_bids"),
-        F.bool_and("is_context").alias("is_context"),
-        F.bool_or("is_withdrawn").alias("is_withdrawn"),
-    )
-    winner = F.greatest("offered", F.when(F.isnull("is_withdrawn"), F.col("old")))
-    quotes = materialize(quotes.select(*FACT_KEY, winner.alias("new"), "old", "old_frame_bids", "is_context"))
-
-    standing = quotes.where("new IS NOT NULL")
-    action = (
-        F.when(F.isnull("old"), "insert")
-        .when(F.col("is_context"), None)
-        .when(F.col("frame_bids") != F.col("old_frame_bids"), "update")
-        .when(F.col("new") != F.col("old"), "redelivery")
-    )
-    changed = _measured(standing.select("*", "new.*"), probe=standing).withColumn("action", action)
-    deleted = quotes.where("new IS NULL AND old IS NOT NULL").select(
-        *FACT_KEY,
-        "old",
-        quote_id("currency_code"),
-        month_of("quoted_at").alias("month"),
-        F.lit("delete").alias("action"),
-    )
-    changes = changed.where("action IS NOT NULL").unionByName(deleted, allowMissingColumns=True)
-    return changes.select(*_STORED, "action", F.col("old.bid").alias("old_bid"))
+            fact = self._fact.write(first_rows(staged), run, partition_rows)
+            changes = _as_inserts(fact)
+        draft = self.partitions.draft(partitions_after(before, staged, changes, fact), folder)
+        return PendingMerge(draft, changes.drop("fact_part"))
 
+    def commit(self, pending: PendingMerge, label: str | None = None) -> None:
+        """Let a merge take effect. It fails if another has since it was begun."""
+        self.create_namespace()
+        self.partitions.publish(pending.partitions, label)
 
-def _measured(quotes: DataFrame, probe: DataFrame | None = None) -> DataFrame:
-    measured = with_neighbours(quotes, ["currency_code"], ["quoted_at"], _frame_columns, before=_REACH, probe=probe)
-    return measured.select("*", quote_id("currency_code"), month_of("quoted_at").alias("month"))
+    def clear(self) -> None:
+        self.create_namespace()
+        self.partitions.replace(self.partitions.read().limit(0))
 
+    def create_namespace(self) -> None:
+        location = text_sql(Folder(self._spark, self._location).uri)
+        self._spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace} LOCATION {location}")
 
-def _frame_columns(window: WindowSpec) -> dict[str, Column]:
-    lagged = F.array(*[F.lag("bid", rows_back).over(window) for rows_back in range(FRAME_ROWS)])
-    frame_bids = F.slice(lagged, 1, F.least(F.row_number().over(window), F.lit(FRAME_ROWS)))
-    return {**series_metrics(window, "bid", FRAME_ROWS), "frame_bids": frame_bids}
+    def show(self) -> None:
+        """Bring the catalog up to date with the last commit."""
+        self.create_namespace()
+        for name, query in self.views().items():
+            point_view(self._spark, f"{self.namespace}.{name}", query)
+
+    def views(self) -> dict[str, str]:
+        """The query of each view. Only that of ``partitions`` ever changes."""
+        return {
+            "partitions": self.partitions.query(),
+            "staging": self.staging_query(*STAGING_COLUMNS),
+            "fact": self._query(_CURRENT_FACT, self._fact, ", ".join(FACT_COLUMNS)),
+        }
+
+    def staging_query(self, *columns: str) -> str:
+        """SQL for any of the columns that staging stores, which include the load order."""
+        return self._query(_CURRENT_STAGING, self._staging, ", ".join(columns))
+
+    def changed_between(self, old: int, new: int) -> Mapping[str, tuple[DataFrame, DataFrame]]:
+        """For each model, the partitions that differ between two versions of ``partitions``, and their new rows."""
+        earlier = self.partitions.read(old).selectExpr(*PARTITION, "staging_parts AS staged", "fact_part AS measured")
+        compared = self.partitions.read(new).join(earlier, PARTITION, "full")
+        in_staging, in_fact = F.expr("NOT staged <=> staging_parts"), F.expr("NOT measured <=> fact_part")
+        marks = {"staging": in_staging, "fact": in_fact, "fact_part": F.when(in_fact, F.col("fact_part"))}
+        plan = _planned(compared.where(in_staging | in_fact).withColumns(marks), MODELS, F.col("staging"))
+        staging, fact = (F.broadcast(plan.rows.where(model).select(*PARTITION, "fact_part")) for model in MODELS)
+        return {
+            "staging": (staging, self._staging.read(plan.staging_parts).join(staging, PARTITION, "left_semi")),
+            "fact": (fact, self._fact_rows(plan).join(fact, ["fact_part", "bucket"], "left_semi")),
+        }
+
+    def unused_folders(self) -> list[str]:
+        """The parts that the models no longer show, for their owner to expire when no merge or old read is running."""
+        partitions = self.partitions.read()
+        staging, fact = partitions.select(F.explode("staging_parts")), partitions.select("fact_part")
+        return self._staging.folders_besides(staging) + self._fact.folders_besides(fact)
+
+    def _query(self, template: str, parts: Parts, columns: str) -> str:
+        return template.format(columns=columns, partitions=self.partitions.name, parts=parts.relation())
+
+    def _fact_rows(self, plan: _Plan) -> DataFrame:
+        """The rows of a plan's parts. Only those are current whose ``fact_part`` their partition still names."""
+        return self._fact.read(plan.fact_parts).withColumnRenamed("part", "fact_part")
+
+    def _without_loads(self, partitions: DataFrame, gone: DataFrame, run: str) -> tuple[DataFrame, DataFrame]:
+        """Strike the staging parts that hold rows of the loads in ``gone``, and write their other rows anew."""
+        holders = _planned(partitions.join(F.broadcast(gone.select(*PARTITION).distinct()), PARTITION, "left_semi"))
+        loads = broadcast_if_small(*materialize_measured(gone.select(load_key()).distinct(), F.count("*")))
+        held = self._staging.read(holders.staging_parts).select("part", load_key()).join(loads, "load_key", "left_semi")
+        struck = [part for (part,) in held.select("part").distinct().collect()]
+        others = self._staging.read(struck).select("*", load_key()).join(loads, "load_key", "left_anti")
+        partitions = partitions.withColumn("staging_parts", F.filter("staging_parts", lambda part: ~part.isin(struck)))
+        return partitions, self._staging.rewrite(others.drop("load_key"), run)
+
+    def _merge_fact(
+        self, partitions: DataFrame, staged: DataFrame, touched: DataFrame, run: str, partition_rows: float
+    ) -> tuple[DataFrame, DataFrame]:
+        """Recompute the currency months of ``touched`` rows from their listed and newly ``staged`` deliveries.
+
+        Returns the changes, and the rows of the partitions that were rewritten for them.
+        """
+        touched = touched.where(all_present(*FACT_KEY))
+        nearby = partitions.join(F.broadcast(touched.select("bucket").distinct()), "bucket", "left_semi")
+        months = months_around(nearby.select("month", F.inline("currencies")), touched)
+        months = months.withColumn("bucket", bucket_of_currency()).join(partitions, PARTITION, "left")
+        plan = _planned(months, ["currency_code", "is_touched", "is_context"], reads_staging=F.col("is_touched"))
+
+        months, stored = plan.rows.drop("bucket"), self._fact_rows(plan)
+        deliveries = self._staging.read(plan.staging_parts).unionByName(staged)
+        deliveries = join_counted(deliveries, months.where("is_touched"), plan.size, CURRENCY_MONTH, "quoted_at")
+        around = join_counted(stored, months, plan.size, [*CURRENCY_MONTH, "fact_part"], "quoted_at")
+        changes, count = materialize_measured(changed_rows(around, deliveries), F.count("*"))
+        if not count:
+            return changes, self._fact.read([])
+
+        replaced = F.broadcast(changes.select("fact_part", "bucket").distinct())
+        kept = stored.join(replaced, replaced.columns, "left_semi")
+        kept = kept.join(broadcast_if_small(changes.select(*FACT_KEY), count), list(FACT_KEY), "left_anti")
+        rows = kept.select(*STORED_COLUMNS).union(changes.where("action != 'delete'").select(*STORED_COLUMNS))
+        return changes, self._fact.write(rows, run, plan.mean_quotes + partition_rows)
+
+
+def _as_inserts(fact: DataFrame) -> DataFrame:
+    return fact.selectExpr(*STORED_COLUMNS, "double(NULL) AS old_bid", "'insert' AS action")
+
+
+def _planned(partitions: DataFrame, kept: Sequence[str] = (), reads_staging: Column | bool = True) -> _Plan:
+    """Store rows of the table of partitions, and learn in the same pass which parts they name."""
+    found = Observation()
+    observed = partitions.observe(
+        found,
+        F.count("*").alias("size"),
+        F.collect_set(F.when(F.lit(reads_staging), F.col("staging_parts"))).alias("staging_parts"),
+        F.collect_set("fact_part").alias("fact_parts"),
+        F.coalesce(F.avg("quotes"), F.lit(0.0)).alias("mean_quotes"),
+    )
+    plan = _Plan(materialize(observed.select(*PARTITION, "fact_part", *kept)), **found.get)
+    return plan._replace(staging_parts=set(chain.from_iterable(plan.staging_parts)))
 
 
 def upsert_rate_fact(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = DEFAULT_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: date = DEFAULT_CUTOFF,
+    namespace: str | None = None,
 ) -> DataFrame:
     """Write the fact of the loads before ``cutoff``, merge the later ones, and show what that changed."""
     raw = read_table(spark, data_dir, "raw_quotes")
     is_old = F.expr(f"inserted_at < TIMESTAMP_NTZ '{cutoff}'")
-    fact = FactTable(spark, output_dir or new_folder(spark, "merged-fact"))
-    fact.merge(raw.where(is_old), f"before {cutoff}")
-    changes = fact.merge(raw.where(~is_old))
+    models = StoredModels(spark, output_dir or new_folder(spark, "merged-fact"), namespace)
+    models.merge(raw.where(is_old), f"before {cutoff}")
+    changes = models.merge(raw.where(~is_old), f"from {cutoff}")
     return changes.where("action IN ('insert', 'update')").select(*METRIC_COLUMNS, "action")

@@ -36,9 +36,8 @@ def publish_model(rows: DataFrame, view: str, output_dir: str | None) -> DataFra
     """Name a model: for the session, or with ``output_dir`` as a stored table under a lasting catalog name."""
     spark = rows.sparkSession
     if output_dir:
-        table = PublishedTable(spark, output_dir)
-        table.show_as(view, table.replace(rows).columns)
         spark.catalog.dropTempView(view)
+        PublishedTable(spark, output_dir, name=view).replace(rows)
     else:
         rows.createOrReplaceTempView(view)
     return spark.table(view)

@@ -1,37 +1,27 @@
 """The raw table and both models in the catalog, for readers who use SQL."""
 
-import hashlib
-from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxmill.functions.quote_fields import FIELDS, STAGED_FIELDS, parse_sql, quote_id_sql
-from fxmill.plans.models.fact import FACT_COLUMNS, FRAME_ROWS, rate_fact
-from fxmill.plans.models.merge import FACT_SCHEMA, FactTable
-from fxmill.plans.models.staging import STAGING_COLUMNS, stage
-from fxmill.sources.filesystem import Folder
-from fxmill.sources.published import PublishedTable
+from fxmill.plans.models.fact import FACT_KEY, FRAME_ROWS
+from fxmill.plans.models.merge import MODELS, PendingMerge, StoredModels
+from fxmill.plans.models.staging import STAGING_COLUMNS
+from fxmill.sources.published import point_view
 from fxmill.sources.quotes import LOAD_ORDER
 from fxmill.sources.raw_table import RawTable
 from fxmill.sources.tables import read_table
+from fxmill.sources.versioned import ConcurrentWriteError
 from fxmill.workspace import new_folder
 
-MODELS = ("staging", "fact")
-
-_RAW_TABLE = """
-CREATE TABLE IF NOT EXISTS {namespace}.raw_quotes (
-  raw_data STRING COMMENT 'One quote as JSON, with whatever keys it came with',
-  inserted_at TIMESTAMP_NTZ DEFAULT convert_timezone('UTC', localtimestamp()) COMMENT 'Load time in UTC',
-  source_file STRING,
-  source_pos BIGINT
-) USING parquet OPTIONS (recursiveFileLookup true) LOCATION {location}
+_STORED_AT = "struct(xxhash64({table}._metadata.file_path), {table}._metadata.row_index) AS stored_at"
+_TRACED_FACT = """
+SELECT fact.*, latest.* FROM {namespace}.fact
+JOIN (SELECT {key}, max(struct({load_order})) AS latest FROM {namespace}.deliveries GROUP BY ALL) USING ({key})
 """
-_STAGING_SCHEMA = (
-    "quote_id STRING, currency_code STRING, high DOUBLE, low DOUBLE, bid_change DOUBLE, source_pct_change DOUBLE, "
-    "bid DOUBLE, ask DOUBLE, quoted_at TIMESTAMP_NTZ, inserted_at TIMESTAMP_NTZ, source_file STRING, source_pos BIGINT"
-)
 
 # The view cuts the series at rows sampled by their place in the stored files, which also tells exact copies
 # apart, so any crowd of rows spreads over many chunks. Only a chunk's first rows need other chunks, and they are
@@ -90,65 +80,76 @@ FROM measured
 """
 
 
+class PendingRun(NamedTuple):
+    """The models as of a version of the raw table, written but not yet shown."""
+
+    merge: PendingMerge
+    raw_version: int
+
+
 class Warehouse:
-    """A namespace with the table ``raw_quotes`` and the views ``staging`` and ``fact``.
+    """A namespace with the table ``raw_quotes``, its ``quarantine``, and the views ``staging`` and ``fact``.
 
     At first the views compute the models from the raw table on every read. Once ``store_models`` has run, they
-    read the Parquet tables under ``location`` that it keeps up to date.
+    read the ``StoredModels`` under ``location`` and take on each run together. Then ``deliveries`` also says which
+    loads brought each quote, and ``traced_fact`` adds the latest of them to the fact's rows.
+
+    With ``deduplicate`` off, the fact stays a view with one row per row of staging.
     """
 
-    def __init__(self, spark: SparkSession, namespace: str, location: str):
+    def __init__(self, spark: SparkSession, namespace: str | None, location: str, deduplicate: bool = True):
         self._spark = spark
-        self._location = location
-        self._namespace = "`" + namespace.replace("`", "``") + "`"
-        self._raw = f"{self._namespace}.raw_quotes"
+        self.deduplicates = deduplicate
         self.raw = RawTable(spark, f"{location}/raw")
-        self.staging = PublishedTable(spark, f"{location}/staging", _STAGING_SCHEMA)
-        self.fact = FactTable(spark, f"{location}/fact")
-        self.deliveries = PublishedTable(spark, f"{location}/fact_by_delivery", FACT_SCHEMA)
+        self.models = StoredModels(spark, location, namespace)
+
+    def name_of(self, table: str) -> str:
+        return f"{self.models.namespace}.{table}"
+
+    def model(self, name: str) -> DataFrame:
+        return self._spark.table(self.name_of(name))
+
+    def stores_models(self) -> bool:
+        return bool(self.models.partitions.last_label())
 
     def set_up(self, reset: bool = False) -> None:
-        """Create whatever is missing. Only ``reset`` empties the tables, and even that deletes no file."""
+        """Create whatever the catalog lacks. Only ``reset`` empties the tables, and even that deletes no file."""
         if reset:
-            for table in (self.raw, self.staging, self.fact.table, self.deliveries):
-                table.clear()
-        self._create_raw_table()
-        if self.staging.partitions():
-            self._publish_stored_models()
-            return
-        typed, key = self._typed_sql(), quote_id_sql("currency_code", "quoted_at")
-        self._create_view("staging", f"SELECT {key} AS quote_id, {', '.join(STAGING_COLUMNS[1:])} FROM ({typed})")
-        self._create_view("fact", _fact_view(self._raw, typed, key))
+            # In this order, a stop in between leaves models that the next run builds anew.
+            self.models.clear()
+            self.raw.clear()
+        self.models.create_namespace()
+        self.raw.show_as(self.name_of("raw_quotes"), self.name_of("quarantine"))
+        for name, query in (self._stored_views() if self.stores_models() else self._computed_views()).items():
+            point_view(self._spark, self.name_of(name), query)
 
     def append(self, raw: DataFrame) -> None:
         """Add the raw rows whose load and position the table does not hold yet, repeats included."""
-        if self.raw.loads():
+        if self.raw.partitions():
             raw = raw.join(self.raw.rows().select(*LOAD_ORDER).distinct(), list(LOAD_ORDER), "left_anti")
         self.raw.adopt(raw, label=None)
-        self._spark.catalog.refreshTable(self._raw)
-
-    def store_models(self, deduplicate: bool = True) -> None:
-        """Stage the loads that are new, merge them into the fact, and point the views at the stored models.
-
-        With ``deduplicate`` off, the fact has a row per delivery and is rebuilt whole.
-        """
-        staged_through = _last_label(self.staging)
-        if loads := [load for load in self.raw.loads() if load > staged_through]:
-            self.staging.append(stage(self.raw.rows(loads), lineage=True), str(loads[-1]))
-        if deduplicate:
-            merged_through = _last_label(self.fact.table)
-            if editions := sorted(number for number in map(int, self.staging.partitions()) if number > merged_through):
-                self.fact.merge_staged(self.staging.read(editions), str(editions[-1]))
-        else:
-            self.deliveries.replace(rate_fact(self.staging.read()))
-        self._create_raw_table()
-        self._publish_stored_models()
-
-    def publish(self, name: str, table: PublishedTable, columns: Sequence[str]) -> None:
-        table.show_as(f"{self._namespace}.{name}", columns)
-
-    def model(self, name: str) -> DataFrame:
-        return self._spark.table(f"{self._namespace}.{name}")
+        self.set_up()
+
+    def prepare(self) -> PendingRun | None:
+        """Write what the loads and withdrawals since the last run make of the models; None if there were none."""
+        since, version = int(self.models.partitions.last_label() or 0), self.raw.version()
+        withdrawn = self.raw.quarantine(since) if self.raw.has_withdrawals(since) else None
+        if self.stores_models() and withdrawn is None and not self.raw.partitions(since):
+            return None
+        added = self.raw.rows(since)
+        if self.raw.version() != version:
+            raise ConcurrentWriteError(f"Another job wrote to {self.raw.path} while its changes were listed.")
+        return PendingRun(self.models.prepare(added, withdrawn), version)
+
+    def publish(self, run: PendingRun | None) -> None:
+        """Let a prepared run take effect, and finish showing an earlier one that stopped."""
+        if run:
+            self.models.commit(run.merge, str(run.raw_version))
+        self.set_up()
+
+    def store_models(self) -> None:
+        """Bring the stored models up to date with the raw table."""
+        self.publish(self.prepare())
 
     def describe(self) -> DataFrame:
         """Each column of the two views, with the view's row count and newest quote."""
@@ -164,32 +165,32 @@ class Warehouse:
 
         return reduce(DataFrame.unionByName, map(columns_of, MODELS))
 
-    def _create_raw_table(self) -> None:
-        Folder(self._spark, self.raw.path).create()
-        self._spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self._namespace} LOCATION {_quoted(self._location)}")
-        self._spark.sql(_RAW_TABLE.format(namespace=self._namespace, location=_quoted(self.raw.path)))
-        self._spark.catalog.refreshTable(self._raw)
-
-    def _publish_stored_models(self) -> None:
-        self.publish("staging", self.staging, STAGING_COLUMNS)
-        self.publish("fact", self.deliveries if self.deliveries.partitions() else self.fact.table, FACT_COLUMNS)
-
-    def _create_view(self, name: str, query: str) -> None:
-        self._spark.sql(f"CREATE OR REPLACE VIEW {self._namespace}.{name} AS {query}")
-
-    def _typed_sql(self) -> str:
+    def _computed_views(self) -> dict[str, str]:
         generator, names = parse_sql(STAGED_FIELDS)
         fields = [f"{FIELDS[field].value_sql} AS {name}" for field, name in zip(STAGED_FIELDS, STAGING_COLUMNS[1:])]
-        raw = f"SELECT *, struct(xxhash64(_metadata.file_path), _metadata.row_index) AS stored_at FROM {self._raw}"
+        raw = f"SELECT *, {_STORED_AT.format(table='raw_quotes')} FROM {self.name_of('raw_quotes')}"
         columns = ", ".join([*fields, *LOAD_ORDER, "stored_at"])
-        return f"SELECT {columns} FROM ({raw}) LATERAL VIEW {generator} keys AS {names}"
-
-
-def _fact_view(raw: str, typed: str, key: str) -> str:
+        typed = f"SELECT {columns} FROM ({raw}) LATERAL VIEW {generator} keys AS {names}"
+        return {
+            "staging": f"SELECT {quote_id_sql(*FACT_KEY)} AS quote_id, {', '.join(STAGING_COLUMNS[1:])} FROM ({typed})",
+            "fact": _fact_view(self.name_of("raw_quotes"), typed),
+        }
+
+    def _stored_views(self) -> dict[str, str]:
+        views = self.models.views()
+        if not self.deduplicates:
+            typed = self.models.staging_query(*STAGING_COLUMNS[1:], *LOAD_ORDER, _STORED_AT.format(table="stored"))
+            views["fact"] = _fact_view(self.name_of("staging"), typed)
+        names = {"namespace": self.models.namespace, "key": ", ".join(FACT_KEY), "load_order": ", ".join(LOAD_ORDER)}
+        deliveries = self.models.staging_query("quote_id", *FACT_KEY, *LOAD_ORDER)
+        return views | {"deliveries": deliveries, "traced_fact": _TRACED_FACT.format(**names)}
+
+
+def _fact_view(raw: str, typed: str) -> str:
     return _FACT_VIEW.format(
         raw=raw,
         typed=typed,
-        quote_id=key,
+        quote_id=quote_id_sql(*FACT_KEY),
         order=", ".join(["quoted_at", *LOAD_ORDER, "stored_at"]),
         reach=FRAME_ROWS - 1,
         chunk_rows=VIEW_CHUNK_ROWS,
@@ -198,26 +199,12 @@ def _fact_view(raw: str, typed: str, key: str) -> str:
     )
 
 
-def _last_label(table: PublishedTable) -> int:
-    """A stored model labels each write with the last partition of its input that it has taken in."""
-    return max((int(commit.label) for commit in table.commits() if commit.label), default=-1)
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def namespace_for(location: str) -> str:
-    """A name for callers that give none: the same for one location, and different for others."""
-    return f"fx_{hashlib.sha256(location.encode()).hexdigest()[:12]}"
-
-
 def set_up_warehouse(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, namespace: str | None = None
 ) -> DataFrame:
     """Set up a warehouse, fill its raw table and describe its views."""
     output_dir = output_dir or new_folder(spark, "warehouse")
-    warehouse = Warehouse(spark, namespace or namespace_for(output_dir), output_dir)
+    warehouse = Warehouse(spark, namespace, output_dir)
     warehouse.set_up()
     warehouse.append(read_table(spark, data_dir, "raw_quotes"))
     return warehouse.describe()

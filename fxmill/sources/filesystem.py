@@ -1,6 +1,7 @@
 """Folder operations through Hadoop, so they reach every location that Spark itself can read."""
 
 import re
+from collections.abc import Iterator
 from urllib.parse import quote
 
 from pyarrow import fs
@@ -47,6 +48,17 @@ class Folder:
         listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
         return sorted(f",{listing[1:-1]}".split(f",{self.uri}/")[1:])
 
+    def walk(self) -> Iterator[tuple[str, int, int]]:
+        """The name, size and time in microseconds of every file below the folder, as the store's pages come."""
+        files, prefix = self._files.listFiles(self._path, True), f"{self.uri}/"
+        while files.hasNext():
+            file = files.next()
+            yield file.getPath().toString().removeprefix(prefix), file.getLen(), 1000 * file.getModificationTime()
+
+    def date(self, name: str, millis: int) -> None:
+        """Set a file's modification time."""
+        self._files.setTimes(self._path.suffix(f"/{name}"), millis, -1)
+
     def touch(self, name: str) -> None:
         """Create an empty file, which must not exist yet."""
         self._files.create(self._path.suffix(f"/{name}"), False).close()

@@ -4,35 +4,43 @@ A file's name is its path within the folder, exactly as it stands there. Only wh
 passed over: unfinished files, and the journal that holds every version of a file for the streams that follow it.
 """
 
-import re
-import time
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxmill.functions.documents import content_hash
-from fxmill.functions.times import EPOCH_SQL
 from fxmill.operators.latest import keep_first
+from fxmill.sources.arrivals import append_in_order, stream_in_batches
 from fxmill.sources.filesystem import Folder, open_store, without_wildcards
+from fxmill.sources.listing import deal_by_size, list_files
 from fxmill.sources.tables import SCHEMAS
-from fxmill.workspace import materialize
+from fxmill.workspace import discarding_intermediates, materialize, materialize_measured
 
 JOURNAL = ".journal"
+LINES_SUFFIX = ".jsonl"
 VERSION_ORDER = ("landed_at", "file_id")
 
-_UNFINISHED = re.compile(r"\.[0-9a-f]{32}\.tmp")
-_LISTING = "file_name STRING, is_folder BOOLEAN, size BIGINT, modified_micros BIGINT, listed_micros BIGINT"
+_UNFINISHED = r"^[.][0-9a-f]{32}[.]tmp\z"
 _JOURNAL = f"{SCHEMAS['landed_files']}, content_hash STRING"
-# A file that changed this shortly before it was listed may change again without getting a new time.
-_CLOCK_GRAIN_MICROS = 2_000_000
 _BATCH_BYTES = 16 << 20
 
 
+class Listing(NamedTuple):
+    """A folder's stored ``list_files``. ``documents`` are those that are read whole, unlike JSON Lines."""
+
+    uri: str
+    files: DataFrame
+    documents: int
+    document_bytes: int
+    line_files: int
+
+
 def require_folder(landing_dir: str | None) -> str:
     if not landing_dir or not landing_dir.strip():
         raise ValueError("A landing folder is required.")
@@ -53,6 +61,20 @@ def original_name(name: Column) -> Column:
     return name
 
 
+def lines_landing_of(file_name: str) -> Column:
+    """The landing in JSON Lines that a file is or belongs to (see ``json_lines``); empty for other files."""
+    return F.regexp_extract(file_name, rf"(?s)^(.*?\{LINES_SUFFIX})(/|\z)", 1)
+
+
+@contextmanager
+def replacing_file(store: fs.FileSystem, root: str, name: str) -> Iterator[pa.NativeFile]:
+    """Within a task, write a file that takes its name only when it is complete."""
+    unfinished = f"{root}/.{uuid.uuid4().hex}.tmp"
+    with store.open_output_stream(unfinished, compression=None) as stream:
+        yield stream
+    store.move(unfinished, f"{root}/{name}")
+
+
 def write_files(files: DataFrame, landing_dir: str) -> None:
     """Write each row's ``file_bytes`` under its ``file_name``, a ``safe_name``. Other files stay as they are.
 
@@ -68,25 +90,33 @@ def write_files(files: DataFrame, landing_dir: str) -> None:
             for name, content in zip(batch["file_name"].to_pylist(), batch["file_bytes"]):
                 if "/" in name:
                     raise ValueError(f"{name!r} is not the name of one file.")
-                unfinished = f"{root}/.{uuid.uuid4().hex}.tmp"
-                with store.open_output_stream(unfinished, compression=None) as stream:
+                with replacing_file(store, root, name) as stream:
                     stream.write(content.as_buffer())
-                store.move(unfinished, f"{root}/{name}")
             yield batch.select(["file_name"])
 
     written = files.select("file_name", "file_bytes").mapInArrow(write, "file_name STRING")
     written.write.format("noop").save(mode="append")
 
 
-def read_files(spark: SparkSession, landing_dir: str, except_ids: DataFrame | None = None) -> DataFrame:
-    """``file_id, file_name, landed_at, file_bytes`` of every file in the folder and its subfolders.
-
-    ``file_id`` stands for name, size and time. Files whose id is among ``except_ids`` are not even opened.
-    """
+def list_landed(spark: SparkSession, landing_dir: str, except_ids: DataFrame | None = None) -> Listing:
+    """The files in the folder and its subfolders, but for those whose ``file_id`` is among ``except_ids``."""
     uri = Folder(spark, require_folder(landing_dir)).uri
-    listed = _list_files(spark, uri)
+    files = list_files(spark, uri, JOURNAL).where(~F.col("file_name").rlike(_UNFINISHED))
     if except_ids is not None:
-        listed = listed.join(except_ids.select("file_id"), "file_id", "left_anti")
+        files = files.join(except_ids.select("file_id"), "file_id", "left_anti")
+    size = F.when(lines_landing_of("file_name") == "", F.col("size"))
+    files, counts = materialize_measured(files, F.struct(F.count(size), F.zeroifnull(F.sum(size)), F.count("*")))
+    return Listing(uri, files, *counts[:2], counts[2] - counts[0])
+
+
+def read_files(spark: SparkSession, landing_dir: str, except_ids: DataFrame | None = None) -> DataFrame:
+    """``read_documents`` of a folder. Files whose id is among ``except_ids`` are not even opened."""
+    return read_documents(list_landed(spark, landing_dir, except_ids))
+
+
+def read_documents(listing: Listing) -> DataFrame:
+    """``file_id, file_name, landed_at, file_bytes`` of every listed file that is not JSON Lines."""
+    uri, documents = listing.uri, listing.files.where(lines_landing_of("file_name") == "")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = open_store(uri)
@@ -99,7 +129,8 @@ def read_files(spark: SparkSession, landing_dir: str, except_ids: DataFrame | No
                     yield batch[first:end].append_column("file_bytes", pa.array(contents, pa.binary()))
                     first, contents, size = end, [], 0
 
-    return listed.repartition(spark.sparkContext.defaultParallelism).mapInArrow(read, SCHEMAS["landed_files"])
+    dealt = deal_by_size(documents, "file_name", listing.documents, listing.document_bytes)
+    return dealt.drop("size").mapInArrow(read, SCHEMAS["landed_files"])
 
 
 def is_followed(spark: SparkSession, landing_dir: str) -> bool:
@@ -112,23 +143,25 @@ def follow(spark: SparkSession, landing_dir: str) -> None:
     Folder(spark, _journal_path(require_folder(landing_dir))).create()
 
 
+@discarding_intermediates()
 def record_versions(files: DataFrame, landing_dir: str) -> None:
     """Add to the journal the first version of each name and content that it does not hold yet."""
     key = ["file_name", "content_hash"]
     hashed = files.select("file_id", "file_name", "landed_at", "file_bytes", content_hash("file_bytes").alias(key[1]))
     known = _journal(files.sparkSession, landing_dir).select(*key)
     new = keep_first(hashed, key, VERSION_ORDER).join(known, key, "left_anti")
-    new.write.mode("append").parquet(_journal_path(landing_dir))
+    append_in_order(materialize(new), _journal_path(landing_dir), VERSION_ORDER)
 
 
 def stream_files(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Every version of every file as a stream, even one that was replaced before the stream looked.
+    """Every version of every document as a stream, even one that was replaced before the stream looked.
 
-    Landings enter the journal as they happen. Files that came any other way enter it on each call.
+    Landings enter the journal as they happen. Files that came any other way enter it on each call. A backlog comes
+    in batches of bounded size, oldest first. JSON Lines are too large for a journal and are left to a batch load.
     """
     follow(spark, landing_dir)
     record_versions(read_files(spark, landing_dir, except_ids=_journal(spark, landing_dir)), landing_dir)
-    return spark.readStream.schema(SCHEMAS["landed_files"]).parquet(without_wildcards(_journal_path(landing_dir)))
+    return stream_in_batches(spark, _journal_path(landing_dir), SCHEMAS["landed_files"])
 
 
 def _journal(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -137,33 +170,3 @@ def _journal(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def _journal_path(landing_dir: str) -> str:
     return f"{landing_dir}/{JOURNAL}/versions"
-
-
-def _list_files(spark: SparkSession, uri: str) -> DataFrame:
-    """One task names the folder's own entries, and its subfolders are shared out among the others."""
-
-    def expand(batches: Iterator[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
-        store, root = open_store(uri)
-        for batch in batches:
-            for name in batch.filter(batch["is_folder"])["file_name"].to_pylist():
-                now = time.time_ns() // 1000
-                rows = [
-                    (entry.path[len(root) + 1 :], not entry.is_file, entry.size, (entry.mtime_ns or 0) // 1000, now)
-                    for entry in store.get_file_info(fs.FileSelector(f"{root}/{name}".rstrip("/"), recursive=recursive))
-                    if entry.is_file or (entry.type == fs.FileType.Directory and not recursive)
-                ]
-                wanted = [row for row in rows if row[0] != JOURNAL and not _UNFINISHED.fullmatch(row[0])]
-                yield pa.RecordBatch.from_pylist([dict(zip(batch.schema.names, row)) for row in wanted], batch.schema)
-            yield batch.filter(pc.invert(batch["is_folder"]))
-
-    start = spark.range(1, numPartitions=1).selectExpr(
-        "'' AS file_name", "true AS is_folder", "id AS size", "id AS modified_micros", "id AS listed_micros"
-    )
-    entries = start.mapInArrow(lambda batches: expand(batches, False), _LISTING)
-    shared_out = entries.repartition(spark.sparkContext.defaultParallelism)
-    files = shared_out.mapInArrow(lambda batches: expand(batches, True), _LISTING)
-    modified, listed = F.col("modified_micros"), F.col("listed_micros")
-    unsettled = F.when(listed - modified < _CLOCK_GRAIN_MICROS, listed)
-    file_id = F.xxhash64("file_name", "size", modified, unsettled).alias("file_id")
-    landed_at = F.expr(f"{EPOCH_SQL} + modified_micros * INTERVAL '0.000001' SECOND").alias("landed_at")
-    return materialize(files.select(file_id, "file_name", landed_at))

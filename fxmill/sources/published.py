@@ -1,135 +1,75 @@
-"""Tables for readers: plain partitioned Parquet that any tool can open by its path.
+"""Tables for readers: Parquet folders that never move, behind a view in the catalog.
 
-A write is drafted under ``_log``, committed there, and then its partitions are renamed into place. Those that it
-replaces move to ``_superseded``, where they stay until their owner expires them. A job that stops before the commit
-has changed nothing, and the next writer finishes the renames of one that stopped after it.
+A write goes to a new folder and takes effect when the view is pointed at it, which is one change in the catalog. So
+wherever a job stops, a reader gets all old rows or all new ones, and a read that has begun keeps its files.
 """
 
-from collections.abc import Iterable, Sequence
+import hashlib
+import re
+from collections.abc import Sequence
+from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType
+from pyspark.sql.types import StructType
 
 from fxmill.sources.filesystem import Folder, without_wildcards
-from fxmill.sources.versioned import Commit, CommitLog, Draft, read_folders
-
-SUPERSEDED = "_superseded"
-_LOG = "_log"
-_CLEARING = "clearing"
-
-
-class PublishedTable:
-    """By default each write is one partition, named after its number.
-
-    With ``partition`` naming a column of the rows, ``draft_partitions`` replaces just some values of it. A write
-    with a ``label`` happens once. ``schema`` is needed only to read a table that holds no file.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: str | None = None, partition: str = "edition"):
-        self.path = path
-        self._spark = spark
-        self._schema = DataType.fromDDL(schema) if schema else None
-        self._partition = partition
-        self._root = Folder(spark, path)
-        self._log = CommitLog(spark, f"{path}/{_LOG}")
-
-    def partitions(self) -> list[str]:
-        """The values of the partition column, as they stand in the folder names."""
-        prefix = f"{self._partition}="
-        return [name.removeprefix(prefix) for name in self._root.names() if name.startswith(prefix)]
-
-    def folder(self, value: object, within: str | None = None) -> str:
-        """A partition's folder, in the table or ``within`` a draft."""
-        return f"{within or self.path}/{self._partition}={value}"
-
-    def read(self, values: Iterable[object] | None = None) -> DataFrame:
-        """The rows of the given partitions, by default of all. No other partition is even listed."""
-        folders = [self.folder(value) for value in (self.partitions() if values is None else values)]
-        if not folders:
-            if self._schema is None:
-                raise FileNotFoundError(f"Nothing has been published at {self.path}.")
-            return read_folders(self._spark, [], self._schema)
-        reader = self._spark.read.option("basePath", self.path)
-        if self._schema is None:
-            return reader.parquet(*map(without_wildcards, folders)).drop(self._partition)
-        return reader.schema(self._schema).parquet(*map(without_wildcards, folders)).select(*self._schema.names)
-
-    def show_as(self, view: str, columns: Sequence[str]) -> None:
-        """Give the table a lasting name in the catalog. The view names its folder, so it follows later writes."""
-        if any(Folder(self._spark, self.folder(value)).names() for value in self.partitions()):
-            query = f"SELECT {', '.join(columns)} FROM parquet.`{without_wildcards(self._root.uri).replace('`', '``')}`"
-        else:
-            nulls = (f"cast(NULL AS {kind}) AS {column}" for column, kind in self.read([]).select(*columns).dtypes)
-            query = f"SELECT {', '.join(nulls)} LIMIT 0"
-        self._spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
-
-    def commits(self) -> list[Commit]:
-        """The writes since the table was last replaced whole. Only the table's writer may ask."""
-        self._settle()
-        return self._log.current_commits()
-
-    def folder_of(self, label: str | None) -> str | None:
-        """The draft folder of the finished write with this label, with whatever else the writer kept there."""
-        return next((commit.folder for commit in self.commits() if label and commit.label == label), None)
-
-    def has(self, label: str | None) -> bool:
-        return self.folder_of(label) is not None
-
-    def new_folder(self) -> str:
-        """Begin a write. It cannot be committed if another is committed first."""
-        self._settle()
-        return self._log.new_folder()
-
-    def own_partition(self, folder: str) -> str:
-        """Where a draft keeps the partition that is named after it."""
-        return self.folder(CommitLog.number_of(folder), within=folder)
-
-    def commit(self, folder: str, label: str | None = None, replaces: bool = False) -> None:
-        """Move a draft's partitions into the table. With ``replaces``, it has only its own and all others go."""
-        self._log.commit(folder, label, replaces)
-        self._settle()
-
-    def draft(self, rows: DataFrame) -> Draft:
-        """Write rows without showing them, so that they can be checked first."""
-        folder = self.new_folder()
-        rows.write.parquet(self.own_partition(folder))
-        return Draft(folder, read_folders(self._spark, [self.own_partition(folder)], rows.schema))
-
-    def draft_partitions(self, rows: DataFrame, folder: str, emptied: Iterable[object] = ()) -> None:
-        """Draft the partitions of ``rows``. Those named in ``emptied`` are replaced even if no row is in them."""
-        rows.hint("rebalance", self._partition).write.partitionBy(self._partition).mode("append").parquet(folder)
-        for value in emptied:
-            Folder(self._spark, self.folder(value, within=folder)).create()
+from fxmill.sources.versioned import Draft, VersionedTable, read_folders
+
+
+class PublishedTable(VersionedTable):
+    """A versioned table that readers find under ``name``: by default its folder's, plus a digest of the path."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str | None = None, name: str | None = None):
+        super().__init__(spark, path, schema)
+        self.name = name or identifier(f"{re.sub(r'[^A-Za-z0-9]', '_', basename(path))[:40]}_{path_digest(path)}")
 
     def publish(self, draft: Draft, label: str | None = None) -> None:
-        """Make the draft the table's whole content."""
-        self.commit(draft.folder, label, replaces=True)
-        self._schema = draft.rows.schema
+        super().publish(draft, label)
+        self.show()
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Make ``rows`` the table's whole content, and return the table."""
-        if not self.has(label):
-            self.publish(self.draft(rows), label)
-        return self.read()
-
-    def append(self, rows: DataFrame, label: str | None = None) -> None:
-        if not self.has(label):
-            self.commit(self.draft(rows).folder, label)
-
-    def clear(self) -> None:
-        """Supersede everything. The empty file stands for the renames that are still to do."""
-        folder = self.new_folder()
-        Folder(self._spark, folder).touch(_CLEARING)
-        self.commit(folder, replaces=True)
-
-    def _settle(self) -> None:
-        """Do the renames of the last commit that are still to do."""
-        for commit in self._log.commits()[-1:]:
-            draft = Folder(self._spark, commit.folder)
-            drafted = [name for name in draft.names() if name.startswith(f"{self._partition}=") or name == _CLEARING]
-            for name in self._root.names() if drafted else ():
-                if name in drafted or (commit.replaces and not name.startswith(("_", "."))):
-                    self._root.rename(name, f"{SUPERSEDED}/{commit.number}/{name}")
-            for name in drafted:
-                place = f"{SUPERSEDED}/{commit.number}/{name}" if name == _CLEARING else name
-                self._root.rename(f"{commit.folder.removeprefix(f'{self.path}/')}/{name}", place)
+        if self.has(label):
+            self.show()
+        return super().replace(rows, label)
+
+    def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
+        added = super().append(rows, label)
+        self.show()
+        return added
+
+    def show(self) -> None:
+        """Point the name at the current rows. Every write does, so this is only needed for a new catalog."""
+        point_view(self._spark, self.name, self.query())
+
+    def query(self) -> str:
+        return select_from(self._spark, self._path, self.folders(), self._schema)
+
+
+def point_view(spark: SparkSession, view: str, query: str) -> None:
+    """Make a view show ``query``. ``CREATE OR REPLACE`` would drop it first, and a reader might find none."""
+    if not spark.catalog.tableExists(view):
+        spark.sql(f"CREATE VIEW {view} AS {query}")
+    elif not spark.sql(f"SHOW CREATE TABLE {view}").collect()[0][0].rstrip().endswith(f"AS {query.strip()}"):
+        spark.sql(f"ALTER VIEW {view} AS {query}")
+
+
+def select_from(spark: SparkSession, root: str, folders: Sequence[str], schema: StructType | str) -> str:
+    """A query for the rows of some Parquet folders under ``root``. ``schema`` is needed only if there are none."""
+    if not folders:
+        nulls = (f"cast(NULL AS {kind}) AS {column}" for column, kind in read_folders(spark, [], schema).dtypes)
+        return f"SELECT {', '.join(nulls)} LIMIT 0"
+    names = ",".join(folder.removeprefix(f"{root}/") for folder in folders)
+    return f"SELECT * FROM {parquet_relation(spark, root, f'/{{{names}}}' if folders[1:] else f'/{names}')}"
+
+
+def parquet_relation(spark: SparkSession, root: str, pattern: str = "") -> str:
+    """How SQL names the files under a folder. They are listed anew for every query, so no session sees stale ones."""
+    return f"parquet.{identifier(without_wildcards(Folder(spark, root).uri) + pattern)}"
+
+
+def identifier(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def path_digest(path: str) -> str:
+    return hashlib.sha256(path.encode()).hexdigest()[:12]

@@ -1,34 +1,55 @@
-"""The append-only raw table and its ledger of loaded files.
+"""The raw table, its ledger of loaded files, and the quarantine of withdrawn loads.
 
-Each load is a partition of plain Parquet, with its ledger entries in a hidden folder inside, so one rename shows
-both. A load that stops before its commit has added nothing, so trying again neither loses nor doubles rows.
+A load or withdrawal writes one new folder with its partitions and ledger entries, and one commit makes all of it
+count. One that stops earlier has changed nothing, so trying again neither loses nor doubles rows. Folders never
+move: a withdrawal writes what remains of a partition anew, and the catalog is pointed at that.
 """
 
 import logging
-from collections.abc import Iterable
 from datetime import UTC, datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fxmill.functions.documents import content_hash, file_elements
+from fxmill.functions.literals import text_sql
+from fxmill.functions.times import month_name
 from fxmill.operators.latest import keep_first
 from fxmill.operators.lookup import broadcast_if_small
 from fxmill.operators.windows import with_ordinal
 from fxmill.sources.filesystem import Folder
 from fxmill.sources.landing import VERSION_ORDER
-from fxmill.sources.published import PublishedTable
+from fxmill.sources.published import point_view, select_from
+from fxmill.sources.quotes import LOAD_ORDER
 from fxmill.sources.tables import SCHEMAS
-from fxmill.sources.versioned import read_folders
-from fxmill.workspace import checkpoint_counted
+from fxmill.sources.versioned import Commit, CommitLog, read_folders
+from fxmill.workspace import checkpoint_counted, discarding_intermediates, materialize_measured
 
 FILE_KEY = ("source_file", "content_hash")
+# Every load reads the ledger, so its folders are merged into one when there are this many.
+MAX_LEDGER_FOLDERS = 16
+
 _ROWS = f"{SCHEMAS['raw_quotes']}, file_id BIGINT, content_hash STRING"
-_ENTRIES = "file_id BIGINT, source_file STRING, content_hash STRING, inserted_at TIMESTAMP_NTZ, row_count BIGINT"
-_LEDGER = "_ledger/entries"
+_ENTRIES = (
+    "file_id BIGINT, source_file STRING, content_hash STRING, inserted_at TIMESTAMP_NTZ, row_count BIGINT, "
+    "is_repeat BOOLEAN, stored_in STRING"
+)
+_QUARANTINED = f"{SCHEMAS['raw_quotes']}, reason STRING"
+_LEDGER, _WITHDRAWN, _RESET = "ledger", "withdrawn", "(reset)"
 _MICROSECOND = "INTERVAL '0.000001' SECOND"
 
+_SHOWN_VERSION = "fxmill.version"
+_TABLE = """
+CREATE TABLE IF NOT EXISTS {table} (
+  raw_data STRING COMMENT 'One quote as JSON, with whatever keys it came with',
+  inserted_at TIMESTAMP_NTZ DEFAULT convert_timezone('UTC', localtimestamp()) COMMENT 'Load time in UTC',
+  source_file STRING,
+  source_pos BIGINT,
+  load STRING DEFAULT 'inserted'
+) USING parquet PARTITIONED BY (load) LOCATION {location}
+"""
+
 _logger = logging.getLogger(__name__)
 
 
@@ -40,52 +61,79 @@ class PendingLoad(NamedTuple):
     malformed: int
 
 
+def load_key() -> Column:
+    """What tells one load of one file from all others. Unlike its two columns, it also matches where they are null."""
+    return F.struct("inserted_at", "source_file").alias("load_key")
+
+
 class RawTable:
+    """Methods with ``since`` tell only what happened after the table had that ``version``."""
+
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
         self._spark = spark
-        self._table = PublishedTable(spark, path, _ROWS, partition="load_number")
+        self._log = CommitLog(spark, path)
+
+    def version(self) -> int:
+        return self._log.next_number()
 
     def has(self, label: str | None) -> bool:
-        return self._table.has(label)
+        return any(label and commit.label == label for commit in self._commits())
+
+    def partitions(self, since: int = 0) -> dict[str, str]:
+        """The folder of each partition. Its name begins with the version at which it was loaded."""
+        return {name: folder for name, folder in self._written(since).items() if int(name.split("_")[0]) >= since}
 
-    def loads(self) -> list[int]:
-        return sorted(map(int, self._table.partitions()))
+    def rows(self, since: int = 0) -> DataFrame:
+        """One row per loaded element that was not withdrawn: its JSON text, load time, file and position."""
+        return read_folders(self._spark, list(self.partitions(since).values()), _ROWS)
 
-    def rows(self, loads: Iterable[int] | None = None) -> DataFrame:
-        """One row per element of the given loads, by default of all: its JSON text, load time, file and position."""
-        return self._table.read(loads)
+    def has_withdrawals(self, since: int = 0) -> bool:
+        return bool(self._quarantine_folders(since))
+
+    def quarantine(self, since: int = 0) -> DataFrame:
+        """The withdrawn rows, each with its ``reason``."""
+        return read_folders(self._spark, self._quarantine_folders(since), _QUARANTINED)
 
     def entries(self) -> DataFrame:
         """One row per file that a load has looked at. ``row_count`` is null if it was malformed."""
-        folders = [f"{self._table.folder(load)}/{_LEDGER}" for load in self.loads()]
-        return read_folders(self._spark, folders, _ENTRIES).withColumnRenamed("inserted_at", "loaded_at")
+        return self._entries().drop("stored_in").withColumnRenamed("inserted_at", "loaded_at")
 
     def ledger(self) -> DataFrame:
         """One row per loaded file, with the number of its elements."""
-        return self.entries().where("row_count IS NOT NULL")
+        return self.entries().where("row_count IS NOT NULL AND is_repeat IS NOT TRUE").drop("is_repeat")
 
     def malformed_files(self) -> DataFrame:
         """The files that were empty or not valid JSON. Nothing of them was loaded."""
-        return self.entries().where("row_count IS NULL").drop("row_count")
+        return self.entries().where("row_count IS NULL AND is_repeat IS NOT TRUE").drop("row_count", "is_repeat")
 
     def clear(self) -> None:
         """Start over with no rows and an empty ledger."""
-        self._table.clear()
+        folder = self._log.new_folder()
+        Folder(self._spark, f"{folder}/{_LEDGER}").create()
+        self._log.commit(folder, _RESET, replaces=True)
 
     def adopt(self, history: DataFrame, label: str | None = "history") -> None:
-        """Take over the rows of another raw table as one load; with a ``label``, only once."""
-        if not self.has(label):
-            draft = self._table.draft(history)
-            entries = draft.rows.groupBy("source_file", "inserted_at").agg(F.count("*").alias("row_count"))
-            entries.write.parquet(f"{self._table.own_partition(draft.folder)}/{_LEDGER}")
-            self._table.commit(draft.folder, label)
+        """Take over the rows of another raw table, a partition per load month; with a ``label``, only once."""
+        if self.has(label):
+            return
+        folder = self._log.new_folder()
+        partition = F.concat_ws("_", F.lit(str(CommitLog.number_of(folder))), month_name("inserted_at"))
+        rows = history.select("raw_data", *LOAD_ORDER, partition.alias("stored_in"), partition.alias("load"))
+        rows.hint("rebalance", "load").write.partitionBy("load").parquet(folder)
+        loads = read_folders(self._spark, [folder], _ENTRIES).groupBy("source_file", "inserted_at", "stored_in")
+        loads.agg(F.count("*").alias("row_count")).write.parquet(f"{folder}/{_LEDGER}")
+        self._commit(folder, label)
 
     def load(self, files: DataFrame, label: str | None = None, earlier_ledger: DataFrame | None = None) -> None:
         """Load the ``files`` that are new; with a ``label``, only if no load has carried it yet."""
         if not self.has(label):
             self.record(self.write_rows(files, earlier_ledger=earlier_ledger), label)
 
+    def begin(self) -> str:
+        """A folder for ``write_records``. The load cannot be recorded if another is recorded first."""
+        return self._log.new_folder()
+
     def write_rows(
         self,
         files: DataFrame,
@@ -100,7 +148,7 @@ class RawTable:
         and then is always later than every earlier load. Set ``names_repeat`` to False for a folder,
         which cannot hold two versions of a name.
         """
-        folder = self._table.new_folder()
+        folder = self.begin()
         seen = self.entries().select(*FILE_KEY)
         if earlier_ledger is not None:
             seen = seen.unionByName(earlier_ledger.select(*FILE_KEY))
@@ -124,28 +172,125 @@ class RawTable:
             "file_id",
             *FILE_KEY,
             "row_count",
-            (F.col("position") == 0).alias("is_entry"),
         )
-        counter = Observation()
-        counts = F.count_if("is_entry").alias("files"), F.count_if(F.isnull("row_count")).alias("malformed")
-        rows.observe(counter, *counts).write.partitionBy("is_entry").parquet(folder)
-
-        draft, partition = Folder(self._spark, folder), self._table.own_partition(folder).removeprefix(f"{folder}/")
-        for written, place in (("is_entry=false", partition), ("is_entry=true", f"{partition}/{_LEDGER}")):
-            Folder(self._spark, f"{folder}/{written}").create()
-            draft.rename(written, place)
-        return PendingLoad(folder, **counter.get)
+        return self._write_load(folder, rows, is_entry=F.col("source_pos") < 0)
+
+    def write_records(self, folder: str, files: DataFrame, records: DataFrame) -> PendingLoad:
+        """Write a load whose files are already taken apart, stamped with the present time.
+
+        Both frames have ``file_id`` and ``FILE_KEY``. ``records`` add ``source_pos, raw_data``. ``files`` add
+        ``row_count`` and ``is_repeat``, which notes a new id of known content so that it is not opened again.
+        """
+        rows = records.unionByName(files, allowMissingColumns=True)
+        rows = rows.withColumn("inserted_at", F.expr(f"TIMESTAMP_NTZ '{self._next_load_time()}'"))
+        return self._write_load(folder, rows, is_entry=F.isnull("source_pos"))
 
     def record(self, load: PendingLoad, label: str | None = None) -> None:
-        """Make the load visible. One that found nothing new leaves no trace, unless it has a label to remember."""
+        """Make the load count. One that found nothing new leaves no trace, unless it has a label to remember."""
         if load.files or label:
-            self._table.commit(load.folder, label)
+            self._commit(load.folder, label)
         if load.malformed:
             _logger.warning("Loaded nothing of %d malformed files; the raw table lists them.", load.malformed)
 
+    @discarding_intermediates()
+    def withdraw(self, loads: DataFrame, label: str | None = None) -> None:
+        """Move the rows of ``loads`` (``inserted_at, source_file``, optionally ``reason``) to the quarantine.
+
+        They leave the ledger too, so their files can be loaded again. The ledger says which partitions hold them;
+        no other is read and no row is parsed. Loads that the table does not hold are ignored.
+        """
+        if self.has(label):
+            return
+        folder = self._log.new_folder()
+        reason = F.coalesce(F.min("reason") if "reason" in loads.columns else F.lit(None), F.lit(_WITHDRAWN))
+        entries = self._entries().select("*", load_key())
+        held = entries.join(loads.groupBy(load_key()).agg(reason.alias("reason")), "load_key")
+        held = held.select("load_key", "stored_in", "reason").distinct()
+        held, (count, partitions) = materialize_measured(held, F.struct(F.count("*"), F.collect_set("stored_in")))
+        if not count:
+            return
+        held, folders = broadcast_if_small(held, count), self.partitions()
+        rows = read_folders(self._spark, [folders[name] for name in partitions], f"{_ROWS}, stored_in STRING")
+        rows = rows.select("*", load_key()).join(held, ["load_key", "stored_in"], "left").drop("load_key")
+        self._write_partitions(folder, rows, partitions, aside=_WITHDRAWN, is_aside=F.isnotnull("reason"))
+        entries.join(held, "load_key", "left_anti").drop("load_key").write.parquet(f"{folder}/{_LEDGER}")
+        self._log.commit(folder, label, replaces=True)
+
+    def show_as(self, table: str, quarantine: str) -> None:
+        """Give the rows and the quarantine names in the catalog, or bring those up to date.
+
+        The table also takes rows inserted by SQL, which no ledger knows.
+        """
+        start, version, shown = self._start(), self.version(), self._shown_version(table)
+        if 0 <= shown < start:
+            # The table is external, so its files stay.
+            self._spark.sql(f"DROP TABLE {table}")
+        if shown < version:
+            root = Folder(self._spark, self.path).uri
+            self._spark.sql(_TABLE.format(table=table, location=text_sql(f"{root}/inserted-{start}")))
+            written = {"inserted": f"{self.path}/inserted-{start}/load=inserted"} | self._written(shown)
+            places = {name: text_sql(root + folder.removeprefix(self.path)) for name, folder in written.items()}
+            added = " ".join(f"PARTITION (load = '{name}') LOCATION {place}" for name, place in places.items())
+            self._spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {added}")
+            for name in self._written(shown).keys() - self.partitions(shown).keys():
+                self._spark.sql(f"ALTER TABLE {table} PARTITION (load = '{name}') SET LOCATION {places[name]}")
+            self._spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{_SHOWN_VERSION}' = {version})")
+        withdrawn = select_from(self._spark, self.path, self._quarantine_folders(), _QUARANTINED)
+        point_view(self._spark, quarantine, f"SELECT raw_data, {', '.join(LOAD_ORDER)}, reason FROM ({withdrawn})")
+
+    def _shown_version(self, table: str) -> int:
+        properties = self._spark.catalog.tableExists(table) and self._spark.sql(f"SHOW TBLPROPERTIES {table}").collect()
+        return int(dict(properties or []).get(_SHOWN_VERSION, -1))
+
+    def _start(self) -> int:
+        """The version after the last reset."""
+        return max((commit.number + 1 for commit in self._log.commits() if commit.label == _RESET), default=0)
+
+    def _commits(self, since: int = 0) -> list[Commit]:
+        return self._log.commits()[max(since, self._start()) :]
+
+    def _written(self, since: int) -> dict[str, str]:
+        """The latest folder of each partition that was loaded or rewritten."""
+        return {
+            name.removeprefix("load="): f"{commit.folder}/{name}"
+            for commit in self._commits(since)
+            for name in Folder(self._spark, commit.folder).names()
+            if name.startswith("load=")
+        }
+
+    def _quarantine_folders(self, since: int = 0) -> list[str]:
+        folders = (f"{commit.folder}/{_WITHDRAWN}" for commit in self._commits(since) if commit.replaces)
+        return [folder for folder in folders if Folder(self._spark, folder).exists()]
+
+    def _entries(self) -> DataFrame:
+        return read_folders(self._spark, [f"{folder}/{_LEDGER}" for folder in self._log.current_folders()], _ENTRIES)
+
+    def _write_load(self, folder: str, rows: DataFrame, is_entry: Column) -> PendingLoad:
+        counter, partition = Observation(), str(CommitLog.number_of(folder))
+        counts = F.count_if(is_entry).alias("files"), F.count_if(is_entry & F.isnull("row_count")).alias("malformed")
+        rows = rows.withColumn("stored_in", F.lit(partition)).observe(counter, *counts)
+        self._write_partitions(folder, rows, [partition], aside=_LEDGER, is_aside=is_entry)
+        return PendingLoad(folder, **counter.get)
+
+    def _write_partitions(self, folder: str, rows: DataFrame, names: list[str], aside: str, is_aside: Column) -> None:
+        """In one pass, write some rows to the subfolder ``aside`` and the others to the partitions they name."""
+        rows.withColumn("load", F.when(is_aside, aside).otherwise(F.col("stored_in"))).write.parquet(
+            folder, partitionBy="load"
+        )
+        for name in (*names, aside):
+            Folder(self._spark, f"{folder}/load={name}").create()
+        Folder(self._spark, folder).rename(f"load={aside}", aside)
+
+    def _commit(self, folder: str, label: str | None) -> None:
+        self._log.commit(folder, label)
+        if len(self._log.current_folders()) >= MAX_LEDGER_FOLDERS:
+            merged = self._log.new_folder()
+            self._entries().hint("rebalance").write.parquet(f"{merged}/{_LEDGER}")
+            self._log.commit(merged, replaces=True)
+
     def _next_load_time(self) -> datetime:
         now = datetime.now(UTC).replace(tzinfo=None)
-        latest = self.loads() and self.entries().agg(F.expr(f"max(loaded_at) + {_MICROSECOND}")).first()[0]
+        latest = self.version() and self.entries().agg(F.expr(f"max(loaded_at) + {_MICROSECOND}")).first()[0]
         return max(now, latest or now)
 
 

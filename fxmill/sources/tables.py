@@ -13,6 +13,7 @@ SCHEMAS = {
         "load_id BIGINT, source_file STRING, content_hash STRING, loaded_at TIMESTAMP_NTZ, row_count BIGINT"
     ),
     "currency_pairs": "pair STRING, pair_name STRING",
+    "pair_starts": "pair STRING, first_day DATE",
     "market_holidays": "currency STRING, holiday DATE, holiday_name STRING",
     "quote_ticks": (
         "tick_id BIGINT, pair STRING, quoted_at TIMESTAMP_NTZ, received_at TIMESTAMP_NTZ, "

@@ -58,13 +58,11 @@ class CommitLog:
     def next_number(self) -> int:
         return len(self._markers.names())
 
-    def current_commits(self) -> list[Commit]:
-        """The latest replacement and everything added since."""
-        commits = self.commits()
-        return commits[max((at for at, commit in enumerate(commits) if commit.replaces), default=0) :]
-
-    def current_folders(self) -> list[str]:
-        return [commit.folder for commit in self.current_commits()]
+    def current_folders(self, version: int | None = None) -> list[str]:
+        """The latest replacement and everything added since; with ``version``, of that many first writes."""
+        commits = self.commits()[:version]
+        first = max((commit.number for commit in commits if commit.replaces), default=0)
+        return [commit.folder for commit in commits[first:]]
 
     def new_folder(self) -> str:
         """Begin a write. Its folder carries the number that its commit will claim."""
@@ -115,24 +113,35 @@ class VersionedTable:
         self._schema = schema
         self._log = CommitLog(spark, path)
 
-    def has(self, label: str) -> bool:
+    def has(self, label: str | None) -> bool:
         return self._log.has(label)
 
     def version(self) -> int:
         """The number of writes so far."""
         return self._log.next_number()
 
-    def read(self) -> DataFrame:
-        folders = self._log.current_folders()
+    def last_label(self) -> str:
+        return "".join(commit.label for commit in self._log.commits()[-1:])
+
+    def folders(self) -> list[str]:
+        """Where the rows are, as plain Parquet."""
+        return self._log.current_folders()
+
+    def read(self, version: int | None = None) -> DataFrame:
+        folders = self._log.current_folders(version)
         if self._schema:
             return read_folders(self._spark, folders, self._schema)
         if not folders:
             raise FileNotFoundError(f"Nothing has been published at {self._path}.")
         return self._spark.read.parquet(*map(without_wildcards, folders))
 
-    def draft(self, rows: DataFrame) -> Draft:
+    def begin(self) -> str:
+        """A folder for a draft that cannot be published if another write comes first."""
+        return self._log.new_folder()
+
+    def draft(self, rows: DataFrame, folder: str | None = None) -> Draft:
         """Write rows without showing them, so that they can be checked first."""
-        folder = self._log.new_folder()
+        folder = folder or self.begin()
         rows.write.parquet(folder)
         return Draft(folder, read_folders(self._spark, [folder], rows.schema))
 

@@ -7,13 +7,12 @@ from fxmill.functions.times import as_instant, seconds_between
 from fxmill.operators.anchors import Band, find_moves
 from fxmill.operators.windows import with_running_max, with_running_sum
 from fxmill.sources.tables import read_table
-from fxmill.sources.ticks import usable_ticks
+from fxmill.sources.ticks import ARRIVAL_ORDER, usable_ticks
 from fxmill.sources.versioned import KeyedTable, StateTable, VersionedTable
 from fxmill.streaming.job import StreamingJob
 from fxmill.streaming.replay import replay
 from fxmill.workspace import materialize
 
-ARRIVAL_ORDER = ("received_at", "tick_id")
 FIVE_PERCENT = Band(0.95, 1.05)
 SILENCE_HOURS = 72
 
@@ -25,6 +24,8 @@ class MoveAlerts(StreamingJob):
     next batch as a row without an arrival time, which sorts before all ticks.
     """
 
+    arrival_order = ARRIVAL_ORDER
+
     def __init__(self, spark: SparkSession, folder: str, band: Band = FIVE_PERCENT):
         super().__init__(spark, folder)
         self._band = band
@@ -91,6 +92,7 @@ class FeedOutages(StreamingJob):
     """
 
     output_mode = "update"
+    arrival_order = ARRIVAL_ORDER
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)

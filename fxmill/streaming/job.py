@@ -17,6 +17,8 @@ class StreamingJob(ABC):
     """
 
     output_mode = "append"
+    # The columns in whose order the job needs its rows from batch to batch; none if any order will do.
+    arrival_order: tuple[str, ...] = ()
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark

@@ -11,7 +11,7 @@ from fxmill.operators.latest import keep_first
 from fxmill.plans.ingest.extract import land_passing
 from fxmill.plans.ingest.responses import of_passing_attempts
 from fxmill.plans.models.fact import FACT_KEY, METRIC_COLUMNS
-from fxmill.plans.models.merge import FactTable
+from fxmill.plans.models.merge import StoredModels
 from fxmill.sources import landing
 from fxmill.sources.quotes import CURRENCY_QUOTE, LOAD_ORDER, keyed_rows, with_fields
 from fxmill.sources.raw_table import FILE_KEY, RawTable
@@ -29,6 +29,8 @@ MAX_QUOTE_AGE_DAYS = 60
 class FileIngest(StreamingJob):
     """Loads each distinct name and content once. Malformed files are listed in ``raw`` and stop nothing."""
 
+    arrival_order = landing.VERSION_ORDER
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.raw = RawTable(spark, f"{folder}/raw")
@@ -46,6 +48,8 @@ class FirstDeliveries(StreamingJob):
     A row that is more than ``MAX_QUOTE_AGE_DAYS`` old when loaded is dropped, so older keys can be forgotten.
     """
 
+    arrival_order = LOAD_ORDER
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         key = "currency_code STRING, quoted_at TIMESTAMP_NTZ"
@@ -70,15 +74,15 @@ class FirstDeliveries(StreamingJob):
 class FactRefresh(StreamingJob):
     """Merges every batch into the deduplicated fact. No row is too late, and any order gives the same fact."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, namespace: str | None = None):
         super().__init__(spark, folder)
-        self._fact = FactTable(spark, f"{folder}/fact")
+        self._models = StoredModels(spark, folder, namespace)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        self._fact.merge(batch, label)
+        self._models.merge(batch, label)
 
     def read(self) -> DataFrame:
-        return self._fact.read()
+        return self._models.read()
 
 
 class QualityMonitor(StreamingJob):

@@ -11,7 +11,7 @@ from fxmill.operators.asof import asof_join_as_known
 from fxmill.plans.rates.payments import PAYMENT_ORDER, fresh_tick, is_foreign
 from fxmill.sources.filesystem import Folder, without_wildcards
 from fxmill.sources.tables import read_table
-from fxmill.sources.ticks import TICK_ORDER, home_ticks
+from fxmill.sources.ticks import ARRIVAL_ORDER, TICK_ORDER, home_ticks
 from fxmill.sources.versioned import StateTable, VersionedTable, read_folders
 from fxmill.streaming.job import StreamingJob
 from fxmill.streaming.recent import REDELIVERY_HOURS
@@ -37,6 +37,8 @@ class PaymentPricing(StreamingJob):
     rather than in a stream-stream join, whose watermark would drop it.
     """
 
+    arrival_order = ARRIVAL_ORDER
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._ticks_path = f"{folder}/ticks"

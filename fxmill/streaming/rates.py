@@ -9,7 +9,7 @@ from fxmill.functions.prices import finite_or_null
 from fxmill.functions.times import day_of, hour_of, hours
 from fxmill.operators.lookup import join_summary
 from fxmill.sources.tables import SCHEMAS, read_table
-from fxmill.sources.ticks import TICK_ORDER, usable_ticks
+from fxmill.sources.ticks import ARRIVAL_ORDER, TICK_ORDER, usable_ticks
 from fxmill.sources.versioned import KeyedTable, VersionedTable
 from fxmill.streaming.job import StreamingJob
 from fxmill.streaming.recent import REDELIVERY_HOURS, RecentKeys
@@ -63,6 +63,7 @@ class _TickSummary(StreamingJob):
     itself and merged into the table, so all periods are current without waiting to be closed.
     """
 
+    arrival_order = ARRIVAL_ORDER
     max_delay_hours: int
     period: str
     schema: str

@@ -1,34 +1,35 @@
 """Replaying a stored table as a stream, for backfills and for trying a job on past data."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxmill.functions.times import epoch_micros, from_epoch_micros
+from fxmill.sources.arrivals import append_in_order, stream_in_batches
 from fxmill.sources.filesystem import Folder
 from fxmill.streaming.job import StreamingJob
 from fxmill.workspace import new_folder
 
 DEFAULT_DELIVERIES = 2
-# A larger table is cut into more deliveries, so that a batch does not grow with it.
+# A larger table is cut into more deliveries, so that their files do not grow with it.
 ROWS_PER_DELIVERY = 500_000_000
 
 
 class Feed:
-    """A folder that receives Parquet files and is read as a stream."""
+    """A folder that receives Parquet files and is read as a stream, in batches that keep the given ``order``."""
 
-    def __init__(self, like: DataFrame, folder: str):
-        self._spark, self._schema, self._folder = like.sparkSession, like.schema, folder
+    def __init__(self, like: DataFrame, folder: str, order: Sequence[str] = ()):
+        self._spark, self._schema, self._folder, self._order = like.sparkSession, like.schema, folder, order
         Folder(self._spark, folder).create()
 
     def deliver(self, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(self._folder)
+        append_in_order(rows, self._folder, self._order)
 
     def stream(self) -> DataFrame:
-        return self._spark.readStream.schema(self._schema).parquet(self._folder)
+        return stream_in_batches(self._spark, self._folder, self._schema)
 
 
 def replay[Job: StreamingJob](
@@ -47,10 +48,10 @@ def replay[Job: StreamingJob](
     folder = output_dir or new_folder(spark, "stream")
     if Folder(spark, folder).names():
         raise FileExistsError(f"A replay needs an empty folder, but {folder} is in use.")
-    feed = Feed(rows, f"{folder}/feed")
     for part in in_arrival_order(rows, arrival, deliveries):
-        feed.deliver(part)
         job = new_job(spark, folder)
+        feed = Feed(rows, f"{folder}/feed", job.arrival_order)
+        feed.deliver(part)
         job.catch_up(feed.stream())
     return job
 

@@ -40,6 +40,14 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/fxmill/{label}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A ``new_folder`` that ``discarding_intermediates`` removes."""
+    folder = new_folder(spark, "step")
+    if (made := _made_in_scope.get()) is not None:
+        made.append(Folder(spark, folder))
+    return folder
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into Parquet, for results that are read several times.
 
@@ -47,9 +55,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     ``spark``, by default the session of ``rows``.
     """
     spark = spark or rows.sparkSession
-    folder = new_folder(spark, "step")
-    if (made := _made_in_scope.get()) is not None:
-        made.append(Folder(spark, folder))
+    folder = scratch_folder(spark)
     rows.write.parquet(folder)
     copy = spark.read.schema(rows.schema).parquet(folder)
     _copies[copy] = Folder(spark, folder)

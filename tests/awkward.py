@@ -35,6 +35,10 @@ def tables(seed: int = 7) -> dict[str, list[tuple]]:
             for code in ("BRL", "EUR", "usd")
             for day in (9, 9, 40 + len(code))
         ],
+        "pair_starts": [
+            (pair, day and (START + timedelta(days=day)).date())
+            for pair, day in (("EUR-BRL", 20), ("EUR-BRL", 20), ("EUR-BRL", 50), ("BTC-BRL", None), ("CHF-GBP", 999))
+        ],
         "quote_ticks": ticks,
         "tick_reviews": [
             (number, random.choice(ticks)[0], _moment(random), random.choice([True, False, False, None]))

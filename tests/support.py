@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fxmill.definitions import definition
 from fxmill.sources.tables import SCHEMAS
 
+NEW_YEAR = 1704067200
 SPARK_TYPES = {
     "VARCHAR": "string",
     "VARCHAR[]": "array<string>",
@@ -58,6 +59,12 @@ def raw_row(position: int = 0, load_day: int = 1, **fields) -> tuple:
     return json.dumps(fields), datetime(2024, 2, load_day), "quotes.json", position
 
 
+def quotes(spark: SparkSession, days: Iterable[int], code: str = "USD", bid: int = 5, load_day: int = 1) -> DataFrame:
+    """Raw rows with a quote for each of some days since the start of 2024. The bid rises by one a day."""
+    rows = [raw_row(day, load_day, code=code, bid=bid + day, timestamp=NEW_YEAR + 86400 * day) for day in days]
+    return frame(spark, "raw_quotes", rows)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in values}

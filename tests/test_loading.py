@@ -3,20 +3,25 @@
 import json
 import os
 from datetime import datetime
+from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from fxmill.functions.documents import _element_texts
 from fxmill.plans.ingest.extract import extract_and_land, land
 from fxmill.plans.ingest.load import load_folder, write_folder_rows
-from fxmill.sources import landing
+from fxmill.sources import landing, listing
+from fxmill.sources.arrivals import BATCH_BYTES_SETTING
 from fxmill.sources.quotes import LOAD_ORDER, with_fields
-from fxmill.sources.raw_table import RawTable
+from fxmill.sources.raw_table import MAX_LEDGER_FOLDERS, PendingLoad, RawTable
 from fxmill.sources.versioned import ConcurrentWriteError
 from fxmill.streaming.loads import FileIngest, stream_extracted_files
-from tests.support import assert_same_rows, frame, passing_responses, read_field, write_tables
+from tests.support import assert_same_rows, frame, passing_responses, read_field, settings, write_tables
 
 JSON_VALUES = st.recursive(
     st.none() | st.booleans() | st.integers() | st.text('a"\\],'),
@@ -97,7 +102,7 @@ def test_of_two_overlapping_loads_the_second_to_commit_fails(spark, tmp_path):
     loaded(spark, tmp_path)
     with pytest.raises(ConcurrentWriteError):
         raw.record(slow)
-    assert spark.read.parquet(raw.path).count() == 1
+    assert raw.rows().count() == raw.ledger().count() == 1
 
 
 def test_a_stream_gets_every_version_of_a_file_once(spark, tmp_path):
@@ -122,3 +127,56 @@ def test_the_stream_of_extracts_loads_each_new_version(spark, data_dir):
                 fields = (read_field(quote, key) for key in ("code", "codein", "bid", "timestamp"))
                 expected.append((f"{row['pair']}.json", row["response_id"], position, *fields))
     assert_same_rows(stream_extracted_files(spark, data_dir), expected)
+
+
+def test_only_a_top_level_minus_zero_is_junk(spark):
+    epochs = {
+        '{"timestamp":0,"venue":{"timestamp":-0.5}}': 0,
+        '{"note":"\\"timestamp\\": -0","timestamp":"0","tags":[{"timestamp":-0}]}': 0,
+        '{"venue":{"timestamp":0},"timestamp" : -0}': None,
+        '{"time\\u0073tamp":-0}': None,
+    }
+    raw = spark.createDataFrame([(text,) for text in epochs], "raw_data STRING")
+    assert dict(with_fields(raw, "epoch").collect()) == epochs
+
+
+def test_after_200_loads_the_next_opens_few_ledger_files(spark, tmp_path):
+    place(tmp_path, {"a.json": "[1]"})
+    raw = loaded(spark, tmp_path)
+    for number in range(200):
+        ledger = Path(raw.begin(), "ledger")
+        ledger.mkdir(parents=True)
+        pq.write_table(pa.table({"source_file": [f"{number}.json"], "row_count": [0]}), ledger / "entries.parquet")
+        raw.record(PendingLoad(str(ledger.parent), files=1, malformed=0))
+    assert len(raw.entries().inputFiles()) <= MAX_LEDGER_FOLDERS
+
+    place(tmp_path, {"b.json": "[2]"})
+    assert_same_rows(loaded(spark, tmp_path).rows().select("raw_data"), [("1",), ("2",)])
+    assert raw.ledger().count() == 202
+
+
+@pytest.mark.parametrize("list_pages", [listing._mounted_files, listing._remote_files])
+def test_a_folder_is_listed_page_by_page(spark, tmp_path, monkeypatch, list_pages):
+    monkeypatch.setattr(listing, "PAGE_ENTRIES", 7)
+    files = {f"{'deep/er/' * (number % 2)}{number}.json": "x" * number for number in range(30)}
+    place(tmp_path, files | {"skipped/a.json": ""})
+    found = list_pages(spark, f"file:{tmp_path}/landing", "skipped").select("file_name", "size")
+    assert_same_rows(found, [(name, len(text)) for name, text in files.items()])
+
+
+def test_files_are_dealt_to_tasks_by_their_bytes(spark, tmp_path):
+    place(tmp_path, {f"{number}.json": " " * (30_000 if number % 8 == 0 else 10) for number in range(160)})
+    with settings(spark, {listing.TASK_BYTES_SETTING: "50000"}):
+        files = landing.read_files(spark, str(tmp_path / "landing"))
+        tasks = files.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum(F.length("file_bytes"))).collect()
+    assert sum(count for _, count, _ in tasks) == 160 and max(size for *_, size in tasks) < 50_000 + 30_000
+
+
+def test_a_backlog_of_versions_drains_in_several_batches_and_in_order(spark, tmp_path):
+    folder, job = str(tmp_path / "landing"), FileIngest(spark, str(tmp_path / "job"))
+    landing.follow(spark, folder)
+    with settings(spark, {BATCH_BYTES_SETTING: "1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        land(frame(spark, "api_responses", [response(bid, json.dumps([{"bid": bid}])) for bid in range(12)]), folder)
+        job.catch_up(landing.stream_files(spark, folder))
+    assert job.raw.version() == 4
+    assert [row.bid for row in with_fields(job.read(), "bid").orderBy(*LOAD_ORDER).collect()] == list(range(12))

@@ -17,7 +17,7 @@ from fxmill.plans.models.fact import (
     rate_fact,
     write_deduplicated_fact,
 )
-from fxmill.plans.models.merge import FactTable
+from fxmill.plans.models.merge import StoredModels
 from fxmill.plans.models.publish import publish_clean, publish_if_passing, stage_strictly
 from fxmill.plans.models.staging import stage, stage_quotes
 from fxmill.plans.models.warehouse import Warehouse
@@ -111,7 +111,7 @@ def test_skipped_rows_are_counted_when_no_row_has_a_key(spark, tmp_path):
 
 @pytest.mark.usefixtures("at_scale")
 def test_merging_in_any_order_equals_a_rebuild(spark, awkward_dir, tmp_path):
-    raw, fact = read_table(spark, awkward_dir, "raw_quotes"), FactTable(spark, str(tmp_path))
+    raw, fact = read_table(spark, awkward_dir, "raw_quotes"), StoredModels(spark, str(tmp_path))
     for months in ([3], [5, 6], [4], [2]):
         fact.merge(raw.where(F.month("inserted_at").isin(months)))
     assert_matches_definition(fact.read(), awkward_dir, "deduplicated_fact")
@@ -119,7 +119,7 @@ def test_merging_in_any_order_equals_a_rebuild(spark, awkward_dir, tmp_path):
 
 
 def test_a_late_quote_rewrites_only_the_rows_that_it_reaches(spark, tmp_path):
-    fact = FactTable(spark, str(tmp_path))
+    fact = StoredModels(spark, str(tmp_path))
     fact.merge(usd_quotes(spark, range(1, 31), days=range(0, 60, 2)))
     changes = fact.merge(usd_quotes(spark, [99], days=[21]))
     next_six = [(float(bid), "update") for bid in range(12, 18)]

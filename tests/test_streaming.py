@@ -10,14 +10,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from fxmill.plans.models.fact import METRIC_COLUMNS
+from fxmill.sources.arrivals import BATCH_BYTES_SETTING
 from fxmill.sources.landing import stream_files
+from fxmill.sources.tables import read_table
 from fxmill.sources.versioned import CommitLog
 from fxmill.streaming.alerts import FeedOutages, MoveAlerts, stream_move_alerts
 from fxmill.streaming.loads import FactRefresh, FileIngest, FirstDeliveries, QualityMonitor
 from fxmill.streaming.pricing import PaymentPricing, interleave
 from fxmill.streaming.rates import HourlyCandles, LatestRates, WeeklyAverage
 from fxmill.streaming.replay import Feed, replay
-from tests.support import assert_matches_definition, assert_same_rows, defined_rows, frame, query, raw_row
+from tests.support import assert_matches_definition, assert_same_rows, defined_rows, frame, query, raw_row, settings
 
 ARRIVAL = {
     "quote_ticks": "received_at, tick_id",
@@ -180,3 +182,20 @@ def test_a_replay_refuses_a_folder_in_use(spark, tmp_path):
     (tmp_path / "feed").mkdir()
     with pytest.raises(FileExistsError):
         replay(LatestRates, frame(spark, "quote_ticks", []), "received_at", str(tmp_path))
+
+
+@pytest.mark.parametrize(
+    ("job_type", "table", "definition"),
+    [(FirstDeliveries, "raw_quotes", "first_deliveries"), (FeedOutages, "quote_ticks", "feed_outages")],
+)
+def test_a_backlog_drains_in_bounded_batches(spark, sample_dir, tmp_path, job_type, table, definition):
+    rows, job = read_table(spark, sample_dir, table), job_type(spark, str(tmp_path))
+    feed = Feed(rows, str(tmp_path / "feed"), job.arrival_order)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        feed.deliver(rows)
+    largest = max(file.stat().st_size for file in (tmp_path / "feed").glob("*.parquet"))
+    with settings(spark, {BATCH_BYTES_SETTING: str(largest)}):
+        stream = job.start(feed.stream(), availableNow=True)
+        stream.awaitTermination()
+    assert sum(progress.numInputRows > 0 for progress in stream.recentProgress) == 4
+    assert_matches_definition(job.read(), sample_dir, definition)

@@ -1,4 +1,4 @@
-"""Tables that are kept up to date in place: what a run touches, and what readers without the library see."""
+"""The stored warehouse: what a run or a repair reads and writes, and that it always equals a rebuild."""
 
 import json
 from collections import defaultdict
@@ -7,63 +7,96 @@ from pathlib import Path
 from random import Random
 from statistics import fmean
 
-import duckdb
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from fxmill.operators.rules import NOT_NULL, UNIQUE, Rule
 from fxmill.plans.ingest.daily import DailyRun, serve_warehouse_daily
-from fxmill.plans.ingest.rollback import LoadRollback
+from fxmill.plans.ingest.rollback import LoadRollback, mixed_loads, repair_daily_warehouse
 from fxmill.plans.models import warehouse as warehouse_module
 from fxmill.plans.models.fact import deduplicated_fact
-from fxmill.plans.models.merge import FactTable
-from fxmill.plans.models.staging import stage, stage_quotes
-from fxmill.plans.rates.intraday import daily_candles
-from fxmill.sources.filesystem import Folder
-from fxmill.sources.published import PublishedTable
+from fxmill.plans.models.merge import StoredModels
+from fxmill.plans.models.partitions import PART_ROWS_SETTING, Parts
+from fxmill.plans.models.staging import stage
+from fxmill.plans.models.warehouse import Warehouse
+from fxmill.plans.quality.suite import check_models
+from fxmill.plans.quality.tallies import TalliedTests
 from fxmill.sources.tables import read_table
 from fxmill.sources.versioned import CommitLog
 from tests.support import (
+    NEW_YEAR,
     assert_matches_definition,
     assert_same_rows,
     defined_rows,
     frame,
     passing_responses,
     query,
+    quotes,
     raw_row,
     read_field,
     settings,
+    write_tables,
 )
 
-NEW_YEAR = 1704067200
 
+def rows_on_disk(folder: Path) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet"))
 
-def quotes(spark, days, code="USD", bid=5, load_day=1):
-    rows = [raw_row(day, load_day, code=code, bid=bid + day, timestamp=NEW_YEAR + 86400 * day) for day in days]
-    return frame(spark, "raw_quotes", rows)
 
+def response(number: int, *quoted: dict) -> tuple:
+    return number, number, 1, "USD-BRL", datetime(2024, 8, 1), 200, json.dumps(quoted)
 
-def files_in(folder: Path, pattern: str) -> set[str]:
-    return {str(path.relative_to(folder)) for path in folder.glob(pattern)}
 
+def loads_of(spark, *load_days: int):
+    return frame(spark, "raw_quotes", [raw_row(load_day=day) for day in load_days]).select("inserted_at", "source_file")
 
-def test_a_quote_from_1970_recomputes_six_rows_and_replaces_one_month(spark, tmp_path, capsys):
-    fact = FactTable(spark, str(tmp_path))
-    fact.merge(quotes(spark, range(300)))
-    before = files_in(tmp_path, "month=*/*.parquet")
-    stray = frame(spark, "raw_quotes", [raw_row(code="USD", bid=1, timestamp=0)])
-    around = fact.rows_around(stage(stray))
-    months_read = {Path(file).parent.name for file in around.inputFiles() if "month=" in file}
-    assert around.count() == 6 and months_read == {"month=2024-01-01"}
 
-    assert fact.merge(stray).count() == 7
-    changed = before ^ files_in(tmp_path, "month=*/*.parquet")
-    assert {name.split("/")[0] for name in changed} == {"month=1970-01-01", "month=2024-01-01"}
-    fact.read().explain()
-    assert "Exchange" not in capsys.readouterr().out
+@pytest.fixture
+def months_read(monkeypatch) -> set[str]:
+    """The months of the stored parts that are opened."""
+    read, months = Parts.read, set()
+
+    def note_and_read(self, parts):
+        months.update(part.split("_")[1] for part in parts)
+        return read(self, parts)
+
+    monkeypatch.setattr(Parts, "read", note_and_read)
+    return months
+
+
+def test_a_correction_rewrites_one_month_of_one_currency_and_a_redelivery_nothing(spark, tmp_path, months_read):
+    models = StoredModels(spark, str(tmp_path))
+    models.merge(quotes(spark, range(300)).union(quotes(spark, range(300), "EUR")))
+    assert models.merge(quotes(spark, range(300), load_day=2)).isEmpty()
+    assert rows_on_disk(tmp_path / "fact") == 600
+
+    months_read.clear()
+    assert models.merge(quotes(spark, [100], bid=0, load_day=3)).count() == 7
+    assert rows_on_disk(tmp_path / "fact") == 600 + 30
+    assert months_read == {"2024-03", "2024-04", "2024-05"}
+
+
+def test_a_quote_from_1970_reads_one_month_and_readers_shuffle_nothing(spark, tmp_path, months_read, capsys):
+    models = StoredModels(spark, str(tmp_path))
+    models.merge(quotes(spark, range(300)))
+    assert models.merge(frame(spark, "raw_quotes", [raw_row(code="USD", bid=1, timestamp=0)])).count() == 7
+    assert months_read == {"2024-01"}
+    assert [rows_on_disk(Path(folder)) for folder in models.unused_folders()] == [31]
+    models.read().explain()
+    plan = capsys.readouterr().out
+    assert " Exchange" not in plan and "dynamicpruning" in plan
+
+
+def test_a_late_delivery_loses_to_a_redelivery_that_changed_nothing(spark, tmp_path):
+    models = StoredModels(spark, str(tmp_path))
+    for load_day, bid in ((1, 5), (3, 5), (2, 6)):
+        models.merge(quotes(spark, [0], bid=bid, load_day=load_day))
+    assert_same_rows(models.read().select("bid"), [(5.0,)])
 
 
 def test_frames_that_span_sparse_months_equal_a_rebuild(spark, tmp_path):
-    days, fact, everything = Random(4), FactTable(spark, str(tmp_path)), quotes(spark, [])
+    days, fact, everything = Random(4), StoredModels(spark, str(tmp_path)), quotes(spark, [])
     for load_day, count in enumerate([30, 2, 3], 1):
         usd, eur = (quotes(spark, days.sample(range(900), count), code, load_day, load_day) for code in ("USD", "EUR"))
         fact.merge(usd.union(eur))
@@ -71,48 +104,115 @@ def test_frames_that_span_sparse_months_equal_a_rebuild(spark, tmp_path):
     assert_same_rows(fact.read(), deduplicated_fact(stage(everything, lineage=True)).collect())
 
 
-def test_the_next_writer_finishes_renames_that_were_cut_short(spark, tmp_path, monkeypatch):
-    table, rename = PublishedTable(spark, str(tmp_path)), Folder.rename
-    table.replace(spark.range(1))
-
-    def rename_then_stop(*arguments):
-        rename(*arguments)
-        raise OSError("stopped by the test")
-
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Folder, "rename", rename_then_stop)
-        table.replace(spark.range(2), "second")
-    assert table.replace(spark.range(9), "second").count() == spark.read.parquet(str(tmp_path)).count() == 2
-
-
-def test_published_tables_are_plain_parquet(spark, awkward_dir, tmp_path):
-    for _ in range(2):
-        candles = daily_candles(spark, awkward_dir, str(tmp_path / "candles")).count()
-    assert spark.read.parquet(str(tmp_path / "candles")).count() == candles
-    assert duckdb.sql(f"SELECT count(*) FROM '{tmp_path}/candles/*/*.parquet'").fetchall() == [(candles,)]
-
-    stage_quotes(spark, awkward_dir, "lasting_staging", str(tmp_path / "staging"))
-    assert_matches_definition(spark.newSession().table("lasting_staging"), awkward_dir, "staged_quotes")
+@pytest.mark.usefixtures("at_scale")
+def test_after_any_loads_and_withdrawals_models_and_tests_equal_a_rebuild(spark, tmp_path):
+    draw, warehouse, held = Random(9), Warehouse(spark, None, str(tmp_path)), {}
+    tests = TalliedTests(spark, str(tmp_path / "tallies"), warehouse.models)
+
+    def some_quote() -> dict:
+        time = draw.choice([None, 0, *[NEW_YEAR + 86400 * draw.randrange(0, 200, 5)] * 12])
+        code, bid = draw.choice(["USD", "USD", "EUR", "GBP", "JPY", None]), draw.choice([None, None, 5, 6])
+        return {"code": code, "bid": bid, "ask": draw.choice([7, 8]), "timestamp": time}
+
+    with settings(spark, {PART_ROWS_SETTING: "300"}):
+        for added, withdrawn in (([1, 2, 3], []), ([5, 6], [2, 6]), ([2, 4], [1, 5]), ([], [2, 3, 4])):
+            held |= {day: [raw_row(at, day, **some_quote()) for at in range(40)] for day in added}
+            warehouse.raw.adopt(frame(spark, "raw_quotes", [row for day in added for row in held[day]]), None)
+            warehouse.raw.withdraw(loads_of(spark, *withdrawn))
+            warehouse.store_models()
+
+            held = {day: rows for day, rows in held.items() if day not in withdrawn}
+            remaining = [row for rows in held.values() for row in rows]
+            staged = stage(frame(spark, "raw_quotes", remaining), lineage=True)
+            fact, staging = warehouse.model("fact"), warehouse.model("staging")
+            assert_same_rows(warehouse.model("raw_quotes").drop("load"), remaining)
+            assert_same_rows(staging, staged.select(staging.columns).collect())
+            assert_same_rows(fact, deduplicated_fact(staged).collect())
+            assert_same_rows(tests.report(), check_models(staging, fact).collect())
+
+
+def test_the_data_tests_scan_only_what_changed_unless_their_rules_do(spark, tmp_path, months_read):
+    models = StoredModels(spark, str(tmp_path))
+    tests = TalliedTests(spark, str(tmp_path / "tallies"), models)
+    models.merge(quotes(spark, range(120)).union(quotes(spark, [0, 40], "GBP")))
+    tests.report()
+    models.merge(quotes(spark, [119, 120], load_day=2))
+
+    months_read.clear()
+    failed = tests.report().where("NOT passed").select("model", "rule", "failures")
+    assert_same_rows(failed, [("staging", "unique", 1), ("fact", "accepted_values", 1)])
+    assert months_read == {"2024-04"}
+    stricter = TalliedTests(spark, str(tmp_path / "tallies"), models, {"fact": [Rule("ask", NOT_NULL)]})
+    assert_same_rows(stricter.report().select("failures"), [(123,)])
+    with pytest.raises(ValueError, match="uniqueness"):
+        TalliedTests(spark, str(tmp_path / "tallies"), models, {"fact": [Rule("bid", UNIQUE)]})
+
+
+def test_a_withdrawal_opens_no_other_raw_partition(spark, tmp_path):
+    warehouse = Warehouse(spark, None, str(tmp_path))
+    warehouse.raw.adopt(quotes(spark, range(100)))
+    warehouse.raw.adopt(quotes(spark, [99, 100], bid=0, load_day=2), "wrong")
+    warehouse.store_models()
+    for file in Path(warehouse.raw.partitions()["0_2024-02"]).glob("*.parquet"):
+        file.write_text("made unreadable for the test")
+    warehouse.raw.withdraw(loads_of(spark, 2))
+    warehouse.store_models()
+    rebuilt = deduplicated_fact(stage(quotes(spark, range(100)), lineage=True))
+    assert_same_rows(warehouse.model("fact"), rebuilt.collect())
 
 
 def test_daily_runs_fill_the_named_warehouse_without_copying_history(spark, tmp_path):
     job = DailyRun(spark, str(tmp_path / "landing"), str(tmp_path), namespace="daily_test")
     job.raw.adopt(quotes(spark, range(200)))
     for day in (200, 201):
-        body = json.dumps([{"bid": 9, "timestamp": NEW_YEAR + 86400 * day}])
-        job.run(frame(spark, "api_responses", [(day, day, 1, "USD-BRL", datetime(2024, 8, 1), 200, body)]))
+        job.run(frame(spark, "api_responses", [response(day, {"bid": 9, "timestamp": NEW_YEAR + 86400 * day})]))
 
     reader = spark.newSession()
     counts = [reader.table(f"daily_test.{name}").count() for name in ("raw_quotes", "staging", "fact", "test_report")]
     assert counts == [202, 202, 202, 12]
-    assert [spark.read.parquet(str(tmp_path / name)).count() for name in ("raw", "staging", "fact")] == [202] * 3
-    assert files_in(tmp_path, "[rsf]*/_superseded/*/*") == {"fact/_superseded/1/month=2024-07-01"}
+    assert [rows_on_disk(tmp_path / name) for name in ("staging", "fact")] == [202, 202 + 19]
 
     job.warehouse.set_up(reset=True)
     assert [job.warehouse.model(name).count() for name in ("raw_quotes", "staging", "fact")] == [0, 0, 0]
+    job.run(frame(spark, "api_responses", []))
+    assert [reader.table(f"daily_test.{name}").count() for name in ("raw_quotes", "staging", "fact")] == [1, 1, 1]
+
+
+def test_a_withdrawn_file_is_quarantined_and_can_be_loaded_again(spark, tmp_path):
+    job = DailyRun(spark, str(tmp_path / "landing"), str(tmp_path))
+    job.raw.adopt(quotes(spark, [0]))
+    mixed = response(1, {"bid": 9, "timestamp": NEW_YEAR}, {"code": "GBP", "bid": 1, "timestamp": NEW_YEAR})
+    assert not job.run(frame(spark, "api_responses", [mixed])).passed
+
+    loads = mixed_loads(job.warehouse.model("deliveries"))
+    for _ in range(2):
+        assert job.withdraw(loads).passed
+        assert_same_rows(job.warehouse.model("traced_fact").select("bid", "source_file"), [(5.0, "quotes.json")])
+        assert_same_rows(job.warehouse.model("quarantine").select("reason"), [("mixed_currencies",)] * 2)
+    job.run(frame(spark, "api_responses", []))
+    assert_same_rows(job.warehouse.model("fact").select("bid"), [(9.0,), (1.0,)])
+
+
+def test_a_repair_that_stops_is_completed_without_reloading(spark, tmp_path, monkeypatch):
+    mixed = response(1, {"bid": 9, "timestamp": 0}, {"code": "GBP", "bid": 1, "timestamp": 0})
+    data_dir = write_tables(tmp_path, api_responses=[mixed], raw_quotes=[raw_row(code="USD", bid=5, timestamp=0)])
+    publish = Warehouse.publish
+
+    def publish_unless_repairing(warehouse, run):
+        if warehouse.raw.has_withdrawals():
+            raise KeyboardInterrupt("stopped by the test")
+        publish(warehouse, run)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Warehouse, "publish", publish_unless_repairing)
+        repair_daily_warehouse(spark, data_dir, str(tmp_path / "out"), "repair_test")
+    assert spark.table("repair_test.fact").count() == 2
+    repaired = repair_daily_warehouse(spark, data_dir, str(tmp_path / "out"), "repair_test")
+    assert_same_rows(repaired.select("source_file", "bid"), [("quotes.json", 5.0)])
+    assert [spark.table(f"repair_test.{name}").count() for name in ("raw_quotes", "quarantine")] == [1, 2]
 
 
-def test_readers_see_each_days_fact(spark, data_dir, tmp_path):
+def test_readers_see_each_days_fact(spark, data_dir, sample_dir, tmp_path):
     keyed = defined_rows(data_dir, "latest_currency_quotes", "code, quoted_at, bid")
     bids, files, expected = defaultdict(dict), [], []
     for code, quoted_at, bid in keyed:
@@ -133,13 +233,14 @@ def test_readers_see_each_days_fact(spark, data_dir, tmp_path):
             )
     for _ in range(2):
         assert_same_rows(serve_warehouse_daily(spark, data_dir, str(tmp_path)), expected)
+    if data_dir == sample_dir:
+        assert rows_on_disk(tmp_path / "fact") < 2 * sum(map(len, bids.values()))
 
 
 @pytest.mark.parametrize("commits", [1, 2, 3])
 def test_a_rollback_that_stops_is_completed_by_the_next(spark, tmp_path, monkeypatch, commits):
-    sound, unrecorded, short = quotes(spark, [0, 1]), quotes(
-        spark, [1, 2], bid=7, load_day=2
-    ), quotes(spark, [60], load_day=3)
+    sound, short = quotes(spark, [0, 1]), quotes(spark, [60], load_day=3)
+    unrecorded = quotes(spark, [1, 2], bid=7, load_day=2)
     ledger = [(day, "quotes.json", "", datetime(2024, 2, day), 2) for day in (1, 1, 3)]
     rollback, commit, done = LoadRollback(spark, str(tmp_path)), CommitLog.commit, []
     rollback.adopt(sound.union(unrecorded).union(short), frame(spark, "load_ledger", ledger))
@@ -154,15 +255,16 @@ def test_a_rollback_that_stops_is_completed_by_the_next(spark, tmp_path, monkeyp
         rollback.run()
     changes = rollback.run().select("action", "old_bid", "bid")
     assert_same_rows(changes, [("update", 8.0, 6.0), ("delete", 9.0, None), ("delete", 65.0, None)])
-    assert_same_rows(rollback.fact.read(), deduplicated_fact(stage(sound, lineage=True)).collect())
-    assert_same_rows(rollback.quarantine.read().select("reason"), [("unrecorded",), ("unrecorded",), ("short",)])
-    assert (rollback.raw.read().count(), rollback.ledger.read().count()) == (2, 2)
+    assert_same_rows(rollback.warehouse.model("fact"), deduplicated_fact(stage(sound, lineage=True)).collect())
+    reasons = rollback.warehouse.model("quarantine").select("reason")
+    assert_same_rows(reasons, [("unrecorded",), ("unrecorded",), ("short",)])
+    assert (rollback.warehouse.model("raw_quotes").count(), rollback.ledger.read().count()) == (2, 2)
     assert rollback.run().isEmpty()
 
 
 def test_the_fact_view_spreads_the_copies_of_one_row(spark, awkward_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(warehouse_module, "VIEW_CHUNK_ROWS", 40)
-    warehouse = warehouse_module.Warehouse(spark, "crowd_test", str(tmp_path))
+    warehouse = Warehouse(spark, "crowd_test", str(tmp_path))
     warehouse.set_up()
     warehouse.append(read_table(spark, awkward_dir, "raw_quotes"))
     assert_matches_definition(warehouse.model("fact"), awkward_dir, "rate_fact")
