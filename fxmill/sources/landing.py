@@ -20,7 +20,7 @@ from fxmill.sources.arrivals import append_in_order, stream_in_batches
 from fxmill.sources.filesystem import Folder, open_store, without_wildcards
 from fxmill.sources.listing import deal_by_size, list_files
 from fxmill.sources.tables import SCHEMAS
-from fxmill.workspace import discarding_intermediates, materialize, materialize_measured
+from fxmill.workspace import discarding_intermediates, materialize_measured
 
 JOURNAL = ".journal"
 LINES_SUFFIX = ".jsonl"
@@ -150,7 +150,9 @@ def record_versions(files: DataFrame, landing_dir: str) -> None:
     hashed = files.select("file_id", "file_name", "landed_at", "file_bytes", content_hash("file_bytes").alias(key[1]))
     known = _journal(files.sparkSession, landing_dir).select(*key)
     new = keep_first(hashed, key, VERSION_ORDER).join(known, key, "left_anti")
-    append_in_order(materialize(new), _journal_path(landing_dir), VERSION_ORDER)
+    new, count = materialize_measured(new, F.count("*"))
+    if count:
+        append_in_order(new, _journal_path(landing_dir), VERSION_ORDER)
 
 
 def stream_files(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -140,7 +140,7 @@ def test_a_warehouse_can_be_named_anew_or_read_by_another_engine(spark, tmp_path
         SEMI JOIN '{tmp_path}/partitions/data/{current}/*.parquet' live
           ON stored.part = live.fact_part AND stored.bucket = live.bucket
     """
-    assert duckdb.sql(fact).fetchone() == NEW[1]
+    assert duckdb.sql(fact).fetchall() == [NEW[1]]
 
 
 def test_published_tables_are_plain_parquet_under_a_name(spark, awkward_dir, tmp_path):

@@ -245,8 +245,8 @@ def test_a_rollback_that_stops_is_completed_by_the_next(spark, tmp_path, monkeyp
     rollback, commit, done = LoadRollback(spark, str(tmp_path)), CommitLog.commit, []
     rollback.adopt(sound.union(unrecorded).union(short), frame(spark, "load_ledger", ledger))
 
-    def commit_then_stop(*arguments):
-        done.append(commit(*arguments))
+    def commit_then_stop(*arguments, **options):
+        done.append(commit(*arguments, **options))
         if len(done) == commits:
             raise OSError("stopped by the test")
 
