@@ -1,6 +1,7 @@
 """From raw documents to training tokens: keep known languages, drop exact and near copies, mix, encode.
 
-Every stage works on all that the one before it kept, and all but the last return the columns they were given.
+Every stage works on all that the one before it kept, and all but the last return the columns they were given,
+whatever their names. Each reads texts whole, however long, and gives no rows for no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,26 +18,33 @@ from fxmill.llm.tokenizing import encode_and_check
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the rows that name theirs, and drop texts that are in none of them with confidence.
 
-    Null texts and texts without letters go. If no row names a language, none is known and all rows go.
+    Null texts, texts without letters, noise and texts in other languages go; repeated rows stay or go together.
+    If no row names a language, none is known and all rows go.
     """
     use_small_batches(spark)
     return keep_languages(docs, fit_languages(docs))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each text, that with the largest id. Null and empty texts are equal."""
+    """Keep one row of each text, that with the largest id; a null id ranks lowest. Null and empty texts are equal."""
     use_small_batches(spark)
     return drop_exact_copies(docs)
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group that shares 80 percent of its five-word shingles. Wordless texts stay."""
+    """Keep the smallest id of each group that shares 80 percent of its five-word shingles.
+
+    A null id ranks last. Null and wordless texts stay, and a repeated row stays once.
+    """
     use_small_batches(spark)
     return drop_near_copies(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or drop documents until the sources have their weights. A document taken twice gives two equal rows."""
+    """Repeat or drop documents until the sources have their weights. A document taken twice gives two equal rows.
+
+    A null source is a source of its own, a null text has no words, and repeated rows are separate documents.
+    """
     return mix_sources(docs, cyclic_weights(docs))
 
 

@@ -1,156 +1,96 @@
 """Language identification by unigram models over one fixed vocabulary of pieces.
 
 Each language has its own probability for every piece, learned by expectation maximisation. A text's likelihood
-under a language is the sum over all ways to cut it into pieces, which the forward algorithm computes. Only
-letters count, in lower case, and each distinct word of a batch is scored once.
+under a language is the sum over all ways to cut it into pieces (see ``segmentations``). Only letters count, in
+lower case, and each distinct word of a batch is scored once.
+
+The likeliest of the known languages may still be a bad match. So a text is also scored under a background in which
+all pieces are equally likely, and its gain over that is compared with the gain of the language's own examples.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxmill.llm import batches as B
-from fxmill.llm.frames import draw, is_sampled, store, unused_name, whole_text, with_fields
+from fxmill.llm.frames import draw, is_sampled, store, unused_name, whole_text
 from fxmill.llm.pieces import read_vocabulary
+from fxmill.llm.segmentations import PieceTrie
 from fxmill.llm.tables import is_held_out, read_table
 from fxmill.workspace import discarding_intermediates
 
 UNDETERMINED = "und"
 EXAMPLES_PER_LANGUAGE = 2000
-MAX_LANGUAGES = 500
+# A task holds the weights of this many languages. Further ones take further passes over the documents.
+LANGUAGES_PER_PASS = 128
 ITERATIONS = 4
 SMOOTHING = 0.05
 MIN_SCORE = 0.5
-# A longer run of letters, as in scripts without spaces, is read as several words.
-MAX_WORD_LENGTH = 64
-
-_LANGUAGES_AT_ONCE = 8
-_CODE_POINT_BITS = 21
-_UNKNOWN_PIECE = 0
-
-
-class Lattice(NamedTuple):
-    """Words laid end to end. ``edges[n][i]`` is the piece of ``n + 1`` characters that starts at ``i``, or -1."""
-
-    edges: list[np.ndarray]
-    lengths: np.ndarray
-    owners: np.ndarray
-
-    def sweep(self, weights: np.ndarray, backward: bool = False) -> np.ndarray:
-        """For each character, the log probability of its word up to it, or from it on, over all segmentations."""
-        order = np.argsort(-self.lengths, kind="stable")
-        lengths, offsets = self.lengths[order], B.offsets_of(self.lengths)
-        origins, step = (offsets[1:][order] - 1, -1) if backward else (offsets[:-1][order], 1)
-        totals = np.empty((offsets[-1], weights.shape[1]))
-        for depth in range(lengths.max(initial=0)):
-            at = origins[: np.count_nonzero(lengths > depth)] + step * depth
-            total = None
-            for back, edges in enumerate(self.edges[: depth + 1]):
-                pieces = edges[at if backward else at - back]
-                hit = np.flatnonzero(pieces >= 0)
-                term = weights[pieces[hit]] + (totals[at[hit] - step * (back + 1)] if back < depth else 0)
-                if total is None:
-                    total = term
-                else:
-                    total[hit] = np.logaddexp(total[hit], term)
-            totals[at] = total
-        return totals
-
-    def log_likelihoods(self, weights: np.ndarray) -> np.ndarray:
-        return self.sweep(weights)[B.offsets_of(self.lengths)[1:] - 1]
-
-    def expected_counts(self, weights: np.ndarray, repeats: np.ndarray) -> np.ndarray:
-        """How often each piece is used under one language's ``weights``, if the words occur ``repeats`` times."""
-        forward, backward = (self.sweep(weights[:, None], reverse)[:, 0] for reverse in (False, True))
-        word, place = B.owners_of(self.lengths), B.places_of(self.lengths)
-        whole = backward[place == 0]
-        before = np.where(place > 0, np.roll(forward, 1), 0)
-        after = np.where(place < self.lengths[word] - 1, np.roll(backward, -1), 0)
-        counts = np.zeros(len(weights))
-        for extra, edges in enumerate(self.edges):
-            at = np.flatnonzero(edges >= 0)
-            share = np.exp(before[at] + weights[edges[at]] + after[at + extra] - whole[word[at]])
-            counts += np.bincount(edges[at], share * repeats[word[at]], len(weights))
-        return counts
-
-
-class PieceTrie(NamedTuple):
-    """Node ``n + 1`` is reached by ``steps[n]``: its parent's number and a code point in one integer."""
-
-    steps: pd.Index
-    piece_at: np.ndarray
-    size: int
-
-    @classmethod
-    def of(cls, vocabulary: Sequence[str]) -> "PieceTrie":
-        """Pieces are numbered from 1; 0 stands for any character that is no piece."""
-        nodes, ends = {}, {}
-        for number, piece in enumerate(vocabulary, 1):
-            node = 0
-            for character in piece:
-                node = nodes.setdefault(node << _CODE_POINT_BITS | ord(character), len(nodes) + 1)
-            ends[node] = number
-        piece_at = np.full(len(nodes) + 1, -1, np.int32)
-        piece_at[list(ends)] = list(ends.values())
-        return cls(pd.Index(list(nodes), dtype=np.int64), piece_at, len(vocabulary) + 1)
-
-    def lattice(self, strings: pa.Array) -> Lattice:
-        """The lattice of the letters in ``strings``. Its ``owners`` say which string each word came from."""
-        runs = pc.replace_substring_regex(pc.utf8_lower(strings.cast(pa.string())), r"[^\pL\pM]+", " ")
-        runs = pc.ascii_rtrim(pc.binary_join_element_wise(" ", pc.ascii_ltrim(runs, " "), ""), " ")
-        sizes, characters = pc.utf8_length(runs).to_numpy(), B.code_points(B.content_of(runs))
-        starts = B.places_of(sizes) % MAX_WORD_LENGTH == 0
-        lengths = B.run_lengths(starts)
-        room = np.repeat(lengths, lengths) - B.places_of(lengths)
-
-        at, nodes, edges = np.arange(len(characters)), np.zeros(len(characters), np.int64), []
-        while len(at):
-            nodes = self.steps.get_indexer(nodes << _CODE_POINT_BITS | characters[at + len(edges)]) + 1
-            edges.append(np.full(len(characters), -1, np.int32))
-            edges[-1][at] = self.piece_at[nodes] if len(edges) > 1 else self.piece_at[nodes].clip(_UNKNOWN_PIECE)
-            goes_on = (nodes > 0) & (room[at] > len(edges))
-            at, nodes = at[goes_on], nodes[goes_on]
-        return Lattice(edges, lengths, B.owners_of(sizes)[starts])
+MIN_FIT = 0.0
 
+_COLUMNS_AT_ONCE = 8
+_VERDICT = "STRUCT<lang_pred: STRING, likelihood: DOUBLE, total: DOUBLE, fit: DOUBLE>"
 
-class LanguageModel(NamedTuple):
-    """``weights`` holds a log probability for each piece (row) and language (column)."""
 
-    languages: list[str]
+class Languages(NamedTuple):
+    """Some languages in a task: a log probability for each piece (row) and language, and each one's usual gain."""
+
+    names: list[str]
     trie: PieceTrie
     weights: np.ndarray
+    gains: np.ndarray
 
-    def log_likelihoods(self, words: B.Words) -> np.ndarray:
+    def measure(self, words: B.Words) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's log likelihood under each language less that under the background, and its characters."""
         lattice, owners = self.trie.lattice(words.vocabulary), words.owners
-        totals = np.zeros((len(words.lengths), len(self.languages)))
-        for first in range(0, len(self.languages), _LANGUAGES_AT_ONCE):
-            found = lattice.log_likelihoods(self.weights[:, first : first + _LANGUAGES_AT_ONCE].copy())
-            for language, column in enumerate(found.T, first):
-                per_word = np.bincount(lattice.owners, column, len(words.vocabulary))
-                totals[:, language] = np.bincount(owners, per_word[words.codes], len(totals))
-        return totals
-
-    def predict(self, texts: pa.Array) -> pa.StructArray:
-        names, scores = np.full(len(texts), UNDETERMINED, dtype=object), np.zeros(len(texts))
-        if self.languages:
-            known = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
-            totals = self.log_likelihoods(B.split_words(texts))[known]
-            names[known] = np.array(self.languages, dtype=object)[totals.argmax(axis=1)]
-            scores[known] = 1 / np.exp(totals - totals.max(axis=1, keepdims=True)).sum(axis=1)
-        return pa.StructArray.from_arrays([pa.array(names, pa.string()), scores], ["lang_pred", "score"])
+
+        def per_text(values: np.ndarray) -> np.ndarray:
+            per_word = np.bincount(lattice.owners, values, len(words.vocabulary))
+            return np.bincount(owners, per_word[words.codes], len(words.lengths)).astype(float)
+
+        weights, totals = np.hstack([_background(self.trie), self.weights]), []
+        for first in range(0, weights.shape[1], _COLUMNS_AT_ONCE):
+            totals += map(per_text, lattice.log_likelihoods(weights[:, first : first + _COLUMNS_AT_ONCE].copy()).T)
+        return np.column_stack(totals[1:]) - totals[0][:, None], per_text(lattice.lengths)
+
+    def judge(self, texts: pa.Array) -> pa.StructArray:
+        """The ``_VERDICT`` on each text that has a letter: the best language's log likelihood, and that of all."""
+        gains, characters = self.measure(B.split_words(texts))
+        best, likelihood = gains.argmax(axis=1), gains.max(axis=1)
+        usual = characters * self.gains[best]
+        fit = np.divide(likelihood, usual, out=np.zeros(len(texts)), where=usual > 0)
+        return pa.StructArray.from_arrays(
+            [pa.array(self.names).take(best), likelihood, np.logaddexp.reduce(gains, axis=1), fit],
+            ["lang_pred", "likelihood", "total", "fit"],
+            mask=pc.invert(pc.match_substring_regex(texts, r"\pL")),
+        )
+
+
+class LanguageModel(NamedTuple):
+    """For each pass a stored table of ``lang, weights, gain``. The passes follow the languages' code point order."""
+
+    trie: PieceTrie
+    passes: list[DataFrame]
+
+    @property
+    def languages(self) -> list[str]:
+        return [name for table in self.passes for (name,) in sorted(table.select("lang").collect())]
+
+    def load(self, number: int) -> Languages:
+        names, weights, gains = zip(*sorted(self.passes[number].collect()))
+        return Languages(list(names), self.trie, np.column_stack(list(map(np.frombuffer, weights))), np.array(gains))
 
 
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the languages from three quarters of the documents, and predict that of every document."""
     docs = read_table(spark, data_dir, "documents")
     predicted = predict_languages(docs, fit_languages(docs.where(~is_held_out())))
-    return predicted.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
+    return predicted.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score", "fit")
 
 
 def fit_languages(
@@ -160,71 +100,114 @@ def fit_languages(
     iterations: int = ITERATIONS,
     seed: int = 0,
 ) -> LanguageModel:
-    """Learn from ``text`` and ``lang``, on a seeded sample of about ``examples_per_language`` documents each.
+    """Learn from ``text`` and ``lang``, on a seeded sample of about ``examples_per_language`` distinct texts each.
 
-    Rows that lack either are ignored, and equal texts of a language count once. With no rows the model knows no
-    language. More than ``MAX_LANGUAGES`` are refused, since every task holds the whole model.
+    Rows that lack either are ignored, and copies of a text change nothing. With no rows the model knows no language.
     """
-    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text")
-    sizes = dict(sorted(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()))
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"The documents have more than {MAX_LANGUAGES} languages.")
-    trie = PieceTrie.of(read_vocabulary(vocabulary_path))
-    model = LanguageModel(list(sizes), trie, np.full((trie.size, len(sizes)), -np.log(trie.size)))
-    if not sizes:
-        return model
-
-    language = (F.array_position(F.lit(list(sizes)), F.col("lang")) - 1).cast("int")
-    share = F.get(F.lit([examples_per_language / size for size in sizes.values()]), language)
-    examples = labelled.where(is_sampled(draw("text", seed=seed), share))
-    examples = examples.select(language.alias("language"), whole_text().alias("text")).distinct()
-    with discarding_intermediates():
-        examples = store(examples.sortWithinPartitions("language"))
-        for _ in range(iterations):
-            counts = _expected_counts(examples, model) + SMOOTHING
-            model = model._replace(weights=np.log(counts / counts.sum(axis=0)))
+    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
+    labelled = labelled.select("lang", "text", draw("text", seed=seed).alias("lot"))
+    remaining = store(labelled.groupBy("lang").agg(F.approx_count_distinct("lot").alias("texts")))
+    model = LanguageModel(PieceTrie.of(read_vocabulary(vocabulary_path)), [])
+    while sizes := dict(remaining.orderBy("lang").limit(LANGUAGES_PER_PASS).collect()):
+        names = list(sizes)
+        language = (F.array_position(F.lit(names), F.col("lang")) - 1).cast("int")
+        share = F.get(F.lit([examples_per_language / size for size in sizes.values()]), language)
+        examples = labelled.where(is_sampled(F.col("lot"), share))
+        examples = examples.select(language.alias("language"), whole_text().alias("text")).distinct()
+        fitted = _fit(examples, names, model.trie, iterations)
+        rows = {"lang": names, "weights": [column.tobytes() for column in fitted.weights.T], "gain": fitted.gains}
+        model.passes.append(store(docs.sparkSession.createDataFrame(pa.table(rows))))
+        remaining = remaining.where(F.col("lang") > names[-1])
     return model
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred`` and ``score``, its posterior probability when all languages are equally likely.
+    """Add ``lang_pred``, as ``score`` its probability among the known languages, and its ``fit``.
 
-    A text that is null or has no letter is ``und`` with score 0, as is every text if the model knows no language.
-    Of equally likely languages the first in code point order wins. Each row is judged by its whole text alone.
+    The fit is about 1 for a usual text of the language, and below 0 for one that the background explains better.
+    A text that is null or has no letter is ``und`` with both at 0, as is every text if the model knows no language.
+    Of equally likely languages the first in code point order wins. Each row is judged by its whole text alone,
+    and no rows give no rows.
     """
-
-    @F.arrow_udf("STRUCT<lang_pred: STRING, score: DOUBLE>")
-    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(model.predict, B.small_arrays(batches))
-
-    return with_fields(docs, predict(whole_text()), ["lang_pred", "score"])
+    held = unused_name(docs, "_verdict")
+    verdict = F.col(held)
+    docs = docs.withColumn(held, _judged(model.load(0)) if model.passes else F.lit(None).cast(_VERDICT))
+    for number in range(1, len(model.passes)):
+        both = store(docs).withColumn(held, F.array(verdict, _judged(model.load(number))))
+        docs = both.withColumn(held, _merged(verdict[0], verdict[1]))
+    results = {
+        "lang_pred": F.coalesce(verdict["lang_pred"], F.lit(UNDETERMINED)),
+        "score": F.zeroifnull(F.exp(verdict["likelihood"] - verdict["total"])),
+        "fit": F.zeroifnull(verdict["fit"]),
+    }
+    return docs.withColumns(results).drop(held)
 
 
 def keep_languages(
-    docs: DataFrame, model: LanguageModel, wanted: Sequence[str] | None = None, min_score: float = MIN_SCORE
+    docs: DataFrame,
+    model: LanguageModel,
+    wanted: Sequence[str] | None = None,
+    min_score: float = MIN_SCORE,
+    min_fit: float = MIN_FIT,
 ) -> DataFrame:
     """The rows of ``docs`` that are in a ``wanted`` language, by default any known one, with their columns."""
-    row = unused_name(docs, "_row")
+    row, language = unused_name(docs, "_row"), F.col("lang_pred")
     predicted = predict_languages(docs.select("text", F.struct("*").alias(row)), model)
-    languages = [name for name in (model.languages if wanted is None else wanted) if name != UNDETERMINED]
-    return predicted.where(F.col("lang_pred").isin(languages) & (F.col("score") >= min_score)).select(f"{row}.*")
+    kept = predicted.where((language != UNDETERMINED) & (F.col("score") >= min_score) & (F.col("fit") >= min_fit))
+    return (kept if wanted is None else kept.where(language.isin(list(wanted)))).select(f"{row}.*")
+
+
+def _background(trie: PieceTrie) -> np.ndarray:
+    return np.full((trie.size, 1), -np.log(trie.size))
+
+
+def _judged(languages: Languages) -> Column:
+    @F.arrow_udf(_VERDICT)
+    def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return map(languages.judge, B.small_arrays(batches))
+
+    return judge(whole_text())
+
+
+def _merged(earlier: Column, later: Column) -> Column:
+    total = F.greatest(earlier["total"], later["total"]) + F.log1p(F.exp(-F.abs(earlier["total"] - later["total"])))
+    return F.when(later["likelihood"] > earlier["likelihood"], later).otherwise(earlier).withField("total", total)
+
+
+@discarding_intermediates()
+def _fit(examples: DataFrame, names: list[str], trie: PieceTrie, iterations: int) -> Languages:
+    examples = store(examples.sortWithinPartitions("language"))
+    weights = np.repeat(_background(trie), len(names), axis=1)
+
+    def expected_counts(words: B.Words, language: int) -> np.ndarray:
+        lattice = trie.lattice(words.vocabulary)
+        repeats = np.bincount(words.codes, minlength=len(words.vocabulary))[lattice.owners]
+        return lattice.expected_counts(weights[:, language], repeats)
+
+    def gain_and_characters(words: B.Words, language: int) -> np.ndarray:
+        alone = Languages([names[language]], trie, weights[:, [language]], np.ones(1))
+        return np.array([values.sum() for values in alone.measure(words)])
+
+    for _ in range(iterations):
+        counts = _sum_by_language(examples, expected_counts, weights.shape) + SMOOTHING
+        weights = np.log(counts / counts.sum(axis=0))
+    gains, characters = _sum_by_language(examples, gain_and_characters, (2, len(names)))
+    return Languages(names, trie, weights, gains / characters.clip(1))
 
 
-def _expected_counts(examples: DataFrame, model: LanguageModel) -> np.ndarray:
-    """The expectation step. What is collected has the size of the model."""
+def _sum_by_language(
+    examples: DataFrame, measure: Callable[[B.Words, int], np.ndarray], shape: tuple[int, int]
+) -> np.ndarray:
+    """A column per language with the sum of ``measure`` over its examples. No more than that is collected."""
 
-    def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in B.small_batches(batches):
             for language in batch["language"].unique().to_pylist():
-                words = B.split_words(batch["text"].filter(pc.equal(batch["language"], language)))
-                lattice = model.trie.lattice(words.vocabulary)
-                repeats = np.bincount(words.codes, minlength=len(words.vocabulary))[lattice.owners]
-                counts = lattice.expected_counts(model.weights[:, language], repeats)
-                pieces = np.flatnonzero(counts)
-                cells = pieces * len(model.languages) + language
-                yield pa.record_batch([cells, counts[pieces]], names=["cell", "uses"])
-
-    sums = examples.mapInArrow(expect, "cell BIGINT, uses DOUBLE").groupBy("cell").sum("uses").toArrow()
-    counts = np.zeros(model.weights.shape)
-    counts.flat[sums[0].to_numpy()] = sums[1].to_numpy()
-    return counts
+                values = measure(B.split_words(batch["text"].filter(pc.equal(batch["language"], language))), language)
+                rows = np.flatnonzero(values)
+                yield pa.record_batch([rows * shape[1] + language, values[rows].astype(float)], names=["cell", "value"])
+
+    cells = examples.mapInArrow(add_up, "cell BIGINT, value DOUBLE").groupBy("cell").sum("value").toArrow()
+    sums = np.zeros(shape)
+    sums.flat[cells[0].to_numpy()] = cells[1].to_numpy()
+    return sums

@@ -33,12 +33,25 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "name, rows_left", [("language_id", 7), ("exact_dedup", 8), ("jaccard_join", 10), ("sentencepiece", 12)]
+    "name, rows_left",
+    [
+        # The line without an id and the mixed scripts are not in the made-up language that the stage learns.
+        ("language_id", [4, 5, 6, 7, 11]),
+        ("exact_dedup", [1, 2, 3, 4, 6, 8, 10, 11]),
+        ("jaccard_join", [0, 1, 2, 3, 4, 6, 8, 9, 10, 11]),
+    ],
 )
 def test_odd_rows_with_clashing_columns(spark, name, rows_left):
     docs = with_clashes(documents(spark, [(doc_id, text, "en" if doc_id else None) for doc_id, text in odd_rows()]))
     result = STAGES[name](spark, docs, "")
-    assert len(result.collect()) == rows_left and (name == "sentencepiece" or result.columns == docs.columns)
+    assert result.columns == docs.columns
+    assert as_multiset(row[:2] for row in result.collect()) == as_multiset(odd_rows()[at] for at in rows_left)
+
+
+def test_every_odd_row_is_encoded(spark):
+    encoded = STAGES["sentencepiece"](spark, with_clashes(documents(spark, odd_rows())), "").collect()
+    found = as_multiset((row.doc_id, row.n_tokens > 0, row.round_trips) for row in encoded)
+    assert found == as_multiset((doc_id, bool(text), True) for doc_id, text in odd_rows())
 
 
 def test_mixing_odd_rows_of_a_null_source_takes_each_once_or_twice(spark):

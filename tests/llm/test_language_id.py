@@ -4,9 +4,13 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from fxmill.llm import language_id
-from fxmill.llm.language_id import PieceTrie, fit_languages, identify_languages, keep_languages, predict_languages
+from fxmill.llm.language_id import fit_languages, identify_languages, keep_languages, predict_languages
+from fxmill.llm.pieces import read_vocabulary
+from fxmill.llm.segmentations import PieceTrie
+from fxmill.llm.tables import read_table
 from tests.llm.corpus import SYLLABLES, documents, odd_rows, prose, query, with_clashes
 
 PIECES = [" ", "a", "b", " a", "ab", "ba", "aba", " abab"]
@@ -22,6 +26,15 @@ def segmentations(word):
             yield from ([number, *rest] for rest in segmentations(word[length:]))
 
 
+def log_likelihood(word: str, numbers: dict[str, int], weights: np.ndarray) -> np.ndarray:
+    """The textbook recursion over a whole word."""
+    totals = [np.zeros(weights.shape[1])]
+    for end in range(1, len(word) + 1):
+        starts = [start for start in range(end) if word[start:end] in numbers or start == end - 1]
+        totals.append(np.logaddexp.reduce([totals[at] + weights[numbers.get(word[at:end], 0)] for at in starts]))
+    return totals[-1]
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     words = random.Random(0)
@@ -97,7 +110,45 @@ def test_no_rows_to_learn_from_or_to_judge(spark, model):
     assert predict_languages(documents(spark, [(1, "words")]), fit_languages(empty)).first().lang_pred == "und"
 
 
-def test_too_many_languages_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(language_id, "MAX_LANGUAGES", 1)
-    with pytest.raises(ValueError):
-        fit_languages(documents(spark, [(1, "a", "en"), (2, "b", "de")]))
+@pytest.mark.parametrize("word", ["ab" * 100, "".join(random.Random(0).choices("abz", k=200))])
+def test_a_long_word_has_all_its_segmentations_summed(word):
+    numbers = {piece: number for number, piece in enumerate(PIECES, 1)}
+    found = PieceTrie.of(PIECES).lattice(pa.array([word])).log_likelihoods(WEIGHTS).sum(axis=0)
+    assert np.allclose(found, log_likelihood(f" {word}", numbers, WEIGHTS), rtol=1e-12)
+
+
+def test_predictions_equal_the_textbook_recursion(spark, model):
+    words, numbers = random.Random(4), {piece: number for number, piece in enumerate(read_vocabulary(), 1)}
+    rows = [(at, prose(words, words.randint(1, 3), words.choice(list(SYLLABLES)))) for at in range(40)]
+    languages = model.load(0)
+    for row in predict_languages(documents(spark, rows), model).collect():
+        totals = sum(log_likelihood(f" {word}", numbers, languages.weights) for word in row.text.split())
+        assert row.lang_pred == languages.names[totals.argmax()]
+        assert row.score == pytest.approx(1 / np.exp(totals - totals.max()).sum())
+
+
+def test_several_passes_predict_as_one_does_and_copies_change_nothing(spark, monkeypatch):
+    words = random.Random(3)
+    docs = documents(spark, [(at, prose(words, 3, name), name) for at, name in enumerate(list(SYLLABLES) * 40)])
+    copies = docs.where("doc_id = 1").withColumn("doc_id", F.explode(F.sequence(F.lit(1), F.lit(1_000_000))))
+    at_once = sorted(predict_languages(docs, fit_languages(docs, iterations=1)).collect())
+    monkeypatch.setattr(language_id, "LANGUAGES_PER_PASS", 2)
+    model = fit_languages(docs.union(copies), iterations=1)
+    assert len(model.passes) == 2
+    for found, expected in zip(sorted(predict_languages(docs, model).collect()), at_once, strict=True):
+        assert tuple(found) == pytest.approx(tuple(expected))
+
+
+def test_unseen_languages_and_noise_get_a_language_but_are_not_kept(spark, sample_dir):
+    foreign = [
+        "Съешь же ещё этих мягких французских булок, да выпей чаю.",
+        "今天天气很好，我们一起去公园散步，然后回家吃饭。",
+        "Hyvää huomenta, tänään on kaunis päivä ja lähdemme yhdessä kävelylle järven rannalle.",
+        "asdfgh qwerty zxcvbn jklkjh poiuyt mnbvcx",
+    ]
+    corpus, docs = read_table(spark, sample_dir, "documents"), documents(spark, list(enumerate(foreign)))
+    model = fit_languages(corpus)
+    assert {row.lang_pred for row in predict_languages(docs, model).collect()} <= set(model.languages)
+    assert keep_languages(docs, model).isEmpty()
+    good = corpus.join(read_table(spark, sample_dir, "labels").where("quality = 1"), "doc_id", "left_semi")
+    assert keep_languages(good, model).count() == good.count()

@@ -61,8 +61,8 @@ def test_a_saved_index_of_odd_rows_answers_as_scoring_everything_does(spark, tmp
     rows = [(number, prose(words, words.randint(1, 150), words.choice(["en", "de"]))) for number in range(600)]
     rows += [(number, rows[7][1]) for number in range(1000, 1300)] + odd_rows()
     items = [(number, prose(words, 12, words.choice(["en", "de"]))) for number in range(10)]
-    items += [(20, rows[7][1]), (21, "THE the, The"), (22, None), (23, "?!"), (24, "unknownword"), (None, "漢字 Ünï")]
-    items += [(25, "an id"), (25, "an id"), (25, "another text"), (26, odd_rows()[4][1])]
+    items += [(20, rows[7][1]), (21, "THE the, The"), (22, None), (23, "?!"), (24, "unknownword")]
+    items += [(None, "漢字 Ünï"), (25, "an id"), (25, "an id"), (25, "another text"), (26, odd_rows()[4][1])]
 
     build_index(with_clashes(documents(spark, rows, partitions=5))).write.parquet(str(tmp_path / "index"))
     found = search(spark.read.parquet(str(tmp_path / "index")), with_clashes(queries(spark, items)), limit=4)

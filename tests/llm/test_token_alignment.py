@@ -24,7 +24,8 @@ from fxmill.llm.token_alignment import (
 from fxmill.llm.tokenizer_pair import WordAligner, read_tokenizer_pair
 from tests.llm.corpus import as_multiset, documents, odd_rows, prose, query, with_clashes
 
-PIECES = [*" \n\t\r\x00\x1c\x85\xa0 　", "  ", "a", "the", "'s", "é", "Я", "漢", "🧿", "12", "!", "<s>", "<|endoftext|>"]
+PIECES = [*" \n\t\r\x00\x1c\x85\xa0 　", "  ", "a", "the", "'s", "é", "Я", "漢", "🧿", "12", "!"]
+PIECES += ["<s>", "<|endoftext|>"]
 
 
 @cache
