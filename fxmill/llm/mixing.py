@@ -6,6 +6,7 @@ which. Only the counts, at most one per distinct size, reach the task that fits
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -25,6 +26,12 @@ _STRIPE_BITS = 10
 _CELL = ["source_key", "size", "stripe"]
 
 
+class _Bundle(NamedTuple):
+    size_index: int
+    documents: int
+    words: int
+
+
 def plan_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say how many words the training mix takes from every document."""
     sized = store(read_table(spark, data_dir, "documents").select("doc_id", "source", word_count().alias("size")))
@@ -65,7 +72,7 @@ def plan_mix(
 
     The sources share ``total_share`` times the sum of all sizes by their ``weights`` (``source, weight``). No
     target exceeds ``max_repeats`` times its source's size; the excess goes to the others by weight. ``taken``
-    is ``size`` times ``repeats``, and its sum over a source is as near the target as the knapsack can get it.
+    is ``size`` times ``repeats``, and its sum over a source is as near the rounded target as its documents allow.
 
     A null source is a source of its own, and one without a weight gets nothing. A null size counts as 0, and
     such a document is taken once per whole pass. Repeated rows are separate documents. The draw depends on
@@ -95,48 +102,72 @@ def plan_mix(
 def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int, random: np.random.Generator) -> np.ndarray:
     """How many documents of each size to take so that their sizes add up to ``budget``, or come nearest.
 
-    All but twice the longest size is filled in proportion to the counts, which keeps the source's mix of
-    lengths and makes the knapsack's table independent of the budget.
+    Most of the budget is filled in proportion to the counts, which keeps the source's mix of lengths, and the
+    knapsack fits the rest. If that may not be the nearest sum, ever more documents are handed back to it. Some
+    nearest sum lies within twice the longest size of exchanges, so its table never depends on the budget.
     """
-    taken = np.zeros(len(sizes), dtype=np.int64)
-    if budget <= 0 or not sizes.any():
-        return taken
-    share = max(0, budget - 2 * int(sizes.max())) / int(sizes @ counts)
-    owed = 0.0
+    total, longest, has_words = int(sizes @ counts), int(sizes.max(initial=0)), sizes > 0
+    if budget <= 0 or not total:
+        return np.zeros(len(sizes), dtype=np.int64)
+    if 2 * budget > total:
+        return counts * has_words - fit_budget(sizes, counts, total - budget, random)
+
+    step = int(np.gcd.reduce(sizes))
+    taken, exchanges, is_last = _in_proportion(sizes, counts, max(0, budget - 2 * longest) / total, random), 1, False
+    while True:
+        taken += _knapsack(sizes, counts - taken, budget - int(sizes @ taken), random)
+        if is_last or abs(int(sizes @ taken) - budget) <= min(budget % step, -budget % step):
+            return taken
+        # It is no use to hand back more words of one size than the other sizes could make up for.
+        spare = (counts - taken) * sizes
+        returnable = np.minimum(taken, (spare.sum() - spare + longest) // sizes.clip(1)).clip(max=2 * longest)
+        taken, exchanges, is_last = taken - returnable.clip(max=exchanges), 4 * exchanges, exchanges >= returnable.max()
+
+
+def _in_proportion(sizes: np.ndarray, counts: np.ndarray, share: float, random: np.random.Generator) -> np.ndarray:
+    """A ``share`` of each count, rounded at random. What rounding misses is passed on to the next smaller size."""
+    taken, owed = np.zeros(len(sizes), dtype=np.int64), 0.0
     for index in np.argsort(-sizes)[: np.count_nonzero(sizes)]:
         owed += share * counts[index] * sizes[index]
         taken[index] = min(max(int(owed / sizes[index] + random.random()), 0), counts[index])
         owed -= taken[index] * sizes[index]
-    return taken + _knapsack(sizes, counts - taken, max(0, budget - int(sizes @ taken)), random)
+    return taken
 
 
 def _knapsack(sizes: np.ndarray, counts: np.ndarray, budget: int, random: np.random.Generator) -> np.ndarray:
-    """Bounded subset sum. A size's documents are bundled in powers of two; of two equally near sums the lower wins."""
+    """Bounded subset sum. A size's documents are bundled in powers of two, and the table is the bits of an integer."""
     limit = budget + min(budget, int(sizes.max()))
-    reached = np.zeros(limit + 1, dtype=bool)
-    reached[0] = True
-    reached_by = np.zeros(limit + 1, dtype=np.int32)
-    bundles = []
+    reached, table, bundles = 1, (2 << limit) - 1, []
     for index in random.permutation(np.flatnonzero(sizes)):
-        left, amount = min(counts[index], limit // sizes[index]), 1
-        while left and not reached[budget]:
+        left, amount = int(min(counts[index], limit // sizes[index])), 1
+        while left and not reached >> budget & 1:
             amount = min(amount, left)
-            words = amount * sizes[index]
-            fresh = np.flatnonzero(reached[:-words] & ~reached[words:]) + words
-            reached[fresh], reached_by[fresh] = True, len(bundles)
-            bundles.append((index, amount))
+            bundles.append(_Bundle(index, amount, amount * int(sizes[index])))
+            reached |= reached << bundles[-1].words & table
             left, amount = left - amount, 2 * amount
 
-    sums = np.flatnonzero(reached)
-    total = sums[np.argmin(np.abs(sums - budget))]
+    below, beyond = (reached & (2 << budget) - 1).bit_length() - 1, reached >> budget
+    above = budget + (beyond & -beyond).bit_length() - 1 if beyond else below
     taken = np.zeros(len(sizes), dtype=np.int64)
-    while total:
-        index, amount = bundles[reached_by[total]]
-        taken[index] += amount
-        total -= amount * sizes[index]
+    for bundle in _adding_up_to(min(below, above, key=lambda words: abs(words - budget)), bundles):
+        taken[bundle.size_index] += bundle.documents
     return taken
 
 
+def _adding_up_to(words: int, bundles: list[_Bundle]) -> list[_Bundle]:
+    """Trace a sum back by halving the bundles, so that no table per bundle has to be kept."""
+    if not words or len(bundles) == 1:
+        return bundles if words else []
+    first, second = bundles[: len(bundles) // 2], bundles[len(bundles) // 2 :]
+    reached, needed, table = 1, 1 << words, (2 << words) - 1
+    for bundle in first:
+        reached |= reached << bundle.words & table
+    for bundle in second:
+        needed |= needed >> bundle.words
+    middle = (reached & needed).bit_length() - 1
+    return _adding_up_to(middle, first) + _adding_up_to(words - middle, second)
+
+
 def _source_key() -> Column:
     """The source as a join key that is never null."""
     return F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))

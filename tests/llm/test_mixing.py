@@ -1,10 +1,10 @@
 import random
 from collections import Counter
-from itertools import cycle, product
+from itertools import cycle
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from fxmill.llm.mixing import cyclic_weights, fit_budget, mix_sources, plan_mix, plan_source_mix, word_count
@@ -79,12 +79,14 @@ def test_no_rows(spark):
     assert mix_sources(docs, cyclic_weights(docs)).collect() == []
 
 
-@given(st.dictionaries(st.integers(0, 30), st.integers(1, 3), min_size=1, max_size=4), st.floats(0, 1))
-def test_small_budgets_get_the_nearest_possible_sum(histogram, share):
+@settings(max_examples=1500, deadline=None)
+@given(st.dictionaries(st.integers(0, 400), st.integers(1, 12), min_size=1, max_size=4), st.floats(0, 1))
+@example({312: 12, 358: 8}, 2854.5 / 6608)
+def test_every_budget_gets_the_nearest_possible_sum(histogram, share):
     sizes, counts = np.array(list(histogram)), np.array(list(histogram.values()))
-    budget = int(share * min(sizes @ counts, 2 * sizes.max()))
+    budget = int(share * (sizes @ counts))
     taken = fit_budget(sizes, counts, budget, np.random.default_rng(0))
-    best = min(abs(sizes @ choice - budget) for choice in product(*[range(count + 1) for count in counts]))
+    best = np.abs(sizes @ np.indices(counts + 1).reshape(len(sizes), -1) - budget).min()
     assert ((taken >= 0) & (taken <= counts)).all() and abs(sizes @ taken - budget) == best
 
 
@@ -93,3 +95,11 @@ def test_a_huge_budget_is_met_exactly_and_keeps_the_mix_of_lengths():
     budget = int(sizes @ counts) // 3 + 1
     taken = fit_budget(sizes, counts, budget, np.random.default_rng(0))
     assert sizes @ taken == budget and np.allclose(taken / counts, 1 / 3, atol=0.001)
+
+
+@pytest.mark.parametrize(
+    ("histogram", "miss"), [({2000: 10**9, 1999: 10**9}, 0), ({20_000: 10**9, 3: 1}, 774), ({1000: 10**9}, 223)]
+)
+def test_huge_groups_of_copies_are_fitted_with_a_small_table(histogram, miss):
+    sizes, counts, budget = np.array(list(histogram)), np.array(list(histogram.values())), 10**11 + 777
+    assert abs(sizes @ fit_budget(sizes, counts, budget, np.random.default_rng(0)) - budget) == miss
