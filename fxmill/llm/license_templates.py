@@ -1,9 +1,11 @@
 """The wordings by which licenses are recognised."""
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
+UNKNOWN = "unknown"
 # From most to least restrictive. A reservation of rights comes last, since it also precedes many grants.
-CATEGORIES = ("non_commercial", "no_derivatives", "copyleft", "permissive", "public_domain", "reserved")
+CATEGORIES = ("non_commercial", "no_derivatives", "copyleft", UNKNOWN, "permissive", "public_domain", "reserved")
 
 
 class Template(NamedTuple):
@@ -14,8 +16,9 @@ class Template(NamedTuple):
 
 # SPDX identifier, category, and the names under which a notice grants the license.
 _NAMES = (
-    ("MIT", "permissive", "MIT License"),
-    ("ISC", "permissive", "ISC License"),
+    ("MIT", "permissive", "MIT License", "MIT"),
+    ("MIT-0", "permissive", "MIT No Attribution", "MIT-0"),
+    ("ISC", "permissive", "ISC License", "ISC"),
     ("Apache-2.0", "permissive", "Apache License, Version 2.0", "Apache 2.0"),
     ("BSD-2-Clause", "permissive", "BSD 2-Clause", "2-Clause BSD"),
     ("BSD-3-Clause", "permissive", "BSD 3-Clause", "3-Clause BSD"),
@@ -41,6 +44,7 @@ _CREATIVE_COMMONS = (
     ("BY-NC-SA", "non_commercial", "Attribution-NonCommercial-ShareAlike"),
     ("BY-NC-ND", "non_commercial", "Attribution-NonCommercial-NoDerivatives"),
 )
+_CREATIVE_COMMONS_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
 
 _BSD_CLAUSES = (
     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
@@ -86,15 +90,20 @@ _PASSAGES = {
 
 
 def standard_templates() -> list[Template]:
-    """For each license its notices, its SPDX tag and, where there is one, its granting passage."""
-    creative_commons = [
-        (f"CC-{code}-{version}", category, f"CC {code} {version}", f"Creative Commons {name} {version}")
-        for code, category, name in _CREATIVE_COMMONS
-        for version in ("3.0", "4.0")
-    ]
+    """For each license its notices and, where there is one, its granting passage."""
     templates = [Template("All-Rights-Reserved", "reserved", "All rights reserved")]
-    for identifier, category, *names in [*_NAMES, *creative_commons]:
-        wordings = [f"Licensed under {name}" for name in names] + [f"SPDX-License-Identifier: {identifier}"]
+    for identifier, category, *names in _NAMES:
+        wordings = [f"{lead} {name}" for lead in ("Licensed under", "License:") for name in names]
         wordings += [_PASSAGES[identifier]] if identifier in _PASSAGES else []
         templates += [Template(identifier, category, wording) for wording in wordings]
-    return templates
+    return templates + list(_creative_commons())
+
+
+def _creative_commons() -> Iterator[Template]:
+    """These names are notices by themselves, often without a version. Only a bare "CC BY" could be ordinary words."""
+    for code, category, name in _CREATIVE_COMMONS:
+        names = [f"Creative Commons {name}", f"CC {code}"]
+        for version in _CREATIVE_COMMONS_VERSIONS:
+            for wording in (*names, f"{names[0]} License"):
+                yield Template(f"CC-{code}-{version}", category, f"{wording} {version}")
+        yield from (Template(f"CC-{code}", category, wording) for wording in names if wording != "CC BY")

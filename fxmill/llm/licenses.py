@@ -6,6 +6,8 @@ are confirmed, best first, by the exact differences in wording. Nothing is shuff
 
 Words are compressed as eight-byte codes. As letters, the gain of a three-word notice would drown in the few bytes
 that entropy coding wins or loses on the text around it.
+
+An SPDX tag is no wording but an expression of identifiers, all of which are read as they stand.
 """
 
 import re
@@ -24,11 +26,14 @@ from pyspark.sql import functions as F
 
 from fxmill.llm.batches import small_arrays
 from fxmill.llm.frames import whole_text, with_fields
-from fxmill.llm.license_templates import CATEGORIES, Template, standard_templates
+from fxmill.llm.license_templates import CATEGORIES, UNKNOWN, Template, standard_templates
 from fxmill.llm.tables import read_table
 
 # Every template must contain one of these.
-CUES = r"licen[sc]e|copyright|rights\W+reserved|public\W+domain|(?:released|distributed|published|available)\W+under"
+CUES = (
+    r"licen[sc]e|copyright|rights\W+reserved|public\W+domain|(?:released|distributed|published|available)\W+under"
+    r"|creative\W+commons|cc\W+by"
+)
 # The share of a template's own compressed size that it must save, and of its words that may differ.
 MIN_SAVING = 0.2
 MAX_DIFFERENCE = 0.1
@@ -41,14 +46,25 @@ _EQUIVALENTS = {
     "distributed": "licensed",
     "published": "licensed",
     "available": "licensed",
+    "noderivs": "noderivatives",
+    "noderivativeworks": "noderivatives",
     "gplv": "gpl",
     "lgplv": "lgpl",
     "agplv": "agpl",
 }
 _FILLERS = {"a", "an", "the", "of", "terms", "v", "version"}
 _DECISIVE = set("no not never affero lesser nc nd sa noncommercial noderivatives sharealike".split())
-_NEGATION = re.compile(r"\b(?:not|never) +(?:\w+ +)?\Z", re.IGNORECASE)
-_WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
+_NEGATION = re.compile(r"\b(?:not|never) +(?:\w+ +)?(?:\w+ +under +(?:the +|an? +)?)?\Z", re.IGNORECASE)
+# Terms that are written as one word or several come first.
+_WORD = re.compile(
+    r"non\W?commercial|share\W?alike|no\W?deriv(?:s|atives|ative\Wworks)|\d+(?:\.\d+)*|[^\W\d_]+", re.IGNORECASE
+)
+_SEPARATOR = re.compile(r"[^\w.]")
+
+_SPDX_ID = r"[A-Za-z0-9][\w.-]*\w\+?"
+_SPDX_TAG = re.compile(rf"(?i:SPDX-License-Identifier):[ \t(]*+({_SPDX_ID}(?:[ )]++(?:AND|OR|WITH)[ (]++{_SPDX_ID})*)")
+_SPDX_TERM = re.compile(rf"WITH +{_SPDX_ID}|\b(?:AND|OR)[ (]|({_SPDX_ID})")
+_SPDX_SUFFIX = re.compile(r"(?:-only|-or-later|\+)\Z")
 
 _LEVEL = 6
 _SHORT_WORDING = 100
@@ -85,8 +101,9 @@ def with_licenses(docs: DataFrame, templates: Sequence[Template] | None = None,
 
     A notice has its span in code points, the bytes that its template saved, and the words that differ from it.
     A negated notice does not count. A text without one, null and empty texts included, has empty arrays and the
-    category ``none``. Of templates that save equally much, the first listed is tried first. Each row is scanned
-    whole and on its own.
+    category ``none``. Of notices that overlap, the longest counts, then the one that saves most, then the first
+    listed. Every license in an SPDX expression counts, even as an alternative; one without a template is
+    ``unknown``. Each row is scanned whole and on its own, and no rows give no rows.
     """
     templates = standard_templates() if templates is None else list(templates)
     if without := [template.license for template in templates if not re.search(cues, template.wording, re.IGNORECASE)]:
@@ -115,7 +132,7 @@ def with_licenses(docs: DataFrame, templates: Sequence[Template] | None = None,
 def normal_words(text: str, start: int = 0, end: int | None = None) -> list[Word]:
     """The words of a span in lower case, without punctuation, fillers and a version's trailing zero."""
     found = _WORD.finditer(text, start, len(text) if end is None else end)
-    words = (Word(match[0].lower().removesuffix(".0"), *match.span()) for match in found)
+    words = (Word(_SEPARATOR.sub("", match[0]).lower().removesuffix(".0"), *match.span()) for match in found)
     return [word._replace(text=_EQUIVALENTS.get(word.text, word.text)) for word in words if word.text not in _FILLERS]
 
 
@@ -154,22 +171,26 @@ class Scanner:
     def __init__(self, templates: Sequence[Template], cues: str = CUES):
         self._cues = re.compile(cues, re.IGNORECASE)
         self._plain = zstandard.ZstdCompressor(_LEVEL)
+        self._by_identifier = {template.license.lower(): template for template in templates}
         # A short notice stands out only in a short block, so short and long templates get blocks of their own.
         by_size = groupby(sorted(templates, key=_is_short), _is_short)
         self._sizes = [[Dictionary(template, self._plain) for template in group] for _, group in by_size]
 
     def notices(self, text: str) -> list[Notice]:
         cues = [match.start() for match in self._cues.finditer(text)]
-        claimed, notices = np.zeros(len(text), dtype=bool), []
+        found = []
         for dictionaries in self._sizes:
             reach = 2 * max(len(dictionary.template.wording) for dictionary in dictionaries)
             for start, end in _blocks(cues, reach):
-                for notice in self._confirmed(normal_words(text, start, end), dictionaries):
-                    is_negated = _NEGATION.search(text, max(0, notice.start - _SHORT_WORDING), notice.start)
-                    if not is_negated and not claimed[notice.start : notice.end].any():
-                        claimed[notice.start : notice.end] = True
-                        notices.append(notice)
-        return sorted(notices, key=lambda notice: notice.start)
+                found += self._confirmed(normal_words(text, start, end), dictionaries)
+        return standing_notices(text, found, list(self._tagged(text)))
+
+    def _tagged(self, text: str) -> Iterator[Notice]:
+        for tag in _SPDX_TAG.finditer(text):
+            for term in _SPDX_TERM.finditer(text, *tag.span(1)):
+                if name := _SPDX_SUFFIX.sub("", term[1] or ""):
+                    name, category, _ = self._by_identifier.get(name.lower(), (name, UNKNOWN, ""))
+                    yield Notice(name, category, *term.span(), 0, [], [])
 
     def _confirmed(self, block: list[Word], dictionaries: list[Dictionary]) -> Iterator[Notice]:
         words = [word.text for word in block]
@@ -183,6 +204,17 @@ class Scanner:
                     yield Notice(name, category, block[first].start, block[last].end, saved, missing, added)
 
 
+def standing_notices(text: str, found: list[Notice], tagged: Sequence[Notice] = ()) -> list[Notice]:
+    """In reading order, the notices that are not negated and overlap no tagged or longer one."""
+    claimed, notices = np.zeros(len(text), dtype=bool), []
+    for notice in [*tagged, *sorted(found, key=lambda notice: (notice.start - notice.end, -notice.saved_bytes))]:
+        is_negated = _NEGATION.search(text, max(0, notice.start - _SHORT_WORDING), notice.start)
+        if not is_negated and not claimed[notice.start : notice.end].any():
+            claimed[notice.start : notice.end] = True
+            notices.append(notice)
+    return sorted(notices, key=lambda notice: notice.start)
+
+
 def _blocks(cues: list[int], reach: int) -> Iterator[tuple[int, int]]:
     """Spans that hold each cue with ``reach`` characters on either side. Cues close together share one."""
     for _, near in groupby(cues, lambda at: at // reach):

@@ -1,9 +1,18 @@
 import random
 
 import pytest
+import zstandard
 
 from fxmill.llm.license_templates import Template, standard_templates
-from fxmill.llm.licenses import Scanner, scan_licenses, with_licenses
+from fxmill.llm.licenses import (
+    Dictionary,
+    Notice,
+    Scanner,
+    normal_words,
+    scan_licenses,
+    standing_notices,
+    with_licenses,
+)
 from tests.llm.corpus import documents, odd_rows, prose, query, with_clashes
 
 NOTICES = {
@@ -49,6 +58,17 @@ def test_every_template_is_found_as_itself_within_other_text(scanner, padding):
         ("This is not licensed under the MIT License", []),
         ("She showed her driving license and the MIT card.", []),
         ("Licensed under GPL v3. Licensed under GPL v2. Licensed under GPL v3.", ["GPL-3.0", "GPL-2.0", "GPL-3.0"]),
+        ("SPDX-License-Identifier: MIT AND GPL-3.0-only", ["MIT", "GPL-3.0"]),
+        ("SPDX-License-Identifier: MIT-0", ["MIT-0"]),
+        ("/* SPDX-License-Identifier: (GPL-2.0+ WITH Linux-syscall-note) OR Zlib */ AND more", ["GPL-2.0", "Zlib"]),
+        ("License: MIT", ["MIT"]),
+        ("Photo: CC BY-NC 4.0", ["CC-BY-NC-4.0"]),
+        ("Licensed under CC BY-NC 2.0", ["CC-BY-NC-2.0"]),
+        ("Map by a friend, CC-BY-SA.", ["CC-BY-SA"]),
+        ("a Creative Commons Attribution-NonCommercial-NoDerivs 3.0 Unported License.", ["CC-BY-NC-ND-3.0"]),
+        ("Creative Commons Attribution-Non-Commercial-Share Alike 2.5", ["CC-BY-NC-SA-2.5"]),
+        ("Text is available under the Creative Commons Attribution-ShareAlike License 4.0", ["CC-BY-SA-4.0"]),
+        ("This photo is not licensed under CC BY 4.0, and I was put in cc by mistake.", []),
         (PASSAGES["MIT"].replace("is hereby", "is not hereby"), []),
         (PASSAGES["BSD-3-Clause"].replace("Redistributions", "1. Redistributions"), ["BSD-3-Clause"]),
     ],
@@ -86,3 +106,25 @@ def test_own_templates_need_a_cue_and_the_first_of_equal_ones_wins(spark):
 
 def test_no_rows(spark):
     assert with_licenses(documents(spark, [])).collect() == []
+
+
+def test_every_identifier_is_read_from_a_tag_and_a_strange_one_is_not_permissive(spark, scanner):
+    for name in {template.license for template in standard_templates()}:
+        assert licenses_in(scanner, f"# SPDX-License-Identifier: {name}\ncode") == [name]
+    docs = documents(spark, [(1, "SPDX-License-Identifier: MIT AND LicenseRef-Own")])
+    assert with_licenses(docs).first().category == "unknown"
+
+
+def test_cues_and_compression_lose_nothing_against_trying_every_template_everywhere(scanner):
+    draw, templates = random.Random(6), standard_templates()
+    dictionaries = [Dictionary(template, zstandard.ZstdCompressor()) for template in templates]
+    for _ in range(60):
+        text = " ".join(f"{prose(draw, draw.randrange(60))} {one.wording}." for one in draw.sample(templates, 4))
+        words = normal_words(text)
+        everything = [
+            Notice(*dictionary.template[:2], words[first].start, words[last].end, 0, missing, added)
+            for dictionary in dictionaries
+            for first, last, missing, added in dictionary.occurrences([word.text for word in words])
+        ]
+        found = [notice._replace(saved_bytes=0) for notice in scanner.notices(text)]
+        assert found == standing_notices(text, everything)
