@@ -16,11 +16,15 @@ that matches at a character therefore brings all edges that arrive there, and on
 
 import re
 from collections import defaultdict
+from collections.abc import Iterator
+from itertools import batched, chain
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from fxmill.llm.batches import BATCH_ROWS
 from fxmill.llm.frames import partition_count, session_settings, store, stores_result
 from fxmill.llm.pieces import PieceModel
 
@@ -50,7 +54,8 @@ _PIECE_TABLE = pa.schema(
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     """Add ``ids`` to rows with a distinct, non-empty ``word``."""
     spark = words.sparkSession
-    weights, irregular = _weigh_pieces(model)
+    pieces = store(_pieces_of(spark, model))
+    irregular = [piece for (piece,) in pieces.where("alone IS NULL").select("tail").collect()]
     word = F.col("word")
     alphabet = "".join(piece for piece in model.ids if len(piece) == 1)
     in_lattice = F.length(word).between(2, MAX_WORD_LENGTH) & (F.translate(word, alphabet, "") == "")
@@ -60,7 +65,7 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     tasks = partition_count(spark, words.count(), WORDS_PER_TASK)
     # A word that is known not to be null spares the join a test of every substring.
     regular = words.where(in_lattice).withColumn("word", F.coalesce(word, F.lit(""))).repartition(tasks, "word")
-    arrivals = _arrivals(regular, store(spark.createDataFrame(_piece_table(weights))))
+    arrivals = _arrivals(regular, pieces.where("alone IS NOT NULL"))
     lattices = arrivals.groupBy(*words.columns).agg(F.sort_array(F.collect_list("arrival")).alias("arrivals"))
     with session_settings(spark, _HASH_GROUPING):
         folded = store(lattices.select(*words.columns, _viterbi(F.col("arrivals")).alias("ids")))
@@ -72,6 +77,17 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     return folded.unionByName(words.where(~in_lattice).withColumn("ids", merge_stepwise(word)))
 
 
+def _pieces_of(spark: SparkSession, model: PieceModel) -> DataFrame:
+    """The piece table, and a bare ``tail`` for each irregular piece. A task builds it, to spare the driver's memory."""
+
+    def build(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights, irregular = _weigh_pieces(model)
+        rows = chain(_piece_table(weights), ({"tail": piece} for piece in irregular))
+        return (pa.RecordBatch.from_pylist(batch, _PIECE_TABLE) for batch in batched(rows, BATCH_ROWS))
+
+    return spark.range(1, numPartitions=1).mapInArrow(build, from_arrow_schema(_PIECE_TABLE))
+
+
 def _weigh_pieces(model: PieceModel) -> tuple[dict[str, list[int]], list[str]]:
     """The weights of the pieces that merging can produce, and the pieces that the lattice cannot weigh.
 
@@ -92,7 +108,7 @@ def _entry(rank: int, start: int, detail: int) -> int:
     return -((rank << _RANK_SHIFT) + (start << _DETAIL_BITS) + detail)
 
 
-def _piece_table(weights: dict[str, list[int]]) -> pa.Table:
+def _piece_table(weights: dict[str, list[int]]) -> Iterator[dict]:
     """Each ``tail`` of a piece, the characters that extend it to a longer one, and the pieces that it ends in.
 
     Those are the ``edges`` of several characters and its last character ``alone``, which weighs just its id.
@@ -111,7 +127,7 @@ def _piece_table(weights: dict[str, list[int]]) -> pa.Table:
             "edges": [{"length": len(piece), "weight": weights[piece]} for piece in endings if piece in weights],
         }
 
-    return pa.Table.from_pylist([row(tail) for tail in preceded_by if tail[-1] in weights], _PIECE_TABLE)
+    return (row(tail) for tail in preceded_by if tail[-1] in weights)
 
 
 def _arrivals(words: DataFrame, pieces: DataFrame) -> DataFrame:

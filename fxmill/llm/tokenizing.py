@@ -19,6 +19,7 @@ from fxmill.llm import batches as B
 from fxmill.llm.frames import most_frequent, scratch, store, stores_result, unused_name, whole_text, with_fields
 from fxmill.llm.piece_lattice import MAX_WORD_LENGTH, segment_words
 from fxmill.llm.pieces import WORD_START, PieceModel, read_piece_model
+from fxmill.llm.shared_table import SharedTable
 from fxmill.llm.tables import read_table
 
 MAX_SHARED_WORDS = 400_000
@@ -103,9 +104,9 @@ def encode_documents(
     texts = docs.select(key.alias("key"), whole_text().alias("text"))
     with scratch() as keep:
         lexicon = _lexicon(texts, splitter, model)
-        shared = most_frequent(lexicon.where(F.length("word") <= MAX_WORD_LENGTH), max_shared_words)
-        shared = shared.select("word", "ids").toArrow().combine_chunks()
-        own_words = keep(_own_words(texts, lexicon, splitter, shared["word"]))
+        frequent = most_frequent(lexicon.where(F.length("word") <= MAX_WORD_LENGTH), max_shared_words)
+        shared = SharedTable.of(frequent.select("word", "ids"))
+        own_words = keep(_own_words(texts, lexicon, splitter, shared))
 
     @F.arrow_udf("binary")
     def compress(column: pa.Array) -> pa.Array:
@@ -116,10 +117,11 @@ def encode_documents(
 
     @F.arrow_udf("STRUCT<token_ids: ARRAY<INT>, round_trips: BOOLEAN>")
     def encode(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        known = shared.read()
         for packed, own in batches:
             for part in B.runs([zstandard.frame_content_size(frame.as_buffer()) for frame in packed]):
                 texts = pa.array([zstandard.decompress(frame.as_buffer()) for frame in packed[part]], pa.binary())
-                ids = _token_ids(splitter.split(texts), shared, pa.Table.from_struct_array(own[part].flatten()))
+                ids = _token_ids(splitter.split(texts), known, pa.Table.from_struct_array(own[part].flatten()))
                 round_trips = pc.equal(decoder.decode(ids), texts) if check else pa.nulls(len(ids), pa.bool_())
                 yield pa.StructArray.from_arrays([ids, round_trips], ["token_ids", "round_trips"])
 
@@ -155,13 +157,14 @@ def _lexicon(texts: DataFrame, splitter: WordSplitter, model: PieceModel) -> Dat
     return segment_words(store(counts.groupBy("word").agg(F.sum("count").alias("count"))), model)
 
 
-def _own_words(texts: DataFrame, lexicon: DataFrame, splitter: WordSplitter, shared: pa.ChunkedArray) -> DataFrame:
+def _own_words(texts: DataFrame, lexicon: DataFrame, splitter: WordSplitter, shared: SharedTable) -> DataFrame:
     """For each ``key``, the words of its text that are not ``shared``, with their ids."""
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = shared.read()["word"]
         for batch in B.small_batches(batches):
             words = splitter.split(batch["text"])
-            is_own = (_rows_in(shared, words.vocabulary) < 0)[words.codes]
+            is_own = (_rows_in(known, words.vocabulary) < 0)[words.codes]
             uses = pa.table({"key": batch["key"].take(words.owners[is_own]), "code": words.codes[is_own]})
             for distinct in uses.group_by(["key", "code"], use_threads=False).aggregate([]).to_batches():
                 yield pa.record_batch([distinct["key"], words.vocabulary.take(distinct["code"])], names=["key", "word"])
