@@ -34,8 +34,7 @@ def find_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_exact_copies(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """One row of ``docs`` for each text: that which ``exact_copies`` keeps, with all its columns."""
-    kept = exact_copies(docs, block_bytes).where("kept")
-    return keep_rows(docs, kept.select(row_key(F.col("text_sha256"))))
+    return keep_rows(docs, exact_copies(docs, block_bytes).select(row_key(F.col("text_sha256")), "kept"))
 
 
 @stores_result

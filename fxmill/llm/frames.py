@@ -10,7 +10,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxmill.workspace import discarding_intermediates, materialize
+from fxmill.operators.lookup import broadcast_if_small
+from fxmill.workspace import discarding_intermediates, materialize, materialize_measured
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -98,11 +99,21 @@ def with_fields(rows: DataFrame, result: Column, names: Sequence[str]) -> DataFr
     return rows.withColumn(holder, result).withColumns({name: F.col(holder)[name] for name in names}).drop(holder)
 
 
-def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """The documents whose ``row_key`` is listed in the only column of ``keys``, each once."""
+def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The documents that stay, each once. ``verdicts`` has the ``row_key`` of every row and whether it is kept.
+
+    The other keys are joined away, which shuffles no text if they are few. Only rows known to repeat are compared.
+    """
     key = unused_name(docs, "_row_key")
-    distinct = docs.withColumn(key, row_key(text_digest())).dropDuplicates([key])
-    return distinct.join(keys.toDF(key), key, "left_semi").drop(key)
+    keys = verdicts.toDF(key, "kept").groupBy(key).agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
+    keys = keys.where("NOT kept OR rows > 1")
+    keys, (count, repeated) = materialize_measured(keys, F.struct(F.count("*"), F.count_if("kept")))
+    keyed = docs.withColumn(key, row_key(text_digest()))
+    rows = keyed.join(broadcast_if_small(keys.select(key), count), key, "left_anti")
+    if repeated:
+        copies = keyed.join(broadcast_if_small(keys.where("kept").select(key), repeated), key, "left_semi")
+        rows = rows.union(copies.dropDuplicates([key]))
+    return rows.drop(key)
 
 
 def draw(*columns: Column | str, seed: int) -> Column:

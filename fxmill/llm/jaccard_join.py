@@ -65,7 +65,7 @@ def find_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD) -> DataFrame:
     """One row of ``docs`` for each component, that with the smallest id, with all its columns."""
-    return keep_rows(docs, jaccard_components(docs, shingle_words, threshold).where("is_first").select("row_key"))
+    return keep_rows(docs, jaccard_components(docs, shingle_words, threshold).select("row_key", "is_first"))
 
 
 @stores_result
