@@ -107,7 +107,7 @@ def score_quality(docs: DataFrame, model: QualityModel, good_score: float = GOOD
     """Add ``score``, from 0 to 1, and ``predicted``: 1 from ``good_score`` on, else 0.
 
     Each row is judged by its whole text alone, and null counts as empty. Examples that tie with the last
-    neighbour all vote. A model without examples gives 0.5.
+    neighbour all vote. A model without examples gives 0.5. No rows give no rows.
     """
 
     @F.arrow_udf("double")

@@ -3,6 +3,8 @@
 Common words mark running prose and are rare in menus and advertisements. A signature is such a word with the
 chain of content words that follows it, and a fingerprint is the set of a text's signatures. Sets are partitioned
 by their length, since two of very different lengths cannot be similar, and compared by Jaccard similarity.
+
+No list of common words fits every language, so a share of all words, chosen by their hash, are anchors as well.
 """
 
 import math
@@ -23,6 +25,8 @@ COMMON_WORDS = (
     "au avec dans de du en est et la le les par pas pour que qui sur un une "
     "al con del el las los no para por se su una y"
 ).split()
+# One word in this many is an anchor by its hash.
+ANCHOR_ODDS = 12
 CHAIN_LENGTH = 2
 SPOT_DISTANCE = 1
 THRESHOLD = 0.8
@@ -34,28 +38,38 @@ def group_by_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spot_signatures(
-    text: Column, anchors: Sequence[str] = COMMON_WORDS, chain_length: int = CHAIN_LENGTH, distance: int = SPOT_DISTANCE
+    text: Column,
+    anchors: Sequence[str] = COMMON_WORDS,
+    chain_length: int = CHAIN_LENGTH,
+    distance: int = SPOT_DISTANCE,
+    anchor_odds: int = ANCHOR_ODDS,
 ) -> Column:
     """The sorted distinct signatures of a whole text as 64-bit hashes; never empty.
 
     Words are runs of letters and digits in lower case. A chain takes every ``distance``-th word that is no
-    anchor. In a text without anchors every word starts a chain, and a text without words is its own signature.
-    Null counts as empty.
+    anchor. In a text too short to have an anchor every word starts a chain, and one without words is its own
+    signature. Null counts as empty.
     """
 
+    def is_anchor(word: Column) -> Column:
+        return word.isin(*anchors) | (F.crc32(word.cast("binary")) % anchor_odds == 0)
+
     def chained(first: Column, content: Column, following: Column) -> Column:
         return F.xxhash64(first, *[F.get(content, following + link * distance) for link in range(chain_length)])
 
     def of_words(words: Column) -> Column:
-        spots = F.filter(F.transform(words, lambda word, at: F.when(word.isin(*anchors), at)), Column.isNotNull)
+        def of_marks(marks: Column) -> Column:
+            spots = F.filter(F.transform(marks, lambda is_spot, at: F.when(is_spot, at)), Column.isNotNull)
+
+            def of_content(content: Column) -> Column:
+                # The n-th anchor, at index i, has i - n content words before it.
+                anchored = F.transform(spots, lambda at, n: chained(words[at], content, at - n))
+                unanchored = F.transform(words, lambda word, at: chained(word, words, at + 1))
+                return F.when(F.size(content) < F.size(words), anchored).otherwise(unanchored)
 
-        def of_content(content: Column) -> Column:
-            # The n-th anchor, at index i, has i - n content words before it.
-            anchored = F.transform(spots, lambda at, n: chained(words[at], content, at - n))
-            unanchored = F.transform(words, lambda word, at: chained(word, words, at + 1))
-            return F.when(F.size(content) < F.size(words), anchored).otherwise(unanchored)
+            return let(F.filter(words, lambda _, at: ~marks[at]), of_content)
 
-        signatures = let(F.filter(words, lambda word: ~word.isin(*anchors)), of_content)
+        signatures = let(F.transform(words, is_anchor), of_marks)
         return F.when(F.size(words) > 0, signatures).otherwise(F.array(F.xxhash64(text)))
 
     text = F.coalesce(text, F.lit(""))
@@ -87,7 +101,10 @@ def likeness(signatures: Column, others: Column, threshold: float | None = None)
 
 
 def with_fingerprints(docs: DataFrame, **settings) -> DataFrame:
-    """Add ``signatures`` and ``fingerprint`` to every row. Equal texts get equal ones; no row affects another."""
+    """Add ``signatures`` and ``fingerprint`` to every row. Equal texts get equal ones; no row affects another.
+
+    Texts are read whole and null counts as empty. No rows give no rows.
+    """
     signed = docs.withColumn("signatures", spot_signatures(whole_text(), **settings))
     return signed.withColumn("fingerprint", as_fingerprint(F.col("signatures")))
 

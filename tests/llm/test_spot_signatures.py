@@ -1,11 +1,13 @@
 import random
 import re
-from itertools import combinations
+import zlib
+from itertools import combinations, islice
 
 import pytest
 from pyspark.sql import functions as F
 
 from fxmill.llm.spot_signatures import (
+    ANCHOR_ODDS,
     COMMON_WORDS,
     as_signatures,
     fingerprint_groups,
@@ -19,11 +21,19 @@ from tests.llm.corpus import as_multiset, components, documents, edited, odd_row
 ANCHORS = set(COMMON_WORDS)
 
 
+def is_anchor(word):
+    return word in ANCHORS or zlib.crc32(word.encode()) % ANCHOR_ODDS == 0
+
+
 def chains(text, length=2, distance=1):
     words = re.findall(r"[^\W_]+", (text or "").lower())
-    spots = [at for at, word in enumerate(words) if word in ANCHORS] or range(len(words))
-    following = {at: [word for word in words[at + 1 : at + 99] if word not in ANCHORS] for at in spots}
-    return {(words[at], *following[at][::distance][:length]) for at in spots} or {text or ""}
+    spots = [at for at, word in enumerate(words) if is_anchor(word)] or range(len(words))
+
+    def chain(at):
+        following = (words[later] for later in range(at + 1, len(words)) if not is_anchor(words[later]))
+        return words[at], *islice(following, 0, (length - 1) * distance + 1, distance)
+
+    return set(map(chain, spots)) or {text or ""}
 
 
 def jaccard(one, other):
@@ -45,6 +55,15 @@ def test_likeness_equals_that_of_chains_built_in_python(spark, length, distance)
     ]
 
 
+def test_a_few_common_words_do_not_decide_the_fingerprint_of_another_language(spark):
+    letters = random.Random(2)
+    one, other = (" ".join("".join(letters.choices("абвгдежзик", k=5)) for _ in range(300)) for _ in range(2))
+    pairs = [(one, f"{one} a"), (f"{one} back to the top", f"{other} back to the top")]
+    near = likeness(spot_signatures(F.col("a")), spot_signatures(F.col("b")))
+    (same,), (unrelated,) = spark.createDataFrame(pairs, "a STRING, b STRING").select(near).collect()
+    assert same > 0.9 and unrelated < 0.1
+
+
 def test_odd_rows_with_clashing_columns(spark):
     signed = with_fingerprints(with_clashes(documents(spark, odd_rows())))
     found = signed.select("text", "fingerprint", "signatures", as_signatures(F.col("fingerprint"))).collect()
