@@ -20,12 +20,14 @@ MAX_LINKS_PER_TASK = 2_000_000
 _TOLERANCE = 1e-13
 # Exact arithmetic needs at most one pass per node. Far beyond that, only rounding errors are left.
 _PASSES_PER_NODE = 10
+_ROUNDING_ERROR = 1e-9
 
 
 def fit_values(links: DataFrame, group: str, root: str, max_links_per_task: int = MAX_LINKS_PER_TASK) -> DataFrame:
     """``node, links, value`` for the nodes other than ``root`` that each group's links connect to it.
 
-    ``links`` has the columns ``source, target, rate`` and the ``group`` column, and is read several times.
+    ``links`` has the columns ``source, target, rate`` and the ``group`` column, and is read several times. The job
+    fails rather than return values that have not converged.
     """
     sizes = links.groupBy(group).count()
     large, large_count = checkpoint_counted(sizes.where(F.col("count") > max_links_per_task).select(group))
@@ -71,6 +73,7 @@ def _solve_in_memory(links: pa.Table, group: str, root: str) -> pa.Table:
         residual -= step * product
         previous_error, error = error, residual @ (residual / degree)
         direction = residual / degree + error / previous_error * direction
+    _require_converged(error)
 
     free = np.flatnonzero(is_free)
     return pa.table(
@@ -119,4 +122,10 @@ def _solve_by_joins(links: DataFrame, group: str, root: str) -> DataFrame:
         if last_copy is not None:
             discard(last_copy)
         momentum, last_copy = error / previous_error, state
+    _require_converged(error)
     return state.selectExpr(*node, "links", "exp(solution) AS value")
+
+
+def _require_converged(error: float) -> None:
+    if not error <= _ROUNDING_ERROR**2:
+        raise ArithmeticError(f"The values did not converge: a residual of {error**0.5:.1e} is left.")

@@ -7,6 +7,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from fxmill.operators import least_squares
 from fxmill.plans.network.currencies import (
     arbitrage,
     arbitrage_loops,
@@ -123,3 +124,12 @@ def test_a_long_loop_is_found_only_if_it_beats_the_spreads(spark, closing_bid, g
     quotes = [(f"{base}-{quote}", 1.0, 1.01) for base, quote in pairwise(ring)] + [("C11-C00", closing_bid, 1.03)]
     expected = [(" > ".join([*ring, "C00"]), 12, gain) for gain in gains]
     assert_same_rows(arbitrage(ticks_of(spark, quotes)).drop("day", "guarantee"), expected)
+
+
+@pytest.mark.parametrize("max_links_per_task", [1, 10])
+def test_values_that_have_not_converged_are_not_returned(spark, monkeypatch, max_links_per_task):
+    monkeypatch.setattr(least_squares, "_PASSES_PER_NODE", 0)
+    loop = [(1, "USD", "BRL", 5.0), (1, "EUR", "BRL", 6.0), (1, "EUR", "USD", 1.0)]
+    links = spark.createDataFrame(loop, "day INT, source STRING, target STRING, rate DOUBLE")
+    with pytest.raises(Exception, match="did not converge"):
+        least_squares.fit_values(links, "day", "BRL", max_links_per_task).collect()
