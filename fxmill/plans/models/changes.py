@@ -4,7 +4,7 @@ The unit of work is a month of one currency. A quote is identified by its second
 however busy the currency is.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxmill.functions.prices import step_change
@@ -72,20 +72,30 @@ def changed_rows(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 def _measured(quotes: DataFrame, series: list[str]) -> DataFrame:
     """Frames are taken within each month, and for its first rows again among the rows at all months' ends."""
-    in_month = Window.partitionBy(*series, "month").orderBy("quoted_at")
-    opens, closes = F.row_number().over(in_month) <= _REACH, F.lead("month", _REACH).over(in_month).isNull()
-    placed = with_partition(quotes).withColumns(
-        {"opens": opens, "inner_month": F.when(~opens & ~closes, F.col("month")), "frame_bids": _frame(in_month)}
+    in_month, across = (
+        f"OVER (PARTITION BY {', '.join(series)}, {month} ORDER BY quoted_at)" for month in ("month", "inner_month")
+    )
+    placed = with_partition(quotes).selectExpr(
+        "*",
+        f"row_number() {in_month} <= {_REACH} AS opens",
+        f"if(row_number() {in_month} > {_REACH}, lead(month, {_REACH}) {in_month}, NULL) AS inner_month",
+        f"{_frame(in_month)} AS frame_bids",
+    )
+    framed = placed.withColumn("frame_bids", F.expr(f"if(opens, {_frame(across)}, frame_bids)"))
+
+    bids = [f"get(frame_bids, {rows_back})" for rows_back in reversed(range(FRAME_ROWS))]
+    total, known = (" + ".join(map(term.format, bids)) for term in ("coalesce({}, 0)", "int({} IS NOT NULL)"))
+    previous = F.get("frame_bids", 1)
+    return framed.withColumns(
+        {
+            "quote_id": quote_id("currency_code"),
+            "prev_bid": previous,
+            "bid_pct_change": step_change(F.col("bid"), previous),
+            "bid_ma7": F.expr(f"try_divide({total}, {known})"),
+        }
     )
-    across = Window.partitionBy(*series, "inner_month").orderBy("quoted_at")
-    framed = placed.withColumn("frame_bids", F.when(F.col("opens"), _frame(across)).otherwise(F.col("frame_bids")))
-
-    bids = [F.get("frame_bids", rows_back) for rows_back in range(FRAME_ROWS)]
-    total, known = sum(map(F.zeroifnull, reversed(bids))), sum(bid.isNotNull().cast("int") for bid in bids)
-    metrics = {"prev_bid": bids[1], "bid_pct_change": step_change(*bids[:2]), "bid_ma7": F.try_divide(total, known)}
-    return framed.withColumns({"quote_id": quote_id("currency_code"), **metrics})
 
 
-def _frame(window: WindowSpec) -> Column:
-    lagged = F.array("bid", *[F.lag("bid", rows_back).over(window) for rows_back in range(1, FRAME_ROWS)])
-    return F.slice(lagged, 1, F.least(F.row_number().over(window), F.lit(FRAME_ROWS)))
+def _frame(window: str) -> str:
+    lagged = ", ".join(f"lag(bid, {rows_back}) {window}" for rows_back in range(1, FRAME_ROWS))
+    return f"slice(array(bid, {lagged}), 1, least(row_number() {window}, {FRAME_ROWS}))"

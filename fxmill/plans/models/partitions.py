@@ -92,21 +92,24 @@ class Parts:
 
 def partitions_after(before: DataFrame, staged: DataFrame, changed: DataFrame, fact: DataFrame) -> DataFrame:
     """The table of partitions once ``staged`` rows are added, and ``fact`` rows replace the ``changed`` partitions."""
-    counts = fact.groupBy(*PARTITION, "part", "currency_code").agg(F.count("*").alias("quotes"))
-    entries = [
-        before.selectExpr(*PARTITION, "staging_parts", "struct(fact_part, quotes, currencies) AS old"),
-        staged.select(*PARTITION, "part").distinct().selectExpr(*PARTITION, "array(part) AS staging_parts"),
-        changed.select(*PARTITION).distinct().withColumn("is_changed", F.lit(True)),
-        counts.selectExpr(*PARTITION, "part", "struct(currency_code, quotes) AS currency", "true AS is_changed"),
+    rows = [
+        staged.selectExpr(*PARTITION, "part AS staging_part"),
+        changed.selectExpr(*PARTITION, "true AS is_changed"),
+        fact.selectExpr(*PARTITION, "true AS is_changed", "part AS fact_part", "currency_code"),
     ]
+    union = partial(DataFrame.unionByName, allowMissingColumns=True)
+    rows = reduce(union, rows)
+    counts = rows.groupBy(rows.columns).agg(F.count("*").alias("quotes"))
+    entries = union(counts, before.selectExpr(*PARTITION, "staging_parts", "(fact_part, quotes, currencies) AS old"))
+
+    of_fact = F.isnotnull("fact_part")
     new = F.struct(
-        F.max("part").alias("fact_part"),
-        F.zeroifnull(F.sum("currency.quotes")).alias("quotes"),
-        F.collect_list("currency").alias("currencies"),
+        F.max("fact_part").alias("fact_part"),
+        F.zeroifnull(F.sum(F.when(of_fact, F.col("quotes")))).alias("quotes"),
+        F.collect_list(F.when(of_fact, F.struct("currency_code", "quotes"))).alias("currencies"),
     )
-    partitions = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), entries).groupBy(*PARTITION)
-    partitions = partitions.agg(
-        F.sort_array(F.flatten(F.collect_list("staging_parts"))).alias("staging_parts"),
+    partitions = entries.groupBy(*PARTITION).agg(
+        F.expr("sort_array(flatten(collect_list(staging_parts)) || collect_list(staging_part)) AS staging_parts"),
         F.coalesce(F.when(F.count("is_changed") == 0, F.first("old", ignorenulls=True)), new).alias("fact"),
     )
     return partitions.where(F.size("staging_parts") > 0).select(*PARTITION, "staging_parts", "fact.*")

@@ -89,7 +89,7 @@ def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType
     if isinstance(schema, str):
         schema = DataType.fromDDL(schema)
     if not folders:
-        return spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
+        return spark.range(0).select(F.lit(None).cast(schema.toNullable()).alias("row")).select("row.*").limit(0)
     return spark.read.schema(schema).parquet(*map(without_wildcards, folders))
 
 
