@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one on a folder of tables, or do the daily run."""
+"""The command line: list the jobs, run one on a folder of tables, do the daily run, or repair its warehouse."""
 
 import argparse
 import importlib
@@ -7,14 +7,16 @@ import logging
 import pkgutil
 import time
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from fxmill import plans, streaming
 from fxmill.functions.pairs import MAJOR_PAIRS
-from fxmill.plans.ingest.daily import DailyRun
+from fxmill.plans.ingest.daily import DailyRun, RunResult
 from fxmill.plans.ingest.fetch import DEFAULT_LOOKBACK, request_run
 from fxmill.plans.ingest.responses import require_run_passed
+from fxmill.plans.models.merge import StoredModels
 from fxmill.session import start_session
 from fxmill.sources.service import http_service
 from fxmill.sources.tables import read_table
@@ -71,7 +73,24 @@ def _daily(options: argparse.Namespace) -> int:
         pairs = spark.createDataFrame([(pair,) for pair in options.pairs], "pair STRING")
         responses = request_run(pairs, http_service(options.service_url), run_id, options.lookback)
         require_run_passed(responses, run_id)
-    result = job.run(responses)
+    return _verdict(job, job.run(responses))
+
+
+def _withdraw(options: argparse.Namespace) -> int:
+    spark = start_session(options.cores)
+    job = DailyRun(spark, options.landing, options.output, namespace=options.namespace)
+    rows = [(datetime.fromisoformat(moment), file, options.reason) for moment, file in options.load]
+    loads = spark.createDataFrame(rows, "inserted_at TIMESTAMP_NTZ, source_file STRING, reason STRING")
+    return _verdict(job, job.withdraw(loads))
+
+
+def _unused(options: argparse.Namespace) -> int:
+    for folder in StoredModels(start_session(options.cores), options.output).unused_folders():
+        print(folder)
+    return 0
+
+
+def _verdict(job: DailyRun, result: RunResult) -> int:
     job.test_report.read().show(truncate=False)
     return 0 if result.passed else 1
 
@@ -96,8 +115,18 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--data", help="a folder whose api_responses table stands in for the service")
     daily.add_argument("--pairs", nargs="+", default=MAJOR_PAIRS, help="the pairs to request")
     daily.add_argument("--lookback", type=int, default=DEFAULT_LOOKBACK, help="daily quotes to request per pair")
-    daily.add_argument("--landing", required=True, help="the folder for the landed JSON files")
-    daily.add_argument("--output", required=True, help="the folder for the raw table, the models and the reports")
-    daily.add_argument("--namespace", help="the catalog namespace in which SQL readers find the tables")
     daily.add_argument("--retry-delay", type=float, default=300, help="seconds before a broken step is retried")
+
+    withdraw = commands.add_parser("withdraw", help="quarantine loads, repair the models and test them")
+    withdraw.set_defaults(command=_withdraw)
+    withdraw.add_argument("--load", required=True, action="append", nargs=2, metavar=("INSERTED_AT", "SOURCE_FILE"))
+    withdraw.add_argument("--reason", help="what the quarantine says about these loads")
+
+    unused = commands.add_parser("unused", help="list the folders that the stored models no longer show")
+    unused.set_defaults(command=_unused)
+    for command in (daily, withdraw):
+        command.add_argument("--landing", required=True, help="the folder for the landed JSON files")
+        command.add_argument("--namespace", help="the catalog namespace in which SQL readers find the tables")
+    for command in (daily, withdraw, unused):
+        command.add_argument("--output", required=True, help="the folder of the raw table, the models and the reports")
     return parser

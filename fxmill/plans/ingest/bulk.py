@@ -9,6 +9,7 @@ from fxmill.functions.times import EPOCH_SQL, seconds_between
 from fxmill.plans.ingest.load import load_folder
 from fxmill.sources.json_lines import write_landings
 from fxmill.sources.landing import LINES_SUFFIX, original_name, safe_name
+from fxmill.sources.published import default_name
 from fxmill.sources.quotes import with_fields
 from fxmill.sources.raw_table import RawTable
 from fxmill.sources.tables import read_table
@@ -42,6 +43,7 @@ def land_bulk_history(spark: SparkSession, data_dir: str, output_dir: str | None
     with discarding_intermediates():
         land_ticks(read_table(spark, data_dir, "quote_ticks"), landing_dir)
         load_folder(spark, landing_dir, raw)
+    raw.show_as(default_name(raw.path))
     fields = ("code", "codein", "bid", "ask", "epoch")
     tick_id = F.get_json_object("raw_data", "$.tick_id").try_cast("bigint").alias("tick_id")
     name = original_name(F.col("source_file")).alias("source_file")

@@ -10,6 +10,7 @@ from fxmill.operators.lookup import join_summary
 from fxmill.sources import landing
 from fxmill.sources.json_lines import write_line_rows
 from fxmill.sources.landing import VERSION_ORDER
+from fxmill.sources.published import default_name
 from fxmill.sources.quotes import with_fields
 from fxmill.sources.raw_table import PendingLoad, RawTable
 from fxmill.sources.tables import read_table
@@ -82,6 +83,8 @@ def load_landed_files(spark: SparkSession, data_dir: str, output_dir: str | None
     raw = RawTable(spark, output_dir or new_folder(spark, "raw"))
     ledger = read_table(spark, data_dir, "load_ledger")
     raw.load(read_table(spark, data_dir, "landed_files"), earlier_ledger=ledger)
+    if output_dir:
+        raw.show_as(default_name(output_dir))
     fields = ("code", "name", "bid", "epoch")
     return with_fields(raw.rows(), *fields).select("file_id", "source_file", "source_pos", *fields)
 

@@ -23,6 +23,7 @@ from fxmill.plans.models.partitions import (
     bucket_of_currency,
     partitions_after,
     with_partition,
+    without_parts,
 )
 from fxmill.plans.models.staging import STAGING_COLUMNS, stage
 from fxmill.sources.filesystem import Folder
@@ -34,6 +35,8 @@ from fxmill.workspace import materialize, materialize_measured, new_folder
 
 MODELS = ("staging", "fact")
 DEFAULT_CUTOFF = date(2024, 5, 1)
+# Every merge adds a part to the partitions that it touches. Once in this many, those with more are compacted.
+MAX_STAGING_PARTS = 100
 
 _STAGING_SCHEMA = (
     "quote_id STRING, currency_code STRING, high DOUBLE, low DOUBLE, bid_change DOUBLE, source_pct_change DOUBLE, "
@@ -89,8 +92,8 @@ class StoredModels:
         self.namespace = identifier(namespace or namespace_for(location))
         view = f"{self.namespace}.partitions"
         self.partitions = PublishedTable(spark, f"{location}/partitions", PARTITIONS_SCHEMA, view)
-        self._staging = Parts(spark, f"{location}/staging", _STAGING_SCHEMA)
-        self._fact = Parts(spark, f"{location}/fact", _FACT_SCHEMA)
+        self._staging = Parts(spark, f"{location}/staging_parts", _STAGING_SCHEMA)
+        self._fact = Parts(spark, f"{location}/fact_parts", _FACT_SCHEMA)
 
     def read(self, model: str = "fact") -> DataFrame:
         """A model by its name in the catalog, which is made if it is missing."""
@@ -111,7 +114,7 @@ class StoredModels:
     def prepare(self, raw: DataFrame, withdrawn: DataFrame | None = None) -> PendingMerge:
         """Write what adding ``raw`` rows and taking out the whole loads in ``withdrawn`` rows makes of the models."""
         folder = self.partitions.begin()
-        run, before = basename(folder)[:20], self.partitions.read()
+        run, version, before = basename(folder)[:20], self.partitions.version(), self.partitions.read()
         count, load_months = raw.agg(F.count("*"), F.size(F.collect_set(month_of("inserted_at")))).first()
         partition_rows = count / max(load_months, 1) / BUCKETS
         staged = touched = self._staging.write(with_partition(stage(raw, lineage=True)), run, partition_rows)
@@ -119,8 +122,11 @@ class StoredModels:
             gone = materialize(with_partition(stage(withdrawn, lineage=True)))
             before, remaining = self._without_loads(before, gone, f"{run}w")
             staged, touched = staged.unionByName(remaining), touched.drop("part").unionByName(gone)
+        if version and version % MAX_STAGING_PARTS == 0:
+            before, compacted = self._compacted(before, f"{run}c")
+            staged = staged.unionByName(compacted)
 
-        if self.partitions.version():
+        if version:
             changes, fact = self._merge_fact(before, staged, touched, run, partition_rows)
         else:
             fact = self._fact.write(first_rows(staged), run, partition_rows)
@@ -192,8 +198,14 @@ class StoredModels:
         held = self._staging.read(holders.staging_parts).select("part", load_key()).join(loads, "load_key", "left_semi")
         struck = [part for (part,) in held.select("part").distinct().collect()]
         others = self._staging.read(struck).select("*", load_key()).join(loads, "load_key", "left_anti")
-        partitions = partitions.withColumn("staging_parts", F.filter("staging_parts", lambda part: ~part.isin(struck)))
-        return partitions, self._staging.rewrite(others.drop("load_key"), run)
+        return without_parts(partitions, struck), self._staging.rewrite(others.drop("load_key"), run)
+
+    def _compacted(self, partitions: DataFrame, run: str) -> tuple[DataFrame, DataFrame]:
+        """Strike the staging parts of partitions that have too many, and write their rows anew."""
+        crowded = _planned(partitions.where(F.size("staging_parts") >= MAX_STAGING_PARTS))
+        rows = self._staging.read(crowded.staging_parts)
+        compacted = self._staging.write(rows, run, rows.count() / max(crowded.size, 1))
+        return without_parts(partitions, crowded.staging_parts), compacted
 
     def _merge_fact(
         self, partitions: DataFrame, staged: DataFrame, touched: DataFrame, run: str, partition_rows: float

@@ -11,6 +11,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fxmill.functions.literals import text_sql
 from fxmill.functions.times import month_name, month_of
 from fxmill.sources.filesystem import Folder, without_wildcards
 from fxmill.sources.published import parquet_relation
@@ -90,6 +91,12 @@ class Parts:
         return read_folders(self._spark, [folder], self._schema)
 
 
+def without_parts(partitions: DataFrame, struck: Iterable[str]) -> DataFrame:
+    """The table of partitions without some parts of staging."""
+    names = ", ".join(map(text_sql, [_EMPTY, *struck]))
+    return partitions.withColumn("staging_parts", F.expr(f"filter(staging_parts, part -> part NOT IN ({names}))"))
+
+
 def partitions_after(before: DataFrame, staged: DataFrame, changed: DataFrame, fact: DataFrame) -> DataFrame:
     """The table of partitions once ``staged`` rows are added, and ``fact`` rows replace the ``changed`` partitions."""
     rows = [

@@ -119,7 +119,8 @@ class Warehouse:
             self.models.clear()
             self.raw.clear()
         self.models.create_namespace()
-        self.raw.show_as(self.name_of("raw_quotes"), self.name_of("quarantine"))
+        self.raw.show_as(self.name_of("raw_quotes"))
+        self.raw.show_quarantine_as(self.name_of("quarantine"))
         for name, query in (self._stored_views() if self.stores_models() else self._computed_views()).items():
             point_view(self._spark, self.name_of(name), query)
 

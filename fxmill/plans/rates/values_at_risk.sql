@@ -15,7 +15,8 @@ WITH closes AS (
   GROUP BY ALL
 ), bad_days AS (
   FROM losses
-  QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY loss DESC) = ceil(count(*) OVER (PARTITION BY account_id) / 20)
+  QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY loss DESC)
+    = ceil(count(*) OVER (PARTITION BY account_id) / 20)
 )
 SELECT account_id, sum(position) AS exposure_brl, count(*) FILTER (close IS NULL) AS unpriced, any_value(loss) AS var_95
 FROM positions LEFT JOIN bad_days USING (account_id) GROUP BY account_id

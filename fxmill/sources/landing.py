@@ -1,4 +1,4 @@
-"""The landing folder: one JSON file per pair, written, listed and read by the executors.
+"""The landing folder: one JSON document per pair, written, listed and read by the executors.
 
 A file's name is its path within the folder, exactly as it stands there. Only what this module keeps for itself is
 passed over: unfinished files, and the journal that holds every version of a file for the streams that follow it.

@@ -17,11 +17,11 @@ from fxmill.sources.versioned import Draft, VersionedTable, read_folders
 
 
 class PublishedTable(VersionedTable):
-    """A versioned table that readers find under ``name``: by default its folder's, plus a digest of the path."""
+    """A versioned table that readers find under ``name``, or else under its ``default_name``."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str | None = None, name: str | None = None):
         super().__init__(spark, path, schema)
-        self.name = name or identifier(f"{re.sub(r'[^A-Za-z0-9]', '_', basename(path))[:40]}_{path_digest(path)}")
+        self.name = name or default_name(path)
 
     def publish(self, draft: Draft, label: str | None = None) -> None:
         super().publish(draft, label)
@@ -67,6 +67,11 @@ def parquet_relation(spark: SparkSession, root: str, pattern: str = "") -> str:
     return f"parquet.{identifier(without_wildcards(Folder(spark, root).uri) + pattern)}"
 
 
+def default_name(path: str) -> str:
+    """A table's folder name with a digest of its path, such as ``candles_0f3a5c7e9b1d``."""
+    return identifier(f"{re.sub(r'[^A-Za-z0-9]', '_', basename(path))[:40]}_{path_digest(path)}")
+
+
 def identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 

@@ -216,11 +216,8 @@ class RawTable:
         entries.join(held, "load_key", "left_anti").drop("load_key").write.parquet(f"{folder}/{_LEDGER}")
         self._log.commit(folder, label, replaces=True)
 
-    def show_as(self, table: str, quarantine: str) -> None:
-        """Give the rows and the quarantine names in the catalog, or bring those up to date.
-
-        The table also takes rows inserted by SQL, which no ledger knows.
-        """
+    def show_as(self, table: str) -> None:
+        """Name the rows in the catalog, or bring that table up to date. It also takes rows inserted by SQL."""
         start, version, shown = self._start(), self.version(), self._shown_version(table)
         if 0 <= shown < start:
             # The table is external, so its files stay.
@@ -235,8 +232,10 @@ class RawTable:
             for name in self._written(shown).keys() - self.partitions(shown).keys():
                 self._spark.sql(f"ALTER TABLE {table} PARTITION (load = '{name}') SET LOCATION {places[name]}")
             self._spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{_SHOWN_VERSION}' = {version})")
+
+    def show_quarantine_as(self, view: str) -> None:
         withdrawn = select_from(self._spark, self.path, self._quarantine_folders(), _QUARANTINED)
-        point_view(self._spark, quarantine, f"SELECT raw_data, {', '.join(LOAD_ORDER)}, reason FROM ({withdrawn})")
+        point_view(self._spark, view, f"SELECT raw_data, {', '.join(LOAD_ORDER)}, reason FROM ({withdrawn})")
 
     def _shown_version(self, table: str) -> int:
         properties = self._spark.catalog.tableExists(table) and self._spark.sql(f"SHOW TBLPROPERTIES {table}").collect()
@@ -274,9 +273,8 @@ class RawTable:
 
     def _write_partitions(self, folder: str, rows: DataFrame, names: list[str], aside: str, is_aside: Column) -> None:
         """In one pass, write some rows to the subfolder ``aside`` and the others to the partitions they name."""
-        rows.withColumn("load", F.when(is_aside, aside).otherwise(F.col("stored_in"))).write.parquet(
-            folder, partitionBy="load"
-        )
+        place = F.when(is_aside, aside).otherwise(F.col("stored_in"))
+        rows.withColumn("load", place).write.parquet(folder, partitionBy="load")
         for name in (*names, aside):
             Folder(self._spark, f"{folder}/load={name}").create()
         Folder(self._spark, folder).rename(f"load={aside}", aside)

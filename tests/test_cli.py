@@ -47,9 +47,21 @@ def test_the_daily_run_fails_when_a_data_test_does(tmp_path):
 def test_the_daily_run_asks_the_service_for_the_major_pairs(spark, tmp_path, monkeypatch):
     answer = 200, json.dumps([{"bid": 7, "timestamp": 1}])
     monkeypatch.setattr(cli, "http_service", partial(http_service, get=lambda url: answer))
-    assert daily(tmp_path, "--service-url", "https://quotes.invalid") == 0
-    fact = spark.read.parquet(str(tmp_path / "out" / "fact"))
-    assert_same_rows(fact.select("currency_code"), [("USD",), ("EUR",), ("BTC",)])
+    assert daily(tmp_path, "--service-url", "https://quotes.invalid", "--namespace", "cli_test") == 0
+    assert_same_rows(spark.table("cli_test.fact").select("currency_code"), [("USD",), ("EUR",), ("BTC",)])
+
+
+def test_withdrawing_a_failing_load_lets_the_tests_pass_and_frees_its_folders(spark, tmp_path, capsys):
+    response = 1, 1, 1, "GBP-BRL", datetime(2024, 6, 1), 200, json.dumps([{"bid": 7, "timestamp": 1}])
+    daily(tmp_path, "--data", write_tables(tmp_path, api_responses=[response]), "--namespace", "withdraw_test")
+    load = spark.sql("SELECT string(inserted_at), source_file FROM withdraw_test.raw_quotes").first()
+    output = "--output", str(tmp_path / "out")
+    assert cli.main(["withdraw", "--load", *load, "--landing", "landing", "--namespace", "withdraw_test", *output]) == 0
+    assert spark.table("withdraw_test.fact").isEmpty()
+
+    capsys.readouterr()
+    assert cli.main(["unused", *output]) == 0
+    assert sorted(capsys.readouterr().out.split()) == sorted(map(str, tmp_path.glob("out/*_parts/run=*/part=*")))
 
 
 def test_the_daily_run_stops_when_the_service_keeps_failing(tmp_path, monkeypatch):

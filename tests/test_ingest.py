@@ -255,6 +255,6 @@ def test_a_broken_step_is_retried_once_and_then_ends_the_run(spark, tmp_path, mo
     else:
         with pytest.raises(OSError, match="storage is away"):
             job.run(responses)
-        assert not (tmp_path / "fact").exists()
+        assert not (tmp_path / "fact_parts").exists()
         assert_same_rows(job.runs.read().drop("ended_at"), [("load", "broken")])
     assert len(calls) == 2

@@ -136,7 +136,7 @@ def test_a_warehouse_can_be_named_anew_or_read_by_another_engine(spark, tmp_path
 
     current = max(path.name for path in tmp_path.glob("partitions/commits/*.commit")).split(".")[2]
     fact = f"""
-        SELECT count(*), sum(bid) FROM '{tmp_path}/fact/*/*/*.parquet' stored
+        SELECT count(*), sum(bid) FROM '{tmp_path}/fact_parts/*/*/*.parquet' stored
         SEMI JOIN '{tmp_path}/partitions/data/{current}/*.parquet' live
           ON stored.part = live.fact_part AND stored.bucket = live.bucket
     """

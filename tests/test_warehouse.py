@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fxmill.operators.rules import NOT_NULL, UNIQUE, Rule
 from fxmill.plans.ingest.daily import DailyRun, serve_warehouse_daily
 from fxmill.plans.ingest.rollback import LoadRollback, mixed_loads, repair_daily_warehouse
+from fxmill.plans.models import merge
 from fxmill.plans.models import warehouse as warehouse_module
 from fxmill.plans.models.fact import deduplicated_fact
 from fxmill.plans.models.merge import StoredModels
@@ -69,11 +70,11 @@ def test_a_correction_rewrites_one_month_of_one_currency_and_a_redelivery_nothin
     models = StoredModels(spark, str(tmp_path))
     models.merge(quotes(spark, range(300)).union(quotes(spark, range(300), "EUR")))
     assert models.merge(quotes(spark, range(300), load_day=2)).isEmpty()
-    assert rows_on_disk(tmp_path / "fact") == 600
+    assert rows_on_disk(tmp_path / "fact_parts") == 600
 
     months_read.clear()
     assert models.merge(quotes(spark, [100], bid=0, load_day=3)).count() == 7
-    assert rows_on_disk(tmp_path / "fact") == 600 + 30
+    assert rows_on_disk(tmp_path / "fact_parts") == 600 + 30
     assert months_read == {"2024-03", "2024-04", "2024-05"}
 
 
@@ -95,6 +96,18 @@ def test_a_late_delivery_loses_to_a_redelivery_that_changed_nothing(spark, tmp_p
     assert_same_rows(models.read().select("bid"), [(5.0,)])
 
 
+def test_the_parts_of_many_small_merges_are_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(merge, "MAX_STAGING_PARTS", 2)
+    models, loads = StoredModels(spark, str(tmp_path)), [quotes(spark, [0, 40], "EUR").union(quotes(spark, [0]))]
+    loads += [quotes(spark, [0, load_day], bid=load_day, load_day=load_day) for load_day in (3, 2)]
+    for load in loads:
+        models.merge(load)
+    staged = stage(loads[0].union(loads[1]).union(loads[2]), lineage=True)
+    assert_same_rows(models.partitions.read().select(F.size("staging_parts")), [(1,), (1,), (2,)])
+    assert_same_rows(models.read("staging"), staged.select(models.read("staging").columns).collect())
+    assert_same_rows(models.read(), deduplicated_fact(staged).collect())
+
+
 def test_frames_that_span_sparse_months_equal_a_rebuild(spark, tmp_path):
     days, fact, everything = Random(4), StoredModels(spark, str(tmp_path)), quotes(spark, [])
     for load_day, count in enumerate([30, 2, 3], 1):
@@ -170,7 +183,7 @@ def test_daily_runs_fill_the_named_warehouse_without_copying_history(spark, tmp_
     reader = spark.newSession()
     counts = [reader.table(f"daily_test.{name}").count() for name in ("raw_quotes", "staging", "fact", "test_report")]
     assert counts == [202, 202, 202, 12]
-    assert [rows_on_disk(tmp_path / name) for name in ("staging", "fact")] == [202, 202 + 19]
+    assert [rows_on_disk(tmp_path / f"{name}_parts") for name in ("staging", "fact")] == [202, 202 + 19]
 
     job.warehouse.set_up(reset=True)
     assert [job.warehouse.model(name).count() for name in ("raw_quotes", "staging", "fact")] == [0, 0, 0]
@@ -234,7 +247,7 @@ def test_readers_see_each_days_fact(spark, data_dir, sample_dir, tmp_path):
     for _ in range(2):
         assert_same_rows(serve_warehouse_daily(spark, data_dir, str(tmp_path)), expected)
     if data_dir == sample_dir:
-        assert rows_on_disk(tmp_path / "fact") < 2 * sum(map(len, bids.values()))
+        assert rows_on_disk(tmp_path / "fact_parts") < 2 * sum(map(len, bids.values()))
 
 
 @pytest.mark.parametrize("commits", [1, 2, 3])
