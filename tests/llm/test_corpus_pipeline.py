@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from fxmill.llm.frames import store
-from tests.llm.corpus import documents, odd_rows, prose, with_clashes
+from tests.llm.corpus import as_multiset, documents, odd_rows, prose, with_clashes
 
 STAGES = dict(corpus_pipeline.STAGES)
 
