@@ -16,8 +16,9 @@ from fxmill.functions.times import EPOCH_SQL
 _DECIMAL = r"^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *\z"
 _SECONDS = r"^[0-9]{1,10}\z"
 _STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-# Spark's parser drops the sign of the integer -0, which is no timestamp. Respelled as -1, it keeps it.
-_IS_MINUS_ZERO = f"from_json(replace(raw_data, '-0', '-1'), '`timestamp` STRING', {_STANDARD_JSON}).timestamp = '-1'"
+# Spark's parser drops the sign of the integer -0, which is no timestamp. The rare row whose timestamp reads as 0
+# and that holds such a text is looked at again, with every -0 respelled as -1.
+_IS_MINUS_ZERO = "contains(raw_data, '-0') AND get_json_object(replace(raw_data, '-0', '-1'), '$.timestamp') = '-1'"
 
 _TYPING = {
     "text": lambda value: f"CASE WHEN schema_of_variant({value}) = 'STRING' THEN cast({value} AS STRING) END",
