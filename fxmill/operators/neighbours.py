@@ -21,6 +21,8 @@ from fxmill.operators.vectors import as_matrix, by_distance, count_by, fit_centr
 from fxmill.workspace import materialize
 
 CELL_ROWS = 2000
+# The share of their true neighbours that the sampled vectors must find. It leaves room for the sample's error.
+MIN_RECALL = 0.95
 _TRAINING_ROWS_PER_CELL = 100
 _CALIBRATION_QUERIES = 500
 
@@ -40,7 +42,8 @@ def nearest_neighbours(
     """``name, place, neighbour, similarity``: ``count`` others for each row, with true similarities.
 
     ``shortfall`` is how far their mean similarity may trail that of the true best, as measured on a
-    sample. ``rows`` has a unique string column ``name`` and ``vector``, and is read several times.
+    sample, which must also reach ``MIN_RECALL``. ``rows`` has a unique string column ``name`` and
+    ``vector``, and is read several times.
     """
     rows = rows.select(F.col(name).alias("name"), "vector")
     total = rows.count()
@@ -122,7 +125,7 @@ def _best_in_tile(queries: pa.Table, members: pa.Table, count: int) -> pa.Table:
 
 
 def _calibrated_width(members: DataFrame, total: int, centres: np.ndarray, count: int, shortfall: float) -> int:
-    """The fewest cells that the sampled vectors must search to stay within ``shortfall``."""
+    """The fewest cells that the sampled vectors must search to stay within ``shortfall`` and reach the recall."""
     sample = members.sample(min(1.0, _CALIBRATION_QUERIES / total), seed=2).toArrow()
     cell_ranks = np.argsort(by_distance(sample, centres), axis=1)
     widths = sorted({math.ceil(len(centres) / 1.5**step) for step in range(24)})
@@ -138,6 +141,10 @@ def _calibrated_width(members: DataFrame, total: int, centres: np.ndarray, count
     found = members.mapInArrow(best_at_each_width, "width BIGINT, query BIGINT, similarity DOUBLE")
     place = F.row_number().over(Window.partitionBy("width", "query").orderBy(F.desc("similarity")))
     best = found.withColumn("place", place).where(F.col("place") <= count)
+    last_true = F.min(F.when(F.col("width") == len(centres), F.col("similarity"))).over(Window.partitionBy("query"))
+    by_width = best.withColumn("is_true", F.col("similarity") >= last_true).groupBy("width")
     # Shifted by 1, so that a neighbour that was not found counts as the worst possible.
-    scores = dict(best.groupBy("width").agg(F.sum(F.col("similarity") + 1) / (len(sample) * count)).collect())
-    return next(width for width in widths if scores[len(centres)] - scores.get(width, 0) <= shortfall)
+    mean = F.sum(F.col("similarity") + 1) / (len(sample) * count)
+    scores = sorted(by_width.agg(mean, F.count_if("is_true")).collect())
+    _, exact, all_hits = scores[-1]
+    return next(width for width, score, hits in scores if exact - score <= shortfall and hits >= MIN_RECALL * all_hits)

@@ -120,6 +120,15 @@ def test_the_search_by_cells_stays_near_the_best_despite_many_copies(spark):
     assert_near_best(nearest_neighbours(rows, "name", 5, 0.01, cell_rows=60).collect(), names, matrix, 0.02)
 
 
+def test_the_search_by_cells_finds_nine_in_ten_true_neighbours_even_without_structure(spark):
+    matrix = np.random.default_rng(1).standard_normal((1200, 400))
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    rows = spark.createDataFrame(zip(map(str, range(1200)), matrix.tolist()), "name STRING, vector ARRAY<DOUBLE>")
+    best = np.argsort(-matrix @ matrix.T, axis=1)[:, 1:6]
+    found = nearest_neighbours(rows, "name", 5, 0.01, cell_rows=150).collect()
+    assert np.mean([int(row.neighbour) in best[int(row.name)] for row in found]) >= 0.9
+
+
 def test_families_capture_much_of_the_common_movement(spark, data_dir):
     pairs, _, matrix = profiles_of(data_dir)
     found = {row.pair: row for row in cluster_pairs(spark, data_dir).collect()}
