@@ -119,7 +119,7 @@ def daily_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, namespace: str | None = None
 ) -> DataFrame:
     """Run the daily job on the logged responses, on top of the raw history, and return the fact."""
-    job = job_on_history(spark, data_dir, output_dir or new_folder(spark, "daily"), namespace)
+    job = job_on_history(read_table(spark, data_dir, "raw_quotes"), output_dir or new_folder(spark, "daily"), namespace)
     job.run(read_table(spark, data_dir, "api_responses"))
     return job.warehouse.model("fact").select(*METRIC_COLUMNS)
 
@@ -132,7 +132,7 @@ def serve_warehouse_daily(
     A day that has been run is skipped, so a rerun carries on where the last one stopped.
     """
     output_dir = output_dir or new_folder(spark, "served")
-    job = job_on_history(spark, data_dir, output_dir, namespace)
+    job = job_on_history(read_table(spark, data_dir, "raw_quotes"), output_dir, namespace)
     standings = VersionedTable(spark, f"{output_dir}/standings", _STANDING)
     responses, run_day = read_table(spark, data_dir, "api_responses"), day_of("requested_at")
     with discarding_intermediates():
@@ -153,8 +153,8 @@ def newest_quotes(fact: DataFrame) -> DataFrame:
     return currencies.select("currency_code", "quotes", "newest.*")
 
 
-def job_on_history(spark: SparkSession, data_dir: str, output_dir: str, namespace: str | None) -> DailyRun:
-    """A daily job whose raw table starts as the stored ``raw_quotes``."""
-    job = DailyRun(spark, f"{output_dir}/landing", output_dir, namespace=namespace)
-    job.raw.adopt(read_table(spark, data_dir, "raw_quotes"))
+def job_on_history(history: DataFrame, output_dir: str, namespace: str | None) -> DailyRun:
+    """A daily job whose raw table starts with the rows of ``history``."""
+    job = DailyRun(history.sparkSession, f"{output_dir}/landing", output_dir, namespace=namespace)
+    job.raw.adopt(history)
     return job

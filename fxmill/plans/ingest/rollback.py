@@ -87,7 +87,8 @@ def repair_daily_warehouse(
 
     A repair that has begun is only completed, since running the daily job again would reload the withdrawn files.
     """
-    job = job_on_history(spark, data_dir, output_dir or new_folder(spark, "repaired"), namespace)
+    history = read_table(spark, data_dir, "raw_quotes")
+    job = job_on_history(history, output_dir or new_folder(spark, "repaired"), namespace)
     if job.raw.has_withdrawals():
         job.warehouse.set_up()
     else:
