@@ -31,6 +31,9 @@ SHARD_DOCUMENTS = 8192
 SHARDS_PER_TASK = 6
 QUERIES_PER_TASK = 256
 
+# A shard's number holds the task that built it above these bits.
+_SHARD_BITS = 32
+_MAX_PARTITIONS = 200_000
 _TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _FOLDED = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
 # No term is empty, so that row of a shard holds the id and length norm of the document at each place.
@@ -61,7 +64,8 @@ def build_index(docs: DataFrame) -> DataFrame:
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, rows in enumerate(_shards(B.small_batches(batches))):
-            yield from _index_shard(rows, rows["task"][0].as_py() << 32 | number, documents, terms).to_batches()
+            shard = rows["task"][0].as_py() << _SHARD_BITS | number
+            yield from _index_shard(rows, shard, documents, terms).to_batches()
 
     return texts.withColumn("task", F.spark_partition_id()).mapInArrow(build, _INDEX)
 
@@ -75,8 +79,9 @@ def search(index: DataFrame, queries: DataFrame, limit: int = RESULTS) -> DataFr
     """
     if limit < 1:
         raise ValueError(f"A search returns at least one document per query, not {limit}.")
-    is_directory = F.col("term") == _DIRECTORY
-    shards, documents = index.where(is_directory).agg(F.count("*"), F.zeroifnull(F.sum("documents"))).first()
+    origin, share = F.shiftright("shard", _SHARD_BITS), F.floor(F.col("shard") % (1 << _SHARD_BITS) / SHARDS_PER_TASK)
+    extents = (F.zeroifnull(total) for total in (F.sum("documents"), F.max(origin) + 1, F.max(share) + 1))
+    documents, origins, shares = index.where(F.col("term") == _DIRECTORY).agg(*extents).first()
     weights = store(_query_weights(index, queries, documents))
     count, items = weights.agg(F.count("*"), F.count_distinct("item_id")).first()
 
@@ -87,8 +92,10 @@ def search(index: DataFrame, queries: DataFrame, limit: int = RESULTS) -> DataFr
     asked = asked.unionByName(directories, allowMissingColumns=True)
     lists = join_counted(index, asked, count + batches, ["term"], spread_by="shard")
 
-    share = F.pmod(F.xxhash64("shard"), F.lit(max(1, math.ceil(shards / SHARDS_PER_TASK))))
-    tasks = lists.withColumn("share", share).groupBy("batch", "share")
+    unit = (F.col("batch") * origins + origin) * shares + share
+    partitions = min(max(1, batches * origins * shares), _MAX_PARTITIONS)
+    dealt = lists.withColumns({"unit": unit, "partition": (unit % partitions).cast("int")})
+    tasks = dealt.repartitionById(partitions, "partition").groupBy("partition", "unit")
     hits = tasks.applyInArrow(lambda rows: _search_shards(rows, limit), "item_id BIGINT, doc_id BIGINT, score BIGINT")
     by_score = Window.partitionBy("item_id").orderBy(F.desc("score"), F.asc_nulls_last("doc_id"))
     ranked = hits.select("item_id", F.row_number().over(by_score).alias("rank"), "doc_id", "score")
