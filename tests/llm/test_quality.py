@@ -1,8 +1,11 @@
 import random
+import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from fxmill.llm import quality
 from fxmill.llm.quality import SHARPNESS, QualityModel, classify_quality, fit_quality, score_quality
 from tests.llm.corpus import documents, odd_rows, prose, query, with_clashes
 
@@ -31,6 +34,20 @@ def test_held_out_accuracy_in_both_classes(spark, large_dir):
         assert np.mean([row.predicted == label for row in found if labels[row.doc_id] == label]) > least
 
 
+def test_the_job_equals_comparing_every_document_with_every_example(spark, sample_dir):
+    ids, texts, labels = zip(*query(sample_dir, "SELECT doc_id, text, quality FROM documents NATURAL LEFT JOIN labels"))
+    learned = [label is not None and zlib.crc32(b"%d" % key) % 4 != 2 for key, label in zip(ids, labels)]
+    terms = quality.term_vectors(pa.array(texts)).astype(float)
+    vectors = terms @ np.linalg.svd(terms[learned], full_matrices=False).Vh[: quality.DIMENSIONS].T
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosines = vectors @ vectors[learned].T
+    weights = cosines**SHARPNESS * (cosines >= np.sort(cosines)[:, [-quality.NEIGHBOURS]] - 1e-12)
+    expected = weights @ np.array(labels)[learned].astype(float) / weights.sum(axis=1)
+    found = dict(classify_quality(spark, sample_dir).select("doc_id", "score").collect())
+    # In single precision, a near tie for the last neighbour can go the other way.
+    assert np.mean(np.isclose([found[key] for key in ids], expected, atol=1e-3)) > 0.995
+
+
 def test_votes_equal_those_of_a_full_sort():
     numbers = np.random.default_rng(0)
     examples, vectors = numbers.normal(size=(200, 6)), numbers.normal(size=(30, 6))

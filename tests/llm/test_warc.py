@@ -37,6 +37,14 @@ def test_sample_reads_back_with_its_digests(spark, sample_dir, tmp_path):
     assert as_multiset(found.select(found.columns[:5]).collect()) == as_multiset(expected)
 
 
+def test_equal_pages_revisit_the_one_with_the_largest_id(spark, tmp_path):
+    rows = [(1, "a", "<p>same</p>"), (5, "b", "<p>same</p>"), (3, "c", "<p>other</p>"), (2, "d", None), (4, "e", "")]
+    spark.createDataFrame(rows, "page_id BIGINT, url STRING, html STRING").write.parquet(f"{tmp_path}/pages.parquet")
+    found = archive_pages(spark, str(tmp_path)).select("page_id", "payload_bytes", "record_type", "refers_to")
+    responses = [(3, 12, "response", None), (4, 0, "response", None), (5, 11, "response", None)]
+    assert sorted(found.collect()) == [(1, 11, "revisit", 5), (2, 0, "revisit", 4), *responses]
+
+
 def test_odd_rows_with_clashing_columns_round_trip(spark, tmp_path):
     # A payload that imitates a record, made up for the test.
     rows = [(doc_id, None, text) for doc_id, text in odd_rows()] + [
