@@ -2,11 +2,15 @@
 
 Count tables are partitioned by the n-gram's hash. Blocks of documents are exploded into their n-grams, which are
 joined to the table partition by partition, and the counts return to the block to be summed per document. A block
-asks for each distinct n-gram once, so frequent ones crowd no partition. Rows are packed as in ``shards``.
+asks for each distinct n-gram once, so frequent ones crowd no partition.
+
+Rows are packed and routed as in ``shards``. A task on the way merges the n-grams of the blocks that it serves, and
+passes them on as a block of its own.
 """
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +21,7 @@ from pyspark.sql import functions as F
 
 from fxmill.llm import batches as B
 from fxmill.llm.frames import partition_count, store, stores_result, whole_text
-from fxmill.llm.shards import ENTRIES_PER_SHARD, batch_of, pack, shard_of, shard_parts, unpack, unpack_all
+from fxmill.llm.shards import ENTRIES_PER_SHARD, Hop, batch_of, pack, plan_hops, unpack, unpack_all
 from fxmill.llm.tables import read_table
 
 ORDER = 3
@@ -98,8 +102,8 @@ def _decoded(block: dict) -> tuple[np.ndarray, np.ndarray]:
     return unpack(block["vocabulary"])[unpack(block["codes"])], unpack(block["lengths"]).astype(np.int64)
 
 
-def _exploded(blocks: DataFrame, order: int, shards: int) -> DataFrame:
-    """Each block's distinct n-grams of one order and their counts in it, in a row per shard."""
+def _exploded(blocks: DataFrame, order: int, hop: Hop) -> DataFrame:
+    """Each block's distinct n-grams of one order and their counts in it, packed for a hop."""
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (row for batch in batches for row in batch.to_pylist()):
@@ -107,33 +111,46 @@ def _exploded(blocks: DataFrame, order: int, shards: int) -> DataFrame:
             places = B.places_of(lengths)
             grams = np.sort(B.ngram_hashes(hashes, places, order)[places >= order - 1])
             starts = B.run_starts(grams)
-            grams, counts = grams[starts], B.run_lengths(starts)
-            parts = shard_parts(shard_of(grams, shards))
-            rows = [(shard, block["block"], pack(grams[at], ascending=True), pack(counts[at])) for shard, at in parts]
-            yield batch_of(rows, _COUNTS)
+            yield _packed(grams[starts], B.run_lengths(starts), block["block"], hop)
 
     return blocks.drop("doc_ids").mapInArrow(explode, _COUNTS)
 
 
+def _packed(grams: np.ndarray, counts: np.ndarray, block: int, hop: Hop) -> pa.RecordBatch:
+    rows = [(shard, block, pack(grams[at], ascending=True), pack(counts[at])) for shard, at in hop.parts(grams)]
+    return batch_of(rows, _COUNTS)
+
+
 def _counted(blocks: DataFrame, order: int, min_count: int) -> NgramCounts:
     words = blocks.agg(F.sum("words")).first()[0] or 0
     shards = partition_count(blocks.sparkSession, words, ENTRIES_PER_SHARD)
+    hops = plan_hops(shards)
+
+    def table_of(length: int) -> DataFrame:
+        rows = _exploded(blocks, length, hops[0])
+        for hop, following in pairwise(hops):
+            rows = _merged(hop.addressed(rows, F.xxhash64("block")), following)
+        return store(_merged(rows, hops[-1], min_count).drop("block"))
+
+    return NgramCounts([table_of(length) for length in range(1, order + 1)], shards, words)
+
+
+def _merged(rows: DataFrame, hop: Hop, min_count: int = 1) -> DataFrame:
+    """Add up the rows that are addressed to each task, and pack the sums for ``hop`` as a block with its number."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, parts = None, []
+        task, parts = None, []
         for batch in filter(len, batches):
-            shard = batch["shard"][0].as_py()
+            task = batch["shard"][0].as_py()
             parts.append((unpack_all(batch["grams"]), unpack_all(batch["counts"])))
             if sum(len(grams) for grams, _ in parts[1:]) > ENTRIES_PER_SHARD:
                 parts = [_summed(parts)]
         if parts:
             grams, counts = _summed(parts)
             kept = counts >= min_count
-            yield batch_of([(shard, None, pack(grams[kept], ascending=True), pack(counts[kept]))], _COUNTS)
+            yield _packed(grams[kept], counts[kept], task, hop)
 
-    exploded = (_exploded(blocks, length, shards) for length in range(1, order + 1))
-    tables = [store(rows.repartitionById(shards, F.col("shard")).mapInArrow(add_up, _COUNTS)) for rows in exploded]
-    return NgramCounts(tables, shards, words)
+    return rows.repartitionById(hop.shards, F.col("shard")).mapInArrow(add_up, _COUNTS)
 
 
 def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -143,29 +160,39 @@ def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
     return grams[order[firsts]], np.add.reduceat(counts[order], firsts)
 
 
-def _joined(requests: DataFrame, table: DataFrame, shards: int) -> DataFrame:
-    """Replace the requests' counts by the table's. Each shard's table row, which has no block, sorts first."""
+def _joined(requests: DataFrame, table: DataFrame, hops: list[Hop], with_grams: bool = False) -> DataFrame:
+    """Replace the requests' counts by the table's. The table's rows have no block, so they reach a task first.
+
+    A task on the way gets a table of its own, with the n-grams that it is asked for, by the same join.
+    """
+    hop, *further = hops
+    requests = hop.addressed(requests, F.xxhash64("block"))
+    if further:
+        fetched = _joined(_merged(requests, further[0]), table, further, with_grams=True)
+        table = store(fetched.select(F.col("block").cast("int").alias("shard"), "grams", "counts"))
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams = counts = np.empty(0, np.uint64)
+        parts = [(np.empty(0, np.uint64), np.empty(0, np.uint64))]
         for batch in batches:
             answers = []
             for row in batch.to_pylist():
                 if row["block"] is None:
-                    grams, counts = unpack(row["grams"]), unpack(row["counts"])
-                else:
-                    found = B.look_up(grams, counts, unpack(row["grams"]))
-                    answers.append((row["shard"], row["block"], None, pack(found)))
+                    parts.append((unpack(row["grams"]), unpack(row["counts"])))
+                    continue
+                if len(parts) > 1:
+                    parts = [_summed(parts)]
+                found = B.look_up(*parts[0], unpack(row["grams"]))
+                answers.append((row["shard"], row["block"], row["grams"] if with_grams else None, pack(found)))
             yield batch_of(answers, _COUNTS)
 
     both = table.unionByName(requests.drop("counts"), allowMissingColumns=True)
-    return both.repartitionById(shards, F.col("shard")).sortWithinPartitions("block").mapInArrow(answer, _COUNTS)
+    return both.repartitionById(hop.shards, F.col("shard")).sortWithinPartitions("block").mapInArrow(answer, _COUNTS)
 
 
 def _scores(blocks: DataFrame, model: NgramCounts, backoff: float, without_own: bool) -> DataFrame:
-    orders, shards, corpus_words = range(1, len(model.tables) + 1), model.shards, model.words
+    orders, hops, corpus_words = range(1, len(model.tables) + 1), plan_hops(model.shards), model.words
     answers = [
-        store(_joined(_exploded(blocks, order, shards), table, shards)).withColumn("order", F.lit(order))
+        store(_joined(_exploded(blocks, order, hops[0]), table, hops)).withColumn("order", F.lit(order))
         for order, table in zip(orders, model.tables)
     ]
 

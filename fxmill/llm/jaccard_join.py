@@ -10,6 +10,8 @@ Shingles are compared by 64-bit hashes, and equal sets by such a hash together w
 
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -30,7 +32,7 @@ from fxmill.llm.frames import (
     text_digest,
 )
 from fxmill.llm.linking import as_fraction, rounded_up, similar_groups
-from fxmill.llm.shards import ENTRIES_PER_SHARD, batch_of, map_shards, pack, shard_of, shard_parts, unpack_all
+from fxmill.llm.shards import ENTRIES_PER_SHARD, Hop, batch_of, map_shards, pack, plan_hops, unpack_all
 from fxmill.llm.tables import read_table
 from fxmill.operators.lookup import broadcast_if_small
 
@@ -84,10 +86,10 @@ def jaccard_components(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, thre
     keyed = docs.select(F.col("doc_id").cast("long"), "text", row_key(text_digest()).alias("row_key"))
     members = store(_members(keyed, shingle_words))
     shingles = members.agg(F.sum("size")).first()[0] or 0
-    shards = partition_count(spark, shingles, ENTRIES_PER_SHARD)
+    hops = plan_hops(partition_count(spark, shingles, ENTRIES_PER_SHARD))
 
-    postings = _postings(_without_copies(keyed, members), shingle_words, _common_shingles(members), shards)
-    sets = _candidate_sets(postings, shards, exact_threshold)
+    postings = _postings(_without_copies(keyed, members), shingle_words, _common_shingles(members), hops[0])
+    sets = _candidate_sets(postings, hops, exact_threshold)
     sets = store(sets.withColumn("node", F.monotonically_increasing_id()))
     groups = similar_groups(sets, _prefixes(sets, exact_threshold), exact_threshold, _overlap_test())
 
@@ -169,7 +171,7 @@ def _without_copies(keyed: DataFrame, members: DataFrame) -> DataFrame:
     return keyed.join(broadcast_if_small(copies, copies.count()), "row_key", "left_anti").select("text")
 
 
-def _postings(texts: DataFrame, shingle_words: int, common: tuple[np.ndarray, np.ndarray], shards: int) -> DataFrame:
+def _postings(texts: DataFrame, shingle_words: int, common: tuple[np.ndarray, np.ndarray], hop: Hop) -> DataFrame:
     """All shingles with their sets, packed by shingle. Common ones become tokens at once and are packed by set."""
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,14 +180,14 @@ def _postings(texts: DataFrame, shingle_words: int, common: tuple[np.ndarray, np
             owners = B.owners_of(sets.sizes)
             names, sizes, counts = sets.names[owners], sets.sizes[owners], B.look_up(*common, sets.shingles)
             rare = counts == 0
-            yield _packed(sets.shingles[rare], names[rare], sizes[rare], shards, is_ranked=False)
+            yield _packed(sets.shingles[rare], names[rare], sizes[rare], hop, is_ranked=False)
             tokens = _tokens(sets.shingles[~rare], counts[~rare], _FIRST_COMMON_CLASS)
-            yield _packed(tokens, names[~rare], sizes[~rare], shards, is_ranked=True)
+            yield _packed(tokens, names[~rare], sizes[~rare], hop, is_ranked=True)
 
     return texts.mapInArrow(post, _POSTINGS)
 
 
-def _candidate_sets(postings: DataFrame, shards: int, threshold: Fraction) -> DataFrame:
+def _candidate_sets(postings: DataFrame, hops: list[Hop], threshold: Fraction) -> DataFrame:
     """``set_name, size, tokens`` of the sets that share enough shingles with others to have a link.
 
     ``tokens`` leaves out the shingles that are a set's own, which come first in its order and match nothing.
@@ -200,7 +202,7 @@ def _candidate_sets(postings: DataFrame, shards: int, threshold: Fraction) -> Da
         shared = order[counts > 1]
         tokens = _tokens(shingles[shared], counts[counts > 1], 0)
         by_set = np.argsort(names[shared])
-        yield _packed(tokens[by_set], names[shared][by_set], sizes[shared][by_set], shards, is_ranked=True)
+        yield _packed(tokens[by_set], names[shared][by_set], sizes[shared][by_set], hops[0], is_ranked=True)
 
     def gather(shard: pa.Table) -> Iterator[pa.RecordBatch]:
         columns = _unpacked(shard)
@@ -212,8 +214,22 @@ def _candidate_sets(postings: DataFrame, shards: int, threshold: Fraction) -> Da
         sets = pa.record_batch([names[starts], sizes[starts], B.list_array(tokens, lengths)], names=[*_SET, "tokens"])
         yield sets.filter(lengths * threshold.denominator >= sizes[starts] * threshold.numerator)
 
-    ranked = map_shards(postings, shards, rank, _POSTINGS)
-    return map_shards(ranked, shards, gather, "set_name BIGINT, size BIGINT, tokens ARRAY<BIGINT>")
+    shards = hops[0].shards
+    ranked = map_shards(_relayed(postings, hops), shards, rank, _POSTINGS)
+    return map_shards(_relayed(ranked, hops), shards, gather, "set_name BIGINT, size BIGINT, tokens ARRAY<BIGINT>")
+
+
+def _relayed(postings: DataFrame, hops: list[Hop]) -> DataFrame:
+    """Carry postings that are packed for the first hop on until they are packed for the last."""
+
+    def repack(hop: Hop, received: pa.Table) -> Iterator[pa.RecordBatch]:
+        for is_ranked in (False, True):
+            yield _packed(*_unpacked(received.filter(pc.field("is_ranked") == is_ranked)), hop, is_ranked)
+
+    for hop, following in pairwise(hops):
+        addressed = hop.addressed(postings, sender=F.spark_partition_id())
+        postings = map_shards(addressed, hop.shards, partial(repack, following), _POSTINGS)
+    return postings
 
 
 def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -248,10 +264,10 @@ def _tokens(shingles: np.ndarray, counts: np.ndarray, first_class: int) -> np.nd
     return (classes << _HASH_BITS) | (shingles & np.uint64(2**_HASH_BITS - 1))
 
 
-def _packed(shingles: np.ndarray, names: np.ndarray, sizes: np.ndarray, shards: int, is_ranked: bool) -> pa.RecordBatch:
+def _packed(shingles: np.ndarray, names: np.ndarray, sizes: np.ndarray, hop: Hop, is_ranked: bool) -> pa.RecordBatch:
     """Entries of one set follow each other, so its name is stored once with the length of the run."""
     rows = []
-    for shard, part in shard_parts(shard_of(names if is_ranked else shingles, shards)):
+    for shard, part in hop.parts(names if is_ranked else shingles):
         starts = B.run_starts(names[part], sizes[part])
         firsts = part[starts]
         packed = pack(shingles[part]), pack(names[firsts]), pack(sizes[firsts]), pack(B.run_lengths(starts))

@@ -2,21 +2,65 @@
 
 A corpus has more n-grams than words. As Spark rows they would take several times the size of the text, so a
 task packs all its entries for one shard into one row, and Spark shuffles those rows.
+
+Shards have a fixed size, so in a large corpus a task would have only a few entries for each. It then packs a row
+per range of shards, and further shuffles gather the rows of a range and cut it finer. Rows stay long that way, and
+a thousand times the corpus takes one more hop.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ENTRIES_PER_SHARD = 1_500_000
+# The most rows into which a task cuts a batch of entries.
+MAX_FAN_OUT = 1024
 
 _ARROW_TYPES = {"BOOLEAN": "bool", "INT": "int32", "BIGINT": "int64", "STRING": "string", "BINARY": "binary"}
 
 
+class Hop(NamedTuple):
+    """A shuffle on the way to the ``shards``, whose rows each hold the entries for a range of ``span`` of them."""
+
+    shards: int
+    span: int
+
+    def parts(self, hashes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """The first shard of each range that occurs, with the positions of its entries in their present order.
+
+        Shards are equal stretches of the hash, so sorted hashes are sorted by shard too.
+        """
+        ranges = (((hashes >> 32) * np.uint64(self.shards)) >> 32) // np.uint64(self.span)
+        ranges = ranges.astype(np.min_scalar_type(self.shards // self.span))
+        order = np.argsort(ranges, kind="stable")
+        numbers, firsts = np.unique(ranges[order], return_index=True)
+        return zip((number * self.span for number in numbers.tolist()), np.split(order, firsts[1:]))
+
+    def addressed(self, rows: DataFrame, sender: Column) -> DataFrame:
+        """Make ``shard`` the task that gets the row. A range has a task per shard, among which ``sender`` chooses.
+
+        An entry must keep its ``sender`` when a task is run again, or a retry could lose or double it.
+        """
+        if self.span == 1:
+            return rows
+        first = F.col("shard") - F.col("shard") % self.span
+        tasks = F.least(F.lit(self.span), self.shards - first)
+        return rows.withColumn("shard", (first + F.pmod(sender, tasks)).cast("int"))
+
+
+def plan_hops(shards: int) -> list[Hop]:
+    """The fewest hops of equal fan-out that end at single shards."""
+    hops = next(hops for hops in count(1) if MAX_FAN_OUT**hops >= shards)
+    fan_out = next(fan_out for fan_out in count(1) if fan_out**hops >= shards)
+    return [Hop(shards, fan_out**left) for left in reversed(range(hops))]
+
+
 def pack(values: np.ndarray, ascending: bool = False) -> bytes:
     """Compress non-negative integers byte plane by byte plane, ``ascending`` ones as their differences."""
     values = values.astype(np.uint64)
@@ -40,18 +84,6 @@ def unpack_all(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.concatenate([np.empty(0, np.uint64), *(unpack(packed.as_py()) for packed in column)])
 
 
-def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
-    """Shards are equal ranges of the hash, so sorted hashes are sorted by shard too."""
-    return (((hashes >> 32) * np.uint64(shards)) >> 32).astype(np.int32)
-
-
-def shard_parts(shard: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each shard that occurs, with the positions of its entries in their present order."""
-    order = np.argsort(shard.astype(np.min_scalar_type(shard.max(initial=0))), kind="stable")
-    numbers, firsts = np.unique(shard[order], return_index=True)
-    return zip(numbers.tolist(), np.split(order, firsts[1:]))
-
-
 def map_shards(
     rows: DataFrame, shards: int, work: Callable[[pa.Table], Iterable[pa.RecordBatch]], schema: str
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from fxmill.llm import backoff
+from fxmill.llm import backoff, shards
 from fxmill.llm.backoff import count_ngrams, score_against_others, score_by_corpus, score_documents
 from tests.llm.corpus import documents, odd_rows, prose, query, with_clashes, words_of
 from tests.support import assert_same_rows
@@ -48,6 +48,15 @@ def test_odd_rows_with_clashing_columns_in_many_small_shards(spark, monkeypatch)
     assert_scores(found, by_brute_force(odd_rows(), odd_rows(), 4, without_own=True))
 
 
+def test_counts_and_answers_that_take_three_hops(spark, monkeypatch):
+    monkeypatch.setattr(backoff, "ENTRIES_PER_SHARD", 900)
+    monkeypatch.setattr(shards, "MAX_FAN_OUT", 2)
+    words = random.Random(4)
+    rows = [(at, prose(words, 100)) for at in range(60)] + [(60, None), (61, "alone")]
+    found = score_against_others(documents(spark, rows, partitions=5), order=2)
+    assert_scores(found, by_brute_force(rows, rows, 2, without_own=True))
+
+
 def test_a_worked_example(spark):
     counts = count_ngrams(documents(spark, [(1, "a b c"), (2, "A b d b")]))
     row = score_documents(documents(spark, [(7, "a b c b z")]), counts).first()

@@ -8,10 +8,10 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from fxmill.llm import jaccard_join, linking
+from fxmill.llm import jaccard_join, linking, shards
 from fxmill.llm.components import connected_components
 from fxmill.llm.jaccard_join import drop_near_copies, find_near_copies, jaccard_components, overlap_bound
-from fxmill.llm.shards import pack, unpack
+from fxmill.llm.shards import MAX_FAN_OUT, pack, plan_hops, unpack
 from fxmill.operators.lookup import BROADCAST_ROWS_SETTING
 from tests.llm.corpus import as_multiset, components, documents, edited, odd_rows, prose, query, with_clashes, words_of
 from tests.support import settings
@@ -63,6 +63,7 @@ def test_a_similarity_equal_to_the_threshold_links(spark):
 def test_crowds_and_chains_on_the_paths_of_large_inputs(spark, monkeypatch):
     monkeypatch.setattr(linking, "TILE_POSTINGS", 16)
     monkeypatch.setattr(jaccard_join, "ENTRIES_PER_SHARD", 5000)
+    monkeypatch.setattr(shards, "MAX_FAN_OUT", 2)
     words = random.Random(5)
     base, chain = prose(words, 90), [prose(words, 80)]
     while len(chain) < 25:
@@ -111,6 +112,18 @@ def test_the_suffix_filter_never_underestimates(one, other):
     ) <= min(len(one), len(other))
 
 
+@pytest.mark.parametrize(("count", "hops"), [(1, 1), (83, 1), (1024, 1), (1025, 2), (83_000, 2), (16_000_000, 3)])
+def test_no_hop_cuts_entries_into_more_rows_as_shards_grow_in_number(count, hops):
+    hashes = np.random.default_rng(0).integers(0, 2**64, 200_000, np.uint64)
+    assert len(plan_hops(count)) == hops
+    for hop in plan_hops(count):
+        parts = list(hop.parts(hashes))
+        assert len(parts) <= MAX_FAN_OUT and sum(len(at) for _, at in parts) == len(hashes)
+        shard, at = parts[-1]
+        hashes = hashes[at]
+    assert {(value >> 32) * count >> 32 for value in hashes.tolist()} == {shard}
+
+
 @given(st.lists(st.integers(0, 2**64 - 1)))
 def test_packed_columns_come_back(values):
     assert unpack(pack(np.array(values, np.uint64))).tolist() == values
