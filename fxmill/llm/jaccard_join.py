@@ -17,7 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxmill.llm import batches as B
@@ -91,7 +91,7 @@ def jaccard_components(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, thre
     postings = _postings(_without_copies(keyed, members), shingle_words, _common_shingles(members), hops[0])
     sets = _candidate_sets(postings, hops, exact_threshold)
     sets = store(sets.withColumn("node", F.monotonically_increasing_id()))
-    groups = similar_groups(sets, _prefixes(sets, exact_threshold), exact_threshold, _overlap_test())
+    groups = similar_groups(sets, _prefixes(sets, exact_threshold), exact_threshold, _overlaps)
 
     roots = sets.select("node", *_SET).join(groups, "node", "left")
     roots = roots.select(*_SET, F.coalesce("root", "node").alias("root"))
@@ -125,15 +125,36 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> ShingleSets:
     return ShingleSets(shingles, sizes, np.diff(sums[B.offsets_of(sizes)]))
 
 
-def overlap_bound(tokens: np.ndarray, others: np.ndarray, depth: int = SUFFIX_FILTER_DEPTH) -> int:
-    """The suffix filter: split two sorted lists at a pivot; on each side they share at most the shorter part."""
-    if not depth or not len(tokens) or not len(others):
-        return min(len(tokens), len(others))
-    middle = len(tokens) // 2
-    at = int(np.searchsorted(others, tokens[middle]))
-    shared = int(at < len(others) and others[at] == tokens[middle])
-    before = overlap_bound(tokens[:middle], others[:at], depth - 1)
-    return before + shared + overlap_bound(tokens[middle + 1 :], others[at + shared :], depth - 1)
+def overlap_bounds(tokens: pa.ListArray, others: pa.ListArray, depth: int = SUFFIX_FILTER_DEPTH) -> np.ndarray:
+    """The suffix filter for many pairs of sorted lists: between two pivots, a pair shares at most the shorter part.
+
+    The pivots halve the first list ``depth`` times, and each is a part of its own. Nothing before the later of the
+    two first tokens can be shared.
+    """
+    own, other = _SortedLists(tokens), _SortedLists(others)
+    pivots = [own.at(own.lengths * step >> depth) for step in range(1, 2**depth)]
+    cuts = np.sort([np.maximum(own.at(0), other.at(0)), *pivots, *(pivot + 1 for pivot in pivots)], axis=0)
+    own_parts, other_parts = (np.diff([*map(side.count_below, cuts), side.lengths], axis=0) for side in (own, other))
+    return np.minimum(own_parts, other_parts).sum(axis=0)
+
+
+class _SortedLists:
+    def __init__(self, lists: pa.ListArray):
+        self.lengths = pc.list_value_length(lists).to_numpy().astype(np.int64)
+        self._starts = B.offsets_of(self.lengths)[:-1]
+        # The spare value gives an empty last list a pivot. Any pivot gives a valid bound.
+        self._values = np.append(lists.flatten().to_numpy(), 0)
+
+    def at(self, places: np.ndarray | int) -> np.ndarray:
+        return self._values[self._starts + places]
+
+    def count_below(self, limits: np.ndarray) -> np.ndarray:
+        """A binary search in all lists at once."""
+        counts = np.zeros_like(self.lengths)
+        for bit in reversed(range(int(self.lengths.max(initial=0)).bit_length())):
+            further = np.minimum(counts + (1 << bit), self.lengths)
+            counts = np.where(self.at(further - 1) < limits, further, counts)
+        return counts
 
 
 def _members(keyed: DataFrame, shingle_words: int) -> DataFrame:
@@ -243,20 +264,14 @@ def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return exploded.select("key", "node", "size", position.alias("position"), indexed.alias("indexed"))
 
 
-def _overlap_test():
-    def overlaps(tokens: np.ndarray, others: np.ndarray, needed: int) -> bool:
-        start = max(tokens[0], others[0])
-        tokens, others = tokens[np.searchsorted(tokens, start) :], others[np.searchsorted(others, start) :]
-        if overlap_bound(tokens, others) < needed:
-            return False
-        return len(np.intersect1d(tokens, others, assume_unique=True)) >= needed
+def _overlaps(tokens: Column, others: Column, needed: Column) -> Column:
+    """Whether two sets share ``needed`` tokens. Only those that pass the suffix filter are intersected."""
 
-    @F.arrow_udf("boolean")
-    def verify(tokens: pa.Array, others: pa.Array, needed: pa.Array) -> pa.Array:
-        pairs = zip(tokens, others, needed.to_pylist())
-        return pa.array([overlaps(a.values.to_numpy(), b.values.to_numpy(), n) for a, b, n in pairs], pa.bool_())
+    @F.arrow_udf("bigint")
+    def bound(own: pa.Array, other: pa.Array) -> pa.Array:
+        return pa.array(overlap_bounds(own, other))
 
-    return verify
+    return F.when(bound(tokens, others) >= needed, F.size(F.array_intersect(tokens, others))).otherwise(0) >= needed
 
 
 def _tokens(shingles: np.ndarray, counts: np.ndarray, first_class: int) -> np.ndarray:

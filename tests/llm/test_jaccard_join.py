@@ -4,13 +4,14 @@ from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from fxmill.llm import jaccard_join, linking, shards
 from fxmill.llm.components import connected_components
-from fxmill.llm.jaccard_join import drop_near_copies, find_near_copies, jaccard_components, overlap_bound
+from fxmill.llm.jaccard_join import drop_near_copies, find_near_copies, jaccard_components, overlap_bounds
 from fxmill.llm.shards import MAX_FAN_OUT, pack, plan_hops, unpack
 from fxmill.operators.lookup import BROADCAST_ROWS_SETTING
 from tests.llm.corpus import as_multiset, components, documents, edited, odd_rows, prose, query, with_clashes, words_of
@@ -105,11 +106,19 @@ def test_components_of_a_shuffled_chain_and_a_hub(spark):
     assert found == {node: root for node, root in enumerate(components(100, links)) if node != root}
 
 
-@given(st.sets(st.integers(0, 40)), st.sets(st.integers(0, 40)))
-def test_the_suffix_filter_never_underestimates(one, other):
-    assert len(one & other) <= overlap_bound(
-        np.array(sorted(one)), np.array(sorted(other))
-    ) <= min(len(one), len(other))
+def bounds_of(pairs):
+    sides = (pa.array([sorted(pair[side]) for pair in pairs], pa.list_(pa.int64())) for side in (0, 1))
+    return overlap_bounds(*sides).tolist()
+
+
+@given(st.lists(st.tuples(st.sets(st.integers(0, 40)), st.sets(st.integers(0, 40)))))
+def test_the_suffix_filter_never_underestimates(pairs):
+    for (one, other), bound in zip(pairs, bounds_of(pairs), strict=True):
+        assert len(one & other) <= bound <= min(len(one), len(other))
+
+
+def test_the_suffix_filter_rules_out_sets_of_equal_size():
+    assert bounds_of([(range(100), range(60, 160)), (range(100), [0, *range(500, 599)])]) == [40, 25]
 
 
 @pytest.mark.parametrize(("count", "hops"), [(1, 1), (83, 1), (1024, 1), (1025, 2), (83_000, 2), (16_000_000, 3)])
