@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fxmill.llm.frames import attach, draw, store, stores_result, unused_name
 from fxmill.llm.tables import read_table
+from fxmill.operators.lookup import join_counted
 from fxmill.operators.numbering import with_line_numbers
 
 WEIGHT_CYCLE = (5, 2, 1)
@@ -23,7 +24,8 @@ MAX_REPEATS = 2
 
 # Documents of one source and size are ranked in 2**10 ranges of their draw, so a group of copies is spread out.
 _STRIPE_BITS = 10
-_CELL = ["source_key", "size", "stripe"]
+_DRAW = ["source_key", "size"]
+_CELL = [*_DRAW, "stripe"]
 
 
 class _Bundle(NamedTuple):
@@ -52,12 +54,27 @@ def cyclic_weights(docs: DataFrame, cycle: Sequence[float] = WEIGHT_CYCLE) -> Da
     return numbered.select("source", weight.alias("weight"))
 
 
-def mix_sources(docs: DataFrame, weights: DataFrame, size: Column | None = None, **settings) -> DataFrame:
-    """The mix itself: each row of ``docs`` as often as ``plan_mix`` takes it, with its columns unchanged."""
+def mix_sources(
+    docs: DataFrame, weights: DataFrame, size: Column | None = None, seed: int = 0, **settings
+) -> DataFrame:
+    """The mix itself: each row of ``docs`` as often as ``plan_mix`` takes it, with its columns unchanged.
+
+    The plan is made on ids and sizes, and reduced to where the draw ends for each source and size. The rows are
+    joined to that, so no text is shuffled unless there are very many sources and sizes.
+    """
     row = F.struct(*[docs[f"`{name}`"] for name in docs.columns])
-    sized = docs.select("doc_id", "source", (word_count() if size is None else size).alias("size"), row.alias("row"))
-    planned = plan_mix(sized, weights, F.col("size"), **settings)
-    return planned.select(F.inline(F.array_repeat("row", F.col("repeats"))))
+    size = F.zeroifnull((word_count() if size is None else size).cast("long"))
+    keys = _source_key().alias("source_key"), size.alias("size"), draw("doc_id", seed=seed).alias("lot")
+    ends = _ends_of_draws(docs.select("doc_id", "source", *keys), weights, seed=seed, **settings)
+    count, ties = ends.agg(F.count("*"), F.sum("passed_over")).first()
+
+    rows = join_counted(docs.select(*keys, row.alias("row")), ends, count, _DRAW, spread_by="lot")
+    rows = rows.withColumn("is_drawn", F.col("lot") <= F.col("last_lot"))
+    if ties:
+        is_tied = (F.col("lot") == F.col("last_lot")) & (F.col("passed_over") > 0)
+        place = F.row_number().over(Window.partitionBy(*_DRAW).orderBy(F.xxhash64(F.to_json("row"))))
+        rows = rows.where(~is_tied).union(rows.where(is_tied).withColumn("is_drawn", place > F.col("passed_over")))
+    return rows.select(F.inline(F.array_repeat("row", F.col("repeats") - 1 + F.col("is_drawn").cast("int"))))
 
 
 def plan_mix(
@@ -173,6 +190,18 @@ def _source_key() -> Column:
     return F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
 
 
+@stores_result
+def _ends_of_draws(sized: DataFrame, weights: DataFrame, **settings) -> DataFrame:
+    """For each source and size: the ``repeats`` of the lots up to ``last_lot``. Later lots have one less.
+
+    Rows that share an id share a lot. If the draw ends among such rows, ``passed_over`` of them have one less too.
+    """
+    lots = plan_mix(store(sized), weights, F.col("size"), **settings).groupBy(*_DRAW, F.col("lot").alias("last_lot"))
+    lots = lots.agg(F.max("repeats").alias("repeats"), F.expr("count(*) * max(repeats) - sum(repeats) AS passed_over"))
+    ends = lots.groupBy(*_DRAW).agg(F.max(F.struct("repeats", "last_lot", "passed_over")).alias("end"))
+    return ends.select(*_DRAW, "end.*")
+
+
 @stores_result
 def _cell_quotas(cells: DataFrame, weights: DataFrame, total_share: float, max_repeats: int, seed: int) -> DataFrame:
     """For each source, size and stripe: the whole ``passes``, and the ``quota`` of documents taken once more."""

@@ -8,6 +8,8 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from fxmill.llm.mixing import cyclic_weights, fit_budget, mix_sources, plan_mix, plan_source_mix, word_count
+from fxmill.operators.lookup import BROADCAST_ROWS_SETTING
+from tests import support
 from tests.llm.corpus import as_multiset, documents, odd_rows, query, with_clashes, words_of
 
 
@@ -66,6 +68,20 @@ def test_the_draw_depends_on_the_seed_but_not_on_partitions(spark):
     assert plan(1, 0) == plan(5, 0) != plan(5, 1)
 
 
+@pytest.mark.parametrize(("ids", "broadcast_rows"), [(400, "1000"), (3, "0")], ids=["own ids", "shared ids"])
+def test_the_mix_follows_the_plan_and_shuffles_texts_only_if_it_must(spark, capsys, ids, broadcast_rows):
+    rows = [(at % ids or None, f"w{at} " * (at % 7), None, "ab"[at % 5 == 0]) for at in range(400)]
+    docs = documents(spark, rows).coalesce(3).checkpoint()
+    weights = spark.createDataFrame([("a", 3.0), ("b", 1.0)], "source STRING, weight DOUBLE")
+    planned = plan_mix(docs, weights, word_count(), total_share=1, seed=3).select("doc_id", "source", "size", "repeats")
+    with support.settings(spark, {BROADCAST_ROWS_SETTING: broadcast_rows}):
+        mixed = mix_sources(docs, weights, total_share=1, seed=3)
+    expected = [tuple(row[:3]) for row in planned.collect() for _ in range(row.repeats)]
+    assert as_multiset(mixed.select("doc_id", "source", word_count()).collect()) == as_multiset(expected)
+    mixed.explain()
+    assert (" Exchange" in capsys.readouterr().out) == (broadcast_rows == "0")
+
+
 def test_the_mix_repeats_whole_rows_and_leaves_out_unweighted_sources(spark):
     docs = with_clashes(documents(spark, [(1, "a b", "en", "x"), (2, "c d", None, "y"), (3, "e f", None, None)]))
     weights = spark.createDataFrame([("x", 2.0), (None, 1.0)], "source STRING, weight DOUBLE")
