@@ -2,20 +2,29 @@
 
 Each move depends on the one before, yet a long series need not pass through one task. Whatever anchor
 a chunk receives, its first move is at a row that sets a new high or low of the chunk, and everything
-after that is fixed. So each chunk lists these rows with the anchor it would end on, the short lists
-are followed from chunk to chunk, and then all chunks report their moves side by side.
+after that is fixed. So each chunk lists these rows with the anchor it would end on. Neighbouring lists
+combine into one of the same kind, so they are merged up a tree and the anchors are handed down it. Then all chunks
+report their moves side by side.
+
+A list holds distinct values within one band of each other, so their precision bounds its length.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from fxmill.operators.chunks import CHUNK, OPENS_SERIES, ChunkedSeries
 from fxmill.operators.search import first_below
+from fxmill.workspace import materialize
+
+# The most lists that meet in one node of the tree.
+FAN_IN = 32
 
 
 class Band(NamedTuple):
@@ -24,15 +33,44 @@ class Band(NamedTuple):
     lower: float
     upper: float
 
-    def is_left(self, values: np.ndarray, anchor: float) -> np.ndarray:
-        return (values < anchor * self.lower) | (values > anchor * self.upper)
+    def first_moves(self, values: np.ndarray, starts: np.ndarray, anchors: np.ndarray) -> np.ndarray:
+        """For each anchor, the index of the first move from its start on; ``len(values)`` if there is none."""
+        falls = first_below(values, starts, anchors * self.lower)
+        rises = first_below(-values, starts, -(anchors * self.upper))
+        return np.minimum(falls, rises)
 
     def next_moves(self, values: np.ndarray) -> np.ndarray:
-        """For each row as the anchor, the index of the next move; ``len(values)`` if there is none."""
-        starts = np.arange(1, len(values) + 1)
-        falls = first_below(values, starts, values * self.lower)
-        rises = first_below(-values, starts, -(values * self.upper))
-        return np.minimum(falls, rises)
+        """For each row as the anchor, the index of the next move."""
+        return self.first_moves(values, np.arange(1, len(values) + 1), values)
+
+    def candidates(self, values: np.ndarray) -> np.ndarray:
+        """The indexes of the values that are the first move for some anchor, and perhaps a few more."""
+        highs, lows = np.maximum.accumulate(values), np.minimum.accumulate(values)
+        is_record = (highs[1:] > highs[:-1]) | (lows[1:] < lows[:-1])
+        # Once the values span more than a band, with a margin for rounding, every anchor has been left.
+        may_be_first = highs[:-1] <= lows[:-1] * (self.upper / self.lower * 1.001)
+        return np.flatnonzero(np.r_[True, is_record & may_be_first])
+
+
+class _Stretch(NamedTuple):
+    """Neighbouring chunks of a series: the ``candidates`` for their first move, and the last anchor after each."""
+
+    first_chunk: int
+    next_chunk: int
+    candidates: np.ndarray
+    outcomes: np.ndarray
+
+    def anchors_after(self, anchors: np.ndarray, band: Band) -> np.ndarray:
+        moves = band.first_moves(self.candidates, np.zeros(len(anchors), int), anchors)
+        return np.where(moves < len(self.outcomes), self.outcomes.take(moves, mode="clip"), anchors)
+
+    def then(self, later: "_Stretch", band: Band) -> "_Stretch":
+        values = np.r_[self.candidates, later.candidates]
+        outcomes, kept = np.r_[later.anchors_after(self.outcomes, band), later.outcomes], band.candidates(values)
+        return _Stretch(self.first_chunk, later.next_chunk, values[kept], outcomes[kept])
+
+    def as_row(self, series: pa.ChunkedArray) -> pa.Table:
+        return pa.table({"series": series[:1]} | {name: [field] for name, field in self._asdict().items()})
 
 
 def find_moves(
@@ -70,19 +108,20 @@ def _follow_moves(next_moves: np.ndarray, opens: np.ndarray) -> tuple[np.ndarray
     return next_moves[anchors], anchors
 
 
-def _first_move_candidates(values: np.ndarray, band: Band) -> tuple[np.ndarray, np.ndarray]:
-    """The rows that can be a chunk's first move, and the anchor that the chunk ends on after each."""
-    highs, lows = np.maximum.accumulate(values), np.minimum.accumulate(values)
-    is_record = (highs[1:] > highs[:-1]) | (lows[1:] < lows[:-1])
-    # Once the values span more than a band, with a margin for rounding, every anchor has been left.
-    may_be_first = highs[:-1] <= lows[:-1] * (band.upper / band.lower * 1.001)
-    candidates = np.flatnonzero(np.r_[True, is_record & may_be_first])
-
-    next_moves = band.next_moves(values)
+def _chunk_as_stretch(number: int, values: np.ndarray, band: Band) -> _Stretch:
+    candidates, next_moves = band.candidates(values), band.next_moves(values)
     last_moves = np.where(next_moves < len(values), next_moves, np.arange(len(values)))
     while not np.array_equal(further := last_moves[last_moves], last_moves):
         last_moves = further
-    return candidates, values[last_moves[candidates]]
+    return _Stretch(number, number + 1, values[candidates], values[last_moves[candidates]])
+
+
+def _stretches_in(node: pa.Table) -> list[_Stretch]:
+    rows = zip(*node.sort_by("first_chunk").select(_Stretch._fields).columns)
+    return [
+        _Stretch(first.as_py(), following.as_py(), candidates.values.to_numpy(), outcomes.values.to_numpy())
+        for first, following, candidates, outcomes in rows
+    ]
 
 
 def _incoming_anchors(series: ChunkedSeries, value: str, band: Band) -> dict[int, float]:
@@ -91,30 +130,36 @@ def _incoming_anchors(series: ChunkedSeries, value: str, band: Band) -> dict[int
         return {}
     (key,) = series.keys
 
-    def list_candidates(chunk: pa.Table) -> pa.Table:
-        places, outcomes = _first_move_candidates(chunk[value].to_numpy(), band)
-        listed = chunk.select([key, CHUNK, value]).take(places)
-        return listed.append_column("place", pa.array(places)).append_column("outcome", pa.array(outcomes))
-
-    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        anchors, decided, current_series = {}, set(), None
-        for batch in batches:
-            for chunk, listed in batch.to_pandas().groupby(CHUNK, sort=False):
-                name, outcomes = listed[key].iloc[0], listed["outcome"].to_numpy()
-                if not anchors or name != current_series:
-                    current_series, anchors[chunk + 1] = name, outcomes[0]
-                    decided.add(chunk)
-                elif chunk not in decided:
-                    moves = np.flatnonzero(band.is_left(listed[value].to_numpy(), anchors[chunk]))
-                    anchors[chunk + 1] = outcomes[moves[0]] if len(moves) else anchors[chunk]
-                    if len(moves):
-                        decided.add(chunk)
-        columns = [pa.array(list(anchors), pa.int64()), pa.array(list(anchors.values()), pa.float64())]
-        yield pa.RecordBatch.from_arrays(columns, ["chunk", "anchor"])
+    def summarise(chunk: pa.Table) -> pa.Table:
+        return _chunk_as_stretch(chunk[CHUNK][0].as_py(), chunk[value].to_numpy(), band).as_row(chunk[key])
 
     continuing = series.continuing()
-    schema = continuing.selectExpr(key, CHUNK, value, "0L AS place", "0D AS outcome").schema
-    candidates = series.map_chunks(list_candidates, schema, continuing)
-    in_order = candidates.repartition(key).sortWithinPartitions(key, CHUNK, "place")
-    # One row per chunk.
-    return dict(in_order.mapInArrow(follow, "chunk BIGINT, anchor DOUBLE").collect())
+    fields = "0L AS first_chunk", "0L AS next_chunk", "array(0D) AS candidates", "array(0D) AS outcomes"
+    schema = continuing.selectExpr(f"{key} AS series", *fields).schema.toNullable()
+    anchors = _hand_down(series.map_chunks(summarise, schema, continuing), band, FAN_IN, series.chunk_count)
+    return {chunk: anchor for (_, chunk), anchor in anchors.items()}
+
+
+def _hand_down(stretches: DataFrame, band: Band, node_chunks: int, chunks: int) -> dict[tuple[object, int], float]:
+    """The anchor after each stretch, by series and next chunk. A node of this level covers ``node_chunks``."""
+
+    def combine(node: pa.Table) -> pa.Table:
+        return reduce(lambda stretch, later: stretch.then(later, band), _stretches_in(node)).as_row(node["series"])
+
+    def follow(node: pa.Table) -> pa.Table:
+        own, ends = _stretches_in(node), []
+        # A series' first value is its anchor, and does not move from itself.
+        anchor = np.array([incoming.get((node["series"][0].as_py(), own[0].first_chunk), own[0].candidates[0])])
+        for stretch in own:
+            ends.append(anchor := stretch.anchors_after(anchor, band))
+        following = [stretch.next_chunk for stretch in own]
+        return pa.table({"series": node["series"], "next_chunk": following, "anchor": np.concatenate(ends)})
+
+    is_root = node_chunks >= chunks
+    stretches, incoming = stretches if is_root else materialize(stretches), {}
+    nodes = stretches.withColumn("node", F.expr(f"first_chunk div {node_chunks}")).groupBy("series", "node")
+    if not is_root:
+        incoming = _hand_down(nodes.applyInArrow(combine, stretches.schema), band, node_chunks * FAN_IN, chunks)
+    # At most one row per chunk.
+    ends = nodes.applyInArrow(follow, stretches.selectExpr("series", "next_chunk", "0D AS anchor").schema.toNullable())
+    return {(row["series"], row["next_chunk"]): row["anchor"] for row in ends.toArrow().to_pylist()}

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fxmill import workspace
+from fxmill.operators import anchors
 from fxmill.operators.anchors import Band, find_moves
 from fxmill.operators.asof import asof_join, asof_join_as_known
 from fxmill.operators.chunks import CHUNK, CHUNK_ROWS_SETTING, ChunkedSeries
@@ -110,7 +111,9 @@ class TestAcrossChunks:
             expected.append((key, place, value, 0.1 * value + 0.9 * expected[-1][-1] if place else value))
         assert_same_rows(with_exponential_average(rows, ["key"], ["place"], "value", 0.1, "average"), expected)
 
-    def test_moves(self, rows, series):
+    @pytest.mark.parametrize("fan_in", [3, anchors.FAN_IN])
+    def test_moves(self, rows, series, monkeypatch, fan_in):
+        monkeypatch.setattr(anchors, "FAN_IN", fan_in)
         expected, anchor = [], None
         for key, place, value, _ in each_row(series):
             if place and not anchor * 0.95 <= value <= anchor * 1.05:
