@@ -70,6 +70,25 @@ def changed_rows(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
     return changes.select(*STORED_COLUMNS, "fact_part", "old_bid", "action")
 
 
+def compared_rows(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The quotes that differ between two sets of stored rows, with ``old_bid`` and ``action`` as in ``changed_rows``.
+
+    A deleted quote shows the row that it last had.
+    """
+    old, new = (
+        rows.select(*FACT_KEY, F.struct(*FACT_COLUMNS, "frame_bids").alias(side))
+        for rows, side in ((before, "old"), (after, "new"))
+    )
+    action = (
+        F.when(F.isnull("new"), "delete")
+        .when(F.isnull("old"), "insert")
+        .when(F.col("new.frame_bids") != F.col("old.frame_bids"), "update")
+        .otherwise("reprice")
+    )
+    changed = old.join(new, list(FACT_KEY), "full").where("NOT old <=> new").withColumn("row", F.coalesce("new", "old"))
+    return changed.select("row.*", F.col("old.bid").alias("old_bid"), action.alias("action")).drop("frame_bids")
+
+
 def _measured(quotes: DataFrame, series: list[str]) -> DataFrame:
     """Frames are taken within each month, and for its first rows again among the rows at all months' ends."""
     in_month, across = (

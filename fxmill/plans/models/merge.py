@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import reduce
 from itertools import chain
 from posixpath import basename
 from typing import NamedTuple
@@ -13,7 +14,14 @@ from fxmill.functions.literals import text_sql
 from fxmill.functions.nulls import all_present
 from fxmill.functions.times import month_of
 from fxmill.operators.lookup import broadcast_if_small, join_counted
-from fxmill.plans.models.changes import CURRENCY_MONTH, STORED_COLUMNS, changed_rows, first_rows, months_around
+from fxmill.plans.models.changes import (
+    CURRENCY_MONTH,
+    STORED_COLUMNS,
+    changed_rows,
+    compared_rows,
+    first_rows,
+    months_around,
+)
 from fxmill.plans.models.fact import FACT_COLUMNS, FACT_KEY, METRIC_COLUMNS
 from fxmill.plans.models.partitions import (
     BUCKETS,
@@ -37,15 +45,15 @@ MODELS = ("staging", "fact")
 DEFAULT_CUTOFF = date(2024, 5, 1)
 # Every merge adds a part to the partitions that it touches. Once in this many, those with more are compacted.
 MAX_STAGING_PARTS = 100
+FACT_SCHEMA = (
+    "quote_id STRING, currency_code STRING, bid DOUBLE, prev_bid DOUBLE, bid_pct_change DOUBLE, "
+    "bid_ma7 DOUBLE, ask DOUBLE, high DOUBLE, low DOUBLE, quoted_at TIMESTAMP_NTZ"
+)
 
 _STAGING_SCHEMA = (
     "quote_id STRING, currency_code STRING, high DOUBLE, low DOUBLE, bid_change DOUBLE, source_pct_change DOUBLE, "
     "bid DOUBLE, ask DOUBLE, quoted_at TIMESTAMP_NTZ, inserted_at TIMESTAMP_NTZ, source_file STRING, source_pos BIGINT"
 )
-_FACT_SCHEMA = (
-    "quote_id STRING, currency_code STRING, bid DOUBLE, prev_bid DOUBLE, bid_pct_change DOUBLE, "
-    "bid_ma7 DOUBLE, ask DOUBLE, high DOUBLE, low DOUBLE, quoted_at TIMESTAMP_NTZ, frame_bids ARRAY<DOUBLE>"
-)
 # What is broadcast has at most a row per folder or partition. Spark prunes the folders by it.
 _CURRENT_STAGING = """SELECT /*+ BROADCAST(live) */ {columns}
 FROM (SELECT DISTINCT explode(staging_parts) AS part FROM {partitions} WHERE size(staging_parts) > 0) live
@@ -93,7 +101,7 @@ class StoredModels:
         view = f"{self.namespace}.partitions"
         self.partitions = PublishedTable(spark, f"{location}/partitions", PARTITIONS_SCHEMA, view)
         self._staging = Parts(spark, f"{location}/staging_parts", _STAGING_SCHEMA)
-        self._fact = Parts(spark, f"{location}/fact_parts", _FACT_SCHEMA)
+        self._fact = Parts(spark, f"{location}/fact_parts", f"{FACT_SCHEMA}, frame_bids ARRAY<DOUBLE>")
 
     def read(self, model: str = "fact") -> DataFrame:
         """A model by its name in the catalog, which is made if it is missing."""
@@ -178,15 +186,40 @@ class StoredModels:
             "fact": (fact, self._fact_rows(plan).join(fact, ["fact_part", "bucket"], "left_semi")),
         }
 
-    def unused_folders(self) -> list[str]:
-        """The parts that the models no longer show, for their owner to expire when no merge or old read is running."""
-        partitions = self.partitions.read()
+    def fact_at(self, version: int) -> DataFrame:
+        """The fact as readers saw it after that many merges, for as long as its folders are kept."""
+        return self._listed_fact(self._partitions_at(version)).select(*FACT_COLUMNS)
+
+    def fact_changes(self, old: int, new: int) -> DataFrame:
+        """The ``compared_rows`` of two versions of the fact. Only partitions that differ between them are read."""
+        before, after = self._partitions_at(old), self._partitions_at(new)
+        replaced, written = (
+            self._listed_fact(own.join(other, [*PARTITION, "fact_part"], "left_anti"))
+            for own, other in ((before, after), (after, before))
+        )
+        return compared_rows(replaced, written)
+
+    def unused_folders(self, keep_versions: int = 1) -> list[str]:
+        """The parts that none of the last ``keep_versions`` shows, for their owner to expire while no merge runs."""
+        if keep_versions < 1:
+            raise ValueError("At least the current version must be kept.")
+        versions = range(self.partitions.version() + 1)[-keep_versions:]
+        partitions = reduce(DataFrame.union, map(self.partitions.read, versions))
         staging, fact = partitions.select(F.explode("staging_parts")), partitions.select("fact_part")
         return self._staging.folders_besides(staging) + self._fact.folders_besides(fact)
 
     def _query(self, template: str, parts: Parts, columns: str) -> str:
         return template.format(columns=columns, partitions=self.partitions.name, parts=parts.relation())
 
+    def _partitions_at(self, version: int) -> DataFrame:
+        if not 0 <= version <= self.partitions.version():
+            raise ValueError(f"The models at {self._location} have no version {version}.")
+        return self.partitions.read(version)
+
+    def _listed_fact(self, partitions: DataFrame) -> DataFrame:
+        plan = _planned(partitions.where("quotes > 0"), reads_staging=False)
+        return self._fact_rows(plan).join(F.broadcast(plan.rows), ["fact_part", "bucket"], "left_semi")
+
     def _fact_rows(self, plan: _Plan) -> DataFrame:
         """The rows of a plan's parts. Only those are current whose ``fact_part`` their partition still names."""
         return self._fact.read(plan.fact_parts).withColumnRenamed("part", "fact_part")

@@ -26,9 +26,9 @@ PARTITIONS_SCHEMA = (
 )
 PART_ROWS_SETTING = "spark.fxmill.partRows"
 DEFAULT_PART_ROWS = 1_000_000
-
 # No quote is older than 1970, so this month is free for the rows that have no time.
-_UNDATED = date(1969, 12, 1)
+UNDATED = date(1969, 12, 1)
+
 _EMPTY = "empty"
 
 
@@ -37,7 +37,7 @@ def bucket_of_currency() -> Column:
 
 
 def with_partition(quotes: DataFrame) -> DataFrame:
-    month = F.coalesce(month_of("quoted_at"), F.expr(f"DATE '{_UNDATED}'"))
+    month = F.coalesce(month_of("quoted_at"), F.expr(f"DATE '{UNDATED}'"))
     return quotes.withColumns({"month": month, "bucket": bucket_of_currency()})
 
 

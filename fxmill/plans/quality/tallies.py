@@ -2,16 +2,19 @@
 
 import hashlib
 from collections.abc import Mapping, Sequence
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxmill.operators.rules import UNIQUE, Rule, merge_tallies, run_rules, tally_failures
-from fxmill.plans.models.merge import StoredModels
-from fxmill.plans.models.partitions import PARTITION
+from fxmill.plans.models.merge import DEFAULT_CUTOFF, StoredModels
+from fxmill.plans.models.partitions import PARTITION, UNDATED
 from fxmill.plans.quality.suite import FACT_RULES, STAGING_RULES
+from fxmill.sources.tables import read_table
 from fxmill.sources.versioned import VersionedTable
+from fxmill.workspace import discarding_intermediates, new_folder
 
 MODEL_RULES = {"staging": STAGING_RULES, "fact": FACT_RULES}
 
@@ -36,6 +39,31 @@ class TalliedTests:
 
     def report(self) -> DataFrame:
         """What ``run_rules`` reports for the whole models as they are now."""
+        self.update()
+        return run_rules({model: (self._of(model), rules) for model, rules in self._rules.items()}, merge_tallies)
+
+    def by_month(self) -> DataFrame:
+        """``model, column_name, rule, quote_month, failures`` for each month in which a rule fails.
+
+        Rows without a time have a null month. An unaccepted value counts once in every month that has it.
+        """
+        self.update()
+
+        def located(model: str, rules: Sequence[Rule]) -> DataFrame:
+            months = self._of(model).groupBy("model", "rule_number", "month")
+            failures = F.expr("sum(if(value IS NULL, failures, 0)) + count(DISTINCT value) AS failures")
+            return months.agg(failures).select(
+                "model",
+                F.lit([rule.column for rule in rules])[F.col("rule_number")].alias("column_name"),
+                F.lit([rule.kind for rule in rules])[F.col("rule_number")].alias("rule"),
+                F.expr(f"nullif(month, DATE '{UNDATED}') AS quote_month"),
+                "failures",
+            )
+
+        return reduce(DataFrame.unionByName, [located(model, rules) for model, rules in self._rules.items()])
+
+    def update(self) -> None:
+        """Count again in the partitions that have changed since the last count."""
         digest, _, tested = self._tallies.last_label().partition("-")
         tested, version = int(tested) if digest == self._digest else 0, self._models.partitions.version()
         if tested != version:
@@ -43,7 +71,6 @@ class TalliedTests:
             tallies = [self._recounted(model, *changed[model], keeps_others=tested > 0) for model in self._rules]
             draft = self._tallies.draft(reduce(DataFrame.unionByName, tallies).hint("rebalance"))
             self._tallies.publish(draft, f"{self._digest}-{version}")
-        return run_rules({model: (self._of(model), rules) for model, rules in self._rules.items()}, merge_tallies)
 
     def _recounted(self, model: str, partitions: DataFrame, rows: DataFrame, keeps_others: bool) -> DataFrame:
         fresh = tally_failures(rows, self._rules[model], PARTITION).withColumn("model", F.lit(model))
@@ -51,3 +78,25 @@ class TalliedTests:
 
     def _of(self, model: str) -> DataFrame:
         return self._tallies.read().where(F.col("model") == model)
+
+
+def locate_test_failures(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: date = DEFAULT_CUTOFF,
+    namespace: str | None = None,
+) -> DataFrame:
+    """Show in which quote months the data tests of the stored models fail, and so where a repair must start.
+
+    The loads before ``cutoff`` are merged and tested first. Of the later ones, only what they change is tested.
+    """
+    output_dir = output_dir or new_folder(spark, "tested-models")
+    models = StoredModels(spark, output_dir, namespace)
+    tests = TalliedTests(spark, f"{output_dir}/test_tallies", models)
+    raw, is_old = read_table(spark, data_dir, "raw_quotes"), F.expr(f"inserted_at < TIMESTAMP_NTZ '{cutoff}'")
+    for label, loads in ((f"before {cutoff}", raw.where(is_old)), (f"from {cutoff}", raw.where(~is_old))):
+        with discarding_intermediates():
+            models.merge(loads, label)
+            tests.update()
+    return tests.by_month()
