@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one on a folder of tables, do the daily run, or repair its warehouse."""
+"""The command line: list the jobs, run one on a folder of tables, do the daily run, or look after its warehouse."""
 
 import argparse
 import importlib
@@ -16,7 +16,9 @@ from fxmill.functions.pairs import MAJOR_PAIRS
 from fxmill.plans.ingest.daily import DailyRun, RunResult
 from fxmill.plans.ingest.fetch import DEFAULT_LOOKBACK, request_run
 from fxmill.plans.ingest.responses import require_run_passed
+from fxmill.plans.models.change_feed import ChangeFeed
 from fxmill.plans.models.merge import StoredModels
+from fxmill.plans.quality.tallies import TalliedTests
 from fxmill.session import start_session
 from fxmill.sources.service import http_service
 from fxmill.sources.tables import read_table
@@ -84,8 +86,23 @@ def _withdraw(options: argparse.Namespace) -> int:
     return _verdict(job, job.withdraw(loads))
 
 
+def _changes(options: argparse.Namespace) -> int:
+    spark = start_session(options.cores)
+    models = StoredModels(spark, options.output, options.namespace)
+    feed = ChangeFeed(spark, f"{options.output}/fact_changes", models).catch_up()
+    feed.where(feed["version"] == models.partitions.version()).groupBy("version", "action").count().show()
+    return 0
+
+
+def _failures(options: argparse.Namespace) -> int:
+    spark = start_session(options.cores)
+    months = TalliedTests(spark, f"{options.output}/test_tallies", StoredModels(spark, options.output)).by_month()
+    months.orderBy(months.columns).show(months.count(), truncate=False)
+    return 0
+
+
 def _unused(options: argparse.Namespace) -> int:
-    for folder in StoredModels(start_session(options.cores), options.output).unused_folders():
+    for folder in StoredModels(start_session(options.cores), options.output).unused_folders(options.keep):
         print(folder)
     return 0
 
@@ -122,11 +139,18 @@ def _parser() -> argparse.ArgumentParser:
     withdraw.add_argument("--load", required=True, action="append", nargs=2, metavar=("INSERTED_AT", "SOURCE_FILE"))
     withdraw.add_argument("--reason", help="what the quarantine says about these loads")
 
+    changes = commands.add_parser("changes", help="bring the feed of the fact's changes up to date")
+    changes.set_defaults(command=_changes)
+    failures = commands.add_parser("failures", help="show in which months the data tests fail")
+    failures.set_defaults(command=_failures)
+
     unused = commands.add_parser("unused", help="list the folders that the stored models no longer show")
     unused.set_defaults(command=_unused)
+    unused.add_argument("--keep", type=int, default=1, help="how many of the latest versions must stay readable")
     for command in (daily, withdraw):
         command.add_argument("--landing", required=True, help="the folder for the landed JSON files")
+    for command in (daily, withdraw, changes):
         command.add_argument("--namespace", help="the catalog namespace in which SQL readers find the tables")
-    for command in (daily, withdraw, unused):
+    for command in (daily, withdraw, changes, failures, unused):
         command.add_argument("--output", required=True, help="the folder of the raw table, the models and the reports")
     return parser

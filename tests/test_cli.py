@@ -56,10 +56,17 @@ def test_withdrawing_a_failing_load_lets_the_tests_pass_and_frees_its_folders(sp
     daily(tmp_path, "--data", write_tables(tmp_path, api_responses=[response]), "--namespace", "withdraw_test")
     load = spark.sql("SELECT string(inserted_at), source_file FROM withdraw_test.raw_quotes").first()
     output = "--output", str(tmp_path / "out")
+    capsys.readouterr()
+    assert cli.main(["failures", *output]) == 0
+    assert "|accepted_values|1970-01-01 |1 " in capsys.readouterr().out
     assert cli.main(["withdraw", "--load", *load, "--landing", "landing", "--namespace", "withdraw_test", *output]) == 0
     assert spark.table("withdraw_test.fact").isEmpty()
+    assert cli.main(["changes", "--namespace", "withdraw_test", *output]) == 0
+    changes = spark.table("withdraw_test.fact_changes").select("version", "action")
+    assert_same_rows(changes, [(1, "insert"), (2, "delete")])
 
     capsys.readouterr()
+    assert cli.main(["unused", "--keep", "2", *output]) == 0 and not capsys.readouterr().out
     assert cli.main(["unused", *output]) == 0
     assert sorted(capsys.readouterr().out.split()) == sorted(map(str, tmp_path.glob("out/*_parts/run=*/part=*")))
 
