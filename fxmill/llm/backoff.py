@@ -218,7 +218,8 @@ def _scores(blocks: DataFrame, model: NgramCounts, backoff: float, without_own:
         return pa.table(columns, names=["doc_id", "n_words", "log10_score", "matches"])
 
     found = reduce(DataFrame.unionByName, answers).drop("grams")
-    scored = blocks.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(add_up, _SCORES)
+    blocks, found = (rows.repartition(model.shards, "block").groupBy("block") for rows in (blocks, found))
+    scored = blocks.cogroup(found).applyInArrow(add_up, _SCORES)
     return scored.withColumn("perplexity", F.pow(10, -F.try_divide("log10_score", "n_words")))
 
 
