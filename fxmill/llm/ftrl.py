@@ -16,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxmill.llm import batches as B
@@ -115,6 +115,19 @@ def fit_ftrl(examples: DataFrame, settings: FtrlSettings = FtrlSettings()) -> Sp
     return SparseModel(features[used], weights[used] * values[used], float(weights[-1]))
 
 
+def write_model(spark: SparkSession, model: SparseModel, path: str) -> None:
+    """Store ``feature, weight`` in a new Parquet folder. The row without a feature holds the intercept."""
+    features, weights = pa.array([*model.features, None], pa.int64()), np.append(model.weights, model.intercept)
+    spark.createDataFrame(pa.table({"feature": features, "weight": weights})).coalesce(1).write.parquet(path)
+
+
+def read_model(spark: SparkSession, path: str) -> SparseModel:
+    """The model that ``write_model`` stored. Its size is bounded by the ``max_features`` it was fitted with."""
+    rows = spark.read.parquet(path).toArrow().sort_by("feature")
+    weights = rows["weight"].to_numpy()
+    return SparseModel(rows["feature"].drop_null().to_numpy(), weights[:-1], float(weights[-1]))
+
+
 def _learned_features(examples: DataFrame, prior: float, settings: FtrlSettings) -> tuple[np.ndarray, np.ndarray]:
     """The sorted features to learn and the value of each, if a share of ``prior`` has label 1."""
     counted = examples.select(F.explode("features").alias("feature"), "label").groupBy("feature")

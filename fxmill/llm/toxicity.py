@@ -86,10 +86,26 @@ def score_toxicity(docs: DataFrame, model: SparseModel, toxic_score: float = TOX
     return scored.withColumn("predicted", (F.col("score") >= toxic_score).cast("int"))
 
 
+def explain_toxicity(docs: DataFrame, model: SparseModel, limit: int = 5) -> DataFrame:
+    """Add ``evidence``: the up to ``limit`` phrases that raise the whole text's score most, strongest first.
+
+    Each has its ``phrase``, in which ``_`` is a skipped word, the number of the ``word`` at which it first begins,
+    from 0, and its ``weight`` in log-odds. Equal weights are ordered by hash. A null or empty text has no evidence,
+    repeated rows stay repeated, and no rows give no rows.
+    """
+
+    @F.arrow_udf("ARRAY<STRUCT<phrase: STRING, word: BIGINT, weight: DOUBLE>>")
+    def explain(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in B.small_arrays(batches):
+            yield _evidence(texts, model, limit)
+
+    return docs.withColumn("evidence", explain(whole_text()))
+
+
 def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Every occurrence of a feature in reading order, and its text. Words are lower-case letters and digits."""
     chunks = B.split_words(texts)
-    words = B.split_words(pc.replace_substring_regex(pc.utf8_lower(chunks.vocabulary), r"[^\pL\pM\pN]+", " "))
+    words = _plain_words(chunks.vocabulary)
     counts = words.lengths[chunks.codes]
     hashes = B.hash_strings(words.vocabulary)[words.codes][B.ranges(B.offsets_of(words.lengths)[chunks.codes], counts)]
     lengths = B.sums_of(counts, chunks.lengths)
@@ -100,5 +116,36 @@ def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         for back in pattern:
             feature = B.scramble(feature + np.roll(hashes, back))
         features[:, number] = feature
-    fits = B.places_of(lengths)[:, None] >= [pattern[-1] for pattern in PATTERNS]
+    fits = _fitting_patterns(lengths)
     return features[fits].view(np.int64), B.owners_of(B.sums_of(fits.sum(axis=1), lengths))
+
+
+def _plain_words(texts: pa.Array) -> B.Words:
+    return B.split_words(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN]+", " "))
+
+
+def _fitting_patterns(lengths: np.ndarray) -> np.ndarray:
+    """For each word of texts with these lengths, which patterns can end at it."""
+    return B.places_of(lengths)[:, None] >= [pattern[-1] for pattern in PATTERNS]
+
+
+def _evidence(texts: pa.Array, model: SparseModel, limit: int) -> pa.Array:
+    """A hash cannot be read back, so a feature is spelled from the place where it occurs."""
+    features, owners = hashed_features(texts)
+    weights = B.look_up(model.features, model.weights, features)
+    found = np.flatnonzero(weights > 0)
+    found = found[np.lexsort((features[found], -weights[found], owners[found]))]
+    found = found[B.run_starts(owners[found], features[found])]
+    counts = np.bincount(owners[found], minlength=len(texts))
+    found = found[B.places_of(counts) < limit]
+
+    words = _plain_words(texts)
+    ends, numbers = (axis[found] for axis in np.nonzero(_fitting_patterns(words.lengths)))
+    starts = B.places_of(words.lengths)[ends] - np.array([pattern[-1] for pattern in PATTERNS])[numbers]
+
+    def spelled(end: int, number: int) -> str:
+        span = words.vocabulary.take(words.codes[end - PATTERNS[number][-1] : end + 1]).to_pylist()
+        return " ".join(word if len(span) - at in PATTERNS[number] else "_" for at, word in enumerate(span, 1))
+
+    columns = [pa.array(map(spelled, ends, numbers), pa.string()), starts, weights[found]]
+    return B.list_array(pa.StructArray.from_arrays(columns, ["phrase", "word", "weight"]), np.minimum(counts, limit))

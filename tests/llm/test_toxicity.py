@@ -8,8 +8,15 @@ import pyarrow as pa
 import pytest
 
 from fxmill.llm import ftrl
-from fxmill.llm.ftrl import FtrlSettings, FtrlState
-from fxmill.llm.toxicity import PATTERNS, classify_toxicity, fit_toxicity, hashed_features, score_toxicity
+from fxmill.llm.ftrl import FtrlSettings, FtrlState, SparseModel, read_model, write_model
+from fxmill.llm.toxicity import (
+    PATTERNS,
+    classify_toxicity,
+    explain_toxicity,
+    fit_toxicity,
+    hashed_features,
+    score_toxicity,
+)
 from tests.llm.corpus import documents, odd_rows, prose, query, with_clashes
 
 
@@ -108,3 +115,26 @@ def test_no_labels_give_even_scores_and_no_rows_give_none(spark):
     model = fit_toxicity(documents(spark, []), labels_of(spark, []), settings=FtrlSettings(passes=1))
     assert {row.score for row in score_toxicity(documents(spark, odd_rows()[:5]), model).collect()} == {0.5}
     assert score_toxicity(documents(spark, []), model).isEmpty()
+
+
+def test_evidence_spells_the_heaviest_features_at_their_first_places(spark):
+    # Made-up insults. A text's last feature is its last word's widest pattern.
+    weights = {"grob": 3.0, "you x dolt": 2.0, "utter grob": 1.0, "kind": -4.0}
+    weights = sorted((hashed_features(pa.array([text]))[0][-1], weight) for text, weight in weights.items())
+    model = SparseModel(*map(np.array, zip(*weights)), intercept=-1.0)
+    rows = [(1, "Kind? YOU big dolt, utter grob, grob!"), (2, odd_rows()[-1][1] + " utter grob"), (3, "kind")]
+    explained = explain_toxicity(with_clashes(documents(spark, rows + odd_rows())), model, limit=2)
+    found = explained.select("doc_id", "evidence").collect()
+    assert len(found) == len(rows + odd_rows())
+    assert {doc_id: list(map(tuple, evidence)) for doc_id, evidence in found if evidence != []} == {
+        1: [("grob", 5, 3.0), ("you _ dolt", 1, 2.0)],
+        2: [("grob", 60_001, 3.0), ("utter grob", 60_000, 1.0)],
+    }
+
+
+@pytest.mark.parametrize("features", [[], [-(2**63), 0, 2**63 - 1]])
+def test_a_stored_model_reads_back_exactly(spark, tmp_path, features):
+    model = SparseModel(np.array(features, np.int64), np.arange(len(features)) / 3 - 0.1, -2.5)
+    write_model(spark, model, str(tmp_path / "model"))
+    restored = read_model(spark, str(tmp_path / "model"))
+    assert all(map(np.array_equal, restored, model)) and restored.features.dtype == np.int64
