@@ -73,6 +73,21 @@ def parse_groups(groups: Column | str) -> Column:
     return F.transform(F.array_remove(F.split(groups, ";"), ""), sides)
 
 
+def carry_values(groups: Column | str, values: Column | str, to_b: bool = True) -> Column:
+    """Turn an array with a number per A token, such as its log-probability, into one per B token; or the reverse.
+
+    A group's sum is shared equally among its tokens on the other side, so every stretch of text that both
+    tokenizers can express keeps its total. A null number counts as 0, and a text without tokens takes an empty
+    array. The result is null if ``values`` is null or has not one number for each token.
+    """
+
+    @F.arrow_udf("ARRAY<DOUBLE>")
+    def carry(listed: pa.Array, numbers: pa.Array) -> pa.Array:
+        return _carried(listed, numbers, to_b)
+
+    return carry(groups, values)
+
+
 @stores_result
 def count_links(aligned: DataFrame, pair: TokenizerPair) -> DataFrame:
     """``a_id, b_id, count, is_twin, is_best`` for the linked ids in stored rows of ``align_tokens``.
@@ -159,6 +174,18 @@ def _assemble(words: B.Words, aligned: pa.Table, twins: np.ndarray) -> pa.Struct
     return pa.StructArray.from_arrays([n_a, n_b, n_groups, n_links, groups, *lists], list(_ALIGNMENT))
 
 
+def _carried(groups: pa.Array, values: pa.Array, to_b: bool) -> pa.Array:
+    groups = pc.split_pattern(pc.if_else(pc.equal(groups, ""), None, groups), ";")
+    counts = pc.list_value_length(groups).fill_null(0).to_numpy()
+    sizes = pc.count_substring(pc.split_pattern(groups.flatten(), "|").flatten(), ",").to_numpy() + 1
+    given, wanted = (sizes[::2], sizes[1::2]) if to_b else (sizes[1::2], sizes[::2])
+    fits = B.sums_of(given, counts) == pc.list_value_length(values).fill_null(-1).to_numpy()
+    kept = fits[B.owners_of(counts)]
+    sums = np.bincount(B.owners_of(given[kept]), values.filter(fits).flatten().fill_null(0).to_numpy())
+    shares = B.list_array(np.repeat(sums / wanted[kept], wanted[kept]), B.sums_of(wanted, counts) * fits)
+    return shares.take(pa.array(np.arange(len(fits)), mask=~fits))
+
+
 def _support_of(counts: pa.Table) -> np.ndarray:
     return np.column_stack([counts["is_best"].to_numpy(), counts["count"].to_numpy()])
 

@@ -17,6 +17,7 @@ from fxmill.llm.token_alignment import (
     _assemble,
     align_documents,
     align_tokens,
+    carry_values,
     count_links,
     parse_groups,
     with_link_support,
@@ -128,3 +129,19 @@ def test_a_corpus_without_tokens_has_no_links(spark, rows):
 def test_a_tokenizer_that_normalises_is_refused():
     with pytest.raises(ValueError, match="byte-level"):
         read_tokenizer_pair(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def test_values_are_shared_out_within_each_group_in_both_directions(spark):
+    draw, rows, expected = random.Random(8), [], []
+    for number, (_, text) in enumerate(odd_rows()):
+        groups = whole_text_alignment(text)[0]
+        values = [[[float(draw.randrange(-9, 0)) for _ in ids] for ids in group] for group in groups]
+        a_values, b_values = ([value for group in values for value in group[side]] for side in (0, 1))
+        to_b, to_a = [sum(a) / len(b) for a, b in values for _ in b], [sum(b) / len(a) for a, b in values for _ in a]
+        rows.append((number, listed(groups), a_values, b_values))
+        expected.append((number, to_b, to_a))
+    rows += [(100, "1,2|3", [1.0], None), (101, "1,2|3", [None, 4.0], [3.0]), (102, None, [], [1.0])]
+    expected += [(100, None, None), (101, [4.0], [1.5, 1.5]), (102, [], None)]
+    aligned = spark.createDataFrame(rows[::-1], "number INT, groups STRING, a ARRAY<DOUBLE>, b ARRAY<DOUBLE>")
+    carried = aligned.select("number", carry_values("groups", "a"), carry_values("groups", "b", to_b=False))
+    assert sorted(map(tuple, carried.collect())) == expected
