@@ -9,13 +9,14 @@ import time
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from fxmill import plans, streaming
 from fxmill.functions.pairs import MAJOR_PAIRS
 from fxmill.plans.ingest.daily import DailyRun, RunResult
 from fxmill.plans.ingest.fetch import DEFAULT_LOOKBACK, request_run
 from fxmill.plans.ingest.responses import require_run_passed
+from fxmill.plans.ingest.rollback import withdrawal_impact
 from fxmill.plans.models.change_feed import ChangeFeed
 from fxmill.plans.models.merge import StoredModels
 from fxmill.plans.quality.tallies import TalliedTests
@@ -65,9 +66,7 @@ def _run(options: argparse.Namespace) -> int:
 
 def _daily(options: argparse.Namespace) -> int:
     spark = start_session(options.cores)
-    job = DailyRun(
-        spark, options.landing, options.output, namespace=options.namespace, retry_delay_seconds=options.retry_delay
-    )
+    job = _job(spark, options)
     if options.data:
         responses = read_table(spark, options.data, "api_responses")
     else:
@@ -80,10 +79,29 @@ def _daily(options: argparse.Namespace) -> int:
 
 def _withdraw(options: argparse.Namespace) -> int:
     spark = start_session(options.cores)
-    job = DailyRun(spark, options.landing, options.output, namespace=options.namespace)
-    rows = [(datetime.fromisoformat(moment), file, options.reason) for moment, file in options.load]
-    loads = spark.createDataFrame(rows, "inserted_at TIMESTAMP_NTZ, source_file STRING, reason STRING")
-    return _verdict(job, job.withdraw(loads))
+    job = _job(spark, options)
+    return _verdict(job, job.withdraw(_named_loads(spark, options)))
+
+
+def _reinstate(options: argparse.Namespace) -> int:
+    spark = start_session(options.cores)
+    job = _job(spark, options)
+    return _verdict(job, job.reinstate(_named_loads(spark, options)))
+
+
+def _release(options: argparse.Namespace) -> int:
+    job = _job(start_session(options.cores), options)
+    return _verdict(job, job.release())
+
+
+def _impact(options: argparse.Namespace) -> int:
+    spark = start_session(options.cores)
+    models = StoredModels(spark, options.output, options.namespace)
+    models.show()
+    impact = withdrawal_impact(spark.sql(models.staging_query("stored.*")))
+    impact = impact.join(_named_loads(spark, options), ["inserted_at", "source_file"], "left_semi")
+    impact.show(len(options.load), truncate=False)
+    return 0
 
 
 def _changes(options: argparse.Namespace) -> int:
@@ -107,14 +125,31 @@ def _unused(options: argparse.Namespace) -> int:
     return 0
 
 
+def _job(spark: SparkSession, options: argparse.Namespace) -> DailyRun:
+    return DailyRun(
+        spark,
+        options.landing,
+        options.output,
+        namespace=options.namespace,
+        guarded=options.guard,
+        retry_delay_seconds=options.retry_delay,
+    )
+
+
+def _named_loads(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    rows = [(datetime.fromisoformat(moment), file, options.reason) for moment, file in options.load]
+    return spark.createDataFrame(rows, "inserted_at TIMESTAMP_NTZ, source_file STRING, reason STRING")
+
+
 def _verdict(job: DailyRun, result: RunResult) -> int:
-    job.test_report.read().show(truncate=False)
+    (job.audit if result.held else job.test_report).read().show(truncate=False)
     return 0 if result.passed else 1
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fxmill", description=__doc__)
     parser.add_argument("--cores", type=int, help="run locally on this many cores; omit under spark-submit")
+    parser.set_defaults(guard=False, retry_delay=0, reason=None)
     commands = parser.add_subparsers(required=True)
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
 
@@ -136,8 +171,13 @@ def _parser() -> argparse.ArgumentParser:
 
     withdraw = commands.add_parser("withdraw", help="quarantine loads, repair the models and test them")
     withdraw.set_defaults(command=_withdraw)
-    withdraw.add_argument("--load", required=True, action="append", nargs=2, metavar=("INSERTED_AT", "SOURCE_FILE"))
     withdraw.add_argument("--reason", help="what the quarantine says about these loads")
+    reinstate = commands.add_parser("reinstate", help="bring withdrawn loads back into the models and test them")
+    reinstate.set_defaults(command=_reinstate)
+    release = commands.add_parser("release", help="publish the loads that a guarded run held back")
+    release.set_defaults(command=_release)
+    impact = commands.add_parser("impact", help="show what withdrawing each of some loads would do to the fact")
+    impact.set_defaults(command=_impact)
 
     changes = commands.add_parser("changes", help="bring the feed of the fact's changes up to date")
     changes.set_defaults(command=_changes)
@@ -147,10 +187,14 @@ def _parser() -> argparse.ArgumentParser:
     unused = commands.add_parser("unused", help="list the folders that the stored models no longer show")
     unused.set_defaults(command=_unused)
     unused.add_argument("--keep", type=int, default=1, help="how many of the latest versions must stay readable")
-    for command in (daily, withdraw):
+    for command in (withdraw, reinstate, impact):
+        command.add_argument("--load", required=True, action="append", nargs=2, metavar=("INSERTED_AT", "SOURCE_FILE"))
+    for command in (daily, withdraw, reinstate):
+        command.add_argument("--guard", action="store_true", help="publish nothing that adds failures to the fact")
+    for command in (daily, withdraw, reinstate, release):
         command.add_argument("--landing", required=True, help="the folder for the landed JSON files")
-    for command in (daily, withdraw, changes):
+    for command in (daily, withdraw, reinstate, release, impact, changes):
         command.add_argument("--namespace", help="the catalog namespace in which SQL readers find the tables")
-    for command in (daily, withdraw, changes, failures, unused):
+    for command in (daily, withdraw, reinstate, release, impact, changes, failures, unused):
         command.add_argument("--output", required=True, help="the folder of the raw table, the models and the reports")
     return parser

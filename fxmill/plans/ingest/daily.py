@@ -30,7 +30,10 @@ _logger = logging.getLogger(__name__)
 
 
 class RunResult(NamedTuple):
+    """Of a run that was ``held`` back, only the tests count to which it would have added failures."""
+
     failed_tests: int
+    held: bool = False
 
     @property
     def passed(self) -> bool:
@@ -44,6 +47,10 @@ class DailyRun:
     repeated without harm. A step that breaks is tried once more, after ``retry_delay_seconds``, and then ends the
     run. Failing data tests mark the run as failed but withdraw nothing. With ``deduplicate`` off, the fact keeps
     one row per raw row and is tested whole.
+
+    A ``guarded`` job tests each run before readers see it, and holds back one that would add failures to the fact.
+    The table ``audit`` says which. Its loads wait in the raw table, and later ones behind them, until the faulty
+    ones are withdrawn or all are released. What the raw table holds before the first run is published untested.
     """
 
     def __init__(
@@ -54,21 +61,27 @@ class DailyRun:
         *,
         namespace: str | None = None,
         deduplicate: bool = True,
+        guarded: bool = False,
         retry_delay_seconds: float = 0,
     ):
+        if guarded and not deduplicate:
+            raise ValueError("Only the deduplicated fact can be guarded; every redelivery fails the other's tests.")
         self._spark = spark
+        self._guarded = guarded
         self._landing_dir = require_folder(landing_dir)
         self._retry_delay_seconds = retry_delay_seconds
         self.warehouse = Warehouse(spark, namespace, output_dir, deduplicate)
         self.raw = self.warehouse.raw
         self.tests = TalliedTests(spark, f"{output_dir}/test_tallies", self.warehouse.models)
-        self.test_report, self.runs = (
+        self.test_report, self.audit, self.runs = (
             PublishedTable(spark, f"{output_dir}/{name}", name=self.warehouse.name_of(name))
-            for name in ("test_report", "runs")
+            for name in ("test_report", "audit", "runs")
         )
 
     def run(self, responses: DataFrame, *, are_passing: bool = False) -> RunResult:
         """Run on a log of responses; ``are_passing`` says that failed attempts are already left out of it."""
+        if self._guarded and not self.warehouse.stores_models():
+            self._step("transform", self.warehouse.store_models)
         self._step("extract", lambda: (land_passing if are_passing else land)(responses, self._landing_dir))
         self._step("load", lambda: load_folder(self._spark, self._landing_dir, self.raw))
         return self._transform_and_test()
@@ -81,8 +94,36 @@ class DailyRun:
         self._step("withdraw", lambda: self.raw.withdraw(loads, label))
         return self._transform_and_test()
 
-    def _transform_and_test(self) -> RunResult:
+    def reinstate(self, loads: DataFrame, label: str | None = None) -> RunResult:
+        """Undo the withdrawal of ``loads`` (see ``RawTable.reinstate``), merge them into the models, and test."""
+        self._step("reinstate", lambda: self.raw.reinstate(loads, label))
+        return self._transform_and_test()
+
+    def release(self) -> RunResult:
+        """Publish all loads that wait in the raw table, whatever failures they add, and test."""
         self._step("transform", self.warehouse.store_models)
+        return self._conclude()
+
+    def _transform_and_test(self) -> RunResult:
+        if not (self._guarded and self.warehouse.stores_models()):
+            return self.release()
+        if worsened_tests := self._step("audit", self._publish_unless_worse):
+            self._record("audit", "held")
+            _logger.warning("The run was held back for new failures in %d tests; see its audit.", worsened_tests)
+            return RunResult(worsened_tests, held=True)
+        return self._conclude()
+
+    def _publish_unless_worse(self) -> int:
+        """Returns the number of the fact's tests to which the waiting loads add failures."""
+        run, worsened_tests = self.warehouse.prepare(), 0
+        if run:
+            self.warehouse.models.create_namespace()
+            audit = self.audit.replace(self.tests.audit(run.merge))
+            worsened_tests = audit.where("model = 'fact' AND new_failures > 0").count()
+        self.warehouse.publish(None if worsened_tests else run)
+        return worsened_tests
+
+    def _conclude(self) -> RunResult:
         result = self._step("test", self._test)
         self._record("test", "passed" if result.passed else "failed")
         if not result.passed:

@@ -1,11 +1,13 @@
 """Withdrawing loads from a warehouse, so that its models look as if they had never come."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fxmill.functions.nulls import all_present
 from fxmill.plans.ingest.daily import job_on_history
 from fxmill.plans.ingest.load import reconcile
-from fxmill.plans.models.fact import FACT_KEY
+from fxmill.plans.models.fact import FACT_KEY, METRIC_COLUMNS, PRICES
+from fxmill.plans.models.staging import stage
 from fxmill.plans.models.warehouse import Warehouse
 from fxmill.sources.landing import original_name
 from fxmill.sources.published import PublishedTable
@@ -67,6 +69,47 @@ def mixed_loads(deliveries: DataFrame) -> DataFrame:
     return codes.where("codes > 1").select("inserted_at", "source_file", F.lit(_MIXED).alias("reason"))
 
 
+def withdrawal_impact(staged: DataFrame) -> DataFrame:
+    """What withdrawing each load by itself would do to the fact, from staging rows with their lineage.
+
+    Beside its ``row_count``, a load has ``current_quotes``, of which it is the latest delivery. Of those,
+    ``lost_quotes`` came in no other load, and ``repriced_quotes`` would fall back to other prices.
+    """
+    load = ["inserted_at", "source_file"]
+    prices = F.max(F.struct("source_pos", F.struct(*PRICES).alias("prices")))["prices"].alias("prices")
+    deliveries = materialize(staged.groupBy(*FACT_KEY, *load).agg(F.count("*").alias("row_count"), prices))
+    # Spark applies the limit of two before the shuffle, so a quote that is in every load crowds no task.
+    latest_first = Window.partitionBy(*FACT_KEY).orderBy(*map(F.desc, load))
+    ranked = deliveries.where(all_present(*FACT_KEY)).withColumn("place", F.row_number().over(latest_first))
+    current = ranked.where("place <= 2").withColumn("fallback", F.lead("prices").over(latest_first)).where("place = 1")
+    both = deliveries.select(*load, "row_count").unionByName(current.drop("row_count"), allowMissingColumns=True)
+    return both.groupBy(*load).agg(
+        F.sum("row_count").alias("row_count"),
+        F.count("prices").alias("current_quotes"),
+        (F.count("prices") - F.count("fallback")).alias("lost_quotes"),
+        F.count_if(F.col("fallback") != F.col("prices")).alias("repriced_quotes"),
+    )
+
+
+def preview_withdrawals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for every load how many quotes the fact would lose or reprice if that load were withdrawn."""
+    return withdrawal_impact(stage(read_table(spark, data_dir, "raw_quotes"), lineage=True))
+
+
+def reinstate_unrecorded_loads(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, namespace: str | None = None
+) -> DataFrame:
+    """Withdraw all broken loads, bring back those that the ledger merely failed to record, and show the fact."""
+    warehouse = Warehouse(spark, namespace, output_dir or new_folder(spark, "reinstated"))
+    with discarding_intermediates():
+        warehouse.raw.adopt(read_table(spark, data_dir, "raw_quotes"))
+        warehouse.raw.withdraw(broken_loads(read_table(spark, data_dir, "load_ledger"), warehouse.raw.rows()), "broken")
+        warehouse.store_models()
+        warehouse.raw.reinstate(warehouse.raw.quarantine().where("reason = 'unrecorded'"), "unrecorded")
+        warehouse.store_models()
+    return warehouse.model("fact").select(*METRIC_COLUMNS)
+
+
 def roll_back_broken_loads(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, namespace: str | None = None
 ) -> DataFrame:

@@ -173,10 +173,11 @@ class StoredModels:
         """SQL for any of the columns that staging stores, which include the load order."""
         return self._query(_CURRENT_STAGING, self._staging, ", ".join(columns))
 
-    def changed_between(self, old: int, new: int) -> Mapping[str, tuple[DataFrame, DataFrame]]:
+    def changed_between(self, old: int, new: int | PendingMerge) -> Mapping[str, tuple[DataFrame, DataFrame]]:
         """For each model, the partitions that differ between two versions of ``partitions``, and their new rows."""
         earlier = self.partitions.read(old).selectExpr(*PARTITION, "staging_parts AS staged", "fact_part AS measured")
-        compared = self.partitions.read(new).join(earlier, PARTITION, "full")
+        later = new.partitions.rows if isinstance(new, PendingMerge) else self.partitions.read(new)
+        compared = later.join(earlier, PARTITION, "full")
         in_staging, in_fact = F.expr("NOT staged <=> staging_parts"), F.expr("NOT measured <=> fact_part")
         marks = {"staging": in_staging, "fact": in_fact, "fact_part": F.when(in_fact, F.col("fact_part"))}
         plan = _planned(compared.where(in_staging | in_fact).withColumns(marks), MODELS, F.col("staging"))

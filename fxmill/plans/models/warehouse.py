@@ -134,7 +134,7 @@ class Warehouse:
     def prepare(self) -> PendingRun | None:
         """Write what the loads and withdrawals since the last run make of the models; None if there were none."""
         since, version = int(self.models.partitions.last_label() or 0), self.raw.version()
-        withdrawn = self.raw.quarantine(since) if self.raw.has_withdrawals(since) else None
+        withdrawn = self.raw.withdrawals(since) if self.raw.has_withdrawals(since) else None
         if self.stores_models() and withdrawn is None and not self.raw.partitions(since):
             return None
         added = self.raw.rows(since)

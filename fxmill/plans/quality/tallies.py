@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxmill.operators.rules import UNIQUE, Rule, merge_tallies, run_rules, tally_failures
-from fxmill.plans.models.merge import DEFAULT_CUTOFF, StoredModels
+from fxmill.plans.models.merge import DEFAULT_CUTOFF, PendingMerge, StoredModels
 from fxmill.plans.models.partitions import PARTITION, UNDATED
 from fxmill.plans.quality.suite import FACT_RULES, STAGING_RULES
 from fxmill.sources.tables import read_table
@@ -62,6 +62,29 @@ class TalliedTests:
 
         return reduce(DataFrame.unionByName, [located(model, rules) for model, rules in self._rules.items()])
 
+    def audit(self, pending: PendingMerge) -> DataFrame:
+        """Test a merge before readers see it, scanning only the partitions that it changes.
+
+        Every rule gets ``model, column_name, rule, published_failures, pending_failures, new_failures``. New are
+        the unaccepted values that the models do not hold yet, and whatever a month fails more often than before.
+        So old failures are not held against a merge, and mending one month does not excuse breaking another.
+        """
+        self.update()
+        changed = self._models.changed_between(self._models.partitions.version(), pending)
+
+        def compared(model: str, rules: Sequence[Rule]) -> DataFrame:
+            before, after = self._of(model), self._recounted(model, *changed[model], keeps_others=True)
+            return _compared_tallies(before, after, len(rules)).select(
+                F.lit(model).alias("model"),
+                F.lit([rule.column for rule in rules])[F.col("rule_number")].alias("column_name"),
+                F.lit([rule.kind for rule in rules])[F.col("rule_number")].alias("rule"),
+                "published_failures",
+                "pending_failures",
+                "new_failures",
+            )
+
+        return reduce(DataFrame.unionByName, [compared(model, rules) for model, rules in self._rules.items()])
+
     def update(self) -> None:
         """Count again in the partitions that have changed since the last count."""
         digest, _, tested = self._tallies.last_label().partition("-")
@@ -80,6 +103,37 @@ class TalliedTests:
         return self._tallies.read().where(F.col("model") == model)
 
 
+def _compared_tallies(before: DataFrame, after: DataFrame, rules: int) -> DataFrame:
+    place = "rule_number", "value", "if(value IS NULL, month, NULL) AS month"
+    sides = [
+        before.selectExpr(*place, "failures AS old", "0L AS new"),
+        after.selectExpr(*place, "0L", "failures"),
+        before.sparkSession.range(rules, numPartitions=1).selectExpr("int(id)", "NULL", "NULL", "0L", "0L"),
+    ]
+    counts = (F.expr(f"if(value IS NULL, sum({side}), least(sum({side}), 1)) AS {side}") for side in ("old", "new"))
+    places = reduce(DataFrame.union, sides).groupBy("rule_number", "value", "month").agg(*counts)
+    return places.groupBy("rule_number").agg(
+        F.sum("old").alias("published_failures"),
+        F.sum("new").alias("pending_failures"),
+        F.expr("sum(greatest(new - old, 0)) AS new_failures"),
+    )
+
+
+def audit_pending_loads(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: date = DEFAULT_CUTOFF,
+    namespace: str | None = None,
+) -> DataFrame:
+    """Publish the loads before ``cutoff``, and show which test failures the later ones would add if published."""
+    output_dir = output_dir or new_folder(spark, "audited-models")
+    models = StoredModels(spark, output_dir, namespace)
+    raw, is_old = read_table(spark, data_dir, "raw_quotes"), F.expr(f"inserted_at < TIMESTAMP_NTZ '{cutoff}'")
+    models.merge(raw.where(is_old), f"before {cutoff}")
+    return TalliedTests(spark, f"{output_dir}/test_tallies", models).audit(models.prepare(raw.where(~is_old)))
+
+
 def locate_test_failures(
     spark: SparkSession,
     data_dir: str,

@@ -36,7 +36,7 @@ _ENTRIES = (
     "is_repeat BOOLEAN, stored_in STRING"
 )
 _QUARANTINED = f"{SCHEMAS['raw_quotes']}, reason STRING"
-_LEDGER, _WITHDRAWN, _RESET = "ledger", "withdrawn", "(reset)"
+_LEDGER, _WITHDRAWN, _STILL_WITHDRAWN, _RESET = "ledger", "withdrawn", "still_withdrawn", "(reset)"
 _MICROSECOND = "INTERVAL '0.000001' SECOND"
 
 _SHOWN_VERSION = "fxmill.version"
@@ -89,11 +89,15 @@ class RawTable:
         return read_folders(self._spark, list(self.partitions(since).values()), _ROWS)
 
     def has_withdrawals(self, since: int = 0) -> bool:
-        return bool(self._quarantine_folders(since))
+        return bool(self._set_aside(_WITHDRAWN, since))
 
-    def quarantine(self, since: int = 0) -> DataFrame:
-        """The withdrawn rows, each with its ``reason``."""
-        return read_folders(self._spark, self._quarantine_folders(since), _QUARANTINED)
+    def withdrawals(self, since: int = 0) -> DataFrame:
+        """The rows that were withdrawn, even if they have been reinstated."""
+        return read_folders(self._spark, list(self._set_aside(_WITHDRAWN, since).values()), _QUARANTINED)
+
+    def quarantine(self) -> DataFrame:
+        """The rows that are withdrawn now, each with its ``reason``."""
+        return read_folders(self._spark, self._quarantine_folders(), _QUARANTINED)
 
     def entries(self) -> DataFrame:
         """One row per file that a load has looked at. ``row_count`` is null if it was malformed."""
@@ -216,6 +220,31 @@ class RawTable:
         entries.join(held, "load_key", "left_anti").drop("load_key").write.parquet(f"{folder}/{_LEDGER}")
         self._log.commit(folder, label, replaces=True)
 
+    @discarding_intermediates()
+    def reinstate(self, loads: DataFrame, label: str | None = None) -> None:
+        """Move the rows of ``loads`` (``inserted_at, source_file``) from the quarantine back to the table and ledger.
+
+        They keep their load time, so later deliveries still win. A load whose file has been loaded again in the
+        meantime stays where it is, and loads without rows in the quarantine are ignored.
+        """
+        if self.has(label):
+            return
+        folder = self._log.new_folder()
+        partition, entries = str(CommitLog.number_of(folder)), self._entries()
+        rows = read_folders(self._spark, self._quarantine_folders(), f"{_ROWS}, reason STRING").select("*", load_key())
+        wanted = rows.select("load_key", *FILE_KEY).distinct().join(loads.select(load_key()), "load_key", "left_semi")
+        wanted = wanted.join(self.ledger(), list(FILE_KEY), "left_anti")
+        wanted = wanted.join(entries.select(load_key()), "load_key", "left_anti").select("load_key").distinct()
+        wanted, count = materialize_measured(wanted.withColumn("stored_in", F.lit(partition)), F.count("*"))
+        if not count:
+            return
+        rows = rows.join(broadcast_if_small(wanted, count), "load_key", "left").drop("load_key")
+        self._write_partitions(folder, rows, [partition], aside=_STILL_WITHDRAWN, is_aside=F.isnull("stored_in"))
+        files = read_folders(self._spark, [f"{folder}/load={partition}"], _ENTRIES)
+        files = files.groupBy("file_id", *FILE_KEY, "inserted_at", "stored_in").agg(F.count("*").alias("row_count"))
+        entries.unionByName(files, allowMissingColumns=True).write.parquet(f"{folder}/{_LEDGER}")
+        self._log.commit(folder, label, replaces=True)
+
     def show_as(self, table: str) -> None:
         """Name the rows in the catalog, or bring that table up to date. It also takes rows inserted by SQL."""
         start, version, shown = self._start(), self.version(), self._shown_version(table)
@@ -257,9 +286,16 @@ class RawTable:
             if name.startswith("load=")
         }
 
-    def _quarantine_folders(self, since: int = 0) -> list[str]:
-        folders = (f"{commit.folder}/{_WITHDRAWN}" for commit in self._commits(since) if commit.replaces)
-        return [folder for folder in folders if Folder(self._spark, folder).exists()]
+    def _set_aside(self, name: str, since: int = 0) -> dict[int, str]:
+        """The subfolders with this name, by the number of the commit that wrote them."""
+        folders = {commit.number: f"{commit.folder}/{name}" for commit in self._commits(since) if commit.replaces}
+        return {number: folder for number, folder in folders.items() if Folder(self._spark, folder).exists()}
+
+    def _quarantine_folders(self) -> list[str]:
+        """What the last reinstatement left in the quarantine, and all that has been withdrawn since."""
+        since, left = max(self._set_aside(_STILL_WITHDRAWN).items(), default=(0, None))
+        later = list(self._set_aside(_WITHDRAWN, since).values())
+        return [left, *later] if left and Folder(self._spark, left).names() else later
 
     def _entries(self) -> DataFrame:
         return read_folders(self._spark, [f"{folder}/{_LEDGER}" for folder in self._log.current_folders()], _ENTRIES)
