@@ -20,7 +20,7 @@ def test_a_faulty_run_is_held_until_its_load_is_withdrawn_or_released(spark, tmp
     landing, output = str(tmp_path / "landing"), str(tmp_path / "out")
     job, reader = DailyRun(spark, landing, output, namespace="guard_test", guarded=True), spark.newSession()
     body = json.dumps([{"bid": 7, "timestamp": NEW_YEAR}])
-    answers = [(number, 1, 1, pair, datetime(2024, 6, 1), 200, body) for number, pair in enumerate(["USD-BRL", "X-BRL"])]
+    answers = [(at, 1, 1, pair, datetime(2024, 6, 1), 200, body) for at, pair in enumerate(["USD-BRL", "X-BRL"])]
 
     def shown() -> list[str]:
         return sorted(row.currency_code for row in reader.table("guard_test.fact").collect())
