@@ -1,4 +1,4 @@
-"""Walks through a network of conversions, one join per step.
+"""Walks through a network of conversions, step by step.
 
 A network is a frame of steps ``source, target, rate``: one unit of the source buys ``rate`` units of
 the target. ``group`` columns, such as a day, hold separate networks that are walked together.
@@ -7,6 +7,9 @@ the target. ``group`` columns, such as a day, hold separate networks that are wa
 from collections.abc import Sequence
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +18,7 @@ from fxmill.operators.latest import keep_first, keep_last
 from fxmill.operators.lookup import broadcast_if_small, join_counted, join_summary
 from fxmill.workspace import checkpoint, checkpoint_counted, checkpoint_measured
 
+MAX_STEPS_PER_TASK = 1_000_000
 _LEVELS_PER_UNION = 32
 # Gains in log terms below this are rounding noise.
 _MIN_GAIN = 1e-9
@@ -45,22 +49,97 @@ def routes_to(steps: DataFrame, root: str, group: Sequence[str] = ()) -> DataFra
     return reduce(DataFrame.unionByName, levels)
 
 
-def gaining_loops(steps: DataFrame, group: Sequence[str] = ()) -> DataFrame:
+def gaining_loops(
+    steps: DataFrame, group: Sequence[str] = (), max_steps_per_task: int = MAX_STEPS_PER_TASK
+) -> DataFrame:
     """``loop, factor``: simple cycles along which the rates multiply to more than 1.
 
     This is the Bellman-Ford method. Each node keeps the most gainful simple path that ends in it, and
     paths are extended until none improves. A step that would improve on a node of its own path closes a
     loop. There can be exponentially many gaining cycles, so not all are listed, but each of them holds
     a step that closes a listed loop. A ``loop`` starts at its first node by name.
+
+    A network that fits a task is walked there, so its steps are shuffled once however many passes it
+    takes. A larger one is walked by joins, with the same result. ``steps`` is read several times.
     """
-    node = [*group, "node"]
     moves = steps.selectExpr(*group, "source AS node", "target", "ln(rate) AS step_gain")
+    sizes = moves.groupBy(_network(group).alias("network")).count()
+    large = [row.network for row in sizes.where(F.col("count") > max_steps_per_task).collect()]
+    is_large = F.array_contains(int_array(large), _network(group)) if large else F.lit(False)
+    schema = moves.selectExpr(*group, "array(node, string(NULL)) AS loop", "step_gain AS gain").schema
+    loops = moves.where(~is_large).groupBy(*group).applyInArrow(lambda table: _loops_in_memory(table, group), schema)
+    if large:
+        loops = loops.unionByName(_loops_by_joins(moves.where(is_large), group))
+    gaining = loops.where(F.col("gain") > _MIN_GAIN).groupBy(*group, _from_least(F.col("loop")).alias("loop"))
+    return gaining.agg(F.exp(F.max("gain")).alias("factor"))
+
+
+def _loops_in_memory(moves: pa.Table, group: Sequence[str]) -> pa.Table:
+    # Nodes are numbered in name order, so that paths of numbers compare like paths of names.
+    names = pc.unique(pa.chunked_array(moves["node"].chunks + moves["target"].chunks)).sort()
+    source, target = (pc.index_in(moves[end], names).to_numpy() for end in ("node", "target"))
+    step_gain = moves["step_gain"].to_numpy()
+    paths, gains, last = _best_paths(len(names), source, target, step_gain)
+
+    start = _place_on_path(paths, source, target)
+    gain = gains[source, last[source]] + step_gain - gains[source, start]
+    closing = np.flatnonzero((start >= 0) & (gain > _MIN_GAIN))
+    source, start = source[closing], start[closing]
+    sizes = last[source] - start + 1
+    offsets = np.r_[0, np.cumsum(sizes)]
+    nodes = paths[np.repeat(source, sizes), np.arange(offsets[-1]) + np.repeat(start - offsets[:-1], sizes)]
+    loops = pa.ListArray.from_arrays(offsets.astype(np.int32), names.take(nodes))
+    return pa.table([*(moves[name].take(closing) for name in group), loops, gain[closing]], [*group, "loop", "gain"])
+
+
+def _best_paths(
+    nodes: int, source: np.ndarray, target: np.ndarray, step_gain: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each node's path as a row padded with -1, the gains up to each of its places, and its last place."""
+    every = np.arange(nodes, dtype=np.int32)
+    paths, gains, last = every[:, None].copy(), np.zeros((nodes, 1)), np.zeros(nodes, int)
+    is_new = np.ones(nodes, bool)
+    while is_new.any():
+        if last.max() + 1 == paths.shape[1]:
+            paths, gains = (np.pad(rows, ((0, 0), (0, 4)), constant_values=-1) for rows in (paths, gains))
+        held, offers = gains[every, last], np.flatnonzero(is_new[source])
+        offers = offers[held[source[offers]] + step_gain[offers] - _MIN_GAIN >= held[target[offers]]]
+        offers = offers[_place_on_path(paths, source[offers], target[offers]) < 0]
+        merit, best = held[source[offers]] + step_gain[offers] - _MIN_GAIN, held.copy()
+        np.maximum.at(best, target[offers], merit)
+        offers = offers[merit == best[target[offers]]]
+
+        # Of equal merits the greatest path wins, which may be the one that the node has.
+        tails, heads = source[offers], target[offers]
+        offered, tied = paths[tails], np.unique(heads[best[heads] == held[heads]])
+        offered[np.arange(len(offers)), last[tails] + 1] = heads
+        owners = np.r_[heads, tied]
+        order = np.lexsort([*np.r_[offered, paths[tied]].T[::-1], owners])
+        won = order[(np.diff(owners[order], append=nodes) > 0) & (order < len(offers))]
+
+        tails, heads = tails[won], heads[won]
+        paths[heads], gains[heads], last[heads] = offered[won], gains[tails], last[tails] + 1
+        gains[heads, last[heads]] = held[tails] + step_gain[offers[won]]
+        is_new = np.bincount(heads, minlength=nodes) > 0
+    return paths, gains, last
+
+
+def _place_on_path(paths: np.ndarray, source: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Where on the path of its source each step's target lies, or -1."""
+    places = np.full(len(source), -1)
+    for place, nodes in enumerate(paths.T):
+        places[nodes[source] == target] = place
+    return places
+
+
+def _loops_by_joins(moves: DataFrame, group: Sequence[str]) -> DataFrame:
+    node = [*group, "node"]
     starts = moves.select(node).distinct()
     paths, improved = checkpoint_counted(
         starts.selectExpr("*", "array(node) AS path", "array(0D) AS gains", "true AS is_new")
     )
     # A group in which no path improved is settled, and later passes leave it where it is.
-    network, settled = F.xxhash64(F.lit(0), *group), []
+    network, settled = _network(group), []
     while improved:
         extended = join_counted(moves, paths.where("is_new"), improved, node, spread_by="target")
         offers = extended.where("NOT array_contains(path, target)").selectExpr(
@@ -83,13 +162,15 @@ def gaining_loops(steps: DataFrame, group: Sequence[str] = ()) -> DataFrame:
 
     closing = join_summary(moves, reduce(DataFrame.unionByName, settled, paths), node, spread_by="target")
     closing = closing.withColumn("start", F.expr("int(array_position(path, target))"))
-    loops = closing.where("start > 0").selectExpr(
+    return closing.where("start > 0").selectExpr(
         *group,
         "slice(path, start, size(path)) AS loop",
         "element_at(gains, -1) + step_gain - element_at(gains, start) AS gain",
     )
-    gaining = loops.where(F.col("gain") > _MIN_GAIN).groupBy(*group, _from_least(F.col("loop")).alias("loop"))
-    return gaining.agg(F.exp(F.max("gain")).alias("factor"))
+
+
+def _network(group: Sequence[str]) -> Column:
+    return F.xxhash64(F.lit(0), *group)
 
 
 def _from_least(cycle: Column) -> Column:

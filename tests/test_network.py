@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from fxmill.operators import least_squares
+from fxmill.operators.routes import gaining_loops
 from fxmill.plans.network.currencies import (
     arbitrage,
     arbitrage_loops,
@@ -133,3 +134,26 @@ def test_values_that_have_not_converged_are_not_returned(spark, monkeypatch, max
     links = spark.createDataFrame(loop, "day INT, source STRING, target STRING, rate DOUBLE")
     with pytest.raises(Exception, match="did not converge"):
         least_squares.fit_values(links, "day", "BRL", max_links_per_task).collect()
+
+
+def test_the_jobs_that_find_a_loop_do_not_grow_with_its_length(spark):
+    ring = [f"C{number:02d}" for number in range(25)]
+    rows = [(*step, 1.01) for step in pairwise([*ring, ring[0]])]
+    steps = spark.createDataFrame(rows, "source STRING, target STRING, rate DOUBLE")
+    spark.sparkContext.setJobGroup("ring", "")
+    try:
+        assert_same_rows(gaining_loops(steps), [(ring, 1.01**25)])
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("ring")) < 10
+
+
+def test_networks_too_large_for_a_task_have_the_same_loops(spark):
+    random = Random(7)
+    links = {(day, *random.sample("ABCDEFÉ", 2)) for day in range(30) for _ in range(8 + day % 2 * 20)}
+    # Few different rates, so that many paths gain equally.
+    rows = [(*link, random.choice([0.25, 0.5, 1.0, 2.0])) for link in sorted(links)]
+    steps = spark.createDataFrame(rows, "day INT, source STRING, target STRING, rate DOUBLE")
+    in_tasks = gaining_loops(steps, ["day"]).collect()
+    assert len(in_tasks) > 30
+    assert sorted(gaining_loops(steps, ["day"], max_steps_per_task=7).collect()) == sorted(in_tasks)
