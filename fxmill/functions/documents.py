@@ -1,14 +1,16 @@
 """Whole JSON documents: response bodies and landed files.
 
-They are taken apart in Arrow batches by Python's JSON scanner. Spark's own parser turns a document into one value
-of at most 128 MiB and respells its numbers, whereas a load must keep every element of every file as it is.
+They are taken apart by Python's JSON scanner. Spark's own parser turns a document into one value of at most
+128 MiB and respells its numbers, whereas a load must keep every element of every file as it is.
+
+They reach Python as plain rows, a hundred at a time. An Arrow batch would be ten thousand documents, which a worker
+holds several times over while it takes them apart, and the scanner gains nothing from columns.
 """
 
 import json
 import re
 from collections.abc import Mapping
 
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,9 +34,9 @@ def file_elements(content: str) -> Column:
     A JSON null is a null. Bytes that are not UTF-8 read as U+FFFD.
     """
 
-    @F.arrow_udf("ARRAY<STRING>")
-    def split(files: pa.Array) -> pa.Array:
-        return pa.array([_element_texts(_decoded(file)) for file in files], pa.list_(pa.string()))
+    @F.udf("ARRAY<STRING>", useArrow=False)
+    def split(file: bytes | None) -> list[str | None] | None:
+        return _element_texts(_decoded(file))
 
     return split(F.col(content).cast("binary"))
 
@@ -42,15 +44,12 @@ def file_elements(content: str) -> Column:
 def array_length(content: str, objects_only: bool = False) -> Column:
     """The length of a JSON array; null for any other text, or with ``objects_only`` if it holds anything else."""
 
-    def length(text: str) -> int | None:
-        document = _parsed(text)
+    @F.udf("BIGINT", useArrow=False)
+    def measure(text: bytes | None) -> int | None:
+        document = _parsed(_decoded(text))
         is_array = isinstance(document, list) and (not objects_only or all(isinstance(item, dict) for item in document))
         return len(document) if is_array else None
 
-    @F.arrow_udf("BIGINT")
-    def measure(texts: pa.Array) -> pa.Array:
-        return pa.array([length(_decoded(text)) for text in texts], pa.int64())
-
     return measure(F.col(content).cast("binary"))
 
 
@@ -61,17 +60,14 @@ def with_defaults(content: str, defaults: Mapping[str, Column]) -> Column:
     """
     keys = list(defaults)
 
-    def filled(text: str, values: list[str]) -> bytes:
-        quotes = _parsed(text)
+    @F.udf("BINARY", useArrow=False)
+    def fill(text: bytes | None, values: list[str]) -> bytes:
+        quotes = _parsed(_decoded(text))
         for quote in quotes:
             quote.update({key: value for key, value in zip(keys, values) if _is_empty(quote.get(key))})
         # Half a surrogate pair cannot be UTF-8, and becomes the JSON escape that it came as.
         return _canonical(quotes).encode("utf-8", "backslashreplace")
 
-    @F.arrow_udf("BINARY")
-    def fill(texts: pa.Array, values: pa.Array) -> pa.Array:
-        return pa.array([filled(_decoded(text), own) for text, own in zip(texts, values.to_pylist())], pa.binary())
-
     return fill(F.col(content).cast("binary"), F.array(*defaults.values()))
 
 
@@ -88,8 +84,8 @@ def json_type(value: Column) -> Column:
     return F.coalesce(F.try_element_at(lookup, spark_type), F.lit("number"))
 
 
-def _decoded(content: pa.Scalar) -> str:
-    return str(content.as_buffer(), "utf-8", "replace") if content.is_valid else ""
+def _decoded(content: bytes | None) -> str:
+    return str(content or b"", "utf-8", "replace")
 
 
 def _decoder() -> json.JSONDecoder:

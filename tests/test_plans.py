@@ -4,6 +4,8 @@ import re
 
 import pytest
 
+from fxmill.functions.documents import array_length, file_elements
+from fxmill.plans.ingest.extract import fill_codes
 from fxmill.plans.ingest.load import reconcile_load_ledger
 from fxmill.plans.market.returns import top_daily_movers
 from fxmill.plans.market.trends import tick_series_metrics
@@ -90,3 +92,11 @@ def test_the_fact_view_computes_metrics_only_for_readers_who_ask(spark, tmp_path
     warehouse = Warehouse(spark, "plan_test", str(tmp_path))
     warehouse.set_up()
     assert "Exchange" not in operators(plan_of(warehouse.model("fact").select("quote_id", "bid")))
+
+
+def test_whole_documents_do_not_reach_python_in_large_batches(spark, plan_of):
+    responses = spark.createDataFrame([("USD-BRL", '[{"bid": 5.10}, {}]')], "pair STRING, body STRING")
+    read = responses.select(array_length("body"), file_elements("body"), fill_codes("body", "pair"))
+    assert "ArrowEvalPython" not in operators(plan_of(read))
+    filled = b'[{"bid":5.1,"code":"USD","codein":"BRL"},{"code":"USD","codein":"BRL"}]'
+    assert tuple(read.first()) == (2, ['{"bid": 5.10}', "{}"], filled)
