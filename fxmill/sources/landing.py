@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fxmill.functions.documents import content_hash
@@ -28,7 +28,7 @@ VERSION_ORDER = ("landed_at", "file_id")
 
 _UNFINISHED = r"^[.][0-9a-f]{32}[.]tmp\z"
 _JOURNAL = f"{SCHEMAS['landed_files']}, content_hash STRING"
-_BATCH_BYTES = 16 << 20
+_BATCH_BYTES = 1 << 20
 
 
 class Listing(NamedTuple):
@@ -84,18 +84,16 @@ def write_files(files: DataFrame, landing_dir: str) -> None:
     folder.create()
     uri = folder.uri
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write(rows: Iterator[Row]) -> None:
         store, root = open_store(uri)
-        for batch in batches:
-            for name, content in zip(batch["file_name"].to_pylist(), batch["file_bytes"]):
-                if "/" in name:
-                    raise ValueError(f"{name!r} is not the name of one file.")
-                with replacing_file(store, root, name) as stream:
-                    stream.write(content.as_buffer())
-            yield batch.select(["file_name"])
-
-    written = files.select("file_name", "file_bytes").mapInArrow(write, "file_name STRING")
-    written.write.format("noop").save(mode="append")
+        for name, content in rows:
+            if "/" in name:
+                raise ValueError(f"{name!r} is not the name of one file.")
+            with replacing_file(store, root, name) as stream:
+                stream.write(content)
+
+    # As rows, the files reach a worker a few at a time rather than in Arrow batches of thousands.
+    files.select("file_name", "file_bytes").foreachPartition(write)
 
 
 def list_landed(spark: SparkSession, landing_dir: str, except_ids: DataFrame | None = None) -> Listing:
