@@ -189,9 +189,9 @@ def serve_warehouse_daily(
 
 def newest_quotes(fact: DataFrame) -> DataFrame:
     """Each currency's number of quotes, and the time, bid and moving average of its newest."""
-    newest = F.max(F.struct("quoted_at", "bid", "bid_ma7")).alias("newest")
-    currencies = fact.groupBy("currency_code").agg(F.count("*").alias("quotes"), newest)
-    return currencies.select("currency_code", "quotes", "newest.*")
+    # A currency has one quote at a time. Unlike a struct, plain values are aggregated without sorting the fact.
+    newest = (F.max_by(name, "quoted_at").alias(name) for name in ("quoted_at", "bid", "bid_ma7"))
+    return fact.groupBy("currency_code").agg(F.count("*").alias("quotes"), *newest)
 
 
 def job_on_history(history: DataFrame, output_dir: str, namespace: str | None) -> DailyRun:

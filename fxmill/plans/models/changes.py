@@ -43,12 +43,14 @@ def months_around(stored: DataFrame, touched: DataFrame) -> DataFrame:
     return months.where("NOT is_context OR precedes").select(*CURRENCY_MONTH, "is_touched", "is_context")
 
 
-def changed_rows(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
+def changed_rows(stored: DataFrame, deliveries: DataFrame, only_latest: bool = False) -> DataFrame:
     """Compare the ``stored`` rows of ``months_around`` with what all ``deliveries`` of the touched months give.
 
     Both carry their month's marks and ``fact_part``. Each changed row comes with that, its ``old_bid`` and an
     ``action``: ``insert``, ``delete``, ``update`` if the bids in its frame differ, or ``reprice`` if only its other
     prices do. A redelivery at the same prices changes nothing.
+
+    With ``only_latest``, the deliveries are those from some load time on, and a quote without any keeps its prices.
     """
     prices, marks = F.struct(*PRICES), ("is_touched", "is_context", "fact_part")
     sides = stored.select(*FACT_KEY, *marks, F.struct(prices.alias("prices"), "frame_bids").alias("old")).unionByName(
@@ -56,7 +58,8 @@ def changed_rows(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
         allowMissingColumns=True,
     )
     quotes = sides.groupBy(*FACT_KEY).agg(*[F.max(name).alias(name) for name in (*marks, "old", "delivery")])
-    quotes = quotes.withColumn("new", F.expr("if(is_touched, delivery.prices, old.prices)"))
+    is_delivered = "delivery IS NOT NULL" if only_latest else "is_touched"
+    quotes = quotes.withColumn("new", F.expr(f"if({is_delivered}, delivery.prices, old.prices)"))
     action = (
         F.when(F.col("is_context"), None)
         .when(F.col("is_gone"), "delete")

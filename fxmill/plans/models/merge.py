@@ -123,7 +123,9 @@ class StoredModels:
         """Write what adding ``raw`` rows and taking out the whole loads in ``withdrawn`` rows makes of the models."""
         folder = self.partitions.begin()
         run, version, before = basename(folder)[:20], self.partitions.version(), self.partitions.read()
-        count, load_months = raw.agg(F.count("*"), F.size(F.collect_set(month_of("inserted_at")))).first()
+        earliest = F.min(F.struct("inserted_at"))["inserted_at"].cast("string")
+        months = F.size(F.collect_set(month_of("inserted_at")))
+        count, load_months, since = raw.agg(F.count("*"), months, earliest).first()
         partition_rows = count / max(load_months, 1) / BUCKETS
         staged = touched = self._staging.write(with_partition(stage(raw, lineage=True)), run, partition_rows)
         if withdrawn is not None:
@@ -135,7 +137,8 @@ class StoredModels:
             staged = staged.unionByName(compacted)
 
         if version:
-            changes, fact = self._merge_fact(before, staged, touched, run, partition_rows)
+            since = since if withdrawn is None else None
+            changes, fact = self._merge_fact(before, staged, touched, run, partition_rows, since)
         else:
             fact = self._fact.write(first_rows(staged), run, partition_rows)
             changes = _as_inserts(fact)
@@ -242,10 +245,19 @@ class StoredModels:
         return without_parts(partitions, crowded.staging_parts), compacted
 
     def _merge_fact(
-        self, partitions: DataFrame, staged: DataFrame, touched: DataFrame, run: str, partition_rows: float
+        self,
+        partitions: DataFrame,
+        staged: DataFrame,
+        touched: DataFrame,
+        run: str,
+        partition_rows: float,
+        since: str | None,
     ) -> tuple[DataFrame, DataFrame]:
         """Recompute the currency months of ``touched`` rows from their listed and newly ``staged`` deliveries.
 
+        A merge that only adds rows gives their earliest load time as ``since``. Deliveries from before then lose to
+        any new one, and the fact already holds the latest of them, so they are skipped.
+
         Returns the changes, and the rows of the partitions that were rewritten for them.
         """
         touched = touched.where(all_present(*FACT_KEY))
@@ -256,9 +268,11 @@ class StoredModels:
 
         months, stored = plan.rows.drop("bucket"), self._fact_rows(plan)
         deliveries = self._staging.read(plan.staging_parts).unionByName(staged)
+        if since:
+            deliveries = deliveries.where(f"inserted_at >= TIMESTAMP_NTZ '{since}'")
         deliveries = join_counted(deliveries, months.where("is_touched"), plan.size, CURRENCY_MONTH, "quoted_at")
         around = join_counted(stored, months, plan.size, [*CURRENCY_MONTH, "fact_part"], "quoted_at")
-        changes, count = materialize_measured(changed_rows(around, deliveries), F.count("*"))
+        changes, count = materialize_measured(changed_rows(around, deliveries, only_latest=bool(since)), F.count("*"))
         if not count:
             return changes, self._fact.read([])
 
