@@ -38,7 +38,7 @@ from fxmill.sources.filesystem import Folder
 from fxmill.sources.published import PublishedTable, identifier, path_digest, point_view
 from fxmill.sources.raw_table import load_key
 from fxmill.sources.tables import read_table
-from fxmill.sources.versioned import Draft
+from fxmill.sources.versioned import CommitLog, Draft, read_folders
 from fxmill.workspace import materialize, materialize_measured, new_folder
 
 MODELS = ("staging", "fact")
@@ -145,6 +145,25 @@ class StoredModels:
         draft = self.partitions.draft(partitions_after(before, staged, changes, fact), folder)
         return PendingMerge(draft, changes.drop("fact_part"))
 
+    def remember(self, pending: PendingMerge, label: str) -> None:
+        """Note that a merge is completely written, so that a restart can ``resume`` it."""
+        Folder(self._spark, f"{self._prepared(label)}/{basename(pending.partitions.folder)}").create()
+
+    def resume(self, label: str) -> PendingMerge | None:
+        """The merge remembered under ``label``, unless another took effect since or some of its folders are gone.
+
+        Its ``changes`` are worked out from the stored rows, as by ``fact_changes``.
+        """
+        version = self.partitions.version()
+        for name in Folder(self._spark, self._prepared(label)).names():
+            folder = f"{self._location}/partitions/data/{name}"
+            if CommitLog.number_of(folder) == version and Folder(self._spark, folder).exists():
+                after = read_folders(self._spark, [folder], PARTITIONS_SCHEMA)
+                staging, fact = after.select(F.explode("staging_parts")), after.select("fact_part")
+                if self._staging.holds(staging) and self._fact.holds(fact):
+                    return PendingMerge(Draft(folder, after), self._compared(self.partitions.read(version), after))
+        return None
+
     def commit(self, pending: PendingMerge, label: str | None = None) -> None:
         """Let a merge take effect. It fails if another has since it was begun."""
         self.create_namespace()
@@ -196,12 +215,7 @@ class StoredModels:
 
     def fact_changes(self, old: int, new: int) -> DataFrame:
         """The ``compared_rows`` of two versions of the fact. Only partitions that differ between them are read."""
-        before, after = self._partitions_at(old), self._partitions_at(new)
-        replaced, written = (
-            self._listed_fact(own.join(other, [*PARTITION, "fact_part"], "left_anti"))
-            for own, other in ((before, after), (after, before))
-        )
-        return compared_rows(replaced, written)
+        return self._compared(self._partitions_at(old), self._partitions_at(new))
 
     def unused_folders(self, keep_versions: int = 1) -> list[str]:
         """The parts that none of the last ``keep_versions`` shows, for their owner to expire while no merge runs."""
@@ -215,6 +229,16 @@ class StoredModels:
     def _query(self, template: str, parts: Parts, columns: str) -> str:
         return template.format(columns=columns, partitions=self.partitions.name, parts=parts.relation())
 
+    def _prepared(self, label: str) -> str:
+        return f"{self._location}/partitions/prepared/{label}"
+
+    def _compared(self, before: DataFrame, after: DataFrame) -> DataFrame:
+        replaced, written = (
+            self._listed_fact(own.join(other, [*PARTITION, "fact_part"], "left_anti"))
+            for own, other in ((before, after), (after, before))
+        )
+        return compared_rows(replaced, written)
+
     def _partitions_at(self, version: int) -> DataFrame:
         if not 0 <= version <= self.partitions.version():
             raise ValueError(f"The models at {self._location} have no version {version}.")

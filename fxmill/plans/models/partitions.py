@@ -69,6 +69,10 @@ class Parts:
         named = {_EMPTY, *(part for (part,) in parts.distinct().collect())}
         return [self._folder(part) for part in self._names() if part not in named]
 
+    def holds(self, parts: DataFrame) -> bool:
+        """Whether all parts that the only column of ``parts`` names still have their folders."""
+        return {part for (part,) in parts.dropna().distinct().collect()} <= set(self._names())
+
     def relation(self) -> str:
         """How SQL names all parts. It takes their columns from a file, so an empty one is written if there is none."""
         if not any(self._names()):

@@ -132,7 +132,10 @@ class Warehouse:
         self.set_up()
 
     def prepare(self) -> PendingRun | None:
-        """Write what the loads and withdrawals since the last run make of the models; None if there were none."""
+        """Write what the loads and withdrawals since the last run make of the models; None if there were none.
+
+        A run of loads that was written but never published is taken up as it is, if nothing has happened since.
+        """
         since, version = int(self.models.partitions.last_label() or 0), self.raw.version()
         withdrawn = self.raw.withdrawals(since) if self.raw.has_withdrawals(since) else None
         if self.stores_models() and withdrawn is None and not self.raw.partitions(since):
@@ -140,7 +143,11 @@ class Warehouse:
         added = self.raw.rows(since)
         if self.raw.version() != version:
             raise ConcurrentWriteError(f"Another job wrote to {self.raw.path} while its changes were listed.")
-        return PendingRun(self.models.prepare(added, withdrawn), version)
+        if withdrawn is not None:
+            return PendingRun(self.models.prepare(added, withdrawn), version)
+        if not (merge := self.models.resume(str(version))):
+            self.models.remember(merge := self.models.prepare(added), str(version))
+        return PendingRun(merge, version)
 
     def publish(self, run: PendingRun | None) -> None:
         """Let a prepared run take effect, and finish showing an earlier one that stopped."""

@@ -1,9 +1,13 @@
 """Work that a run of the warehouse must not repeat."""
 
+from pathlib import Path
+
 from fxmill.plans.models import merge
 from fxmill.plans.models.fact import deduplicated_fact
 from fxmill.plans.models.merge import StoredModels
 from fxmill.plans.models.staging import stage
+from fxmill.plans.models.warehouse import Warehouse
+from fxmill.sources.filesystem import Folder
 from tests.support import assert_same_rows, quotes
 
 
@@ -22,3 +26,29 @@ def test_a_merge_skips_the_deliveries_that_cannot_win(spark, tmp_path, monkeypat
     models.merge(late)
     assert compared == [4]
     assert_same_rows(models.read(), deduplicated_fact(stage(first.union(late), lineage=True)).collect())
+
+
+def test_a_restart_publishes_the_run_that_was_already_written(spark, tmp_path):
+    stopped = Warehouse(spark, None, str(tmp_path))
+    stopped.raw.adopt(quotes(spark, [0, 40]))
+    stopped.prepare()
+    written = set(Path(tmp_path).rglob("*.parquet"))
+
+    restarted = Warehouse(spark, None, str(tmp_path))
+    run = restarted.prepare()
+    assert_same_rows(run.merge.changes.select("bid", "action"), [(5, "insert"), (45, "insert")])
+    restarted.publish(run)
+    assert set(Path(tmp_path).rglob("*.parquet")) == written
+    assert_same_rows(restarted.model("fact").select("bid"), [(5,), (45,)])
+
+
+def test_a_written_run_is_not_taken_up_after_a_further_load_or_without_its_folders(spark, tmp_path):
+    warehouse = Warehouse(spark, None, str(tmp_path))
+    warehouse.raw.adopt(quotes(spark, [0]))
+    warehouse.prepare()
+    warehouse.raw.adopt(quotes(spark, [1], load_day=2), "second")
+    assert warehouse.prepare().merge.changes.count() == 2
+    for folder in warehouse.models.unused_folders():
+        Folder(spark, folder).remove()
+    warehouse.store_models()
+    assert_same_rows(warehouse.model("fact").select("bid"), [(5,), (6,)])
