@@ -25,6 +25,8 @@ CELL_ROWS = 2000
 MIN_RECALL = 0.95
 _TRAINING_ROWS_PER_CELL = 100
 _CALIBRATION_QUERIES = 500
+# A task holds this many products at a time, 4 MB, however large its blocks are.
+_PRODUCTS_AT_ONCE = 1 << 19
 
 _logger = logging.getLogger(__name__)
 
@@ -98,14 +100,19 @@ def _tiled(side: _Placed, block: str, other_side: _Placed, other_block: str, cel
     return rows.groupBy("cell", "query_block", "member_block")
 
 
-def _similarities(queries: pa.Table, members: pa.RecordBatch | pa.Table) -> np.ndarray:
-    """All dot products, with minus infinity between a vector and itself."""
-    products = as_matrix(queries) @ as_matrix(members).T
+def _similarities(queries: pa.Table, members: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+    """All dot products in stripes, each with its first query, and minus infinity between a vector and itself."""
+    if not len(members):
+        return
+    held, step = as_matrix(members).T, max(1, _PRODUCTS_AT_ONCE // len(members))
     place_of = {name: place for place, name in enumerate(members["name"].to_pylist())}
-    for row, name in enumerate(queries["name"].to_pylist()):
-        if name in place_of:
-            products[row, place_of[name]] = -np.inf
-    return products
+    for first in range(0, len(queries), step):
+        stripe = queries.slice(first, step)
+        products = as_matrix(stripe) @ held
+        for row, name in enumerate(stripe["name"].to_pylist()):
+            if name in place_of:
+                products[row, place_of[name]] = -np.inf
+        yield first, products
 
 
 def _top(products: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -118,9 +125,12 @@ def _top(products: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _best_in_tile(queries: pa.Table, members: pa.Table, count: int) -> pa.Table:
-    products = _similarities(queries, members) if len(queries) and len(members) else np.zeros((0, 1))
-    rows, columns = _top(products, count)
-    best = [queries["name"].take(rows), members["name"].take(columns), products[rows, columns]]
+    found = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))]
+    for first, products in _similarities(queries, members):
+        rows, columns = _top(products, count)
+        found.append((first + rows, columns, products[rows, columns]))
+    rows, columns, similarities = map(np.concatenate, zip(*found))
+    best = [queries["name"].take(rows), members["name"].take(columns), similarities]
     return pa.table(best, ["name", "neighbour", "similarity"])
 
 
@@ -132,11 +142,12 @@ def _calibrated_width(members: DataFrame, total: int, centres: np.ndarray, count
 
     def best_at_each_width(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            products, ranks = _similarities(sample, batch), cell_ranks[:, batch["cell"].to_numpy()]
-            for width in widths:
-                rows, columns = _top(np.where(ranks < width, products, -np.inf), count)
-                found = [np.full(len(rows), width), rows, products[rows, columns]]
-                yield pa.record_batch(found, ["width", "query", "similarity"])
+            for first, products in _similarities(sample, batch):
+                ranks = cell_ranks[first : first + len(products), batch["cell"].to_numpy()]
+                for width in widths:
+                    rows, columns = _top(np.where(ranks < width, products, -np.inf), count)
+                    found = [np.full(len(rows), width), first + rows, products[rows, columns]]
+                    yield pa.record_batch(found, ["width", "query", "similarity"])
 
     found = members.mapInArrow(best_at_each_width, "width BIGINT, query BIGINT, similarity DOUBLE")
     place = F.row_number().over(Window.partitionBy("width", "query").orderBy(F.desc("similarity")))

@@ -1,11 +1,15 @@
 """What a task holds at a time must not grow with the input."""
 
+import tracemalloc
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from fxmill.operators.neighbours import _best_in_tile
+from fxmill.operators.vectors import as_arrays
 from fxmill.sources import landing
 
 
@@ -28,3 +32,20 @@ def test_landed_files_are_read_in_small_batches(spark, tmp_path):
         patch.setattr(type(files), "mapInArrow", batch_sizes)
         sizes = [row.bytes for row in landing.read_documents(listing).collect()]
     assert sum(sizes) >= 20_000_000 and max(sizes) < 1_500_000
+
+
+def test_a_tile_of_vectors_is_compared_without_holding_all_its_products():
+    vectors = np.random.default_rng(0).standard_normal((3000, 8))
+    tile = pa.table({"name": list(map(str, range(3000))), "vector": as_arrays(vectors)})
+    tracemalloc.start()
+    try:
+        found = _best_in_tile(tile, tile, 2)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 20_000_000
+
+    products = vectors @ vectors.T
+    np.fill_diagonal(products, -np.inf)
+    expected = {(str(row), str(column)) for row, best in enumerate(products.argsort()[:, -2:]) for column in best}
+    assert set(zip(found["name"].to_pylist(), found["neighbour"].to_pylist())) == expected
