@@ -14,6 +14,9 @@ from fxmill.sources.tables import read_table
 from fxmill.sources.ticks import TICK_ORDER, home_ticks
 from fxmill.workspace import materialize_measured
 
+# A balance turns into a row per scenario, and a task is given about this many of those.
+REPLAYS_PER_TASK = 2_000_000
+
 
 def currency_moves(ticks: DataFrame) -> DataFrame:
     """Each ``currency``'s latest ``close`` in the home currency, and its ``moves``: a ``change`` for each ``day``.
@@ -44,12 +47,19 @@ def value_at_risk(payments: DataFrame, ticks: DataFrame, percent: int = 95) -> D
     foreign = payments.where(all_present("account_id", "amount") & (F.col("currency") != HOME_CURRENCY))
     balances = foreign.select("payment_id", "account_id", "currency", "amount").distinct()
     balances = balances.groupBy("account_id", "currency").agg(F.sum("amount").cast("double").alias("balance"))
-    # With an account's balances in few tasks, its losses of a day are summed before they are shuffled.
-    held = join_counted(balances.hint("rebalance", "account_id"), currencies, moves, ["currency"], "account_id", "left")
+    balances, count = materialize_measured(balances, F.count("*"))
+    # Two arrays of plain values take a third of the room of one array of structs.
+    currencies = currencies.selectExpr("currency", "close", "moves.day AS day", "moves.change AS change")
+    held = join_counted(balances, currencies, moves, ["currency"], "account_id", "left")
+    # Balances are small and their replays many, so tasks are cut by the replays, which are then summed where they
+    # arise. Even the busiest account has only a balance per currency and a loss per scenario.
+    tasks = math.ceil(count * (scenarios + 1) / REPLAYS_PER_TASK)
+    held = held.repartition(max(tasks, held.sparkSession.sparkContext.defaultParallelism), "account_id")
 
     # Ahead of its moves, each balance gets one row without a day that carries it into the account's totals.
     position, is_total = F.zeroifnull(F.col("balance") * F.col("close")), F.isnull("day")
-    moved = held.select("*", F.inline(F.array_prepend(F.coalesce("moves", F.array()), F.lit(None))))
+    replays = F.array_prepend(F.coalesce(F.arrays_zip("day", "change"), F.array()), F.lit(None))
+    moved = held.select("account_id", "balance", "close", F.inline(replays))
     days = moved.groupBy("account_id", "day").agg(
         F.sum(-position * F.col("change")).alias("loss"),
         F.sum(F.when(is_total, position)).alias("exposure"),

@@ -1,6 +1,8 @@
 """What a task holds at a time must not grow with the input."""
 
 import tracemalloc
+from datetime import datetime
+from decimal import Decimal
 from pathlib import Path
 
 import numpy as np
@@ -10,7 +12,9 @@ from pyspark.sql import functions as F
 
 from fxmill.operators.neighbours import _best_in_tile
 from fxmill.operators.vectors import as_arrays
+from fxmill.plans.rates import risk
 from fxmill.sources import landing
+from tests.support import assert_same_rows, frame
 
 
 def test_landed_files_are_read_in_small_batches(spark, tmp_path):
@@ -49,3 +53,14 @@ def test_a_tile_of_vectors_is_compared_without_holding_all_its_products():
     np.fill_diagonal(products, -np.inf)
     expected = {(str(row), str(column)) for row, best in enumerate(products.argsort()[:, -2:]) for column in best}
     assert set(zip(found["name"].to_pylist(), found["neighbour"].to_pylist())) == expected
+
+
+@pytest.mark.usefixtures("at_scale")
+def test_balances_are_replayed_in_more_tasks_as_they_grow(spark, monkeypatch):
+    monkeypatch.setattr(risk, "REPLAYS_PER_TASK", 10, raising=False)
+    days = [datetime(2024, 1, day) for day in (1, 2, 3)]
+    ticks = [(number, "USD-BRL", day, day, bid, bid) for number, (day, bid) in enumerate(zip(days, (4.0, 2.0, 4.0)))]
+    payments = [(account, account, "USD", Decimal(account), days[0], days[0]) for account in range(40)]
+    risks = risk.value_at_risk(frame(spark, "foreign_payments", payments), frame(spark, "quote_ticks", ticks))
+    assert risks.rdd.getNumPartitions() == 12
+    assert_same_rows(risks, [(account, 4.0 * account, 0, 2.0 * account) for account in range(40)])
