@@ -78,8 +78,9 @@ def compared_rows(before: DataFrame, after: DataFrame) -> DataFrame:
 
     A deleted quote shows the row that it last had.
     """
+    # The id and the metrics follow from these, so only the rows that differ are given them, after the shuffle.
     old, new = (
-        rows.select(*FACT_KEY, F.struct(*FACT_COLUMNS, "frame_bids").alias(side))
+        rows.select(*FACT_KEY, F.struct(*PRICES, "frame_bids").alias(side))
         for rows, side in ((before, "old"), (after, "new"))
     )
     action = (
@@ -89,7 +90,8 @@ def compared_rows(before: DataFrame, after: DataFrame) -> DataFrame:
         .otherwise("reprice")
     )
     changed = old.join(new, list(FACT_KEY), "full").where("NOT old <=> new").withColumn("row", F.coalesce("new", "old"))
-    return changed.select("row.*", F.col("old.bid").alias("old_bid"), action.alias("action")).drop("frame_bids")
+    changed = changed.select(*FACT_KEY, "row.*", F.col("old.bid").alias("old_bid"), action.alias("action"))
+    return _with_derived(changed).select(*FACT_COLUMNS, "old_bid", "action")
 
 
 def _measured(quotes: DataFrame, series: list[str]) -> DataFrame:
@@ -103,8 +105,11 @@ def _measured(quotes: DataFrame, series: list[str]) -> DataFrame:
         f"if(row_number() {in_month} > {_REACH}, lead(month, {_REACH}) {in_month}, NULL) AS inner_month",
         f"{_frame(in_month)} AS frame_bids",
     )
-    framed = placed.withColumn("frame_bids", F.expr(f"if(opens, {_frame(across)}, frame_bids)"))
+    return _with_derived(placed.withColumn("frame_bids", F.expr(f"if(opens, {_frame(across)}, frame_bids)")))
 
+
+def _with_derived(framed: DataFrame) -> DataFrame:
+    """Add the columns of the fact that follow from a quote's key, bid and ``frame_bids``."""
     bids = [f"get(frame_bids, {rows_back})" for rows_back in reversed(range(FRAME_ROWS))]
     total, known = (" + ".join(map(term.format, bids)) for term in ("coalesce({}, 0)", "int({} IS NOT NULL)"))
     previous = F.get("frame_bids", 1)

@@ -3,7 +3,8 @@
 from pathlib import Path
 
 from fxmill.plans.models import merge
-from fxmill.plans.models.fact import deduplicated_fact
+from fxmill.plans.models.changes import compared_rows, first_rows
+from fxmill.plans.models.fact import FACT_KEY, PRICES, deduplicated_fact
 from fxmill.plans.models.merge import StoredModels
 from fxmill.plans.models.staging import stage
 from fxmill.plans.models.warehouse import Warehouse
@@ -52,3 +53,10 @@ def test_a_written_run_is_not_taken_up_after_a_further_load_or_without_its_folde
         Folder(spark, folder).remove()
     warehouse.store_models()
     assert_same_rows(warehouse.model("fact").select("bid"), [(5,), (6,)])
+
+
+def test_versions_of_the_fact_are_compared_without_their_derived_columns(spark):
+    old, new = (stage(quotes(spark, days), lineage=True) for days in ([0, 1], [0, 1, 2]))
+    before, after = (first_rows(staged).select(*FACT_KEY, *PRICES, "frame_bids") for staged in (old, new))
+    inserted = deduplicated_fact(new).where("bid = 7").first()
+    assert_same_rows(compared_rows(before, after), [(*inserted, None, "insert")])
