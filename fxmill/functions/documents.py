@@ -41,6 +41,17 @@ def file_elements(content: str) -> Column:
     return split(F.col(content).cast("binary"))
 
 
+def element_count(content: str) -> Column:
+    """The number of ``file_elements``, without bringing their texts back from Python."""
+
+    @F.udf("BIGINT", useArrow=False)
+    def count(file: bytes | None) -> int | None:
+        elements = _element_texts(_decoded(file))
+        return None if elements is None else len(elements)
+
+    return count(F.col(content).cast("binary"))
+
+
 def array_length(content: str, objects_only: bool = False) -> Column:
     """The length of a JSON array; null for any other text, or with ``objects_only`` if it holds anything else."""
 

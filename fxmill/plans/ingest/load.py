@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxmill.functions.documents import content_hash, file_elements
+from fxmill.functions.documents import content_hash, element_count
 from fxmill.operators.lookup import join_summary
 from fxmill.sources import landing
 from fxmill.sources.json_lines import write_line_rows
@@ -44,7 +44,7 @@ def judge_files(files: DataFrame, ledger: DataFrame) -> DataFrame:
             F.octet_length("file_bytes").cast("bigint").alias("size_bytes"),
             content_hash("file_bytes").alias("content_hash"),
             F.is_valid_utf8(F.col("file_bytes").cast("string")).alias("valid_utf8"),
-            F.array_size(file_elements("file_bytes")).cast("bigint").alias("elements"),
+            element_count("file_bytes").alias("elements"),
         )
     )
     firsts = profiles.groupBy(*key).agg(F.min_by("file_id", F.struct(*VERSION_ORDER)).alias("first_id"))

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from fxmill.functions.documents import array_length, file_elements
+from fxmill.functions.documents import array_length, element_count, file_elements
 from fxmill.plans.ingest.extract import fill_codes
 from fxmill.plans.ingest.load import reconcile_load_ledger
 from fxmill.plans.market.returns import top_daily_movers
@@ -100,3 +100,11 @@ def test_whole_documents_do_not_reach_python_in_large_batches(spark, plan_of):
     assert "ArrowEvalPython" not in operators(plan_of(read))
     filled = b'[{"bid":5.1,"code":"USD","codein":"BRL"},{"code":"USD","codein":"BRL"}]'
     assert tuple(read.first()) == (2, ['{"bid": 5.10}', "{}"], filled)
+
+
+def test_elements_are_counted_without_their_texts_or_large_batches(spark, plan_of):
+    contents = [b"[1, null, {}]", b"[]", b"{}", b"null", b"[1,", b"", None]
+    files = spark.createDataFrame([(content,) for content in contents], "file_bytes BINARY")
+    counts = files.select(element_count("file_bytes"))
+    assert not re.search(r"ArrowEvalPython|size\(", plan_of(counts))
+    assert [count for (count,) in counts.collect()] == [3, 0, 1, 1, None, None, None]
