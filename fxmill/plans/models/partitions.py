@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxmill.functions.literals import text_sql
+from fxmill.functions.quote_fields import quote_id
 from fxmill.functions.times import month_name, month_of
+from fxmill.plans.models.fact import FACT_KEY
 from fxmill.sources.filesystem import Folder, without_wildcards
 from fxmill.sources.published import parquet_relation
 from fxmill.sources.versioned import read_folders
@@ -90,8 +92,11 @@ class Parts:
 
     def _write(self, rows: DataFrame, run: str, name: Column) -> DataFrame:
         folder = f"{self._path}/run={run}"
-        rows = rows.withColumn("part", F.concat(F.lit(f"{run}_"), name)).hint("rebalance", "part")
-        rows.sortWithinPartitions("part", "currency_code", "quoted_at").write.parquet(folder, partitionBy="part")
+        rows = rows.withColumn("part", F.concat(F.lit(f"{run}_"), name))
+        # The id is a hash that no codec can shrink, so it is worked out again after the shuffle and the sort.
+        ordered = rows.drop("quote_id").hint("rebalance", "part").sortWithinPartitions("part", *FACT_KEY)
+        ordered = ordered.withColumn("quote_id", quote_id(*FACT_KEY)).select(rows.columns)
+        ordered.write.parquet(folder, partitionBy="part")
         return read_folders(self._spark, [folder], self._schema)
 
 

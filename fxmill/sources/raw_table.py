@@ -124,7 +124,8 @@ class RawTable:
         folder = self._log.new_folder()
         partition = F.concat_ws("_", F.lit(str(CommitLog.number_of(folder))), month_name("inserted_at"))
         rows = history.select("raw_data", *LOAD_ORDER, partition.alias("stored_in"), partition.alias("load"))
-        rows.hint("rebalance", "load").write.partitionBy("load").parquet(folder)
+        # Each task writes the months of its own rows. Shuffling the JSON would cost more than the table itself.
+        rows.write.partitionBy("load").parquet(folder)
         loads = read_folders(self._spark, [folder], _ENTRIES).groupBy("source_file", "inserted_at", "stored_in")
         loads.agg(F.count("*").alias("row_count")).write.parquet(f"{folder}/{_LEDGER}")
         self._commit(folder, label)

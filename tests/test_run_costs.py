@@ -1,7 +1,10 @@
 """Work that a run of the warehouse must not repeat."""
 
+import re
 from pathlib import Path
 
+from pyspark.sql import DataFrameWriter
+
 from fxmill.plans.models import merge
 from fxmill.plans.models.changes import compared_rows, first_rows
 from fxmill.plans.models.fact import FACT_KEY, PRICES, deduplicated_fact
@@ -60,3 +63,20 @@ def test_versions_of_the_fact_are_compared_without_their_derived_columns(spark):
     before, after = (first_rows(staged).select(*FACT_KEY, *PRICES, "frame_bids") for staged in (old, new))
     inserted = deduplicated_fact(new).where("bid = 7").first()
     assert_same_rows(compared_rows(before, after), [(*inserted, None, "insert")])
+
+
+def test_neither_raw_json_nor_quote_ids_are_shuffled_to_be_stored(spark, tmp_path, monkeypatch, capsys):
+    write = DataFrameWriter.parquet
+
+    def explain_then_write(writer, *arguments, **options):
+        writer._df.explain("formatted")
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_then_write)
+    warehouse = Warehouse(spark, None, str(tmp_path))
+    warehouse.raw.adopt(quotes(spark, [0, 40]))
+    warehouse.store_models()
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+    assert shuffled and not re.search("raw_data|quote_id", " ".join(shuffled))
+    rebuilt = deduplicated_fact(stage(quotes(spark, [0, 40]), lineage=True))
+    assert_same_rows(warehouse.model("fact"), rebuilt.collect())
