@@ -24,18 +24,23 @@ class Words(NamedTuple):
         return owners_of(self.lengths)
 
 
-def runs(sizes: Sequence[int]) -> Iterator[slice]:
-    """Cut rows of these sizes into runs of about ``BATCH_BYTES``. A larger row ends its run.
-
-    Afterwards Arrow's spare memory goes back to the system, since a worker outlives its task and would keep it.
-    """
+def bounded_runs(sizes: Sequence[int], max_bytes: int, max_rows: int) -> Iterator[slice]:
+    """Cut rows of these sizes into runs of about ``max_bytes``. A larger row ends its run."""
     ends = np.cumsum(sizes, dtype=np.int64)
     start = 0
     while start < len(ends):
         before = ends[start - 1] if start else 0
-        stop = min(int(np.searchsorted(ends, before + BATCH_BYTES)) + 1, start + BATCH_ROWS, len(ends))
+        stop = min(int(np.searchsorted(ends, before + max_bytes)) + 1, start + max_rows, len(ends))
         yield slice(start, stop)
         start = stop
+
+
+def runs(sizes: Sequence[int]) -> Iterator[slice]:
+    """Cut rows of these sizes into runs of about ``BATCH_BYTES``. A larger row ends its run.
+
+    Afterwards Arrow's spare memory goes back to the system, since a worker outlives its task and would keep it.
+    """
+    yield from bounded_runs(sizes, BATCH_BYTES, BATCH_ROWS)
     pa.default_memory_pool().release_unused()
 
 

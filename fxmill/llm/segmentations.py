@@ -1,6 +1,6 @@
 """Sums over all ways to cut words into the pieces of a vocabulary, by the forward and backward algorithms."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -12,6 +12,8 @@ from fxmill.llm import batches as B
 
 # A longer word, as in scripts without spaces, is taken apart where no piece spans. Its sum is the parts' product.
 _LONG_WORD = 64
+# Building and sweeping a lattice takes over a hundred bytes for each character.
+_LATTICE_BYTES = 1 << 17
 _CODE_POINT_BITS = 21
 _UNKNOWN_PIECE = 0
 
@@ -81,6 +83,11 @@ class PieceTrie(NamedTuple):
         piece_at[list(ends)] = list(ends.values())
         return cls(pd.Index(list(nodes), dtype=np.int64), piece_at, len(vocabulary) + 1)
 
+    def lattices(self, strings: pa.Array) -> Iterator[tuple[slice, Lattice]]:
+        """Short runs of ``strings``, each with its lattice. Only the one in use need be held."""
+        for part in B.bounded_runs(pc.binary_length(strings).to_numpy(), _LATTICE_BYTES, len(strings)):
+            yield part, self.lattice(strings[part])
+
     def lattice(self, strings: pa.Array) -> Lattice:
         """The lattice of the letters in ``strings``. Its ``owners`` say which string each word came from."""
         runs = pc.replace_substring_regex(pc.utf8_lower(strings.cast(pa.string())), r"[^\pL\pM]+", " ")

@@ -1,5 +1,6 @@
 import math
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -7,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fxmill.llm import language_id
-from fxmill.llm.language_id import fit_languages, identify_languages, keep_languages, predict_languages
+from fxmill.llm.language_id import Languages, fit_languages, identify_languages, keep_languages, predict_languages
 from fxmill.llm.pieces import read_vocabulary
 from fxmill.llm.segmentations import PieceTrie
 from fxmill.llm.tables import read_table
@@ -152,3 +153,31 @@ def test_unseen_languages_and_noise_get_a_language_but_are_not_kept(spark, sampl
     assert keep_languages(docs, model).isEmpty()
     good = corpus.join(read_table(spark, sample_dir, "labels").where("quality = 1"), "doc_id", "left_semi")
     assert keep_languages(good, model).count() == good.count()
+
+
+@pytest.mark.parametrize("count", [2, 9])
+def test_a_batch_of_distinct_words_is_judged_in_little_memory(count):
+    # Made-up words, nearly all different, so that the batch's vocabulary is as large as the batch.
+    generator = np.random.default_rng(0)
+    letters = generator.choice(np.frombuffer(b"ab", np.uint8), (50, 1000, 31))
+    letters[:, :, -1] = ord(" ")
+    texts = pa.array([text.tobytes().decode() for text in letters])
+    weights = np.log(generator.dirichlet(np.ones(len(PIECES) + 1), count).T)
+    languages = Languages(list(map(str, range(count))), PieceTrie.of(PIECES), weights, np.ones(count))
+    tracemalloc.start()
+    try:
+        found = languages.judge(texts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 30_000_000
+    assert found.to_pylist() == [languages.judge(texts[at : at + 1])[0].as_py() for at in range(len(texts))]
+
+
+def test_fitting_does_not_depend_on_where_the_words_are_cut_into_lattices(spark, monkeypatch):
+    words = random.Random(5)
+    rows = [(at, f"{prose(words, 10, name)} 42 {at}", name) for at, name in enumerate(list(SYLLABLES) * 2)]
+    whole = fit_languages(documents(spark, rows), iterations=1).load(0)
+    monkeypatch.setattr("fxmill.llm.segmentations._LATTICE_BYTES", 5)
+    cut = fit_languages(documents(spark, rows), iterations=1).load(0)
+    assert np.allclose(cut.weights, whole.weights, rtol=1e-12) and np.allclose(cut.gains, whole.gains, rtol=1e-12)
